@@ -1,0 +1,127 @@
+"""Exact search that skips the records which provably cannot be hits.
+
+Records are clustered, and each cell is cut into *rings* by the angle between a record and the
+cell's centroid. A ring lies within a cone around that centroid and between two lengths, which
+bounds how near any of its records can be to a query, under every metric. A first look into the
+query's own cell gives a radius that holds its ``k`` hits; only rings that reach into this radius
+are then scanned. The result equals that of a full scan, and the work falls with how clustered the
+vectors are. Outliers end up in thin outer rings, so they do not spoil the bound for their cell.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nearframe.functions.arrays import to_matrix, unit_rows
+from nearframe.operators.cells import assign_cells, train_centroids
+from nearframe.operators.probing import route, scan_probes
+from nearframe.operators.scan import scan_tiles
+from nearframe.operators.skew import broadcast_if_small
+from nearframe.operators.tiles import measure
+from nearframe.session import materialize, size_setting
+
+_CELL_DENSITY = 0.5
+_RING_RADIANS = 0.15
+_RINGS_PER_CELL = 32
+# Covers the rounding of angles, which near 0 is the square root of that of their cosines.
+_SLACK = 1e-6
+
+
+def pruned_scan(
+    queries: DataFrame,
+    vectors: DataFrame,
+    dimension: int,
+    keys: Sequence[str],
+    record_columns: Sequence[str],
+    *,
+    with_cosine: bool,
+) -> DataFrame:
+    """The exact hits of queries and vectors as ``scan_tiles`` takes them.
+
+    Queries that bring a ``radius`` get their hits unranked; the others their best ``k``.
+    """
+    sparse = vectors.withColumn("cell_density", F.lit(_CELL_DENSITY))
+    centroids = train_centroids(sparse, dimension, keys, refine=False)
+    members = materialize(
+        assign_cells(vectors, centroids, keys, (), with_cosine=True).selectExpr(
+            *vectors.columns,
+            "cell",
+            "acos(least(1, greatest(-1, cosine))) AS angle",
+            "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length",
+        )
+    )
+    ranked = "radius" not in queries.columns
+    if ranked:
+        queries = _with_radius(queries, members.drop("angle", "length"), centroids, keys)
+
+    members = members.selectExpr(
+        "*", f"int(cell * {_RINGS_PER_CELL} + floor(angle / {_RING_RADIANS})) AS ring"
+    )
+    rings = _rings(members, centroids, keys)
+    packed = members.selectExpr(*vectors.columns, "ring AS cell").join(
+        broadcast_if_small(rings.select(*keys, "cell", "pack")), [*keys, "cell"]
+    )
+    probes = route(queries, rings, keys, _reachable_rings)
+    return scan_probes(probes, packed, keys, record_columns, with_cosine=with_cosine, ranked=ranked)
+
+
+def _with_radius(
+    queries: DataFrame, members: DataFrame, centroids: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add the distance of each query's ``k``-th hit in its own cell; infinity if it has fewer."""
+    query = [*keys, "query_id"]
+    at_home = materialize(assign_cells(queries, centroids, keys, (), unique="query_id"))
+    workload = measure(at_home, members, [*keys, "cell"])
+    radii = (
+        scan_tiles(at_home, members, workload, [*query, "k"], [])
+        .where("rank = k")
+        .groupBy(*query)
+        .agg(F.expr("min(distance) AS radius"))
+    )
+    return queries.join(radii, query, "left").fillna({"radius": float("inf")})
+
+
+def _rings(members: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ring, numbered as a ``cell``, with its extent and its ``pack``.
+
+    Rings of like angle share packs, so the outer rings that most queries visit fill only a few.
+    """
+    pack_size = max(1, size_setting(members.sparkSession, "tileRecords") * 3 // 4)
+    order = f"PARTITION BY {', '.join(keys)} ORDER BY ring % {_RINGS_PER_CELL}, ring"
+    return materialize(
+        members.groupBy(*keys, "cell", "ring")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("max(angle) AS widest"),
+            F.expr("min(length) AS shortest"),
+            F.expr("max(length) AS longest"),
+        )
+        .join(centroids.select(*keys, "cell", "centroid"), [*keys, "cell"])
+        .withColumn("pack", F.expr(f"int(sum(records) OVER ({order}) DIV {pack_size})"))
+        .withColumn("cell", F.col("ring"))
+    )
+
+
+def _reachable_rings(queries: pa.RecordBatch, rings: pa.RecordBatch) -> np.ndarray:
+    """Whether each ring could hold a record within each query's radius."""
+    vectors = to_matrix(queries["embedding"])
+    length = np.linalg.norm(vectors, axis=1, keepdims=True)
+    radius = np.asarray(queries["radius"])[:, None]
+    widest, shortest, longest = (np.asarray(rings[c]) for c in ("widest", "shortest", "longest"))
+
+    # The cosine of the smallest angle that a member of the ring can have with the query.
+    along = np.clip(unit_rows(vectors) @ unit_rows(to_matrix(rings["centroid"])).T, -1, 1)
+    to_rim = along * np.cos(widest) + np.sqrt(1 - along * along) * np.sin(widest)
+    cosine = np.where(along >= np.cos(widest), 1.0, to_rim) + _SLACK
+
+    metric = queries["metric"][0].as_py()
+    if metric == "cosine":
+        return -cosine <= radius
+    shadow = length * cosine
+    if metric == "ip":
+        return -np.maximum(shadow * shortest, shadow * longest) <= radius
+    closest = np.clip(shadow, shortest, longest)
+    return closest * (closest - 2 * shadow) + length * length <= radius * radius * (1 + _SLACK)
