@@ -4,13 +4,22 @@ import sys
 
 from pyspark import cloudpickle
 
+from nearframe.collection import Collection, Document
 from nearframe.retriever import Retriever
 from nearframe.session import build_session
 from nearframe.sources.index import CellIndex
 from nearframe.store import VectorStore
 from nearframe.view import StoreView
 
-__all__ = ["CellIndex", "Retriever", "StoreView", "VectorStore", "build_session"]
+__all__ = [
+    "CellIndex",
+    "Collection",
+    "Document",
+    "Retriever",
+    "StoreView",
+    "VectorStore",
+    "build_session",
+]
 
 # The few functions that run in tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

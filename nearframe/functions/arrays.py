@@ -50,3 +50,16 @@ def batches_by_cost(costs: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     starts, _ = runs(np.cumsum(costs) // budget)
     for start, end in pairwise([*starts, len(costs)]):
         yield np.arange(start, end)
+
+
+def row_kinds(matrix: np.ndarray) -> np.ndarray:
+    """A number per row that equal rows share."""
+    as_bytes = matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+    return np.unique(as_bytes, return_inverse=True)[1]
+
+
+def first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:
+    """The ascending indexes of the first ``copies`` occurrences of every different row."""
+    kinds = row_kinds(matrix)
+    order = np.argsort(kinds, kind="stable")
+    return np.sort(order[places_in_runs(kinds[order]) < copies])

@@ -1,22 +1,45 @@
 """The comparison of one tile of queries and records, as matrix arithmetic.
 
-Matrix products are fast but lose the last digits, which decide ties. They therefore only
-shortlist pairs, with a margin; the shortlist is then measured exactly. A "distance" is always
-lower-is-better: for the metrics ``ip`` and ``cosine`` it is the negated similarity.
+Matrix products are fast but lose the last digits, which decide ties. They therefore only shortlist
+pairs, with a margin that covers their rounding; the shortlist is then measured exactly. A
+"distance" is always lower-is-better: for ``ip`` and ``cosine`` it is the negated similarity.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 from nearframe.functions.arrays import places_in_runs, row_dots, unit_rows
 
-# Far above the relative error of a double-precision dot product of any practical length.
-MARGIN = 1e-10
-PAIRS_AT_ONCE = 1 << 21
-_EXACT_PAIRS_AT_ONCE = 2048
+_EXACT_PAIRS_AT_ONCE = 512
+_MIN_LANES = 256
+# Squared lengths with which single precision neither overflows nor underflows.
+_SINGLE_RANGE = (1e-20, 1e20)
 
+# The rows (queries) and ascending columns (records) of a part of the distance matrix.
 Block = tuple[np.ndarray, np.ndarray]
+# Given a block, says which of its pairs must not be found.
+Mask = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def rough_factors(
+    queries: np.ndarray, records: np.ndarray, metric: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two matrices whose product ``left @ right.T`` orders records like their distance does.
+
+    The third result is, per query, the magnitude that the product's rounding is relative to.
+    """
+    if metric == "cosine":
+        queries, records = unit_rows(queries), unit_rows(records)
+    query_squares, record_squares = row_dots(queries, queries), row_dots(records, records)
+    if metric == "l2":
+        left = np.column_stack([-2 * queries, np.ones(len(queries)), query_squares])
+        right = np.column_stack([records, record_squares, np.ones(len(records))])
+        return left, right, query_squares
+    # A zero query ties with every record at 0; the extra column puts early ones further below it.
+    left = np.column_stack([-queries, query_squares == 0])
+    right = np.column_stack([records, np.arange(-len(records), 0)])
+    return left, right, np.sqrt(query_squares * record_squares.max())
 
 
 class Comparison:
@@ -24,23 +47,10 @@ class Comparison:
 
     def __init__(self, queries: np.ndarray, records: np.ndarray, metric: str):
         self.queries, self.records, self.metric = queries, records, metric
-        if metric == "cosine":
-            queries, records = unit_rows(queries), unit_rows(records)
-        query_squares, record_squares = row_dots(queries, queries), row_dots(records, records)
-        if metric == "l2":
-            self._left = np.column_stack([-2 * queries, np.ones(len(queries)), query_squares])
-            self._right = np.column_stack([records, record_squares, np.ones(len(records))])
-            self._magnitude = query_squares
-        else:
-            # A zero query ties with every record; the extra column makes it prefer early ones.
-            self._left = np.column_stack([-queries, query_squares == 0])
-            self._right = np.column_stack([records, np.arange(-len(records), 0)])
-            self._magnitude = np.sqrt(query_squares * record_squares.max())
-
-    def rough(self, rows: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
-        """A matrix that orders records like their distance does, up to the last digits."""
-        whole = columns is None or len(columns) == len(self._right)
-        return self._left[rows] @ (self._right if whole else self._right[columns]).T
+        left, right, self._magnitude = rough_factors(queries, records, metric)
+        self._precisions = [(left, right)]
+        if _fits_single(queries) and _fits_single(records):
+            self._precisions.insert(0, (left.astype(np.float32), right.astype(np.float32)))
 
     def exact(self, rows: np.ndarray, columns: np.ndarray, metric: str | None = None) -> np.ndarray:
         """The distance of each (row, column) pair. Equal vectors give equal bits in any tile."""
@@ -52,29 +62,17 @@ class Comparison:
         return distances
 
     def nearest(
-        self,
-        blocks: Iterable[Block],
-        k: np.ndarray,
-        radius: np.ndarray,
-        hidden: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+        self, blocks: Iterable[Block], k: np.ndarray, radius: np.ndarray, hidden: Mask | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest records within its ``radius``, ties to the earlier record.
 
-        Only the (rows, ascending columns) ``blocks`` are compared, less the pairs that ``hidden``
-        masks. Returns the rows, columns, distances and ranks of the hits.
+        Only the ``blocks`` are compared, less the pairs that are ``hidden``. Returns the rows,
+        columns, distances and ranks of the hits.
         """
         limit = radius**2 if self.metric == "l2" else radius.copy()
-        shortlist = []
-        for rows, columns in blocks:
-            rough = self.rough(rows, columns)
-            if hidden:
-                np.putmask(rough, hidden(rows, columns), np.inf)
-            limit[rows] = np.minimum(limit[rows], _kth_ceiling(rough, k[rows]))
-            close = np.flatnonzero(rough <= self._padded(limit, rows)[:, None])
-            down, across = np.divmod(close, len(columns))
-            shortlist.append((rows[down], columns[across], rough[down, across]))
-        rows, columns, rough = map(np.concatenate, zip(*shortlist))
-        close = rough <= self._padded(limit, rows)
+        found = [pairs for block in blocks for pairs in self._shortlist(block, k, limit, hidden)]
+        rows, columns, at_least = map(np.concatenate, zip(*found))
+        close = at_least <= limit[rows]
         rows, columns = rows[close], columns[close]
 
         distances = self.exact(rows, columns)
@@ -84,17 +82,72 @@ class Comparison:
         kept = (ranks <= k[rows]) & (distances <= radius[rows])
         return rows[kept], columns[kept], distances[kept], ranks[kept]
 
-    def _padded(self, limit: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        padded = limit[rows] + MARGIN * (self._magnitude[rows] + np.abs(limit[rows]))
-        return np.minimum(padded, np.finfo(np.float64).max)
-
+    def _shortlist(
+        self, block: Block, k: np.ndarray, limit: np.ndarray, hidden: Mask | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The block's pairs that may be hits, with a lower bound each. Tightens ``limit``.
 
-def first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
-    """The ascending indexes of the first ``copies`` occurrences of every different vector."""
-    as_bytes = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
-    kinds = np.unique(as_bytes, return_inverse=True)[1]
-    order = np.argsort(kinds, kind="stable")
-    return np.sort(order[places_in_runs(kinds[order]) < copies])
+        The columns are dealt into lanes. The k-th smallest lane minimum bounds a query's k-th hit,
+        so only the few lanes below it are read a second time. Queries whose records single
+        precision cannot tell apart are done again in double precision.
+        """
+        rows, columns = block
+        for left, right in self._precisions:
+            lanes = min(len(columns), max(_MIN_LANES, 4 * int(k[rows].max())))
+            rough = _padded_product(left[rows], right, columns, lanes)
+            if hidden:
+                np.copyto(rough[:, : len(columns)], np.inf, where=hidden(rows, columns))
+            rough = rough.reshape(len(rows), -1, lanes)
+            minima = rough.min(axis=1)
+
+            kth = _kth_smallest(minima, k[rows])
+            limit[rows] = np.minimum(limit[rows], kth + self._error(left, rows, kth))
+            reach = limit[rows] + self._error(left, rows, limit[rows])
+            reach = np.minimum(reach, np.finfo(np.float64).max)[:, None]
+            promising = minima <= reach
+            blurred = promising.sum(axis=1) > k[rows] + _MIN_LANES // 2
+            blurred &= left.dtype == np.float32
+            promising[blurred] = False
+
+            down, lane = np.nonzero(promising)
+            values = rough[down, :, lane]
+            pair, level = np.nonzero(values <= reach[down])
+            asking, values = rows[down[pair]], values[pair, level].astype(np.float64)
+            at_least = values - self._error(left, asking, values)
+            yield asking, columns[level * lanes + lane[pair]], at_least
+            rows = rows[blurred]
+            if not len(rows):
+                return
+
+    def _error(self, factor: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """A bound on the rounding of products near ``values``, whatever the order of summation."""
+        relative = 5 * (factor.shape[1] + 4) * float(np.finfo(factor.dtype).eps)
+        return relative * (self._magnitude[rows] + np.abs(values))
+
+
+def _fits_single(vectors: np.ndarray) -> bool:
+    squares = row_dots(vectors, vectors)
+    return bool(np.all((squares == 0) | (squares == np.clip(squares, *_SINGLE_RANGE))))
+
+
+def _padded_product(
+    left: np.ndarray, right: np.ndarray, columns: np.ndarray, lanes: int
+) -> np.ndarray:
+    """``left @ right[columns].T``, widened with infinity to a multiple of ``lanes``."""
+    width = len(columns)
+    is_range = columns[-1] - columns[0] + 1 == width
+    chosen = right[columns[0] : columns[-1] + 1] if is_range else right[columns]
+    product = np.empty((len(left), width + -width % lanes), dtype=left.dtype)
+    np.matmul(left, chosen.T, out=product[:, :width])
+    product[:, width:] = np.inf
+    return product
+
+
+def _kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Per row, its ``k``-th smallest value; infinity if it has fewer."""
+    height, width = values.shape
+    kth = np.sort(values, axis=1)[np.arange(height), np.minimum(k, width) - 1]
+    return np.where(k <= width, kth.astype(np.float64), np.inf)
 
 
 def _paired_distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
@@ -110,19 +163,3 @@ def _paired_distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.nd
 def _sum_in_order(addends: np.ndarray) -> np.ndarray:
     """Row sums taken from left to right, as a SQL expression would take them."""
     return np.cumsum(addends, axis=1)[:, -1]
-
-
-def _kth_ceiling(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Per row, a number no lower than its ``k``-th smallest value.
-
-    The k-th smallest of the minima of disjoint lanes is such a number, and is much cheaper to
-    find than the k-th smallest value itself.
-    """
-    height, width = values.shape
-    if k.min() >= width:
-        return np.full(height, np.inf)
-    lanes = max(128, 4 * int(k.max()))
-    if width >= 2 * lanes:
-        values = values[:, : width - width % lanes].reshape(height, -1, lanes).min(axis=1)
-    kth = np.sort(values, axis=1)[np.arange(height), np.minimum(k, width) - 1]
-    return np.where(k <= width, kth, np.inf)

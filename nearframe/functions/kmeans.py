@@ -1,4 +1,4 @@
-"""k-means on the vectors of one tile, seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+"""k-means on one tile of vectors, seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
 
 import numpy as np
 

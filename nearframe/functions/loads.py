@@ -8,7 +8,7 @@ position within its call.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEQ_TYPE = "struct<load: int, no: bigint, pos: int>"
@@ -20,6 +20,11 @@ def load_seq(load: int, no: str, pos: str = "0") -> Column:
     return F.expr(f"named_struct('load', {load}, 'no', bigint({no}), 'pos', int({pos}))")
 
 
+def as_imported(records: DataFrame) -> DataFrame:
+    """Records whose ``seq`` is a plain number, placed before everything that a load brings."""
+    return records.withColumn("seq", load_seq(IMPORT_LOAD, "seq"))
+
+
 def feed_number() -> Column:
     """The number of the document or change that wrote a record; null for an imported record."""
     return F.expr(f"IF(seq.load = {IMPORT_LOAD}, NULL, seq.no)")

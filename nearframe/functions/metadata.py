@@ -5,10 +5,16 @@ Values are brought into one spelling (keys sorted, strings unescaped, numbers by
 Columns are given by name.
 """
 
+import json
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EMPTY_OBJECT = "{}"
+# The signature of the empty filter, which matches every record.
+MATCH_ALL = "[]"
 
 # The pieces of a JSON text: a string, a number, or what lies between them.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
@@ -17,7 +23,7 @@ _DOUBLE = r"-?\d+\.(?:\d+E-?\d+|0\b)"
 
 
 def _fields(column: str) -> str:
-    """SQL for the object's top-level fields as a map of variants; null unless strictly an object."""
+    """SQL for the top-level fields as a map of variants; null unless strictly an object."""
     # The parser ignores whatever follows the first value. Trailing text cannot continue both a
     # list and an object, so reading the text inside each of the two exposes it.
     return f"""IF(
@@ -38,6 +44,11 @@ def _plain_numbers(text: str) -> str:
             token)), ''))"""
 
 
+def _terms(column: str) -> str:
+    printed = f"transform_values({_fields(column)}, (name, field) -> to_json(field))"
+    return f"transform_values({printed}, (name, json) -> {_plain_numbers('json')})"
+
+
 def is_json_object(column: str) -> Column:
     """Whether the text is a JSON object by the strict grammar. Never null."""
     return F.expr(f"{_fields(column)} IS NOT NULL")
@@ -45,13 +56,16 @@ def is_json_object(column: str) -> Column:
 
 def terms(column: str) -> Column:
     """A map from each top-level key, in sorted order, to the canonical JSON text of its value."""
-    printed = f"transform_values({_fields(column)}, (name, field) -> to_json(field))"
-    return F.expr(f"transform_values({printed}, (name, json) -> {_plain_numbers('json')})")
+    return F.expr(_terms(column))
 
 
 def filter_signature(column: str = "metadata_filter") -> Column:
-    """A text shared by all spellings of the same filter; null if it is not a JSON object."""
-    return F.to_json(terms(column))
+    """A text shared by all spellings of the same filter; null if it is not a JSON object.
+
+    Its first line is the JSON list of the filter's keys, and each further line one of its values.
+    """
+    lines = "array_prepend(map_values(terms), to_json(map_keys(terms)))"
+    return F.expr(rf"transform(array({_terms(column)}), terms -> array_join({lines}, '\n'))[0]")
 
 
 def string_field(column: str, key: str) -> Column:
@@ -74,3 +88,10 @@ def value_type(term: str) -> Column:
 def or_empty(column: str = "metadata") -> Column:
     """The text unchanged, or the empty object in place of null."""
     return F.expr(f"coalesce({column}, '{EMPTY_OBJECT}')")
+
+
+def as_json_object(value: Mapping[str, Any]) -> str:
+    """The JSON text of metadata or of a filter given as a mapping."""
+    if not isinstance(value, Mapping):
+        raise ValueError(f"Metadata and filters must be mappings, not {type(value).__name__}.")
+    return json.dumps(dict(value), allow_nan=False, ensure_ascii=False)

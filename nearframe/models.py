@@ -1,6 +1,5 @@
 """Embedding models that ship with the library. Any object with ``embed_query`` can replace them."""
 
-import re
 import string
 from collections import Counter
 
@@ -14,6 +13,9 @@ from nearframe.session import materialize, size_setting
 
 WORD_PATTERN = "[A-Za-z]+"
 
+# Maps the bytes of UTF-8 text: ASCII letters to lower case, and all others to a space.
+_WORD_BYTES = bytes(byte if bytes([byte]).isalpha() else ord(" ") for byte in range(256)).lower()
+
 
 def word_vector_model(token_vectors: DataFrame, dimension: int) -> Model:
     """The bag-of-words model of a ``(token, weights)`` table.
@@ -37,7 +39,6 @@ class WordVectors:
         self.dimension = weights.shape[1]
         self._rows = {token.encode(): row for row, token in enumerate(tokens)}
         self._weights = weights.astype(np.float32)
-        self._word = re.compile(WORD_PATTERN.encode())
 
     def embed_documents(self, texts: list[str]) -> np.ndarray:
         """One vector per text."""
@@ -48,11 +49,12 @@ class WordVectors:
         return self.embed_documents([text])[0]
 
     def _sum(self, text: str) -> np.ndarray:
-        counts = Counter(map(self._rows.get, self._word.findall(text.encode().lower())))
+        counts = Counter(map(self._rows.get, text.encode().translate(_WORD_BYTES).split()))
         counts.pop(None, None)
         # Summing in vocabulary order makes the result independent of word order to the last bit.
         rows = sorted(counts)
-        return np.array([counts[row] for row in rows], dtype=np.float64) @ self._weights[rows]
+        uses = np.fromiter(map(counts.get, rows), np.float64, len(rows))
+        return uses @ self._weights.take(rows, axis=0).astype(np.float64)
 
 
 class JoinedWordVectors:

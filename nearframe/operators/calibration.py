@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nearframe.functions.vectors import euclidean_distance, is_valid_vector, relevance_score
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.evaluation import highest_grades
-from nearframe.operators.skew import collect_per_collection
+from nearframe.operators.sizing import collect_per_collection
 from nearframe.session import materialize
 from nearframe.sources.tables import local_table
 
@@ -33,7 +33,7 @@ _SUMS = {
 def judged_examples(
     labels: DataFrame, queries: DataFrame, records: DataFrame, dimension: int
 ) -> DataFrame:
-    """The ``score`` of every judged pair of valid vectors, and whether it is ``positive`` (0, 1)."""
+    """The ``score`` of every judged pair of valid vectors, and if it is ``positive`` (0, 1)."""
     valid = is_valid_vector("embedding", dimension)
     asked = queries.where(valid).selectExpr("query_id", "collection_name", "embedding AS asked")
     return (
@@ -52,7 +52,7 @@ def fit_logistic(examples: DataFrame) -> DataFrame:
     All collections are fitted together by Newton's method. Each pass is one aggregation over the
     examples that returns a handful of sums per collection, however large the collection is.
     """
-    examples = materialize(examples)
+    spark, examples = examples.sparkSession, materialize(examples)
     fits: dict[str, _Fit] = {}
     trials = examples.selectExpr("*", "0D AS intercept", "0D AS slope")
     for _ in range(_MAX_PASSES):
@@ -60,9 +60,9 @@ def fit_logistic(examples: DataFrame) -> DataFrame:
             fits.setdefault(sums.collection_name, _Fit()).advance(sums)
         pending = [fit.next_trial(name) for name, fit in fits.items() if not fit.converged]
         if not pending:
-            return local_table(examples.sparkSession, [fit.report for fit in fits.values()], _FIT_SCHEMA)
+            return local_table(spark, [fit.report for fit in fits.values()], _FIT_SCHEMA)
         schema = "collection_name string, intercept double, slope double"
-        trials = examples.join(local_table(examples.sparkSession, pending, schema), "collection_name")
+        trials = examples.join(local_table(spark, pending, schema), "collection_name")
     raise RuntimeError(f"The calibration did not converge in {_MAX_PASSES} passes.")
 
 

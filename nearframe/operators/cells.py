@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.functions.arrays import to_matrix, to_vectors
-from nearframe.functions.distances import first_copies
+from nearframe.functions.arrays import first_copies, to_matrix, to_vectors
 from nearframe.functions.kmeans import fit_centers
 from nearframe.functions.vectors import mean_vector
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
-from nearframe.operators.skew import broadcast_if_small, first_k
+from nearframe.operators.sizing import ROW_BYTES, hint_by_size
+from nearframe.operators.skew import rank_within
 from nearframe.operators.tiles import measure
-from nearframe.session import materialize, size_setting
+from nearframe.session import Tally, materialize, size_setting
 
 _SEEDS_PER_CELL = 64
 _DRAW = f"pmod(xxhash64(seq, 'seed'), {1 << 40}L) / {1 << 40}L"
@@ -57,23 +57,22 @@ def train_centroids(
         )
         .selectExpr("*", "population / cells AS cell_size", "0 AS region", "cells AS budget")
     )
-    plans = broadcast_if_small(plans)
-    largest = plans.selectExpr("max(population)", "max(cells)").collect()[0]
-    most_vectors, most_cells = (value or 0 for value in largest)
+    tally = Tally(plans, size=f"sum({ROW_BYTES})", vectors="max(population)", cells="max(cells)")
+    plans, most = materialize(tally.frame), tally.totals()
     seeds = (
         vectors.selectExpr(*keys, "seq", "embedding", f"{_DRAW} AS draw")
-        .join(plans, list(keys))
+        .join(hint_by_size(plans, most["size"]), list(keys))
         .where(f"draw * population < greatest({tile}, {_SEEDS_PER_CELL} * cells)")
     )
     number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY region) - 1"
     cells_per_pack = f"greatest(floor({tile} * IF(sampled, 0.5, 2) / cell_size), 1)"
     centroids = materialize(
-        _divide(seeds, list(keys), tile, most_cells)
+        _divide(seeds, list(keys), tile, most["cells"])
         .selectExpr("*", f"{number} AS cell", f"cells * cell_size > {tile} + 0.5 AS sampled")
         .selectExpr("*", f"int(cell DIV {cells_per_pack}) AS pack")
         .select(*keys, "cell", "pack", "cell_size", "cells", "sampled", "centroid")
     )
-    if refine and most_vectors > tile:
+    if refine and most["vectors"] > tile:
         centroids = _recenter(centroids, vectors, list(keys), dimension)
     return centroids.drop("sampled")
 
@@ -96,10 +95,11 @@ def assign_cells(
     records = centroids.selectExpr(*keys, "cell AS seq", "centroid AS embedding", "cell", *carry)
     workload = measure(queries, records, keys)
     repeated = ["row", *keys, "query_id", "k"] if workload.splits_records else ["row"]
-    hits = scan_tiles(queries, records, workload, repeated, ["cell", *carry], with_cosine=with_cosine)
+    found = ["cell", *carry]
+    hits = scan_tiles(queries, records, workload, repeated, found, with_cosine=with_cosine)
     if workload.splits_records:
-        hits = first_k(hits, [*keys, "query_id"], ["distance", "cell"], salted=False)
-    return hits.selectExpr("row.*", "cell", *carry, "distance", *(["cosine"] if with_cosine else []))
+        hits = rank_within(hits, [*keys, "query_id"], ["distance", "cell"])
+    return hits.selectExpr("row.*", *found, "distance", *(["cosine"] if with_cosine else []))
 
 
 def describe_cells(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _divide(seeds: DataFrame, keys: list[str], tile: int, most_cells: int) -> Da
         leaves.append(regions.where("budget = 1"))
         if most_cells <= most_children or regions.where("budget > 1").isEmpty():
             return reduce(DataFrame.union, leaves)
-        children = regions.withColumnsRenamed({"region": "cell"}).withColumnRenamed("parent", "region")
+        children = regions.withColumnRenamed("region", "cell").withColumnRenamed("parent", "region")
         undivided = seeds.where(f"budget > {most_children}").drop("budget", "population")
         seeds = materialize(
             assign_cells(undivided, children, [*keys, "region"], ["budget", "population"])
@@ -164,13 +164,16 @@ def _split_region(keys: list[str], most_children: int, seeds: pa.Table) -> pa.Ta
     )
 
 
-def _recenter(centroids: DataFrame, vectors: DataFrame, keys: list[str], dimension: int) -> DataFrame:
+def _recenter(
+    centroids: DataFrame, vectors: DataFrame, keys: list[str], dimension: int
+) -> DataFrame:
     """One Lloyd step over all vectors of the groups whose centroids came from seeds."""
     cell = [*keys, "cell"]
+    points = vectors.select(*keys, "seq", "embedding")
     means = (
-        assign_cells(vectors.select(*keys, "seq", "embedding"), centroids.where("sampled"), keys, ())
+        assign_cells(points, centroids.where("sampled"), keys, ())
         .groupBy(*cell)
         .agg(mean_vector("embedding", dimension).alias("mean"))
     )
-    moved = centroids.join(means, cell, "left").withColumn("centroid", F.coalesce("mean", "centroid"))
-    return materialize(moved.drop("mean"))
+    moved = centroids.join(means, cell, "left")
+    return materialize(moved.withColumn("centroid", F.coalesce("mean", "centroid")).drop("mean"))

@@ -11,11 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearframe.functions.metadata import EMPTY_OBJECT, filter_signature, is_json_object, or_empty
+from nearframe.functions.metadata import MATCH_ALL, filter_signature, is_json_object, or_empty
 from nearframe.functions.vectors import vector_fault
 from nearframe.operators.filters import BY_FILTER, matches
 from nearframe.operators.screening import Screened, screen
-from nearframe.operators.skew import broadcast_if_small, newest, with_minimum_after
+from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.skew import newest, with_minimum_after
 from nearframe.session import materialize
 
 BY_ID = ["collection_name", "id"]
@@ -38,12 +39,13 @@ class Effects(NamedTuple):
 
 def screen_changes(feed: DataFrame, dimension: int) -> Screened:
     """Reject changes with an unknown ``op`` or without what their ``op`` needs."""
+    bad_vector = F.concat(F.lit("vector_"), vector_fault("embedding", dimension))
     reason = (
         F.when(F.expr(f"op IS NULL OR NOT ({IS_EDIT} OR {IS_SWEEP})"), "unknown_op")
         .when(F.expr("collection_name IS NULL"), "missing_collection")
         .when(F.expr(f"{IS_EDIT} AND id IS NULL"), "missing_id")
         .when(F.expr("op = 'upsert' AND page_content IS NULL"), "missing_text")
-        .when(F.expr("op = 'upsert'"), F.concat(F.lit("vector_"), vector_fault("embedding", dimension)))
+        .when(F.expr("op = 'upsert'"), bad_vector)
         .when(F.expr("op = 'delete_where'") & ~is_json_object("metadata_filter"), "bad_filter")
     )
     accepted, rejected = screen(feed, reason, "change_no")
@@ -115,23 +117,30 @@ def condense_changes(changes: DataFrame) -> DataFrame:
 def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version that a record has had, live from ``valid_from`` until ``valid_until``.
 
-    ``changes`` are usable, delivered once, and apply in ``changed_at, change_no`` order. A version
-    ends at the next edit of its id or the next sweep that matches it. Times are in microseconds.
+    ``changes`` are usable and apply in ``changed_at, change_no`` order. A version ends at the next
+    edit of its id or the next sweep that matches it. Times are in microseconds.
     """
-    timed = changes.selectExpr("*", "unix_micros(changed_at) AS valid_from", "change_no AS turn")
+    timed = materialize(
+        changes.dropDuplicates(["change_no"]).selectExpr(
+            *records.columns,
+            "op",
+            "metadata_filter",
+            "unix_micros(changed_at) AS valid_from",
+            "change_no AS turn",
+        )
+    )
     stored = records.selectExpr("*", f"{_DAWN}L AS valid_from", "bigint(hash(seq)) AS turn")
     versions = stored.unionByName(timed.where("op = 'upsert'").selectExpr(*stored.columns))
 
     # Versions and changes are lined up by what they concern: an id, or a filter's signature.
     when = ["valid_from", "turn"]
-    own_id = "concat('id:', id) AS signature"
-    sweeps = _sweeps(timed)
-    watchers = matches(versions, sweeps.select(*BY_FILTER).distinct(), [*when, "seq"]).unionByName(
-        versions.selectExpr("collection_name", own_id, *when, "seq")
-    )
+    own_id = ["collection_name", "concat('id:', id) AS signature"]
+    edits, sweeps = timed.where(IS_EDIT), _sweeps(timed)
+    edited = versions.join(edits.select(*BY_ID).distinct(), BY_ID, "left_semi")
+    swept = matches(versions, sweeps.select(*BY_FILTER).distinct(), [*when, "seq"])
+    watchers = swept.unionByName(edited.selectExpr(*own_id, *when, "seq"))
     events = (
-        timed.where(IS_EDIT)
-        .selectExpr("collection_name", own_id, *when)
+        edits.selectExpr(*own_id, *when)
         .unionByName(sweeps.select(*BY_FILTER, *when))
         .selectExpr("*", "valid_from AS happened_at")
     )
@@ -147,12 +156,12 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("collection_name", "seq")
         .agg(F.expr("min(ends_at) AS valid_until"))
     )
-    history = versions.join(ends, ["collection_name", "seq"], "left")
+    history = versions.join(broadcast_if_small(ends), ["collection_name", "seq"], "left")
     return history.selectExpr(
         *records.columns, "valid_from", f"coalesce(valid_until, {_NEVER}L) AS valid_until"
     )
 
 
 def _sweeps(changes: DataFrame) -> DataFrame:
-    signature = F.when(F.expr("op = 'delete_where'"), filter_signature()).otherwise(EMPTY_OBJECT)
+    signature = F.when(F.expr("op = 'delete_where'"), filter_signature()).otherwise(MATCH_ALL)
     return changes.where(IS_SWEEP).withColumn("signature", signature)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nearframe.functions.metadata import is_json_object
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.filters import BY_FILTER, matches, optional_filter, with_signature
-from nearframe.operators.skew import broadcast_if_small, with_sum_before
+from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.skew import with_sum_before
 
 ACCEPTED = ("by_ids", "by_filter", "all")
 

@@ -28,7 +28,10 @@ def contexts(queries: DataFrame, hits: DataFrame) -> DataFrame:
         queries.select("query_id")
         .join(gathered, "query_id", "left")
         .selectExpr(
-            "query_id", "coalesce(ids, array()) AS ids", "coalesce(context, '') AS context", "best_score"
+            "query_id",
+            "coalesce(ids, array()) AS ids",
+            "coalesce(context, '') AS context",
+            "best_score",
         )
     )
 
@@ -56,7 +59,7 @@ def ranking_quality(relevant: DataFrame, hits: DataFrame, depth: int) -> DataFra
     """
     discounted = "sum(grade / log2(rank + 1))"
     ideal = (
-        first_k(relevant.withColumn("k", F.lit(depth)), ["query_id"], ["-grade", "id"], salted=True)
+        first_k(relevant.withColumn("k", F.lit(depth)), ["query_id"], ["-grade", "id"], depth)
         .groupBy("query_id")
         .agg(F.expr(f"{discounted} AS ideal_gain"))
     )

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearframe.functions.metadata import EMPTY_OBJECT, filter_signature, terms
-from nearframe.operators.skew import broadcast_if_small, first_k, weigh
-from nearframe.session import materialize
+from nearframe.operators.sizing import (
+    broadcast_if_small,
+    fits_broadcast,
+    hint_by_size,
+    spread,
+    weigh,
+)
+from nearframe.operators.skew import first_k
+from nearframe.session import Tally, materialize
 
 BY_FILTER = ("collection_name", "signature")
 
@@ -41,11 +48,11 @@ def matches(
     that repeat a filter should be aggregated first. Metadata that is null or not a JSON object
     counts as empty.
     """
-    filters, small = weigh(filters)
+    filters, size = weigh(filters)
     shapes = _shapes(filters, scope)
-    shapes = F.broadcast(shapes) if small else broadcast_if_small(shapes)
+    shapes = F.broadcast(shapes) if fits_broadcast(filters, size) else broadcast_if_small(shapes)
     signed = _signatures(records, shapes, scope, carry)
-    return signed.join(filters.hint("broadcast" if small else "merge"), [*scope, "signature"])
+    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
 
 
 def restrict_by_filter(
@@ -66,9 +73,10 @@ def first_matches(calls: DataFrame, records: DataFrame) -> DataFrame:
 
     Each different filter is ranked once, however many calls use it.
     """
-    calls = with_signature(calls.where("k >= 1"))
-    filters = calls.groupBy(*BY_FILTER).agg(F.max("k").alias("k"))
-    ranked = first_k(matches(records, filters, ["seq", "id"]), BY_FILTER, ["seq"], salted=True)
+    tally = Tally(with_signature(calls.where("k >= 1")), largest_k="max(k)")
+    calls = materialize(tally.frame)
+    filters = calls.groupBy(*BY_FILTER).agg(F.expr("max(k) AS k"))
+    ranked = first_k(matches(records, filters, ["seq", "id"]), BY_FILTER, ["seq"], **tally.totals())
     # Ranks are joined in doubling bands, so that one call with a huge k does not make every other
     # call with the same filter wade through its rows.
     ranked = ranked.drop("k").withColumn("band", F.expr("length(bin(rank))"))
@@ -99,28 +107,32 @@ def match_counts(calls: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _shapes(filters: DataFrame, scope: Sequence[str]) -> DataFrame:
-    # A shape is looked up under its first key; the empty shape under a label that no key can have.
+    """The different key sets, each with the ``anchor`` that it is looked up under.
+
+    That is a dot and its first key, or for the empty shape the empty text, which no key can give.
+    """
     return (
-        filters.selectExpr(*scope, "json_object_keys(signature) AS shape")
+        filters.selectExpr(*scope, r"substring_index(signature, '\n', 1) AS heading")
         .distinct()
-        .withColumn("anchor", F.expr("coalesce(concat('.', get(shape, 0)), '')"))
+        .selectExpr("*", "from_json(heading, 'array<string>') AS shape")
+        .selectExpr("*", "coalesce(concat('.', get(shape, 0)), '') AS anchor")
     )
 
 
 def _signatures(
     records: DataFrame, shapes: DataFrame, scope: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
-    """Each record's signature under every shape in its scope whose keys it has."""
-    anchors = "array_append(transform(map_keys(terms), name -> concat('.', name)), '')"
-    known = F.coalesce(terms("metadata"), F.expr("map()"))
+    """Each record's signature under every shape in its scope whose first key it has.
+
+    A missing further key leaves an empty line, which no filter's signature has.
+    """
+    anchors = "explode(array_append(coalesce(map_keys(terms), array()), NULL)) AS meta_key"
+    lines = "array_prepend(transform(shape, name -> terms[name]), heading)"
     return (
-        records.select(*scope, *carry, known.alias("terms"))
-        .withColumn("anchor", F.expr(f"explode({anchors})"))
+        spread(records)
+        .select(*scope, *carry, terms("metadata").alias("terms"))
+        .selectExpr("*", anchors)
+        .selectExpr("*", "coalesce(concat('.', meta_key), '') AS anchor")
         .join(shapes, [*scope, "anchor"])
-        .where("size(array_except(shape, map_keys(terms))) = 0")
-        .selectExpr(
-            *scope,
-            "to_json(map_filter(terms, (name, json) -> array_contains(shape, name))) AS signature",
-            *carry,
-        )
+        .selectExpr(*scope, rf"coalesce(array_join({lines}, '\n', ''), '') AS signature", *carry)
     )

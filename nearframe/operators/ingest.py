@@ -14,7 +14,8 @@ from nearframe.functions.metadata import is_json_object, or_empty, string_field
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.embedding import Model, embed_documents
 from nearframe.operators.screening import Screened, screen
-from nearframe.operators.skew import broadcast_if_small, newest
+from nearframe.operators.sizing import broadcast_if_small, spread
+from nearframe.operators.skew import newest
 
 BY_SOURCE = ["collection_name", "source"]
 
@@ -40,7 +41,12 @@ def source_file() -> Column:
 def screen_documents(
     documents: DataFrame, *, need_id: bool = False, need_source: bool = False
 ) -> Screened:
-    """Reject documents without text or with metadata that is not a JSON object."""
+    """Reject documents without text or with metadata that is not a JSON object.
+
+    Only ``doc_no`` and ``page_content`` are required; a missing text column counts as null.
+    """
+    absent = {"collection_name", "id", "caller_id", "metadata"}.difference(documents.columns)
+    documents = documents.selectExpr("*", *(f"string(NULL) AS {name}" for name in sorted(absent)))
     broken = F.isnotnull("metadata") & ~is_json_object("metadata")
     reason = F.when(F.isnull("page_content"), "missing_text").when(broken, "bad_metadata")
     if need_id:
@@ -172,7 +178,7 @@ def newest_chunks(documents: DataFrame) -> DataFrame:
 def outdated_chunks(stored: DataFrame, chunks: DataFrame) -> DataFrame:
     """The ``collection_name, id`` of stored records whose source file is among ``chunks``."""
     resent = broadcast_if_small(chunks.select(*BY_SOURCE).distinct())
-    sourced = stored.select(*BY_ID, source_file().alias("source"))
+    sourced = spread(stored).select(*BY_ID, source_file().alias("source"))
     return sourced.join(resent, BY_SOURCE, "left_semi").select(*BY_ID)
 
 

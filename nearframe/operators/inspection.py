@@ -10,11 +10,12 @@ from nearframe import defaults
 from nearframe.functions.loads import feed_number
 from nearframe.functions.metadata import terms, value_type
 from nearframe.functions.vectors import count_bad_values, is_valid_vector, vector_fault
+from nearframe.operators.sizing import spread
 
 
 def count_per_collection(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per collection that any table names, with its number of rows in each table."""
-    tagged = [rows.selectExpr("collection_name", f"'{name}' AS tag") for name, rows in tables.items()]
+    tagged = [tables[name].selectExpr("collection_name", f"'{name}' AS tag") for name in tables]
     counts = [F.expr(f"count_if(tag = '{name}') AS {name}") for name in tables]
     return reduce(DataFrame.union, tagged).groupBy("collection_name").agg(*counts)
 
@@ -66,7 +67,8 @@ def profile_metadata(records: DataFrame) -> DataFrame:
     field = ["collection_name", "meta_key", "value_type"]
     is_scalar = "value_type NOT IN ('array', 'object')"
     return (
-        records.select("collection_name", F.explode(terms("metadata")).alias("meta_key", "term"))
+        spread(records)
+        .select("collection_name", F.explode(terms("metadata")).alias("meta_key", "term"))
         .withColumn("value_type", value_type("term"))
         .groupBy(*field, F.expr(f"IF({is_scalar}, term, NULL)"))
         .count()

@@ -7,6 +7,7 @@ from nearframe.functions.vectors import euclidean_distance, is_valid_vector, vec
 from nearframe.operators.embedding import Model, embed_documents
 from nearframe.operators.filters import matches, with_signature
 from nearframe.operators.screening import Screened, screen
+from nearframe.operators.sizing import spread
 
 
 def screen_records(records: DataFrame, dimension: int) -> Screened:
@@ -15,14 +16,14 @@ def screen_records(records: DataFrame, dimension: int) -> Screened:
 
 
 def reembed(records: DataFrame, model: Model, dimension: int) -> DataFrame:
-    """The records with the vectors of a new model, and the ``shift`` from each valid old vector."""
-    renewed = embed_documents(records.withColumnRenamed("embedding", "previous"), model)
-    shift = F.when(is_valid_vector("previous", dimension), euclidean_distance("previous", "embedding"))
-    return renewed.withColumn("shift", shift).drop("previous")
+    """The records with the vectors of a new model, and the ``shift`` from each valid old one."""
+    renewed = embed_documents(spread(records).withColumnRenamed("embedding", "old"), model)
+    shift = F.when(is_valid_vector("old", dimension), euclidean_distance("old", "embedding"))
+    return renewed.withColumn("shift", shift).drop("old")
 
 
 def merge_by_id(records: DataFrame) -> DataFrame:
-    """The newest record of every id across collections, whose ``seq`` must be unique across them.
+    """The newest record of every id over all collections, across which ``seq`` must be unique.
 
     It comes with its ``from_collection``, the number of records it ``replaced``, and whether their
     texts were ``conflicting``.

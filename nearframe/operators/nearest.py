@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from nearframe import defaults
 from nearframe.functions.vectors import distance_at_score, is_valid_vector, relevance_score
+from nearframe.operators.copies import without_surplus_copies
+from nearframe.operators.options import with_metric
 from nearframe.operators.pruning import pruned_scan
-from nearframe.operators.scan import BY_COLLECTION, merge_tiles, repeated_columns, scan_tiles
-from nearframe.operators.skew import broadcast_if_small
+from nearframe.operators.scan import (
+    BY_COLLECTION,
+    LIFETIME,
+    merge_tiles,
+    repeated_columns,
+    scan_tiles,
+)
+from nearframe.operators.sizing import broadcast_if_small, hint_by_size
 from nearframe.operators.tiles import Workload, measure
 from nearframe.session import materialize, size_setting
 
 DOCUMENT = ("page_content", "metadata")
 
-_LIFETIME = ("valid_from", "valid_until")
-_BYTES_PER_HIT = 128
+_BYTES_PER_HIT = 192
 _UNLIMITED = 2**62
 
 
@@ -55,7 +62,11 @@ def nearest(
     """
     queries = queries.where("k >= 1")
     workload = measure(queries, records, keys)
-    hits = _exact_hits(with_metric(queries, metric), records, workload, dimension, carry, with_cosine)
+    if "embedding" in fetch and not workload.splits_records:
+        # The tile that finds a hit has its vector at hand, and its hits are final.
+        carry, fetch = [*carry, "embedding"], [name for name in fetch if name != "embedding"]
+    queries = with_metric(queries, metric)
+    hits = _exact_hits(queries, records, workload, dimension, carry, with_cosine)
     return fetch_columns(hits, records, fetch, keys=keys, at_most=workload.hits)
 
 
@@ -76,22 +87,14 @@ def above_score(
     """
     # Slightly wider than the threshold, so that the score itself decides borderline pairs.
     radius = max(0.0, distance_at_score(threshold - 1e-9 * max(1.0, abs(threshold))))
-    queries = with_metric(queries, "l2").withColumns({"k": F.lit(_UNLIMITED), "radius": F.lit(radius)})
+    bounds = {"k": F.lit(_UNLIMITED), "radius": F.lit(radius)}
+    queries = with_metric(queries, "l2").withColumns(bounds)
     workload = measure(queries, records, BY_COLLECTION)
     hits = _exact_hits(queries, records, workload, dimension, ["id"], with_cosine=False)
     scored = hits.drop("k", "rank").withColumn("score", relevance_score())
     return scored.where(F.col("score") >= threshold)
 
 
-def with_metric(queries: DataFrame, metric: str | Column) -> DataFrame:
-    """Add the ``metric`` column. An unknown name is an error; in a column it finds nothing."""
-    if isinstance(metric, Column):
-        return queries.withColumn("metric", metric).where(f"metric IN {defaults.METRICS}")
-    if metric not in defaults.METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose one of {defaults.METRICS}.")
-    return queries.withColumn("metric", F.lit(metric))
-
-
 def fetch_columns(
     hits: DataFrame,
     records: DataFrame,
@@ -106,9 +109,10 @@ def fetch_columns(
     """
     if not columns:
         return hits
-    limit = size_setting(hits.sparkSession, "broadcastBytes")
-    known_small = at_most is not None and at_most * _BYTES_PER_HIT <= limit
-    hits = F.broadcast(hits) if known_small else broadcast_if_small(hits)
+    if at_most is None:
+        hits = broadcast_if_small(hits)
+    else:
+        hits = hint_by_size(hits, at_most * _BYTES_PER_HIT)
     return hits.join(records.selectExpr(*keys, "seq", *columns), [*keys, "seq"])
 
 
@@ -121,15 +125,17 @@ def _exact_hits(
     with_cosine: bool,
 ) -> DataFrame:
     keys, carried = list(workload.keys), ["seq", *carry]
-    lifetime = _LIFETIME if "as_of" in queries.columns else ()
+    lifetime = LIFETIME if "as_of" in queries.columns else ()
     valid = is_valid_vector("embedding", dimension)
     queries = queries.where(valid)
-    vectors = records.where(valid).selectExpr(*keys, *carried, "embedding", *lifetime)
+    needed = dict.fromkeys([*keys, *carried, "embedding", *lifetime])
+    vectors = records.where(valid).selectExpr(*needed)
+    vectors, workload = without_surplus_copies(queries, vectors, workload)
     if workload.heavy_pairs <= size_setting(queries.sparkSession, "pruneAbovePairs"):
         return _full_scan(queries, vectors, workload, carried, with_cosine)
 
-    heavy = broadcast_if_small(workload.groups.where("heavy").select(*keys))
-    sides = materialize(queries), vectors
+    heavy = workload.oversized.where("heavy").select(*keys)
+    sides = materialize(queries), materialize(vectors)
     large = [side.join(heavy, keys, "left_semi") for side in sides]
     small = [side.join(heavy, keys, "left_anti") for side in sides]
     pruned = pruned_scan(*large, dimension, keys, carried, with_cosine=with_cosine)
@@ -137,10 +143,14 @@ def _exact_hits(
 
 
 def _full_scan(
-    queries: DataFrame, vectors: DataFrame, workload: Workload, carried: list[str], with_cosine: bool
+    queries: DataFrame,
+    vectors: DataFrame,
+    workload: Workload,
+    carried: list[str],
+    with_cosine: bool,
 ) -> DataFrame:
     repeated = repeated_columns(queries)
     hits = scan_tiles(queries, vectors, workload, repeated, carried, with_cosine=with_cosine)
     if workload.splits_records and "radius" not in queries.columns:
-        return merge_tiles(hits, workload.keys, workload.record_blocks)
+        return merge_tiles(hits, workload.keys, workload.record_blocks, workload.largest_k)
     return hits

@@ -29,6 +29,20 @@ def with_defaults(calls: DataFrame, **fallbacks: Any) -> DataFrame:
     return calls.withColumns(filled)
 
 
+def checked_metric(metric: str) -> str:
+    """The name of a metric, if it is a known one."""
+    if metric not in defaults.METRICS:
+        raise ValueError(f"Unknown metric {metric!r}; choose one of {defaults.METRICS}.")
+    return metric
+
+
+def with_metric(queries: DataFrame, metric: str | Column) -> DataFrame:
+    """Add the ``metric`` column. An unknown name is an error; in a column it finds nothing."""
+    if isinstance(metric, Column):
+        return queries.withColumn("metric", metric).where(f"metric IN {defaults.METRICS}")
+    return queries.withColumn("metric", F.lit(checked_metric(metric)))
+
+
 def with_collection_metric(queries: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the ``metric`` that each query's collection was created with."""
     metrics = settings.select("collection_name", "metric")
@@ -53,7 +67,9 @@ def effective_breadth(results: str = "k") -> Column:
     return F.greatest("ef_search", results)
 
 
-def screen_vector_queries(queries: DataFrame, dimension: int, *, filtered: bool = False) -> Screened:
+def screen_vector_queries(
+    queries: DataFrame, dimension: int, *, filtered: bool = False
+) -> Screened:
     """Reject queries with an invalid vector and, if ``filtered``, with an unusable filter."""
     reason = F.concat(F.lit("vector_"), vector_fault("embedding", dimension))
     if filtered:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearframe.functions.arrays import batches_by_cost, runs, to_lists, to_matrix
-from nearframe.functions.distances import Comparison
+from nearframe.functions.distances import rough_factors
+from nearframe.operators.copies import without_surplus_copies
 from nearframe.operators.scan import merge_tiles, repeated_columns, scan_tiles
 from nearframe.operators.tiles import map_tiles, measure
 from nearframe.session import materialize
@@ -52,13 +53,12 @@ def cell_directory(
 
 
 def nearest_cells(queries: pa.RecordBatch, cells: pa.RecordBatch) -> np.ndarray:
-    """The chooser of approximate search, for queries with an ``ef_search`` and a cell directory."""
-    comparison = Comparison(
-        to_matrix(queries["embedding"]), to_matrix(cells["centroid"]), queries["metric"][0].as_py()
-    )
-    order = np.argsort(comparison.rough(np.arange(len(queries))), axis=1)
+    """The chooser of approximate search, for queries with an ``ef_search`` and a directory."""
+    vectors, centroids = to_matrix(queries["embedding"]), to_matrix(cells["centroid"])
+    left, right, _ = rough_factors(vectors, centroids, queries["metric"][0].as_py())
+    order = np.argsort(left @ right.T, axis=1)
     fill = np.asarray(cells["fill"])
-    # A directory larger than a tile comes in random shares, each good for its share of the breadth.
+    # A directory larger than a tile comes in random shares, each good for its share of breadth.
     reach = np.asarray(queries["ef_search"]) * (fill.sum() / cells["total_fill"][0].as_py())
     used_before = np.cumsum(fill[order], axis=1) - fill[order]
     chosen = np.empty(order.shape, dtype=bool)
@@ -91,9 +91,10 @@ def scan_probes(
     """
     probes = probes.drop("compared")
     workload = measure(probes, members, [*keys, "pack"])
+    members, workload = without_surplus_copies(probes, members, workload)
     repeated = [name for name in repeated_columns(probes) if name != "pack"]
     hits = scan_tiles(probes, members, workload, repeated, record_columns, with_cosine=with_cosine)
-    return merge_tiles(hits, keys, workload.record_tiles) if ranked else hits
+    return merge_tiles(hits, keys, workload.record_tiles, workload.largest_k) if ranked else hits
 
 
 def _route_tile(

@@ -19,7 +19,7 @@ from nearframe.functions.arrays import to_matrix, unit_rows
 from nearframe.operators.cells import assign_cells, train_centroids
 from nearframe.operators.probing import route, scan_probes
 from nearframe.operators.scan import scan_tiles
-from nearframe.operators.skew import broadcast_if_small
+from nearframe.operators.sizing import broadcast_if_small
 from nearframe.operators.tiles import measure
 from nearframe.session import materialize, size_setting
 

@@ -9,15 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from nearframe.functions.arrays import batches_by_cost, runs, to_matrix
-from nearframe.functions.distances import PAIRS_AT_ONCE, Block, Comparison, first_copies
-from nearframe.operators.skew import first_k
+from nearframe.functions.arrays import batches_by_cost, first_copies, row_kinds, runs, to_matrix
+from nearframe.functions.distances import Block, Comparison, Mask
+from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
 
 BY_COLLECTION = ("collection_name",)
+LIFETIME = ("valid_from", "valid_until")
 
-# Beyond this many partial results per query, they are merged in two steps.
-_TILES_PER_MERGE = 256
+_PAIRS_AT_ONCE = 1 << 21
+_RECORDS_AT_ONCE = 8192
+# Ties are measured pair by pair; fewer pairs, or fewer copies, are not worth thinning out.
+_FEW_PAIRS = 1 << 16
+_FEW_COPIES = 256
+# Beyond this many partial hits of one query, they are merged in two steps.
+_HITS_PER_MERGE = 1_000_000
 
 
 def scan_tiles(
@@ -55,10 +61,12 @@ def repeated_columns(queries: DataFrame) -> list[str]:
     return [c for c in queries.columns if c not in ("embedding", "radius", "cells", "as_of")]
 
 
-def merge_tiles(hits: DataFrame, keys: Sequence[str], tiles_per_query: int) -> DataFrame:
-    """Reduce the hits that a query has in several tiles to its best ``k``, and rank them anew."""
-    salted = tiles_per_query > _TILES_PER_MERGE
-    return first_k(hits, [*keys, "query_id"], ["distance", "seq"], salted=salted)
+def merge_tiles(hits: DataFrame, keys: Sequence[str], tiles: int, largest_k: int) -> DataFrame:
+    """Reduce the hits that a query has in up to ``tiles`` tiles to its best ``k``, ranked anew."""
+    query, order = [*keys, "query_id"], ["distance", "seq"]
+    if tiles * largest_k > _HITS_PER_MERGE:
+        return first_k(hits, query, order, largest_k)
+    return rank_within(hits, query, order)
 
 
 def _search_tile(
@@ -73,13 +81,14 @@ def _search_tile(
     radius = np.asarray(queries["radius"]) if "radius" in options else np.full(len(k), np.inf)
 
     records = records.sort_by("seq")
-    if "as_of" not in options and len(queries) * len(records) > PAIRS_AT_ONCE:
+    vectors = to_matrix(records["embedding"])
+    hidden = _lifetime_mask(queries, records, vectors, k) if "as_of" in options else None
+    if not hidden and len(queries) * len(records) > _FEW_PAIRS:
         # Ties go to the earlier record, so later copies of a vector can never be among k hits.
-        records = records.take(first_copies(to_matrix(records["embedding"]), k.max()))
-    comparison = Comparison(
-        to_matrix(queries["embedding"]), to_matrix(records["embedding"]), queries["metric"][0].as_py()
-    )
-    hidden = partial(_outside_lifetime, queries, records) if "as_of" in options else None
+        findable = first_copies(vectors, k.max())
+        if len(findable) < len(records):
+            records, vectors = records.take(findable), vectors[findable]
+    comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
     portions = _listed_cells if "cells" in options else _all_records
 
     for blocks in portions(queries, records):
@@ -95,9 +104,10 @@ def _search_tile(
 
 def _all_records(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[list[Block]]:
     """Portions of bounded size in which queries meet the whole tile."""
-    columns = np.arange(len(records))
-    for rows in batches_by_cost(np.full(len(queries), len(records)), PAIRS_AT_ONCE):
-        yield [(rows, columns)]
+    chunks = list(batches_by_cost(np.ones(len(records), dtype=np.int64), _RECORDS_AT_ONCE))
+    costs = np.minimum(np.maximum(queries["k"], _RECORDS_AT_ONCE), len(records))
+    for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
+        yield [(rows, columns) for columns in chunks]
 
 
 def _listed_cells(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[list[Block]]:
@@ -110,8 +120,10 @@ def _listed_cells(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[
     listed = pc.index_in(pc.list_flatten(queries["cells"]), pa.array(cells[by_cell[starts]]))
     visitor = np.asarray(pc.list_parent_indices(queries["cells"]).filter(listed.is_valid()))
     visited = np.asarray(listed.drop_null())
-    costs = np.bincount(visitor, sizes[visited], len(queries)).astype(np.int64)
-    for rows in batches_by_cost(costs, PAIRS_AT_ONCE):
+    # A portion holds one cell's pairs at a time, and the shortlists of all its visits.
+    shortlisted = np.minimum(sizes[visited], np.asarray(queries["k"])[visitor])
+    costs = np.bincount(visitor, shortlisted, len(queries)).astype(np.int64) + sizes.max()
+    for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
         first, last = np.searchsorted(visitor, [rows[0], rows[-1] + 1])
         visits = first + np.argsort(visited[first:last], kind="stable")
         if len(visits):
@@ -119,9 +131,21 @@ def _listed_cells(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[
             yield [(visitor[group], members[visited[group[0]]]) for group in per_cell]
 
 
-def _outside_lifetime(
-    queries: pa.RecordBatch, records: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    moment = np.asarray(queries["as_of"])[rows, None]
-    start, end = (np.asarray(records[name])[columns] for name in ("valid_from", "valid_until"))
-    return (moment < start) | (moment >= end)
+def _lifetime_mask(
+    queries: pa.RecordBatch, records: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray
+) -> Mask:
+    """Hides what is not live at a query's time, and a vector's live copies after its first k."""
+    moment = np.asarray(queries["as_of"])[:, None]
+    start, end = (np.asarray(records[name]) for name in LIFETIME)
+    kinds = row_kinds(vectors)
+    crowds = np.flatnonzero(np.bincount(kinds) > _FEW_COPIES)
+
+    def hidden(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        mask = (moment[rows] < start[columns]) | (moment[rows] >= end[columns])
+        for crowd in crowds:
+            copies = np.flatnonzero(kinds[columns] == crowd)
+            place = np.cumsum(~mask[:, copies], axis=1, dtype=np.int32)
+            mask[:, copies] |= place > k[rows, None]
+        return mask
+
+    return hidden

@@ -2,49 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearframe.session import materialize, shuffle_partitions, size_setting
+from nearframe.session import shuffle_partitions
 
-MAX_COLLECTIONS = 100_000
-_ROW_OVERHEAD_BYTES = 32
 _SLICES_PER_PARTITION = 4
 
 
-def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``frame`` and tell whether its measured size allows broadcasting it."""
-    measured = Observation()
-    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}) AS bytes"
-    frame = materialize(frame.observe(measured, F.expr(size)))
-    limit = size_setting(frame.sparkSession, "broadcastBytes")
-    return frame, (measured.get["bytes"] or 0) <= limit
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Prepare the one-row-per-key side of a join whose other side is large or has hot keys.
-
-    The side is computed once and weighed. If it is small it is broadcast, and the large side never
-    moves. Otherwise both are shuffled; since this side now starts from a plain scan, adaptive
-    execution can split the other side's hot partitions, which it cannot do next to an aggregate.
-    """
-    frame, small = weigh(frame)
-    return frame.hint("broadcast" if small else "merge")
-
-
-def collect_per_collection(frame: DataFrame) -> list[Row]:
-    """Collect a frame of one row per collection, refusing more than a catalog can hold."""
-    rows = frame.take(MAX_COLLECTIONS + 1)
-    if len(rows) > MAX_COLLECTIONS:
-        raise ValueError(f"More than {MAX_COLLECTIONS} collections are not supported.")
-    return rows
-
-
-def collection_names(rows: DataFrame) -> list[str]:
-    """The different collections that the rows name."""
-    return [name for (name,) in collect_per_collection(rows.select("collection_name").distinct())]
-
-
 def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """The row with the highest ``order`` per key; rows equal in ``order`` must be copies.
 
@@ -54,24 +19,27 @@ def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFram
     return rows.groupBy(*keys).agg(*(F.expr(f"max_by({c}, {order}) AS {c}") for c in others))
 
 
-def first_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, salted: bool
-) -> DataFrame:
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the first rows by ``order``, as many as its column ``k`` says, with their ``rank``.
 
-    With ``salted``, every key is first ranked in separate random shares. Only the leaders of each
-    share can be among the first, so the final window never sees a whole hot key.
+    For keys whose rows are already bounded, such as the partial hits of one query.
     """
-    ordering = ", ".join(order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.withColumn("rank", F.expr(rank)).where("rank <= k")
 
-    def leaders(frame: DataFrame, *groups: str) -> DataFrame:
-        rank = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {ordering})"
-        return frame.withColumn("rank", F.expr(rank)).where("rank <= k")
 
-    if salted:
-        shares = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-        rows = leaders(rows, *keys, f"pmod(xxhash64({ordering}), {shares})")
-    return leaders(rows, *keys)
+def first_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_k: int
+) -> DataFrame:
+    """``rank_within`` for keys with any number of rows.
+
+    The constant ``largest_k`` lets Spark cut every key down inside each task, before the shuffle.
+    What is left is ranked per share of the tasks first, so no window sees a whole hot key.
+    """
+    shares = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    shared = rows.withColumn("_share", F.expr(f"spark_partition_id() % {shares}"))
+    leaders = rank_within(shared, [*keys, "_share"], order).where(f"rank <= {largest_k}")
+    return rank_within(leaders.drop("_share"), keys, order)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -148,4 +116,5 @@ def _ordered_slice(rows: DataFrame, order: Sequence[str]) -> Column:
             IF(get({cuts}, place + stride - 1) <= {name}, place + stride, place))"""
         number = f"{bisect} * {width}L + IF(array_contains({cuts}, {name}), {number}, {width - 1})"
         width *= slices + 1
-    return F.expr(number)
+    # Declared never null, so that a join on it does not evaluate it once more in a null check.
+    return F.expr(f"coalesce({number}, 0L)")

@@ -1,10 +1,11 @@
 """Bringing queries and records of the same group together in tiles of bounded size.
 
 Pairs never become rows: a task receives a tile's queries and records as two Arrow batches and
-returns only what it keeps. The way they meet is chosen from measured sizes:
+returns only what it keeps. The way they meet is chosen from counted sizes:
 
+* one whole side fits a tile and the other is far larger: the small side is broadcast, and the
+  large one is read where it lies;
 * every group fits one tile: both sides are shuffled once, by group;
-* one whole side fits a tile: it is broadcast, and the other side is read where it lies;
 * otherwise: large groups are hashed into blocks on both sides, and a tile is a pair of blocks.
 """
 
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.operators.skew import broadcast_if_small
-from nearframe.session import shuffle_partitions, size_setting
+from nearframe.operators.sizing import ROW_BYTES, hint_by_size, spread
+from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_TASKS = 100_000
-_IS_HEAVY = "record_blocks > 4 AND query_blocks > 1 AND queries > 2 * sqrt(records)"
+# A side is broadcast only if the other is this many times larger than both it and a tile.
+_LOPSIDED = 4
+_IS_OVERSIZED = "query_blocks > 1 OR record_blocks > 1"
+_IS_HEAVY = "record_blocks > 4 AND query_blocks > 4 AND queries > 2 * sqrt(records)"
 
 
 @dataclass(frozen=True)
@@ -34,43 +38,53 @@ class Workload:
     """Upper bounds on how many queries and records will meet.
 
     Attributes:
-        groups: The counts per group. A group is ``heavy`` if both its sides are so large that
-            clustering it costs less than comparing all its pairs.
-        few_queries, few_records: Whether a whole side fits one tile.
+        oversized: The groups that exceed one tile, with their ``query_blocks`` and
+            ``record_blocks``. A group is ``heavy`` if both its sides are so large that clustering
+            it costs less than comparing all its pairs.
+        broadcast_side: ``query`` or ``record`` if that side is broadcast.
+        queries, records: The rows of each side.
         query_blocks, record_blocks: The most blocks that any one group needs on each side.
         record_tiles: The blocks of records over all groups.
         extra_tiles: The tiles beyond one per group.
         heavy_pairs: The pairs in heavy groups.
-        hits: The most hits that the queries can have.
+        largest_k: The most hits that one query wants.
+        hits: The most hits that all queries together can have.
     """
 
     keys: tuple[str, ...]
-    groups: DataFrame
-    few_queries: bool
-    few_records: bool
+    oversized: DataFrame
+    broadcast_side: str | None
+    queries: int
+    records: int
     query_blocks: int
     record_blocks: int
     record_tiles: int
     extra_tiles: int
     heavy_pairs: float
+    largest_k: int
     hits: float
 
     @property
     def splits_records(self) -> bool:
         """Whether a query may meet its group's records in several tiles."""
-        return self.record_blocks > 1
+        return self.record_blocks > 1 or self.broadcast_side == "query"
 
 
 def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Workload:
-    """Count both sides per group, reading no vectors and collecting a single row."""
+    """Count both sides per group, reading no vectors and collecting only totals."""
     tile_queries = size_setting(queries.sparkSession, "tileQueries")
     tile_records = size_setting(queries.sparkSession, "tileRecords")
-    wanted = "double(k)" if "k" in queries.columns else "0D"
+    wanted = "bigint(k)" if "k" in queries.columns else "0L"
     groups = (
-        queries.selectExpr(*keys, "1 AS queries", "0 AS records", f"{wanted} AS hits")
-        .union(records.selectExpr(*keys, "0", "1", "0D"))
+        queries.selectExpr(*keys, "true AS is_query", f"{wanted} AS k")
+        .union(records.selectExpr(*keys, "false", "0L"))
         .groupBy(*keys)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("queries", "records", "hits")))
+        .agg(
+            F.expr("count_if(is_query) AS queries"),
+            F.expr("count_if(NOT is_query) AS records"),
+            F.expr("max(k) AS largest_k"),
+            F.expr("sum(double(k)) AS hits"),
+        )
         .selectExpr(
             "*",
             f"int(ceil(queries / {tile_queries})) AS query_blocks",
@@ -78,17 +92,30 @@ def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Work
         )
         .selectExpr("*", f"{_IS_HEAVY} AS heavy")
     )
-    totals = groups.selectExpr(
-        f"zeroifnull(sum(queries)) <= {tile_queries} AS few_queries",
-        f"zeroifnull(sum(records)) <= {tile_records} AS few_records",
-        "zeroifnull(max(query_blocks)) AS query_blocks",
-        "zeroifnull(max(record_blocks)) AS record_blocks",
-        "zeroifnull(sum(record_blocks)) AS record_tiles",
-        "zeroifnull(sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))) AS extra_tiles",
-        "zeroifnull(sum(double(queries) * records) FILTER (WHERE heavy)) AS heavy_pairs",
-        "zeroifnull(sum(least(hits, double(queries) * records))) AS hits",
+    tally = Tally(
+        groups,
+        queries="sum(queries)",
+        records="sum(records)",
+        query_blocks="max(query_blocks)",
+        record_blocks="max(record_blocks)",
+        record_tiles="sum(record_blocks)",
+        extra_tiles="sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))",
+        heavy_pairs="sum(IF(heavy, double(queries) * records, 0))",
+        largest_k="max(largest_k)",
+        hits="sum(least(hits, double(queries) * records))",
+        oversized_bytes=f"sum(IF({_IS_OVERSIZED}, {ROW_BYTES}, 0))",
     )
-    return Workload(tuple(keys), groups, **totals.collect()[0].asDict())
+    oversized = materialize(tally.frame.where(_IS_OVERSIZED))
+    totals = tally.totals()
+    oversized = hint_by_size(oversized, totals.pop("oversized_bytes"))
+
+    side = None
+    if max(totals["queries"], totals["records"]) > _LOPSIDED * max(tile_queries, tile_records):
+        if totals["records"] <= tile_records:
+            side = "record"
+        elif totals["queries"] <= tile_queries:
+            side = "query"
+    return Workload(tuple(keys), oversized, side, **totals)
 
 
 def map_tiles(
@@ -106,53 +133,46 @@ def map_tiles(
     keys = list(workload.keys)
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     queries, records = queries.where(has_keys), records.where(has_keys)
-    if workload.query_blocks <= 1 and workload.record_blocks <= 1:
-        sides = _nest(queries, keys, "query"), _nest(records, keys, "record")
-        return _shuffled(*sides, keys, None, function, schema)
-    if workload.few_records:
+    if workload.broadcast_side == "record":
         return _streamed(queries, records, keys, function, schema)
-    if workload.few_queries:
+    if workload.broadcast_side == "query":
         return _streamed(records, queries, keys, lambda part, held: function(held, part), schema)
 
-    oversized = workload.groups.where("query_blocks > 1 OR record_blocks > 1")
-    blocks = broadcast_if_small(oversized.select(*keys, "query_blocks", "record_blocks"))
-    tasks = min(shuffle_partitions(queries.sparkSession) + workload.extra_tiles, _MAX_TASKS)
-    return _shuffled(
-        _gridded(_nest(queries, keys, "query"), blocks, keys, "query", "record", "query_id"),
-        _gridded(_nest(records, keys, "record"), blocks, keys, "record", "query", "seq"),
-        [*keys, "query_block", "record_block"],
-        tasks,
-        function,
-        schema,
-    )
-
+    queries = queries.selectExpr(*keys, "struct(*) AS query")
+    records = records.selectExpr(*keys, "struct(*) AS record")
+    if workload.query_blocks <= 1 and workload.record_blocks <= 1:
+        both = queries.unionByName(records, allowMissingColumns=True)
+        return _grouped(both.repartition(*keys), keys, function, schema)
 
-def _nest(rows: DataFrame, keys: list[str], side: str) -> DataFrame:
-    return rows.selectExpr(*keys, f"struct(*) AS {side}")
+    both = _gridded(queries, workload, "query", "record", "query_id").unionByName(
+        _gridded(records, workload, "record", "query", "seq"), allowMissingColumns=True
+    )
+    # A group's tiles go to consecutive tasks; hashing them would pile several onto some.
+    tasks = min(shuffle_partitions(queries.sparkSession) + workload.extra_tiles, _MAX_TASKS)
+    task = F.expr(f"int(pmod(hash({', '.join(keys)}) + tile, {tasks}))")
+    return _grouped(both.repartitionById(tasks, task), [*keys, "tile"], function, schema)
 
 
-def _gridded(
-    rows: DataFrame, blocks: DataFrame, keys: list[str], side: str, other: str, spread_by: str
-) -> DataFrame:
+def _gridded(rows: DataFrame, workload: Workload, side: str, other: str, by: str) -> DataFrame:
     """Put each row into one block of its own side, and copy it to each block of the other."""
-    counted = rows.join(blocks, keys, "left").fillna(1, ["query_blocks", "record_blocks"])
-    return counted.where(f"{other}_blocks > 0").selectExpr(
-        *keys,
-        side,
-        f"int(pmod(xxhash64({side}.{spread_by}), {side}_blocks)) AS {side}_block",
-        f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+    keys = list(workload.keys)
+    return (
+        rows.join(workload.oversized, keys, "left")
+        .fillna(1, ["query_blocks", "record_blocks"])
+        .where(f"{other}_blocks > 0")
+        .selectExpr(
+            "*",
+            f"pmod(xxhash64({side}.{by}), {side}_blocks) AS {side}_block",
+            f"explode(sequence(0L, {other}_blocks - 1L)) AS {other}_block",
+        )
+        .selectExpr(*keys, side, "query_block * record_blocks + record_block AS tile")
     )
 
 
-def _shuffled(
-    queries: DataFrame,
-    records: DataFrame,
-    tile: list[str],
-    tasks: int | None,
-    function: TileFunction,
-    schema: StructType,
+def _grouped(
+    both: DataFrame, tile: list[str], function: TileFunction, schema: StructType
 ) -> DataFrame:
-    """Co-group both sides by tile. Unlike ``cogroup``, this lets a tile's output stream out."""
+    """Run ``function`` on co-partitioned sides. Unlike ``cogroup``, this lets output stream out."""
 
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(_pieces(batches, tile), key=itemgetter(0)):
@@ -161,9 +181,7 @@ def _shuffled(
             if all(map(len, sides)):
                 yield from function(*map(pa.RecordBatch.from_struct_array, sides))
 
-    both = queries.unionByName(records, allowMissingColumns=True)
-    placed = both.repartition(tasks, *tile) if tasks else both.repartition(*tile)
-    return placed.sortWithinPartitions(*tile).mapInArrow(each_tile, schema)
+    return both.sortWithinPartitions(*tile).mapInArrow(each_tile, schema)
 
 
 def _streamed(
@@ -179,7 +197,7 @@ def _streamed(
             if key in partners:
                 yield from function(piece, partners[key])
 
-    return large.sortWithinPartitions(*keys).mapInArrow(each_batch, schema)
+    return spread(large).sortWithinPartitions(*keys).mapInArrow(each_batch, schema)
 
 
 def _pieces(

@@ -10,13 +10,19 @@ from nearframe import defaults
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
 from nearframe.operators.evaluation import in_rank_order
-from nearframe.operators.nearest import nearest, with_metric
-from nearframe.operators.options import effective_breadth
+from nearframe.operators.nearest import nearest
+from nearframe.operators.options import (
+    effective_breadth,
+    with_collection_metric,
+    with_defaults,
+    with_metric,
+)
 from nearframe.operators.probing import cell_directory, route
-from nearframe.operators.skew import broadcast_if_small
+from nearframe.operators.sizing import broadcast_if_small
 from nearframe.session import materialize
 
 CELL_DENSITIES = (0.5, 1.0, 2.0)
+RECALL_TARGET = 0.95
 
 # Breadths are tried in stages; a later one is only for the collections that still miss the target.
 _BREADTH_STAGES = ((1, 2, 4, 6, 10, 16), (24, 40, 64, 100), (200, 400, 1000), (2**31 - 1,))
@@ -48,21 +54,25 @@ def recall_per_trial(found: DataFrame, exact: DataFrame) -> DataFrame:
     )
 
 
-def try_settings(queries: DataFrame, records: DataFrame, dimension: int, target: float) -> DataFrame:
+def try_settings(
+    queries: DataFrame, records: DataFrame, settings: DataFrame, dimension: int, target: float
+) -> DataFrame:
     """The ``recall`` and the mean ``vectors_compared`` per collection, cell density and breadth.
 
-    Queries may bring their collection's ``metric``. No approximate search has to run: it finds an
-    exact hit if and only if it visits that hit's cell, so routing the queries is enough.
+    Each collection is searched under the metric in its ``settings``. No approximate search has to
+    run: it finds an exact hit if and only if it visits that hit's cell, so routing is enough.
     """
-    valid = is_valid_vector("embedding", dimension)
-    metric = F.col("metric") if "metric" in queries.columns else defaults.METRIC
-    queries = materialize(with_metric(queries.where("k >= 1").where(valid), metric))
+    valid, metric = is_valid_vector("embedding", dimension), F.col("metric")
+    queries = with_defaults(queries, k=defaults.K).where("k >= 1").where(valid)
+    queries = queries.select("collection_name", "query_id", "embedding", "k")
+    queries = materialize(with_metric(with_collection_metric(queries, settings), metric))
     densities = F.explode(F.lit(list(CELL_DENSITIES)))
     vectors = records.where(valid).select(
         "collection_name", "seq", "embedding", densities.alias("cell_density")
     )
     centroids = train_centroids(vectors, dimension, _SETTING)
-    members = materialize(assign_cells(vectors, centroids, _SETTING).select(*_SETTING, "seq", "cell"))
+    assigned = assign_cells(vectors, centroids, _SETTING)
+    members = materialize(assigned.select(*_SETTING, "seq", "cell"))
     directory = materialize(cell_directory(members, centroids, _SETTING))
     sizes = directory.groupBy(*_SETTING).agg(
         F.expr("int(count(*)) AS cells"), F.expr("sum(records) AS records")
@@ -87,8 +97,9 @@ def try_settings(queries: DataFrame, records: DataFrame, dimension: int, target:
 
 
 def choose_settings(trials: DataFrame, settings: DataFrame, target: float) -> DataFrame:
-    """Per collection, the cheapest trial that reaches ``target``; untried ones keep their breadth."""
-    outcome = ["vectors_compared", "ef_search", "cell_density", "cells", "records", "queries", "recall"]
+    """Per collection, the cheapest trial that reaches ``target``; untried ones stay as they are."""
+    measured = ["cells", "records", "queries", "recall"]
+    outcome = ["vectors_compared", "ef_search", "cell_density", *measured]
     cheapest = (
         trials.where(F.col("recall") >= target)
         .groupBy("collection_name")
@@ -102,7 +113,7 @@ def choose_settings(trials: DataFrame, settings: DataFrame, target: float) -> Da
         "previous_ef_search",
         f"coalesce(best.ef_search, previous_ef_search, {defaults.EF_SEARCH}) AS ef_search",
         "coalesce(best.cell_density, 1D) AS cell_density",
-        *(f"best.{name}" for name in ("cells", "records", "queries", "recall", "vectors_compared")),
+        *(f"best.{name}" for name in (*measured, "vectors_compared")),
     )
 
 

@@ -11,7 +11,6 @@ from nearframe.operators.inspection import compaction_report
 from nearframe.operators.nearest import nearest
 from nearframe.operators.options import with_defaults
 from nearframe.plans.workspace import Workspace
-from nearframe.session import materialize
 from nearframe.sources.tables import DIMENSION
 
 
@@ -62,11 +61,9 @@ def search_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     work = Workspace(spark, data_dir, out_dir)
     records, feed = work.records_and_changes()
-    history = changes.version_history(records, feed.accepted.dropDuplicates(["change_no"]))
+    versions = changes.version_history(records.drop("page_content"), feed.accepted)
     queries = work.calls("vector_queries", "embedding", "k", "unix_micros(asked_at) AS as_of")
-    versions = materialize(history.drop("page_content", "metadata"))
-    hits = nearest(with_defaults(queries, k=defaults.K), versions, DIMENSION)
-    return scored_versions(hits)
+    return scored_versions(nearest(with_defaults(queries, k=defaults.K), versions, DIMENSION))
 
 
 def with_change_numbers(records: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ LIVE_VERSIONS = f"""{_VERSIONS},
 _NEWEST_VERSIONS = f"""{_VERSIONS},
     live AS (FROM versions QUALIFY seq = max(seq) OVER (PARTITION BY collection_name, id))"""
 
-_WHOLE_RECORDS = "SELECT collection_name, id, change_no, page_content, embedding, metadata FROM live"
+_WHOLE_RECORDS = """
+    SELECT collection_name, id, change_no, page_content, embedding, metadata FROM live"""
 _SCORED_VERSIONS = f"SELECT query_id, rank, id, change_no, {SCORE} AS score FROM hits"
 
 RECORDS_AFTER_UPSERTS = f"WITH {_NEWEST_VERSIONS} {_WHOLE_RECORDS}"

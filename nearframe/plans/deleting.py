@@ -7,7 +7,8 @@ from nearframe.operators.changes import BY_ID
 from nearframe.operators.filters import match_counts
 from nearframe.operators.inspection import count_per_collection
 from nearframe.operators.lookups import listed_records
-from nearframe.operators.skew import collection_names
+from nearframe.operators.nearest import DOCUMENT
+from nearframe.operators.sizing import collection_names
 from nearframe.plans.workspace import Workspace
 
 
@@ -17,10 +18,10 @@ def apply_delete_requests(
     """Carry out delete calls in order, and report what each removed and what it left.
 
     A call names ids, a filter, or neither, which means everything. Calls with both, or with a
-    filter that is not a JSON object, are quarantined.
+    filter that is not a JSON object, are quarantined. Collections that shrink are saved anew.
     """
     work = Workspace(spark, data_dir, out_dir)
-    return work.saved_store().delete(work.table("delete_requests"), load="deletes").report()
+    return work.saved_store().delete(work.table("delete_requests"), rewrite=True).report()
 
 
 def delete_by_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def clear_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
     Only the catalog changes, so the cost does not depend on the size of the collections.
     """
     work = Workspace(spark, data_dir, out_dir)
-    store = work.saved_store(settings=work.table("vector_collections"))
+    store = work.copied_store()
     before = store.records()
     requests = work.table("delete_requests").where("ids IS NULL AND metadata_filter IS NULL")
     store.clear(collection_names(requests))
@@ -75,13 +76,12 @@ def clear_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
 def drop_collections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove every collection that the change feed drops, and account for all records."""
     work = Workspace(spark, data_dir, out_dir)
-    settings = work.table("vector_collections")
-    store = work.saved_store(settings=settings)
+    store = work.copied_store()
     drops = work.table("record_changes").where("op = 'drop'")
     store.drop(collection_names(drops))
     counts = count_per_collection(
         {
-            "registered": settings,
+            "registered": work.table("vector_collections"),
             "drops": drops,
             "records_before": work.records(),
             "records_after": store.reopen().records(),
@@ -109,4 +109,4 @@ def add_delete_then_lookup(
     store.reopen().add_documents(work.table("incoming_documents"), load="documents")
     store.reopen().delete(work.table("delete_requests"), load="deletes")
     found = listed_records(work.table("id_lookups"), store.reopen().records())
-    return found.select("lookup_id", "id", feed_number().alias("doc_no"), "page_content", "metadata")
+    return found.select("lookup_id", "id", feed_number().alias("doc_no"), *DOCUMENT)

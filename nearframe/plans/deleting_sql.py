@@ -17,7 +17,8 @@ _REQUESTS = with_terms(
             WHEN ids IS NOT NULL AND metadata_filter IS NOT NULL THEN 'rejected_both'
             WHEN ids IS NULL AND metadata_filter IS NULL THEN 'all'
             WHEN ids IS NOT NULL THEN 'by_ids'
-            WHEN {is_object("metadata_filter")} THEN 'by_filter' ELSE 'rejected_filter' END AS status
+            WHEN {is_object("metadata_filter")} THEN 'by_filter'
+            ELSE 'rejected_filter' END AS status
         FROM {once("delete_requests", "request_no")}""",
     "metadata_filter",
 )

@@ -6,6 +6,7 @@ from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators import evaluation
 from nearframe.operators.calibration import fit_logistic, judged_examples
 from nearframe.operators.embedding import embed_documents, embed_meaningful_queries
+from nearframe.operators.sizing import spread
 from nearframe.plans.workspace import Workspace
 from nearframe.sources.tables import DIMENSION
 from nearframe.view import StoreView
@@ -38,7 +39,7 @@ def reembed_result_overlap(
     """Compare each text query's top 4 on the stored vectors with its top 4 after re-embedding."""
     work = Workspace(spark, data_dir, out_dir)
     queries = embed_meaningful_queries(work.calls("text_queries", "query_text"), work.model)
-    searchable = work.records().where(is_valid_vector("embedding", DIMENSION))
+    searchable = spread(work.records().where(is_valid_vector("embedding", DIMENSION)))
     renewed = StoreView(embed_documents(searchable, work.model), DIMENSION)
     return evaluation.result_overlap(
         work.view().similarity_search(queries, columns=()),

@@ -14,19 +14,20 @@ from nearframe.operators import diversity, tuning
 from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.migration import screen_records
-from nearframe.operators.options import screen_vector_queries, with_collection_metric, with_defaults
+from nearframe.operators.options import screen_vector_queries, with_defaults
 from nearframe.operators.related import as_own_queries, without_self
+from nearframe.plans.retrieving import answer_logged_calls
 from nearframe.plans.workspace import Workspace
+from nearframe.sources.index import CellIndex
 from nearframe.sources.tables import DIMENSION
 
 GRAPH_NEIGHBORS = 10
 RECALL_DEPTH = 10
 RECALL_BREADTHS = (10, 40, 160)
-RECALL_TARGET = 0.95
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and save about ``sqrt(n)`` centroids per collection, with each cell's size and error."""
+    """Learn and save about ``sqrt(n)`` centroids per collection, with cell sizes and errors."""
     work = Workspace(spark, data_dir, out_dir)
     vectors = work.records().where(is_valid_vector("embedding", DIMENSION))
     cells = work.publish("centroids", describe_cells(vectors, train_centroids(vectors, DIMENSION)))
@@ -49,6 +50,29 @@ def ann_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return hits.select("query_id", "rank", *BY_ID, "distance", "score")
 
 
+def ann_search_by_collection_metric(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Search through the index under each collection's own metric and default breadth."""
+    work = Workspace(spark, data_dir, out_dir)
+    view = work.view(index=work.index(work.records()), settings=work.table("vector_collections"))
+    queries = work.calls("vector_queries", "embedding", "k", "ef_search")
+    hits = view.similarity_search(queries, columns=())
+    return hits.select("query_id", "rank", *BY_ID, "metric", "distance", "score")
+
+
+def ann_retrieve_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Answer every retriever call through the index, under its collection's metric.
+
+    The breadth is the call's, else its profile's, else its collection's.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    index, settings = work.index(work.records()), work.table("vector_collections")
+    return answer_logged_calls(work, work.view(model=work.model, index=index, settings=settings))
+
+
 def ann_search_filtered(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -88,8 +112,8 @@ def ann_recall_by_breadth(
     exact = work.view().find(queries)
     found = work.index(work.records()).search(tuning.at_breadths(queries, RECALL_BREADTHS))
     recalls = work.publish("recall_per_query", tuning.recall_per_trial(found, exact))
-    means = recalls.groupBy("collection_name", "ef_search").agg(F.avg("recall").alias("mean_recall"))
-    work.publish("recall_per_collection", means)
+    per_breadth = recalls.groupBy("collection_name", "ef_search")
+    work.publish("recall_per_collection", per_breadth.agg(F.expr("avg(recall) AS mean_recall")))
     return recalls.select("query_id", "ef_search", "wanted", "exact_radius", "found_ids", "recall")
 
 
@@ -101,15 +125,19 @@ def ann_search_after_changes(
     Upserts join the existing cells; only collections that start empty are trained.
     """
     work = Workspace(spark, data_dir, out_dir)
-    records, feed = work.records_and_changes()
-    index = work.index(records)
-    work.set_aside("changes", feed.rejected)
-    index.apply(feed.accepted)
     queries = work.calls("vector_queries", "embedding", "k", "ef_search")
-    hits = index.search(with_defaults(queries, k=defaults.K))
+    hits = _index_after_changes(work).search(queries)
     return hits.select("query_id", "rank", "id", feed_number().alias("change_no"), "distance")
 
 
+def index_health_after_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the change feed to the index, and report how well each collection's cells still fit."""
+    work = Workspace(spark, data_dir, out_dir)
+    return work.publish("index_health", _index_after_changes(work).health())
+
+
 def ann_neighbor_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -121,7 +149,10 @@ def ann_neighbor_graph(
 
 
 def tune_search_breadth(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: float = RECALL_TARGET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: float = tuning.RECALL_TARGET,
 ) -> DataFrame:
     """Choose and save each collection's cheapest cell density and breadth that reach a recall.
 
@@ -130,7 +161,15 @@ def tune_search_breadth(
     """
     work = Workspace(spark, data_dir, out_dir)
     settings = work.table("vector_collections")
-    queries = with_defaults(work.calls("vector_queries", "embedding", "k"), k=defaults.K)
-    queries = with_collection_metric(queries, settings)
-    trials = work.publish("trials", tuning.try_settings(queries, work.records(), DIMENSION, target))
-    return work.publish("search_settings", tuning.choose_settings(trials, settings, target))
+    queries = work.calls("vector_queries", "embedding", "k")
+    trials = tuning.try_settings(queries, work.records(), settings, DIMENSION, target)
+    chosen = tuning.choose_settings(work.publish("trials", trials), settings, target)
+    return work.publish("search_settings", chosen)
+
+
+def _index_after_changes(work: Workspace) -> CellIndex:
+    records, feed = work.records_and_changes()
+    index = work.index(records)
+    work.set_aside("changes", feed.rejected)
+    index.apply(feed.accepted)
+    return index

@@ -8,7 +8,8 @@ from nearframe.operators.changes import BY_ID
 from nearframe.operators.ingest import given_id, source_file
 from nearframe.operators.inspection import count_per_collection
 from nearframe.operators.migration import screen_records
-from nearframe.operators.skew import collection_names, with_position
+from nearframe.operators.sizing import collection_names, spread
+from nearframe.operators.skew import with_position
 from nearframe.plans.workspace import Workspace
 from nearframe.sources.tables import DIMENSION
 
@@ -75,11 +76,11 @@ def reload_with_drop_old(
     Emptying and loading are one commit, so readers never see a flagged collection half reloaded.
     """
     work = Workspace(spark, data_dir, out_dir)
-    settings = work.table("vector_collections")
-    store = work.saved_store(work.model, settings)
-    flagged = collection_names(settings.where("drop_old"))
+    store = work.copied_store(work.model)
+    flagged = collection_names(work.table("vector_collections").where("drop_old"))
     before, discarded = store.records(), store.records(flagged)
-    added = store.add_documents(work.table("incoming_documents"), drop_old=flagged, load="documents")
+    documents = work.table("incoming_documents")
+    added = store.add_documents(documents, drop_old=flagged, load="documents")
     reopened = store.reopen()
     counts = count_per_collection(
         {
@@ -124,7 +125,7 @@ def replace_source_chunks(
     work = Workspace(spark, data_dir, out_dir)
     store = work.saved_store(work.model)
     store.replace_sources(work.table("incoming_documents"), load="documents")
-    saved = store.records().withColumns({"given_id": given_id(), "source": source_file()})
+    saved = spread(store.records()).withColumns({"given_id": given_id(), "source": source_file()})
     return saved.selectExpr(*_ORIGIN, "collection_name", "given_id", "source")
 
 

@@ -103,7 +103,8 @@ RECORDS_AFTER_REPLACING_SOURCES = f"""
     chunks AS (
         FROM (SELECT *, {_SOURCE} AS source FROM accepted) WHERE source IS NOT NULL
         QUALIFY call_no = max(call_no) OVER (PARTITION BY collection_name, source)),
-    old AS (SELECT record_no, collection_name, id AS given_id, {_SOURCE} AS source FROM stored_records)
+    old AS (
+        SELECT record_no, collection_name, id AS given_id, {_SOURCE} AS source FROM stored_records)
     SELECT 'added' AS origin, doc_no AS seq_no, collection_name, given_id, source
     FROM ({last_per_id("chunks")})
     UNION ALL

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nearframe.operators import embedding
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.migration import filtered_subsets, merge_by_id, reembed, screen_records
+from nearframe.operators.sizing import spread
 from nearframe.operators.skew import with_position
 from nearframe.plans.workspace import Workspace
 from nearframe.session import materialize
@@ -17,7 +18,8 @@ MERGED_COLLECTION = "MergedCollection"
 def embed_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vector of every incoming document; a document without text gets none."""
     work = Workspace(spark, data_dir, out_dir)
-    vectors = embedding.embed_documents(work.calls("incoming_documents", "page_content"), work.model)
+    documents = spread(work.calls("incoming_documents", "page_content"))
+    vectors = embedding.embed_documents(documents, work.model)
     return work.publish("document_vectors", vectors.select("doc_no", "embedding"))
 
 

@@ -3,7 +3,8 @@
 from nearframe.plans.shared_sql import LISTED_IDS, RECORDS, SCORE, hits, is_object, valid
 
 _LINKS = f"""{RECORDS},
-    {hits("(SELECT *, seq AS query_id FROM records)", name="links", k="4", where="q.seq != r.seq")}"""
+    sources AS (SELECT *, seq AS query_id FROM records),
+    {hits("sources", name="links", k="4", where="q.seq != r.seq")}"""
 
 _STARTS = f"""{LISTED_IDS},
     starts AS (
@@ -13,6 +14,8 @@ _STARTS = f"""{LISTED_IDS},
 _TOPIC = f"""CASE WHEN {is_object("metadata")} THEN
     CASE WHEN json_type(metadata, '$.topic') = 'VARCHAR' THEN metadata ->> '$.topic' END END"""
 
+_SAME_LABEL = "q.label IS NULL OR q.label = r.label"
+
 NEAREST_TO_EXAMPLES = f"""
     WITH {RECORDS}, {_STARTS},
     queries AS (
@@ -33,7 +36,7 @@ NEIGHBOR_LINKS = f"""
 NEIGHBORS_WITH_SAME_LABEL = f"""
     WITH points AS (SELECT vec_id AS seq, embedding, label FROM embeddings),
     queries AS (SELECT *, seq AS query_id FROM points),
-    {hits("queries", "points", k="4", on="q.seq != r.seq", where="q.label IS NULL OR q.label = r.label")}
+    {hits("queries", "points", k="4", on="q.seq != r.seq", where=_SAME_LABEL)}
     SELECT query_id AS vec_id, rank, seq AS neighbor_id, distance FROM hits"""
 
 RECORDS_WITHIN_THREE_HOPS = f"""

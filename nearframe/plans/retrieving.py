@@ -9,6 +9,7 @@ from nearframe.operators.nearest import DOCUMENT
 from nearframe.plans.workspace import Workspace
 from nearframe.retriever import Retriever
 from nearframe.sources.tables import DIMENSION, delivered_once
+from nearframe.view import StoreView
 
 LAMBDA_PERCENTS = (0, 25, 50, 75, 100)
 
@@ -33,8 +34,8 @@ def mmr_filtered(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Pick diverse records among the nearest that match each query's filter."""
     work = Workspace(spark, data_dir, out_dir)
     options = ["k", "fetch_k", "lambda_mult", "metadata_filter"]
-    hits = work.view().diverse_search(work.calls("vector_queries", "embedding", *options), columns=())
-    return hits.select(*_HIT, "candidate_rank")
+    queries = work.calls("vector_queries", "embedding", *options)
+    return work.view().diverse_search(queries, columns=()).select(*_HIT, "candidate_rank")
 
 
 def mmr_lambda_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,12 @@ def retrieve_documents(
     A call's options override its profile's. Calls that cannot run are set aside with the reason.
     """
     work = Workspace(spark, data_dir, out_dir)
-    retriever = Retriever(work.view(model=work.model), profiles=work.table("retriever_profiles"))
+    return answer_logged_calls(work, work.view(model=work.model))
+
+
+def answer_logged_calls(work: Workspace, view: StoreView) -> DataFrame:
+    """Run the logged retriever calls on ``view``, writing results and refused calls."""
+    retriever = Retriever(view, profiles=work.table("retriever_profiles"))
     accepted, rejected = retriever.screen(delivered_once(work.table("text_queries")))
     work.set_aside("calls", rejected)
     return work.publish("results", retriever.answer(accepted).drop("collection_name", "seq"))

@@ -66,7 +66,8 @@ RETRIEVED_DOCUMENTS = f"""
 
 NEAREST_AMONG_ADDED_TEXTS = f"""
     WITH {ACCEPTED_TEXTS}, {TEXT_QUERIES},
-    {embedded("saved", "SELECT *, [batch_no, pos] AS seq FROM accepted WHERE kept", "page_content")},
+    texts AS (SELECT *, [batch_no, pos] AS seq FROM accepted WHERE kept),
+    {embedded("saved", "FROM texts", "page_content")},
     {hits(MEANINGFUL, "saved", k="coalesce(q.k, 2)")}
     SELECT query_id, rank, batch_no, pos, page_content, metadata FROM hits"""
 

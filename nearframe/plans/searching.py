@@ -6,7 +6,6 @@ vectors neither find nor are found.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearframe import defaults
 from nearframe.functions.vectors import relevance_score
@@ -14,7 +13,9 @@ from nearframe.models import LetterCounts
 from nearframe.operators.embedding import embed_documents, embed_queries
 from nearframe.operators.nearest import DOCUMENT, above_score, nearest_overall
 from nearframe.operators.options import screen_vector_queries, with_defaults
+from nearframe.operators.sizing import spread
 from nearframe.plans.workspace import Workspace
+from nearframe.session import materialize
 from nearframe.sources.tables import DIMENSION
 
 SCORE_THRESHOLD = 0.7
@@ -25,7 +26,8 @@ _HIT = ["query_id", "rank", "id"]
 def search_by_vector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the nearest documents of every query vector, setting invalid vectors aside."""
     work = Workspace(spark, data_dir, out_dir)
-    work.set_aside("queries", screen_vector_queries(work.table("vector_queries"), DIMENSION).rejected)
+    screened = screen_vector_queries(work.table("vector_queries"), DIMENSION)
+    work.set_aside("queries", screened.rejected)
     hits = work.view().similarity_search(work.calls("vector_queries", "embedding", "k"))
     return hits.select(*_HIT, *DOCUMENT)
 
@@ -49,7 +51,8 @@ def search_by_text_with_score(
 ) -> DataFrame:
     """Embed every query text and return its nearest documents with their relevance score."""
     work = Workspace(spark, data_dir, out_dir)
-    hits = work.view(model=work.model).similarity_search(work.calls("text_queries", "query_text", "k"))
+    queries = work.calls("text_queries", "query_text", "k")
+    hits = work.view(model=work.model).similarity_search(queries)
     return hits.select(*_HIT, *DOCUMENT, "score")
 
 
@@ -94,11 +97,15 @@ def search_filtered(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def search_above_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = SCORE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float = SCORE_THRESHOLD,
 ) -> DataFrame:
     """Return all records whose relevance score for a query reaches a threshold, however many."""
     work = Workspace(spark, data_dir, out_dir)
-    hits = above_score(work.calls("vector_queries", "embedding"), work.records(), DIMENSION, threshold)
+    queries = work.calls("vector_queries", "embedding")
+    hits = above_score(queries, work.records(), DIMENSION, threshold)
     return hits.select("query_id", "id", "score")
 
 
@@ -119,9 +126,11 @@ def search_with_custom_embedder(
     """Search a plain table of documents with another model, one that embeds a text at a time."""
     work = Workspace(spark, data_dir, out_dir)
     model = LetterCounts()
-    corpus = embed_documents(work.table("documents").selectExpr("doc_id AS seq", "text"), model, "text")
+    documents = spread(work.table("documents").selectExpr("doc_id AS seq", "text"))
     asked = work.table("benchmark").selectExpr("item_id AS query_id", "text", f"{defaults.K} AS k")
-    hits = nearest_overall(embed_queries(asked, model, "text").drop("text"), corpus, model.dimension)
+    queries = embed_queries(asked, model, "text").drop("text")
+    corpus = materialize(embed_documents(documents, model, "text").drop("text"))
+    hits = nearest_overall(queries, corpus, model.dimension)
     scored = hits.withColumn("score", relevance_score())
     return scored.selectExpr("query_id AS item_id", "rank", "seq AS doc_id", "distance", "score")
 

@@ -84,8 +84,8 @@ def with_terms(name: str, rows: str, text: str) -> str:
         LEFT JOIN (
             SELECT text, list(term) AS terms
             FROM (
-                SELECT text, field.key || list([node.fullkey, {node}] ORDER BY node.fullkey)::VARCHAR
-                    AS term
+                SELECT text,
+                    field.key || list([node.fullkey, {node}] ORDER BY node.fullkey)::VARCHAR AS term
                 FROM {name}_texts, json_each(text) field, json_tree(field.value) node
                 GROUP BY text, field.key)
             GROUP BY text) t ON t.text = r.{text})"""
@@ -101,7 +101,7 @@ def hits(
     on: str = "q.collection_name = r.collection_name",
     where: str = "true",
 ) -> str:
-    """Defines ``name``: each query ``q``'s nearest records ``r``, with ``rank`` and ``distance``."""
+    """Defines ``name``: each query ``q``'s nearest records ``r``, with ``rank, distance``."""
     return f"""
     {name} AS (
         SELECT q.query_id, q, r.*, {distance or euclidean()} AS distance,
@@ -112,7 +112,7 @@ def hits(
 
 
 def picks(candidates: str = "hits") -> str:
-    """Defines, recursively, ``picks``: the candidates that diverse search picks, by ``pick_rank``."""
+    """Defines, recursively, ``picks``: the candidates that are picked, with ``pick_rank``."""
     merit = """CASE WHEN list_contains(chosen, i) THEN '-inf'::DOUBLE
         WHEN len(chosen) = 0 THEN relevance[i]
         ELSE weight * relevance[i]
@@ -131,7 +131,8 @@ def picks(candidates: str = "hits") -> str:
         FROM compared GROUP BY query_id, wanted, weight
         UNION ALL
         SELECT query_id, wanted, weight, relevance, likeness, list_append(
-            chosen, list_position(list_transform(merit, lambda m: m >= list_max(merit) - 1e-9), true))
+            chosen,
+            list_position(list_transform(merit, lambda m: m >= list_max(merit) - 1e-9), true))
         FROM (
             SELECT *, list_transform(range(1, len(relevance) + 1), lambda i: {merit}) AS merit
             FROM steps WHERE len(chosen) < least(wanted, len(relevance)))),

@@ -21,7 +21,8 @@ def stream_ingest_documents(
     documents = work.replay("incoming_documents", "sent_at")
     ingest.ingest_documents(documents, store, work.stream_run()).awaitTermination()
     content = ["collection_name", "given_id", "id", "page_content", "embedding", "metadata"]
-    return store.records().withColumn("given_id", given_id()).selectExpr("seq.no AS doc_no", *content)
+    saved = store.records().withColumn("given_id", given_id())
+    return saved.selectExpr("seq.no AS doc_no", *content)
 
 
 def stream_apply_changes(
@@ -54,14 +55,15 @@ def stream_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = No
     work = Workspace(spark, data_dir, out_dir)
     run = work.stream_run()
     retriever = Retriever(work.view(model=work.model), profiles=work.table("retriever_profiles"))
-    serving.serve_retriever(work.replay("text_queries", "asked_at"), retriever, run).awaitTermination()
+    calls = work.replay("text_queries", "asked_at")
+    serving.serve_retriever(calls, retriever, run).awaitTermination()
     return run.output("answers").read_all().select("query_id", "rank", "search_type", "id")
 
 
 def stream_standing_queries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the results of saved searches exact while upserts stream in, and return the last ones."""
+    """Keep the results of saved searches exact while upserts stream in; return the last ones."""
     work = Workspace(spark, data_dir, out_dir)
     run = work.stream_run()
     feed = work.replay("record_changes", "changed_at")

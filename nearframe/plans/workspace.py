@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearframe.functions.loads import IMPORT_LOAD, load_seq
+from nearframe.functions.loads import IMPORT_LOAD, as_imported, load_seq
 from nearframe.models import word_vector_model
 from nearframe.operators.changes import screen_changes
 from nearframe.operators.embedding import Model
@@ -13,7 +13,7 @@ from nearframe.session import shared_folder
 from nearframe.sources.files import Location, unique_name
 from nearframe.sources.index import CellIndex
 from nearframe.sources.outputs import OutputTable
-from nearframe.sources.tables import DIMENSION, delivered_once, exported_records, read_table
+from nearframe.sources.tables import DIMENSION, delivered_once, read_export, read_table, table_path
 from nearframe.store import VectorStore
 from nearframe.streaming.runner import StreamRun, replay_log
 from nearframe.view import StoreView
@@ -49,14 +49,13 @@ class Workspace:
 
     def records(self) -> DataFrame:
         """The stored records, read where they lie, with their ``record_no`` as ``seq``."""
-        return exported_records(self.table("stored_records"))
+        return read_export(self.spark, table_path(self._data_dir, "stored_records"))
 
     def records_and_changes(self) -> tuple[DataFrame, Screened]:
         """The stored records and the change feed, with one ``seq`` running through both."""
         accepted, rejected = screen_changes(self.table("record_changes"), DIMENSION)
-        records = self.records().withColumn("seq", load_seq(IMPORT_LOAD, "seq"))
         changes = accepted.withColumn("seq", load_seq(IMPORT_LOAD + 1, "change_no"))
-        return records, Screened(changes, rejected)
+        return as_imported(self.records()), Screened(changes, rejected)
 
     def view(self, **extras: object) -> StoreView:
         """Searches straight on the stored records; ``extras`` are further ``StoreView`` fields."""
@@ -64,15 +63,21 @@ class Workspace:
 
     def new_store(self, model: Model | None = None) -> VectorStore:
         """This run's store, which starts empty."""
-        return VectorStore(self.spark, (self.out / "store").path, model, None if model else DIMENSION)
+        path = (self.out / "store").path
+        return VectorStore(self.spark, path, model, None if model else DIMENSION)
 
-    def saved_store(
-        self, model: Model | None = None, settings: DataFrame | None = None
-    ) -> VectorStore:
-        """This run's store, which starts as a copy of the read-only stored records."""
+    def saved_store(self, model: Model | None = None) -> VectorStore:
+        """This run's store, which opens the stored records where they lie and saves only writes."""
         store = self.new_store(model)
         if store.files.version == 0:
-            store.import_records(self.records(), settings)
+            store.link_records(table_path(self._data_dir, "stored_records"))
+        return store
+
+    def copied_store(self, model: Model | None = None) -> VectorStore:
+        """This run's store, with all settings and every collection saved in a folder of its own."""
+        store = self.new_store(model)
+        if store.files.version == 0:
+            store.import_records(self.records(), self.table("vector_collections"))
         return store
 
     def index(self, records: DataFrame) -> CellIndex:

@@ -1,6 +1,5 @@
 """The query front end: one entry point for similarity, diverse and filter retrieval."""
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any, Protocol
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
+from nearframe.functions.metadata import as_json_object
 from nearframe.operators.diversity import pick_diverse
 from nearframe.operators.embedding import Model
 from nearframe.operators.nearest import DOCUMENT, fetch_columns
@@ -119,8 +119,8 @@ def _answer_by_vector(view: StoreView, calls: DataFrame, *, diverse: bool) -> li
     )
     if not diverse:
         return [view.find(searches)]
-    near = materialize(view.find(searches, with_cosine=True))
-    candidates = fetch_columns(near.where("search_type = 'mmr'"), view.records, ["embedding"])
+    near = materialize(view.find(searches, fetch=["embedding"], with_cosine=True))
+    candidates = near.where("search_type = 'mmr'")
     return [near.where("search_type = 'similarity'"), pick_diverse(candidates)]
 
 
@@ -136,13 +136,6 @@ def _merged(base: Mapping[str, Any], overrides: Mapping[str, Any]) -> dict[str,
     return {**base, **given}
 
 
-def as_json_object(value: Mapping[str, Any]) -> str:
-    """The JSON text of metadata or of a filter given as a mapping."""
-    if not isinstance(value, Mapping):
-        raise ValueError(f"Metadata and filters must be mappings, not {type(value).__name__}.")
-    return json.dumps(dict(value), allow_nan=False, ensure_ascii=False)
-
-
 def _build_store(
     model: Model | None, path: str | None, texts: DataFrame | None, documents: DataFrame | None
 ) -> VectorStore:

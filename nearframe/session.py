@@ -3,21 +3,24 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Sizes that choose between equivalent plans; each can be set as spark.nearframe.<name>.
 SIZE_DEFAULTS = {
-    "tileRecords": 16_384,
+    "tileRecords": 32_768,
     "tileQueries": 8_192,
-    "broadcastBytes": 16 << 20,
-    "pruneAbovePairs": 20_000_000_000,
+    "broadcastBytes": 32 << 20,
+    "pruneAbovePairs": 100_000_000_000,
 }
 
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,16 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def small_writes_in_parallel(spark: SparkSession) -> Iterator[None]:
-    """Keep a small shuffle spread over all cores, unless the user has set a partition size.
-
-    A small write into many folders is bound by opening files, not by bytes.
-    """
-    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+def unless_configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a Spark setting a value for the length of a block, unless the user has set it."""
     if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(name, "4k")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -80,3 +79,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+class Tally:
+    """SQL aggregates that are taken in passing, by the one job that writes ``frame`` anyway."""
+
+    def __init__(self, frame: DataFrame, **aggregates: str):
+        self._names = list(aggregates)
+        self._observation = Observation()
+        columns = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+        self.frame = frame.observe(self._observation, *columns)
+
+    def totals(self) -> dict[str, Any]:
+        """The aggregates, with 0 in place of null. Call it only after the job has run."""
+        seen = self._observation.get
+        return {name: seen.get(name) or 0 for name in self._names}

@@ -11,22 +11,24 @@ One job writes its part for all collections at once, and a single catalog file m
 A store takes one writer at a time and any number of readers.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import asdict
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearframe import defaults
-from nearframe.functions.loads import IMPORT_LOAD, SEQ_TYPE, Load
+from nearframe.functions.loads import SEQ_TYPE, Load, as_imported
 from nearframe.operators.changes import IS_SWEEP, apply_changes, condense_changes
-from nearframe.operators.skew import collection_names
-from nearframe.session import small_writes_in_parallel
-from nearframe.sources.files import Journal, Location, unique_name
-from nearframe.sources.tables import local_table
+from nearframe.operators.sizing import collection_names, in_collections
+from nearframe.session import Tally
+from nearframe.sources.catalog import Catalog, CatalogEntry, Settings
+from nearframe.sources.files import Journal, Location, read_folders, unique_name, write_folders
+from nearframe.sources.tables import local_table, read_export
 
 RECORD_FIELDS = {
     "collection_name": "string",
@@ -37,6 +39,8 @@ RECORD_FIELDS = {
     "metadata": "string",
     "id_generated": "boolean",
 }
+PARTS_PER_MERGE = 8
+
 _PART_FIELDS = {**RECORD_FIELDS, "op": "string", "metadata_filter": "string"}
 _PART_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PART_FIELDS.items())
 _SETTINGS_SCHEMA = "collection_name string, metric string, ef_search int, cell_density double"
@@ -47,41 +51,12 @@ _LABEL = """concat(
     '-', left(sha2(collection_name, 256), 16))"""
 
 
-@dataclass
-class CatalogEntry:
-    """One collection's settings and the parts that hold its records."""
-
-    metric: str = defaults.METRIC
-    ef_search: int | None = None
-    cell_density: float = 1.0
-    label: str | None = None
-    snapshot: str | None = None
-    changes: list[str] = field(default_factory=list)
-    has_sweeps: bool = False
-
-    @property
-    def parts(self) -> list[str]:
-        """The snapshot, if there is one, and the change parts."""
-        return [self.snapshot, *self.changes] if self.snapshot else list(self.changes)
-
-    def reset(self, snapshot: str | None = None) -> None:
-        """Let go of all parts, keeping the settings."""
-        self.snapshot, self.changes, self.has_sweeps = snapshot, [], False
-
-
-@dataclass
-class Catalog:
-    """Everything about a store except its rows."""
-
-    store_id: str = field(default_factory=unique_name)
-    dimension: int | None = None
-    load_name: str | None = None
-    load_number: int = IMPORT_LOAD
-    collections: dict[str, CatalogEntry] = field(default_factory=dict)
+class _Part(NamedTuple):
+    """A written part: the folder label of each collection in it, and those that it sweeps."""
 
-    def entry(self, name: str) -> CatalogEntry:
-        """The collection of this name, created with default settings if it is unknown."""
-        return self.collections.setdefault(name, CatalogEntry())
+    name: str
+    labels: dict[str, str]
+    swept: set[str]
 
 
 class SavedCollections:
@@ -92,38 +67,41 @@ class SavedCollections:
         self.location = Location(spark, path)
         self.catalog = Catalog(dimension=dimension)
         self._journal = Journal(self.location / "catalog")
-        self._own_parts: set[str] = set()
+        self._own_folders: dict[str, list[Location]] = {}
         self.refresh()
         if dimension not in (None, self.catalog.dimension):
-            raise ValueError(f"The store holds {self.catalog.dimension}-d vectors, not {dimension}-d.")
+            raise ValueError(f"The store's dimension is {self.catalog.dimension}, not {dimension}.")
 
     @property
     def version(self) -> int:
         """The number of commits seen; 0 for a store that was never saved."""
         return self._journal.version
 
-    def refresh(self) -> None:
+    def refresh(self) -> Catalog:
         """Move to the newest saved state. DataFrames taken earlier keep showing the old one."""
-        state = self._journal.read()
-        if state:
-            entries = {name: CatalogEntry(**entry) for name, entry in state["collections"].items()}
-            self.catalog = Catalog(**{**state, "collections": entries})
+        if state := self._journal.read_newer():
+            self.catalog = Catalog.from_dict(state)
+        return self.catalog
 
     def settings(self) -> DataFrame:
         """One row per registered collection with its ``metric, ef_search, cell_density``."""
-        entries = self.catalog.collections.items()
+        entries = self.refresh().collections.items()
         rows = [{"collection_name": name, **asdict(entry)} for name, entry in entries]
         return local_table(self.spark, rows, _SETTINGS_SCHEMA)
 
     def records(self, names: Iterable[str] | None = None) -> DataFrame:
         """The live records of the named collections, or of all. Unknown names are empty."""
-        entries = self._entries(names)
-        snapshots = self._read(self._folder(e, e.snapshot) for e in entries if e.snapshot)
-        snapshots = snapshots.selectExpr(*RECORD_FIELDS)
+        chosen = self.refresh().select(names)
+        entries = chosen.values()
+        bases = [self._read(self._folder(e, e.snapshot) for e in entries if e.snapshot)]
+        for table in sorted({entry.linked for entry in entries if entry.linked}):
+            wanted = in_collections(name for name in chosen if chosen[name].linked == table)
+            bases.append(_as_part_rows(as_imported(read_export(self.spark, table).where(wanted))))
+        base = reduce(DataFrame.union, bases).select(*RECORD_FIELDS)
         if not any(entry.changes for entry in entries):
-            return snapshots
-        sweeps = any(entry.has_sweeps for entry in entries)
-        return apply_changes(snapshots, self._changes(entries), sweeps=sweeps)
+            return base
+        changes = self._read(self._folder(e, part) for e in entries for part in e.changes)
+        return apply_changes(base, changes, sweeps=any(entry.has_sweeps for entry in entries))
 
     def begin_load(self, name: str | None = None) -> Load:
         """Start a load whose rows rank after everything saved so far.
@@ -131,58 +109,65 @@ class SavedCollections:
         Under the name of the latest load, that load continues instead, which is what lets a
         restarted job or a stream repeat and reorder its rows harmlessly.
         """
-        self.refresh()
-        name = name or unique_name()
-        number = self.catalog.load_number + (name != self.catalog.load_name)
-        return Load(name, number, id_seed=f"{self.catalog.store_id}/{name}")
+        return self.refresh().next_load(name or unique_name())
 
-    def configure(self, settings: Mapping[str, Mapping[str, Any]]) -> None:
+    def configure(self, settings: Settings) -> None:
         """Register collections or change their settings."""
+        self.refresh()
         with self._commit() as catalog:
-            _apply_settings(catalog, settings)
+            catalog.configure(settings)
+
+    def link(self, table: str, settings: Settings) -> None:
+        """Make an exported table the whole content of its collections, without copying it."""
+        self.refresh()
+        names = collection_names(read_export(self.spark, table))
+        with self._commit(clearing=names) as catalog:
+            catalog.configure(settings)
+            for name in names:
+                catalog.entry(name).linked = table
 
     def save(
         self,
         records: DataFrame,
-        replacing: Iterable[str] = (),
-        settings: Mapping[str, Mapping[str, Any]] | None = None,
+        clearing: Iterable[str] = (),
+        settings: Settings | None = None,
         load: Load | None = None,
     ) -> None:
-        """Make ``records`` the whole content of their collections and of those in ``replacing``."""
-        part, written = self._write(records.withColumn("op", F.lit("upsert")))
-        with self._commit() as catalog:
-            _apply_settings(catalog, settings or {})
+        """Make ``records`` the whole content of their collections and of those in ``clearing``."""
+        part = self._write(records.withColumn("op", F.lit("upsert")))
+        with self._commit(clearing=[*clearing, *part.labels]) as catalog:
+            catalog.configure(settings or {})
             if load:
-                catalog.load_name, catalog.load_number = load.name, load.number
-            for name in replacing:
-                catalog.entry(name).reset()
-            for name, label, _ in written:
-                catalog.entry(name).label = label
-                catalog.entry(name).reset(snapshot=part)
+                catalog.note_load(load)
+            for name, label in part.labels.items():
+                entry = catalog.entry(name)
+                entry.label, entry.snapshot = label, part.name
 
     def upsert(self, records: DataFrame, load: Load, clearing: Iterable[str] = ()) -> DataFrame:
-        """``append`` for a complete load of records with distinct ids.
+        """``append`` for a complete load of records with distinct ids. Returns them as saved.
 
         They become the snapshot of any collection that is empty, which then reads as a plain scan.
         """
-        changes = records.withColumn("op", F.lit("upsert"))
-        return self._add(changes, load, clearing, may_be_snapshot=True)
+        part = self._write(records.withColumn("op", F.lit("upsert")))
+        self._add(part, load, clearing, may_be_snapshot=True)
+        entries = self.catalog.select(part.labels).values()
+        return self._read(self._folder(entry, part.name) for entry in entries)
 
-    def append(self, changes: DataFrame, load: Load, clearing: Iterable[str] = ()) -> DataFrame:
+    def append(self, changes: DataFrame, load: Load, clearing: Iterable[str] = ()) -> None:
         """In one commit, empty the collections in ``clearing`` and add ``changes``.
 
-        Returns the changes as saved. If there is nothing to do, the store stays as it is.
+        If there is nothing to do, the store stays as it is.
         """
-        return self._add(changes, load, clearing, may_be_snapshot=False)
+        self._add(self._write(changes), load, clearing, may_be_snapshot=False)
 
     def rewrite(self, changes: DataFrame, load: Load) -> None:
         """Apply ``changes`` by saving new snapshots of the collections that they name."""
         names = collection_names(changes)
-        after = apply_changes(self.records(names), _as_part_rows(changes))
-        self.save(after, replacing=names, load=load)
+        self.save(apply_changes(self.records(names), _as_part_rows(changes)), names, load=load)
 
     def clear(self, names: Iterable[str]) -> None:
         """Empty collections, keeping their settings and creating the unknown ones."""
+        self.refresh()
         with self._commit() as catalog:
             for name in names:
                 catalog.entry(name).reset()
@@ -190,115 +175,109 @@ class SavedCollections:
     def drop(self, names: Iterable[str]) -> None:
         """Unregister collections with all their records; unknown names are no error.
 
-        Parts written through this very object are deleted at once. Those of earlier runs are never
-        deleted by the library; ``unused_parts`` lists them for the retention job.
+        Folders written through this very object are deleted at once. Those of earlier runs are
+        never deleted by the library; ``unused_parts`` lists them for the retention job.
         """
+        dropped = self.refresh().select(names)
         with self._commit() as catalog:
-            dropped = [catalog.collections.pop(name) for name in set(names) & {*catalog.collections}]
-        for entry in dropped:
-            for part in self._own_parts if entry.label else ():
-                self._folder(entry, part).remove()
+            for name in dropped:
+                del catalog.collections[name]
+        for name in dropped:
+            for folder in self._own_folders.pop(name, []):
+                folder.remove()
 
     def compact(self, names: Iterable[str] | None = None) -> None:
-        """Rewrite collections that have changes as one snapshot of their live records.
+        """Rewrite linked or changed collections as one snapshot of their live records.
 
         This forgets what was deleted, so do it when no late change of a stream is still expected.
         """
-        self.refresh()
-        wanted = self.catalog.collections.keys() & (self.catalog.collections if names is None else names)
-        changed = [name for name in wanted if self.catalog.collections[name].changes]
-        if changed:
-            self.save(self.records(changed), replacing=changed)
-
-    def merge_changes(self, max_parts: int) -> None:
-        """Merge the change parts of collections that have more than ``max_parts`` of them.
-
-        Deletes are remembered, so this is safe while late changes are still arriving.
-        """
-        crowded = [entry for entry in self._entries() if len(entry.changes) > max_parts]
-        if crowded:
-            part, written = self._write(condense_changes(self._changes(crowded)))
-            with self._commit() as catalog:
-                for name, _, _ in written:
-                    catalog.entry(name).changes = [part]
+        chosen = self.refresh().select(names)
+        if due := [name for name, entry in chosen.items() if entry.changes or entry.linked]:
+            self.save(self.records(due), clearing=due)
 
     def unused_parts(self) -> list[str]:
         """The part folders that the current state no longer names."""
-        self.refresh()
-        used = {self._folder(entry, part) for entry in self._entries() for part in entry.parts}
+        entries = self.refresh().collections.values()
+        used = {self._folder(entry, part).path for entry in entries for part in entry.parts}
         root = self.location / "collections"
         homes = [root / name for name in root.names() if name.startswith("collection=")]
-        return sorted(part.path for part in {h / n for h in homes for n in h.names()} - used)
+        return sorted({(home / name).path for home in homes for name in home.names()} - used)
 
     def _add(
-        self, changes: DataFrame, load: Load, clearing: Iterable[str], *, may_be_snapshot: bool
-    ) -> DataFrame:
-        part, written = self._write(changes)
-        with self._commit() as catalog:
-            for name in clearing:
-                catalog.entry(name).reset()
-            for name, label, is_sweep in written:
-                catalog.load_name, catalog.load_number = load.name, load.number
+        self, part: _Part, load: Load, clearing: Iterable[str], *, may_be_snapshot: bool
+    ) -> None:
+        with self._commit(clearing) as catalog:
+            for name, label in part.labels.items():
+                catalog.note_load(load)
                 entry = catalog.entry(name)
                 entry.label = label
-                entry.has_sweeps |= is_sweep
-                if may_be_snapshot and not entry.parts:
-                    entry.snapshot = part
-                elif part not in entry.changes:
-                    entry.changes.append(part)
-        return self._read(self._folder(e, part) for e in self._entries() if part in e.parts)
-
-    def _write(self, rows: DataFrame) -> tuple[str, list[tuple[str, str, bool]]]:
-        """Write a new part. Returns its name and every (collection, label, is sweep) in it."""
-        part = unique_name()
-        self._own_parts.add(part)
-        seen = Observation()
-        content = f"collect_set(struct(collection_name, collection, {IS_SWEEP} AS sweep)) AS content"
+                entry.has_sweeps |= name in part.swept
+                if may_be_snapshot and not entry.contents:
+                    entry.snapshot = part.name
+                else:
+                    entry.changes[part.name] = 0
+        self._merge_changes()
+
+    def _merge_changes(self) -> None:
+        """Merge change parts of like age, so that many small writes leave few folders to read.
+
+        Deletes are remembered, so this is safe while late changes are still arriving.
+        """
+        for merges in count():
+            alike = {
+                name: [part for part, age in entry.changes.items() if age == merges]
+                for name, entry in self.catalog.collections.items()
+            }
+            due = self.catalog.select(name for name in alike if len(alike[name]) >= PARTS_PER_MERGE)
+            if not due:
+                return
+            folders = (self._folder(due[name], part) for name in due for part in alike[name])
+            merged = self._write(condense_changes(self._read(folders)))
+            with self._commit() as catalog:
+                for entry in catalog.select(due).values():
+                    others = {part: age for part, age in entry.changes.items() if age != merges}
+                    entry.changes = {**others, merged.name: merges + 1}
+
+    def _write(self, rows: DataFrame) -> _Part:
+        name = unique_name()
         # Rebalancing gives small collections one file each and splits large ones among many tasks.
-        placed = (
-            _as_part_rows(rows)
-            .selectExpr("*", f"{_LABEL} AS collection", f"'{part}' AS part")
-            .hint("rebalance", "collection")
-            .observe(seen, F.expr(content))
+        placed = _as_part_rows(rows).hint("rebalance", "collection_name")
+        tally = Tally(
+            placed.selectExpr("*", f"{_LABEL} AS collection", f"'{name}' AS part"),
+            written=f"collect_set(struct(collection_name, collection, {IS_SWEEP} AS is_sweep))",
         )
-        with small_writes_in_parallel(rows.sparkSession):
-            root = self.location / "collections"
-            placed.write.mode("append").partitionBy("collection", "part").parquet(root.path)
-        return part, [tuple(row) for row in seen.get.get("content") or []]
+        write_folders(tally.frame, self.location / "collections", ["collection", "part"])
+        written = tally.totals()["written"] or []
+        labels = {collection: label for collection, label, _ in written}
+        for collection, label in labels.items():
+            folder = self._folder(CatalogEntry(label=label), name)
+            self._own_folders.setdefault(collection, []).append(folder)
+        return _Part(name, labels, {collection for collection, _, is_sweep in written if is_sweep})
 
     @contextmanager
-    def _commit(self) -> Iterator[Catalog]:
+    def _commit(self, clearing: Iterable[str] = ()) -> Iterator[Catalog]:
         edited = deepcopy(self.catalog)
+        for name in clearing:
+            edited.entry(name).reset()
         yield edited
         if edited != self.catalog:
             self._journal.publish(asdict(edited))
             self.catalog = edited
 
-    def _entries(self, names: Iterable[str] | None = None) -> list[CatalogEntry]:
-        known = self.catalog.collections
-        return list(known.values()) if names is None else [known[n] for n in known.keys() & names]
-
     def _folder(self, entry: CatalogEntry, part: str) -> Location:
         return self.location / "collections" / f"collection={entry.label}" / f"part={part}"
 
-    def _changes(self, entries: list[CatalogEntry]) -> DataFrame:
-        return self._read(self._folder(entry, part) for entry in entries for part in entry.changes)
-
     def _read(self, folders: Iterable[Location]) -> DataFrame:
-        paths = sorted(folder.path for folder in folders)
-        if not paths:
-            return local_table(self.spark, [], _PART_SCHEMA)
-        reader = self.spark.read.schema(_PART_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        if paths := sorted(folder.path for folder in folders):
+            return read_folders(self.spark, paths, _PART_SCHEMA)
+        return local_table(self.spark, [], _PART_SCHEMA)
 
 
 def _as_part_rows(rows: DataFrame) -> DataFrame:
     present = rows.columns
-    values = {name: name if name in present else "NULL" for name in _PART_FIELDS}
-    return rows.selectExpr(*(f"CAST({values[n]} AS {t}) AS {n}" for n, t in _PART_FIELDS.items()))
-
-
-def _apply_settings(catalog: Catalog, settings: Mapping[str, Mapping[str, Any]]) -> None:
-    for name, options in settings.items():
-        given = {option: value for option, value in options.items() if value is not None}
-        catalog.collections[name] = replace(catalog.entry(name), **given)
+    return rows.selectExpr(
+        *(
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in _PART_FIELDS.items()
+        )
+    )

@@ -1,12 +1,18 @@
-"""Small files and folders on whatever file system Spark writes to."""
+"""Files and folders on whatever file system Spark writes to."""
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from nearframe.session import unless_configured
+
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_FOLDERS_LISTED_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def unique_name() -> str:
@@ -72,6 +78,19 @@ class Location:
         return self._target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def write_folders(rows: DataFrame, root: Location, by: Sequence[str]) -> None:
+    """Add Parquet files under ``root``, in one level of folders per column of ``by``."""
+    # A small write is bound by opening files, not by bytes, so it is kept spread over the cores.
+    with unless_configured(rows.sparkSession, _SMALLEST_PARTITION, "4k"):
+        rows.write.mode("append").partitionBy(*by).parquet(root.path)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files in the given folders, whose names add no columns."""
+    with unless_configured(spark, _FOLDERS_LISTED_WITHOUT_JOB, "256"):
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 class Journal:
     """Numbered JSON files in one folder, of which the highest holds the current state.
 
@@ -82,14 +101,15 @@ class Journal:
         self._folder = folder
         self.version = 0
 
-    def read(self) -> dict | None:
-        """Move to the newest version and return its state; None if nothing was published."""
-        if not self.version:
+    def read_newer(self) -> dict | None:
+        """Move to the newest version and return its state; None if there is none not yet seen."""
+        seen = self.version
+        if not seen:
             stems = (name.removesuffix(".json") for name in self._folder.names())
             self.version = max(map(int, filter(str.isdigit, stems)), default=0)
         while self._file(self.version + 1).exists():
             self.version += 1
-        return json.loads(self._file(self.version).read_text()) if self.version else None
+        return json.loads(self._file(self.version).read_text()) if self.version > seen else None
 
     def publish(self, state: dict) -> None:
         """Make ``state`` current. Fails if another writer has published since the last read."""

@@ -22,13 +22,12 @@ from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
 from nearframe.operators.changes import BY_ID, Effects, change_effects
 from nearframe.operators.filters import BY_FILTER, restrict_by_filter
-from nearframe.operators.nearest import with_metric
-from nearframe.operators.options import effective_breadth, with_defaults
+from nearframe.operators.options import effective_breadth, with_defaults, with_metric
 from nearframe.operators.probing import cell_directory, route, scan_probes
 from nearframe.operators.scan import BY_COLLECTION
-from nearframe.operators.skew import broadcast_if_small
-from nearframe.session import materialize, small_writes_in_parallel
-from nearframe.sources.files import Journal, Location, unique_name
+from nearframe.operators.sizing import broadcast_if_small, collection_names, in_collections
+from nearframe.session import Tally, materialize
+from nearframe.sources.files import Journal, Location, unique_name, write_folders
 
 _VECTOR_COLUMNS = ["collection_name", "id", "seq", "embedding", "metadata"]
 _VECTORS_PER_SHARD = 500_000
@@ -36,6 +35,8 @@ _MIN_SHARDS = 8
 _MAX_SHARDS = 1 << 16
 # Records that pass a filter are often far from the query, where centroids are a poorer guide.
 _FILTERED_CAUTION = 2.0
+# With four times the records, a collection should have twice the cells.
+_IS_OUTGROWN = "records > 4 * trained_on"
 
 
 class CellIndex:
@@ -45,7 +46,7 @@ class CellIndex:
         self.spark = spark
         self._location = Location(spark, path)
         self._journal = Journal(self._location / "state")
-        self._state = self._journal.read()
+        self._state = self._journal.read_newer()
 
     @property
     def exists(self) -> bool:
@@ -64,9 +65,10 @@ class CellIndex:
         """
         vectors = records.where(is_valid_vector("embedding", dimension))
         centroids = train_centroids(vectors, dimension)
-        shards = min(max(records.count() // _VECTORS_PER_SHARD, _MIN_SHARDS), _MAX_SHARDS)
-        state = {"dimension": dimension, "shards": shards, "update": 0, "tables": {}}
-        self._write(state, "centroids", centroids)
+        state = {"dimension": dimension, "update": 0, "tables": {}}
+        tally = Tally(centroids, shards=f"int(sum(cell_size) / {_VECTORS_PER_SHARD})")
+        self._add_centroids(state, tally.frame)
+        state["shards"] = min(max(tally.totals()["shards"], _MIN_SHARDS), _MAX_SHARDS)
         self._add_vectors(state, vectors, centroids)
         self._publish(state, origin)
         return self
@@ -76,31 +78,66 @@ class CellIndex:
         self.update(change_effects(self.members().select(*_VECTOR_COLUMNS), changes))
 
     def sync(self, records: DataFrame, names: Sequence[str], origin: dict | None = None) -> None:
-        """Make the named collections equal ``records``, indexing only what differs."""
-        version = F.expr("xxhash64(seq, embedding, metadata)")
-        keys = [*BY_ID, "version"]
+        """Make the named collections equal ``records``, indexing only what differs.
+
+        A collection that has outgrown its cells is trained and indexed anew.
+        """
+        sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
+        trained = sizes.join(self._trainings(), "collection_name")
+        outgrown = collection_names(trained.where(_IS_OUTGROWN))
+
+        version, keys = F.xxhash64("seq", "embedding", "metadata"), [*BY_ID, "version"]
         wanted = records.withColumn("version", version)
-        held = self.members().where(F.col("collection_name").isin(list(names)))
-        held = held.withColumn("version", version).select(*keys)
+        held = self.members().where(in_collections(names))
+        held = held.withColumn("version", F.when(~in_collections(outgrown), version))
         missing = broadcast_if_small(wanted.select(*keys).join(held, keys, "left_anti"))
         ended = held.join(wanted, keys, "left_anti").select(*BY_ID)
-        self.update(Effects(ended, wanted.join(missing, keys, "left_semi")), origin)
+        self.update(Effects(ended, wanted.join(missing, keys, "left_semi")), origin, outgrown)
 
-    def update(self, effects: Effects, origin: dict | None = None) -> None:
-        """Remove and add vectors. Only collections that have no centroids yet are trained."""
+    def update(
+        self, effects: Effects, origin: dict | None = None, retrain: Sequence[str] = ()
+    ) -> None:
+        """Remove and add vectors. Only collections that have no centroids yet are trained.
+
+        So are those in ``retrain``, all of whose members the effects must end.
+        """
         state = deepcopy(self._state)
         state["update"] += 1
         self._write(state, "removed", effects.ended.withColumn("ended_in", F.lit(state["update"])))
+        kept = self.centroids().where(~in_collections(retrain))
+        if retrain:
+            del state["tables"]["centroids"]
+            self._write(state, "centroids", kept)
         added = materialize(effects.added.where(is_valid_vector("embedding", state["dimension"])))
-        trained = self.centroids().select("collection_name").distinct()
-        untrained = added.join(trained, "collection_name", "left_anti")
+        untrained = added.join(kept.where("cell = 0"), "collection_name", "left_anti")
         if not untrained.isEmpty():
-            self._write(state, "centroids", train_centroids(untrained, state["dimension"]))
+            self._add_centroids(state, train_centroids(untrained, state["dimension"]))
         self._add_vectors(state, added, self._read(state, "centroids"))
         self._publish(state, origin)
 
+    def health(self) -> DataFrame:
+        """Per non-empty collection, how well the cells that it was trained with still fit.
+
+        ``added`` counts the records that came after the training, and ``drift`` is their mean
+        squared distance to their centroids relative to that of the others. An ``outgrown``
+        collection has cells so full that searches compare needlessly many records.
+        """
+        error = "avg(offset * offset) FILTER (WHERE {})".format
+        return (
+            self.members()
+            .join(broadcast_if_small(self._trainings()), "collection_name")
+            .selectExpr("*", "added_in > trained_in AS is_new")
+            .groupBy("collection_name", "cells", "trained_on")
+            .agg(
+                F.expr("count(*) AS records"),
+                F.expr("count_if(is_new) AS added"),
+                F.expr(f"try_divide({error('is_new')}, {error('NOT is_new')}) AS drift"),
+            )
+            .selectExpr("*", f"{_IS_OUTGROWN} AS outgrown")
+        )
+
     def centroids(self) -> DataFrame:
-        """All centroids, as ``train_centroids`` returns them."""
+        """All centroids, as ``train_centroids`` returns them, and the update they came in."""
         return self._read(self._state, "centroids")
 
     def members(self) -> DataFrame:
@@ -126,8 +163,8 @@ class CellIndex:
         ``k`` hits whenever that many records are eligible.
         """
         valid = is_valid_vector("embedding", self._state["dimension"])
+        queries = with_defaults(queries, k=defaults.K, ef_search=defaults.EF_SEARCH)
         queries = with_metric(queries.where("k >= 1").where(valid), metric)
-        queries = with_defaults(queries, ef_search=defaults.EF_SEARCH)
         queries = queries.withColumn("ef_search", effective_breadth())
         columns = ["seq", "id", "embedding", "cell", "pack"]
         if "metadata_filter" in queries.columns:
@@ -141,11 +178,22 @@ class CellIndex:
             members = self._members_near(probes).select(*keys, *columns)
         return scan_probes(probes, members, keys, ["seq", "id"], with_cosine=with_cosine)
 
+    def _trainings(self) -> DataFrame:
+        return (
+            self.centroids()
+            .groupBy("collection_name", "trained_in")
+            .agg(
+                F.expr("int(count(*)) AS cells"),
+                F.expr("bigint(round(max(cells * cell_size))) AS trained_on"),
+            )
+        )
+
     def _members(self, state: dict) -> DataFrame:
         members = self._read(state, "vectors")
         if "removed" not in state["tables"]:
             return members
-        removed = self._read(state, "removed").groupBy(*BY_ID).agg(F.expr("max(ended_in) AS ended_in"))
+        last_removal = F.expr("max(ended_in) AS ended_in")
+        removed = self._read(state, "removed").groupBy(*BY_ID).agg(last_removal)
         alive = "ended_in IS NULL OR ended_in <= added_in"
         return members.join(removed, BY_ID, "left").where(alive).drop("ended_in")
 
@@ -154,6 +202,9 @@ class CellIndex:
         shards = packs.select(_shard(self._state)).distinct().collect()
         return self.members().where(f"shard IN ({', '.join(str(s) for (s,) in shards) or -1})")
 
+    def _add_centroids(self, state: dict, centroids: DataFrame) -> None:
+        self._write(state, "centroids", centroids.withColumn("trained_in", F.lit(state["update"])))
+
     def _add_vectors(self, state: dict, vectors: DataFrame, centroids: DataFrame) -> None:
         placed = (
             assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids)
@@ -162,27 +213,27 @@ class CellIndex:
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard", "collection_name", "cell")
         )
-        with small_writes_in_parallel(self.spark):
-            self._write(state, "vectors", placed, ["shard"])
+        self._write(state, "vectors", placed, ["shard"])
 
     def _publish(self, state: dict, origin: dict | None) -> None:
-        directory = cell_directory(self._members(state), self._read(state, "centroids"), BY_COLLECTION)
+        members, centroids = self._members(state), self._read(state, "centroids")
         state["tables"].pop("directory", None)
-        self._write(state, "directory", directory)
+        self._write(state, "directory", cell_directory(members, centroids, BY_COLLECTION))
         state["origin"] = origin
         self._journal.publish(state)
         self._state = state
 
-    def _write(self, state: dict, name: str, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+    def _write(self, state: dict, name: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
         part = unique_name()
-        rows.write.partitionBy(*partitions).parquet((self._location / name / f"part={part}").path)
+        write_folders(rows, self._location / name / f"part={part}", by)
         table = state["tables"].setdefault(name, {"schema": rows.schema.toDDL(), "parts": []})
         table["parts"].append(part)
 
     def _read(self, state: dict, name: str) -> DataFrame:
         table, folder = state["tables"][name], self._location / name
         reader = self.spark.read.schema(table["schema"]).option("basePath", folder.path)
-        return reader.parquet(*((folder / f"part={part}").path for part in table["parts"])).drop("part")
+        paths = [(folder / f"part={part}").path for part in table["parts"]]
+        return reader.parquet(*paths).drop("part")
 
 
 def _shard(state: dict) -> Column:

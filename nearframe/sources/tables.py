@@ -5,7 +5,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,9 +43,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A ``stored_records`` table in the form that operators take, with ``record_no`` as ``seq``."""
+    export = spark.read.schema(SCHEMAS["stored_records"]).parquet(path)
+    return export.withColumnRenamed("record_no", "seq").withColumn("metadata", or_empty())
 
 
 def delivered_once(calls: DataFrame) -> DataFrame:
@@ -54,11 +64,6 @@ def delivered_once(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(calls.columns[:1])
 
 
-def exported_records(export: DataFrame) -> DataFrame:
-    """A ``stored_records`` table in the form that operators take."""
-    return export.withColumns({"seq": F.col("record_no"), "metadata": or_empty()}).drop("record_no")
-
-
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows whose size the optimizer knows. Missing fields are null."""
     struct = StructType.fromDDL(schema)

@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearframe.functions.loads import IMPORT_LOAD, Load, load_seq
-from nearframe.operators import deletes, ingest
+from nearframe.functions.loads import Load, as_imported
+from nearframe.operators import deletes, ingest, tuning
 from nearframe.operators.changes import BY_ID, screen_changes
 from nearframe.operators.embedding import Model, model_dimension
+from nearframe.operators.options import checked_metric
 from nearframe.operators.screening import Screened
-from nearframe.operators.skew import (
+from nearframe.operators.sizing import (
     broadcast_if_small,
     collect_per_collection,
     collection_names,
-    newest,
+    in_collections,
 )
+from nearframe.operators.skew import newest
 from nearframe.session import materialize
+from nearframe.sources.catalog import Settings
 from nearframe.sources.collections import SavedCollections
 from nearframe.sources.index import CellIndex
 from nearframe.sources.outputs import OutputTable
@@ -35,7 +38,7 @@ class Addition:
     saved: DataFrame
 
     def receipts(self) -> DataFrame:
-        """One row per accepted text with its saved ``id``, its ``action`` and whether it is ``kept``.
+        """One row per accepted text: its saved ``id``, its ``action`` and if it was ``kept``.
 
         ``seq.no`` and ``seq.pos`` give the text's place in the input.
         """
@@ -99,18 +102,24 @@ class VectorStore:
 
     def collections(self) -> list[str]:
         """The names of all collections, including the empty ones."""
-        self.files.refresh()
-        return sorted(self.files.catalog.collections)
+        return sorted(self.files.refresh().collections)
+
+    def configure(
+        self, name: str, *, metric: str | None = None, ef_search: int | None = None
+    ) -> None:
+        """Create a collection if it is missing, and set those of its settings that are given."""
+        metric = metric and checked_metric(metric)
+        self.files.configure({name: {"metric": metric, "ef_search": ef_search}})
 
     def records(self, names: Iterable[str] | None = None) -> DataFrame:
         """The current records of the named collections, or of all. Later writes don't show."""
-        self.files.refresh()
         return self.files.records(names)
 
     def view(self, names: Iterable[str] | None = None, *, approximate: bool = False) -> StoreView:
         """The searches over the current records, exact or through the index."""
         index = self.index() if approximate else None
-        return StoreView(self.records(names), self.dimension, self.model, self.files.settings(), index)
+        settings = self.files.settings()
+        return StoreView(self.records(names), self.dimension, self.model, settings, index)
 
     def rejected(self, kind: str) -> OutputTable:
         """The quarantine of ``documents``, ``text_batches``, ``changes`` or ``delete_requests``."""
@@ -121,10 +130,16 @@ class VectorStore:
 
         ``settings`` registers collections, empty ones too, with their ``metric`` and ``ef_search``.
         """
-        rows = collect_per_collection(settings) if settings is not None else []
-        options = {r.collection_name: {"metric": r.metric, "ef_search": r.ef_search} for r in rows}
         self.files.refresh()
-        self.files.save(records.withColumn("seq", load_seq(IMPORT_LOAD, "seq")), settings=options)
+        self.files.save(as_imported(records), settings=_collected(settings))
+
+    def link_records(self, path: str, settings: DataFrame | None = None) -> None:
+        """``import_records`` without the copy, for a ``stored_records`` table that stays as it is.
+
+        The store only ever reads that table. Writes go to the collections' own folders, and
+        ``compact`` moves a collection there altogether.
+        """
+        self.files.link(path, _collected(settings))
 
     def add_texts(self, batches: DataFrame, *, load: str | None = None) -> Addition:
         """Embed and upsert calls that carry parallel lists of texts, ids and metadata."""
@@ -152,7 +167,7 @@ class VectorStore:
         return self._add(entries, started, drop_old)
 
     def sync_documents(self, documents: DataFrame, *, load: str | None = None) -> DataFrame:
-        """Upsert only the documents that differ from their stored record, embedding only new texts.
+        """Upsert the documents that differ from their stored record, embedding only new texts.
 
         Returns each id's newest document with its ``action`` and ``embedding``.
         """
@@ -164,7 +179,7 @@ class VectorStore:
         return synced
 
     def replace_sources(self, documents: DataFrame, *, load: str | None = None) -> None:
-        """Replace all records of every resent ``source`` file by its newest chunks, in one commit."""
+        """Replace the records of every resent ``source`` file by its new chunks, in one commit."""
         started = self.files.begin_load(load)
         screened = ingest.screen_documents(documents, need_source=True)
         chunks = materialize(ingest.newest_chunks(self._quarantine("documents", screened)))
@@ -176,7 +191,7 @@ class VectorStore:
         self.files.append(upserts.unionByName(outdated, allowMissingColumns=True), started)
 
     def upsert_vectors(self, feed: DataFrame, *, load: str | None = None) -> None:
-        """Save the upserts of a change feed, which bring their own vectors; other ops are ignored."""
+        """Save a change feed's upserts, which bring their own vectors; other ops are ignored."""
         started = self.files.begin_load(load)
         screened = screen_changes(feed.where("op = 'upsert'"), self.dimension)
         upserts = self._quarantine("changes", screened).withColumn("seq", started.seq("change_no"))
@@ -219,11 +234,11 @@ class VectorStore:
         occurring = {status for row in asked for status in row.statuses}
         removed = broadcast_if_small(deletes.removals(existing, requests, occurring))
 
-        singly = removed.where(~F.col("collection_name").isin(cleared))
+        singly = removed.where(~in_collections(cleared))
         if rewrite:
             shrunk = collection_names(singly)
             survivors = self.files.records(shrunk).join(removed, BY_ID, "left_anti")
-            self.files.save(survivors, replacing=[*shrunk, *cleared])
+            self.files.save(survivors, clearing=[*shrunk, *cleared])
         else:
             marks = singly.withColumns({"op": F.lit("delete"), "seq": started.seq("request_no")})
             self.files.append(marks, started, clearing=cleared)
@@ -231,12 +246,10 @@ class VectorStore:
 
     def clear(self, names: Iterable[str]) -> None:
         """Delete everything in the named collections, which stay registered with their settings."""
-        self.files.refresh()
         self.files.clear(names)
 
     def drop(self, names: Iterable[str]) -> None:
         """Remove the named collections and their registration; unknown names are no error."""
-        self.files.refresh()
         self.files.drop(names)
 
     def compact(self, names: Iterable[str] | None = None) -> None:
@@ -245,18 +258,30 @@ class VectorStore:
 
     def index(self, *, rebuild: bool = False) -> CellIndex:
         """The store's approximate index, built on first use and caught up with later writes."""
-        self.files.refresh()
-        parts = {name: entry.parts for name, entry in self.files.catalog.collections.items()}
+        contents = {name: e.contents for name, e in self.files.refresh().collections.items()}
         densities = self.files.settings().select("collection_name", "cell_density")
         index = CellIndex(self.spark, (self.files.location / "index").path)
         if rebuild or not index.exists:
-            return index.build(self.files.records().join(densities, "collection_name"), self.dimension, parts)
-        known = index.origin
-        changed = [name for name in {*parts, *known} if parts.get(name, []) != known.get(name, [])]
+            records = self.records().join(densities, "collection_name")
+            return index.build(records, self.dimension, contents)
+        indexed = index.origin
+        changed = [n for n in {*contents, *indexed} if contents.get(n, []) != indexed.get(n, [])]
         if changed:
-            index.sync(self.files.records(changed).join(densities, "collection_name"), changed, parts)
+            index.sync(self.records(changed).join(densities, "collection_name"), changed, contents)
         return index
 
+    def tune(self, queries: DataFrame, target: float = tuning.RECALL_TARGET) -> DataFrame:
+        """Save for each collection the cheapest settings that reach a recall on vector ``queries``.
+
+        The index is rebuilt with them. Returns the choices with their measured recall and cost.
+        """
+        settings = self.files.settings()
+        trials = tuning.try_settings(queries, self.records(), settings, self.dimension, target)
+        chosen = materialize(tuning.choose_settings(trials, settings, target))
+        self.files.configure(_collected(chosen.where("tuned")))
+        self.index(rebuild=True)
+        return chosen
+
     def _add(self, entries: DataFrame, load: Load, drop_old: Iterable[str] = ()) -> Addition:
         dropped = set(drop_old)
         existing = self.files.records(self.files.catalog.collections.keys() - dropped)
@@ -266,3 +291,11 @@ class VectorStore:
     def _quarantine(self, kind: str, screened: Screened) -> DataFrame:
         self.rejected(kind).write(screened.rejected)
         return screened.accepted
+
+
+def _collected(settings: DataFrame | None) -> Settings:
+    if settings is None:
+        return {}
+    names = [name for name in ("metric", "ef_search", "cell_density") if name in settings.columns]
+    rows = collect_per_collection(settings)
+    return {row.collection_name: {name: row[name] for name in names} for row in rows}

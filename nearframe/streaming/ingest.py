@@ -13,8 +13,6 @@ from nearframe.operators.ingest import document_entries, embed_newest, screen_do
 from nearframe.store import VectorStore
 from nearframe.streaming.runner import StreamRun
 
-MAX_CHANGE_PARTS = 16
-
 
 def ingest_documents(documents: DataFrame, store: VectorStore, run: StreamRun) -> StreamingQuery:
     """Embed and upsert arriving documents; refused ones go to the run's ``rejected_writes``."""
@@ -49,5 +47,4 @@ def _commit(
     quarantine = run.output("rejected_writes")
     if not quarantine.has(batch):
         store.files.append(changes, store.files.begin_load(run.load_name))
-        store.files.merge_changes(MAX_CHANGE_PARTS)
         quarantine.write(rejected, batch)

@@ -8,14 +8,17 @@ from nearframe import defaults
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.nearest import nearest
 from nearframe.operators.options import with_defaults
-from nearframe.operators.skew import broadcast_if_small, first_k
+from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.skew import rank_within
 from nearframe.retriever import Readable
+from nearframe.session import materialize
 from nearframe.store import VectorStore
 from nearframe.streaming.ingest import save_changes
 from nearframe.streaming.runner import StreamRun
 from nearframe.streaming.serving import first_deliveries
 
 _RESULT = ["collection_name", "query_id", "k", "rank", "id", "seq", "distance"]
+_MEAN_SCORE = "try_divide(sum(total_best_score), sum(queries - unanswered))"
 _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(asked_at) / 86400)))"
 
 
@@ -26,7 +29,7 @@ def keep_searches_current(
 
     The stream must be the store's only writer.
     """
-    queries = with_defaults(queries, k=defaults.K).select(*_RESULT[:3], "embedding")
+    queries = materialize(with_defaults(queries, k=defaults.K).select(*_RESULT[:3], "embedding"))
     results = run.output("results")
 
     def update(rows: DataFrame, batch: int) -> None:
@@ -52,16 +55,14 @@ def refresh_hits(
     A query none of whose hits was touched keeps them, and only the touched records can displace
     them. Only the other queries search their whole collection again.
     """
-    touched = broadcast_if_small(touched.selectExpr(*BY_ID, "true AS touched").distinct())
-    stale = previous.join(touched, BY_ID).selectExpr("query_id", "true AS from_scratch")
-    stale = broadcast_if_small(stale.distinct())
-    searches = queries.join(stale, "query_id", "left").fillna({"from_scratch": False})
-    candidates = records.join(touched, BY_ID, "left").withColumn(
-        "from_scratch", F.expr("explode(IF(touched, array(true, false), array(true)))")
-    )
-    found = nearest(searches, candidates, dimension, keys=["collection_name", "from_scratch"])
-    contenders = previous.join(stale, "query_id", "left_anti").unionByName(found.select(*_RESULT))
-    return first_k(contenders, ["query_id"], ["distance", "seq"], salted=False)
+    touched = broadcast_if_small(touched.select(*BY_ID).distinct())
+    stale = broadcast_if_small(previous.join(touched, BY_ID).select("query_id").distinct())
+    written = materialize(records.join(touched, BY_ID).select(*BY_ID, "seq", "embedding"))
+    anew = nearest(queries.join(stale, "query_id", "left_semi"), records, dimension)
+    challengers = nearest(queries.join(stale, "query_id", "left_anti"), written, dimension)
+    kept = previous.join(stale, "query_id", "left_anti")
+    contenders = kept.unionByName(anew.unionByName(challengers).select(*_RESULT))
+    return rank_within(contenders, ["query_id"], ["distance", "seq"])
 
 
 def watch_search_health(queries: DataFrame, store: Readable, run: StreamRun) -> StreamingQuery:
@@ -88,7 +89,7 @@ def watch_search_health(queries: DataFrame, store: Readable, run: StreamRun) ->
             figures = figures.union(previous.select(*figures.columns))
         totals = figures.groupBy("collection_name", "asked_on").agg(
             *(F.sum(name).alias(name) for name in ("queries", "unanswered", "total_best_score")),
-            F.expr("try_divide(sum(total_best_score), sum(queries - unanswered)) AS mean_best_score"),
+            F.expr(f"{_MEAN_SCORE} AS mean_best_score"),
             F.expr("min(min_best_score) AS min_best_score"),
         )
         daily.write(totals, batch)

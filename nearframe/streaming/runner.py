@@ -19,7 +19,8 @@ def read_feed(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay_log(log: DataFrame, time_column: str, feed: Location, batches: int = 3) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nearframe.functions.loads import feed_number
+from nearframe.operators.changes import BY_ID
+from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.options import screen_vector_queries
 from nearframe.retriever import Readable, Retriever
 from nearframe.store import VectorStore
@@ -29,7 +31,8 @@ def serve_vector_queries(queries: DataFrame, store: Readable, run: StreamRun) ->
         run.output("rejected_queries").write(rejected, batch)
         asked = accepted.select("query_id", "collection_name", "embedding", "k", "asked_at")
         hits = view.similarity_search(asked, columns=())
-        run.output("answers").write(hits.select("query_id", "rank", "id", "score", "asked_at"), batch)
+        answers = hits.select("query_id", "rank", "id", "score", "asked_at")
+        run.output("answers").write(answers, batch)
 
     return run.start_logged(first_deliveries(queries), answer)
 
@@ -63,9 +66,8 @@ def serve_while_ingesting(
         hits = store.view().similarity_search(
             asked.select("query_id", "collection_name", "query_text", "k")
         )
-        answers = hits.withColumn("doc_no", feed_number()).select(
-            "query_id", "rank", "collection_name", "id", "doc_no", "page_content", "metadata", "score"
-        )
+        written_by = feed_number().alias("doc_no")
+        answers = hits.select("query_id", "rank", *BY_ID, written_by, *DOCUMENT, "score")
         run.output("answers").write(answers, batch)
 
     both = documents.selectExpr("struct(*) AS document").unionByName(

@@ -13,7 +13,11 @@ from nearframe.operators.embedding import Model, embed_queries
 from nearframe.operators.filters import BY_FILTER, first_matches, restrict_by_filter
 from nearframe.operators.lookups import listed_records, listed_vectors
 from nearframe.operators.nearest import DOCUMENT, fetch_columns, nearest
-from nearframe.operators.options import with_collection_metric, with_defaults, with_requested_breadth
+from nearframe.operators.options import (
+    with_collection_metric,
+    with_defaults,
+    with_requested_breadth,
+)
 from nearframe.sources.index import CellIndex
 
 
@@ -53,7 +57,8 @@ class StoreView:
         the cosine under the other metrics. ``metric`` overrides that of the collections.
         """
         hits = self.find(with_defaults(queries, k=k), metric=metric, fetch=columns)
-        score = F.when(F.expr("metric = 'l2'"), relevance_score()).otherwise(F.expr("0D - distance"))
+        similarity = F.expr("0D - distance")
+        score = F.when(F.expr("metric = 'l2'"), relevance_score()).otherwise(similarity)
         return hits.withColumn("score", score)
 
     def diverse_search(
