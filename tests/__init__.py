@@ -1,0 +1,5 @@
+"""The library's tests. ``TEST_DATA_DIR`` names the folder that holds the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -1,36 +1,124 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 import math
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
+from nearframe.sources.tables import SCHEMAS, local_table
 
-def sql_tables(data_dir):
-    database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
-    for table in Path(data_dir).glob("*.parquet"):
-        files = f"{table}/*.parquet" if table.is_dir() else table
-        database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-    return database
+# With these, a few hundred rows take the plans that billions take by default.
+TINY_SIZES = {"tileRecords": 48, "tileQueries": 24, "broadcastBytes": 0}
+
+RECORDS = """collection_name string, id string, seq bigint, page_content string,
+    embedding array<float>, metadata string"""
+
+
+@dataclass
+class JobRun:
+    """What a ready-made job returned, where it read and where it wrote."""
+
+    result: pa.Table
+    data_dir: Path
+    out_dir: Path
+
+    @property
+    def rows(self):
+        """The result as dictionaries."""
+        return self.result.to_pylist()
+
+    def table(self, name):
+        """The rows of an input table without redeliveries, ordered by its first column."""
+        table = pq.read_table(self.data_dir / f"{name}.parquet")
+        by_number = dict(zip(table[0].to_pylist(), table.to_pylist()))
+        return [by_number[number] for number in sorted(by_number)]
+
+    def records(self):
+        """The stored records, with their ``record_no`` as ``seq``."""
+        return [{**row, "seq": row["record_no"]} for row in self.table("stored_records")]
+
+    def written(self, folder):
+        """The rows of a table that the job wrote."""
+        return pq.read_table(self.out_dir / folder).to_pylist()
+
+    def sql(self, statement):
+        """The result of a DuckDB statement over the input tables."""
+        with duckdb.connect() as database:
+            database.execute("SET TimeZone = 'UTC'")
+            for name in SCHEMAS:
+                database.execute(f"CREATE VIEW {name} AS FROM '{self.data_dir}/{name}.parquet'")
+            return database.sql(statement).to_arrow_table()
+
+
+def for_jobs(*jobs):
+    """Run a test on the outcome of each of these jobs."""
+    return pytest.mark.parametrize("job", jobs)
+
+
+def session_with(spark, **sizes):
+    """A separate session with some of the library's size settings changed."""
+    session = spark.newSession()
+    for name, size in sizes.items():
+        session.conf.set(f"spark.nearframe.{name}", size)
+    return session
+
+
+def calls(spark, table, *rows):
+    """Rows of an input table. Unless they say otherwise, they are numbered and name ``notes``."""
+    number = SCHEMAS[table].split()[0]
+    filled = [{number: n, "collection_name": "notes", **row} for n, row in enumerate(rows)]
+    return local_table(spark, filled, SCHEMAS[table])
+
+
+def values(frame, *columns):
+    """The sorted tuples of some column expressions, or the sorted values of one."""
+    rows = sorted(map(tuple, frame.selectExpr(*columns).collect()))
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def grouped(rows, *keys, by=None):
+    """Lists of the rows that agree in ``keys``, optionally ordered ``by`` a column."""
+    groups = {}
+    for row in sorted(rows, key=lambda row: row[by]) if by else rows:
+        key = tuple(row[name] for name in keys)
+        groups.setdefault(key[0] if len(keys) == 1 else key, []).append(row)
+    return groups
+
+
+def files_under(folder):
+    """Every file below ``folder`` with its content."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def assert_same_rows(actual, expected):
+    """Both Arrow tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names
-    assert len(actual) == len(expected), (len(actual), len(expected))
+    assert list(map(_type_name, actual.schema)) == list(map(_type_name, expected.schema))
+    assert len(actual) == len(expected)
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _close(ours, theirs), f"{ours} != {theirs}"
 
 
+def _type_name(field):
+    if pa.types.is_list(field.type):
+        return f"list of {field.type.value_type}"
+    return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)
+
+
 def _sorted_rows(table):
+    exact = [not (pa.types.is_floating(t) or pa.types.is_list(t)) for t in table.schema.types]
     rows = [list(row.values()) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, (float, list))])
+    return sorted(rows, key=lambda row: [str(value) for value, key in zip(row, exact) if key])
 
 
 def _close(left, right):
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(map(_close, left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (left != left and right != right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
