@@ -36,8 +36,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of every run of equal labels."""
-    starts = np.flatnonzero(np.diff(labels, prepend=labels[:1] - 1))
-    return starts, np.diff(starts, append=len(labels))
+    is_edge = np.ones(len(labels) + 1, dtype=bool)
+    is_edge[1:-1] = labels[1:] != labels[:-1]
+    edges = np.flatnonzero(is_edge)
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, but several times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
 def places_in_runs(labels: np.ndarray) -> np.ndarray:
@@ -53,9 +60,19 @@ def batches_by_cost(costs: np.ndarray, budget: int) -> Iterator[np.ndarray]:
 
 
 def row_kinds(matrix: np.ndarray) -> np.ndarray:
-    """A number per row that equal rows share."""
-    as_bytes = matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
-    return np.unique(as_bytes, return_inverse=True)[1]
+    """For each row of a matrix of doubles, the index of its first copy.
+
+    Rows are matched by a hash. The rare row that only shares the hash counts as its own first copy.
+    """
+    bits = matrix.view(np.uint64)
+    factors = np.random.default_rng(0).integers(2**63, size=bits.shape[1], dtype=np.uint64) | 1
+    hashes = (bits ^ (bits >> 32)) @ factors
+    _, firsts, alike = np.unique(hashes, return_index=True, return_inverse=True)
+    kinds = firsts[alike]
+    later = np.flatnonzero(kinds != np.arange(len(kinds)))
+    different = later[(bits[later] != bits[kinds[later]]).any(axis=1)]
+    kinds[different] = different
+    return kinds
 
 
 def first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:

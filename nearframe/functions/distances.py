@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-from nearframe.functions.arrays import places_in_runs, row_dots, unit_rows
+from nearframe.functions.arrays import places_in_runs, row_dots, true_cells, unit_rows
 
 _EXACT_PAIRS_AT_ONCE = 512
 _MIN_LANES = 256
@@ -100,18 +100,21 @@ class Comparison:
             rough = rough.reshape(len(rows), -1, lanes)
             minima = rough.min(axis=1)
 
-            kth = _kth_smallest(minima, k[rows])
-            limit[rows] = np.minimum(limit[rows], kth + self._error(left, rows, kth))
+            better = np.count_nonzero(minima < limit[rows, None], axis=1) >= k[rows]
+            kth = _kth_smallest(minima[better], k[rows[better]])
+            bound = kth + self._error(left, rows[better], kth)
+            limit[rows[better]] = np.minimum(limit[rows[better]], bound)
+
             reach = limit[rows] + self._error(left, rows, limit[rows])
             reach = np.minimum(reach, np.finfo(np.float64).max)[:, None]
             promising = minima <= reach
-            blurred = promising.sum(axis=1) > k[rows] + _MIN_LANES // 2
+            blurred = np.count_nonzero(promising, axis=1) > k[rows] + _MIN_LANES // 2
             blurred &= left.dtype == np.float32
             promising[blurred] = False
 
-            down, lane = np.nonzero(promising)
+            down, lane = true_cells(promising)
             values = rough[down, :, lane]
-            pair, level = np.nonzero(values <= reach[down])
+            pair, level = true_cells(values <= reach[down])
             asking, values = rows[down[pair]], values[pair, level].astype(np.float64)
             at_least = values - self._error(left, asking, values)
             yield asking, columns[level * lanes + lane[pair]], at_least
@@ -144,10 +147,7 @@ def _padded_product(
 
 
 def _kth_smallest(values: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Per row, its ``k``-th smallest value; infinity if it has fewer."""
-    height, width = values.shape
-    kth = np.sort(values, axis=1)[np.arange(height), np.minimum(k, width) - 1]
-    return np.where(k <= width, kth.astype(np.float64), np.inf)
+    return np.sort(values, axis=1)[np.arange(len(values)), k - 1].astype(np.float64)
 
 
 def _paired_distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:

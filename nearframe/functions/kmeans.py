@@ -2,10 +2,15 @@
 
 import numpy as np
 
-from nearframe.functions.arrays import row_dots, runs
+from nearframe.functions.arrays import row_dots
 
 _ITERATIONS = 10
 _SEED_TRIALS = 4
+_SEED_CANDIDATES_PER_CENTER = 32
+
+_TRIAL_QUERIES = 128
+_TRIAL_NEIGHBORS = 10
+_TRIAL_RECALL = 0.97
 
 
 def fit_centers(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -13,31 +18,59 @@ def fit_centers(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
 
     The outcome depends only on the points and their order, so a retried task repeats it.
     """
-    centers, labels = _seed(points, count), None
+    # Centered and scaled, the points can be told apart in single precision, which is twice as fast.
+    centered = points - points.mean(axis=0)
+    scaled = (centered / (np.abs(centered).max() or 1.0)).astype(np.float32)
+    axes = np.ascontiguousarray(scaled.T, dtype=np.float64)
+
+    centers, labels = _seed(scaled, count), None
     for _ in range(_ITERATIONS):
-        closest = (row_dots(centers, centers) / 2 - points @ centers.T).argmin(axis=1)
+        closeness = scaled @ centers.T
+        closeness -= row_dots(centers, centers) / 2
+        closest = closeness.argmax(axis=1)
         if np.array_equal(closest, labels):
             break
         labels = np.unique(closest, return_inverse=True)[1]
-        order = np.argsort(labels, kind="stable")
-        starts, sizes = runs(labels[order])
-        centers = np.add.reduceat(points[order], starts) / sizes[:, None]
-    return centers, labels
+        centers = _means(axes, labels).astype(np.float32)
+    return _means(points.T, labels), labels
+
+
+def clusters_to_search(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> float:
+    """How many clusters, nearest first, hold nearly all close neighbors of a point.
+
+    Some of the points, which must be distinct, serve as trial queries among the others.
+    """
+    neighbors = min(_TRIAL_NEIGHBORS, len(points) - 1)
+    if not neighbors:
+        return 1.0
+    trials = np.random.default_rng(0).permutation(len(points))[:_TRIAL_QUERIES]
+    to_points, to_centers = (row_dots(m, m) - 2 * points[trials] @ m.T for m in (points, centers))
+    to_points[np.arange(len(trials)), trials] = np.inf
+    homes = labels[np.argpartition(to_points, neighbors - 1, axis=1)[:, :neighbors]]
+    places = np.argsort(np.argsort(to_centers, axis=1), axis=1) + 1
+    return float(np.quantile(np.take_along_axis(places, homes, axis=1), _TRIAL_RECALL))
+
+
+def _means(axes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    sums = np.column_stack([np.bincount(labels, axis) for axis in axes])
+    return sums / np.bincount(labels)[:, None]
 
 
 def _seed(points: np.ndarray, count: int) -> np.ndarray:
     random = np.random.default_rng(0)
+    points = points[random.permutation(len(points))[: count * _SEED_CANDIDATES_PER_CENTER]]
     squares = row_dots(points, points)
 
     def squared_distances(rows: np.ndarray) -> np.ndarray:
         return np.maximum(squares[rows, None] + squares - 2 * points[rows] @ points.T, 0)
 
-    chosen = [random.integers(len(points))]
+    chosen = [0]
     gaps = squared_distances(np.array(chosen))[0]
     while len(chosen) < count and gaps.any():
-        trials = random.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
+        running = np.cumsum(gaps, dtype=np.float64)
+        trials = np.searchsorted(running, random.random(_SEED_TRIALS) * running[-1])
         outcomes = np.minimum(gaps, squared_distances(trials))
         best = outcomes.sum(axis=1).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
-    return points[chosen]
+    return np.unique(points[chosen], axis=0)

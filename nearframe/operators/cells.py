@@ -2,7 +2,7 @@
 
 All collections are clustered in the same few jobs. A collection that fits one tile is clustered
 whole, in one task. A larger one is divided top-down into regions, each split in its own task from
-a tile's worth of seeds, and the centroids are then moved to the means of *all* their vectors.
+a tile's worth of seeds. Seeds only place the centroids: every vector is then assigned to a cell.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearframe.functions.arrays import first_copies, to_matrix, to_vectors
-from nearframe.functions.kmeans import fit_centers
+from nearframe.functions.kmeans import clusters_to_search, fit_centers
 from nearframe.functions.vectors import mean_vector
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
 from nearframe.operators.sizing import ROW_BYTES, hint_by_size
@@ -29,7 +29,7 @@ _DRAW = f"pmod(xxhash64(seq, 'seed'), {1 << 40}L) / {1 << 40}L"
 
 # A region is known by the first of the cell numbers reserved for it; "budget" says how many.
 _REGION_FIELDS = """parent int, region int, budget int, population double, cell_size double,
-    cells int, centroid array<double>"""
+    cells int, reach double, centroid array<double>"""
 
 
 def train_centroids(
@@ -37,15 +37,17 @@ def train_centroids(
     dimension: int,
     keys: Sequence[str] = BY_COLLECTION,
     *,
-    refine: bool = True,
+    refine: bool = False,
 ) -> DataFrame:
     """Learn up to ``ceil(sqrt(n))`` centroids for every group of ``n`` valid vectors.
 
-    An optional ``cell_density`` column, constant per group, scales that number.
+    An optional ``cell_density`` column, constant per group, scales that number. With ``refine``,
+    one more pass moves the centroids of large groups to the means of all their vectors.
 
     Returns:
-        ``cell`` (from 0 without gaps), ``centroid``, the planned ``cell_size`` and number of
-        ``cells``, and ``pack``, which bundles neighboring cells into about a tile of vectors.
+        ``cell`` (from 0 without gaps) and ``centroid``; ``pack``, which bundles cells into about a
+        tile of vectors; the planned number of ``cells`` and ``cell_size``; and ``reach``, the
+        number of cells that the close neighbors of a vector around here were found to lie in.
     """
     tile = size_setting(vectors.sparkSession, "tileRecords")
     density = "first(cell_density)" if "cell_density" in vectors.columns else "1"
@@ -55,7 +57,9 @@ def train_centroids(
             F.expr("double(count(*)) AS population"),
             F.expr(f"int(ceil({density} * sqrt(count(*)))) AS cells"),
         )
-        .selectExpr("*", "population / cells AS cell_size", "0 AS region", "cells AS budget")
+        .selectExpr(
+            "*", "population / cells AS cell_size", "0 AS region", "cells AS budget", "1D AS reach"
+        )
     )
     tally = Tally(plans, size=f"sum({ROW_BYTES})", vectors="max(population)", cells="max(cells)")
     plans, most = materialize(tally.frame), tally.totals()
@@ -70,7 +74,7 @@ def train_centroids(
         _divide(seeds, list(keys), tile, most["cells"])
         .selectExpr("*", f"{number} AS cell", f"cells * cell_size > {tile} + 0.5 AS sampled")
         .selectExpr("*", f"int(cell DIV {cells_per_pack}) AS pack")
-        .select(*keys, "cell", "pack", "cell_size", "cells", "sampled", "centroid")
+        .selectExpr(*keys, "cell", "centroid", "pack", "cells", "cell_size", "reach", "sampled")
     )
     if refine and most["vectors"] > tile:
         centroids = _recenter(centroids, vectors, list(keys), dimension)
@@ -128,9 +132,10 @@ def _divide(seeds: DataFrame, keys: list[str], tile: int, most_cells: int) -> Da
         if most_cells <= most_children or regions.where("budget > 1").isEmpty():
             return reduce(DataFrame.union, leaves)
         children = regions.withColumnRenamed("region", "cell").withColumnRenamed("parent", "region")
-        undivided = seeds.where(f"budget > {most_children}").drop("budget", "population")
+        inherited = ["budget", "population", "reach"]
+        undivided = seeds.where(f"budget > {most_children}").drop(*inherited)
         seeds = materialize(
-            assign_cells(undivided, children, [*keys, "region"], ["budget", "population"])
+            assign_cells(undivided, children, [*keys, "region"], inherited)
             .where("budget > 1")
             .withColumn("region", F.col("cell"))
             .drop("cell", "distance")
@@ -144,10 +149,12 @@ def _split_region(keys: list[str], most_children: int, seeds: pa.Table) -> pa.Ta
     is_last = budget <= most_children
     wanted = budget if is_last else min(most_children, 2 * math.isqrt(budget))
     centers, labels = fit_centers(points, wanted)
+    distinct = first_copies(points, 1)
+    reach = clusters_to_search(points[distinct], centers, labels[distinct])
 
     budgets = np.ones(len(centers), dtype=np.int32)
     if not is_last and len(centers) > 1:
-        variety = np.bincount(labels[first_copies(points, 1)], minlength=len(centers))
+        variety = np.bincount(labels[distinct], minlength=len(centers))
         budgets += (budget - len(centers)) * variety // variety.sum()
     inherited = seeds.take(np.zeros(len(centers), dtype=np.int64))
     return pa.table(
@@ -159,6 +166,7 @@ def _split_region(keys: list[str], most_children: int, seeds: pa.Table) -> pa.Ta
             "population": population * np.bincount(labels) / len(labels),
             "cell_size": inherited["cell_size"],
             "cells": inherited["cells"],
+            "reach": reach * np.asarray(inherited["reach"]),
             "centroid": to_vectors(centers),
         }
     )

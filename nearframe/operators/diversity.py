@@ -1,22 +1,22 @@
 """Maximal marginal relevance (Carbonell and Goldstein, 1998): relevant but diverse results."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearframe import defaults
-from nearframe.functions.arrays import row_dots, runs, to_lists, to_matrix, unit_rows
+from nearframe.functions.arrays import row_dots, runs, to_matrix, unit_rows
 from nearframe.operators.nearest import nearest
 
 # Candidates this close to the best count as tied with it, and the earliest of them is picked.
 TIE_TOLERANCE = 1e-9
 
-_CANDIDATE = ("rank", "seq", "id", "distance", "cosine", "embedding")
-_PICKS_TYPE = "array<struct<pick_rank: int, overlap: double>>"
+_QUERY = ("collection_name", "query_id")
+_OUTCOME_FIELDS = "lambda_mult double, pick_rank int, overlap double"
 
 
 def as_candidate_search(queries: DataFrame) -> DataFrame:
@@ -29,35 +29,41 @@ def pick_diverse(candidates: DataFrame) -> DataFrame:
 
     ``candidate_rank`` is a pick's rank by distance.
     """
-    return picked(select_diverse(gather_candidates(candidates)))
+    return picked(select_diverse(candidates))
 
 
-def gather_candidates(hits: DataFrame) -> DataFrame:
-    """One row per query with its ``candidates``, nearest first; the caller's ``fetch_k`` bounds it.
-
-    Hits need their ``cosine`` to the query and the record's ``embedding``.
-    """
-    query_columns = [name for name in hits.columns if name not in _CANDIDATE]
-    gathered = f"sort_array(collect_list(struct({', '.join(_CANDIDATE)}))) AS candidates"
-    return hits.groupBy(*query_columns).agg(F.expr(gathered))
-
-
-def select_diverse(gathered: DataFrame) -> DataFrame:
-    """One row per candidate, with its ``pick_rank`` if it is among the query's ``picks``.
+def select_diverse(candidates: DataFrame, weights: Sequence[float] = ()) -> DataFrame:
+    """Give every candidate its ``pick_rank`` if it is among its query's ``picks``.
 
     The first pick has the highest cosine to the query. Each later one maximizes
     ``lambda_mult * cosine to the query - (1 - lambda_mult) * highest cosine to a pick``.
     A pick's ``overlap`` is the sum of its cosines to the picks before it.
+
+    Args:
+        candidates: Ranked hits with their ``cosine`` to the query and the record's ``embedding``.
+            Those of one query meet in one task; the query's ``fetch_k`` bounds them.
+        weights: Select once with each of these in place of the queries' own ``lambda_mult``.
     """
-    select = F.arrow_udf(_select, _PICKS_TYPE).asNondeterministic()
-    outcome = select("candidates.embedding", "candidates.cosine", "picks", "lambda_mult")
-    query_columns = [name for name in gathered.columns if name != "candidates"]
+    kept = candidates.drop("embedding", "lambda_mult").schema
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_queries(batches):
+            directions = unit_rows(to_matrix(batch["embedding"]))
+            trials = [np.full(len(batch), weight) for weight in weights]
+            for weight in trials or [np.asarray(batch["lambda_mult"])]:
+                pick_rank, overlap = _pick(batch, directions, weight)
+                yield (
+                    batch.select(kept.names)
+                    .append_column("lambda_mult", pa.array(weight))
+                    .append_column("pick_rank", pa.array(pick_rank, mask=pick_rank == 0))
+                    .append_column("overlap", pa.array(overlap))
+                )
+
     return (
-        gathered.withColumn("outcome", outcome)
-        .selectExpr(*query_columns, "inline(arrays_zip(candidates, outcome))")
-        .selectExpr(*query_columns, "candidates.*", "outcome.*")
+        candidates.repartition(*_QUERY)
+        .sortWithinPartitions(*_QUERY, "rank")
+        .mapInArrow(select, StructType([*kept, *StructType.fromDDL(_OUTCOME_FIELDS)]))
         .withColumnRenamed("rank", "candidate_rank")
-        .drop("embedding")
     )
 
 
@@ -74,16 +80,12 @@ def lambda_sweep(
     Candidates are fetched once and shared by all weights.
     """
     searches = queries.selectExpr(
-        "collection_name", "query_id", "embedding", f"{defaults.FETCH_K} AS k"
+        *_QUERY, "embedding", f"{defaults.FETCH_K} AS k", f"{defaults.K} AS picks"
     )
     candidates = nearest(searches, records, dimension, fetch=["embedding"], with_cosine=True)
-    trials = (
-        gather_candidates(candidates)
-        .withColumn("lambda_percent", F.explode(F.lit(list(percents))))
-        .selectExpr("*", "lambda_percent / 100 AS lambda_mult", f"{defaults.K} AS picks")
-    )
     return (
-        picked(select_diverse(trials))
+        picked(select_diverse(candidates, [percent / 100 for percent in percents]))
+        .withColumn("lambda_percent", F.expr("int(round(100 * lambda_mult))"))
         .groupBy("collection_name", "lambda_percent")
         .agg(
             F.expr("count_if(rank = 1) AS queries"),
@@ -93,18 +95,31 @@ def lambda_sweep(
     )
 
 
-def _select(vectors: pa.Array, cosines: pa.Array, picks: pa.Array, weights: pa.Array) -> pa.Array:
+def _whole_queries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that none ends among the candidates of a query."""
+    pending = []
+    for batch in batches:
+        starts = np.flatnonzero(np.asarray(batch["rank"]) == 1)
+        if len(starts) and (pending or starts[-1]):
+            yield pa.concat_batches([*pending, batch[: starts[-1]]])
+            pending = [batch[starts[-1] :]]
+        elif len(batch):
+            pending.append(batch)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _pick(
+    candidates: pa.RecordBatch, directions: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Run the greedy selection for a batch of queries at once, one pick per query and step."""
-    sizes = np.asarray(pc.list_value_length(cosines))
-    query = np.repeat(np.arange(len(sizes)), sizes)
-    directions = unit_rows(to_matrix(pc.list_flatten(vectors)))
-    relevance = np.asarray(pc.list_flatten(cosines))
-    wanted, weight = np.asarray(picks)[query], np.asarray(weights)[query]
+    query = np.cumsum(np.asarray(candidates["rank"]) == 1) - 1
+    relevance, wanted = np.asarray(candidates["cosine"]), np.asarray(candidates["picks"])
 
     pick_rank = np.zeros(len(query), dtype=np.int32)
     overlap = np.zeros(len(query))
     redundancy = np.full(len(query), -np.inf)
-    last_pick = np.zeros(len(sizes), dtype=np.int64)
+    last_pick = np.zeros(query[-1] + 1, dtype=np.int64)
     left, merit, step = np.arange(len(query)), relevance, 1
     while len(left):
         starts, lengths = runs(query[left])
@@ -119,6 +134,4 @@ def _select(vectors: pa.Array, cosines: pa.Array, picks: pa.Array, weights: pa.A
         redundancy[left] = np.maximum(redundancy[left], likeness)
         merit = weight[left] * relevance[left] - (1 - weight[left]) * redundancy[left]
         step += 1
-
-    columns = [pa.array(pick_rank, mask=pick_rank == 0), pa.array(overlap)]
-    return to_lists(pa.StructArray.from_arrays(columns, ["pick_rank", "overlap"]), sizes)
+    return pick_rank, overlap

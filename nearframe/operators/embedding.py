@@ -71,11 +71,13 @@ def encode_queries(model: TextModel, texts: list[str]) -> np.ndarray:
 
 def encode_documents(model: TextModel, texts: list[str]) -> np.ndarray:
     """One vector per text, from the many-texts call where the model has one."""
-    if hasattr(model, "embed_documents"):
-        try:
-            return _checked(model.embed_documents(texts), texts)
-        except NotImplementedError:
-            pass
+    try:
+        return _checked(model.embed_documents(texts), texts)
+    except NotImplementedError:
+        pass
+    except AttributeError as error:
+        if error.name != "embed_documents":
+            raise
     logger.warning("%s cannot embed batches; embedding one text at a time.", type(model).__name__)
     return encode_queries(model, texts)
 

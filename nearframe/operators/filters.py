@@ -128,11 +128,15 @@ def _signatures(
     """
     anchors = "explode(array_append(coalesce(map_keys(terms), array()), NULL)) AS meta_key"
     lines = "array_prepend(transform(shape, name -> terms[name]), heading)"
+    signature = rf"""CASE size(shape)
+        WHEN 0 THEN heading
+        WHEN 1 THEN concat(heading, '\n', terms[meta_key])
+        ELSE array_join({lines}, '\n', '') END"""
     return (
         spread(records)
         .select(*scope, *carry, terms("metadata").alias("terms"))
         .selectExpr("*", anchors)
         .selectExpr("*", "coalesce(concat('.', meta_key), '') AS anchor")
         .join(shapes, [*scope, "anchor"])
-        .selectExpr(*scope, rf"coalesce(array_join({lines}, '\n', ''), '') AS signature", *carry)
+        .selectExpr(*scope, f"coalesce({signature}, '') AS signature", *carry)
     )

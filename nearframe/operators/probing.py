@@ -1,10 +1,10 @@
 """Searching only some cells: the inverted-file method of approximate search.
 
 A *probe* is a query on its way to one pack of cells, with the list of ``cells`` to look at there.
-Search breadth (``ef_search``) counts cells of average size: a query visits cells from the nearest
-outward until it has seen that many cells' worth of records. A sparse cell counts for little, so
-selective filters and deletes widen the search by themselves, and a crowded cell counts for no more
-than one, so it cannot use up a query's breadth.
+A query visits cells from the nearest outward until its breadth (``ef_search``) is used up. The
+default breadth buys a few more average cells than the ``reach`` that training measured, so it gives
+a like recall on well and on badly clustered vectors. A sparse cell costs little, so selective
+filters and deletes widen the search by themselves; a crowded one costs no more than an average one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.functions.arrays import batches_by_cost, runs, to_lists, to_matrix
+from nearframe import defaults
+from nearframe.functions.arrays import batches_by_cost, runs, to_lists, to_matrix, true_cells
 from nearframe.functions.distances import rough_factors
 from nearframe.operators.copies import without_surplus_copies
 from nearframe.operators.scan import merge_tiles, repeated_columns, scan_tiles
@@ -26,8 +27,8 @@ from nearframe.session import materialize
 # Given a batch of queries and a batch of cells, says which query visits which cell.
 Chooser = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
-# Beyond this many cells, neighbors scatter over more of them, and a unit of breadth grows to match.
-_CELLS_PER_UNIT_BREADTH = 512
+# Real queries lie farther from the records than the trial queries of training do.
+_SPARE_CELLS = 3
 _ROUTES_AT_ONCE = 1 << 19
 _PROBE_FIELDS = "pack int, cells array<int>, compared bigint"
 
@@ -41,14 +42,16 @@ def cell_directory(
     ``caution`` multiplies every query's breadth.
     """
     shared = [key for key in keys if key in centroids.columns]
-    unit = f"{caution} * greatest(1, sqrt(cells / {_CELLS_PER_UNIT_BREADTH}))"
+    price = f"{defaults.EF_SEARCH} / ({caution} * (reach + {_SPARE_CELLS}))"
+    # No cell costs more than it has records, so a breadth of k always finds k records.
+    fill = f"least(records, least(1, records / cell_size) * {price})"
     return (
         members.groupBy(*keys, "cell")
         .agg(F.expr("count(*) AS records"))
         .join(centroids, [*shared, "cell"])
-        .selectExpr("*", f"least(1, records / greatest(cell_size, 1)) / ({unit}) AS fill")
+        .selectExpr("*", f"{fill} AS fill")
         .selectExpr("*", f"sum(fill) OVER (PARTITION BY {', '.join(keys)}) AS total_fill")
-        .drop("cells", "cell_size")
+        .drop("cells", "cell_size", "reach")
     )
 
 
@@ -59,10 +62,10 @@ def nearest_cells(queries: pa.RecordBatch, cells: pa.RecordBatch) -> np.ndarray:
     order = np.argsort(left @ right.T, axis=1)
     fill = np.asarray(cells["fill"])
     # A directory larger than a tile comes in random shares, each good for its share of breadth.
-    reach = np.asarray(queries["ef_search"]) * (fill.sum() / cells["total_fill"][0].as_py())
+    breadth = np.asarray(queries["ef_search"]) * (fill.sum() / cells["total_fill"][0].as_py())
     used_before = np.cumsum(fill[order], axis=1) - fill[order]
     chosen = np.empty(order.shape, dtype=bool)
-    np.put_along_axis(chosen, order, used_before < reach[:, None] * (1 - 1e-12), axis=1)
+    np.put_along_axis(chosen, order, used_before < breadth[:, None] * (1 - 1e-12), axis=1)
     return chosen
 
 
@@ -104,7 +107,7 @@ def _route_tile(
     numbers, packs, sizes = (np.asarray(cells[name]) for name in ("cell", "pack", "records"))
     for rows in batches_by_cost(np.full(len(queries), len(cells)), _ROUTES_AT_ONCE):
         asking = queries.slice(rows[0], len(rows))
-        visitor, visited = np.nonzero(choose(asking, cells))
+        visitor, visited = true_cells(choose(asking, cells))
         if len(visitor):
             starts, lengths = runs(visitor * (int(packs[-1]) + 1) + packs[visited])
             yield (

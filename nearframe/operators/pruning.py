@@ -44,7 +44,7 @@ def pruned_scan(
     Queries that bring a ``radius`` get their hits unranked; the others their best ``k``.
     """
     sparse = vectors.withColumn("cell_density", F.lit(_CELL_DENSITY))
-    centroids = train_centroids(sparse, dimension, keys, refine=False)
+    centroids = train_centroids(sparse, dimension, keys)
     members = materialize(
         assign_cells(vectors, centroids, keys, (), with_cosine=True).selectExpr(
             *vectors.columns,

@@ -1,5 +1,6 @@
 """The tile scan that exact search, approximate search and clustering are all built on."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -80,21 +81,27 @@ def _search_tile(
     k = np.minimum(np.asarray(queries["k"], dtype=np.int64), len(records))
     radius = np.asarray(queries["radius"]) if "radius" in options else np.full(len(k), np.inf)
 
-    records = records.sort_by("seq")
-    vectors = to_matrix(records["embedding"])
-    hidden = _lifetime_mask(queries, records, vectors, k) if "as_of" in options else None
-    if not hidden and len(queries) * len(records) > _FEW_PAIRS:
-        # Ties go to the earlier record, so later copies of a vector can never be among k hits.
-        findable = first_copies(vectors, k.max())
-        if len(findable) < len(records):
-            records, vectors = records.take(findable), vectors[findable]
+    # Ties go to the earlier record, so later copies of a vector can never be among k hits.
+    order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
+    vectors = to_matrix(records["embedding"])[order]
+    spans = [np.asarray(records[name])[order] for name in LIFETIME if "as_of" in options]
+    if len(queries) * len(records) > _FEW_PAIRS:
+        alike = np.column_stack([vectors, *(span.view(np.float64) for span in spans)])
+        findable = first_copies(alike, k.max())
+        order, vectors, *spans = (array[findable] for array in (order, vectors, *spans))
+
     comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
-    portions = _listed_cells if "cells" in options else _all_records
+    hidden = _lifetime_mask(np.asarray(queries["as_of"]), k, vectors, *spans) if spans else None
+    if "cells" in options:
+        portions = _listed_cells(queries["cells"], k, np.asarray(records["cell"])[order])
+    else:
+        portions = _all_records(k, len(order))
 
-    for blocks in portions(queries, records):
+    for blocks in portions:
         rows, columns, distances, ranks = comparison.nearest(blocks, k, radius, hidden)
-        found = {name: queries[name].take(rows) for name in query_columns}
-        found |= {name: records[name].take(columns) for name in record_columns}
+        asking, hit = pa.array(rows), pa.array(order[columns])
+        found = {name: queries[name].take(asking) for name in query_columns}
+        found |= {name: records[name].take(hit) for name in record_columns}
         found |= {"rank": ranks.astype(np.int32), "distance": distances}
         if with_cosine:
             found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
@@ -102,27 +109,26 @@ def _search_tile(
             yield pa.record_batch(found)
 
 
-def _all_records(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[list[Block]]:
+def _all_records(k: np.ndarray, records: int) -> Iterator[list[Block]]:
     """Portions of bounded size in which queries meet the whole tile."""
-    chunks = list(batches_by_cost(np.ones(len(records), dtype=np.int64), _RECORDS_AT_ONCE))
-    costs = np.minimum(np.maximum(queries["k"], _RECORDS_AT_ONCE), len(records))
+    chunks = np.array_split(np.arange(records), math.ceil(records / _RECORDS_AT_ONCE))
+    costs = np.maximum(k, len(chunks[0]))
     for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
         yield [(rows, columns) for columns in chunks]
 
 
-def _listed_cells(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[list[Block]]:
+def _listed_cells(wishes: pa.Array, k: np.ndarray, cells: np.ndarray) -> Iterator[list[Block]]:
     """Portions of bounded size in which each cell meets the queries that list it."""
-    cells = np.asarray(records["cell"])
     by_cell = np.argsort(cells, kind="stable")
     starts, sizes = runs(cells[by_cell])
     members = np.split(by_cell, starts[1:])
 
-    listed = pc.index_in(pc.list_flatten(queries["cells"]), pa.array(cells[by_cell[starts]]))
-    visitor = np.asarray(pc.list_parent_indices(queries["cells"]).filter(listed.is_valid()))
+    listed = pc.index_in(pc.list_flatten(wishes), pa.array(cells[by_cell[starts]]))
+    visitor = np.asarray(pc.list_parent_indices(wishes).filter(listed.is_valid()))
     visited = np.asarray(listed.drop_null())
     # A portion holds one cell's pairs at a time, and the shortlists of all its visits.
-    shortlisted = np.minimum(sizes[visited], np.asarray(queries["k"])[visitor])
-    costs = np.bincount(visitor, shortlisted, len(queries)).astype(np.int64) + sizes.max()
+    shortlisted = np.minimum(sizes[visited], k[visitor])
+    costs = np.bincount(visitor, shortlisted, len(k)).astype(np.int64) + sizes.max()
     for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
         first, last = np.searchsorted(visitor, [rows[0], rows[-1] + 1])
         visits = first + np.argsort(visited[first:last], kind="stable")
@@ -132,16 +138,14 @@ def _listed_cells(queries: pa.RecordBatch, records: pa.RecordBatch) -> Iterator[
 
 
 def _lifetime_mask(
-    queries: pa.RecordBatch, records: pa.RecordBatch, vectors: np.ndarray, k: np.ndarray
+    moment: np.ndarray, k: np.ndarray, vectors: np.ndarray, start: np.ndarray, end: np.ndarray
 ) -> Mask:
     """Hides what is not live at a query's time, and a vector's live copies after its first k."""
-    moment = np.asarray(queries["as_of"])[:, None]
-    start, end = (np.asarray(records[name]) for name in LIFETIME)
     kinds = row_kinds(vectors)
     crowds = np.flatnonzero(np.bincount(kinds) > _FEW_COPIES)
 
     def hidden(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        mask = (moment[rows] < start[columns]) | (moment[rows] >= end[columns])
+        mask = (moment[rows, None] < start[columns]) | (moment[rows, None] >= end[columns])
         for crowd in crowds:
             copies = np.flatnonzero(kinds[columns] == crowd)
             place = np.cumsum(~mask[:, copies], axis=1, dtype=np.int32)

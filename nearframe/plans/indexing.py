@@ -1,7 +1,7 @@
 """Jobs that build, use and tune the approximate index.
 
 Approximate hits have true distances and always fill ``k``; only which records are compared is
-approximate. A job that finds an index in its ``out_dir`` reuses it.
+approximate. Jobs with the same ``out_dir`` share their index, centroids and tuned settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ def train_index_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Learn and save about ``sqrt(n)`` centroids per collection, with cell sizes and errors."""
     work = Workspace(spark, data_dir, out_dir)
     vectors = work.records().where(is_valid_vector("embedding", DIMENSION))
-    cells = work.publish("centroids", describe_cells(vectors, train_centroids(vectors, DIMENSION)))
+    centroids = train_centroids(vectors, DIMENSION, refine=True)
+    cells = work.publish("centroids", describe_cells(vectors, centroids))
     return cells.select("collection_name", "cell", "centroid", "records", "squared_error")
 
 
@@ -44,7 +45,7 @@ def build_ann_index(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def ann_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search through the index, at the breadth that the query or else its collection asks for."""
     work = Workspace(spark, data_dir, out_dir)
-    view = work.view(index=work.index(work.records()), settings=work.table("vector_collections"))
+    view = work.view(index=work.index(work.records()), settings=work.search_settings())
     queries = work.calls("vector_queries", "embedding", "k", "ef_search")
     hits = view.similarity_search(queries, metric="l2", columns=())
     return hits.select("query_id", "rank", *BY_ID, "distance", "score")
@@ -55,7 +56,7 @@ def ann_search_by_collection_metric(
 ) -> DataFrame:
     """Search through the index under each collection's own metric and default breadth."""
     work = Workspace(spark, data_dir, out_dir)
-    view = work.view(index=work.index(work.records()), settings=work.table("vector_collections"))
+    view = work.view(index=work.index(work.records()), settings=work.search_settings())
     queries = work.calls("vector_queries", "embedding", "k", "ef_search")
     hits = view.similarity_search(queries, columns=())
     return hits.select("query_id", "rank", *BY_ID, "metric", "distance", "score")
@@ -69,7 +70,7 @@ def ann_retrieve_documents(
     The breadth is the call's, else its profile's, else its collection's.
     """
     work = Workspace(spark, data_dir, out_dir)
-    index, settings = work.index(work.records()), work.table("vector_collections")
+    index, settings = work.index(work.records()), work.search_settings()
     return answer_logged_calls(work, work.view(model=work.model, index=index, settings=settings))
 
 
@@ -96,7 +97,7 @@ def ann_mmr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     )
     view = work.view(index=work.index(work.records()))
     found = view.find(diversity.as_candidate_search(queries), fetch=["embedding"], with_cosine=True)
-    selection = diversity.select_diverse(diversity.gather_candidates(found))
+    selection = diversity.select_diverse(found)
     return selection.select("query_id", "candidate_rank", "id", "distance", "pick_rank")
 
 

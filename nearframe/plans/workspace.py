@@ -80,10 +80,22 @@ class Workspace:
             store.import_records(self.records(), self.table("vector_collections"))
         return store
 
+    def search_settings(self) -> DataFrame:
+        """The collections' settings, as tuned by an earlier job of this run or else as given."""
+        return self.published("search_settings") or self.table("vector_collections")
+
     def index(self, records: DataFrame) -> CellIndex:
-        """This run's approximate index, built from ``records`` unless it is already there."""
+        """This run's approximate index, built from ``records`` unless it is already there.
+
+        A build uses the settings and centroids that earlier jobs of this run have saved.
+        """
         index = CellIndex(self.spark, (self.out / "index").path)
-        return index if index.exists else index.build(records, DIMENSION)
+        if index.exists:
+            return index
+        if tuned := self.published("search_settings"):
+            densities = tuned.select("collection_name", "cell_density")
+            records = records.join(densities, "collection_name", "left").fillna({"cell_density": 1})
+        return index.build(records, DIMENSION, trained=self.published("centroids"))
 
     def replay(self, name: str, time_column: str) -> DataFrame:
         """An input table as a stream."""
@@ -97,6 +109,10 @@ class Workspace:
         """Write a result table and return its rows as written."""
         return OutputTable(self.out / name).write(rows)
 
+    def published(self, name: str) -> DataFrame | None:
+        """The newest version of a result table, if this run has written it."""
+        return OutputTable(self.out / name).read_latest()
+
     def set_aside(self, name: str, rejected: DataFrame) -> None:
         """Write rows that cannot be processed, with their reason."""
         OutputTable(self.out / "rejected" / name).write(rejected)

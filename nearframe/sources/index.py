@@ -34,7 +34,7 @@ _VECTORS_PER_SHARD = 500_000
 _MIN_SHARDS = 8
 _MAX_SHARDS = 1 << 16
 # Records that pass a filter are often far from the query, where centroids are a poorer guide.
-_FILTERED_CAUTION = 2.0
+_FILTERED_CAUTION = 3.0
 # With four times the records, a collection should have twice the cells.
 _IS_OUTGROWN = "records > 4 * trained_on"
 
@@ -58,13 +58,24 @@ class CellIndex:
         """What the last build or update noted about the data that the index reflects."""
         return self._state["origin"] if self._state else None
 
-    def build(self, records: DataFrame, dimension: int, origin: dict | None = None) -> "CellIndex":
+    def build(
+        self,
+        records: DataFrame,
+        dimension: int,
+        origin: dict | None = None,
+        trained: DataFrame | None = None,
+    ) -> "CellIndex":
         """Index the records that have a valid vector, in place of whatever was indexed before.
 
-        An optional ``cell_density`` column scales the number of cells of a collection.
+        Collections that have centroids in ``trained`` keep them. For the others, an optional
+        ``cell_density`` column scales the number of cells.
         """
         vectors = records.where(is_valid_vector("embedding", dimension))
-        centroids = train_centroids(vectors, dimension)
+        if trained is None:
+            centroids = train_centroids(vectors, dimension)
+        else:
+            centroids = train_centroids(_untrained(vectors, trained), dimension)
+            centroids = materialize(centroids.union(trained.select(*centroids.columns)))
         state = {"dimension": dimension, "update": 0, "tables": {}}
         tally = Tally(centroids, shards=f"int(sum(cell_size) / {_VECTORS_PER_SHARD})")
         self._add_centroids(state, tally.frame)
@@ -109,7 +120,7 @@ class CellIndex:
             del state["tables"]["centroids"]
             self._write(state, "centroids", kept)
         added = materialize(effects.added.where(is_valid_vector("embedding", state["dimension"])))
-        untrained = added.join(kept.where("cell = 0"), "collection_name", "left_anti")
+        untrained = _untrained(added, kept)
         if not untrained.isEmpty():
             self._add_centroids(state, train_centroids(untrained, state["dimension"]))
         self._add_vectors(state, added, self._read(state, "centroids"))
@@ -236,5 +247,9 @@ class CellIndex:
         return reader.parquet(*paths).drop("part")
 
 
+def _untrained(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+    return vectors.join(centroids.where("cell = 0"), "collection_name", "left_anti")
+
+
 def _shard(state: dict) -> Column:
     return F.expr(f"int(pmod(xxhash64(collection_name, pack), {state['shards']}))")

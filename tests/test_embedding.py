@@ -45,6 +45,8 @@ def test_a_missing_batch_call_falls_back_with_a_warning(caplog):
 def test_other_model_errors_are_not_swallowed():
     with pytest.raises(ZeroDivisionError):
         encode_documents(with_batch_call(lambda texts: 1 / 0), ["a"])
+    with pytest.raises(AttributeError):
+        encode_documents(with_batch_call(lambda texts: texts.misspelled), ["a"])
 
 
 @pytest.mark.parametrize("answer", [[[1.0]], [[1.0], [1.0, 2.0]], [[1.0], [math.nan]]])

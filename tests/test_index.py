@@ -40,8 +40,8 @@ def index(corpus, tmp_path_factory):
     return CellIndex(session, path)
 
 
-def recall(found, queries, records):
-    exact = values(nearest(queries, records, DIMENSION), "query_id", "id")
+def recall(found, queries, records, dimension=DIMENSION):
+    exact = values(nearest(queries, records, dimension), "query_id", "id")
     hits = values(found, "query_id", "id")
     assert len(hits) == len(exact)
     return len(set(hits) & set(exact)) / len(exact)
@@ -55,6 +55,26 @@ def test_the_default_breadth_finds_most_neighbors_among_few_records(corpus, inde
     assert compared < 0.25 * 150 * SIZE
 
 
+def test_the_default_breadth_widens_on_vectors_without_clusters(spark, tmp_path):
+    axes = ", ".join(f"float(hash(id, {axis}) / 1e9)" for axis in range(48))
+    rows = spark.range(SIZE + 100).selectExpr(
+        "'notes' AS collection_name", "id", "id AS seq", f"array({axes}) AS embedding"
+    )
+    records = rows.where(f"id < {SIZE}").selectExpr("*", "'{}' AS metadata")
+    queries = rows.where(f"id >= {SIZE}").selectExpr(
+        "collection_name", "id AS query_id", "embedding", "8 AS k"
+    )
+    index = CellIndex(spark, str(tmp_path)).build(records, 48)
+    assert recall(index.search(queries), queries, records, 48) >= 0.9
+
+
+def test_an_index_can_be_built_on_saved_centroids(corpus, index, tmp_path):
+    second = CellIndex(index.spark, str(tmp_path))
+    second.build(corpus[1].where("seq < 100"), DIMENSION, trained=index.centroids())
+    expected = values(index.members().where("seq < 100"), "id", "cell")
+    assert values(second.members(), "id", "cell") == expected
+
+
 def test_full_breadth_is_exact(corpus, index):
     assert recall(index.search(corpus[0].selectExpr("*", "1000 AS ef_search")), *corpus) == 1
 
