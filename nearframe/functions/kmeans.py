@@ -16,7 +16,8 @@ _TRIAL_RECALL = 0.97
 def fit_centers(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` non-empty clusters: their means, and the cluster of every point.
 
-    The outcome depends only on the points and their order, so a retried task repeats it.
+    Clusters with close numbers tend to lie close together. The outcome depends only on the points
+    and their order, so a retried task repeats it.
     """
     # Centered and scaled, the points can be told apart in single precision, which is twice as fast.
     centered = points - points.mean(axis=0)
@@ -73,4 +74,14 @@ def _seed(points: np.ndarray, count: int) -> np.ndarray:
         best = outcomes.sum(axis=1).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
-    return np.unique(points[chosen], axis=0)
+    return _chained(np.unique(points[chosen], axis=0))
+
+
+def _chained(centers: np.ndarray) -> np.ndarray:
+    """The centers in the order of a walk that always goes to the nearest one not yet visited."""
+    gaps = row_dots(centers, centers) - 2 * centers @ centers.T
+    walk = [0]
+    while len(walk) < len(centers):
+        gaps[:, walk[-1]] = np.inf
+        walk.append(gaps[walk[-1]].argmin())
+    return centers[walk]

@@ -18,16 +18,19 @@ MATCH_ALL = "[]"
 
 # The pieces of a JSON text: a string, a number, or what lies between them.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
-# Spark prints numbers that were written with an exponent as 300.0 or 3.0E-5, all others plainly.
+# Numbers with an exponent or very many digits are read as doubles, which print as 300.0 or 3.0E-5.
+_MAY_HOLD_DOUBLE = r"\d(?:[eE]|[\d.]{30})"
 _DOUBLE = r"-?\d+\.(?:\d+E-?\d+|0\b)"
 
 
 def _fields(column: str) -> str:
     """SQL for the top-level fields as a map of variants; null unless strictly an object."""
     # The parser ignores whatever follows the first value. Trailing text cannot continue both a
-    # list and an object, so reading the text inside each of the two exposes it.
+    # list and an object, so reading the text inside each of the two exposes it. There can be none
+    # if the first closing brace ends the text.
     return f"""IF(
-        json_array_length(concat('[', {column}, ']')) = 1,
+        instr({column}, '}}') = length({column})
+            OR json_array_length(concat('[', {column}, ']')) = 1,
         try_variant_get(
             try_parse_json(concat('{{"v":', {column}, '}}')), '$.v', 'map<string, variant>'),
         NULL)"""
@@ -46,7 +49,8 @@ def _plain_numbers(text: str) -> str:
 
 def _terms(column: str) -> str:
     printed = f"transform_values({_fields(column)}, (name, field) -> to_json(field))"
-    return f"transform_values({printed}, (name, json) -> {_plain_numbers('json')})"
+    respelled = f"transform_values({printed}, (name, json) -> {_plain_numbers('json')})"
+    return f"IF({column} RLIKE r'{_MAY_HOLD_DOUBLE}', {respelled}, {printed})"
 
 
 def is_json_object(column: str) -> Column:

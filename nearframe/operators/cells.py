@@ -45,9 +45,9 @@ def train_centroids(
     one more pass moves the centroids of large groups to the means of all their vectors.
 
     Returns:
-        ``cell`` (from 0 without gaps) and ``centroid``; ``pack``, which bundles cells into about a
-        tile of vectors; the planned number of ``cells`` and ``cell_size``; and ``reach``, the
-        number of cells that the close neighbors of a vector around here were found to lie in.
+        ``cell`` (from 0 without gaps) and ``centroid``; ``pack``, which bundles nearby cells into
+        about a tile of vectors; the planned number of ``cells`` and ``cell_size``; and ``reach``,
+        the number of cells that the close neighbors of a vector around here were found to lie in.
     """
     tile = size_setting(vectors.sparkSession, "tileRecords")
     density = "first(cell_density)" if "cell_density" in vectors.columns else "1"

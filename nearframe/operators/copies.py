@@ -29,8 +29,9 @@ def without_surplus_copies(
         return records, workload
 
     alike = [name for name in ("embedding", *LIFETIME) if name in records.columns]
-    crowd = [*workload.keys, "fingerprint"]
-    marked = records.withColumn("fingerprint", F.xxhash64(*alike))
+    # 128 bits stand in for a vector, which would be far slower to group and sort by.
+    fingerprint = {f"hash_{half}": F.xxhash64(F.lit(half), *alike) for half in range(2)}
+    crowd, marked = [*workload.keys, *fingerprint], records.withColumns(fingerprint)
     enough = max(workload.largest_k, size_setting(records.sparkSession, "tileRecords") // 2)
     crowds, size = weigh(marked.groupBy(*crowd).count().where(f"count > {enough}"))
     if not size:
@@ -38,7 +39,7 @@ def without_surplus_copies(
 
     crowds = hint_by_size(crowds, size)
     copies = marked.join(crowds, crowd, "left_semi").withColumn("k", F.lit(workload.largest_k))
-    firsts = first_k(copies, [*crowd, *alike], ["seq"], largest_k=workload.largest_k)
+    firsts = first_k(copies, crowd, ["seq"], workload.largest_k)
     others = marked.join(crowds, crowd, "left_anti")
     thinned = materialize(firsts.select(*records.columns).union(others.select(*records.columns)))
     return thinned, measure(queries, thinned, workload.keys)

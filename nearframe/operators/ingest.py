@@ -16,6 +16,7 @@ from nearframe.operators.embedding import Model, embed_documents
 from nearframe.operators.screening import Screened, screen
 from nearframe.operators.sizing import broadcast_if_small, spread
 from nearframe.operators.skew import newest
+from nearframe.session import materialize
 
 BY_SOURCE = ["collection_name", "source"]
 
@@ -43,16 +44,19 @@ def screen_documents(
 ) -> Screened:
     """Reject documents without text or with metadata that is not a JSON object.
 
-    Only ``doc_no`` and ``page_content`` are required; a missing text column counts as null.
+    Only ``doc_no`` and ``page_content`` are required; other text columns count as null if absent.
+    ``need_source`` also rejects the documents whose ``source`` column is null.
     """
     absent = {"collection_name", "id", "caller_id", "metadata"}.difference(documents.columns)
     documents = documents.selectExpr("*", *(f"string(NULL) AS {name}" for name in sorted(absent)))
-    broken = F.isnotnull("metadata") & ~is_json_object("metadata")
+    # Metadata that has yielded a source need not be parsed again.
+    unchecked = "metadata IS NOT NULL" + (" AND source IS NULL" if need_source else "")
+    broken = F.expr(unchecked) & ~is_json_object("metadata")
     reason = F.when(F.isnull("page_content"), "missing_text").when(broken, "bad_metadata")
     if need_id:
         reason = reason.when(F.expr("id IS NULL AND caller_id IS NULL"), "missing_id")
     if need_source:
-        reason = reason.when(F.isnull(source_file()), "missing_source")
+        reason = reason.when(F.isnull("source"), "missing_source")
     return screen(documents.withColumn("collection_name", F.expr(_COLLECTION)), reason, "doc_no")
 
 
@@ -168,9 +172,8 @@ def sync_with_stored(entries: DataFrame, stored: DataFrame, model: Model) -> Dat
     )
 
 
-def newest_chunks(documents: DataFrame) -> DataFrame:
+def newest_chunks(chunks: DataFrame) -> DataFrame:
     """Of every ``source`` file, the accepted documents of the last call that sent it."""
-    chunks = documents.withColumn("source", source_file())
     last_calls = chunks.groupBy(*BY_SOURCE).agg(F.expr("max(call_no) AS call_no"))
     return chunks.join(broadcast_if_small(last_calls), [*BY_SOURCE, "call_no"], "left_semi")
 
@@ -178,7 +181,7 @@ def newest_chunks(documents: DataFrame) -> DataFrame:
 def outdated_chunks(stored: DataFrame, chunks: DataFrame) -> DataFrame:
     """The ``collection_name, id`` of stored records whose source file is among ``chunks``."""
     resent = broadcast_if_small(chunks.select(*BY_SOURCE).distinct())
-    sourced = spread(stored).select(*BY_ID, source_file().alias("source"))
+    sourced = materialize(spread(stored).select(*BY_ID, source_file().alias("source")))
     return sourced.join(resent, BY_SOURCE, "left_semi").select(*BY_ID)
 
 

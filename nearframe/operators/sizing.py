@@ -15,12 +15,17 @@ _SMALL_INPUT_BYTES = 256 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``: good for parallelism, never for a bound."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores, ahead of work that is costly per row.
 
     A few Parquet row groups keep only a few tasks busy. A large input stays where it lies.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 2 and size <= _SMALL_INPUT_BYTES else rows
 

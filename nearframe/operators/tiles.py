@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.operators.sizing import ROW_BYTES, hint_by_size, spread
+from nearframe.operators.sizing import ROW_BYTES, hint_by_size
 from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_TASKS = 100_000
-# A side is broadcast only if the other is this many times larger than both it and a tile.
-_LOPSIDED = 4
+# A side is broadcast only if the other fills this many tiles, and so is read by many tasks.
+_LOPSIDED = 32
 _IS_OVERSIZED = "query_blocks > 1 OR record_blocks > 1"
 _IS_HEAVY = "record_blocks > 4 AND query_blocks > 4 AND queries > 2 * sqrt(records)"
 
@@ -197,7 +197,7 @@ def _streamed(
             if key in partners:
                 yield from function(piece, partners[key])
 
-    return spread(large).sortWithinPartitions(*keys).mapInArrow(each_batch, schema)
+    return large.sortWithinPartitions(*keys).mapInArrow(each_batch, schema)
 
 
 def _pieces(

@@ -46,16 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a Spark setting a value for the length of a block, unless the user has set it."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those Spark settings that the user has not set."""
+    free = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in free:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in free:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

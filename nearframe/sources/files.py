@@ -9,10 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearframe.operators.sizing import estimated_bytes
 from nearframe.session import unless_configured
 
-_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_FOLDERS_LISTED_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_FILE_BYTES = (4 << 20, 128 << 20)
+_FOLDERS_LISTED_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 
 def unique_name() -> str:
@@ -80,14 +81,20 @@ class Location:
 
 def write_folders(rows: DataFrame, root: Location, by: Sequence[str]) -> None:
     """Add Parquet files under ``root``, in one level of folders per column of ``by``."""
-    # A small write is bound by opening files, not by bytes, so it is kept spread over the cores.
-    with unless_configured(rows.sparkSession, _SMALLEST_PARTITION, "4k"):
+    # A large write makes large files. A small one is bound by opening files, and uses all cores.
+    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    file_bytes = min(max(share, _FILE_BYTES[0]), _FILE_BYTES[1])
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    with unless_configured(rows.sparkSession, sizes):
         rows.write.mode("append").partitionBy(*by).parquet(root.path)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The Parquet files in the given folders, whose names add no columns."""
-    with unless_configured(spark, _FOLDERS_LISTED_WITHOUT_JOB, "256"):
+    with unless_configured(spark, _FOLDERS_LISTED_WITHOUT_A_JOB):
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 

@@ -17,6 +17,7 @@ from nearframe.operators.sizing import (
     collect_per_collection,
     collection_names,
     in_collections,
+    spread,
 )
 from nearframe.operators.skew import newest
 from nearframe.session import materialize
@@ -181,8 +182,9 @@ class VectorStore:
     def replace_sources(self, documents: DataFrame, *, load: str | None = None) -> None:
         """Replace the records of every resent ``source`` file by its new chunks, in one commit."""
         started = self.files.begin_load(load)
-        screened = ingest.screen_documents(documents, need_source=True)
-        chunks = materialize(ingest.newest_chunks(self._quarantine("documents", screened)))
+        sourced = materialize(spread(documents).withColumn("source", ingest.source_file()))
+        screened = ingest.screen_documents(sourced, need_source=True)
+        chunks = ingest.newest_chunks(self._quarantine("documents", screened))
         added = ingest.embed_newest(ingest.document_entries(chunks, started), self.embedder)
         outdated = ingest.outdated_chunks(self.files.records(), chunks).withColumns(
             {"op": F.lit("delete"), "seq": started.seq(_BEFORE_ALL_ROWS)}

@@ -72,7 +72,7 @@ def test_every_plan_finds_the_exact_neighbors_under_every_metric(spark, plan):
     assert search(queries.drop("as_of"), records) == expected_hits(*rows)
 
 
-@pytest.mark.parametrize(("side", "sizes"), [("query", (200, 8)), ("record", (8, 200))])
+@pytest.mark.parametrize(("side", "sizes"), [("query", (400, 8)), ("record", (8, 400))])
 def test_a_side_that_fits_one_tile_is_broadcast(spark, side, sizes):
     rows = make_rows(*sizes)
     queries, records = frames(spark, *rows, tileRecords=30, tileQueries=30)
