@@ -17,7 +17,7 @@ from nearframe.sources.tables import local_table
 # the optimum.
 _GRADIENT_TOLERANCE = 1e-4
 _STEP_TOLERANCE = 1e-7
-_MAX_PASSES = 200
+_MAX_PASSES = 500
 
 _FIT_SCHEMA = """collection_name string, examples bigint, positives bigint,
     intercept double, slope double, loss double"""

@@ -50,7 +50,13 @@ def matches(
     """
     filters, size = weigh(filters)
     shapes = _shapes(filters, scope)
-    shapes = F.broadcast(shapes) if fits_broadcast(filters, size) else broadcast_if_small(shapes)
+    if not fits_broadcast(filters, size):
+        shapes = broadcast_if_small(shapes)
+    else:
+        shapes = F.broadcast(shapes)
+        if scope:
+            # Metadata that no filter applies to is not even parsed.
+            records = records.join(F.broadcast(filters), list(scope), "left_semi")
     signed = _signatures(records, shapes, scope, carry)
     return signed.join(hint_by_size(filters, size), [*scope, "signature"])
 

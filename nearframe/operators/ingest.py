@@ -45,10 +45,13 @@ def screen_documents(
     """Reject documents without text or with metadata that is not a JSON object.
 
     Only ``doc_no`` and ``page_content`` are required; other text columns count as null if absent.
+    Metadata may also be a struct, map or variant, and is then saved as its JSON text.
     ``need_source`` also rejects the documents whose ``source`` column is null.
     """
     absent = {"collection_name", "id", "caller_id", "metadata"}.difference(documents.columns)
     documents = documents.selectExpr("*", *(f"string(NULL) AS {name}" for name in sorted(absent)))
+    if dict(documents.dtypes)["metadata"] != "string":
+        documents = documents.withColumn("metadata", F.to_json("metadata"))
     # Metadata that has yielded a source need not be parsed again.
     unchecked = "metadata IS NOT NULL" + (" AND source IS NULL" if need_source else "")
     broken = F.expr(unchecked) & ~is_json_object("metadata")

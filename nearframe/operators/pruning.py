@@ -60,11 +60,15 @@ def pruned_scan(
     members = members.selectExpr(
         "*", f"int(cell * {_RINGS_PER_CELL} + floor(angle / {_RING_RADIANS})) AS ring"
     )
-    rings = _rings(members, centroids, keys)
+    pack_size = max(1, size_setting(members.sparkSession, "tileRecords") * 3 // 4)
+    rings = _rings(members, centroids, keys, pack_size)
     packed = members.selectExpr(*vectors.columns, "ring AS cell").join(
         broadcast_if_small(rings.select(*keys, "cell", "pack")), [*keys, "cell"]
     )
     probes = route(queries, rings, keys, _reachable_rings)
+    if (probes.selectExpr("avg(compared)").first()[0] or 0) > pack_size / 2:
+        # The bounds exclude little here, and one large product is faster than many small ones.
+        probes = probes.drop("cells")
     return scan_probes(probes, packed, keys, record_columns, with_cosine=with_cosine, ranked=ranked)
 
 
@@ -84,12 +88,13 @@ def _with_radius(
     return queries.join(radii, query, "left").fillna({"radius": float("inf")})
 
 
-def _rings(members: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _rings(
+    members: DataFrame, centroids: DataFrame, keys: Sequence[str], pack_size: int
+) -> DataFrame:
     """One row per ring, numbered as a ``cell``, with its extent and its ``pack``.
 
     Rings of like angle share packs, so the outer rings that most queries visit fill only a few.
     """
-    pack_size = max(1, size_setting(members.sparkSession, "tileRecords") * 3 // 4)
     order = f"PARTITION BY {', '.join(keys)} ORDER BY ring % {_RINGS_PER_CELL}, ring"
     return materialize(
         members.groupBy(*keys, "cell", "ring")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.operators.sizing import ROW_BYTES, hint_by_size
+from nearframe.operators.sizing import ROW_BYTES, broadcast_if_small, hint_by_size
 from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
@@ -43,6 +43,7 @@ class Workload:
             it costs less than comparing all its pairs.
         broadcast_side: ``query`` or ``record`` if that side is broadcast.
         queries, records: The rows of each side.
+        idle_records: The records in groups without queries.
         query_blocks, record_blocks: The most blocks that any one group needs on each side.
         record_tiles: The blocks of records over all groups.
         extra_tiles: The tiles beyond one per group.
@@ -56,6 +57,7 @@ class Workload:
     broadcast_side: str | None
     queries: int
     records: int
+    idle_records: int
     query_blocks: int
     record_blocks: int
     record_tiles: int
@@ -96,6 +98,7 @@ def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Work
         groups,
         queries="sum(queries)",
         records="sum(records)",
+        idle_records="sum(IF(queries = 0, records, 0))",
         query_blocks="max(query_blocks)",
         record_blocks="max(record_blocks)",
         record_tiles="sum(record_blocks)",
@@ -133,6 +136,11 @@ def map_tiles(
     keys = list(workload.keys)
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     queries, records = queries.where(has_keys), records.where(has_keys)
+    tile_records = size_setting(records.sparkSession, "tileRecords")
+    if workload.idle_records > max(workload.records // 4, tile_records):
+        asked = broadcast_if_small(queries.select(*keys).distinct())
+        records = records.join(asked, keys, "left_semi")
+
     if workload.broadcast_side == "record":
         return _streamed(queries, records, keys, function, schema)
     if workload.broadcast_side == "query":

@@ -2,6 +2,9 @@
 
 Every job is a function ``job(spark, data_dir, out_dir=None)`` that returns a DataFrame. What it
 saves (stores, indexes, results, quarantines, checkpoints) goes under ``out_dir``, by default a new
-folder inside ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain SQL
-for DuckDB, which the tests compare the jobs with.
+folder inside ``spark.checkpoint.dir``. Texts are embedded with the word vectors of the
+``token_vectors`` table, unless a job is given a ``model``.
+
+The ``*_sql`` modules state the same results in plain SQL for DuckDB, which the tests compare the
+jobs with.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nearframe.functions.loads import IMPORT_LOAD
 from nearframe.operators.changes import BY_ID
+from nearframe.operators.embedding import Model
 from nearframe.operators.ingest import given_id, source_file
 from nearframe.operators.inspection import count_per_collection
 from nearframe.operators.migration import screen_records
@@ -17,28 +18,30 @@ _CONTENT = ["collection_name", "given_id", "id", "page_content", "embedding", "m
 _ORIGIN = [f"IF(seq.load = {IMPORT_LOAD}, 'stored', 'added') AS origin", "seq.no AS seq_no"]
 
 
-def build_from_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_from_texts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
+) -> DataFrame:
     """Create collections from batches of texts, and return their records as saved.
 
     A batch whose lists do not pair up is quarantined whole, before anything is embedded. Of several
     texts with one id the last is kept, and texts without an id get a fresh one.
     """
     work = Workspace(spark, data_dir, out_dir)
-    store = work.new_store(work.model)
+    store = work.new_store(model or work.model)
     store.add_texts(work.table("text_batches"), load="text_batches")
     saved = store.records().withColumn("given_id", given_id())
     return saved.selectExpr("seq.no AS batch_no", "seq.pos AS pos", *_CONTENT)
 
 
 def build_from_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Create collections from documents, and return their records as saved.
 
     In a call where any document has an id of its own, the caller's ids are ignored.
     """
     work = Workspace(spark, data_dir, out_dir)
-    store = work.new_store(work.model)
+    store = work.new_store(model or work.model)
     store.add_documents(work.table("incoming_documents"), own_ids_first=True, load="documents")
     saved = store.records().withColumn("given_id", given_id())
     return saved.selectExpr("seq.no AS doc_no", *_CONTENT)

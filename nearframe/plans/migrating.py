@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nearframe.operators import embedding
 from nearframe.operators.changes import BY_ID
+from nearframe.operators.embedding import Model
 from nearframe.operators.migration import filtered_subsets, merge_by_id, reembed, screen_records
 from nearframe.operators.sizing import spread
 from nearframe.operators.skew import with_position
@@ -15,20 +16,27 @@ from nearframe.sources.tables import DIMENSION
 MERGED_COLLECTION = "MergedCollection"
 
 
-def embed_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def embed_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
+) -> DataFrame:
     """Write the vector of every incoming document; a document without text gets none."""
     work = Workspace(spark, data_dir, out_dir)
     documents = spread(work.calls("incoming_documents", "page_content"))
-    vectors = embedding.embed_documents(documents, work.model)
+    vectors = embedding.embed_documents(documents, model or work.model)
     return work.publish("document_vectors", vectors.select("doc_no", "embedding"))
 
 
-def embed_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one vector per different query text, with the number of queries that asked it."""
+def embed_queries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Write one vector per different query text, with the number of queries that asked it.
+
+    Only the query encoder of ``model`` is called, so it need not be the model of the corpus.
+    """
     work = Workspace(spark, data_dir, out_dir)
     asked = work.calls("text_queries", "query_text").where("query_text IS NOT NULL")
     texts = asked.groupBy("query_text").agg(F.expr("count(*) AS queries"))
-    return work.publish("query_vectors", embedding.embed_queries(texts, work.model))
+    return work.publish("query_vectors", embedding.embed_queries(texts, model or work.model))
 
 
 def reembed_collections(

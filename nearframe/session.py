@@ -13,7 +13,7 @@ SIZE_DEFAULTS = {
     "tileRecords": 32_768,
     "tileQueries": 8_192,
     "broadcastBytes": 32 << 20,
-    "pruneAbovePairs": 100_000_000_000,
+    "pruneAbovePairs": 500_000_000_000,
 }
 
 RECOMMENDED_CONF = {
@@ -58,6 +58,11 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="nearframe-")
     if in_use is None:

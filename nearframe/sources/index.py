@@ -155,11 +155,13 @@ class CellIndex:
         """The indexed vectors with their ``cell`` and their ``offset`` from its centroid."""
         return self._members(self._state)
 
-    def read_cells(self, cells: DataFrame) -> DataFrame:
-        """The members of the given ``collection_name, cell`` rows; other shards stay unread."""
-        cell = ["collection_name", "cell"]
-        chosen = materialize(self.centroids().join(cells, cell, "left_semi").select(*cell, "pack"))
-        return self._members_near(chosen).join(chosen, cell, "left_semi")
+    def read_cells(self, name: str, cells: Sequence[int]) -> DataFrame:
+        """The members of some cells of one collection.
+
+        Other shards stay unread, and within a shard the sort order lets the scan skip other cells.
+        """
+        chosen = in_collections([name]) & F.col("cell").isin(list(cells))
+        return self._members_near(self.centroids().where(chosen)).where(chosen)
 
     def search(
         self,

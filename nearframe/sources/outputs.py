@@ -36,9 +36,9 @@ class OutputTable:
             draft.publish_as(self._batch(batch))
         return self.folder.spark.read.schema(rows.schema).parquet(self._batch(batch).path)
 
-    def read_all(self) -> DataFrame:
-        """The rows of all batches, with the number of their ``batch``."""
-        return self.folder.spark.read.parquet(self.folder.path)
+    def read_all(self) -> DataFrame | None:
+        """The rows of all batches, with the number of their ``batch``; None before the first."""
+        return self.folder.spark.read.parquet(self.folder.path) if self.batches() else None
 
     def read_latest(self) -> DataFrame | None:
         """The rows of the newest batch; None before the first."""

@@ -13,11 +13,12 @@ from nearframe.operators.embedding import Model, model_dimension
 from nearframe.operators.options import checked_metric
 from nearframe.operators.screening import Screened
 from nearframe.operators.sizing import (
-    broadcast_if_small,
     collect_per_collection,
     collection_names,
+    hint_by_size,
     in_collections,
     spread,
+    weigh,
 )
 from nearframe.operators.skew import newest
 from nearframe.session import materialize
@@ -143,8 +144,15 @@ class VectorStore:
         self.files.link(path, _collected(settings))
 
     def add_texts(self, batches: DataFrame, *, load: str | None = None) -> Addition:
-        """Embed and upsert calls that carry parallel lists of texts, ids and metadata."""
+        """Embed and upsert calls that carry parallel lists of texts, ids and metadata.
+
+        Without any text, nothing is written.
+        """
         started = self.files.begin_load(load)
+        batches = batches.where("array_size(texts) > 0")
+        if batches.isEmpty():
+            nothing = self.records([])
+            return Addition(entries=nothing, existing=nothing, saved=nothing)
         accepted = self._quarantine("text_batches", ingest.screen_text_batches(batches))
         return self._add(ingest.text_entries(accepted, started), started)
 
@@ -225,21 +233,22 @@ class VectorStore:
         """
         started = self.files.begin_load(load)
         requests = materialize(deletes.with_status(requests.dropDuplicates(["request_no"])))
-        usable = F.col("status").isin(*deletes.ACCEPTED)
-        refused = requests.where(~usable).withColumnRenamed("status", "reason")
-        self.rejected("delete_requests").write(refused)
-
         statuses = F.expr("collect_set(status) AS statuses")
         asked = collect_per_collection(requests.groupBy("collection_name").agg(statuses))
-        cleared = [row.collection_name for row in asked if "all" in row.statuses]
-        existing = self.files.records(row.collection_name for row in asked)
         occurring = {status for row in asked for status in row.statuses}
-        removed = broadcast_if_small(deletes.removals(existing, requests, occurring))
+        if occurring.difference(deletes.ACCEPTED):
+            refused = requests.where(f"status NOT IN {deletes.ACCEPTED}")
+            self.rejected("delete_requests").write(refused.withColumnRenamed("status", "reason"))
 
+        existing = self.files.records(row.collection_name for row in asked)
+        removed, size = weigh(deletes.removals(existing, requests, occurring))
+        cleared = [row.collection_name for row in asked if "all" in row.statuses]
         singly = removed.where(~in_collections(cleared))
-        if rewrite:
-            shrunk = collection_names(singly)
-            survivors = self.files.records(shrunk).join(removed, BY_ID, "left_anti")
+        if not size:
+            self.files.clear(cleared)
+        elif rewrite:
+            shrunk, gone = collection_names(singly), hint_by_size(singly, size)
+            survivors = self.files.records(shrunk).join(gone, BY_ID, "left_anti")
             self.files.save(survivors, clearing=[*shrunk, *cleared])
         else:
             marks = singly.withColumns({"op": F.lit("delete"), "seq": started.seq("request_no")})

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from nearframe.session import is_single_machine, unless_configured
 from nearframe.sources.files import Location, unique_name
 from nearframe.sources.outputs import OutputTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _ROWS_PER_FILE = 500_000
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -69,7 +76,8 @@ class StreamRun:
         """``start`` for a stream with state, whose batches are first saved as ``received``.
 
         The state is then updated exactly once however often ``handle`` reads the batch, and the
-        handler's jobs get adaptive execution, which Spark turns off inside stateful streams.
+        handler's jobs get adaptive execution, which Spark turns off inside stateful streams. On a
+        cluster the state is kept in RocksDB, where it may outgrow the executors' memory.
         """
         received = self.output("received")
 
@@ -78,7 +86,9 @@ class StreamRun:
                 rows.write.format("noop").mode("append").save()
             handle(received.write(rows, batch), batch)
 
-        return self.start(stream, log_and_handle)
+        spark = stream.sparkSession
+        with unless_configured(spark, {} if is_single_machine(spark) else _STATE_ON_DISK):
+            return self.start(stream, log_and_handle)
 
 
 def _data_files(folder: Location) -> list[str]:

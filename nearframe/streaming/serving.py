@@ -1,7 +1,7 @@
 """Streams that answer queries, writing the run's ``answers`` and ``rejected_queries``.
 
 A redelivery may come at any time and no query may be dropped for lateness, so the ids seen are
-kept in stream state without a watermark. For long runs, use Spark's RocksDB state store.
+kept in stream state on disk, without a watermark.
 """
 
 from pyspark.sql import DataFrame

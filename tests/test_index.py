@@ -1,5 +1,7 @@
 """The approximate index on collections large enough for it to skip most records."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -87,11 +89,12 @@ def test_filters_of_any_selectivity_fill_k(corpus, index, key, every):
 
 
 def test_reading_one_cell_is_confined_to_its_shard(index, capsys):
-    chosen = index.read_cells(index.centroids().where("cell = 3"))
+    chosen = index.read_cells("notes", [3])
     assert values(chosen, "id") == values(index.members().where("cell = 3"), "id") != []
     chosen.explain("formatted")
-    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
-    assert filters and all("shard" in line for line in filters)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*shard", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(cell,3\)", plan)
 
 
 def test_tuned_settings_are_saved_and_hold_on_other_queries(corpus, tmp_path):

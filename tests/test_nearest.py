@@ -100,6 +100,13 @@ def test_pruned_threshold_search_returns_every_record_that_reaches_it(spark):
     assert values(found, "query_id", "id") == sorted(expected)
 
 
+def test_pruned_search_stays_exact_where_its_bounds_exclude_nothing(spark):
+    queries, records = make_rows(300, 50, ["l2"])
+    rows = [{**query, "k": 250} for query in queries], records
+    queries, records = frames(spark, *rows, **PLANS["pruned"])
+    assert search(queries.drop("as_of"), records) == expected_hits(*rows)
+
+
 def test_a_crowd_of_copies_shrinks_to_the_largest_k_before_it_is_replicated(spark):
     queries, records = frames(spark, *make_rows(300, 50, ["l2"]), tileRecords=40, tileQueries=8)
     records = records.drop("valid_from", "valid_until")

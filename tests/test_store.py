@@ -81,11 +81,18 @@ def test_retried_tasks_save_the_ids_that_the_caller_is_told(spark, store):
     assert notes(store)[2:] == list(zip(told, "xyx"))
 
 
-def test_calls_that_ask_for_nothing_commit_nothing(spark, store):
-    version = store.files.version
-    store.add_texts(calls(spark, "text_batches", {"texts": []}, {"texts": None}))
+def test_calls_that_ask_for_nothing_write_nothing(spark, store, tmp_path):
+    files = files_under(tmp_path)
+    added = store.add_texts(calls(spark, "text_batches", {"texts": []}, {"texts": None}))
     store.delete(calls(spark, "delete_requests", {"ids": []}, {"ids": ["z"]}), rewrite=True)
-    assert store.reopen().files.version == version
+    assert added.receipts().isEmpty()
+    assert files_under(tmp_path) == files
+
+
+def test_documents_may_come_with_few_columns_and_typed_metadata(spark, store):
+    typed = "named_struct('page', 3, 'tags', array('x')) AS metadata"
+    store.add_documents(spark.range(1).selectExpr("id AS doc_no", "'text' AS page_content", typed))
+    assert values(store.records(["DefaultCollection"]), "metadata") == ['{"page":3,"tags":["x"]}']
 
 
 @pytest.mark.parametrize("rewrite", [False, True])

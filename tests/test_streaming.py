@@ -1,13 +1,14 @@
 """Streams resume after a stop, and late, repeated or replayed rows change nothing."""
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearframe import Collection, Retriever, VectorStore
 from nearframe.sources.tables import SCHEMAS
-from nearframe.streaming import ingest, monitoring, serving
+from nearframe.streaming import ingest, monitoring, runner, serving
 from nearframe.streaming.runner import StreamRun, read_feed
 from tests.models import LengthModel
 from tests.support import calls, values
@@ -75,7 +76,8 @@ def test_late_changes_take_their_place_in_the_feed(store, deliver):
     assert values(store.records(), "id") == ["after", "four"]
 
 
-def test_every_query_vector_is_answered_once(store, deliver):
+def test_every_query_vector_is_answered_once_with_state_on_disk(store, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "is_single_machine", lambda spark: False)
     near_one, near_four = ({"query_id": n, "embedding": [1, n], "k": 1} for n in (1, 4))
     run = deliver(
         "vector_queries",
@@ -85,6 +87,7 @@ def test_every_query_vector_is_answered_once(store, deliver):
     )
     assert values(run.output("answers").read_all(), "query_id", "id") == [(1, "one"), (4, "four")]
     assert values(run.output("rejected_queries").read_all(), "reason") == ["vector_wrong_length"]
+    assert any(Path(run.folder.path).rglob("*.changelog"))
 
 
 def test_every_retriever_call_is_answered_once(store, deliver):
