@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearframe.functions.metadata import EMPTY_OBJECT, filter_signature, terms
+from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.sizing import (
     broadcast_if_small,
     fits_broadcast,
@@ -40,7 +41,7 @@ def matches(
     records: DataFrame,
     filters: DataFrame,
     carry: Sequence[str],
-    scope: Sequence[str] = ("collection_name",),
+    scope: Sequence[str] = BY_COLLECTION,
 ) -> DataFrame:
     """One row per filter and matching record, with the filter's columns and the ``carry`` ones.
 
@@ -48,17 +49,7 @@ def matches(
     that repeat a filter should be aggregated first. Metadata that is null or not a JSON object
     counts as empty.
     """
-    filters, size = weigh(filters)
-    shapes = _shapes(filters, scope)
-    if not fits_broadcast(filters, size):
-        shapes = broadcast_if_small(shapes)
-    else:
-        shapes = F.broadcast(shapes)
-        if scope:
-            # Metadata that no filter applies to is not even parsed.
-            records = records.join(F.broadcast(filters), list(scope), "left_semi")
-    signed = _signatures(records, shapes, scope, carry)
-    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
+    return _matches(records, *weigh(filters), carry, scope)
 
 
 def restrict_by_filter(
@@ -70,8 +61,12 @@ def restrict_by_filter(
     record, and one that is not a JSON object none.
     """
     queries = materialize(with_signature(queries.withColumn("metadata_filter", optional_filter())))
-    eligible = matches(records, queries.select(*BY_FILTER).distinct(), carry)
-    return queries, materialize(eligible)
+    filters, size = weigh(queries.select(*BY_FILTER).distinct())
+    if fits_broadcast(filters, size):
+        return queries, materialize(_matches(records, filters, size, carry, BY_COLLECTION))
+    # Matching now takes a shuffle, which the vectors are kept out of.
+    eligible = materialize(_matches(records, filters, size, ["seq"], BY_COLLECTION))
+    return queries, eligible.join(records.select(*BY_COLLECTION, *carry), [*BY_COLLECTION, "seq"])
 
 
 def first_matches(calls: DataFrame, records: DataFrame) -> DataFrame:
@@ -112,6 +107,22 @@ def match_counts(calls: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _matches(
+    records: DataFrame, filters: DataFrame, size: int, carry: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
+    """``matches`` for materialized filters of a measured ``size``."""
+    shapes = _shapes(filters, scope)
+    if fits_broadcast(filters, size):
+        shapes = F.broadcast(shapes)
+        if scope:
+            # Metadata that no filter applies to is not even parsed.
+            records = records.join(F.broadcast(filters), list(scope), "left_semi")
+    else:
+        shapes = broadcast_if_small(shapes)
+    signed = _signatures(records, shapes, scope, carry)
+    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
+
+
 def _shapes(filters: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The different key sets, each with the ``anchor`` that it is looked up under.
 

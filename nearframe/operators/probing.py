@@ -22,7 +22,6 @@ from nearframe.functions.distances import rough_factors
 from nearframe.operators.copies import without_surplus_copies
 from nearframe.operators.scan import merge_tiles, repeated_columns, scan_tiles
 from nearframe.operators.tiles import map_tiles, measure
-from nearframe.session import materialize
 
 # Given a batch of queries and a batch of cells, says which query visits which cell.
 Chooser = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
@@ -76,7 +75,7 @@ def route(
     cells = cells.withColumn("seq", F.col("cell"))
     schema = StructType([*queries.schema, *StructType.fromDDL(_PROBE_FIELDS)])
     workload = measure(queries, cells, keys)
-    return materialize(map_tiles(queries, cells, workload, partial(_route_tile, choose), schema))
+    return map_tiles(queries, cells, workload, partial(_route_tile, choose), schema)
 
 
 def scan_probes(
@@ -90,14 +89,15 @@ def scan_probes(
 ) -> DataFrame:
     """Each query's best hits among the ``members`` of the cells it visits, with true distances.
 
-    Crowded cells and popular packs are split into tiles like any other large group.
+    The ``probes`` are read twice and should be materialized. Crowded cells and popular packs are
+    split into tiles like any other large group.
     """
     probes = probes.drop("compared")
     workload = measure(probes, members, [*keys, "pack"])
     members, workload = without_surplus_copies(probes, members, workload)
     repeated = [name for name in repeated_columns(probes) if name != "pack"]
     hits = scan_tiles(probes, members, workload, repeated, record_columns, with_cosine=with_cosine)
-    return merge_tiles(hits, keys, workload.record_tiles, workload.largest_k) if ranked else hits
+    return merge_tiles(hits, keys, workload.record_blocks, workload.largest_k) if ranked else hits
 
 
 def _route_tile(

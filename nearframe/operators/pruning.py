@@ -21,7 +21,7 @@ from nearframe.operators.probing import route, scan_probes
 from nearframe.operators.scan import scan_tiles
 from nearframe.operators.sizing import broadcast_if_small
 from nearframe.operators.tiles import measure
-from nearframe.session import materialize, size_setting
+from nearframe.session import Tally, materialize, size_setting
 
 _CELL_DENSITY = 0.5
 _RING_RADIANS = 0.15
@@ -65,8 +65,9 @@ def pruned_scan(
     packed = members.selectExpr(*vectors.columns, "ring AS cell").join(
         broadcast_if_small(rings.select(*keys, "cell", "pack")), [*keys, "cell"]
     )
-    probes = route(queries, rings, keys, _reachable_rings)
-    if (probes.selectExpr("avg(compared)").first()[0] or 0) > pack_size / 2:
+    routed = Tally(route(queries, rings, keys, _reachable_rings), compared="avg(compared)")
+    probes = materialize(routed.frame)
+    if routed.totals()["compared"] > pack_size / 2:
         # The bounds exclude little here, and one large product is faster than many small ones.
         probes = probes.drop("cells")
     return scan_probes(probes, packed, keys, record_columns, with_cosine=with_cosine, ranked=ranked)

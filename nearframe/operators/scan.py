@@ -63,7 +63,7 @@ def repeated_columns(queries: DataFrame) -> list[str]:
 
 
 def merge_tiles(hits: DataFrame, keys: Sequence[str], tiles: int, largest_k: int) -> DataFrame:
-    """Reduce the hits that a query has in up to ``tiles`` tiles to its best ``k``, ranked anew."""
+    """Reduce the hits that a query has in about ``tiles`` tiles to its best ``k``, ranked anew."""
     query, order = [*keys, "query_id"], ["distance", "seq"]
     if tiles * largest_k > _HITS_PER_MERGE:
         return first_k(hits, query, order, largest_k)

@@ -45,7 +45,6 @@ class Workload:
         queries, records: The rows of each side.
         idle_records: The records in groups without queries.
         query_blocks, record_blocks: The most blocks that any one group needs on each side.
-        record_tiles: The blocks of records over all groups.
         extra_tiles: The tiles beyond one per group.
         heavy_pairs: The pairs in heavy groups.
         largest_k: The most hits that one query wants.
@@ -60,7 +59,6 @@ class Workload:
     idle_records: int
     query_blocks: int
     record_blocks: int
-    record_tiles: int
     extra_tiles: int
     heavy_pairs: float
     largest_k: int
@@ -101,7 +99,6 @@ def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Work
         idle_records="sum(IF(queries = 0, records, 0))",
         query_blocks="max(query_blocks)",
         record_blocks="max(record_blocks)",
-        record_tiles="sum(record_blocks)",
         extra_tiles="sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))",
         heavy_pairs="sum(IF(heavy, double(queries) * records, 0))",
         largest_k="max(largest_k)",

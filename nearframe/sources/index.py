@@ -161,7 +161,8 @@ class CellIndex:
         Other shards stay unread, and within a shard the sort order lets the scan skip other cells.
         """
         chosen = in_collections([name]) & F.col("cell").isin(list(cells))
-        return self._members_near(self.centroids().where(chosen)).where(chosen)
+        shards = self.centroids().where(chosen).selectExpr(_shard(self._state)).collect()
+        return self._members_in([shard for (shard,) in shards]).where(chosen)
 
     def search(
         self,
@@ -184,11 +185,15 @@ class CellIndex:
             keys = BY_FILTER
             queries, members = restrict_by_filter(queries, self.members(), columns)
             directory = cell_directory(members, self.centroids(), keys, _FILTERED_CAUTION)
-            probes = route(queries, materialize(directory), keys)
+            probes = materialize(route(queries, materialize(directory), keys))
         else:
             keys = BY_COLLECTION
-            probes = route(materialize(queries), self._read(self._state, "directory"), keys)
-            members = self._members_near(probes).select(*keys, *columns)
+            routed = Tally(
+                route(materialize(queries), self._read(self._state, "directory"), keys),
+                shards=f"collect_set({_shard(self._state)})",
+            )
+            probes = materialize(routed.frame)
+            members = self._members_in(routed.totals()["shards"] or []).select(*keys, *columns)
         return scan_probes(probes, members, keys, ["seq", "id"], with_cosine=with_cosine)
 
     def _trainings(self) -> DataFrame:
@@ -210,10 +215,9 @@ class CellIndex:
         alive = "ended_in IS NULL OR ended_in <= added_in"
         return members.join(removed, BY_ID, "left").where(alive).drop("ended_in")
 
-    def _members_near(self, packs: DataFrame) -> DataFrame:
-        """The members of the shards that hold the given packs."""
-        shards = packs.select(_shard(self._state)).distinct().collect()
-        return self.members().where(f"shard IN ({', '.join(str(s) for (s,) in shards) or -1})")
+    def _members_in(self, shards: Sequence[int]) -> DataFrame:
+        listed = ", ".join(map(str, shards))
+        return self.members().where(f"shard IN ({listed})" if listed else "false")
 
     def _add_centroids(self, state: dict, centroids: DataFrame) -> None:
         self._write(state, "centroids", centroids.withColumn("trained_in", F.lit(state["update"])))
@@ -222,7 +226,7 @@ class CellIndex:
         placed = (
             assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids)
             .withColumnRenamed("distance", "offset")
-            .withColumns({"added_in": F.lit(state["update"]), "shard": _shard(state)})
+            .withColumns({"added_in": F.lit(state["update"]), "shard": F.expr(_shard(state))})
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard", "collection_name", "cell")
         )
@@ -253,5 +257,6 @@ def _untrained(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     return vectors.join(centroids.where("cell = 0"), "collection_name", "left_anti")
 
 
-def _shard(state: dict) -> Column:
-    return F.expr(f"int(pmod(xxhash64(collection_name, pack), {state['shards']}))")
+def _shard(state: dict) -> str:
+    """SQL for the shard that holds a row's pack."""
+    return f"int(pmod(xxhash64(collection_name, pack), {state['shards']}))"
