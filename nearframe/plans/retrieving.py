@@ -72,8 +72,8 @@ def retriever_from_texts(
     Queries in which the model knows no word are skipped, since all texts are equally far from them.
     """
     work = Workspace(spark, data_dir, out_dir)
-    path = (work.out / "store").path
-    retriever = Retriever(model=work.model, path=path, texts=work.table("text_batches"), k=2)
+    path, texts = (work.out / "store").path, work.table("text_batches")
+    retriever = Retriever(model=work.model, path=path, texts=texts, load="text_batches", k=2)
     calls = embed_meaningful_queries(work.calls("text_queries", "query_text", "k"), work.model)
     hits = retriever.invoke(calls)
     return hits.selectExpr("query_id", "rank", "seq.no AS batch_no", "seq.pos AS pos", *DOCUMENT)

@@ -37,6 +37,7 @@ class Retriever:
     from batches of ``texts`` or from ``documents``. All arguments are checked before any write.
 
     Args:
+        load: Names that filling, so that building again after a failure adds nothing twice.
         profiles: Named settings that calls choose with their ``profile_name``.
         collection_name: The collection of calls that have no such column.
         options: ``search_type`` (``similarity``, ``mmr`` or ``filter``), ``k``, ``fetch_k``,
@@ -52,6 +53,7 @@ class Retriever:
         path: str | None = None,
         texts: DataFrame | None = None,
         documents: DataFrame | None = None,
+        load: str | None = None,
         profiles: DataFrame | None = None,
         collection_name: str = defaults.COLLECTION,
         **options: Any,
@@ -60,7 +62,7 @@ class Retriever:
         self.profiles = profiles
         self.collection_name = collection_name
         if store is None:
-            store = _build_store(model, path, texts, documents)
+            store = _build_store(model, path, texts, documents, load)
         elif not all(value is None for value in (model, path, texts, documents)):
             raise ValueError("An existing store cannot be combined with inputs for building one.")
         self.store = store
@@ -137,15 +139,21 @@ def _merged(base: Mapping[str, Any], overrides: Mapping[str, Any]) -> dict[str,
 
 
 def _build_store(
-    model: Model | None, path: str | None, texts: DataFrame | None, documents: DataFrame | None
+    model: Model | None,
+    path: str | None,
+    texts: DataFrame | None,
+    documents: DataFrame | None,
+    load: str | None,
 ) -> VectorStore:
     if model is None or path is None:
         raise ValueError("A retriever needs a store, or a model and a path to build one.")
     if texts is not None and documents is not None:
         raise ValueError("A retriever is built from texts or from documents, not from both.")
-    store = VectorStore(SparkSession.active(), path, model)
+    content = documents if texts is None else texts
+    spark = SparkSession.active() if content is None else content.sparkSession
+    store = VectorStore(spark, path, model)
     if texts is not None:
-        store.add_texts(texts)
+        store.add_texts(texts, load=load)
     if documents is not None:
-        store.add_documents(documents)
+        store.add_documents(documents, load=load)
     return store

@@ -20,6 +20,10 @@ from nearframe.operators.options import (
 )
 from nearframe.sources.index import CellIndex
 
+_HIT = ("rank", "id", "seq")
+_INPUTS = {"embedding", "query_text", "k", "fetch_k", "lambda_mult", "ef_search", "metadata_filter"}
+_OUTPUTS = {*_HIT, "metric", "distance", "score", "cosine", *DOCUMENT}
+
 
 @dataclass(frozen=True)
 class StoreView:
@@ -29,7 +33,8 @@ class StoreView:
     ``collection_name``, and an ``embedding`` or a ``query_text``. Option columns (``k``,
     ``fetch_k``, ``lambda_mult``, ``ef_search``) override a method's arguments where they are not
     null, a ``metadata_filter`` column confines the search before ranking, and all other columns
-    are repeated on the hits. ``columns`` names the record columns to return besides the ``id``.
+    are repeated on the hits. Every hit has its ``rank`` from 1, the record's ``id``, its place
+    ``seq`` in insertion order, and the record columns that ``columns`` names.
 
     Attributes:
         model: Embeds queries that come as text.
@@ -51,15 +56,16 @@ class StoreView:
         metric: str | None = None,
         columns: Sequence[str] = DOCUMENT,
     ) -> DataFrame:
-        """The ``k`` nearest records of every query, with ``rank``, ``distance`` and ``score``.
+        """The ``k`` nearest records of every query, with ``metric``, ``distance`` and ``score``.
 
         A higher score is better: it is the relevance score under ``l2``, and the inner product or
         the cosine under the other metrics. ``metric`` overrides that of the collections.
         """
+        own = _own_columns(queries)
         hits = self.find(with_defaults(queries, k=k), metric=metric, fetch=columns)
         similarity = F.expr("0D - distance")
         score = F.when(F.expr("metric = 'l2'"), relevance_score()).otherwise(similarity)
-        return hits.withColumn("score", score)
+        return hits.select(*own, *_HIT, *columns, "metric", "distance", score.alias("score"))
 
     def diverse_search(
         self,
@@ -72,18 +78,23 @@ class StoreView:
     ) -> DataFrame:
         """``k`` of every query's ``fetch_k`` nearest records, by maximal marginal relevance.
 
-        ``lambda_mult`` 1 is pure relevance and 0 pure diversity. Hits are ranked as picked.
+        ``lambda_mult`` 1 is pure relevance and 0 pure diversity. Hits are ranked as picked, and
+        ``candidate_rank`` is their rank by ``distance``.
         """
+        own = _own_columns(queries)
         queries = with_defaults(queries, k=k, fetch_k=fetch_k, lambda_mult=lambda_mult)
         candidates = self.find(as_candidate_search(queries), fetch=["embedding"], with_cosine=True)
-        return fetch_columns(pick_diverse(candidates), self.records, columns)
+        hits = fetch_columns(pick_diverse(candidates), self.records, columns)
+        return hits.select(*own, *_HIT, *columns, "candidate_rank", "distance")
 
     def filter_search(
         self, calls: DataFrame, k: int = defaults.K, *, columns: Sequence[str] = DOCUMENT
     ) -> DataFrame:
         """The first ``k`` records, in insertion order, that match each ``metadata_filter``."""
-        hits = first_matches(with_defaults(calls, k=k), self.records)
-        return fetch_columns(hits, self.records, columns)
+        own = _own_columns(calls)
+        asked = with_defaults(calls, k=k).select(*own, "k", "metadata_filter")
+        hits = fetch_columns(first_matches(asked, self.records), self.records, columns)
+        return hits.select(*own, *_HIT, *columns)
 
     def get_by_ids(self, lookups: DataFrame) -> DataFrame:
         """The documents that each ``lookup_id, collection_name, ids`` row asks for."""
@@ -125,3 +136,9 @@ class StoreView:
     def view(self) -> "StoreView":
         """This view, so that it can stand wherever a store is read."""
         return self
+
+
+def _own_columns(queries: DataFrame) -> list[str]:
+    if taken := _OUTPUTS.intersection(queries.columns):
+        raise ValueError(f"Rename the query columns {sorted(taken)}; hits have such columns too.")
+    return [name for name in queries.columns if name not in _INPUTS]
