@@ -75,8 +75,10 @@ def row_kinds(matrix: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:
-    """The ascending indexes of the first ``copies`` occurrences of every different row."""
+def earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of doubles, how many copies of it come before it."""
     kinds = row_kinds(matrix)
     order = np.argsort(kinds, kind="stable")
-    return np.sort(order[places_in_runs(kinds[order]) < copies])
+    earlier = np.empty_like(order)
+    earlier[order] = places_in_runs(kinds[order])
+    return earlier

@@ -7,6 +7,8 @@ from nearframe.functions.arrays import row_dots
 _ITERATIONS = 10
 _SEED_TRIALS = 4
 _SEED_CANDIDATES_PER_CENTER = 32
+# Outliers are drawn in to here, where their squares still fit single precision.
+_FARTHEST = 1e12
 
 _TRIAL_QUERIES = 128
 _TRIAL_NEIGHBORS = 10
@@ -19,9 +21,7 @@ def fit_centers(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
     Clusters with close numbers tend to lie close together. The outcome depends only on the points
     and their order, so a retried task repeats it.
     """
-    # Centered and scaled, the points can be told apart in single precision, which is twice as fast.
-    centered = points - points.mean(axis=0)
-    scaled = (centered / (np.abs(centered).max() or 1.0)).astype(np.float32)
+    scaled = _standardized(points)
     axes = np.ascontiguousarray(scaled.T, dtype=np.float64)
 
     centers, labels = _seed(scaled, count), None
@@ -52,6 +52,15 @@ def clusters_to_search(points: np.ndarray, centers: np.ndarray, labels: np.ndarr
     return float(np.quantile(np.take_along_axis(places, homes, axis=1), _TRIAL_RECALL))
 
 
+def _standardized(points: np.ndarray) -> np.ndarray:
+    """The points in single precision, moved and scaled so that typical ones stay apart in it."""
+    spaced = slice(None, None, len(points) // 256 + 1)
+    centered = points - np.median(points[spaced], axis=0)
+    sizes = np.abs(centered).max(axis=1)
+    typical = np.median(sizes[sizes > 0]) if sizes.any() else 1.0
+    return np.clip(centered / typical, -_FARTHEST, _FARTHEST).astype(np.float32)
+
+
 def _means(axes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     sums = np.column_stack([np.bincount(labels, axis) for axis in axes])
     return sums / np.bincount(labels)[:, None]
@@ -62,18 +71,17 @@ def _seed(points: np.ndarray, count: int) -> np.ndarray:
     points = points[random.permutation(len(points))[: count * _SEED_CANDIDATES_PER_CENTER]]
     squares = row_dots(points, points)
 
-    def squared_distances(rows: np.ndarray) -> np.ndarray:
-        return np.maximum(squares[rows, None] + squares - 2 * points[rows] @ points.T, 0)
+    def gaps_to(center: int) -> np.ndarray:
+        differences = points - points[center]
+        return row_dots(differences, differences)
 
-    chosen = [0]
-    gaps = squared_distances(np.array(chosen))[0]
+    chosen, gaps = [0], gaps_to(0)
     while len(chosen) < count and gaps.any():
         running = np.cumsum(gaps, dtype=np.float64)
         trials = np.searchsorted(running, random.random(_SEED_TRIALS) * running[-1])
-        outcomes = np.minimum(gaps, squared_distances(trials))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[best])
-        gaps = outcomes[best]
+        outcomes = np.minimum(gaps, squares[trials, None] + squares - 2 * points[trials] @ points.T)
+        chosen.append(trials[outcomes.sum(axis=1).argmin()])
+        gaps = np.minimum(gaps, gaps_to(chosen[-1]))
     return _chained(np.unique(points[chosen], axis=0))
 
 

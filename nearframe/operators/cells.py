@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.functions.arrays import first_copies, to_matrix, to_vectors
+from nearframe.functions.arrays import earlier_copies, to_matrix, to_vectors
 from nearframe.functions.kmeans import clusters_to_search, fit_centers
 from nearframe.functions.vectors import mean_vector
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
@@ -149,7 +149,7 @@ def _split_region(keys: list[str], most_children: int, seeds: pa.Table) -> pa.Ta
     is_last = budget <= most_children
     wanted = budget if is_last else min(most_children, 2 * math.isqrt(budget))
     centers, labels = fit_centers(points, wanted)
-    distinct = first_copies(points, 1)
+    distinct = earlier_copies(points) == 0
     reach = clusters_to_search(points[distinct], centers, labels[distinct])
 
     budgets = np.ones(len(centers), dtype=np.int32)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from nearframe.functions.arrays import batches_by_cost, first_copies, row_kinds, runs, to_matrix
+from nearframe.functions.arrays import batches_by_cost, earlier_copies, row_kinds, runs, to_matrix
 from nearframe.functions.distances import Block, Comparison, Mask
 from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
@@ -81,17 +81,8 @@ def _search_tile(
     k = np.minimum(np.asarray(queries["k"], dtype=np.int64), len(records))
     radius = np.asarray(queries["radius"]) if "radius" in options else np.full(len(k), np.inf)
 
-    # Ties go to the earlier record, so later copies of a vector can never be among k hits.
-    order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
-    vectors = to_matrix(records["embedding"])[order]
-    spans = [np.asarray(records[name])[order] for name in LIFETIME if "as_of" in options]
-    if len(queries) * len(records) > _FEW_PAIRS:
-        alike = np.column_stack([vectors, *(span.view(np.float64) for span in spans)])
-        findable = first_copies(alike, k.max())
-        order, vectors, *spans = (array[findable] for array in (order, vectors, *spans))
-
+    order, vectors, hidden = _findable(queries, records, k)
     comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
-    hidden = _lifetime_mask(np.asarray(queries["as_of"]), k, vectors, *spans) if spans else None
     if "cells" in options:
         portions = _listed_cells(queries["cells"], k, np.asarray(records["cell"])[order])
     else:
@@ -109,12 +100,37 @@ def _search_tile(
             yield pa.record_batch(found)
 
 
+def _findable(
+    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, Mask | None]:
+    """The records that can be hits: their indexes in ``seq`` order, their vectors and their mask.
+
+    Ties go to the earlier record, so a vector's copies after its first k cannot be among k hits.
+    """
+    order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
+    vectors = to_matrix(records["embedding"])[order]
+    timed = "as_of" in queries.schema.names
+    spans = [np.asarray(records[name])[order] for name in LIFETIME if timed]
+
+    earlier = np.zeros(len(order))
+    if len(queries) * len(records) > _FEW_PAIRS:
+        earlier = earlier_copies(np.column_stack([vectors, *(s.view(np.float64) for s in spans)]))
+        kept = earlier < k.max()
+        order, vectors, earlier, *spans = (each[kept] for each in (order, vectors, earlier, *spans))
+
+    if timed:
+        return order, vectors, _lifetime_mask(np.asarray(queries["as_of"]), k, vectors, *spans)
+    if earlier.max() > _FEW_COPIES:
+        return order, vectors, lambda rows, columns: earlier[columns] >= k[rows, None]
+    return order, vectors, None
+
+
 def _all_records(k: np.ndarray, records: int) -> Iterator[list[Block]]:
-    """Portions of bounded size in which queries meet the whole tile."""
+    """Portions of bounded size in which queries of like ``k`` meet the whole tile."""
     chunks = np.array_split(np.arange(records), math.ceil(records / _RECORDS_AT_ONCE))
-    costs = np.maximum(k, len(chunks[0]))
-    for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
-        yield [(rows, columns) for columns in chunks]
+    by_k = np.argsort(k, kind="stable")
+    for portion in batches_by_cost(np.maximum(k[by_k], len(chunks[0])), _PAIRS_AT_ONCE):
+        yield [(by_k[portion], columns) for columns in chunks]
 
 
 def _listed_cells(wishes: pa.Array, k: np.ndarray, cells: np.ndarray) -> Iterator[list[Block]]:

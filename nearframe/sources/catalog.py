@@ -11,6 +11,13 @@ from nearframe.sources.files import unique_name
 Settings = Mapping[str, Mapping[str, Any]]
 
 
+def name_set(names: Iterable[str]) -> set[str]:
+    """The names as a set. One bare name is refused, since it would be taken for its letters."""
+    if isinstance(names, str):
+        raise TypeError(f"Pass a list of collection names, such as [{names!r}].")
+    return set(names)
+
+
 @dataclass
 class CatalogEntry:
     """One collection.
@@ -71,7 +78,7 @@ class Catalog:
         """Those of the named collections that exist, or all."""
         if names is None:
             return dict(self.collections)
-        return {name: self.collections[name] for name in names if name in self.collections}
+        return {name: self.collections[name] for name in name_set(names) & self.collections.keys()}
 
     def configure(self, settings: Settings) -> None:
         """Register collections or change their settings; None leaves a setting as it is."""

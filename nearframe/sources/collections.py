@@ -26,7 +26,7 @@ from nearframe.functions.loads import SEQ_TYPE, Load, as_imported
 from nearframe.operators.changes import IS_SWEEP, apply_changes, condense_changes
 from nearframe.operators.sizing import collection_names, in_collections
 from nearframe.session import Tally
-from nearframe.sources.catalog import Catalog, CatalogEntry, Settings
+from nearframe.sources.catalog import Catalog, CatalogEntry, Settings, name_set
 from nearframe.sources.files import Journal, Location, read_folders, unique_name, write_folders
 from nearframe.sources.tables import local_table, read_export
 
@@ -169,7 +169,7 @@ class SavedCollections:
         """Empty collections, keeping their settings and creating the unknown ones."""
         self.refresh()
         with self._commit() as catalog:
-            for name in names:
+            for name in name_set(names):
                 catalog.entry(name).reset()
 
     def drop(self, names: Iterable[str]) -> None:

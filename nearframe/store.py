@@ -22,7 +22,7 @@ from nearframe.operators.sizing import (
 )
 from nearframe.operators.skew import newest
 from nearframe.session import materialize
-from nearframe.sources.catalog import Settings
+from nearframe.sources.catalog import Settings, name_set
 from nearframe.sources.collections import SavedCollections
 from nearframe.sources.index import CellIndex
 from nearframe.sources.outputs import OutputTable
@@ -66,7 +66,7 @@ class VectorStore:
     Every write is one commit: a job that stops midway leaves the store as it was. Collections are
     created by the first write that names them. Rows that cannot be applied go, with a reason, to
     the tables that ``rejected`` returns. A write that is given a ``load`` name can be repeated
-    under that name after a failure without adding any record twice.
+    under that name after a failure without adding any record twice; other rows need another name.
 
     The input frames have the columns that ``nearframe.sources.tables.SCHEMAS`` declares.
     """
@@ -118,7 +118,7 @@ class VectorStore:
         return self.files.records(names)
 
     def view(self, names: Iterable[str] | None = None, *, approximate: bool = False) -> StoreView:
-        """The searches over the current records, exact or through the index."""
+        """The searches over the current records, exact or through the updated ``index``."""
         index = self.index() if approximate else None
         settings = self.files.settings()
         return StoreView(self.records(names), self.dimension, self.model, settings, index)
@@ -294,7 +294,7 @@ class VectorStore:
         return chosen
 
     def _add(self, entries: DataFrame, load: Load, drop_old: Iterable[str] = ()) -> Addition:
-        dropped = set(drop_old)
+        dropped = name_set(drop_old)
         existing = self.files.records(self.files.catalog.collections.keys() - dropped)
         saved = self.files.upsert(ingest.embed_newest(entries, self.embedder), load, dropped)
         return Addition(entries, existing, saved)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from nearframe.defaults import METRICS
-from nearframe.functions.arrays import first_copies
+from nearframe.functions.arrays import earlier_copies
 from nearframe.functions.distances import Comparison
 from nearframe.functions.kmeans import fit_centers
 from tests import brute_force
@@ -58,8 +58,16 @@ def test_a_record_exactly_on_the_radius_is_found():
     assert_exact(np.zeros((1, 2)), np.array([[3, 4], [3, 4.001], [0, 1]]), "l2", k=3, radius=5.0)
 
 
-def test_first_copies_keeps_the_earliest_of_each_vector():
-    assert list(first_copies(np.array([[1.0], [2], [1], [1], [2], [3], [2]]), 2)) == [0, 1, 2, 4, 5]
+def test_copies_are_counted_per_vector():
+    rows = np.array([[1.0, 2], [2, 1], [1, 2], [1, 2], [2, 1], [-1, -2]])
+    assert list(earlier_copies(rows)) == [0, 0, 1, 2, 1, 0]
+
+
+@pytest.mark.parametrize("far", [1e6, 3e38])
+def test_an_outlier_does_not_blur_the_other_clusters(far):
+    groups = np.repeat([[0.0, 0], [9, 0], [0, 9]], 10, axis=0)
+    points = np.vstack([groups + np.random.default_rng(4).normal(0, 0.1, (30, 2)), [[far, far]]])
+    assert sorted(np.bincount(fit_centers(points, count=4)[1])) == [1, 10, 10, 10]
 
 
 def test_kmeans_finds_separated_clusters_and_makes_no_empty_ones():

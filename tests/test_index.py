@@ -36,10 +36,15 @@ def corpus(spark):
 
 
 @pytest.fixture(scope="module")
-def index(corpus, tmp_path_factory):
-    session, path = corpus[1].sparkSession, str(tmp_path_factory.mktemp("index"))
-    CellIndex(session, path).build(corpus[1], DIMENSION)
-    return CellIndex(session, path)
+def index_path(corpus, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("index"))
+    CellIndex(corpus[1].sparkSession, path).build(corpus[1], DIMENSION)
+    return path
+
+
+@pytest.fixture
+def index(corpus, index_path):
+    return CellIndex(corpus[1].sparkSession, index_path)
 
 
 def recall(found, queries, records, dimension=DIMENSION):
@@ -77,6 +82,15 @@ def test_an_index_can_be_built_on_saved_centroids(corpus, index, tmp_path):
     assert values(second.members(), "id", "cell") == expected
 
 
+def test_few_queries_are_broadcast_and_get_the_same_hits(spark, corpus, index, index_path, capsys):
+    few = corpus[0].where("query_id < 20")
+    session = session_with(spark, tileRecords=100, tileQueries=100)
+    hits = CellIndex(session, index_path).search(session.createDataFrame(few.toArrow()))
+    hits.explain()
+    assert "Union" not in capsys.readouterr().out
+    assert values(hits, "query_id", "id") == values(index.search(few), "query_id", "id")
+
+
 def test_full_breadth_is_exact(corpus, index):
     assert recall(index.search(corpus[0].selectExpr("*", "1000 AS ef_search")), *corpus) == 1
 

@@ -19,7 +19,7 @@ def option(query, name, default):
     return default if value is None or not math.isfinite(value) else value
 
 
-def judge(hits, ranking, k, rank="rank", found="id"):
+def grade(hits, ranking, k, rank="rank", found="id"):
     """Check one query's hits against its exact ranking; tell of each if it is near enough."""
     true = {record["id"]: (distance, record["seq"]) for distance, record in ranking}
     wanted = max(0, min(k, len(ranking)))
@@ -30,11 +30,11 @@ def judge(hits, ranking, k, rank="rank", found="id"):
     return [hit["distance"] <= ranking[wanted - 1][0] for hit in hits]
 
 
-def judge_queries(run, ranking_of):
-    """``judge`` every vector query; returns the queries with their verdicts."""
+def grade_queries(run, ranking_of):
+    """``grade`` every vector query; returns the queries with their verdicts."""
     hits = grouped(run.rows, "query_id", by="rank")
     verdicts = [
-        (query, judge(hits.pop(query["query_id"], []), ranking_of(query), option(query, "k", 4)))
+        (query, grade(hits.pop(query["query_id"], []), ranking_of(query), option(query, "k", 4)))
         for query in run.table("vector_queries")
     ]
     assert not hits
@@ -109,7 +109,7 @@ def test_cells_are_tight_and_keep_copies_together(run):
 @for_jobs(indexing.ann_search)
 def test_search_fills_k_with_true_distances_and_high_recall(run):
     records = run.records()
-    verdicts = judge_queries(run, lambda query: brute_force.ranking(query, records))
+    verdicts = grade_queries(run, lambda query: brute_force.ranking(query, records))
     assert recall(verdicts) >= LEAST_RECALL
     assert all(row["score"] == 1 - row["distance"] / math.sqrt(2) for row in run.rows)
 
@@ -125,7 +125,7 @@ def test_search_has_high_recall_under_every_metric(run):
         known = metric(query) in ("l2", "ip", "cosine")
         return brute_force.ranking(query, records, metric(query)) if known else []
 
-    verdicts = judge_queries(run, ranking)
+    verdicts = grade_queries(run, ranking)
     for name in ("l2", "ip", "cosine"):
         assert recall([pair for pair in verdicts if metric(pair[0]) == name]) >= LEAST_RECALL
 
@@ -139,7 +139,7 @@ def test_filtered_search_returns_only_matches_and_still_fills_k(run):
         everything = brute_force.ranking(query, records)
         return [pair for pair in everything if brute_force.matches(pair[1]["metadata"], wanted)]
 
-    verdicts = judge_queries(run, ranking)
+    verdicts = grade_queries(run, ranking)
     assert recall(verdicts) >= LEAST_RECALL
     assert recall([pair for pair in verdicts if pair[0]["metadata_filter"]]) >= LEAST_RECALL
 
@@ -147,7 +147,7 @@ def test_filtered_search_returns_only_matches_and_still_fills_k(run):
 @for_jobs(indexing.ann_search_after_changes)
 def test_search_after_changes_sees_only_final_versions(run):
     live = brute_force.replay(run.records(), run.table("record_changes"))
-    verdicts = judge_queries(run, lambda query: brute_force.ranking(query, live))
+    verdicts = grade_queries(run, lambda query: brute_force.ranking(query, live))
     assert recall(verdicts) >= LEAST_RECALL
     versions = {(r["collection_name"], r["id"]): r.get("change_no") for r in live}
     names = {query["query_id"]: query["collection_name"] for query, _ in verdicts}
@@ -173,7 +173,7 @@ def test_diverse_picks_are_exact_among_the_fetched_candidates(run):
     for query in run.table("vector_queries"):
         k, hits = option(query, "k", 4), found.get(query["query_id"], [])
         ranking = brute_force.ranking(query, records) if k >= 1 else []
-        verdicts += judge(hits, ranking, option(query, "fetch_k", 20), rank="candidate_rank")
+        verdicts += grade(hits, ranking, option(query, "fetch_k", 20), rank="candidate_rank")
         vectors = {record["id"]: record["embedding"] for _, record in ranking}
         candidates, weight = [vectors[hit["id"]] for hit in hits], option(query, "lambda_mult", 0.5)
         picks = brute_force.diverse_picks(query["embedding"], candidates, k, weight)
@@ -203,7 +203,7 @@ def test_every_record_gets_near_neighbors_other_than_itself(run):
     for name, records in valid_records(run).items():
         for record in records:
             ranking = brute_force.ranking(record, [r for r in records if r is not record])
-            verdicts += judge(links.pop((name, record["id"]), []), ranking, 10, found="neighbor_id")
+            verdicts += grade(links.pop((name, record["id"]), []), ranking, 10, found="neighbor_id")
     assert not links
     assert np.mean(verdicts) >= LEAST_RECALL
 

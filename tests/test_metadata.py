@@ -25,6 +25,7 @@ NOT_OBJECTS = [
     *[None, "", " ", "3", '"v"', "null", "[]", '[{"v": 3}]', '{"v": 3', "{'v': 3}", "{v: 3}"],
     *['{"v": 3,}', '{"v": NaN}', '{"v": 03}', '{"v": 3} x', '{"v": 3}{}', '{"v": 3},{}'],
     *['{"v": 3}}', '{"v": 3}]', '{"v": 3},"w":1', '{"v": "a\nb"}', '{"v": 3} // note'],
+    *["}", "3}", '1,"v":{"v": 3}', 'null,"w":{}'],
 ]
 TEXTS = OBJECTS + NOT_OBJECTS
 

@@ -118,6 +118,13 @@ def test_a_crowd_of_copies_shrinks_to_the_largest_k_before_it_is_replicated(spar
     assert after.records == before.records - len(copies) + before.largest_k
 
 
+def test_copies_are_thinned_for_each_query_by_its_own_k(spark):
+    queries, records = make_rows(1500, 60, ["l2"])
+    rows = [{**queries[0], "k": 2**31 - 1}, {**queries[3], "k": 300}, *queries[4:]], records
+    queries, records = frames(spark, *rows)
+    assert search(queries.drop("as_of"), records) == expected_hits(*rows)
+
+
 def test_empty_sides_give_no_hits(spark):
     queries, records = frames(spark, *make_rows(5, 5))
     assert search(queries.limit(0), records) == search(queries, records.limit(0)) == []

@@ -50,6 +50,13 @@ def test_the_dimension_is_saved_and_enforced(spark, store, tmp_path):
         VectorStore(spark, str(tmp_path), dimension=3)
 
 
+def test_a_bare_name_is_not_taken_for_a_list_of_letters(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), dimension=2)
+    for call in (store.records, store.clear, store.drop, store.compact):
+        with pytest.raises(TypeError, match="list of collection names"):
+            call("notes")
+
+
 def test_a_write_only_adds_files_and_earlier_readers_keep_their_state(spark, store, tmp_path):
     earlier, files = store.records(["notes"]), files_under(tmp_path)
     store.add_documents(documents(spark, c="first", a="second"))
