@@ -21,12 +21,11 @@ from nearframe.session import materialize
 BY_SOURCE = ["collection_name", "source"]
 
 _COLLECTION = f"coalesce(collection_name, '{defaults.COLLECTION}')"
-_BATCH_STATUS = """CASE
-    WHEN zeroifnull(array_size(texts)) = 0 THEN 'empty'
+_HAS_TEXTS = "array_size(texts) > 0"
+_BATCH_FAULT = """CASE
     WHEN array_size(ids) != array_size(texts) THEN 'ids_length'
     WHEN array_size(metadatas) NOT IN (0, array_size(texts)) THEN 'metadatas_length'
-    WHEN exists(texts, text -> text IS NULL) THEN 'null_text'
-    ELSE 'ok' END"""
+    WHEN exists(texts, text -> text IS NULL) THEN 'null_text' END"""
 
 
 def given_id() -> Column:
@@ -77,17 +76,21 @@ def document_entries(documents: DataFrame, load: Load, *, own_ids_first: bool =
     return _entries(documents.selectExpr("*", f"{chosen} AS given_id", "0 AS pos"), "doc_no", load)
 
 
+def non_empty(batches: DataFrame) -> DataFrame:
+    """The batches that have texts; the others are no error, but add nothing."""
+    return batches.where(_HAS_TEXTS)
+
+
 def screen_text_batches(batches: DataFrame) -> Screened:
-    """Reject whole batches whose lists do not pair up or that hold a null text."""
-    reason = F.expr(f"nullif(nullif({_BATCH_STATUS}, 'ok'), 'empty')")
-    return screen(batches.withColumn("collection_name", F.expr(_COLLECTION)), reason, "batch_no")
+    """Reject whole non-empty batches whose lists do not pair up or that hold a null text."""
+    named = batches.withColumn("collection_name", F.expr(_COLLECTION))
+    return screen(named, F.expr(_BATCH_FAULT), "batch_no")
 
 
 def text_entries(batches: DataFrame, load: Load) -> DataFrame:
     """The entries of accepted batches, whose lists pair up by position."""
     texts = (
-        batches.where("array_size(texts) > 0")
-        .selectExpr(
+        batches.selectExpr(
             "batch_no",
             "collection_name",
             "texts",
@@ -107,7 +110,7 @@ def audit_text_batches(batches: DataFrame) -> DataFrame:
     checks = batches.selectExpr(
         "batch_no",
         "zeroifnull(array_size(texts)) AS n_texts",
-        f"{_BATCH_STATUS} AS status",
+        f"IF({_HAS_TEXTS}, coalesce({_BATCH_FAULT}, 'ok'), 'empty') AS status",
         "coalesce(array_compact(ids), array()) AS ids",
     ).selectExpr(
         "batch_no",

@@ -16,8 +16,8 @@ _BYTES_WORTH_A_TASK = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's guess at the size of ``rows``: good for parallelism, never for a bound."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's guess at the size of ``rows``: good for parallelism, never for a bound."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ class VectorStore:
         Without any text, nothing is written.
         """
         started = self.files.begin_load(load)
-        batches = batches.where("array_size(texts) > 0")
+        batches = ingest.non_empty(batches)
         if batches.isEmpty():
             nothing = self.records([])
             return Addition(entries=nothing, existing=nothing, saved=nothing)

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearframe.__main__ import jobs, main
+from nearframe.plans import indexing
 from nearframe.plans.workspace import Workspace
 from nearframe.session import shared_folder, unless_configured
+from tests.support import values
 
 
 def test_the_command_line_runs_a_job_and_saves_its_rows(spark, data_dirs, tmp_path, capsys):
@@ -18,6 +20,15 @@ def test_the_command_line_runs_a_job_and_saves_its_rows(spark, data_dirs, tmp_pa
     assert sum(pq.read_table(tmp_path / "result")["records"].to_pylist()) == stored
 
 
+def test_a_later_job_in_the_same_folder_builds_its_index_as_tuned(spark, run_job):
+    tuning = run_job(indexing.tune_search_breadth, "sample")
+    tuned = {row["collection_name"]: row["cells"] for row in tuning.rows if row["tuned"]}
+    work = Workspace(spark, str(tuning.data_dir), str(tuning.out_dir))
+    built = values(work.index(work.records()).health(), "collection_name", "cells")
+    assert tuned and tuned.items() <= set(built)
+    assert "cell_density" in work.search_settings().columns
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in jobs() if f"`{name}`" not in readme] == []
