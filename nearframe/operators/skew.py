@@ -86,7 +86,7 @@ def _accumulate(
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     slices = [*keys, "_slice"]
-    rows = rows.withColumn("_slice", _ordered_slice(rows, order))
+    rows = rows.withColumn("_slice", ordered_slice(rows, order))
     carried = (
         rows.groupBy(*slices)
         .agg(aggregate(F.expr(value)).alias("_far"))
@@ -100,7 +100,7 @@ def _accumulate(
     )
 
 
-def _ordered_slice(rows: DataFrame, order: Sequence[str]) -> Column:
+def ordered_slice(rows: DataFrame, order: Sequence[str]) -> Column:
     """A number that never falls along ``order`` and changes at its approximate quantiles.
 
     A value that many rows share becomes a cut point, and its rows are cut by the next column.
