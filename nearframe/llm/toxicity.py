@@ -1,12 +1,13 @@
 """Toxicity by compression distance: two dictionaries compete for every window of a text.
 
-One Zstandard dictionary is trained on toxic documents and one on ordinary ones. A window is a *hit* if
-the toxic dictionary compresses it better by a threshold, and a document's hits and length give its
-probability. The threshold and that curve are calibrated on documents that the dictionaries never saw.
+One Zstandard dictionary is trained on toxic documents and one on ordinary ones. A window is a *hit*
+if the toxic dictionary compresses it better by a threshold, and a document's hits and length give
+its probability. The threshold and that curve are calibrated on documents that the dictionaries
+never saw.
 
 A null or wordless text has no windows and scores 0. Texts of any length are scored whole. The score
-depends on the text alone, so repeated rows and rows with other nulls get their usual one, and an empty
-table gives an empty result. Added columns replace input columns of the same name.
+depends on the text alone, so repeated rows and rows with other nulls get their usual one, and an
+empty table gives an empty result. Added columns replace input columns of the same name.
 """
 
 from dataclasses import dataclass
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 
 from nearframe.llm.boosting import sigmoid
 from nearframe.llm.compression import TERM_BYTES, to_terms, window_gains
-from nearframe.llm.documents import add_columns, binary_labels, lookup
+from nearframe.llm.documents import add_columns, binary_labels, join_side, lookup
 from nearframe.llm.words import scramble
-from nearframe.session import Tally, materialize
+from nearframe.session import materialize
+from nearframe.sources.tables import local_table
 
 # The thresholds that calibration tries are 1 to this many bytes.
 _MAX_THRESHOLD = 16
 _CALIBRATION_FOLDS = 5
-# A term enters a dictionary if it is so many times as frequent in its class, with this log-likelihood
-# ratio against chance.
-_MIN_CONTRAST, _MIN_EVIDENCE = 10, 7
+# A term enters a dictionary if it is in so many documents of its class, so many times as frequent
+# there as in the other, and has this log-likelihood ratio against chance.
+_MIN_DOCUMENTS, _MIN_CONTRAST, _MIN_EVIDENCE = 3, 10, 7
 _STEPS_PER_LOG_UNIT = 16
 _RIDGE = 0.05
 _NEWTON_STEPS = 40
@@ -35,7 +37,7 @@ _NEWTON_STEPS = 40
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the bytes that make a hit, and the weights of 1, log hits and log windows."""
+    """Two dictionaries, the bytes that make a hit, and weights for 1, log hits and log windows."""
 
     toxic: bytes
     ordinary: bytes
@@ -48,8 +50,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels.toxic``.
 
-    The dictionaries come from at most ``max_rows`` documents per label, drawn by a hash of the id. All
-    other labelled documents, a fifth at least, calibrate. Without labels, nothing is predicted toxic.
+    The dictionaries come from at most ``max_rows`` documents per label, drawn by a hash of the id.
+    All other labelled documents, a fifth at least, calibrate. Without labels, nothing is predicted
+    toxic.
     """
     docs = docs.select("doc_id", "text")
     known = binary_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -66,7 +69,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``n_windows``, ``n_hits``, the probability ``score``, and ``predicted``: 1 from one half."""
+    """Add ``n_windows``, ``n_hits``, the probability ``score``, and ``predicted``: 1 from 0.5."""
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         windows, hits = _hits(texts, model.toxic, model.ordinary)[:, [0, model.threshold]].T
@@ -89,34 +92,51 @@ def _train_dictionaries(examples: DataFrame, max_terms: int) -> tuple[bytes, byt
     """The toxic and the ordinary dictionary: the terms that are most typical of each class.
 
     The stock trainer picks what is frequent, which is the same for both classes. Near copies count
-    once, or all the rare words of a much copied document would seem typical.
+    once, or all the rare words of a much copied document would seem typical. A second round looks
+    only at the toxic documents that the first hardly covers, such as those in a rare language.
     """
     described = add_columns(examples, _distinct_terms, "family long, terms array<long>")
-    families = described.groupBy("family", "label").agg(F.min_by("terms", "doc_id").alias("terms"))
-    tally = Tally(families, toxic="count_if(label = 1)", ordinary="count_if(label = 0)")
-    occurrences = materialize(tally.frame).select("label", F.explode("terms").alias("term"))
-    sizes = tally.totals()
-    if not all(sizes.values()):
-        return b"", b""
-
-    counts = occurrences.groupBy("term").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")
+    one_each = F.min_by("terms", "doc_id").alias("terms")
+    families = materialize(described.groupBy("family", "label").agg(one_each))
+    toxic, ordinary = _typical_terms(families, max_terms)
+
+    chosen = local_table(examples.sparkSession, [{"term": term} for term in toxic], "term long")
+    covered = (
+        families.where("label = 1")
+        .select("family", "label", F.explode("terms").alias("term"))
+        .join(join_side(chosen, max_terms), "term")
+        .groupBy("family", "label")
+        .count()
+        .where("count > 2")
     )
-    rates = {name: F.col(name) / size for name, size in sizes.items()}
-    overall = (F.col("toxic") + F.col("ordinary")) / sum(sizes.values())
-    evidence = sum(F.zeroifnull(F.col(name) * F.log(rates[name] / overall)) for name in sizes)
+    more, _ = _typical_terms(families.join(lookup(covered), ["family", "label"], "anti"), max_terms)
+    toxic = list(dict.fromkeys(toxic + more))[:max_terms]
+    return tuple(np.array(terms[::-1], dtype=np.int64).tobytes() for terms in (toxic, ordinary))
+
+
+def _typical_terms(families: DataFrame, max_terms: int) -> tuple[list[int], list[int]]:
+    """The terms that are typical of toxic and of ordinary documents, the surest first."""
+    sizes = dict(families.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return [], []
+    occurrences = families.select("label", F.explode("terms").alias("term"))
+    per_label = [F.expr(f"count_if(label = {label}) AS n{label}") for label in (0, 1)]
+    counts = occurrences.groupBy("term").agg(*per_label)
+    rates = {label: F.col(f"n{label}") / size for label, size in sizes.items()}
+    overall = (F.col("n0") + F.col("n1")) / sum(sizes.values())
+    evidence = sum(F.zeroifnull(F.col(f"n{c}") * F.log(rates[c] / overall)) for c in (0, 1))
     telling = materialize(counts.where(evidence >= _MIN_EVIDENCE))
 
-    def content(own: str, other: str) -> bytes:
-        typical = telling.where(rates[own] > _MIN_CONTRAST * rates[other])
-        best = typical.orderBy(evidence.desc(), "term").take(max_terms)
-        return np.array([row.term for row in reversed(best)], dtype=np.int64).tobytes()
+    def typical_of(label: int) -> list[int]:
+        contrasting = telling.where(rates[label] > _MIN_CONTRAST * rates[1 - label])
+        typical = contrasting.where(f"n{label} >= {_MIN_DOCUMENTS}")
+        return [row.term for row in typical.orderBy(evidence.desc(), "term").take(max_terms)]
 
-    return content("toxic", "ordinary"), content("ordinary", "toxic")
+    return typical_of(1), typical_of(0)
 
 
 def _distinct_terms(texts: pa.Array) -> list[tuple]:
-    """Per text, a minhash of its word pairs, which near copies mostly share, and its set of terms."""
+    """Per text, a minhash of its word pairs, which near copies mostly share, and its terms."""
     terms, counts = to_terms(texts)
     return [
         (
@@ -137,12 +157,13 @@ def _calibrate(examples: DataFrame, toxic: bytes, ordinary: bytes) -> tuple[int,
         return {"hits": _hits(texts, toxic, ordinary).tolist()}
 
     def on_grid(count: str) -> str:
-        return f"round(log1p({count}) * {_STEPS_PER_LOG_UNIT}) / {_STEPS_PER_LOG_UNIT}"
+        return f"round(log1p({count}) * {_STEPS_PER_LOG_UNIT}) / {_STEPS_PER_LOG_UNIT} AS {count}"
 
     points = (
         add_columns(examples, count_hits, "hits array<long>")
         .selectExpr("label", "hits", f"explode(sequence(1, {_MAX_THRESHOLD})) AS threshold")
-        .selectExpr("threshold", f"{on_grid('hits[threshold]')} x", f"{on_grid('hits[0]')} y", "label")
+        .selectExpr("threshold", "hits[threshold] AS n_hits", "hits[0] AS n_windows", "label")
+        .selectExpr("threshold", on_grid("n_hits"), on_grid("n_windows"), "label")
     )
     cells = np.array(points.groupBy(*points.columns).count().collect()).reshape(-1, 5)
     fits = {
