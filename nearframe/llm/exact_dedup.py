@@ -5,10 +5,11 @@ positives are looked up in the snapshot's buckets and compared byte by byte. Cop
 are grouped on their own. Only texts whose digest occurs twice are ever shuffled, and a much copied
 text leaves each task once.
 
-Texts are equal if they are identical once each run of ASCII white space is one space. Null counts as
-empty, and texts of any length are compared whole. The earliest batch wins, and within it the smallest
-``doc_id``. A row without an id cannot be referred to: it is compared with nothing and kept. Repeated
-rows all get the same verdict. An empty table gives an empty result, and no other column is read.
+Texts are equal if they are identical once each run of ASCII white space is one space. Null counts
+as empty, and texts of any length are compared whole. The earliest batch wins, and within it the
+smallest ``doc_id``. A row without an id cannot be referred to: it is compared with nothing and
+kept. Repeated rows all get the same verdict. An empty table gives an empty result, and no other
+column is read.
 """
 
 from collections.abc import Sequence
@@ -41,9 +42,9 @@ _CLASS_ROW_BYTES = 128
 class Snapshot:
     """The documents that one batch added to the corpus.
 
-    ``entries`` lists them by digest; those of one digest form a bucket. ``filters`` has a fuse filter
-    for each of the ``shards`` remainders of the digest. The texts stay in ``docs``, the batch's table,
-    which must not change.
+    ``entries`` lists them by digest; those of one digest form a bucket. ``filters`` has a fuse
+    filter for each of the ``shards`` remainders of the digest. The texts stay in ``docs``, the
+    batch's table, which must not change.
     """
 
     docs: DataFrame
@@ -74,7 +75,8 @@ class Snapshot:
     def screen(self, digests: DataFrame, count: int) -> DataFrame:
         """Those of ``count`` different digests that this snapshot may hold.
 
-        A batch that is larger than the snapshot is cut finer, and each filter goes to all its parts.
+        A batch that is larger than the snapshot is cut finer, and each filter goes to all its
+        parts.
         """
         lanes = max(self.shards, _shard_count(digests, count))
         copies = f"explode(sequence(shard, {lanes - 1}L, {self.shards}L)) AS lane"
@@ -155,8 +157,8 @@ def find_copies(docs: DataFrame, batches: int = 2, digest_bits: int = _DIGEST_BI
             snapshots.append(checked[-1].freeze())
         checked.append(check_batch(batch, snapshots, digest_bits))
     verdicts = reduce(DataFrame.union, (batch.verdicts for batch in checked))
-    sizes = lookup(verdicts.groupBy("keep_id").count().where("count > 1"))
-    return verdicts.join(sizes, "keep_id", "left").selectExpr(
+    sizes = lookup(verdicts.groupBy("keep_id", "digest").count().where("count > 1"))
+    return verdicts.join(sizes, ["keep_id", "digest"], "left").selectExpr(
         "doc_id", "keep_id", "coalesce(count, 1) AS group_size", "kept", "text_sha256"
     )
 
