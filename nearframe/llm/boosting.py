@@ -85,7 +85,7 @@ class Booster:
     def _grow(
         self, rows: np.ndarray, binned: np.ndarray, slopes: np.ndarray, directions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One tree. A constrained split gives its two sides disjoint ranges for all their leaves."""
+        """One tree. A constrained split gives its two sides disjoint ranges for their leaves."""
         inner_nodes = 2**self.depth - 1
         features, thresholds = np.zeros(inner_nodes, dtype=np.intp), np.full(inner_nodes, np.inf)
         values = np.zeros(2 * inner_nodes + 1)

@@ -1,9 +1,9 @@
 """Encoding and decoding a corpus with a byte-level BPE vocabulary.
 
-A null text counts as empty and has no tokens; a null list of tokens decodes to the empty text, and null
-or unknown ids are skipped. Texts of any length stream whole through the transducers. Rows are handled
-one by one, so repeated rows and rows with other nulls get their usual result, and an empty table gives
-an empty one. Added columns replace input columns of the same name.
+A null text counts as empty and has no tokens; a null list of tokens decodes to the empty text, and
+null or unknown ids are skipped. Texts of any length stream whole through the transducers. Rows are
+handled one by one, so repeated rows and rows with other nulls get their usual result, and an empty
+table gives an empty one. Added columns replace input columns of the same name.
 """
 
 from array import array
@@ -23,7 +23,7 @@ _CHUNK = 1 << 14
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a JSON file of the ``tokenizers`` library, which must be small enough to send to tasks."""
+    """Read a JSON file of the ``tokenizers`` library that is small enough to send to tasks."""
     text = Location(spark, path).read_text()
     if len(text.encode()) > size_setting(spark, "broadcastBytes"):
         raise ValueError(f"{path} is larger than spark.nearframe.broadcastBytes.")
@@ -33,7 +33,8 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of ``text``. The spelling of a special token becomes that token."""
     codec = _Codec(vocabulary)
-    return add_columns(docs, lambda texts: {"token_ids": codec.encode(texts)}, "token_ids array<int>")
+    schema = "token_ids array<int>"
+    return add_columns(docs, lambda texts: {"token_ids": codec.encode(texts)}, schema)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

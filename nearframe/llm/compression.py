@@ -1,8 +1,8 @@
 """How much better one Zstandard dictionary compresses the windows of a text than another.
 
-On raw text, chance matches of a few letters outweigh the one or two words that set a window apart. So
-each word is first written as two 8-byte *terms*, a hash of the word and a hash of its stem, and a
-dictionary saves bytes only on whole terms.
+On raw text, chance matches of a few letters outweigh the one or two words that set a window apart.
+So each word is first written as two 8-byte *terms*, a hash of the word and a hash of its stem, and
+a dictionary saves bytes only on whole terms.
 """
 
 from itertools import pairwise
@@ -19,14 +19,14 @@ TERMS_PER_WINDOW = 32
 
 _STEM_BYTES = 6
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»„“”‘’¿¡…"
-# Zstandard stores a block raw unless it shrinks clearly, and seeks no match in a block's last bytes.
-# Between these two runs, every match in a window shows in the length.
+# Zstandard stores a block raw unless it shrinks clearly, and seeks no match in a block's last
+# bytes. Between these two runs, every match in a window shows in the length.
 _LEAD, _TRAIL = b"\x01" * 32, b"\x02" * 16
 _DICTIONARY_MARGIN = bytes(16)
 
 
 def to_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of all texts in order, ignoring case and outer punctuation, and each text's count."""
+    """The terms of all texts, ignoring case and outer punctuation, and each text's count."""
     words = Words.of(texts)
     entries = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION)).cast(pa.large_binary())
     stems = pc.binary_slice(entries, 0, _STEM_BYTES)

@@ -118,7 +118,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``. Values but 0 and 1 are ignored; of two that differ, 1 counts."""
+    """One ``label`` per ``doc_id``. Only 0 and 1 count, and of two that differ, 1 wins."""
     given = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     usable = given.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -25,7 +25,7 @@ class FuseFilter:
 
     @staticmethod
     def of(keys: np.ndarray) -> "FuseFilter":
-        """The filter of some 64-bit keys. The rare seed that cannot be solved gives way to the next."""
+        """The filter of some 64-bit keys. A seed that cannot be solved gives way to the next."""
         keys = np.unique(keys)
         size = max(len(keys), 2)
         segment_bits = min(int(math.log(size, 3.33) + 2.25), _MAX_SEGMENT_BITS)
@@ -59,7 +59,7 @@ class FuseFilter:
 
 
 def _peel(slots: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Remove, layer by layer, the keys that have a slot to themselves; list them with those slots."""
+    """Remove, layer by layer, the keys that have a slot to themselves; list keys and slots."""
     users = np.bincount(slots.ravel(), minlength=size)
     user_sum = np.zeros(size, dtype=np.intp)
     np.add.at(user_sum, slots.ravel(), np.tile(np.arange(slots.shape[1]), _ARITY))

@@ -128,10 +128,11 @@ def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. The labels of a fifth are ``held_out`` to measure errors."""
+    """Score every document for toxicity, with the labels of a fifth ``held_out`` for testing."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(docs, labels.where(~held_out))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_hits")
 
@@ -142,7 +143,7 @@ def tokenize_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return bpe.round_trip(docs, corpus_vocabulary(spark, tokenizer)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.expr("sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,10 +1,10 @@
 """License scans: one Aho-Corasick pass finds notices and SPDX tags, and tags are evaluated.
 
-Phrases match whole consecutive words, with A-Z lower-cased; a word is a run of ASCII letters, digits
-and any characters beyond ASCII. A null or empty text has no words and no findings. Texts of any length
-are scanned whole. Every row is judged by its text alone, so repeated rows and rows with other nulls get
-their usual result, and an empty table gives an empty one. Phrases that start together are all listed,
-the longer first. Added columns replace input columns of the same name.
+Phrases match whole consecutive words, with A-Z lower-cased; a word is a run of ASCII letters,
+digits and any characters beyond ASCII. A null or empty text has no words and no findings. Texts of
+any length are scanned whole. Every row is judged by its text alone, so repeated rows and rows with
+other nulls get their usual result, and an empty table gives an empty one. Phrases that start
+together are all listed, the longer first. Added columns replace input columns of the same name.
 """
 
 import re
@@ -52,7 +52,8 @@ NOTICES = {
 
 # The default policy: licenses that ask for no more than attribution.
 PERMISSIVE = frozenset(
-    "0bsd apache-2 bsd bsd-2-clause bsd-3-clause cc-by cc0-1 isc mit public-domain unlicense".split()
+    """0bsd apache-2 bsd bsd-2-clause bsd-3-clause cc-by cc0-1 isc mit public-domain
+    unlicense""".split()
 )
 
 _TAG = "spdx license identifier"
@@ -169,7 +170,10 @@ def _hits(spaced: str, automaton: ahocorasick.Automaton) -> Iterator[_Hit]:
 
 
 def _scan(
-    raw: bytes, automaton: ahocorasick.Automaton, policy: Collection[str], notices: Mapping[str, str]
+    raw: bytes,
+    automaton: ahocorasick.Automaton,
+    policy: Collection[str],
+    notices: Mapping[str, str],
 ) -> tuple:
     blanked = raw.translate(_WORD_BYTES)
     words = blanked.split()

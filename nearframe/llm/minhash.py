@@ -1,8 +1,8 @@
 """Shingle sets, their tensored MinHash sketches, and the exact test of candidate pairs.
 
 Plain banding needs fresh minhashes for every table. Tensoring (Andoni and Indyk, 2006) computes m
-small collections of them and takes every pair of collections as a table, so m(m - 1)/2 tables cost m
-collections. Two documents are candidates if any two of their collections agree.
+small collections of them and takes every pair of collections as a table, so m(m - 1)/2 tables cost
+m collections. Two documents are candidates if any two of their collections agree.
 """
 
 from dataclasses import dataclass
@@ -44,8 +44,8 @@ class Similarity:
     def collections(self) -> int:
         """The fewest collections of which two agree surely enough."""
         agree = (self.percent / 100) ** self.hashes_per_collection
-        sizes = (m for m in count(2) if (1 - agree) ** (m - 1) * (1 + (m - 1) * agree) <= self.max_miss)
-        return next(sizes)
+        misses = ((m, (1 - agree) ** (m - 1) * (1 + (m - 1) * agree)) for m in count(2))
+        return next(m for m, miss in misses if miss <= self.max_miss)
 
     def sketch(self, texts: pa.Array) -> dict:
         """The ``SKETCH`` of each text: its set's size, a 128-bit digest of it, and its half keys.
@@ -80,8 +80,8 @@ class Similarity:
     def confirm(self, tile: pa.Table) -> pa.Table:
         """``LINKS`` that span the near copies within a bounded group of documents.
 
-        Candidates are compared on their full sets, numbered exactly and not hashed. A pair is skipped
-        once it is connected, here or through its ``component_id``.
+        Candidates are compared on their full sets, numbered exactly and not hashed. A pair is
+        skipped once it is connected, here or through its ``component_id``.
         """
         codes, _, starts, sizes = self._windows(tile["text"].combine_chunks())
         shingles, sizes = _distinct_per_text(window_codes(codes, self.width)[starts], sizes)

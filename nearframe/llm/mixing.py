@@ -3,9 +3,9 @@
 A source's repetition rate is its target size over its present size. Each document is repeated a
 Poisson number of times with that mean, drawn from a hash, so retries and reruns give the same mix.
 
-Null is a source like any other, and texts pass through whole, whether null, empty or long. Rows that
-agree in id and text get the same number of copies; a null id is hashed like any other value. An empty
-table gives an empty result. Added columns replace input columns of the same name.
+Null is a source like any other, and texts pass through whole, whether null, empty or long. Rows
+that agree in id and text get the same number of copies; a null id is hashed like any other value.
+An empty table gives an empty result. Added columns replace input columns of the same name.
 """
 
 import math
@@ -35,11 +35,11 @@ def mix_sources(
     """The mixed corpus in a random global order, with one row per copy.
 
     ``weights`` gives each source's share, in any unit. Sources that it omits are left out, and the
-    share of those without documents goes to the others. Without ``weights``, a source weighs its size
-    to the power of ``exponent``: 1 keeps the present shares and 0 makes them equal.
+    share of those without documents goes to the others. Without ``weights``, a source weighs its
+    size to the power of ``exponent``: 1 keeps the present shares and 0 makes them equal.
 
-    Sizes count documents, or else sum ``size``, such as a number of tokens. ``total`` is the expected
-    size of the result, by default that of the input.
+    Sizes count documents, or else sum ``size``, such as a number of tokens. ``total`` is the
+    expected size of the result, by default that of the input.
 
     ``annotate`` adds ``target_share``, ``repeat_rate``, ``copy`` (from 0) and ``shuffle_key``, by
     which the rows are ordered.
@@ -66,8 +66,8 @@ def mix_sources(
 def poisson_quantile(mean: Column, probability: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``probability``.
 
-    Terms are carried as logarithms, since the first of them underflows for large means. The sum ends
-    ten deviations past the mean, where less remains than a double can tell from 1.
+    Terms are carried as logarithms, since the first of them underflows for large means. The sum
+    ends ten deviations past the mean, where less remains than a double can tell from 1.
     """
 
     def state(count: Column, log_term: Column, below: Column) -> Column:

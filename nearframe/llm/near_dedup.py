@@ -8,8 +8,8 @@ Pairs of documents never become rows, and no bucket is capped or gathered in one
    followers are cut into bounded blocks, each checked together with the hub. This connects nearly
    all of a group, however large, with work in proportion to its size.
 4. Buckets that still span several components are finished exactly. Documents with too many shingles
-   of their own to reach the limit leave them. The rest meet block by block, except that the blocks of
-   a bucket's main component need not meet each other.
+   of their own to reach the limit leave them. The rest meet block by block, except that the blocks
+   of a bucket's main component need not meet each other.
 
 Words are runs without ASCII white space, with A-Z lower-cased, and texts of any length count whole.
 A text with fewer words than a shingle is one shingle. A null or wordless text, and a row without an
@@ -49,7 +49,8 @@ def find_near_copies(
     equal_sets = sketches.where(comparable).groupBy(*_SET)
     firsts = equal_sets.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     sketches = sketches.join(lookup(firsts.where("first < last").drop("last")), _SET, "left")
-    sketches = sketches.withColumn("first", F.coalesce(F.when(comparable, F.col("first")), "doc_id"))
+    representative = F.coalesce(F.when(comparable, F.col("first")), "doc_id")
+    sketches = sketches.withColumn("first", representative)
 
     different = sketches.where(comparable).where("doc_id = first").drop("first")
     labels = _components(different, texts, similarity).withColumnRenamed("doc_id", "first")
@@ -92,8 +93,8 @@ def _components(sketches: DataFrame, docs: DataFrame, similarity: Similarity) ->
 def _with_shared_halves(sketches: DataFrame, is_shared: str) -> tuple[DataFrame, int]:
     """Keep the half keys whose holders meet a condition, and count the documents left with two.
 
-    ``pull`` says how many documents hold a document's half keys, and ``smallest`` is the size of the
-    smallest set among them.
+    ``pull`` says how many documents hold a document's half keys, and ``smallest`` is the size of
+    the smallest set among them.
     """
     sketches = sketches.drop("pull", "smallest")
     own = [name for name in sketches.columns if name != "halves"]
@@ -149,7 +150,8 @@ def _in_blocks(sketches: DataFrame, *group: str) -> DataFrame:
 
 def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out documents that miss the limit even if a partner has all their shared shingles."""
-    sets = add_columns(texts_of(texts, unsettled), similarity.shingle_hashes, "shingles array<long>")
+    texts = texts_of(texts, unsettled)
+    sets = add_columns(texts, similarity.shingle_hashes, "shingles array<long>")
     holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
     # With several texts under one id, it is not known whose the private shingles are.
@@ -182,7 +184,8 @@ def _remaining_seats(unsettled: DataFrame) -> DataFrame:
         .where("whole = partner_whole IS NOT TRUE")
         .selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high")
         .distinct()
-        .selectExpr("xxhash64(low, high) AS tile", "explode(array_distinct(array(low, high))) block")
+        .selectExpr("xxhash64(low, high) AS tile", "array_distinct(array(low, high)) AS blocks")
+        .selectExpr("tile", "explode(blocks) AS block")
     )
     return blocked.select("block", "doc_id").join(lookup(tiles), "block").select("tile", "doc_id")
 

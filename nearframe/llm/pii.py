@@ -1,10 +1,10 @@
 """Personal data: patterns propose spans, validators confirm them, nearby words adjust their score.
 
 Offsets count code points, and ends are exclusive. A null or empty text has no spans. Texts of any
-length are scanned whole, in linear time. Every row is judged by its text alone, so repeated rows and
-rows with other nulls get their usual spans, and an empty table gives an empty result. Spans that
-start together are ordered as their recognizers are. Added columns replace input columns of the same
-name.
+length are scanned whole, in linear time. Every row is judged by its text alone, so repeated rows
+and rows with other nulls get their usual spans, and an empty table gives an empty result. Spans
+that start together are ordered as their recognizers are. Added columns replace input columns of the
+same name.
 """
 
 import ipaddress
@@ -51,7 +51,7 @@ class Recognizer:
     context: str
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The confirmed spans with their scores. A rejected match is not tried in a shorter form."""
+        """The confirmed spans with their scores. A rejected match is not tried again in part."""
         for start, end in self.propose(text):
             if self.confirm(text[start:end]):
                 before = text[max(start - CONTEXT_CHARS, 0) : start]

@@ -1,9 +1,9 @@
 """Quality filtering: document statistics, two fixed rules, and boosted trees for the rest.
 
 A null text counts as empty: all its statistics are 0 and it fails the rules. Texts of any length
-are read whole. Every row is judged by its text alone, so repeated rows and rows with other nulls get
-their usual verdict, and an empty table gives an empty result. Added columns replace input columns of
-the same name.
+are read whole. Every row is judged by its text alone, so repeated rows and rows with other nulls
+get their usual verdict, and an empty table gives an empty result. Added columns replace input
+columns of the same name.
 """
 
 from collections.abc import Mapping
@@ -83,8 +83,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: Forest, threshold: float = 0.5) -> DataFrame:
     """Add the statistics, the model's ``quality_score``, ``base_failed`` and ``kept``.
 
-    ``base_failed`` means fewer than 20 words, or over 30% of them repeated. A document is kept if it
-    passes those rules and its score reaches ``threshold``.
+    ``base_failed`` means fewer than 20 words, or over 30% of them repeated. A document is kept if
+    it passes those rules and its score reaches ``threshold``.
     """
 
     def scored(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -1,12 +1,13 @@
 """Contiguous shards of nearly equal bytes from global prefix sums, in Spark SQL alone.
 
-Documents are split into ranges of ``doc_id``. The totals of the ranges give each its starting offset,
-a running sum within the range gives each document's, and the corpus is cut at equal byte targets.
+Documents are split into ranges of ``doc_id``. The totals of the ranges give each its starting
+offset, a running sum within the range gives each document's, and the corpus is cut at equal byte
+targets.
 
 A null or empty text has size 1. A text is never split, so one that is longer than a shard's target
-leaves neighboring shards smaller or empty. Null ids come first; rows that share an id are ordered by
-size and text, and each gets a slot of its own. An empty table gives an empty result. Added columns
-replace input columns of the same name.
+leaves neighboring shards smaller or empty. Null ids come first; rows that share an id are ordered
+by size and text, and each gets a slot of its own. An empty table gives an empty result. Added
+columns replace input columns of the same name.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -1,8 +1,8 @@
 """Byte-level BPE as a pair of streaming transducers that keep a constant amount of state.
 
-Text that has not been seen yet can change earlier tokens, but only through a chain of merges of rising
-rank, so only within a distance that the merge list fixes (Berglund and van der Merwe, 2023). Tokens
-that end further back are final and can be emitted.
+Text that has not been seen yet can change earlier tokens, but only through a chain of merges of
+rising rank, so only within a distance that the merge list fixes (Berglund and van der Merwe, 2023).
+Tokens that end further back are final and can be emitted.
 """
 
 import codecs
@@ -28,7 +28,11 @@ class Vocabulary:
     """The bytes of every token, the ranked merges as pairs of ids, and the special tokens."""
 
     def __init__(
-        self, tokens: Sequence[bytes], merges: Sequence[tuple[int, int]], special: dict[str, int]
+        self,
+        tokens: Sequence[bytes],
+        merges: Sequence[tuple[int, int]],
+        special: dict[str, int],
+        splits: tuple[re.Pattern, re.Pattern] | None = None,
     ):
         ids = {token: id_ for id_, token in enumerate(tokens) if id_ not in special.values()}
         self.tokens = list(tokens)
@@ -37,7 +41,7 @@ class Vocabulary:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
         self.lookahead = self._sufficient_lookahead(merges)
-        self.basic_split, self.full_split = _split_patterns()
+        self.basic_split, self.full_split = splits or split_patterns()
 
     @staticmethod
     def from_json(text: str) -> "Vocabulary":
@@ -64,7 +68,7 @@ class Vocabulary:
         return Vocabulary([tokens.get(id_, b"") for id_ in range(max(tokens) + 1)], merges, special)
 
     def merge(self, data: bytes) -> list[int]:
-        """The tokens of some bytes: the pair of lowest rank merges first, and of equals the left."""
+        """The tokens of some bytes: the pair of lowest rank merges first, of equals the left."""
         rank_of, none = self.ranks.get, len(self.merged)
         ids = list(map(self.byte_ids.__getitem__, data))
         ranks = list(map(rank_of, pairwise(ids), repeat(none)))
@@ -81,8 +85,9 @@ class Vocabulary:
     def _sufficient_lookahead(self, merges: Sequence[tuple[int, int]]) -> int:
         """The number of bytes after a token that make it final.
 
-        ``reach`` says how far before the end of the known bytes a token may start and be in doubt. If
-        the right part of a merge is in doubt, so are its left part and its result, which start earlier.
+        ``reach`` says how far before the end of the known bytes a token may start and be in doubt.
+        If the right part of a merge is in doubt, so are its left part and its result, which start
+        earlier.
         """
         reach = dict.fromkeys(self.byte_ids, 0)
         for (left, right), result in zip(merges, self.merged):
@@ -95,8 +100,9 @@ class Vocabulary:
 class Encoder:
     """Turns text, fed in chunks of any size, into the same tokens as if it came whole.
 
-    Between chunks it holds the start of a possible special token, the last few characters, and fewer
-    unmerged bytes than twice the lookahead. ``finish`` ends one text and readies it for the next.
+    Between chunks it holds the start of a possible special token, the last few characters, and
+    fewer unmerged bytes than twice the lookahead. ``finish`` ends one text and readies it for the
+    next.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -124,7 +130,7 @@ class Encoder:
         return self._advance(chunk, is_last=True)
 
     def merge_piece(self, data: bytes, is_whole: bool = True) -> tuple[array, bytes]:
-        """Slide a window over the bytes of one piece. Returns its final tokens and the other bytes."""
+        """Slide a window over the bytes of one piece. Returns its final tokens and the rest."""
         ids, done = array("i"), 0
         while len(data) - done >= self._window:
             final_until = done + self._window - self._vocabulary.lookahead
@@ -151,7 +157,7 @@ class Encoder:
         return ids + self._ordinary(text[done:decided_until], is_last)
 
     def _ordinary(self, chunk: str, is_last: bool) -> array:
-        """Split text into pieces, across which nothing merges, and encode those that are settled."""
+        """Split text into pieces, across which nothing merges, and encode the settled ones."""
         text, vocabulary = self._unsplit + chunk, self._vocabulary
         is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
         pieces = (vocabulary.basic_split if is_basic else vocabulary.full_split).findall(text)
@@ -167,7 +173,7 @@ class Encoder:
 
 
 class Decoder:
-    """Turns tokens, fed in chunks, into text. It holds at most the three bytes of a begun character.
+    """Turns tokens, fed in chunks, into text, holding at most the three bytes of a begun character.
 
     Bytes that form no character become U+FFFD. ``finish`` readies it for the next text.
     """
@@ -215,13 +221,13 @@ def _hold_back(pieces: list[str]) -> tuple[str, str]:
 
 
 def _byte_alphabet() -> dict[int, int]:
-    """Vocabulary files spell a visible byte as itself, and the others as the characters from 256."""
+    """Vocabulary files spell a visible byte as itself, and the others as characters from 256."""
     hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
     return dict(enumerate(hidden, start=256))
 
 
-def _split_patterns() -> tuple[re.Pattern, re.Pattern]:
-    """The standard split for the basic plane, where classes are quick bitmaps, and for all planes."""
+def split_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """The standard split for the basic plane, where classes are quick bitmaps, and for all."""
     everything = "".join(map(chr, range(sys.maxunicode + 1)))
     splitter = ByteLevel(add_prefix_space=False)
 

@@ -1,13 +1,13 @@
 """Writing pages as web archives, and reading archives in parallel splits.
 
-A split starts at an arbitrary byte, and a payload may contain anything, even another archive. So the
-reader trusts no magic number. Tasks emit each candidate record's offset with its successor's, and
-pointer jumping from the start of each file keeps the candidates that lie on its true chain.
+A split starts at an arbitrary byte, and a payload may contain anything, even another archive. So
+the reader trusts no magic number. Tasks emit each candidate record's offset with its successor's,
+and pointer jumping from the start of each file keeps the candidates that lie on its true chain.
 
-A null ``html`` is an empty payload, and payloads of any length are kept whole. A null ``url`` is written
-as ``about:blank``. A page without an id is always a response, and none refers to it. Repeated rows are
-each written, as equal records. An empty table writes no files, and no files read as an empty table.
-Other columns are ignored.
+A null ``html`` is an empty payload, and payloads of any length are kept whole. A null ``url`` is
+written as ``about:blank``. A page without an id is always a response, and none refers to it.
+Repeated rows are each written, as equal records. An empty table writes no files, and no files read
+as an empty table. Other columns are ignored.
 
 Tasks open archives through Arrow's file systems: shared mounts, HDFS, S3, GCS and Azure.
 """
@@ -51,9 +51,9 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into an empty or new folder.
 
-    Of equal payloads of at least ``min_revisit_bytes``, the smallest id is a response and the others
-    are revisits of it. Returns ``path`` and ``length`` of the files. Each task writes one and gives it
-    its name when it is complete, so a retry replaces the file and never adds to it.
+    Of equal payloads of at least ``min_revisit_bytes``, the smallest id is a response and the
+    others are revisits of it. Returns ``path`` and ``length`` of the files. Each task writes one
+    and gives it its name when it is complete, so a retry replaces the file and never adds to it.
     """
     if Location(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty.")
@@ -99,11 +99,12 @@ def read_archives(
 ) -> DataFrame:
     """The records of the files that ``archives`` lists by ``path`` and ``length``.
 
-    Gives each record's place, type, ids, ``url``, all named ``fields``, its ``payload`` and the digest
-    of that payload as read. A revisit has neither; see ``resolve_revisits``. Payloads are not shuffled.
+    Gives each record's place, type, ids, ``url``, all named ``fields``, its ``payload`` and the
+    digest of that payload as read. A revisit has neither; see ``resolve_revisits``. Payloads are
+    not shuffled.
 
-    Where a file's chain breaks, the job fails. If not ``strict``, that file instead ends with a row of
-    the type ``damaged``. A compressed file must have one gzip member per record.
+    Where a file's chain breaks, the job fails. If not ``strict``, that file instead ends with a row
+    of the type ``damaged``. A compressed file must have one gzip member per record.
     """
     tally = Tally(
         archives.where("length > 0").selectExpr("path", f"ceil(length / {split_bytes}) AS splits"),
@@ -130,7 +131,8 @@ def read_archives(
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit these columns of the record that it refers to, and its id as ``refers_to``.
 
-    The columns may be the payload or anything computed from it. They are null if that record is absent.
+    The columns may be the payload or anything computed from it. They are null if that record is
+    absent.
     """
     records = materialize(records)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -143,7 +145,12 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, original: int | None, crawl: str, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    original: int | None,
+    crawl: str,
+    date: str,
 ) -> tuple[dict[str, object], bytes]:
     digest, is_revisit = payload_digest(payload), original is not None
 

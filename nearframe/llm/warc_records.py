@@ -55,7 +55,7 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class Split:
-    """A byte range of an archive. Records that start in it are read to their end, even beyond it."""
+    """A byte range of an archive. Records that start in it are read whole, even beyond it."""
 
     def __init__(self, file: pa.NativeFile, start: int, end: int, is_gzip: bool):
         self._file, self._start, self._end, self._is_gzip = file, start, end, is_gzip
