@@ -1,9 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its result
-is written as Parquet and read again by the next, so no stage depends on a live executor of an earlier
-one. All stages but the last return the columns that they were given. Nulls, repeated rows and empty
-tables are treated as the operators in ``nearframe.llm`` describe.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
+result is written as Parquet and read again by the next, so no stage depends on a live executor of
+an earlier one. All stages but the last return the columns that they were given. Nulls, repeated
+rows and empty tables are treated as the operators in ``nearframe.llm`` describe.
 
     python corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. A rerun with the same ``out_dir`` skips finished ones."""
+    """Apply the ``STAGES`` to ``documents``. A rerun in one ``out_dir`` skips finished stages."""
     folder = Location(spark, out_dir or f"{shared_folder(spark)}/corpus/{unique_name()}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
