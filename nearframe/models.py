@@ -4,12 +4,14 @@ import string
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearframe.functions.arrays import to_matrix, unit_rows
+from nearframe.functions.arrays import to_matrix
 from nearframe.operators.embedding import Model
+from nearframe.operators.sizing import broadcast_if_small
 from nearframe.session import materialize, size_setting
+from nearframe.sources.tables import local_table
 
 WORD_PATTERN = "[A-Za-z]+"
 
@@ -22,9 +24,10 @@ def word_vector_model(token_vectors: DataFrame, dimension: int) -> Model:
 
     A text's words are its runs of ASCII letters, lower-cased. Its vector is the sum of their
     weights scaled to unit length, or zeros if it has no known word. A table within the broadcast
-    limit is copied to the tasks; a larger one is joined.
+    limit is copied to the tasks; a larger one is joined. Both add up in the order of the tokens, so
+    their vectors are equal to the last bit.
     """
-    limit = size_setting(token_vectors.sparkSession, "broadcastBytes") // (4 * dimension + 32)
+    limit = _tokens_that_fit(token_vectors.sparkSession, dimension)
     table = token_vectors.select("token", "weights").limit(limit + 1).toArrow()
     if len(table) > limit:
         return JoinedWordVectors(token_vectors, dimension)
@@ -37,12 +40,15 @@ class WordVectors:
 
     def __init__(self, tokens: list[str], weights: np.ndarray):
         self.dimension = weights.shape[1]
-        self._rows = {token.encode(): row for row, token in enumerate(tokens)}
-        self._weights = weights.astype(np.float32)
+        order = sorted(range(len(tokens)), key=tokens.__getitem__)
+        self._rows = {tokens[given].encode(): row for row, given in enumerate(order)}
+        self._weights = weights[order].astype(np.float32)
 
     def embed_documents(self, texts: list[str]) -> np.ndarray:
         """One vector per text."""
-        return unit_rows(np.array([self._sum(text) for text in texts])).astype(np.float32)
+        sums = np.array([self._sum(text) for text in texts])
+        lengths = np.sqrt(np.cumsum(sums * sums, axis=1)[:, -1:])
+        return (sums / np.where(lengths > 0, lengths, 1.0)).astype(np.float32)
 
     def embed_query(self, text: str) -> np.ndarray:
         """The vector of one text."""
@@ -51,10 +57,9 @@ class WordVectors:
     def _sum(self, text: str) -> np.ndarray:
         counts = Counter(map(self._rows.get, text.encode().translate(_WORD_BYTES).split()))
         counts.pop(None, None)
-        # Summing in vocabulary order makes the result independent of word order to the last bit.
         rows = sorted(counts)
         uses = np.fromiter(map(counts.get, rows), np.float64, len(rows))
-        return uses @ self._weights.take(rows, axis=0).astype(np.float64)
+        return np.add.reduce(uses[:, None] * self._weights.take(rows, axis=0), axis=0)
 
 
 class JoinedWordVectors:
@@ -64,16 +69,41 @@ class JoinedWordVectors:
         self.dimension = dimension
         self._token_vectors = token_vectors
 
+    def embed_documents(self, texts: list[str]) -> np.ndarray:
+        """One vector per text, computed by a Spark job."""
+        rows = [{"place": place, "text": text} for place, text in enumerate(texts)]
+        table = local_table(self._token_vectors.sparkSession, rows, "place int, text string")
+        embedded = self.embed_column(table, "text").toArrow().sort_by("place")
+        return to_matrix(embedded["embedding"]).astype(np.float32)
+
+    def embed_query(self, text: str) -> np.ndarray:
+        """The vector of one text."""
+        return self.embed_documents([text])[0]
+
     def embed_column(self, rows: DataFrame, text: str) -> DataFrame:
-        """``rows`` with an ``embedding`` of the column ``text``."""
+        """``rows`` with an ``embedding`` of the column ``text``.
+
+        The most frequent tokens get their weights from a small table of their own, and are kept out
+        of the join with the vocabulary, where they would be hot keys.
+        """
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        totals = ", ".join(f"sum(double(weights[{axis}]))" for axis in range(self.dimension))
+        each_word = f"explode(regexp_extract_all({text}, '{WORD_PATTERN}', 0)) AS word"
+        words = numbered.selectExpr("_row", each_word)
+        uses = materialize(words.groupBy("_row", F.expr("lower(word) AS token")).count())
+        limit = _tokens_that_fit(rows.sparkSession, self.dimension)
+        common = uses.groupBy("token").count().orderBy(F.desc("count"), "token").limit(limit)
+        vocabulary = self._token_vectors.select("token", "weights")
+        frequent = broadcast_if_small(common.select("token").join(vocabulary, "token", "left"))
+        rare = uses.join(frequent, "token", "left_anti").join(vocabulary, "token")
+
+        add_up = f"""aggregate(
+            sort_array(collect_list(struct(token, count, weights))),
+            array_repeat(0D, {self.dimension}),
+            (sums, word) -> zip_with(sums, word.weights, (x, y) -> x + word.count * double(y)))"""
         sums = (
-            numbered.selectExpr("_row", f"explode(regexp_extract_all({text}, '{WORD_PATTERN}', 0))")
-            .selectExpr("_row", "lower(col) AS token")
-            .join(self._token_vectors, "token")
+            rare.unionByName(uses.join(frequent.where("weights IS NOT NULL"), "token"))
             .groupBy("_row")
-            .agg(F.expr(f"array({totals}) AS _sum"))
+            .agg(F.expr(f"{add_up} AS _sum"))
             .withColumn("_length", F.expr("sqrt(aggregate(_sum, 0D, (total, x) -> total + x * x))"))
         )
         embedding = f"""CASE
@@ -95,3 +125,7 @@ class LetterCounts:
         """The 26 counts of one text."""
         counts = np.bincount(np.frombuffer(text.encode(), dtype=np.uint8), minlength=128)
         return counts[ord("a") : ord("z") + 1]
+
+
+def _tokens_that_fit(spark: SparkSession, dimension: int) -> int:
+    return size_setting(spark, "broadcastBytes") // (4 * dimension + 64)

@@ -1,5 +1,6 @@
 """Running a user's embedding model on the executors."""
 
+import hashlib
 import logging
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -7,15 +8,19 @@ from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe.functions.arrays import to_vectors
-from nearframe.session import materialize
+from nearframe.session import materialize, size_setting
 
 logger = logging.getLogger(__name__)
 
+_MODELS_KEPT = 4
+# The latest broadcasts, by application and by the digest of the model that they hold.
+_shipped: dict[tuple[str, bytes], Broadcast] = {}
+
 
 class TextModel(Protocol):
     """A picklable model that runs inside tasks.
@@ -64,6 +69,24 @@ def model_dimension(model: Model) -> int:
     return getattr(model, "dimension", None) or len(model.embed_query("dimension"))
 
 
+def ship_model(spark: SparkSession, model: TextModel) -> Broadcast:
+    """The pickled model as a broadcast, which calls and micro-batches share while it is unchanged.
+
+    A model beyond ``spark.nearframe.modelBytes`` is refused.
+    """
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > size_setting(spark, "modelBytes"):
+        raise ValueError(
+            f"The model takes {len(pickled)} bytes, more than spark.nearframe.modelBytes. "
+            "Let it load its weights inside the task, or give it an embed_column method."
+        )
+    key = spark.sparkContext.applicationId, hashlib.sha256(pickled).digest()
+    shipped = _shipped[key] = _shipped.pop(key, None) or spark.sparkContext.broadcast(pickled)
+    for oldest in list(_shipped)[:-_MODELS_KEPT]:
+        _shipped.pop(oldest, None)
+    return shipped
+
+
 def encode_queries(model: TextModel, texts: list[str]) -> np.ndarray:
     """One vector per text from the single-text call."""
     return _checked([model.embed_query(text) for text in texts], texts)
@@ -96,7 +119,7 @@ def _embed(
 ) -> DataFrame:
     if isinstance(model, TableModel):
         return model.embed_column(rows, text)
-    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    shipped = ship_model(rows.sparkSession, model)
 
     @F.arrow_udf("array<float>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 SIZE_DEFAULTS = {
     "tileRecords": 32_768,
     "tileQueries": 8_192,
+    "tileBytes": 32 << 20,
     "broadcastBytes": 32 << 20,
-    "pruneAbovePairs": 500_000_000_000,
+    "modelBytes": 512 << 20,
 }
 
 RECOMMENDED_CONF = {
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,10 +2,16 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from nearframe.models import JoinedWordVectors, LetterCounts, WordVectors, word_vector_model
-from nearframe.operators.embedding import embed_documents, embed_queries, encode_documents
+from nearframe.operators.embedding import (
+    embed_documents,
+    embed_queries,
+    encode_documents,
+    ship_model,
+)
 from nearframe.sources.tables import SCHEMAS, local_table
 from tests.models import LengthModel
 from tests.support import session_with, values
@@ -72,3 +78,28 @@ def test_word_vectors_of_any_vocabulary_size_sum_whole_texts(spark, limit, kind)
     assert isinstance(model, kind)
     found = vectors(session, list(expected), embed_documents, model)
     assert found == [pytest.approx(vector) for vector in expected.values()]
+
+
+def test_both_forms_of_word_vectors_agree_to_the_last_bit(spark):
+    random = np.random.default_rng(0)
+    words = [first + second for first in "zyx" for second in "abcdefghij"]
+    weights = random.normal(size=(30, 8)) * 10.0 ** random.integers(-9, 9, (30, 8))
+    tokens = [{"token": word, "weights": row.tolist()} for word, row in zip(words, weights)]
+    texts = [" ".join(random.choice([*words, "unknown"], 80)) for _ in range(50)]
+    held, joined = (
+        word_vector_model(local_table(session, tokens, SCHEMAS["token_vectors"]), 8)
+        for session in (spark, session_with(spark, broadcastBytes=1000))
+    )
+    assert isinstance(joined, JoinedWordVectors)
+    assert np.array_equal(joined.embed_documents(texts), held.embed_documents(texts))
+    assert np.array_equal(joined.embed_query(texts[0]), held.embed_query(texts[0]))
+
+
+def test_a_model_is_weighed_and_shipped_once_until_it_changes(spark):
+    model = LengthModel()
+    first = ship_model(spark, model)
+    assert ship_model(spark.newSession(), model) is first
+    model.refused = "x" * 10_000
+    assert ship_model(spark, model) is not first
+    with pytest.raises(ValueError, match="modelBytes"):
+        ship_model(session_with(spark, modelBytes=10_000), model)
