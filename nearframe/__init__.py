@@ -4,7 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-from nearframe.collection import Collection, Document
+from nearframe.collection import Collection
+from nearframe.documents import Document
 from nearframe.retriever import Retriever
 from nearframe.session import build_session
 from nearframe.sources.index import CellIndex

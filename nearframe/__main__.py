@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,16 +39,21 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the functions in ``nearframe.plans`` that take a ``data_dir``."""
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions in these modules that take a ``data_dir``, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and "data_dir" in inspect.signature(member).parameters
     }
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of ``nearframe.plans`` by its name."""
+    return jobs_in(*_MODULES)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show the start of its result."""
     known = jobs()

@@ -5,41 +5,30 @@ what the caller sends or asks for passes through this process. For many calls, u
 and ``StoreView``, which answer them all in one job.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from nearframe import defaults
+from nearframe.documents import Document, Metadata, as_lists, in_order, text_batch
 from nearframe.functions.metadata import as_json_object
 from nearframe.retriever import Retriever
 from nearframe.sources.tables import SCHEMAS, local_table
 from nearframe.store import VectorStore
 from nearframe.view import StoreView
 
-Metadata = Mapping[str, Any]
 Query = str | Sequence[float]
 
 
-@dataclass(frozen=True)
-class Document:
-    """A text with its metadata. Any object with these three attributes can be added as one."""
-
-    page_content: str
-    metadata: Metadata = field(default_factory=dict)
-    id: str | None = None
-
-
 class Collection:
     """Opens the named collection of a store, creating it if it is missing.
 
     Args:
         metric: ``l2``, ``ip`` or ``cosine``; by default as saved, and ``l2`` for a new collection.
         ef_search: The breadth of approximate searches that set none.
-        drop_old: Discard the records that the collection has.
-        approximate: Search through the store's index rather than exactly.
+        drop_old: Drop the collection with its records, settings and index, and create it anew.
+        approximate: Search through the collection's index rather than exactly.
     """
 
     def __init__(
@@ -53,9 +42,7 @@ class Collection:
         approximate: bool = False,
     ):
         self.store, self.name, self.approximate = store, name, approximate
-        store.configure(name, metric=metric, ef_search=ef_search)
-        if drop_old:
-            self.clear()
+        store.configure(name, metric=metric, ef_search=ef_search, drop_old=drop_old)
 
     @classmethod
     def from_texts(
@@ -80,10 +67,7 @@ class Collection:
         **settings: Any,
     ) -> "Collection":
         """Open a collection and add documents. ``ids`` count only if no document has its own."""
-        collection = cls(store, **settings)
-        anonymous = all(document.id is None for document in documents)
-        collection.add_documents(documents, ids if anonymous else None)
-        return collection
+        return cls.from_texts(store, *as_lists(documents, ids, own_ids_first=True), **settings)
 
     def add_texts(
         self,
@@ -92,29 +76,14 @@ class Collection:
         ids: Sequence[str | None] | None = None,
     ) -> list[str]:
         """Embed and upsert texts. Returns their ids in order; missing ones are generated."""
-        lists = {
-            "texts": list(texts),
-            "metadatas": [as_json_object(metadata) for metadata in metadatas or ()] or None,
-            "ids": ids,
-        }
-        if not lists["texts"]:
-            return []
-        if len({len(values) for values in lists.values() if values is not None}) > 1:
-            raise ValueError("There must be as many ids and metadatas as texts.")
-        if None in lists["texts"]:
-            raise ValueError("A text cannot be None.")
-        added = self.store.add_texts(self._call("text_batches", batch_no=0, **lists))
+        added = self.store.add_texts(text_batch(self.store.spark, self.name, texts, metadatas, ids))
         return [row.id for row in sorted(added.entries.select("seq", "id").collect())]
 
     def add_documents(
         self, documents: Sequence[Document], ids: Sequence[str | None] | None = None
     ) -> list[str]:
         """``add_texts`` for documents, whose own ids give way to ``ids``."""
-        return self.add_texts(
-            [document.page_content for document in documents],
-            [document.metadata for document in documents],
-            [document.id for document in documents] if ids is None else ids,
-        )
+        return self.add_texts(*as_lists(documents, ids, own_ids_first=False))
 
     def search(self, query: Query, k: int = defaults.K, **options: Any) -> list[Document]:
         """The ``k`` documents nearest to a text or a vector, best first.
@@ -128,7 +97,7 @@ class Collection:
     ) -> list[tuple[Document, float]]:
         """``search`` with each document's score; higher is better."""
         hits = self.view().similarity_search(self._query(query, **options), k)
-        return [(_document(hit), hit.score) for hit in _in_order(hits, "rank")]
+        return [(Document.from_row(hit), hit.score) for hit in in_order(hits)]
 
     def diverse_search(
         self,
@@ -140,23 +109,23 @@ class Collection:
     ) -> list[Document]:
         """``k`` of the ``fetch_k`` nearest documents, by maximal marginal relevance."""
         hits = self.view().diverse_search(self._query(query, **options), k, fetch_k, lambda_mult)
-        return [_document(hit) for hit in _in_order(hits, "rank")]
+        return [Document.from_row(hit) for hit in in_order(hits)]
 
     def filter_search(self, metadata_filter: Metadata, k: int = defaults.K) -> list[Document]:
         """The first ``k`` documents, in insertion order, whose metadata has the given values."""
         call = self._call("text_queries", metadata_filter=as_json_object(metadata_filter))
         hits = self.store.view([self.name]).filter_search(call, k)
-        return [_document(hit) for hit in _in_order(hits, "rank")]
+        return [Document.from_row(hit) for hit in in_order(hits)]
 
     def get_by_ids(self, ids: Sequence[str]) -> list[Document]:
         """The documents with these ids, once each and as listed; unknown ids are skipped."""
         found = self.store.view([self.name]).get_by_ids(self._call("id_lookups", ids=ids))
-        return [_document(row) for row in _in_order(found, "pos")]
+        return [Document.from_row(row) for row in in_order(found, "pos")]
 
     def vectors_by_ids(self, ids: Sequence[str]) -> dict[str, list[float]]:
         """The stored vector of every known id."""
         found = self.store.view([self.name]).vectors_by_ids(self._call("id_lookups", ids=ids))
-        return {row.id: row.embedding for row in _in_order(found, "pos")}
+        return {row.id: row.embedding for row in in_order(found, "pos")}
 
     def delete(
         self, ids: Sequence[str] | None = None, metadata_filter: Metadata | None = None
@@ -205,15 +174,3 @@ class Collection:
             values["metadata_filter"] = as_json_object(metadata_filter)
         call = self._call(table, ef_search=ef_search, **values)
         return call.select("query_id", "collection_name", "ef_search", *values)
-
-
-def _in_order(answer: DataFrame, column: str) -> list[Row]:
-    return sorted(answer.collect(), key=lambda row: row[column])
-
-
-def _document(row: Row) -> Document:
-    try:
-        metadata = json.loads(row.metadata)
-    except json.JSONDecodeError:
-        metadata = None
-    return Document(row.page_content, metadata if isinstance(metadata, dict) else {}, row.id)

@@ -1,6 +1,7 @@
 """What a call means when it leaves an option out."""
 
 COLLECTION = "DefaultCollection"
+MODEL_NAME = "default"
 METRIC = "l2"
 SEARCH_TYPE = "similarity"
 K = 4

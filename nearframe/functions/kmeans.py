@@ -1,95 +1,88 @@
-"""k-means on one tile of vectors, seeded by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+"""The arithmetic of one Lloyd pass over one tile of vectors.
+
+A cluster is described by its *totals*: its number of points, the sums of their coordinates, and
+optionally a histogram. Totals of different tiles simply add up.
+"""
 
 import numpy as np
 
-from nearframe.functions.arrays import row_dots
+from nearframe.functions.arrays import batches_by_cost, row_dots, runs
 
-_ITERATIONS = 10
-_SEED_TRIALS = 4
-_SEED_CANDIDATES_PER_CENTER = 32
+_PAIRS_AT_ONCE = 1 << 21
 # Outliers are drawn in to here, where their squares still fit single precision.
 _FARTHEST = 1e12
 
-_TRIAL_QUERIES = 128
-_TRIAL_NEIGHBORS = 10
+# A trial neighbor lies this many residuals away, which errs on the far side for few dimensions.
+_TRIAL_STEP = 1.5
 _TRIAL_RECALL = 0.97
+_NEIGHBORS = 10
+_RANK_BINS = np.unique(np.ceil(1.15 ** np.arange(100)))
 
 
-def fit_centers(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` non-empty clusters: their means, and the cluster of every point.
+def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -> np.ndarray:
+    """Per center, the totals of the points that are nearest to it.
 
-    Clusters with close numbers tend to lie close together. The outcome depends only on the points
-    and their order, so a retried task repeats it.
+    With trials, every point also gets a made-up close neighbor, displaced from it as another point
+    of its cluster is from the center. The histogram counts which of the point's centers, nearest
+    first, that neighbor falls to.
     """
-    scaled = _standardized(points)
-    axes = np.ascontiguousarray(scaled.T, dtype=np.float64)
-
-    centers, labels = _seed(scaled, count), None
-    for _ in range(_ITERATIONS):
-        closeness = scaled @ centers.T
-        closeness -= row_dots(centers, centers) / 2
-        closest = closeness.argmax(axis=1)
-        if np.array_equal(closest, labels):
-            break
-        labels = np.unique(closest, return_inverse=True)[1]
-        centers = _means(axes, labels).astype(np.float32)
-    return _means(points.T, labels), labels
+    scaled, targets = _standardized(points, centers)
+    offsets = row_dots(targets, targets) / 2
+    portions = list(batches_by_cost(np.full(len(points), len(centers)), _PAIRS_AT_ONCE))
+    labels = np.concatenate([(scaled[rows] @ targets.T - offsets).argmax(1) for rows in portions])
+
+    order = np.argsort(labels, kind="stable")
+    starts, counts = runs(labels[order])
+    sums = np.add.reduceat(points[order], starts)
+    totals = np.zeros((len(centers), 1 + points.shape[1]))
+    totals[labels[order[starts]]] = np.column_stack([counts, sums])
+    if not with_trials:
+        return totals
+
+    histogram, partners = np.zeros((len(centers), len(_RANK_BINS))), np.roll(order, 1)
+    for rows in portions:
+        own, other = order[rows], partners[rows]
+        closeness = scaled[own] @ targets.T - offsets
+        shift = _TRIAL_STEP * (scaled[other] - targets[labels[other]]) @ targets.T
+        home = np.take_along_axis(closeness, (closeness + shift).argmax(axis=1)[:, None], axis=1)
+        bins = np.searchsorted(_RANK_BINS[:-1], np.count_nonzero(closeness >= home, axis=1))
+        np.add.at(histogram, (labels[own], bins), 1)
+    return np.hstack([totals, histogram])
+
+
+def centers_of(totals: np.ndarray, dimension: int) -> np.ndarray:
+    """The means of non-empty clusters."""
+    return totals[:, 1 : dimension + 1] / totals[:, :1]
+
+
+def clusters_to_search(totals: np.ndarray, dimension: int) -> float:
+    """How many clusters, nearest first, hold the close neighbors of nearly every point.
+
+    To those that the trials needed come as many as it takes to have room for the neighbors at all.
+    """
+    reached = np.cumsum(totals[:, dimension + 1 :].sum(axis=0))
+    needed = _RANK_BINS[np.searchsorted(reached, _TRIAL_RECALL * reached[-1])]
+    return float(needed + _NEIGHBORS / np.median(totals[:, 0]))
 
 
-def clusters_to_search(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> float:
-    """How many clusters, nearest first, hold nearly all close neighbors of a point.
+def nearby_order(centers: np.ndarray, group: int) -> np.ndarray:
+    """An order in which each ``group`` of consecutive centers lies close together.
 
-    Some of the points, which must be distinct, serve as trial queries among the others.
+    The centers are cut again and again across the direction in which they spread most. Cuts fall on
+    powers of two, so that runs of several groups lie close together as well.
     """
-    neighbors = min(_TRIAL_NEIGHBORS, len(points) - 1)
-    if not neighbors:
-        return 1.0
-    trials = np.random.default_rng(0).permutation(len(points))[:_TRIAL_QUERIES]
-    to_points, to_centers = (row_dots(m, m) - 2 * points[trials] @ m.T for m in (points, centers))
-    to_points[np.arange(len(trials)), trials] = np.inf
-    homes = labels[np.argpartition(to_points, neighbors - 1, axis=1)[:, :neighbors]]
-    places = np.argsort(np.argsort(to_centers, axis=1), axis=1) + 1
-    return float(np.quantile(np.take_along_axis(places, homes, axis=1), _TRIAL_RECALL))
-
-
-def _standardized(points: np.ndarray) -> np.ndarray:
-    """The points in single precision, moved and scaled so that typical ones stay apart in it."""
-    spaced = slice(None, None, len(points) // 256 + 1)
-    centered = points - np.median(points[spaced], axis=0)
-    sizes = np.abs(centered).max(axis=1)
-    typical = np.median(sizes[sizes > 0]) if sizes.any() else 1.0
-    return np.clip(centered / typical, -_FARTHEST, _FARTHEST).astype(np.float32)
-
-
-def _means(axes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    sums = np.column_stack([np.bincount(labels, axis) for axis in axes])
-    return sums / np.bincount(labels)[:, None]
-
-
-def _seed(points: np.ndarray, count: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    points = points[random.permutation(len(points))[: count * _SEED_CANDIDATES_PER_CENTER]]
-    squares = row_dots(points, points)
-
-    def gaps_to(center: int) -> np.ndarray:
-        differences = points - points[center]
-        return row_dots(differences, differences)
-
-    chosen, gaps = [0], gaps_to(0)
-    while len(chosen) < count and gaps.any():
-        running = np.cumsum(gaps, dtype=np.float64)
-        trials = np.searchsorted(running, random.random(_SEED_TRIALS) * running[-1])
-        outcomes = np.minimum(gaps, squares[trials, None] + squares - 2 * points[trials] @ points.T)
-        chosen.append(trials[outcomes.sum(axis=1).argmin()])
-        gaps = np.minimum(gaps, gaps_to(chosen[-1]))
-    return _chained(np.unique(points[chosen], axis=0))
-
-
-def _chained(centers: np.ndarray) -> np.ndarray:
-    """The centers in the order of a walk that always goes to the nearest one not yet visited."""
-    gaps = row_dots(centers, centers) - 2 * centers @ centers.T
-    walk = [0]
-    while len(walk) < len(centers):
-        gaps[:, walk[-1]] = np.inf
-        walk.append(gaps[walk[-1]].argmin())
-    return centers[walk]
+    if len(centers) <= group:
+        return np.arange(len(centers))
+    spread = centers - centers.mean(axis=0)
+    order = np.argsort(spread @ np.linalg.svd(spread, full_matrices=False)[2][0])
+    sides = np.split(order, [group << ((len(centers) - 1) // group).bit_length() - 1])
+    return np.concatenate([side[nearby_order(centers[side], group)] for side in sides])
+
+
+def _standardized(points: np.ndarray, centers: np.ndarray) -> list[np.ndarray]:
+    """Both in single precision, moved and scaled so that typical centers stay apart in it."""
+    origin = np.quantile(centers, 0.5, axis=0, method="lower")
+    sizes = np.abs(centers - origin).max(axis=1)
+    typical = np.quantile(sizes[sizes > 0], 0.5, method="lower") if sizes.any() else 1.0
+    moved = ((each - origin) / typical for each in (points, centers))
+    return [np.clip(each, -_FARTHEST, _FARTHEST).astype(np.float32) for each in moved]

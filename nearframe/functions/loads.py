@@ -6,6 +6,7 @@ Operators accept any orderable ``seq`` that is unique within a collection. Saved
 position within its call.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ SEQ_TYPE = "struct<load: int, no: bigint, pos: int>"
 IMPORT_LOAD = 0
 
 
-def load_seq(load: int, no: str, pos: str = "0") -> Column:
+def load_seq(load: int | str, no: str, pos: str = "0") -> Column:
     """The ``seq`` of a row from the names of its number and position columns."""
     return F.expr(f"named_struct('load', {load}, 'no', bigint({no}), 'pos', int({pos}))")
 
@@ -32,15 +33,27 @@ def feed_number() -> Column:
 
 @dataclass(frozen=True)
 class Load:
-    """One batch job or stream that writes to a store. Later loads have higher numbers."""
+    """One batch job or stream that writes to a store. Later loads have higher numbers.
 
-    name: str
+    A named load may go on after others have written. Its ``earlier`` stretches each have a load
+    number and the highest row number that they saved. Rows up to there, repeated or late, keep that
+    place, and only rows beyond all of them rank as new.
+    """
+
+    name: str | None
     number: int
     id_seed: str
+    earlier: Sequence[Sequence[int]] = ()
+
+    @property
+    def first_number(self) -> int:
+        """The lowest load number that a row of this load can get."""
+        return self.earlier[0][0] if self.earlier else self.number
 
     def seq(self, no: str, pos: str = "0") -> Column:
         """The ``seq`` of a row of this load."""
-        return load_seq(self.number, no, pos)
+        cases = "".join(f"WHEN {no} <= {last}L THEN {number} " for number, last in self.earlier)
+        return load_seq(f"CASE {cases}ELSE {self.number} END" if cases else self.number, no, pos)
 
     def fresh_id(self, no: str, pos: str) -> Column:
         """A UUID for a row that came without an id.

@@ -1,13 +1,13 @@
-"""Grouping each collection's vectors into cells of nearby vectors.
+"""Grouping each collection's vectors into cells of nearby vectors, by distributed k-means.
 
-All collections are clustered in the same few jobs. A collection that fits one tile is clustered
-whole, in one task. A larger one is divided top-down into regions, each split in its own task from
-a tile's worth of seeds. Seeds only place the centroids: every vector is then assigned to a cell.
+All collections are clustered in the same jobs, by the same method at every size. Seeds are chosen
+among all vectors by a hash of their values. In each Lloyd pass every tile of vectors meets its
+collection's centroids and returns partial sums, which are added up per cell. The tiling therefore
+changes the centroids by rounding only.
 """
 
-import math
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,173 +15,141 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.functions.arrays import earlier_copies, to_matrix, to_vectors
-from nearframe.functions.kmeans import clusters_to_search, fit_centers
-from nearframe.functions.vectors import mean_vector
+from nearframe.functions.arrays import runs, to_matrix, to_vectors
+from nearframe.functions.kmeans import centers_of, clusters_to_search, nearby_order, partial_totals
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
-from nearframe.operators.sizing import ROW_BYTES, hint_by_size
+from nearframe.operators.sizing import broadcast_if_small, spread
 from nearframe.operators.skew import rank_within
-from nearframe.operators.tiles import measure
-from nearframe.session import Tally, materialize, size_setting
+from nearframe.operators.tiles import map_tiles, measure
+from nearframe.session import materialize, size_setting
 
-_SEEDS_PER_CELL = 64
-_DRAW = f"pmod(xxhash64(seq, 'seed'), {1 << 40}L) / {1 << 40}L"
+LLOYD_PASSES = 5
 
-# A region is known by the first of the cell numbers reserved for it; "budget" says how many.
-_REGION_FIELDS = """parent int, region int, budget int, population double, cell_size double,
-    cells int, reach double, centroid array<double>"""
+_TOTAL_FIELDS = "seq bigint, slot bigint, totals array<double>"
+_CELL_FIELDS = """cell int, centroid array<double>, pack int, cells int, cell_size double,
+    reach double"""
 
 
 def train_centroids(
-    vectors: DataFrame,
-    dimension: int,
-    keys: Sequence[str] = BY_COLLECTION,
-    *,
-    refine: bool = False,
+    vectors: DataFrame, dimension: int, keys: Sequence[str] = BY_COLLECTION
 ) -> DataFrame:
-    """Learn up to ``ceil(sqrt(n))`` centroids for every group of ``n`` valid vectors.
+    """Learn up to ``ceil(sqrt(n))`` centroids from all ``n`` valid vectors of every group.
 
-    An optional ``cell_density`` column, constant per group, scales that number. With ``refine``,
-    one more pass moves the centroids of large groups to the means of all their vectors.
+    An optional ``cell_density`` column, constant per group, scales that number.
 
     Returns:
         ``cell`` (from 0 without gaps) and ``centroid``; ``pack``, which bundles nearby cells into
-        about a tile of vectors; the planned number of ``cells`` and ``cell_size``; and ``reach``,
-        the number of cells that the close neighbors of a vector around here were found to lie in.
+        about a tile of vectors; the group's number of ``cells`` and mean ``cell_size``; and
+        ``reach``, the number of cells that the close neighbors of a vector are expected to lie in.
     """
-    tile = size_setting(vectors.sparkSession, "tileRecords")
-    density = "first(cell_density)" if "cell_density" in vectors.columns else "1"
-    plans = (
-        vectors.groupBy(*keys)
-        .agg(
-            F.expr("double(count(*)) AS population"),
-            F.expr(f"int(ceil({density} * sqrt(count(*)))) AS cells"),
+    density = "cell_density" if "cell_density" in vectors.columns else "1D"
+    points = vectors.selectExpr(*keys, "seq AS query_id", "embedding", f"{density} AS density")
+    points = materialize(spread(points))
+    clusters = materialize(_seeds(points, list(keys)))
+    workload = measure(points, clusters, keys, dimension + 1, whole_records=True)
+
+    key_fields = list(vectors.select(*keys).schema)
+    schema = StructType([*key_fields, *StructType.fromDDL(_TOTAL_FIELDS)])
+    for passes_left in reversed(range(LLOYD_PASSES)):
+        lloyd_pass = partial(_tile_totals, dimension, not passes_left)
+        clusters = map_tiles(points, clusters, workload, lloyd_pass, schema)
+        if workload.splits_queries:
+            clusters = clusters.repartition("slot").mapInArrow(_add_totals, schema)
+
+    pack_rows = size_setting(vectors.sparkSession, "tileRecords")
+    return materialize(
+        clusters.groupBy(*keys).applyInArrow(
+            lambda group: _numbered(group, list(keys), dimension, pack_rows),
+            StructType([*key_fields, *StructType.fromDDL(_CELL_FIELDS)]),
         )
-        .selectExpr(
-            "*", "population / cells AS cell_size", "0 AS region", "cells AS budget", "1D AS reach"
-        )
-    )
-    tally = Tally(plans, size=f"sum({ROW_BYTES})", vectors="max(population)", cells="max(cells)")
-    plans, most = materialize(tally.frame), tally.totals()
-    seeds = (
-        vectors.selectExpr(*keys, "seq", "embedding", f"{_DRAW} AS draw")
-        .join(hint_by_size(plans, most["size"]), list(keys))
-        .where(f"draw * population < greatest({tile}, {_SEEDS_PER_CELL} * cells)")
-    )
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY region) - 1"
-    cells_per_pack = f"greatest(floor({tile} * IF(sampled, 0.5, 2) / cell_size), 1)"
-    centroids = materialize(
-        _divide(seeds, list(keys), tile, most["cells"])
-        .selectExpr("*", f"{number} AS cell", f"cells * cell_size > {tile} + 0.5 AS sampled")
-        .selectExpr("*", f"int(cell DIV {cells_per_pack}) AS pack")
-        .selectExpr(*keys, "cell", "centroid", "pack", "cells", "cell_size", "reach", "sampled")
     )
-    if refine and most["vectors"] > tile:
-        centroids = _recenter(centroids, vectors, list(keys), dimension)
-    return centroids.drop("sampled")
 
 
 def assign_cells(
-    vectors: DataFrame,
-    centroids: DataFrame,
-    keys: Sequence[str] = BY_COLLECTION,
-    carry: Sequence[str] = ("pack",),
-    *,
-    unique: str = "seq",
-    with_cosine: bool = False,
+    vectors: DataFrame, centroids: DataFrame, dimension: int, keys: Sequence[str] = BY_COLLECTION
 ) -> DataFrame:
-    """Add to every vector its Euclidean-nearest ``cell``, ties to the lower, and its ``distance``.
+    """Add each vector's Euclidean-nearest ``cell``, with its ``pack`` and its ``distance``.
 
-    Vectors of groups without centroids are left out. ``unique`` identifies a vector in its group.
+    Ties go to the lower cell. Vectors of groups without centroids are left out.
     """
-    asked = {"query_id": F.col(unique), "k": F.lit(1), "metric": F.lit("l2")}
-    queries = vectors.selectExpr(*keys, unique, "embedding", "struct(*) AS row").withColumns(asked)
-    records = centroids.selectExpr(*keys, "cell AS seq", "centroid AS embedding", "cell", *carry)
-    workload = measure(queries, records, keys)
-    repeated = ["row", *keys, "query_id", "k"] if workload.splits_records else ["row"]
-    found = ["cell", *carry]
-    hits = scan_tiles(queries, records, workload, repeated, found, with_cosine=with_cosine)
-    if workload.splits_records:
-        hits = rank_within(hits, [*keys, "query_id"], ["distance", "cell"])
-    return hits.selectExpr("row.*", *found, "distance", *(["cosine"] if with_cosine else []))
-
-
-def describe_cells(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+    asked = ["seq AS query_id", "embedding", "1 AS k", "'l2' AS metric", "struct(*) AS row"]
+    queries = vectors.selectExpr(*keys, *asked)
+    records = centroids.selectExpr(*keys, "cell AS seq", "centroid AS embedding", "cell", "pack")
+    workload = measure(queries, records, keys, dimension, whole_records=True)
+    hits = scan_tiles(queries, records, workload, ["row"], ["cell", "pack"])
+    return hits.selectExpr("row.*", "cell", "pack", "distance")
+
+
+def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) -> DataFrame:
     """Add to every centroid the ``records`` nearest to it and their summed ``squared_error``."""
     cell = [*BY_COLLECTION, "cell"]
     members = (
-        assign_cells(vectors.select(*BY_COLLECTION, "seq", "embedding"), centroids, carry=())
+        assign_cells(vectors.select(*BY_COLLECTION, "seq", "embedding"), centroids, dimension)
         .groupBy(*cell)
         .agg(F.expr("count(*) AS records"), F.expr("sum(distance * distance) AS squared_error"))
     )
     return centroids.join(members, cell, "left").fillna(0, ["records", "squared_error"])
 
 
-def _divide(seeds: DataFrame, keys: list[str], tile: int, most_cells: int) -> DataFrame:
-    """Split regions level by level until each has a budget of one cell."""
-    most_children = max(2, tile // _SEEDS_PER_CELL)
-    schema = StructType([*seeds.select(*keys).schema, *StructType.fromDDL(_REGION_FIELDS)])
-    split = partial(_split_region, keys, most_children)
-    leaves = []
-    while True:
-        thinned = seeds.where(f"draw * population < {tile}")
-        regions = thinned.groupBy(*keys, "region").applyInArrow(lambda table: split(table), schema)
-        if most_cells > most_children:
-            regions = materialize(regions)
-        leaves.append(regions.where("budget = 1"))
-        if most_cells <= most_children or regions.where("budget > 1").isEmpty():
-            return reduce(DataFrame.union, leaves)
-        children = regions.withColumnRenamed("region", "cell").withColumnRenamed("parent", "region")
-        inherited = ["budget", "population", "reach"]
-        undivided = seeds.where(f"budget > {most_children}").drop(*inherited)
-        seeds = materialize(
-            assign_cells(undivided, children, [*keys, "region"], inherited)
-            .where("budget > 1")
-            .withColumn("region", F.col("cell"))
-            .drop("cell", "distance")
-        )
+def _seeds(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Different vectors with low hashes, as the totals of clusters of one.
+
+    Only the lowest of each residue class competes, so a task sends on a few rows per cell at most.
+    """
+    wanted = points.groupBy(*keys).agg(F.expr("int(ceil(first(density) * sqrt(count(*)))) AS k"))
+    lowest = (
+        points.join(broadcast_if_small(wanted), keys)
+        .withColumn("draw", F.xxhash64("embedding"))
+        .groupBy(*keys, "k", F.expr("pmod(draw, 4 * k + 256)"))
+        .agg(F.expr("min(draw) AS seq"), F.expr("min_by(embedding, draw) AS embedding"))
+    )
+    return rank_within(lowest, keys, ["seq"]).selectExpr(
+        *keys,
+        "seq",
+        "monotonically_increasing_id() AS slot",
+        "array_prepend(CAST(embedding AS array<double>), 1D) AS totals",
+    )
+
 
+def _tile_totals(
+    dimension: int, is_last: bool, points: pa.RecordBatch, clusters: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    clusters = clusters.sort_by("seq")
+    centers = centers_of(to_matrix(clusters["totals"]), dimension)
+    totals = partial_totals(to_matrix(points["embedding"]), centers, with_trials=is_last)
+    yield _with_totals(clusters, totals).filter(totals[:, 0] > 0)
 
-def _split_region(keys: list[str], most_children: int, seeds: pa.Table) -> pa.Table:
-    """Cluster one region's seeds, and share its budget among the clusters by their variety."""
-    points = to_matrix(seeds.sort_by("seq")["embedding"])
-    region, budget, population = (seeds[c][0].as_py() for c in ("region", "budget", "population"))
-    is_last = budget <= most_children
-    wanted = budget if is_last else min(most_children, 2 * math.isqrt(budget))
-    centers, labels = fit_centers(points, wanted)
-    distinct = earlier_copies(points) == 0
-    reach = clusters_to_search(points[distinct], centers, labels[distinct])
-
-    budgets = np.ones(len(centers), dtype=np.int32)
-    if not is_last and len(centers) > 1:
-        variety = np.bincount(labels[distinct], minlength=len(centers))
-        budgets += (budget - len(centers)) * variety // variety.sum()
-    inherited = seeds.take(np.zeros(len(centers), dtype=np.int64))
+
+def _add_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the totals of each ``slot``, holding one row per slot and one batch at a time."""
+    so_far: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*so_far, batch]).sort_by("slot")
+        starts, _ = runs(np.asarray(rows["slot"]))
+        totals = np.add.reduceat(to_matrix(rows["totals"]), starts)
+        so_far = [_with_totals(rows.take(starts), totals)]
+    yield from so_far
+
+
+def _with_totals(clusters: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
+    field = clusters.schema.field("totals")
+    return clusters.drop_columns("totals").append_column(field, to_vectors(totals).cast(field.type))
+
+
+def _numbered(clusters: pa.Table, keys: list[str], dimension: int, pack_rows: int) -> pa.Table:
+    """One group's cells, of which there are about the square root of its vectors."""
+    totals = to_matrix(clusters.sort_by("seq")["totals"])
+    centers, cell_size = centers_of(totals, dimension), totals[:, 0].mean()
+    cells_per_pack = max(int(pack_rows / cell_size), 1)
+    cell = np.arange(len(totals), dtype=np.int32)
     return pa.table(
-        {key: inherited[key] for key in keys}
+        {key: clusters[key] for key in keys}
         | {
-            "parent": inherited["region"],
-            "region": (region + np.cumsum(budgets) - budgets).astype(np.int32),
-            "budget": budgets,
-            "population": population * np.bincount(labels) / len(labels),
-            "cell_size": inherited["cell_size"],
-            "cells": inherited["cells"],
-            "reach": reach * np.asarray(inherited["reach"]),
-            "centroid": to_vectors(centers),
+            "cell": cell,
+            "centroid": to_vectors(centers[nearby_order(centers, cells_per_pack)]),
+            "pack": cell // cells_per_pack,
+            "cells": np.full_like(cell, len(cell)),
+            "cell_size": np.full(len(cell), cell_size),
+            "reach": np.full(len(cell), clusters_to_search(totals, dimension)),
         }
     )
-
-
-def _recenter(
-    centroids: DataFrame, vectors: DataFrame, keys: list[str], dimension: int
-) -> DataFrame:
-    """One Lloyd step over all vectors of the groups whose centroids came from seeds."""
-    cell = [*keys, "cell"]
-    points = vectors.select(*keys, "seq", "embedding")
-    means = (
-        assign_cells(points, centroids.where("sampled"), keys, ())
-        .groupBy(*cell)
-        .agg(mean_vector("embedding", dimension).alias("mean"))
-    )
-    moved = centroids.join(means, cell, "left")
-    return materialize(moved.withColumn("centroid", F.coalesce("mean", "centroid")).drop("mean"))

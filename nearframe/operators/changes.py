@@ -15,7 +15,7 @@ from nearframe.functions.metadata import MATCH_ALL, filter_signature, is_json_ob
 from nearframe.functions.vectors import vector_fault
 from nearframe.operators.filters import BY_FILTER, matches
 from nearframe.operators.screening import Screened, screen
-from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.sizing import broadcast_if_small, hint_by_size
 from nearframe.operators.skew import newest, with_minimum_after
 from nearframe.session import materialize
 
@@ -53,8 +53,9 @@ def screen_changes(feed: DataFrame, dimension: int) -> Screened:
 
 
 def change_effects(records: DataFrame, changes: DataFrame, *, sweeps: bool = True) -> Effects:
-    """The effects of usable ``changes``, which apply in ``seq`` order and after all ``records``.
+    """The effects of usable ``changes``, which apply in ``seq`` order.
 
+    An edit must not be older than the record of its id, which ``without_outdated`` can see to.
     Pass ``sweeps=False`` when the changes are known to be edits, and no metadata is read.
     """
     columns = records.columns
@@ -64,27 +65,59 @@ def change_effects(records: DataFrame, changes: DataFrame, *, sweeps: bool = Tru
     if not sweeps:
         return Effects(ended.distinct(), added.selectExpr(*columns))
 
-    last_sweeps = _sweeps(changes).groupBy(*BY_FILTER).agg(F.expr("max(seq) AS swept_at"))
-    versions = records.select(*BY_ID, "metadata").unionByName(
-        edits.where("op = 'upsert'").select(*BY_ID, "metadata", "seq"), allowMissingColumns=True
-    )
-    swept = materialize(
-        matches(versions, last_sweeps, ["id", "seq"])
-        .where("seq IS NULL OR seq < swept_at")
-        .select(*BY_ID, "seq")
-    )
+    version = [*BY_ID, "seq", "metadata"]
+    versions = records.select(*version).union(edits.where("op = 'upsert'").select(*version))
+    swept = materialize(_swept(versions, changes))
     return Effects(
         ended=broadcast_if_small(ended.union(swept.select(*BY_ID)).distinct()),
         added=added.join(swept, [*BY_ID, "seq"], "left_anti").selectExpr(*columns),
     )
 
 
-def apply_changes(records: DataFrame, changes: DataFrame, *, sweeps: bool = True) -> DataFrame:
-    """The records after the changes. When few ids are affected, the records are not shuffled."""
+def apply_changes(
+    records: DataFrame, changes: DataFrame, *, sweeps: bool = True, key_bytes: int | None = None
+) -> DataFrame:
+    """The records after the changes. When few ids are affected, the records are not shuffled.
+
+    ``key_bytes`` is a known bound on the size of the edited ids.
+    """
     ended, added = change_effects(records, changes, sweeps=sweeps)
+    if key_bytes is not None and not sweeps:
+        ended = hint_by_size(ended, key_bytes)
     return added.unionByName(records.join(ended, BY_ID, "left_anti"))
 
 
+def as_marks(changes: DataFrame) -> DataFrame:
+    """What must be remembered of applied changes: when each id and each filter was last named."""
+    op = f"IF({IS_EDIT}, 'delete', op) AS op"
+    return condense_changes(changes.selectExpr(*BY_ID, "seq", op, "metadata_filter"))
+
+
+def without_outdated(changes: DataFrame, records: DataFrame, marks: DataFrame) -> DataFrame:
+    """Late ``changes`` as they must be applied to ``records`` that already reflect later ones.
+
+    An edit is dropped if its id has a later record or mark. An upsert that a later filter would
+    have deleted still replaced what was there before it, and so becomes a delete.
+    """
+    version = [*BY_ID, "seq"]
+    edited = broadcast_if_small(changes.where(IS_EDIT).select(*BY_ID).distinct())
+    settled = (
+        records.select(*version)
+        .union(marks.where(IS_EDIT).select(*version))
+        .join(edited, BY_ID, "left_semi")
+        .groupBy(*BY_ID)
+        .agg(F.expr("max(seq) AS settled_at"))
+    )
+    swept = _swept(changes.where("op = 'upsert'"), marks).distinct()
+    return (
+        changes.join(broadcast_if_small(settled), BY_ID, "left")
+        .where(f"{IS_SWEEP} OR settled_at IS NULL OR seq >= settled_at")
+        .join(swept.selectExpr("*", "true AS swept"), version, "left")
+        .withColumn("op", F.expr("IF(swept, 'delete', op)"))
+        .select(*changes.columns)
+    )
+
+
 def net_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """The fewest edits that have the same outcome as ``changes``.
 
@@ -162,6 +195,13 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _swept(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """``collection_name, id, seq`` of the versions that a later sweep among the changes matches."""
+    last_sweeps = _sweeps(changes).groupBy(*BY_FILTER).agg(F.expr("max(seq) AS swept_at"))
+    matched = matches(versions, last_sweeps, ["id", "seq"])
+    return matched.where("seq < swept_at").select(*BY_ID, "seq")
+
+
 def _sweeps(changes: DataFrame) -> DataFrame:
     signature = F.when(F.expr("op = 'delete_where'"), filter_signature()).otherwise(MATCH_ALL)
     return changes.where(IS_SWEEP).withColumn("signature", signature)

@@ -1,14 +1,16 @@
-"""Keeping a vector that is stored very many times from multiplying the work of a search.
+"""Keeping a vector that is stored or asked very many times from multiplying the work of a search.
 
 Ties go to the earlier record, so of all copies of one vector only the first ``k`` can be among a
-query's ``k`` hits. Leaving the others out changes no result.
+query's ``k`` hits. Equal queries have equal hits. Neither saving changes any result.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearframe.operators.scan import LIFETIME
-from nearframe.operators.sizing import hint_by_size, weigh
+from nearframe.operators.scan import STEERING, VISIBILITY, repeated_columns
+from nearframe.operators.sizing import broadcast_if_small, hint_by_size, weigh
 from nearframe.operators.skew import first_k
 from nearframe.operators.tiles import Workload, measure
 from nearframe.session import materialize, size_setting
@@ -17,6 +19,28 @@ from nearframe.session import materialize, size_setting
 _WORTHWHILE_BLOCKS = 4
 
 
+def once_per_vector(
+    queries: DataFrame, keys: Sequence[str], search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run ``search`` on the different queries only, and hand its hits to all their askers.
+
+    Askers share a search only if their ``k`` are within a factor of two, so that one with a huge
+    ``k`` does not make all others wade through its hits.
+    """
+    steering = [name for name in (*STEERING, "metric") if name in queries.columns]
+    askers = materialize(queries.withColumn("_asked", _fingerprint(*steering, "length(bin(k))")))
+    different = askers.groupBy(*keys, F.col("_asked").alias("query_id")).agg(
+        F.expr("max(k) AS k"), *(F.any_value(name).alias(name) for name in steering)
+    )
+    hits = search(materialize(different)).withColumnRenamed("query_id", "_asked")
+    return (
+        askers.select(*repeated_columns(askers))
+        .join(broadcast_if_small(hits.drop("k", "metric")), [*keys, "_asked"])
+        .where("rank <= k")
+        .drop("_asked")
+    )
+
+
 def without_surplus_copies(
     queries: DataFrame, records: DataFrame, workload: Workload
 ) -> tuple[DataFrame, Workload]:
@@ -25,13 +49,11 @@ def without_surplus_copies(
     Only vectors with more copies than half a tile are thinned here; each tile thins the others.
     """
     replicated = workload.query_blocks > _WORTHWHILE_BLOCKS and workload.record_blocks > 1
-    if not replicated or workload.largest_k >= workload.records:
+    if workload.broadcast_side or not replicated or workload.largest_k >= workload.records:
         return records, workload
 
-    alike = [name for name in ("embedding", *LIFETIME) if name in records.columns]
-    # 128 bits stand in for a vector, which would be far slower to group and sort by.
-    fingerprint = {f"hash_{half}": F.xxhash64(F.lit(half), *alike) for half in range(2)}
-    crowd, marked = [*workload.keys, *fingerprint], records.withColumns(fingerprint)
+    alike = [name for name in ("embedding", *VISIBILITY) if name in records.columns]
+    crowd, marked = [*workload.keys, "_stored"], records.withColumn("_stored", _fingerprint(*alike))
     enough = max(workload.largest_k, size_setting(records.sparkSession, "tileRecords") // 2)
     crowds, size = weigh(marked.groupBy(*crowd).count().where(f"count > {enough}"))
     if not size:
@@ -42,4 +64,10 @@ def without_surplus_copies(
     firsts = first_k(copies, crowd, ["seq"], workload.largest_k)
     others = marked.join(crowds, crowd, "left_anti")
     thinned = materialize(firsts.select(*records.columns).union(others.select(*records.columns)))
-    return thinned, measure(queries, thinned, workload.keys)
+    return thinned, measure(queries, thinned, workload.keys, workload.dimension)
+
+
+def _fingerprint(*values: str) -> Column:
+    """128 bits that stand in for a vector, which would be far slower to group and sort by."""
+    halves = (f"xxhash64({half}, {', '.join(values)}) AS half_{half}" for half in range(2))
+    return F.expr(f"struct({', '.join(halves)})")

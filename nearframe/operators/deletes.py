@@ -10,6 +10,7 @@ from nearframe.operators.changes import BY_ID
 from nearframe.operators.filters import BY_FILTER, matches, optional_filter, with_signature
 from nearframe.operators.sizing import broadcast_if_small
 from nearframe.operators.skew import with_sum_before
+from nearframe.session import materialize
 
 ACCEPTED = ("by_ids", "by_filter", "all")
 
@@ -60,6 +61,7 @@ def delete_report(requests: DataFrame, removed: DataFrame, records: DataFrame) -
     effects = requests.join(counts, "request_no", "left").selectExpr(
         "request_no", "collection_name", "status", "zeroifnull(removed) AS removed"
     )
+    effects = materialize(effects)
     sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
     return (
         with_sum_before(effects, ["collection_name"], ["request_no"], "removed", "gone")

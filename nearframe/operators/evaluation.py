@@ -3,6 +3,8 @@
 Lists are only ever gathered per query, where the query's own ``k`` bounds them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def in_rank_order(column: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct(rank, {column}))).{column}")
 
 
+def ranked_lists(queries: DataFrame, hits: DataFrame, lists: Mapping[str, str]) -> DataFrame:
+    """Add to every query, under each name in ``lists``, that column of its hits, best first."""
+    ordered = [in_rank_order(column).alias(name) for name, column in lists.items()]
+    gathered = queries.join(hits.groupBy("query_id").agg(*ordered), "query_id", "left")
+    return gathered.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
+
+
 def contexts(queries: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per query with the ``ids`` to cite, the joined passages and the ``best_score``."""
     gathered = hits.groupBy("query_id").agg(

@@ -49,24 +49,44 @@ def matches(
     that repeat a filter should be aggregated first. Metadata that is null or not a JSON object
     counts as empty.
     """
-    return _matches(records, *weigh(filters), carry, scope)
+    filters, size = weigh(filters)
+    shapes = _shapes(filters, scope)
+    if fits_broadcast(filters.sparkSession, size):
+        shapes = F.broadcast(shapes)
+        if scope:
+            # Metadata that no filter applies to is not even parsed.
+            records = records.join(F.broadcast(filters), list(scope), "left_semi")
+    else:
+        shapes = broadcast_if_small(shapes)
+    signed = _signatures(records, shapes, scope, carry)
+    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
 
 
-def restrict_by_filter(
-    queries: DataFrame, records: DataFrame, carry: Sequence[str] = ("seq", "id", "embedding")
+def restrict_by_filter(queries: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare a pre-filtered search: queries with a ``signature``, records with ``signatures``.
+
+    A record occurs once however many filters it matches, and not at all if it matches none.
+    """
+    queries, eligible = eligibility(queries, records, ["seq"])
+    return queries, with_signature_lists(records, eligible)
+
+
+def eligibility(
+    queries: DataFrame, records: DataFrame, carry: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Prepare a pre-filtered search: queries and records that meet on the keys ``BY_FILTER``.
+    """The queries with their filter's ``signature``, and the narrow ``matches`` of those filters.
 
-    Queries with equal filters share one set of eligible records. A null filter admits every
-    record, and one that is not a JSON object none.
+    A null filter admits every record, and one that is not a JSON object none.
     """
     queries = materialize(with_signature(queries.withColumn("metadata_filter", optional_filter())))
-    filters, size = weigh(queries.select(*BY_FILTER).distinct())
-    if fits_broadcast(filters, size):
-        return queries, materialize(_matches(records, filters, size, carry, BY_COLLECTION))
-    # Matching now takes a shuffle, which the vectors are kept out of.
-    eligible = materialize(_matches(records, filters, size, ["seq"], BY_COLLECTION))
-    return queries, eligible.join(records.select(*BY_COLLECTION, *carry), [*BY_COLLECTION, "seq"])
+    return queries, matches(records, queries.select(*BY_FILTER).distinct(), carry)
+
+
+def with_signature_lists(records: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The records that have matches, each with their ``signatures``: one per shape at most."""
+    record = [*BY_COLLECTION, "seq"]
+    signatures = F.expr("sort_array(collect_list(signature)) AS signatures")
+    return records.join(broadcast_if_small(eligible.groupBy(*record).agg(signatures)), record)
 
 
 def first_matches(calls: DataFrame, records: DataFrame) -> DataFrame:
@@ -107,22 +127,6 @@ def match_counts(calls: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _matches(
-    records: DataFrame, filters: DataFrame, size: int, carry: Sequence[str], scope: Sequence[str]
-) -> DataFrame:
-    """``matches`` for materialized filters of a measured ``size``."""
-    shapes = _shapes(filters, scope)
-    if fits_broadcast(filters, size):
-        shapes = F.broadcast(shapes)
-        if scope:
-            # Metadata that no filter applies to is not even parsed.
-            records = records.join(F.broadcast(filters), list(scope), "left_semi")
-    else:
-        shapes = broadcast_if_small(shapes)
-    signed = _signatures(records, shapes, scope, carry)
-    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
-
-
 def _shapes(filters: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The different key sets, each with the ``anchor`` that it is looked up under.
 

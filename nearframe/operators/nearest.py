@@ -1,7 +1,7 @@
 """Exact nearest-neighbor joins between a table of queries and a table of records.
 
-Groups of moderate size are scanned in full, tile by tile. Groups with very many queries *and*
-records are clustered first, so that most of their pairs are never compared.
+Every query is compared with all records of its group, tile by tile. Where a group needs several
+tiles, equal queries are searched once and surplus copies of a record are left out first.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from nearframe import defaults
 from nearframe.functions.vectors import distance_at_score, is_valid_vector, relevance_score
-from nearframe.operators.copies import without_surplus_copies
+from nearframe.operators.copies import once_per_vector, without_surplus_copies
 from nearframe.operators.options import with_metric
-from nearframe.operators.pruning import pruned_scan
 from nearframe.operators.scan import (
     BY_COLLECTION,
     LIFETIME,
@@ -21,9 +20,8 @@ from nearframe.operators.scan import (
     repeated_columns,
     scan_tiles,
 )
-from nearframe.operators.sizing import broadcast_if_small, hint_by_size
+from nearframe.operators.sizing import broadcast_if_small, fits_broadcast, spread
 from nearframe.operators.tiles import Workload, measure
-from nearframe.session import materialize, size_setting
 
 DOCUMENT = ("page_content", "metadata")
 
@@ -47,7 +45,8 @@ def nearest(
     Args:
         queries: ``query_id`` (unique per key), ``embedding`` and ``k``. Other columns are repeated
             on the query's hits, so keep them narrow. With an ``as_of`` column, a query sees only
-            the records whose ``valid_from`` and ``valid_until`` enclose it.
+            the records whose ``valid_from`` and ``valid_until`` enclose it. With a ``signature``,
+            it sees only those that list it, as ``restrict_by_filter`` prepares them.
         records: ``seq`` (unique per key) and ``embedding``.
         dimension: Vectors without exactly this many finite values neither find nor are found.
         keys: The columns that confine a search.
@@ -60,13 +59,12 @@ def nearest(
         One row per hit with its ``rank`` from 1 and its ``distance``, which for ``ip`` and
         ``cosine`` is the negated similarity. A ``k`` below 1 finds nothing.
     """
-    queries = queries.where("k >= 1")
-    workload = measure(queries, records, keys)
-    if "embedding" in fetch and not workload.splits_records:
+    queries = with_metric(queries.where("k >= 1"), metric)
+    workload = measure(queries, _searched_columns(queries, records, keys, carry), keys, dimension)
+    if "embedding" in fetch and not (workload.extra_tiles or workload.broadcast_side):
         # The tile that finds a hit has its vector at hand, and its hits are final.
         carry, fetch = [*carry, "embedding"], [name for name in fetch if name != "embedding"]
-    queries = with_metric(queries, metric)
-    hits = _exact_hits(queries, records, workload, dimension, carry, with_cosine)
+    hits = _exact_hits(queries, records, workload, carry, with_cosine)
     return fetch_columns(hits, records, fetch, keys=keys, at_most=workload.hits)
 
 
@@ -89,8 +87,9 @@ def above_score(
     radius = max(0.0, distance_at_score(threshold - 1e-9 * max(1.0, abs(threshold))))
     bounds = {"k": F.lit(_UNLIMITED), "radius": F.lit(radius)}
     queries = with_metric(queries, "l2").withColumns(bounds)
-    workload = measure(queries, records, BY_COLLECTION)
-    hits = _exact_hits(queries, records, workload, dimension, ["id"], with_cosine=False)
+    vectors = _searched_columns(queries, records, BY_COLLECTION, ["id"])
+    workload = measure(queries, vectors, BY_COLLECTION, dimension)
+    hits = _exact_hits(queries, vectors, workload, ["id"], with_cosine=False)
     scored = hits.drop("k", "rank").withColumn("score", relevance_score())
     return scored.where(F.col("score") >= threshold)
 
@@ -105,52 +104,45 @@ def fetch_columns(
 ) -> DataFrame:
     """Join wide record columns to hits. When the hits are few, the records are not shuffled.
 
-    ``at_most`` is a known bound on the number of hits, which saves weighing them.
+    ``at_most`` is a known bound on the number of hits, which saves weighing them if it is low.
     """
     if not columns:
         return hits
-    if at_most is None:
-        hits = broadcast_if_small(hits)
-    else:
-        hits = hint_by_size(hits, at_most * _BYTES_PER_HIT)
+    surely_few = at_most is not None and fits_broadcast(hits.sparkSession, at_most * _BYTES_PER_HIT)
+    hits = F.broadcast(hits) if surely_few else broadcast_if_small(hits)
     return hits.join(records.selectExpr(*keys, "seq", *columns), [*keys, "seq"])
 
 
+def _searched_columns(
+    queries: DataFrame, records: DataFrame, keys: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    lifetime = LIFETIME if "as_of" in queries.columns else ()
+    filters = ["signatures"] if "signature" in queries.columns else []
+    return records.select(*dict.fromkeys([*keys, "seq", *carry, "embedding", *lifetime, *filters]))
+
+
 def _exact_hits(
     queries: DataFrame,
     records: DataFrame,
     workload: Workload,
-    dimension: int,
     carry: Sequence[str],
     with_cosine: bool,
 ) -> DataFrame:
-    keys, carried = list(workload.keys), ["seq", *carry]
-    lifetime = LIFETIME if "as_of" in queries.columns else ()
+    keys, dimension = workload.keys, workload.dimension
     valid = is_valid_vector("embedding", dimension)
-    queries = queries.where(valid)
-    needed = dict.fromkeys([*keys, *carried, "embedding", *lifetime])
-    vectors = records.where(valid).selectExpr(*needed)
-    vectors, workload = without_surplus_copies(queries, vectors, workload)
-    if workload.heavy_pairs <= size_setting(queries.sparkSession, "pruneAbovePairs"):
-        return _full_scan(queries, vectors, workload, carried, with_cosine)
-
-    heavy = workload.oversized.where("heavy").select(*keys)
-    sides = materialize(queries), materialize(vectors)
-    large = [side.join(heavy, keys, "left_semi") for side in sides]
-    small = [side.join(heavy, keys, "left_anti") for side in sides]
-    pruned = pruned_scan(*large, dimension, keys, carried, with_cosine=with_cosine)
-    return pruned.unionByName(_full_scan(*small, measure(*small, keys), carried, with_cosine))
-
-
-def _full_scan(
-    queries: DataFrame,
-    vectors: DataFrame,
-    workload: Workload,
-    carried: list[str],
-    with_cosine: bool,
-) -> DataFrame:
-    repeated = repeated_columns(queries)
-    hits = scan_tiles(queries, vectors, workload, repeated, carried, with_cosine=with_cosine)
-    if workload.splits_records and "radius" not in queries.columns:
-        return merge_tiles(hits, workload.keys, workload.record_blocks, workload.largest_k)
-    return hits
+    records = _searched_columns(queries, records, keys, carry)
+
+    def scan(asking: DataFrame, load: Workload | None = None) -> DataFrame:
+        load = load or measure(asking, records, keys, dimension)
+        vectors, load = without_surplus_copies(asking, records.where(valid), load)
+        if load.broadcast_side:
+            asking, vectors = spread(asking), spread(vectors)
+        columns = repeated_columns(asking), ["seq", *carry]
+        hits = scan_tiles(asking, vectors, load, *columns, with_cosine=with_cosine)
+        if load.splits_records and "radius" not in asking.columns:
+            return merge_tiles(hits, keys, load.record_blocks, load.largest_k)
+        return hits
+
+    if workload.extra_tiles:
+        return once_per_vector(queries.where(valid), keys, scan)
+    return scan(queries.where(valid), workload)

@@ -7,8 +7,7 @@ a like recall on well and on badly clustered vectors. A sparse cell costs little
 filters and deletes widen the search by themselves; a crowded one costs no more than an average one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,94 +19,85 @@ from nearframe import defaults
 from nearframe.functions.arrays import batches_by_cost, runs, to_lists, to_matrix, true_cells
 from nearframe.functions.distances import rough_factors
 from nearframe.operators.copies import without_surplus_copies
-from nearframe.operators.scan import merge_tiles, repeated_columns, scan_tiles
+from nearframe.operators.scan import BY_COLLECTION, merge_tiles, repeated_columns, scan_tiles
 from nearframe.operators.tiles import map_tiles, measure
 
-# Given a batch of queries and a batch of cells, says which query visits which cell.
-Chooser = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
-
-# Real queries lie farther from the records than the trial queries of training do.
+# Real queries lie farther from the records than the trial neighbors of training do.
 _SPARE_CELLS = 3
 _ROUTES_AT_ONCE = 1 << 19
 _PROBE_FIELDS = "pack int, cells array<int>, compared bigint"
 
 
-def cell_directory(
-    members: DataFrame, centroids: DataFrame, keys: Sequence[str], caution: float = 1.0
-) -> DataFrame:
-    """The centroids that have members, with their ``records`` and the breadth they use up.
+def count_members(members: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The centroids that have members, with their number of ``records``.
 
     ``keys`` may be finer than those of the centroids, such as a filter within a collection.
-    ``caution`` multiplies every query's breadth.
     """
     shared = [key for key in keys if key in centroids.columns]
-    price = f"{defaults.EF_SEARCH} / ({caution} * (reach + {_SPARE_CELLS}))"
-    # No cell costs more than it has records, so a breadth of k always finds k records.
-    fill = f"least(records, least(1, records / cell_size) * {price})"
-    return (
-        members.groupBy(*keys, "cell")
-        .agg(F.expr("count(*) AS records"))
-        .join(centroids, [*shared, "cell"])
-        .selectExpr("*", f"{fill} AS fill")
-        .selectExpr("*", f"sum(fill) OVER (PARTITION BY {', '.join(keys)}) AS total_fill")
-        .drop("cells", "cell_size", "reach")
-    )
-
-
-def nearest_cells(queries: pa.RecordBatch, cells: pa.RecordBatch) -> np.ndarray:
-    """The chooser of approximate search, for queries with an ``ef_search`` and a directory."""
-    vectors, centroids = to_matrix(queries["embedding"]), to_matrix(cells["centroid"])
-    left, right, _ = rough_factors(vectors, centroids, queries["metric"][0].as_py())
-    order = np.argsort(left @ right.T, axis=1)
-    fill = np.asarray(cells["fill"])
-    # A directory larger than a tile comes in random shares, each good for its share of breadth.
-    breadth = np.asarray(queries["ef_search"]) * (fill.sum() / cells["total_fill"][0].as_py())
-    used_before = np.cumsum(fill[order], axis=1) - fill[order]
-    chosen = np.empty(order.shape, dtype=bool)
-    np.put_along_axis(chosen, order, used_before < breadth[:, None] * (1 - 1e-12), axis=1)
-    return chosen
+    counts = members.groupBy(*keys, "cell").agg(F.expr("count(*) AS records"))
+    return counts.join(centroids.drop("records"), [*shared, "cell"])
 
 
 def route(
-    queries: DataFrame, cells: DataFrame, keys: Sequence[str], choose: Chooser = nearest_cells
+    queries: DataFrame, cells: DataFrame, keys: Sequence[str], dimension: int, caution: float = 1.0
 ) -> DataFrame:
-    """The probes of the queries; ``compared`` counts the records in a probe's cells."""
-    cells = cells.withColumn("seq", F.col("cell"))
+    """The probes of queries with an ``ef_search``; ``compared`` counts the records in their cells.
+
+    ``cells`` are centroids with their number of ``records``. A query meets all those of its group
+    in one task, so it visits exactly its nearest. ``caution`` multiplies every query's breadth.
+    """
+    price = f"{defaults.EF_SEARCH} / ({caution} * (reach + {_SPARE_CELLS}))"
+    # No cell costs more than it has records, so a breadth of k always finds k records.
+    fill = f"least(records, least(1, records / cell_size) * {price}) AS fill"
+    cells = cells.where("records > 0").selectExpr(
+        *keys, "cell AS seq", "cell", "centroid", "pack", "records", fill
+    )
     schema = StructType([*queries.schema, *StructType.fromDDL(_PROBE_FIELDS)])
-    workload = measure(queries, cells, keys)
-    return map_tiles(queries, cells, workload, partial(_route_tile, choose), schema)
+    workload = measure(queries, cells, keys, dimension, whole_records=True)
+    return map_tiles(queries, cells, workload, _route_tile, schema)
 
 
 def scan_probes(
     probes: DataFrame,
     members: DataFrame,
-    keys: Sequence[str],
+    dimension: int,
     record_columns: Sequence[str],
     *,
     with_cosine: bool = False,
-    ranked: bool = True,
 ) -> DataFrame:
     """Each query's best hits among the ``members`` of the cells it visits, with true distances.
 
-    The ``probes`` are read twice and should be materialized. Crowded cells and popular packs are
-    split into tiles like any other large group.
+    The ``probes`` are read twice and should be materialized. If they can be broadcast, they go to
+    the vectors, which stay where they lie. Otherwise crowded cells and popular packs are split into
+    tiles like any other large group.
     """
     probes = probes.drop("compared")
-    workload = measure(probes, members, [*keys, "pack"])
+    workload = measure(probes, members, [*BY_COLLECTION, "pack"], dimension, sorted_records=True)
     members, workload = without_surplus_copies(probes, members, workload)
     repeated = [name for name in repeated_columns(probes) if name != "pack"]
     hits = scan_tiles(probes, members, workload, repeated, record_columns, with_cosine=with_cosine)
-    return merge_tiles(hits, keys, workload.record_blocks, workload.largest_k) if ranked else hits
+    return merge_tiles(hits, BY_COLLECTION, workload.record_blocks, workload.largest_k)
+
+
+def _nearest_cells(queries: pa.RecordBatch, centroids: np.ndarray, fill: np.ndarray) -> np.ndarray:
+    """Which query visits which cell."""
+    vectors = to_matrix(queries["embedding"])
+    left, right, _ = rough_factors(vectors, centroids, queries["metric"][0].as_py())
+    order = np.argsort(left @ right.T, axis=1)
+    used_before = np.cumsum(fill[order], axis=1) - fill[order]
+    breadth = np.asarray(queries["ef_search"])[:, None] * (1 - 1e-12)
+    chosen = np.empty(order.shape, dtype=bool)
+    np.put_along_axis(chosen, order, used_before < breadth, axis=1)
+    return chosen
 
 
-def _route_tile(
-    choose: Chooser, queries: pa.RecordBatch, cells: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
+def _route_tile(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     cells = cells.sort_by([("pack", "ascending"), ("cell", "ascending")])
     numbers, packs, sizes = (np.asarray(cells[name]) for name in ("cell", "pack", "records"))
+    centroids, fill = to_matrix(cells["centroid"]), np.asarray(cells["fill"])
     for rows in batches_by_cost(np.full(len(queries), len(cells)), _ROUTES_AT_ONCE):
         asking = queries.slice(rows[0], len(rows))
-        visitor, visited = true_cells(choose(asking, cells))
+        visitor, visited = true_cells(_nearest_cells(asking, centroids, fill))
         if len(visitor):
             starts, lengths = runs(visitor * (int(packs[-1]) + 1) + packs[visited])
             yield (

@@ -17,9 +17,13 @@ from nearframe.operators.tiles import Workload, map_tiles
 
 BY_COLLECTION = ("collection_name",)
 LIFETIME = ("valid_from", "valid_until")
+# The query columns that only direct the scan, and the record columns that limit who finds a record.
+STEERING = ("embedding", "radius", "cells", "as_of", "signature")
+VISIBILITY = (*LIFETIME, "signatures")
 
 _PAIRS_AT_ONCE = 1 << 21
 _RECORDS_AT_ONCE = 8192
+_QUERIES_AT_ONCE = 32_768
 # Ties are measured pair by pair; fewer pairs, or fewer copies, are not worth thinning out.
 _FEW_PAIRS = 1 << 16
 _FEW_COPIES = 256
@@ -39,11 +43,12 @@ def scan_tiles(
     """Find each query's best records in every tile that it takes part in.
 
     Queries need ``query_id, embedding, k`` and their group's ``metric``; records need ``seq`` and
-    ``embedding``. All vectors must be valid. Three optional query columns narrow the search:
+    ``embedding``. All vectors must be valid. Four optional query columns narrow the search:
 
-    ``radius``  only records at most this far away
-    ``cells``   only records whose ``cell`` is listed
-    ``as_of``   only records with ``valid_from <= as_of < valid_until``
+    ``radius``     only records at most this far away
+    ``cells``      only records whose ``cell`` is listed
+    ``signature``  only records that list this filter among their ``signatures``
+    ``as_of``      only records with ``valid_from <= as_of < valid_until``
 
     The result has the chosen columns of both sides, the ``rank`` within the tile, the
     ``distance`` and, on request, the ``cosine`` of the two vectors.
@@ -54,12 +59,17 @@ def scan_tiles(
     if with_cosine:
         schema.add("cosine", DoubleType())
     search = partial(_search_tile, list(query_columns), list(record_columns), with_cosine)
-    return map_tiles(queries, records, workload, search, schema)
+
+    def in_slices(asking: pa.RecordBatch, stored: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            yield from search(asking.slice(start, _QUERIES_AT_ONCE), stored)
+
+    return map_tiles(queries, records, workload, in_slices, schema)
 
 
 def repeated_columns(queries: DataFrame) -> list[str]:
     """The columns of a query that its hits repeat: all but those that only steer the scan."""
-    return [c for c in queries.columns if c not in ("embedding", "radius", "cells", "as_of")]
+    return [name for name in queries.columns if name not in STEERING]
 
 
 def merge_tiles(hits: DataFrame, keys: Sequence[str], tiles: int, largest_k: int) -> DataFrame:
@@ -83,8 +93,8 @@ def _search_tile(
 
     order, vectors, hidden = _findable(queries, records, k)
     comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
-    if "cells" in options:
-        portions = _listed_cells(queries["cells"], k, np.asarray(records["cell"])[order])
+    if "cells" in options or "signature" in options:
+        portions = _chosen_records(queries, records.drop_columns("embedding").take(order), k)
     else:
         portions = _all_records(k, len(order))
 
@@ -106,20 +116,27 @@ def _findable(
     """The records that can be hits: their indexes in ``seq`` order, their vectors and their mask.
 
     Ties go to the earlier record, so a vector's copies after its first k cannot be among k hits.
+    Records are copies only if the same queries may see them.
     """
     order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
     vectors = to_matrix(records["embedding"])[order]
     timed = "as_of" in queries.schema.names
     spans = [np.asarray(records[name])[order] for name in LIFETIME if timed]
+    audience = np.zeros(len(order))
+    if "signature" in queries.schema.names:
+        filters = pc.binary_join(records["signatures"].cast(pa.list_(pa.string())), "\0")
+        audience = np.asarray(filters.dictionary_encode().indices)
 
     earlier = np.zeros(len(order))
     if len(queries) * len(records) > _FEW_PAIRS:
-        earlier = earlier_copies(np.column_stack([vectors, *(s.view(np.float64) for s in spans)]))
+        traits = [span.view(np.float64) for span in spans]
+        earlier = earlier_copies(np.column_stack([vectors, audience[order], *traits]))
         kept = earlier < k.max()
         order, vectors, earlier, *spans = (each[kept] for each in (order, vectors, earlier, *spans))
 
     if timed:
-        return order, vectors, _lifetime_mask(np.asarray(queries["as_of"]), k, vectors, *spans)
+        alike = np.column_stack([vectors, audience[order]])
+        return order, vectors, _lifetime_mask(np.asarray(queries["as_of"]), k, alike, *spans)
     if earlier.max() > _FEW_COPIES:
         return order, vectors, lambda rows, columns: earlier[columns] >= k[rows, None]
     return order, vectors, None
@@ -133,24 +150,54 @@ def _all_records(k: np.ndarray, records: int) -> Iterator[list[Block]]:
         yield [(by_k[portion], columns) for columns in chunks]
 
 
-def _listed_cells(wishes: pa.Array, k: np.ndarray, cells: np.ndarray) -> Iterator[list[Block]]:
-    """Portions of bounded size in which each cell meets the queries that list it."""
-    by_cell = np.argsort(cells, kind="stable")
-    starts, sizes = runs(cells[by_cell])
-    members = np.split(by_cell, starts[1:])
-
-    listed = pc.index_in(pc.list_flatten(wishes), pa.array(cells[by_cell[starts]]))
-    visitor = np.asarray(pc.list_parent_indices(wishes).filter(listed.is_valid()))
-    visited = np.asarray(listed.drop_null())
-    # A portion holds one cell's pairs at a time, and the shortlists of all its visits.
-    shortlisted = np.minimum(sizes[visited], k[visitor])
-    costs = np.bincount(visitor, shortlisted, len(k)).astype(np.int64) + sizes.max()
+def _chosen_records(
+    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray
+) -> Iterator[list[Block]]:
+    """Portions of bounded size in which queries meet only the records of their cells and filter."""
+    (visitors, wanted), (members, offered) = _visits_and_memberships(queries, records)
+    by_set = np.argsort(offered, kind="stable")
+    starts, sizes = runs(offered[by_set])
+    sets, members = offered[by_set[starts]], np.split(members[by_set], starts[1:])
+
+    visited = np.minimum(np.searchsorted(sets, wanted), len(sets) - 1)
+    present = sets[visited] == wanted
+    visitors, visited = visitors[present], visited[present]
+    # A portion holds the shortlists of all its visits, and one block's pairs at a time.
+    costs = np.bincount(visitors, np.minimum(sizes[visited], k[visitors]), len(k)).astype(np.int64)
     for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
-        first, last = np.searchsorted(visitor, [rows[0], rows[-1] + 1])
+        first, last = np.searchsorted(visitors, [rows[0], rows[-1] + 1])
         visits = first + np.argsort(visited[first:last], kind="stable")
         if len(visits):
-            per_cell = np.split(visits, runs(visited[visits])[0][1:])
-            yield [(visitor[group], members[visited[group[0]]]) for group in per_cell]
+            per_set = np.split(visits, runs(visited[visits])[0][1:])
+            yield [b for own in per_set for b in _blocks(visitors[own], members[visited[own[0]]])]
+
+
+def _visits_and_memberships(
+    queries: pa.RecordBatch, records: pa.RecordBatch
+) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Query rows with the sets that they visit, and record rows with the sets that they are in.
+
+    A set is a filter, a cell, or a cell's share of a filter, packed into one number.
+    """
+    visitors, members = np.arange(len(queries)), np.arange(len(records))
+    wanted, offered = np.zeros_like(visitors), np.zeros_like(members)
+    if "signature" in queries.schema.names:
+        filters = queries["signature"].dictionary_encode()
+        listed = pc.index_in(pc.list_flatten(records["signatures"]), filters.dictionary)
+        members = np.asarray(pc.list_parent_indices(records["signatures"]))
+        wanted, offered = (np.asarray(c, np.int64) for c in (filters.indices, listed.fill_null(-1)))
+    if "cells" in queries.schema.names:
+        visitors = np.asarray(pc.list_parent_indices(queries["cells"]))
+        wanted = wanted[visitors] << 32 | np.asarray(pc.list_flatten(queries["cells"]))
+        offered = offered << 32 | np.asarray(records["cell"])[members]
+    return (visitors, wanted), (members, offered)
+
+
+def _blocks(rows: np.ndarray, columns: np.ndarray) -> Iterator[Block]:
+    height = _PAIRS_AT_ONCE // min(len(columns), _RECORDS_AT_ONCE)
+    for top in range(0, len(rows), height):
+        for left in range(0, len(columns), _RECORDS_AT_ONCE):
+            yield rows[top : top + height], columns[left : left + _RECORDS_AT_ONCE]
 
 
 def _lifetime_mask(

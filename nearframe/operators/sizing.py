@@ -2,14 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nearframe.session import Tally, materialize, size_setting
 
 MAX_COLLECTIONS = 100_000
-# SQL for the bytes that a row takes: its values as text, and a fixed overhead.
-ROW_BYTES = "octet_length(string(struct(*))) + 32"
 
 _SMALL_INPUT_BYTES = 256 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
@@ -30,20 +29,38 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 and size <= _SMALL_INPUT_BYTES else rows
 
 
+def row_bytes(frame: DataFrame, dimension: int | None = None) -> str:
+    """SQL for the bytes that a row takes. Given their ``dimension``, vectors are not even read."""
+
+    def of(name: str, kind: T.DataType) -> str:
+        if isinstance(kind, T.StructType):
+            return " + ".join(of(f"{name}.`{field.name}`", field.dataType) for field in kind)
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            width = 4 if isinstance(kind.elementType, T.FloatType | T.IntegerType) else 8
+            is_vector = dimension and isinstance(kind.elementType, T.FractionalType)
+            length = dimension if is_vector else f"zeroifnull(array_size({name}))"
+            return f"16 + {width}L * {length}"
+        if isinstance(kind, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.VariantType):
+            return f"8 + zeroifnull(octet_length(string({name})))"
+        return "8"
+
+    return " + ".join(["16L", *(of(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
 def weigh(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and return it with its measured size in bytes."""
-    tally = Tally(frame, size=f"sum({ROW_BYTES})")
+    tally = Tally(frame, size=f"sum({row_bytes(frame)})")
     return materialize(tally.frame), tally.totals()["size"]
 
 
-def fits_broadcast(frame: DataFrame, size: float) -> bool:
-    """Whether ``frame``, known to take at most ``size`` bytes, may be broadcast."""
-    return size <= size_setting(frame.sparkSession, "broadcastBytes")
+def fits_broadcast(spark: SparkSession, size: float) -> bool:
+    """Whether rows that are known to take at most ``size`` bytes may be broadcast."""
+    return size <= size_setting(spark, "broadcastBytes")
 
 
 def hint_by_size(frame: DataFrame, size: float) -> DataFrame:
     """Mark a join side of at most ``size`` bytes for a broadcast, or else for a sort-merge join."""
-    return frame.hint("broadcast" if fits_broadcast(frame, size) else "merge")
+    return frame.hint("broadcast" if fits_broadcast(frame.sparkSession, size) else "merge")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Bringing queries and records of the same group together in tiles of bounded size.
 
 Pairs never become rows: a task receives a tile's queries and records as two Arrow batches and
-returns only what it keeps. The way they meet is chosen from counted sizes:
+returns only what it keeps. The way they meet is chosen from counted rows and bytes:
 
-* one whole side fits a tile and the other is far larger: the small side is broadcast, and the
-  large one is read where it lies;
+* one whole side is small enough to broadcast and the other fills many tiles: the large side is
+  read where it lies;
 * every group fits one tile: both sides are shuffled once, by group;
-* otherwise: large groups are hashed into blocks on both sides, and a tile is a pair of blocks.
+* otherwise: large groups are hashed into blocks on both sides, and a tile is a pair of blocks. Each
+  block is sent once per block of the other side, so blocks are made as large as a task's memory
+  allows, as long as there remain enough tiles for all cores.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,16 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.operators.sizing import ROW_BYTES, broadcast_if_small, hint_by_size
+from nearframe.operators.sizing import broadcast_if_small, fits_broadcast, hint_by_size, row_bytes
 from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_TASKS = 100_000
 # A side is broadcast only if the other fills this many tiles, and so is read by many tasks.
-_LOPSIDED = 32
+_LOPSIDED = 4
+# Broadcast queries get hits from every task, so their hits must be few beside a task's records.
+_HITS_PER_TILE_RECORD = 32
+_TILES_PER_CORE = 2
 _IS_OVERSIZED = "query_blocks > 1 OR record_blocks > 1"
-_IS_HEAVY = "record_blocks > 4 AND query_blocks > 4 AND queries > 2 * sqrt(records)"
 
 
 @dataclass(frozen=True)
@@ -39,20 +43,21 @@ class Workload:
 
     Attributes:
         oversized: The groups that exceed one tile, with their ``query_blocks`` and
-            ``record_blocks``. A group is ``heavy`` if both its sides are so large that clustering
-            it costs less than comparing all its pairs.
+            ``record_blocks``.
+        most_rows: The most rows of one side that a tile can hold.
         broadcast_side: ``query`` or ``record`` if that side is broadcast.
         queries, records: The rows of each side.
         idle_records: The records in groups without queries.
         query_blocks, record_blocks: The most blocks that any one group needs on each side.
         extra_tiles: The tiles beyond one per group.
-        heavy_pairs: The pairs in heavy groups.
         largest_k: The most hits that one query wants.
         hits: The most hits that all queries together can have.
     """
 
     keys: tuple[str, ...]
+    dimension: int
     oversized: DataFrame
+    most_rows: int
     broadcast_side: str | None
     queries: int
     records: int
@@ -60,7 +65,6 @@ class Workload:
     query_blocks: int
     record_blocks: int
     extra_tiles: int
-    heavy_pairs: float
     largest_k: int
     hits: float
 
@@ -69,28 +73,58 @@ class Workload:
         """Whether a query may meet its group's records in several tiles."""
         return self.record_blocks > 1 or self.broadcast_side == "query"
 
+    @property
+    def splits_queries(self) -> bool:
+        """Whether a record may meet its group's queries in several tiles."""
+        return self.query_blocks > 1 or self.broadcast_side == "record"
+
+
+def measure(
+    queries: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    dimension: int,
+    *,
+    whole_records: bool = False,
+    sorted_records: bool = False,
+) -> Workload:
+    """Count and weigh both sides per group, reading no vectors and collecting only totals.
+
+    Args:
+        whole_records: Never split a group's records. This is for centroids, of which a group has
+            only the square root of its size.
+        sorted_records: The records are stored group by group, so a broadcast query meets few tasks.
+    """
+    spark = queries.sparkSession
+    tile_queries = size_setting(spark, "tileQueries")
+    tile_records = size_setting(spark, "tileRecords")
+    most_rows = max(size_setting(spark, "tileBytes") // (4 * dimension), 1)
+    tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+    def blocks(side: str, least_rows: int) -> str:
+        rows = f"least({most_rows}, greatest({least_rows}, sqrt(queries / {tiles} * records)))"
+        return f"int(ceil({side} / {rows}))"
 
-def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Workload:
-    """Count both sides per group, reading no vectors and collecting only totals."""
-    tile_queries = size_setting(queries.sparkSession, "tileQueries")
-    tile_records = size_setting(queries.sparkSession, "tileRecords")
     wanted = "bigint(k)" if "k" in queries.columns else "0L"
+    query_bytes = "0L" if whole_records else row_bytes(queries, dimension)
+    record_blocks = "int(records > 0)" if whole_records else blocks("records", tile_records)
     groups = (
-        queries.selectExpr(*keys, "true AS is_query", f"{wanted} AS k")
-        .union(records.selectExpr(*keys, "false", "0L"))
+        queries.selectExpr(*keys, "true AS is_query", f"{wanted} AS k", f"{query_bytes} AS bytes")
+        .union(records.selectExpr(*keys, "false", "0L", row_bytes(records, dimension)))
         .groupBy(*keys)
         .agg(
             F.expr("count_if(is_query) AS queries"),
             F.expr("count_if(NOT is_query) AS records"),
+            F.expr("sum(IF(is_query, bytes, 0)) AS query_bytes"),
+            F.expr("sum(IF(is_query, 0, bytes)) AS record_bytes"),
             F.expr("max(k) AS largest_k"),
             F.expr("sum(double(k)) AS hits"),
         )
         .selectExpr(
             "*",
-            f"int(ceil(queries / {tile_queries})) AS query_blocks",
-            f"int(ceil(records / {tile_records})) AS record_blocks",
+            f"{blocks('queries', tile_queries)} AS query_blocks",
+            f"{record_blocks} AS record_blocks",
         )
-        .selectExpr("*", f"{_IS_HEAVY} AS heavy")
     )
     tally = Tally(
         groups,
@@ -100,22 +134,27 @@ def measure(queries: DataFrame, records: DataFrame, keys: Sequence[str]) -> Work
         query_blocks="max(query_blocks)",
         record_blocks="max(record_blocks)",
         extra_tiles="sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))",
-        heavy_pairs="sum(IF(heavy, double(queries) * records, 0))",
         largest_k="max(largest_k)",
         hits="sum(least(hits, double(queries) * records))",
-        oversized_bytes=f"sum(IF({_IS_OVERSIZED}, {ROW_BYTES}, 0))",
+        query_bytes="sum(query_bytes)",
+        record_bytes="sum(record_bytes)",
+        oversized_bytes=f"sum(IF({_IS_OVERSIZED}, {row_bytes(groups)}, 0))",
     )
     oversized = materialize(tally.frame.where(_IS_OVERSIZED))
     totals = tally.totals()
     oversized = hint_by_size(oversized, totals.pop("oversized_bytes"))
+    queries_fit = fits_broadcast(spark, totals.pop("query_bytes")) and not whole_records
+    records_fit = fits_broadcast(spark, totals.pop("record_bytes"))
 
+    many = _LOPSIDED * max(tile_queries, tile_records)
+    # Hits within a radius are final wherever they are found, so they do not multiply.
+    few_hits = totals["hits"] <= _HITS_PER_TILE_RECORD * tile_records or "radius" in queries.columns
     side = None
-    if max(totals["queries"], totals["records"]) > _LOPSIDED * max(tile_queries, tile_records):
-        if totals["records"] <= tile_records:
-            side = "record"
-        elif totals["queries"] <= tile_queries:
-            side = "query"
-    return Workload(tuple(keys), oversized, side, **totals)
+    if records_fit and totals["queries"] > max(many, totals["records"]):
+        side = "record"
+    elif queries_fit and totals["records"] > many:
+        side = "query" if sorted_records or (totals["extra_tiles"] and few_hits) else None
+    return Workload(tuple(keys), dimension, oversized, most_rows, side, **totals)
 
 
 def map_tiles(
@@ -139,9 +178,9 @@ def map_tiles(
         records = records.join(asked, keys, "left_semi")
 
     if workload.broadcast_side == "record":
-        return _streamed(queries, records, keys, function, schema)
+        return _streamed(queries, records, workload, function, schema)
     if workload.broadcast_side == "query":
-        return _streamed(records, queries, keys, lambda part, held: function(held, part), schema)
+        return _streamed(records, queries, workload, lambda r, q: function(q, r), schema)
 
     queries = queries.selectExpr(*keys, "struct(*) AS query")
     records = records.selectExpr(*keys, "struct(*) AS record")
@@ -190,19 +229,36 @@ def _grouped(
 
 
 def _streamed(
-    large: DataFrame, small: DataFrame, keys: list[str], function: TileFunction, schema: StructType
+    large: DataFrame,
+    small: DataFrame,
+    workload: Workload,
+    function: TileFunction,
+    schema: StructType,
 ) -> DataFrame:
-    """Pass ``large`` batch by batch along a broadcast of ``small``, which fits one tile."""
+    """Pass ``large`` tile by tile along a broadcast of ``small``, which ``measure`` has weighed."""
+    keys, most_rows = list(workload.keys), workload.most_rows
     table = small.toArrow().sort_by([(key, "ascending") for key in keys]).combine_chunks()
     held = large.sparkSession.sparkContext.broadcast(table)
 
-    def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partners = dict(_pieces(held.value.to_batches(), keys))
-        for key, piece in _pieces(batches, keys):
+        for key, pieces in groupby(_pieces(batches, keys), key=itemgetter(0)):
             if key in partners:
-                yield from function(piece, partners[key])
+                for part in _gathered(map(itemgetter(1), pieces), most_rows):
+                    yield from function(part, partners[key])
+
+    return large.sortWithinPartitions(*keys).mapInArrow(each_tile, schema)
+
 
-    return large.sortWithinPartitions(*keys).mapInArrow(each_batch, schema)
+def _gathered(pieces: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive pieces while they stay within ``most_rows``."""
+    pending: list[pa.RecordBatch] = []
+    for piece in pieces:
+        if pending and sum(map(len, pending)) + len(piece) > most_rows:
+            yield pa.concat_batches(pending)
+            pending = []
+        pending.append(piece)
+    yield pa.concat_batches(pending)
 
 
 def _pieces(

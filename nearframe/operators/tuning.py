@@ -17,14 +17,14 @@ from nearframe.operators.options import (
     with_defaults,
     with_metric,
 )
-from nearframe.operators.probing import cell_directory, route
+from nearframe.operators.probing import count_members, route
 from nearframe.operators.sizing import broadcast_if_small
 from nearframe.session import materialize
 
 CELL_DENSITIES = (0.5, 1.0, 2.0)
 RECALL_TARGET = 0.95
 
-# Breadths are tried in stages; a later one is only for the collections that still miss the target.
+# Breadths are tried in stages; a later one is only for the densities that still miss the target.
 _BREADTH_STAGES = ((1, 2, 4, 6, 10, 16), (24, 40, 64, 100), (200, 400, 1000), (2**31 - 1,))
 _SETTING = ["collection_name", "cell_density"]
 
@@ -71,9 +71,9 @@ def try_settings(
         "collection_name", "seq", "embedding", densities.alias("cell_density")
     )
     centroids = train_centroids(vectors, dimension, _SETTING)
-    assigned = assign_cells(vectors, centroids, _SETTING)
+    assigned = assign_cells(vectors, centroids, dimension, _SETTING)
     members = materialize(assigned.select(*_SETTING, "seq", "cell"))
-    directory = materialize(cell_directory(members, centroids, _SETTING))
+    directory = materialize(count_members(members, centroids, _SETTING))
     sizes = directory.groupBy(*_SETTING).agg(
         F.expr("int(count(*)) AS cells"), F.expr("sum(records) AS records")
     )
@@ -87,9 +87,9 @@ def try_settings(
 
     stages = []
     for breadths in _BREADTH_STAGES:
-        stages.append(materialize(_outcomes(at_breadths(pending, breadths), directory)))
-        reached = stages[-1].where(F.col("recall") >= target).select("collection_name").distinct()
-        pending = pending.join(broadcast_if_small(reached), "collection_name", "left_anti")
+        stages.append(materialize(_outcomes(at_breadths(pending, breadths), directory, dimension)))
+        reached = stages[-1].where(F.col("recall") >= target).select(*_SETTING).distinct()
+        pending = pending.join(broadcast_if_small(reached), _SETTING, "left_anti")
         if pending.isEmpty():
             break
     outcomes = reduce(DataFrame.union, stages).join(sizes, _SETTING)
@@ -117,10 +117,10 @@ def choose_settings(trials: DataFrame, settings: DataFrame, target: float) -> Da
     )
 
 
-def _outcomes(trials: DataFrame, directory: DataFrame) -> DataFrame:
-    probes = route(trials.withColumn("ef_search", effective_breadth()), directory, _SETTING)
+def _outcomes(trials: DataFrame, directory: DataFrame, dimension: int) -> DataFrame:
     return (
-        probes.groupBy(*_SETTING, "query_id")
+        route(trials.withColumn("ef_search", effective_breadth()), directory, _SETTING, dimension)
+        .groupBy(*_SETTING, "query_id")
         .agg(
             F.expr("sum(size(filter(hit_cells, cell -> array_contains(cells, cell)))) AS found"),
             F.expr("max(size(hit_cells)) AS wanted"),

@@ -1,7 +1,8 @@
 """Jobs that build, use and tune the approximate index.
 
 Approximate hits have true distances and always fill ``k``; only which records are compared is
-approximate. Jobs with the same ``out_dir`` share their index, centroids and tuned settings.
+approximate. Jobs with the same ``out_dir`` share their centroids, tuned settings and index. A job
+that changes the index saves a version of its own, so the jobs may run in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from nearframe.operators.changes import BY_ID
 from nearframe.operators.migration import screen_records
 from nearframe.operators.options import screen_vector_queries, with_defaults
 from nearframe.operators.related import as_own_queries, without_self
+from nearframe.operators.sizing import broadcast_if_small, collection_names
 from nearframe.plans.retrieving import answer_logged_calls
 from nearframe.plans.workspace import Workspace
 from nearframe.sources.index import CellIndex
@@ -30,8 +32,9 @@ def train_index_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Learn and save about ``sqrt(n)`` centroids per collection, with cell sizes and errors."""
     work = Workspace(spark, data_dir, out_dir)
     vectors = work.records().where(is_valid_vector("embedding", DIMENSION))
-    centroids = train_centroids(vectors, DIMENSION, refine=True)
-    cells = work.publish("centroids", describe_cells(vectors, centroids))
+    cells = describe_cells(vectors, train_centroids(vectors, DIMENSION), DIMENSION)
+    source = F.lit(work.fingerprint("stored_records"))
+    cells = work.publish("centroids", cells.withColumn("source", source))
     return cells.select("collection_name", "cell", "centroid", "records", "squared_error")
 
 
@@ -39,13 +42,13 @@ def build_ann_index(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Build and save the index, and return the cell of every record with a valid vector."""
     work = Workspace(spark, data_dir, out_dir)
     work.set_aside("records", screen_records(work.records(), DIMENSION).rejected)
-    return work.index(work.records()).members().select(*BY_ID, "cell")
+    return work.index().members().select(*BY_ID, "cell")
 
 
 def ann_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Search through the index, at the breadth that the query or else its collection asks for."""
     work = Workspace(spark, data_dir, out_dir)
-    view = work.view(index=work.index(work.records()), settings=work.search_settings())
+    view = work.indexed_view(settings=work.table("vector_collections"))
     queries = work.calls("vector_queries", "embedding", "k", "ef_search")
     hits = view.similarity_search(queries, metric="l2", columns=())
     return hits.select("query_id", "rank", *BY_ID, "distance", "score")
@@ -54,9 +57,9 @@ def ann_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def ann_search_by_collection_metric(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Search through the index under each collection's own metric and default breadth."""
+    """Search through the index under each collection's own metric, and as tuned if it was."""
     work = Workspace(spark, data_dir, out_dir)
-    view = work.view(index=work.index(work.records()), settings=work.search_settings())
+    view = work.indexed_view(tuned=True, settings=work.search_settings())
     queries = work.calls("vector_queries", "embedding", "k", "ef_search")
     hits = view.similarity_search(queries, columns=())
     return hits.select("query_id", "rank", *BY_ID, "metric", "distance", "score")
@@ -70,8 +73,8 @@ def ann_retrieve_documents(
     The breadth is the call's, else its profile's, else its collection's.
     """
     work = Workspace(spark, data_dir, out_dir)
-    index, settings = work.index(work.records()), work.search_settings()
-    return answer_logged_calls(work, work.view(model=work.model, index=index, settings=settings))
+    view = work.indexed_view(tuned=True, model=work.model, settings=work.search_settings())
+    return answer_logged_calls(work, view)
 
 
 def ann_search_filtered(
@@ -82,7 +85,7 @@ def ann_search_filtered(
     screened = screen_vector_queries(work.table("vector_queries"), DIMENSION, filtered=True)
     work.set_aside("queries", screened.rejected)
     queries = work.calls("vector_queries", "embedding", "k", "ef_search", "metadata_filter")
-    hits = work.index(work.records()).search(queries)
+    hits = work.index().search(queries)
     return hits.select("query_id", "rank", *BY_ID, "distance")
 
 
@@ -95,7 +98,7 @@ def ann_mmr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
         fetch_k=defaults.FETCH_K,
         lambda_mult=defaults.LAMBDA_MULT,
     )
-    view = work.view(index=work.index(work.records()))
+    view = work.indexed_view()
     found = view.find(diversity.as_candidate_search(queries), fetch=["embedding"], with_cosine=True)
     selection = diversity.select_diverse(found)
     return selection.select("query_id", "candidate_rank", "id", "distance", "pick_rank")
@@ -111,7 +114,7 @@ def ann_recall_by_breadth(
     work = Workspace(spark, data_dir, out_dir)
     queries = work.calls("vector_queries", "embedding", f"{RECALL_DEPTH} AS k")
     exact = work.view().find(queries)
-    found = work.index(work.records()).search(tuning.at_breadths(queries, RECALL_BREADTHS))
+    found = work.index().search(tuning.at_breadths(queries, RECALL_BREADTHS))
     recalls = work.publish("recall_per_query", tuning.recall_per_trial(found, exact))
     per_breadth = recalls.groupBy("collection_name", "ef_search")
     work.publish("recall_per_collection", per_breadth.agg(F.expr("avg(recall) AS mean_recall")))
@@ -139,12 +142,38 @@ def index_health_after_changes(
     return work.publish("index_health", _index_after_changes(work).health())
 
 
+def retrain_outgrown_indexes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the change feed to the indexes, and retrain those that now deserve more cells.
+
+    A collection of ``n`` vectors deserves ``ceil(sqrt(n))``; all others keep their cells and files.
+    Returns every surviving vector's ``cell``, and its ``old_cell`` unless an upsert wrote it.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    changed = _index_after_changes(work)
+    version = f"{changed.version}-retrained"
+    if not (index := changed.branch(version)).exists:
+        due = changed.health().where("ceil(sqrt(records)) > ceil(sqrt(trained_on))")
+        index.retrain(collection_names(due))
+
+    reopened, record = changed.branch(version), ["collection_name", "seq"]
+    trainings = reopened.centroids().where("cell = 0").select("collection_name", "trained_in")
+    return (
+        reopened.members()
+        .join(broadcast_if_small(trainings), "collection_name")
+        .join(work.index().members().selectExpr(*record, "cell AS old_cell"), record, "left")
+        .withColumn("change_no", feed_number())
+        .selectExpr(*BY_ID, "change_no", "trained_in > 0 AS retrained", "old_cell", "cell")
+    )
+
+
 def ann_neighbor_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write 10 approximate neighbors of every record, comparing it with nearby cells only."""
     work = Workspace(spark, data_dir, out_dir)
-    index = work.index(work.records())
+    index = work.index()
     hits = index.search(as_own_queries(index.members(), GRAPH_NEIGHBORS))
     return work.publish("related_documents", without_self(hits))
 
@@ -169,8 +198,10 @@ def tune_search_breadth(
 
 
 def _index_after_changes(work: Workspace) -> CellIndex:
-    records, feed = work.records_and_changes()
-    index = work.index(records)
-    work.set_aside("changes", feed.rejected)
-    index.apply(feed.accepted)
-    return index
+    stored = work.index()
+    changed = stored.branch(f"{stored.version}-after-{work.fingerprint('record_changes')}")
+    if not changed.exists:
+        _, feed = work.records_and_changes()
+        work.set_aside("changes", feed.rejected)
+        changed.apply(feed.accepted)
+    return changed

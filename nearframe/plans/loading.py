@@ -9,10 +9,12 @@ from nearframe.operators.embedding import Model
 from nearframe.operators.ingest import given_id, source_file
 from nearframe.operators.inspection import count_per_collection
 from nearframe.operators.migration import screen_records
-from nearframe.operators.sizing import collection_names, spread
+from nearframe.operators.sizing import collection_names, in_collections, spread
 from nearframe.operators.skew import with_position
 from nearframe.plans.workspace import Workspace
+from nearframe.session import materialize
 from nearframe.sources.tables import DIMENSION
+from nearframe.store import settings_by_name
 
 _CONTENT = ["collection_name", "given_id", "id", "page_content", "embedding", "metadata"]
 _ORIGIN = [f"IF(seq.load = {IMPORT_LOAD}, 'stored', 'added') AS origin", "seq.no AS seq_no"]
@@ -74,31 +76,33 @@ def add_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def reload_with_drop_old(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load documents after emptying the collections flagged ``drop_old``, and count the effect.
+    """Load documents after creating the ``drop_old`` collections anew, and count the effect.
 
-    Emptying and loading are one commit, so readers never see a flagged collection half reloaded.
+    Dropping and loading are one commit, so readers never see a flagged collection half reloaded.
     """
     work = Workspace(spark, data_dir, out_dir)
     store = work.copied_store(work.model)
-    flagged = collection_names(work.table("vector_collections").where("drop_old"))
-    before, discarded = store.records(), store.records(flagged)
-    documents = work.table("incoming_documents")
-    added = store.add_documents(documents, drop_old=flagged, load="documents")
+    documents, settings = work.table("incoming_documents"), work.table("vector_collections")
+    flagged = collection_names(settings.where("drop_old"))
+    # Counted now, since the files of the flagged collections are about to go.
+    before = materialize(count_per_collection({"records_before": store.records()}))
+    added = store.add_documents(
+        documents, drop_old=flagged, settings=settings_by_name(settings), load="documents"
+    )
     reopened = store.reopen()
     counts = count_per_collection(
         {
             "registered": reopened.files.settings(),
-            "records_before": before,
-            "discarded": discarded,
             "updated": added.existing.join(added.saved, BY_ID, "left_semi"),
             "written": added.saved,
             "records_after": reopened.records(),
         }
     )
-    return counts.selectExpr(
+    counts = counts.join(before, "collection_name", "left").fillna(0)
+    return counts.withColumn("flagged", in_collections(flagged)).selectExpr(
         "collection_name",
         "records_before",
-        "discarded",
+        "IF(flagged, records_before, 0) AS discarded",
         "updated",
         "written - updated AS inserted",
         "records_after",

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearframe.operators.diversity import lambda_sweep
 from nearframe.operators.embedding import Model, embed_meaningful_queries
-from nearframe.operators.evaluation import contexts
+from nearframe.operators.evaluation import contexts, ranked_lists
+from nearframe.operators.ingest import given_id
 from nearframe.operators.nearest import DOCUMENT
+from nearframe.operators.options import with_collection_metric
 from nearframe.plans.workspace import Workspace
 from nearframe.retriever import Retriever
 from nearframe.sources.tables import DIMENSION, delivered_once
@@ -59,9 +61,9 @@ def retrieve_documents(
 def answer_logged_calls(work: Workspace, view: StoreView) -> DataFrame:
     """Run the logged retriever calls on ``view``, writing results and refused calls."""
     retriever = Retriever(view, profiles=work.table("retriever_profiles"))
-    accepted, rejected = retriever.screen(delivered_once(work.table("text_queries")))
-    work.set_aside("calls", rejected)
-    return work.publish("results", retriever.answer(accepted).drop("collection_name", "seq"))
+    calls = retriever.screen(delivered_once(work.table("text_queries")))
+    work.set_aside("calls", calls.rejected)
+    return work.publish("results", retriever.answer(calls).drop("collection_name", "seq"))
 
 
 def retriever_from_texts(
@@ -79,6 +81,32 @@ def retriever_from_texts(
     return hits.selectExpr("query_id", "rank", "seq.no AS batch_no", "seq.pos AS pos", *DOCUMENT)
 
 
+def retriever_per_collection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Open a retriever on the saved collections, add documents, and answer each call in one row.
+
+    Every collection is opened with its own ``metric`` and ``drop_old``. A row lists its call's ids
+    (null where generated), texts and metadata, best first; the lists are empty if nothing is found.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    retriever = Retriever(
+        model=work.model,
+        path=work.copied_store().files.location.path,
+        collections=work.table("vector_collections"),
+        documents=work.table("incoming_documents"),
+        load="documents",
+    )
+    calls = work.calls("text_queries", "query_text", "k")
+    hits = retriever.answer(retriever.screen(calls), [*DOCUMENT, "id_generated"])
+    asked = with_collection_metric(calls, retriever.store.files.settings())
+    return ranked_lists(
+        asked.select("query_id", "metric"),
+        hits.withColumn("given_id", given_id()),
+        {"ids": "given_id", "page_contents": "page_content", "metadatas": "metadata"},
+    )
+
+
 def ingest_then_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:

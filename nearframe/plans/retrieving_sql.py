@@ -12,7 +12,9 @@ from nearframe.plans.shared_sql import (
     TEXT_QUERIES,
     VECTOR_QUERIES,
     cosine,
+    dot,
     embedded,
+    euclidean,
     hits,
     picks,
     with_terms,
@@ -77,6 +79,32 @@ NEAREST_AMONG_ADDED_DOCUMENTS = f"""
     {hits(MEANINGFUL, "saved")}
     SELECT query_id, rank, doc_no, page_content, {SCORE} AS score FROM hits"""
 
+_BY_METRIC = f"""CASE q.metric
+    WHEN 'l2' THEN {euclidean()}
+    WHEN 'ip' THEN -{dot("q.embedding", "r.embedding")}
+    ELSE -{cosine("q.embedding", "r.embedding")} END"""
+
+DOCUMENT_LISTS_AFTER_REOPENING = f"""
+    WITH {RECORDS}, {ACCEPTED_DOCUMENTS}, {TEXT_QUERIES},
+    {embedded("saved", last_per_id(), "page_content")},
+    live AS (
+        SELECT [1, doc_no] AS seq, collection_name, given_id, page_content, embedding, metadata
+        FROM saved
+        UNION ALL
+        SELECT [0, seq], collection_name, id, page_content, embedding, metadata
+        FROM records r
+        ANTI JOIN (FROM vector_collections WHERE drop_old) USING (collection_name)
+        ANTI JOIN saved s ON s.collection_name = r.collection_name AND s.given_id = r.id),
+    calls AS (
+        SELECT q.*, coalesce(metric, 'l2') AS metric
+        FROM queries q LEFT JOIN vector_collections USING (collection_name)),
+    {hits("calls", "live", distance=_BY_METRIC, where="q.metric IN ('l2', 'ip', 'cosine')")}
+    SELECT query_id, metric,
+        coalesce(list(given_id ORDER BY rank) FILTER (rank > 0), []) AS ids,
+        coalesce(list(page_content ORDER BY rank) FILTER (rank > 0), []) AS page_contents,
+        coalesce(list(metadata ORDER BY rank) FILTER (rank > 0), []) AS metadatas
+    FROM calls LEFT JOIN hits USING (query_id) GROUP BY query_id, metric"""
+
 QUESTION_CONTEXTS = f"""
     WITH {RECORDS}, {TEXT_QUERIES}, {hits()}
     SELECT query_id, coalesce(list(id ORDER BY rank) FILTER (id IS NOT NULL), []) AS ids,

@@ -13,10 +13,11 @@ from nearframe.models import LetterCounts
 from nearframe.operators.embedding import embed_documents, embed_queries
 from nearframe.operators.nearest import DOCUMENT, above_score, nearest_overall
 from nearframe.operators.options import screen_vector_queries, with_defaults
-from nearframe.operators.sizing import spread
+from nearframe.operators.sizing import collection_names, in_collections, spread
 from nearframe.plans.workspace import Workspace
 from nearframe.session import materialize
 from nearframe.sources.tables import DIMENSION
+from nearframe.store import VectorStore
 
 SCORE_THRESHOLD = 0.7
 
@@ -135,6 +136,28 @@ def search_with_custom_embedder(
     return scored.selectExpr("query_id AS item_id", "rank", "seq AS doc_id", "distance", "score")
 
 
+def search_by_collection_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Move the ``drop_old`` collections to letter counts, and search each with its own model.
+
+    Both kinds stay in one store, with 26 and with 64 dimensions. Only the moved ones are rewritten.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    words = work.copied_store(work.model)
+    letters = VectorStore(spark, words.files.location.path, LetterCounts(), model_name="letters")
+    letters.rebuild(collection_names(work.table("vector_collections").where("drop_old")))
+    queries = work.calls("text_queries", "query_text", "k")
+
+    def answers(store: VectorStore, model: str) -> DataFrame:
+        own = queries.where(in_collections(store.collections()))
+        hits = store.view().similarity_search(own, metric="l2", columns=["page_content"])
+        origin = [f"'{model}' AS model", f"{store.dimension} AS dimension"]
+        return hits.selectExpr("query_id", "rank", *origin, "id", "page_content", "score")
+
+    return answers(words.reopen(), "words").union(answers(letters.reopen(), "letters"))
+
+
 def filter_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the first ``k`` documents, in insertion order, that match each query's filter."""
     work = Workspace(spark, data_dir, out_dir)

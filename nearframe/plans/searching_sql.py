@@ -77,6 +77,25 @@ NEAREST_BY_LETTER_COUNTS = f"""
         doc_id, distance, {SCORE} AS score
     FROM pairs QUALIFY rank <= 4"""
 
+NEAREST_BY_COLLECTION_MODEL = f"""
+    WITH {RECORDS}, {TEXT_QUERIES},
+    moved AS (SELECT collection_name FROM vector_collections WHERE drop_old),
+    {hits(records="(FROM records ANTI JOIN moved USING (collection_name))")},
+    lettered AS MATERIALIZED (
+        SELECT * EXCLUDE (embedding), {_LETTER_COUNTS} AS embedding
+        FROM (SELECT *, page_content AS text FROM records SEMI JOIN moved USING (collection_name))),
+    asked AS MATERIALIZED (
+        SELECT query_id, collection_name, k, {_LETTER_COUNTS} AS embedding
+        FROM (SELECT *, query_text AS text FROM queries WHERE query_text IS NOT NULL)),
+    counted AS (
+        SELECT query_id, id, page_content, {euclidean()} AS distance,
+            row_number() OVER (PARTITION BY query_id ORDER BY distance, seq)::INT AS rank
+        FROM asked q JOIN lettered r USING (collection_name) QUALIFY rank <= coalesce(k, 4))
+    SELECT query_id, rank, 'words' AS model, 64 AS dimension, id, page_content, {SCORE} AS score
+    FROM hits
+    UNION ALL
+    SELECT query_id, rank, 'letters', 26, id, page_content, {SCORE} FROM counted"""
+
 FIRST_FILTER_MATCHES = f"""
     WITH {TAGGED_RECORDS}, {with_terms("calls", _FILTER_CALLS, "metadata_filter")}
     SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY seq)::INT AS rank, id,

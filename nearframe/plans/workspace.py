@@ -1,5 +1,6 @@
 """What all jobs share: where the tables are, and where this run writes."""
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,18 +85,34 @@ class Workspace:
         """The collections' settings, as tuned by an earlier job of this run or else as given."""
         return self.published("search_settings") or self.table("vector_collections")
 
-    def index(self, records: DataFrame) -> CellIndex:
-        """This run's approximate index, built from ``records`` unless it is already there.
+    def fingerprint(self, name: str) -> str:
+        """A short text that tells an input table from any other, and from itself once rewritten."""
+        stamp = Location(self.spark, table_path(self._data_dir, name)).stamp()
+        return hashlib.sha256(stamp.encode()).hexdigest()[:16]
 
-        A build uses the settings and centroids that earlier jobs of this run have saved.
+    def index(self, *, tuned: bool = False) -> CellIndex:
+        """The approximate index of the stored records, which is built unless it is already there.
+
+        Each source table and each set of ``tuned`` settings has a version of its own, so no job
+        opens an index of other data. A build reuses centroids that were saved for the same table.
         """
-        index = CellIndex(self.spark, (self.out / "index").path)
+        source = self.fingerprint("stored_records")
+        tunings = OutputTable(self.out / "search_settings").batches() if tuned else []
+        version = f"{source}-tuned-{tunings[-1]}" if tunings else source
+        index = CellIndex(self.spark, (self.out / "index").path, version)
         if index.exists:
             return index
-        if tuned := self.published("search_settings"):
-            densities = tuned.select("collection_name", "cell_density")
+        records, saved = as_imported(self.records()), self.published("centroids")
+        if tunings:
+            densities = self.search_settings().select("collection_name", "cell_density")
             records = records.join(densities, "collection_name", "left").fillna({"cell_density": 1})
-        return index.build(records, DIMENSION, trained=self.published("centroids"))
+            return index.build(records, DIMENSION)
+        return index.build(records, DIMENSION, saved and saved.where(f"source = '{source}'"))
+
+    def indexed_view(self, *, tuned: bool = False, **extras: object) -> StoreView:
+        """``view`` with searches that go through the ``index``."""
+        index = self.index(tuned=tuned)
+        return StoreView(as_imported(self.records()), DIMENSION, index=index, **extras)
 
     def replay(self, name: str, time_column: str) -> DataFrame:
         """An input table as a stream."""

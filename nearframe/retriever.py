@@ -2,25 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
+from nearframe.documents import Document, Metadata, as_lists, in_order, text_batch
 from nearframe.functions.metadata import as_json_object
 from nearframe.operators.diversity import pick_diverse
 from nearframe.operators.embedding import Model
 from nearframe.operators.nearest import DOCUMENT, fetch_columns
-from nearframe.operators.options import resolve_retriever_calls
-from nearframe.operators.screening import Screened, screen
-from nearframe.session import materialize
+from nearframe.operators.options import checked_metric, resolve_retriever_calls
+from nearframe.operators.screening import screen
+from nearframe.operators.sizing import collect_per_collection
+from nearframe.session import Tally, materialize
 from nearframe.sources.tables import local_table
 from nearframe.store import VectorStore
 from nearframe.view import StoreView
 
 _CALL = ["query_id", "collection_name", "search_type"]
 _ANSWER = ["query_id", "collection_name", "rank", "search_type", "id", "seq"]
+_OPENING = ["collection_name", "metric", "drop_old"]
 
 
 class Readable(Protocol):
@@ -30,16 +33,29 @@ class Readable(Protocol):
         """The searches over the newest state."""
 
 
+class ScreenedCalls(NamedTuple):
+    """The calls that can run, the others with their reason, and what the former ask for."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    search_types: set[str]
+    most_hits: float
+
+
 class Retriever:
     """Saved search settings bound to a store.
 
     It either wraps an existing ``store``, or opens one at ``path`` with a ``model`` and fills it
-    from batches of ``texts`` or from ``documents``. All arguments are checked before any write.
+    from ``texts`` or from ``documents``. All arguments are checked before any write.
 
     Args:
-        load: Names that filling, so that building again after a failure adds nothing twice.
+        texts: A list with optional ``metadatas`` and ``ids``, or a DataFrame of ``text_batches``.
+        documents: A list of ``Document``, or a DataFrame of ``incoming_documents``.
+        collection_name: The collection of all texts, documents and calls that name none.
+        metric, drop_old: How that collection is opened. ``drop_old`` creates it anew.
+        collections: The same for many, as rows of ``collection_name, metric, drop_old``.
+        load: Names the filling, so that building again after a failure adds nothing twice.
         profiles: Named settings that calls choose with their ``profile_name``.
-        collection_name: The collection of calls that have no such column.
         options: ``search_type`` (``similarity``, ``mmr`` or ``filter``), ``k``, ``fetch_k``,
             ``lambda_mult``, ``ef_search`` and ``metadata_filter``, for calls that set none. Only
             the ``filter`` type uses the filter, and it ignores the query's text.
@@ -51,63 +67,90 @@ class Retriever:
         *,
         model: Model | None = None,
         path: str | None = None,
-        texts: DataFrame | None = None,
-        documents: DataFrame | None = None,
+        texts: DataFrame | Sequence[str] | None = None,
+        documents: DataFrame | Sequence[Document] | None = None,
+        metadatas: Sequence[Metadata] | None = None,
+        ids: Sequence[str | None] | None = None,
+        collection_name: str = defaults.COLLECTION,
+        metric: str | None = None,
+        drop_old: bool = False,
+        collections: DataFrame | None = None,
         load: str | None = None,
         profiles: DataFrame | None = None,
-        collection_name: str = defaults.COLLECTION,
         **options: Any,
     ):
         self.options = _merged(defaults.RETRIEVER_OPTIONS, options)
         self.profiles = profiles
         self.collection_name = collection_name
-        if store is None:
-            store = _build_store(model, path, texts, documents, load)
-        elif not all(value is None for value in (model, path, texts, documents)):
-            raise ValueError("An existing store cannot be combined with inputs for building one.")
-        self.store = store
-
-    def invoke(self, calls: DataFrame | str, **options: Any) -> DataFrame:
+        if store is not None:
+            building = model, path, texts, documents, metadatas, ids, metric, collections
+            if drop_old or any(value is not None for value in building):
+                raise ValueError("Pass either a store or the inputs for building one, not both.")
+            self.store = store
+            return
+        if model is None or path is None:
+            raise ValueError("A retriever needs a store, or a model and a path to build one.")
+
+        content = _content(collection_name, texts, documents, metadatas, ids)
+        opened = [] if collections is None else collect_per_collection(collections.select(_OPENING))
+        if collections is None or metric or drop_old:
+            opened.append((collection_name, metric and checked_metric(metric), drop_old))
+        self.store = VectorStore(content.sparkSession, path, model)
+        add = self.store.add_documents if isinstance(documents, DataFrame) else self.store.add_texts
+        add(
+            content,
+            settings={name: {"metric": chosen} for name, chosen, _ in opened},
+            drop_old=[name for name, _, anew in opened if anew],
+            load=load,
+        )
+
+    def invoke(self, calls: DataFrame | str, **options: Any) -> DataFrame | list[Document]:
         """Answer one question or a DataFrame of calls, overriding the retriever's ``options``.
 
-        In a DataFrame, calls that cannot run get no rows; ``screen`` tells why.
+        A question gets its documents, best first. A DataFrame gets one row per hit, and none for
+        calls that cannot run; ``screen`` tells why.
         """
-        if isinstance(calls, str):
-            merged = _merged(self.options, options)
-            if merged["search_type"] == "filter" and merged["metadata_filter"] is None:
-                raise ValueError("Filter retrieval needs a metadata_filter.")
-            spark = self.store.view().records.sparkSession
-            schema = "query_id bigint, profile_name string, query_text string"
-            calls = local_table(spark, [{"query_id": 0, "query_text": calls}], schema)
-        return self.answer(self.screen(calls, **options).accepted)
+        if not isinstance(calls, str):
+            return self.answer(self.screen(calls, **options))
+        merged = _merged(self.options, options)
+        if merged["search_type"] == "filter" and merged["metadata_filter"] is None:
+            raise ValueError("Filter retrieval needs a metadata_filter.")
+        spark = self.store.view().records.sparkSession
+        schema = "query_id bigint, profile_name string, query_text string"
+        question = local_table(spark, [{"query_id": 0, "query_text": calls}], schema)
+        return [Document.from_row(hit) for hit in in_order(self.invoke(question, **options))]
 
     def resolve(self, calls: DataFrame, **options: Any) -> DataFrame:
         """Every call with all its options filled in and its ``status``."""
-        if "collection_name" not in calls.columns:
-            calls = calls.withColumn("collection_name", F.lit(self.collection_name))
+        calls = _in_collection(calls, self.collection_name)
         return resolve_retriever_calls(calls, self.profiles, **_merged(self.options, options))
 
-    def screen(self, calls: DataFrame, **options: Any) -> Screened:
-        """The resolved calls that can run, and the others with their reason."""
-        resolved = materialize(self.resolve(calls, **options))
-        return screen(resolved, F.expr("nullif(status, 'ok')"), "query_id")
-
-    def answer(self, calls: DataFrame, columns: Sequence[str] = DOCUMENT) -> DataFrame:
+    def screen(self, calls: DataFrame, **options: Any) -> ScreenedCalls:
+        """Resolve the calls once, and tell those that can run from the others."""
+        tally = Tally(
+            self.resolve(calls, **options),
+            types="collect_set(IF(status = 'ok', search_type, NULL))",
+            hits="sum(double(greatest(k, 0)))",
+        )
+        screened = screen(materialize(tally.frame), F.expr("nullif(status, 'ok')"), "query_id")
+        totals = tally.totals()
+        return ScreenedCalls(*screened, set(totals["types"] or []), totals["hits"])
+
+    def answer(self, calls: ScreenedCalls, columns: Sequence[str] = DOCUMENT) -> DataFrame:
         """The ranked results of the calls that ``screen`` accepted.
 
         Similarity and diverse calls share one pass over the vectors. Calls that already have an
         ``embedding`` are not embedded again.
         """
-        view = self.store.view()
-        types = {row.search_type for row in calls.select("search_type").distinct().collect()}
-        parts = []
-        if "filter" in types:
-            by_filter = calls.where("search_type = 'filter'").select(*_CALL, "k", "metadata_filter")
-            parts.append(view.filter_search(by_filter, columns=()))
-        if types != {"filter"}:
-            parts += _answer_by_vector(view, calls, diverse="mmr" in types)
+        view, parts = self.store.view(), []
+        if "filter" in calls.search_types:
+            asked = calls.accepted.select(*_CALL, "k", "metadata_filter")
+            parts.append(view.filter_search(asked.where("search_type = 'filter'"), columns=()))
+        if calls.search_types != {"filter"}:
+            parts += _answer_by_vector(view, calls.accepted, diverse="mmr" in calls.search_types)
         hits = reduce(DataFrame.union, (part.select(*_ANSWER) for part in parts))
-        return fetch_columns(hits, view.records, columns).select(*_ANSWER, *columns)
+        hits = fetch_columns(hits, view.records, columns, at_most=calls.most_hits)
+        return hits.select(*_ANSWER, *columns)
 
 
 def _answer_by_vector(view: StoreView, calls: DataFrame, *, diverse: bool) -> list[DataFrame]:
@@ -121,8 +164,10 @@ def _answer_by_vector(view: StoreView, calls: DataFrame, *, diverse: bool) -> li
     )
     if not diverse:
         return [view.find(searches)]
-    near = materialize(view.find(searches, fetch=["embedding"], with_cosine=True))
+    tally = Tally(view.find(searches, with_cosine=True), at_most="count_if(search_type = 'mmr')")
+    near = materialize(tally.frame)
     candidates = near.where("search_type = 'mmr'")
+    candidates = fetch_columns(candidates, view.records, ["embedding"], **tally.totals())
     return [near.where("search_type = 'similarity'"), pick_diverse(candidates)]
 
 
@@ -138,22 +183,28 @@ def _merged(base: Mapping[str, Any], overrides: Mapping[str, Any]) -> dict[str,
     return {**base, **given}
 
 
-def _build_store(
-    model: Model | None,
-    path: str | None,
-    texts: DataFrame | None,
-    documents: DataFrame | None,
-    load: str | None,
-) -> VectorStore:
-    if model is None or path is None:
-        raise ValueError("A retriever needs a store, or a model and a path to build one.")
+def _content(
+    name: str,
+    texts: DataFrame | Sequence[str] | None,
+    documents: DataFrame | Sequence[Document] | None,
+    metadatas: Sequence[Metadata] | None,
+    ids: Sequence[str | None] | None,
+) -> DataFrame:
+    """What a new retriever is filled with, as rows that each name their collection."""
     if texts is not None and documents is not None:
         raise ValueError("A retriever is built from texts or from documents, not from both.")
-    content = documents if texts is None else texts
-    spark = SparkSession.active() if content is None else content.sparkSession
-    store = VectorStore(spark, path, model)
-    if texts is not None:
-        store.add_texts(texts, load=load)
+    given = documents if texts is None else texts
+    if metadatas is not None and not isinstance(texts, Sequence):
+        raise ValueError("metadatas go with a list of texts.")
+    if ids is not None and not isinstance(given, Sequence):
+        raise ValueError("ids go with a list of texts or of documents.")
+    if isinstance(given, DataFrame):
+        return _in_collection(given, name)
     if documents is not None:
-        store.add_documents(documents, load=load)
-    return store
+        texts, metadatas, ids = as_lists(documents, ids, own_ids_first=True)
+    return text_batch(SparkSession.active(), name, texts or [], metadatas, ids)
+
+
+def _in_collection(rows: DataFrame, name: str) -> DataFrame:
+    own = ["collection_name"] if "collection_name" in rows.columns else []
+    return rows.withColumn("collection_name", F.coalesce(*own, F.lit(name)))

@@ -23,26 +23,32 @@ class CatalogEntry:
     """One collection.
 
     Attributes:
+        model: The name of the embedding model that its vectors come from.
         label: The name of its folder, once it has one.
         linked: The outside table that its records start from, in place of a snapshot.
         snapshot: The part that its records start from.
         changes: The parts written since, each with the number of merges behind it.
         has_sweeps: Whether a change deletes by filter, so that readers must look at metadata.
+        marks: The part that remembers the ids and filters of changes folded into the snapshot.
+        folded_load: The latest load that the snapshot reflects.
     """
 
     metric: str = defaults.METRIC
     ef_search: int | None = None
     cell_density: float = 1.0
+    model: str = defaults.MODEL_NAME
     label: str | None = None
     linked: str | None = None
     snapshot: str | None = None
     changes: dict[str, int] = field(default_factory=dict)
     has_sweeps: bool = False
+    marks: str | None = None
+    folded_load: int = IMPORT_LOAD
 
     @property
     def parts(self) -> list[str]:
         """The parts in its folder that are in use."""
-        return [part for part in (self.snapshot, *self.changes) if part]
+        return [part for part in (self.snapshot, self.marks, *self.changes) if part]
 
     @property
     def contents(self) -> list[str]:
@@ -52,16 +58,24 @@ class CatalogEntry:
     def reset(self) -> None:
         """Let go of all records, keeping the settings."""
         self.linked, self.snapshot, self.changes, self.has_sweeps = None, None, {}, False
+        self.marks, self.folded_load = None, IMPORT_LOAD
 
 
 @dataclass
 class Catalog:
-    """One version of a store."""
+    """One version of a store.
+
+    Attributes:
+        dimensions: The vector length of each model name.
+        loads: The stretches of each named load, as ``Load.earlier`` lists them.
+        key_bytes: The size of the ids in each change part.
+    """
 
     store_id: str = field(default_factory=unique_name)
-    dimension: int | None = None
-    load_name: str | None = None
+    dimensions: dict[str, int] = field(default_factory=dict)
     load_number: int = IMPORT_LOAD
+    loads: dict[str, list[list[int]]] = field(default_factory=dict)
+    key_bytes: dict[str, int] = field(default_factory=dict)
     collections: dict[str, CatalogEntry] = field(default_factory=dict)
 
     @classmethod
@@ -86,11 +100,21 @@ class Catalog:
             given = {option: value for option, value in options.items() if value is not None}
             self.collections[name] = replace(self.entry(name), **given)
 
-    def next_load(self, name: str) -> Load:
-        """A load whose rows rank after all saved ones, or under its name the latest load again."""
-        number = self.load_number + (name != self.load_name)
-        return Load(name, number, id_seed=f"{self.store_id}/{name}")
-
-    def note_load(self, load: Load) -> None:
-        """Remember ``load`` as the latest."""
-        self.load_name, self.load_number = load.name, load.number
+    def changed_key_bytes(self, entries: Iterable[CatalogEntry]) -> int:
+        """A bound on the size of the ids in the change parts of these collections."""
+        return sum(self.key_bytes[part] for part in {p for entry in entries for p in entry.changes})
+
+    def next_load(self, name: str | None) -> Load:
+        """A load whose new rows rank after all saved ones; under a known name, that one goes on."""
+        stretches = self.loads.get(name, [])
+        earlier = [stretch for stretch in stretches if stretch[0] < self.load_number]
+        number = self.load_number + (earlier == stretches)
+        return Load(name, number, f"{self.store_id}/{name or unique_name()}", earlier)
+
+    def note_load(self, load: Load, highest_no: int) -> None:
+        """Remember that ``load`` has saved new rows with numbers up to ``highest_no``."""
+        self.load_number = load.number
+        if load.name is not None:
+            stretches = dict(self.loads.get(load.name, []))
+            stretches[load.number] = max(highest_no, stretches.get(load.number, highest_no))
+            self.loads[load.name] = [list(stretch) for stretch in stretches.items()]

@@ -6,28 +6,45 @@
     <path>/collections/collection=<label>/part=<name>/    Parquet files, never modified
 
 A collection is one snapshot part plus the change parts written since, so a write costs what it
-brings and not what the collection holds. Readers apply the changes; ``compact`` folds them in.
+brings and not what the collection holds. Readers apply the changes by broadcasting their ids, so
+the snapshot is not shuffled. The write that makes those ids too many for that folds them in.
 One job writes its part for all collections at once, and a single catalog file makes it visible.
 A store takes one writer at a time and any number of readers.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import count
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearframe import defaults
 from nearframe.functions.loads import SEQ_TYPE, Load, as_imported
-from nearframe.operators.changes import IS_SWEEP, apply_changes, condense_changes
-from nearframe.operators.sizing import collection_names, in_collections
-from nearframe.session import Tally
+from nearframe.operators.changes import (
+    BY_ID,
+    IS_SWEEP,
+    apply_changes,
+    as_marks,
+    condense_changes,
+    without_outdated,
+)
+from nearframe.operators.sizing import collection_names, fits_broadcast, in_collections, row_bytes
+from nearframe.session import materialize
 from nearframe.sources.catalog import Catalog, CatalogEntry, Settings, name_set
-from nearframe.sources.files import Journal, Location, read_folders, unique_name, write_folders
+from nearframe.sources.files import (
+    Journal,
+    Location,
+    Part,
+    part_folder,
+    read_folders,
+    remove_own_parts,
+    write_parts,
+)
 from nearframe.sources.tables import local_table, read_export
 
 RECORD_FIELDS = {
@@ -44,33 +61,33 @@ PARTS_PER_MERGE = 8
 _PART_FIELDS = {**RECORD_FIELDS, "op": "string", "metadata_filter": "string"}
 _PART_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PART_FIELDS.items())
 _SETTINGS_SCHEMA = "collection_name string, metric string, ef_search int, cell_density double"
-
-# A readable stem plus a hash, so that any two names get different folders on any file system.
-_LABEL = """concat(
-    left(regexp_replace(collection_name, '[^A-Za-z0-9]+', '_'), 40),
-    '-', left(sha2(collection_name, 256), 16))"""
-
-
-class _Part(NamedTuple):
-    """A written part: the folder label of each collection in it, and those that it sweeps."""
-
-    name: str
-    labels: dict[str, str]
-    swept: set[str]
+_SNAPSHOT_OR_MARKS = "IF(op = 'upsert', 'records', 'marks')"
 
 
 class SavedCollections:
-    """The files of a store. Opening a missing path gives an empty store and writes nothing."""
+    """The files of a store. Opening a missing path gives an empty store and writes nothing.
 
-    def __init__(self, spark: SparkSession, path: str, dimension: int | None = None):
+    Records are read and written for the collections of one ``model_name``, whose vectors are alike.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dimension: int | None = None,
+        model_name: str = defaults.MODEL_NAME,
+    ):
         self.spark = spark
         self.location = Location(spark, path)
-        self.catalog = Catalog(dimension=dimension)
+        self.model_name = model_name
+        self.catalog = Catalog()
+        self._root = self.location / "collections"
         self._journal = Journal(self.location / "catalog")
-        self._own_folders: dict[str, list[Location]] = {}
-        self.refresh()
-        if dimension not in (None, self.catalog.dimension):
-            raise ValueError(f"The store's dimension is {self.catalog.dimension}, not {dimension}.")
+        self.dimension = self.refresh().dimensions.get(model_name, dimension)
+        if dimension not in (None, self.dimension):
+            raise ValueError(
+                f"For the model {model_name!r} the dimension is {self.dimension}, not {dimension}."
+            )
 
     @property
     def version(self) -> int:
@@ -89,32 +106,34 @@ class SavedCollections:
         rows = [{"collection_name": name, **asdict(entry)} for name, entry in entries]
         return local_table(self.spark, rows, _SETTINGS_SCHEMA)
 
-    def records(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The live records of the named collections, or of all. Unknown names are empty."""
-        chosen = self.refresh().select(names)
-        entries = chosen.values()
-        bases = [self._read(self._folder(e, e.snapshot) for e in entries if e.snapshot)]
-        for table in sorted({entry.linked for entry in entries if entry.linked}):
-            wanted = in_collections(name for name in chosen if chosen[name].linked == table)
-            bases.append(_as_part_rows(as_imported(read_export(self.spark, table).where(wanted))))
-        base = reduce(DataFrame.union, bases).select(*RECORD_FIELDS)
-        if not any(entry.changes for entry in entries):
-            return base
-        changes = self._read(self._folder(e, part) for e in entries for part in e.changes)
-        return apply_changes(base, changes, sweeps=any(entry.has_sweeps for entry in entries))
+    def own(self, names: Iterable[str] | None = None) -> dict[str, CatalogEntry]:
+        """Those of the named collections, or of all, that hold no vectors of another model."""
+        chosen = self.refresh().select(names).items()
+        return {name: e for name, e in chosen if e.model == self.model_name or not e.contents}
+
+    def records(self, names: Iterable[str] | None = None, *, any_model: bool = False) -> DataFrame:
+        """The live records of the named collections, or of all. Unknown names are empty.
+
+        Filter deletes may end any number of records, so collections that have some are read apart.
+        """
+        chosen = self.refresh().select(names) if any_model else self.own(names)
+        swept = {name: entry for name, entry in chosen.items() if entry.has_sweeps}
+        others = {name: chosen[name] for name in chosen.keys() - swept.keys()}
+        groups = [group for group in (swept, others) if group] or [{}]
+        return reduce(DataFrame.unionByName, map(self._live, groups))
 
     def begin_load(self, name: str | None = None) -> Load:
         """Start a load whose rows rank after everything saved so far.
 
-        Under the name of the latest load, that load continues instead, which is what lets a
-        restarted job or a stream repeat and reorder its rows harmlessly.
+        Under the name of an earlier load, rows up to the highest that it saved keep their old rank,
+        which is what lets a restarted job or a stream repeat and reorder its rows harmlessly.
         """
-        return self.refresh().next_load(name or unique_name())
+        return self.refresh().next_load(name)
 
-    def configure(self, settings: Settings) -> None:
-        """Register collections or change their settings."""
+    def configure(self, settings: Settings, dropping: Iterable[str] = ()) -> None:
+        """Register collections or change their settings, after creating ``dropping`` anew."""
         self.refresh()
-        with self._commit() as catalog:
+        with self._commit(dropping=dropping) as catalog:
             catalog.configure(settings)
 
     def link(self, table: str, settings: Settings) -> None:
@@ -124,46 +143,86 @@ class SavedCollections:
         with self._commit(clearing=names) as catalog:
             catalog.configure(settings)
             for name in names:
-                catalog.entry(name).linked = table
+                self._claim(catalog, name).linked = table
 
-    def save(
+    def save(self, records: DataFrame, settings: Settings) -> None:
+        """Make imported ``records`` the whole content of their collections."""
+        self.refresh()
+        parts, _ = self._write(records.withColumn("op", F.lit("upsert")), "'records'")
+        with self._commit(clearing=[part.collection_name for part in parts]) as catalog:
+            catalog.configure(settings)
+            for name, label, part in parts:
+                self._claim(catalog, name, label).snapshot = part
+
+    def upsert(
         self,
         records: DataFrame,
-        clearing: Iterable[str] = (),
+        load: Load,
+        dropping: Iterable[str] = (),
         settings: Settings | None = None,
-        load: Load | None = None,
-    ) -> None:
-        """Make ``records`` the whole content of their collections and of those in ``clearing``."""
-        part = self._write(records.withColumn("op", F.lit("upsert")))
-        with self._commit(clearing=[*clearing, *part.labels]) as catalog:
-            catalog.configure(settings or {})
-            if load:
-                catalog.note_load(load)
-            for name, label in part.labels.items():
-                entry = catalog.entry(name)
-                entry.label, entry.snapshot = label, part.name
-
-    def upsert(self, records: DataFrame, load: Load, clearing: Iterable[str] = ()) -> DataFrame:
+    ) -> DataFrame:
         """``append`` for a complete load of records with distinct ids. Returns them as saved.
 
         They become the snapshot of any collection that is empty, which then reads as a plain scan.
+        The same commit first creates the collections in ``dropping`` anew and applies ``settings``.
         """
-        part = self._write(records.withColumn("op", F.lit("upsert")))
-        self._add(part, load, clearing, may_be_snapshot=True)
-        entries = self.catalog.select(part.labels).values()
-        return self._read(self._folder(entry, part.name) for entry in entries)
+        dropped = name_set(dropping)
+        upserts = self._in_place(records.withColumn("op", F.lit("upsert")), load, dropped)
+        parts, totals = self._write(upserts, "'records'", load)
+        with self._commit(dropping=dropped) as catalog:
+            catalog.configure(settings or {})
+            self._add(catalog, parts, totals, load)
+        self._tidy()
+        saved = self._read(part_folder(self._root, label, part) for _, label, part in parts)
+        return saved.where("op = 'upsert'")
 
     def append(self, changes: DataFrame, load: Load, clearing: Iterable[str] = ()) -> None:
         """In one commit, empty the collections in ``clearing`` and add ``changes``.
 
         If there is nothing to do, the store stays as it is.
         """
-        self._add(self._write(changes), load, clearing, may_be_snapshot=False)
+        parts, totals = self._write(self._in_place(changes, load), "'changes'", load)
+        with self._commit(clearing) as catalog:
+            self._add(catalog, parts, totals, load)
+        self._tidy()
 
     def rewrite(self, changes: DataFrame, load: Load) -> None:
         """Apply ``changes`` by saving new snapshots of the collections that they name."""
-        names = collection_names(changes)
-        self.save(apply_changes(self.records(names), _as_part_rows(changes)), names, load=load)
+        names, changes = collection_names(changes), self._in_place(changes, load)
+        chosen = self.catalog.select(names)
+        for name in chosen:
+            self._check_model(self.catalog, name)
+        records = apply_changes(self._base(chosen), self._changes(chosen).union(changes))
+        self.fold(names, records, as_marks(changes), load)
+
+    def fold(
+        self,
+        names: Iterable[str],
+        records: DataFrame,
+        marks: DataFrame | None = None,
+        load: Load | None = None,
+        clearing: Iterable[str] = (),
+    ) -> None:
+        """Save ``records``, which reflect all their changes, as the named collections' snapshots.
+
+        The ids and filters of those changes are kept, with any new ``marks`` of ``load``, in a part
+        that readers skip and against which late changes are checked.
+        """
+        names = name_set(names)
+        chosen = self.catalog.select(names)
+        rows = [records.withColumn("op", F.lit("upsert")), *([] if marks is None else [marks])]
+        if any(entry.changes or entry.marks for entry in chosen.values()):
+            rows.append(as_marks(self._changes(chosen).union(self._marks(chosen))))
+        together = reduce(DataFrame.union, map(_as_part_rows, rows))
+        parts, totals = self._write(together, _SNAPSHOT_OR_MARKS, load)
+        with self._commit([*names, *clearing]) as catalog:
+            if totals["new_rows"]:
+                catalog.note_load(load, totals["highest_no"])
+            for name in names:
+                catalog.entry(name).folded_load = catalog.load_number
+            for name, label, part in parts:
+                role = "marks" if part.startswith("marks") else "snapshot"
+                setattr(self._claim(catalog, name, label), role, part)
 
     def clear(self, names: Iterable[str]) -> None:
         """Empty collections, keeping their settings and creating the unknown ones."""
@@ -173,56 +232,93 @@ class SavedCollections:
                 catalog.entry(name).reset()
 
     def drop(self, names: Iterable[str]) -> None:
-        """Unregister collections with all their records; unknown names are no error.
-
-        Folders written through this very object are deleted at once. Those of earlier runs are
-        never deleted by the library; ``unused_parts`` lists them for the retention job.
-        """
+        """Unregister collections and ``release`` their files; unknown names are no error."""
         dropped = self.refresh().select(names)
         with self._commit() as catalog:
             for name in dropped:
                 del catalog.collections[name]
-        for name in dropped:
-            for folder in self._own_folders.pop(name, []):
-                folder.remove()
+        self.release(dropped)
 
-    def compact(self, names: Iterable[str] | None = None) -> None:
-        """Rewrite linked or changed collections as one snapshot of their live records.
+    def release(self, names: Iterable[str]) -> None:
+        """Delete the parts that this process wrote for the named collections and no longer uses.
 
-        This forgets what was deleted, so do it when no late change of a stream is still expected.
+        Linked tables and the files of earlier processes are never deleted by the library;
+        ``unused_parts`` lists the latter for a retention job.
         """
-        chosen = self.refresh().select(names)
-        if due := [name for name, entry in chosen.items() if entry.changes or entry.linked]:
-            self.save(self.records(due), clearing=due)
+        for name in names:
+            in_use = self.catalog.collections.get(name, CatalogEntry()).parts
+            remove_own_parts(self._root, name, in_use)
+
+    def compact(self, names: Iterable[str] | None = None) -> None:
+        """Rewrite linked or changed collections as one snapshot of their live records."""
+        if due := [name for name, e in self.own(names).items() if e.changes or e.linked]:
+            self.fold(due, self.records(due))
 
     def unused_parts(self) -> list[str]:
         """The part folders that the current state no longer names."""
         entries = self.refresh().collections.values()
         used = {self._folder(entry, part).path for entry in entries for part in entry.parts}
-        root = self.location / "collections"
-        homes = [root / name for name in root.names() if name.startswith("collection=")]
+        homes = [self._root / name for name in self._root.names() if name.startswith("collection=")]
         return sorted({(home / name).path for home in homes for name in home.names()} - used)
 
-    def _add(
-        self, part: _Part, load: Load, clearing: Iterable[str], *, may_be_snapshot: bool
-    ) -> None:
-        with self._commit(clearing) as catalog:
-            for name, label in part.labels.items():
-                catalog.note_load(load)
-                entry = catalog.entry(name)
-                entry.label = label
-                entry.has_sweeps |= name in part.swept
-                if may_be_snapshot and not entry.contents:
-                    entry.snapshot = part.name
-                else:
-                    entry.changes[part.name] = 0
-        self._merge_changes()
+    def _live(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
+        entries = chosen.values()
+        if not any(entry.changes for entry in entries):
+            return self._base(chosen)
+        return apply_changes(
+            self._base(chosen),
+            self._changes(chosen),
+            sweeps=any(entry.has_sweeps for entry in entries),
+            key_bytes=self.catalog.changed_key_bytes(entries),
+        )
 
-    def _merge_changes(self) -> None:
-        """Merge change parts of like age, so that many small writes leave few folders to read.
+    def _base(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
+        entries = chosen.values()
+        bases = [self._read(self._folder(e, e.snapshot) for e in entries if e.snapshot)]
+        for table in sorted({entry.linked for entry in entries if entry.linked}):
+            wanted = in_collections(name for name in chosen if chosen[name].linked == table)
+            bases.append(_as_part_rows(as_imported(read_export(self.spark, table).where(wanted))))
+        return reduce(DataFrame.union, bases).select(*RECORD_FIELDS)
+
+    def _changes(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
+        return self._read(self._folder(e, part) for e in chosen.values() for part in e.changes)
+
+    def _marks(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
+        return self._read(self._folder(e, e.marks) for e in chosen.values() if e.marks)
+
+    def _in_place(self, changes: DataFrame, load: Load, dropping: Iterable[str] = ()) -> DataFrame:
+        """The changes, checked against any snapshots that may already reflect later ones."""
+        changes, entries = _as_part_rows(changes), self.catalog.collections.items()
+        ahead = {name for name, entry in entries if entry.folded_load >= load.first_number}
+        ahead.difference_update(dropping)
+        if not ahead:
+            return changes
+        changes = materialize(changes)
+        chosen = self.catalog.select(ahead.intersection(collection_names(changes)))
+        return materialize(without_outdated(changes, self._base(chosen), self._marks(chosen)))
+
+    def _add(self, catalog: Catalog, parts: list[Part], totals: dict[str, Any], load: Load) -> None:
+        if totals["new_rows"]:
+            catalog.note_load(load, totals["highest_no"])
+        swept = set(totals["swept"] or [])
+        for name, label, part in parts:
+            entry = self._claim(catalog, name, label)
+            entry.has_sweeps |= name in swept
+            if part.startswith("records") and not entry.contents:
+                entry.snapshot, entry.folded_load = part, catalog.load_number
+            else:
+                entry.changes[part], catalog.key_bytes[part] = 0, totals["key_bytes"]
+
+    def _tidy(self) -> None:
+        """Keep reads cheap: the changed ids few enough to broadcast, and their folders few."""
+        changed = {name: entry for name, entry in self.own().items() if entry.changes}
+        if fits_broadcast(self.spark, self.catalog.changed_key_bytes(changed.values())):
+            self._merge_changes()
+        else:
+            self.compact(changed)
 
-        Deletes are remembered, so this is safe while late changes are still arriving.
-        """
+    def _merge_changes(self) -> None:
+        """Merge change parts of like age, so that many small writes leave few folders to read."""
         for merges in count():
             alike = {
                 name: [part for part, age in entry.changes.items() if age == merges]
@@ -232,44 +328,66 @@ class SavedCollections:
             if not due:
                 return
             folders = (self._folder(due[name], part) for name in due for part in alike[name])
-            merged = self._write(condense_changes(self._read(folders)))
+            parts, totals = self._write(condense_changes(self._read(folders)), "'changes'")
             with self._commit() as catalog:
-                for entry in catalog.select(due).values():
-                    others = {part: age for part, age in entry.changes.items() if age != merges}
-                    entry.changes = {**others, merged.name: merges + 1}
-
-    def _write(self, rows: DataFrame) -> _Part:
-        name = unique_name()
-        # Rebalancing gives small collections one file each and splits large ones among many tasks.
-        placed = _as_part_rows(rows).hint("rebalance", "collection_name")
-        tally = Tally(
-            placed.selectExpr("*", f"{_LABEL} AS collection", f"'{name}' AS part"),
-            written=f"collect_set(struct(collection_name, collection, {IS_SWEEP} AS is_sweep))",
+                for name, _, merged in parts:
+                    others = {part: age for part, age in due[name].changes.items() if age != merges}
+                    catalog.entry(name).changes = {**others, merged: merges + 1}
+                    catalog.key_bytes[merged] = totals["key_bytes"]
+
+    def _write(
+        self, rows: DataFrame, kind: str, load: Load | None = None
+    ) -> tuple[list[Part], dict[str, Any]]:
+        rows, is_new = _as_part_rows(rows), f"seq.load = {load.number}" if load else "false"
+        return write_parts(
+            rows,
+            self._root,
+            kind,
+            swept=f"collect_set(IF({IS_SWEEP}, collection_name, NULL))",
+            key_bytes=f"sum({row_bytes(rows.select(*BY_ID))})",
+            new_rows=f"count_if({is_new})",
+            highest_no=f"max(IF({is_new}, seq.no, NULL))",
         )
-        write_folders(tally.frame, self.location / "collections", ["collection", "part"])
-        written = tally.totals()["written"] or []
-        labels = {collection: label for collection, label, _ in written}
-        for collection, label in labels.items():
-            folder = self._folder(CatalogEntry(label=label), name)
-            self._own_folders.setdefault(collection, []).append(folder)
-        return _Part(name, labels, {collection for collection, _, is_sweep in written if is_sweep})
+
+    def _check_model(self, catalog: Catalog, name: str) -> None:
+        entry = catalog.collections[name]
+        if entry.contents and entry.model != self.model_name:
+            raise ValueError(f"Collection {name!r} holds vectors of the model {entry.model!r}.")
+
+    def _claim(self, catalog: Catalog, name: str, label: str | None = None) -> CatalogEntry:
+        """The entry of a collection that is about to get records of this model."""
+        entry = catalog.entry(name)
+        self._check_model(catalog, name)
+        entry.model, entry.label = self.model_name, label or entry.label
+        return entry
 
     @contextmanager
-    def _commit(self, clearing: Iterable[str] = ()) -> Iterator[Catalog]:
-        edited = deepcopy(self.catalog)
+    def _commit(
+        self, clearing: Iterable[str] = (), dropping: Iterable[str] = ()
+    ) -> Iterator[Catalog]:
+        edited, dropped = deepcopy(self.catalog), name_set(dropping)
+        edited.collections.update({name: CatalogEntry() for name in dropped})
         for name in clearing:
             edited.entry(name).reset()
         yield edited
         if edited != self.catalog:
+            pending = {part for entry in edited.collections.values() for part in entry.changes}
+            edited.key_bytes = {part: edited.key_bytes[part] for part in pending}
+            edited.dimensions[self.model_name] = self.dimension
             self._journal.publish(asdict(edited))
             self.catalog = edited
+        self.release(dropped)
 
     def _folder(self, entry: CatalogEntry, part: str) -> Location:
-        return self.location / "collections" / f"collection={entry.label}" / f"part={part}"
+        return part_folder(self._root, entry.label, part)
 
     def _read(self, folders: Iterable[Location]) -> DataFrame:
         if paths := sorted(folder.path for folder in folders):
             return read_folders(self.spark, paths, _PART_SCHEMA)
+        return self._nothing
+
+    @cached_property
+    def _nothing(self) -> DataFrame:
         return local_table(self.spark, [], _PART_SCHEMA)
 
 

@@ -2,18 +2,34 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearframe.operators.sizing import estimated_bytes
-from nearframe.session import unless_configured
+from nearframe.session import Tally
 
-_FILE_BYTES = (4 << 20, 128 << 20)
-_FOLDERS_LISTED_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+# Below this, a write is bound by opening files, and is worth spreading over all cores.
+_SMALL_WRITE_BYTES = 32 << 20
+# A readable stem plus a hash, so that any two names get different folders on any file system.
+_LABEL = """concat(
+    left(regexp_replace(collection_name, '[^A-Za-z0-9]+', '_'), 40),
+    '-', left(sha2(collection_name, 256), 16))"""
+
+# The part folders that this process has created, by root and collection. Only these are removed.
+_own_parts: dict[tuple[str, str], dict[str, "Location"]] = defaultdict(dict)
+
+
+class Part(NamedTuple):
+    """What one write added to one collection."""
+
+    collection_name: str
+    label: str
+    name: str
 
 
 def unique_name() -> str:
@@ -41,6 +57,16 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._target)]
 
+    def qualified(self) -> str:
+        """The full name of this path, which is the same however it was spelled."""
+        return self._files.makeQualified(self._target).toString()
+
+    def stamp(self) -> str:
+        """A text that differs between files or folders, and after one of them is rewritten."""
+        modified = self._files.getFileStatus(self._target).getModificationTime()
+        size = self._files.getContentSummary(self._target).getLength()
+        return f"{self.qualified()} {modified} {size}"
+
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._files.open(self._target)
@@ -79,23 +105,53 @@ class Location:
         return self._target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def write_folders(rows: DataFrame, root: Location, by: Sequence[str]) -> None:
-    """Add Parquet files under ``root``, in one level of folders per column of ``by``."""
-    # A large write makes large files. A small one is bound by opening files, and uses all cores.
-    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    file_bytes = min(max(share, _FILE_BYTES[0]), _FILE_BYTES[1])
-    sizes = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
-    with unless_configured(rows.sparkSession, sizes):
-        rows.write.mode("append").partitionBy(*by).parquet(root.path)
+def part_folder(root: Location, label: str, part: str) -> Location:
+    """Where a part of a collection lies."""
+    return root / f"collection={label}" / f"part={part}"
+
+
+def write_parts(
+    rows: DataFrame,
+    root: Location,
+    kind: str,
+    by: Sequence[str] = (),
+    order: Sequence[str] = (),
+    **aggregates: str,
+) -> tuple[list[Part], dict[str, Any]]:
+    """In one job, write each collection's rows as new parts in its own folder under ``root``.
+
+    ``kind`` is SQL for the word with which a row's part name begins. ``by`` adds levels of folders
+    and ``order`` sorts their files. Also returns the ``aggregates`` of all rows.
+    """
+    # Rebalancing gives small collections one file each and splits large ones among many tasks.
+    placed = rows.hint("rebalance", "collection_name", *by)
+    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+        placed = rows.repartition(root.spark.sparkContext.defaultParallelism, "collection_name")
+    part, folders = f"concat({kind}, '-{unique_name()}') AS part", ["collection", "part", *by]
+    tally = Tally(
+        placed.selectExpr("*", f"{_LABEL} AS collection", part),
+        parts="collect_set(struct(collection_name, collection, part))",
+        **aggregates,
+    )
+    writer = tally.frame.sortWithinPartitions(*folders, *order).write
+    writer.mode("append").partitionBy(*folders).parquet(root.path)
+    totals, home = tally.totals(), root.qualified()
+    parts = [Part(*row) for row in totals.pop("parts") or []]
+    for collection_name, label, name in parts:
+        _own_parts[home, collection_name][name] = part_folder(root, label, name)
+    return parts, totals
+
+
+def remove_own_parts(root: Location, collection_name: str, in_use: Iterable[str] = ()) -> None:
+    """Delete the parts of a collection that this process wrote, but for those ``in_use``."""
+    own = _own_parts[root.qualified(), collection_name]
+    for part in own.keys() - set(in_use):
+        own.pop(part).remove()
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """The Parquet files in the given folders, whose names add no columns."""
-    with unless_configured(spark, _FOLDERS_LISTED_WITHOUT_A_JOB):
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 class Journal:

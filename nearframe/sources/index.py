@@ -1,18 +1,20 @@
-"""A saved approximate index: centroids, and the vectors laid out by cell.
+"""A saved approximate index per collection: its centroids, and its vectors laid out by cell.
 
 ::
 
-    <path>/state/0000000002.json       the parts in use
-    <path>/centroids/<part>/           one part per training
-    <path>/vectors/<part>/shard=<n>/   whole packs of cells, sorted by collection and cell
-    <path>/removed/<part>/             ids whose earlier vectors no longer count
-    <path>/directory/<part>/           the cells that have members, which queries are routed by
+    <path>/versions/<version>/0000000002.json                   the parts in use
+    <path>/collection=<label>/part=cells-<name>/                centroids, with their counts
+    <path>/collection=<label>/part=vectors-<name>/shard=<n>/    whole packs of cells, sorted by cell
+    <path>/collection=<label>/part=removed-<name>/              ids whose earlier vectors are void
 
-An update adds parts and leaves the existing ones alone.
+One job serves all collections that a build or an update concerns. It adds parts to their folders
+and neither reads nor writes those of the others. Versions share the parts that they have in common.
 """
 
-from collections.abc import Sequence
-from copy import deepcopy
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy, deepcopy
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,110 +23,145 @@ from nearframe import defaults
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
 from nearframe.operators.changes import BY_ID, Effects, change_effects
-from nearframe.operators.filters import BY_FILTER, restrict_by_filter
+from nearframe.operators.filters import BY_FILTER, eligibility, with_signature_lists
 from nearframe.operators.options import effective_breadth, with_defaults, with_metric
-from nearframe.operators.probing import cell_directory, route, scan_probes
+from nearframe.operators.probing import count_members, route, scan_probes
 from nearframe.operators.scan import BY_COLLECTION
-from nearframe.operators.sizing import broadcast_if_small, collection_names, in_collections
+from nearframe.operators.sizing import (
+    broadcast_if_small,
+    collection_names,
+    fits_broadcast,
+    hint_by_size,
+    in_collections,
+    row_bytes,
+)
 from nearframe.session import Tally, materialize
-from nearframe.sources.files import Journal, Location, unique_name, write_folders
+from nearframe.sources.files import Journal, Location, part_folder, remove_own_parts, write_parts
+from nearframe.sources.tables import local_table
 
 _VECTOR_COLUMNS = ["collection_name", "id", "seq", "embedding", "metadata"]
-_VECTORS_PER_SHARD = 500_000
-_MIN_SHARDS = 8
-_MAX_SHARDS = 1 << 16
+_BY_CELL = ["collection_name", "cell"]
+_PACKS_PER_SHARD = 8
+# Numbers start far apart for different collections, so that one list of them selects folders.
+_SHARD = f"int(pmod(xxhash64(collection_name), {1 << 30}) + pack DIV {_PACKS_PER_SHARD})"
+_MOST_PARTS = 8
 # Records that pass a filter are often far from the query, where centroids are a poorer guide.
 _FILTERED_CAUTION = 3.0
 # With four times the records, a collection should have twice the cells.
 _IS_OUTGROWN = "records > 4 * trained_on"
 
 
+@dataclass
+class _State:
+    """One state of an index.
+
+    Attributes:
+        update: The number of updates since the build.
+        parts: Per collection, the names of its parts; each begins with the name of its table.
+        origins: Per collection, what the caller noted about the data that it reflects.
+        removed_bytes: A bound on the size of all ``removed`` parts.
+    """
+
+    dimension: int = 0
+    update: int = 0
+    schemas: dict[str, str] = field(default_factory=dict)
+    labels: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    origins: dict[str, list[str]] = field(default_factory=dict)
+    removed_bytes: int = 0
+
+
 class CellIndex:
-    """An inverted-file index over any number of collections, which later sessions can reopen."""
+    """Inverted-file indexes of any number of collections, which later sessions can reopen."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version: str = "current"):
         self.spark = spark
+        self.version = version
         self._location = Location(spark, path)
-        self._journal = Journal(self._location / "state")
-        self._state = self._journal.read_newer()
+        self._journal = Journal(self._location / "versions" / version)
+        self._state = _State(**self._journal.read_newer() or {})
+        self._scope: set[str] | None = None
 
     @property
     def exists(self) -> bool:
-        """Whether an index has been built at this path."""
-        return self._state is not None
+        """Whether this version has been saved."""
+        return self._journal.version > 0
 
     @property
-    def origin(self) -> dict | None:
-        """What the last build or update noted about the data that the index reflects."""
-        return self._state["origin"] if self._state else None
+    def origins(self) -> Mapping[str, list[str]]:
+        """What ``sync`` was last told about each collection's data."""
+        return self._state.origins
+
+    def branch(self, version: str) -> "CellIndex":
+        """Another version, which starts as this one unless it exists, and changes on its own."""
+        branched = CellIndex(self.spark, self._location.path, version)
+        if not branched.exists:
+            branched._state = self._state
+        return branched
+
+    def of(self, names: Iterable[str]) -> "CellIndex":
+        """This index for reading and searching the named collections only."""
+        narrowed = copy(self)
+        narrowed._scope = set(names)
+        return narrowed
 
     def build(
-        self,
-        records: DataFrame,
-        dimension: int,
-        origin: dict | None = None,
-        trained: DataFrame | None = None,
+        self, records: DataFrame, dimension: int, trained: DataFrame | None = None
     ) -> "CellIndex":
         """Index the records that have a valid vector, in place of whatever was indexed before.
 
         Collections that have centroids in ``trained`` keep them. For the others, an optional
         ``cell_density`` column scales the number of cells.
         """
-        vectors = records.where(is_valid_vector("embedding", dimension))
-        if trained is None:
-            centroids = train_centroids(vectors, dimension)
-        else:
-            centroids = train_centroids(_untrained(vectors, trained), dimension)
-            centroids = materialize(centroids.union(trained.select(*centroids.columns)))
-        state = {"dimension": dimension, "update": 0, "tables": {}}
-        tally = Tally(centroids, shards=f"int(sum(cell_size) / {_VECTORS_PER_SHARD})")
-        self._add_centroids(state, tally.frame)
-        state["shards"] = min(max(tally.totals()["shards"], _MIN_SHARDS), _MAX_SHARDS)
-        self._add_vectors(state, vectors, centroids)
-        self._publish(state, origin)
+        with self._commit(_State(dimension)) as draft:
+            draft._index_anew(records, trained)
         return self
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the index up to date with usable changes, which come after all that it holds."""
-        self.update(change_effects(self.members().select(*_VECTOR_COLUMNS), changes))
-
-    def sync(self, records: DataFrame, names: Sequence[str], origin: dict | None = None) -> None:
-        """Make the named collections equal ``records``, indexing only what differs.
-
-        A collection that has outgrown its cells is trained and indexed anew.
-        """
-        sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
-        trained = sizes.join(self._trainings(), "collection_name")
-        outgrown = collection_names(trained.where(_IS_OUTGROWN))
-
-        version, keys = F.xxhash64("seq", "embedding", "metadata"), [*BY_ID, "version"]
-        wanted = records.withColumn("version", version)
-        held = self.members().where(in_collections(names))
-        held = held.withColumn("version", F.when(~in_collections(outgrown), version))
-        missing = broadcast_if_small(wanted.select(*keys).join(held, keys, "left_anti"))
-        ended = held.join(wanted, keys, "left_anti").select(*BY_ID)
-        self.update(Effects(ended, wanted.join(missing, keys, "left_semi")), origin, outgrown)
-
-    def update(
-        self, effects: Effects, origin: dict | None = None, retrain: Sequence[str] = ()
+        members = self.members(collection_names(changes)).select(*_VECTOR_COLUMNS)
+        with self._commit() as draft:
+            draft._update(change_effects(members, changes))
+
+    def retrain(self, names: Sequence[str]) -> None:
+        """Give the named collections new cells, trained on all the vectors that they have now."""
+        with self._commit() as draft:
+            if names:
+                draft._forget(names)
+                draft._index_anew(self.members(names).select(*_VECTOR_COLUMNS))
+
+    def sync(
+        self,
+        records: DataFrame,
+        dimension: int,
+        origins: Mapping[str, list[str]],
+        *,
+        retrain: bool = False,
     ) -> None:
-        """Remove and add vectors. Only collections that have no centroids yet are trained.
+        """Make the collections in ``origins`` equal ``records``, indexing only what differs.
 
-        So are those in ``retrain``, all of whose members the effects must end.
+        Those that are new or have outgrown their cells, and with ``retrain`` all, are indexed anew.
         """
-        state = deepcopy(self._state)
-        state["update"] += 1
-        self._write(state, "removed", effects.ended.withColumn("ended_in", F.lit(state["update"])))
-        kept = self.centroids().where(~in_collections(retrain))
-        if retrain:
-            del state["tables"]["centroids"]
-            self._write(state, "centroids", kept)
-        added = materialize(effects.added.where(is_valid_vector("embedding", state["dimension"])))
-        untrained = _untrained(added, kept)
-        if not untrained.isEmpty():
-            self._add_centroids(state, train_centroids(untrained, state["dimension"]))
-        self._add_vectors(state, added, self._read(state, "centroids"))
-        self._publish(state, origin)
+        kept = set() if retrain else origins.keys() & self._state.parts.keys()
+        if kept:
+            sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
+            outgrown = sizes.join(self._trainings(kept), "collection_name").where(_IS_OUTGROWN)
+            kept.difference_update(collection_names(outgrown))
+        with self._commit(None if self.exists else _State(dimension)) as draft:
+            draft._forget(origins.keys() - kept)
+            draft._state.origins.update(origins)
+            if kept:
+                draft._update(self._differences(records.where(in_collections(kept)), kept))
+            if not kept or origins.keys() - kept:
+                draft._index_anew(records.where(~in_collections(kept)))
+
+    def drop(self, names: Iterable[str]) -> None:
+        """Remove collections from the index, and delete what this process wrote for them."""
+        if known := (self._state.parts.keys() | self._state.origins.keys()) & set(names):
+            with self._commit() as draft:
+                draft._forget(known)
+            for name in known:
+                remove_own_parts(self._location, name)
 
     def health(self) -> DataFrame:
         """Per non-empty collection, how well the cells that it was trained with still fit.
@@ -147,22 +184,28 @@ class CellIndex:
             .selectExpr("*", f"{_IS_OUTGROWN} AS outgrown")
         )
 
-    def centroids(self) -> DataFrame:
-        """All centroids, as ``train_centroids`` returns them, and the update they came in."""
-        return self._read(self._state, "centroids")
+    def centroids(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The cells of ``train_centroids``, each with its ``records`` and update ``trained_in``."""
+        return self._read("cells", names)
 
-    def members(self) -> DataFrame:
+    def members(self, names: Iterable[str] | None = None) -> DataFrame:
         """The indexed vectors with their ``cell`` and their ``offset`` from its centroid."""
-        return self._members(self._state)
+        members = self._read("vectors", names)
+        if not self._folders("removed", names):
+            return members
+        last_removal = F.expr("max(ended_in) AS ended_in")
+        removed = self._read("removed", names).groupBy(*BY_ID).agg(last_removal)
+        marked = members.join(hint_by_size(removed, self._state.removed_bytes), BY_ID, "left")
+        return marked.where("ended_in IS NULL OR ended_in <= added_in").drop("ended_in")
 
     def read_cells(self, name: str, cells: Sequence[int]) -> DataFrame:
         """The members of some cells of one collection.
 
         Other shards stay unread, and within a shard the sort order lets the scan skip other cells.
         """
-        chosen = in_collections([name]) & F.col("cell").isin(list(cells))
-        shards = self.centroids().where(chosen).selectExpr(_shard(self._state)).collect()
-        return self._members_in([shard for (shard,) in shards]).where(chosen)
+        chosen = F.col("cell").isin(list(cells))
+        shards = self.centroids([name]).where(chosen).selectExpr(_SHARD).collect()
+        return self.members([name]).where(_in_shards(shard for (shard,) in shards) & chosen)
 
     def search(
         self,
@@ -174,89 +217,150 @@ class CellIndex:
         """The approximate counterpart of ``nearest``: true distances, but only some cells are read.
 
         Queries may bring an ``ef_search``, and a ``metadata_filter`` that confines them. Each gets
-        ``k`` hits whenever that many records are eligible.
+        ``k`` hits whenever that many records are eligible. Queries are routed on counts per cell,
+        and only the shards that they then visit have their vectors read.
         """
-        valid = is_valid_vector("embedding", self._state["dimension"])
+        dimension = self._state.dimension
         queries = with_defaults(queries, k=defaults.K, ef_search=defaults.EF_SEARCH)
-        queries = with_metric(queries.where("k >= 1").where(valid), metric)
-        queries = queries.withColumn("ef_search", effective_breadth())
-        columns = ["seq", "id", "embedding", "cell", "pack"]
+        queries = queries.where("k >= 1").where(is_valid_vector("embedding", dimension))
+        queries = with_metric(queries, metric).withColumn("ef_search", effective_breadth())
+        members, eligible = self.members(), None
         if "metadata_filter" in queries.columns:
-            keys = BY_FILTER
-            queries, members = restrict_by_filter(queries, self.members(), columns)
-            directory = cell_directory(members, self.centroids(), keys, _FILTERED_CAUTION)
-            probes = materialize(route(queries, materialize(directory), keys))
+            queries, eligible = eligibility(queries, members, ["seq", "cell", "shard"])
+            eligible = materialize(eligible)
+            cells = materialize(count_members(eligible, self.centroids(), BY_FILTER))
+            probes = route(queries, cells, BY_FILTER, dimension, _FILTERED_CAUTION)
         else:
-            keys = BY_COLLECTION
-            routed = Tally(
-                route(materialize(queries), self._read(self._state, "directory"), keys),
-                shards=f"collect_set({_shard(self._state)})",
-            )
-            probes = materialize(routed.frame)
-            members = self._members_in(routed.totals()["shards"] or []).select(*keys, *columns)
-        return scan_probes(probes, members, keys, ["seq", "id"], with_cosine=with_cosine)
-
-    def _trainings(self) -> DataFrame:
-        return (
-            self.centroids()
-            .groupBy("collection_name", "trained_in")
-            .agg(
-                F.expr("int(count(*)) AS cells"),
-                F.expr("bigint(round(max(cells * cell_size))) AS trained_on"),
-            )
-        )
-
-    def _members(self, state: dict) -> DataFrame:
-        members = self._read(state, "vectors")
-        if "removed" not in state["tables"]:
-            return members
-        last_removal = F.expr("max(ended_in) AS ended_in")
-        removed = self._read(state, "removed").groupBy(*BY_ID).agg(last_removal)
-        alive = "ended_in IS NULL OR ended_in <= added_in"
-        return members.join(removed, BY_ID, "left").where(alive).drop("ended_in")
-
-    def _members_in(self, shards: Sequence[int]) -> DataFrame:
-        listed = ", ".join(map(str, shards))
-        return self.members().where(f"shard IN ({listed})" if listed else "false")
+            probes = route(materialize(queries), self.centroids(), BY_COLLECTION, dimension)
+
+        routed = Tally(probes, shards=f"collect_set({_SHARD})")
+        probes = materialize(routed.frame)
+        visited = _in_shards(routed.totals()["shards"] or [])
+        members = members.where(visited).select(*BY_ID, "seq", "embedding", "cell", "pack")
+        if eligible is not None:
+            members = with_signature_lists(members, eligible.where(visited))
+        return scan_probes(probes, members, dimension, ["seq", "id"], with_cosine=with_cosine)
+
+    @contextmanager
+    def _commit(self, start: _State | None = None) -> Iterator["CellIndex"]:
+        """A draft of the next state, which is saved and adopted if the block succeeds."""
+        draft = copy(self)
+        draft._scope = None
+        draft._state = start or replace(deepcopy(self._state), update=self._state.update + 1)
+        yield draft
+        self._journal.publish(asdict(draft._state))
+        self._state = draft._state
+
+    def _forget(self, names: Iterable[str]) -> None:
+        for name in names:
+            for known in (self._state.labels, self._state.parts, self._state.origins):
+                known.pop(name, None)
+
+    def _let_go(self, names: Iterable[str], *tables: str) -> None:
+        parts = self._state.parts
+        for name in names:
+            parts[name] = [part for part in parts[name] if not part.startswith(tables)]
+
+    def _index_anew(self, records: DataFrame, trained: DataFrame | None = None) -> None:
+        """Train and index collections that the index does not have."""
+        dimension = self._state.dimension
+        vectors = records.where(is_valid_vector("embedding", dimension))
+        if trained is None:
+            centroids = train_centroids(vectors, dimension)
+        else:
+            untrained = vectors.join(trained.where("cell = 0"), "collection_name", "left_anti")
+            centroids = train_centroids(untrained, dimension)
+            centroids = materialize(centroids.union(trained.select(*centroids.columns)))
+        centroids = centroids.withColumn("trained_in", F.lit(self._state.update))
+        self._count(self._add_vectors(vectors, centroids), centroids)
+
+    def _update(self, effects: Effects) -> None:
+        """Remove and add vectors. Only collections that have no centroids yet are trained."""
+        state, known = self._state, in_collections(self._state.parts)
+        ended = effects.ended.where(known).withColumn("ended_in", F.lit(state.update))
+        touched = self._write("removed", ended)
+        tally = Tally(effects.added, names="collect_set(collection_name)")
+        added = materialize(tally.frame).where(is_valid_vector("embedding", state.dimension))
+        receiving = set(tally.totals()["names"] or [])
+        centroids = self.centroids(touched | receiving)
+        self._count(touched | self._add_vectors(added, centroids), centroids)
+        if receiving - state.parts.keys():
+            self._index_anew(added.where(~known))
+        self._fold()
+
+    def _fold(self) -> None:
+        """Rewrite collections with many parts, or with more removed ids than can be broadcast."""
+        state = self._state
+        due = {name for name, parts in state.parts.items() if len(parts) > _MOST_PARTS}
+        too_large = not fits_broadcast(self.spark, state.removed_bytes)
+        if too_large:
+            due.update(name for name in state.parts if self._folders("removed", [name]))
+        if due:
+            members = self.members(due)
+            self._let_go(due, "vectors", "removed")
+            self._write("vectors", members)
+        if too_large:
+            state.removed_bytes = 0
+
+    def _differences(self, records: DataFrame, names: Iterable[str]) -> Effects:
+        version, keys = F.xxhash64("seq", "embedding", "metadata"), [*BY_ID, "version"]
+        wanted = records.withColumn("version", version)
+        held = self.members(names).withColumn("version", version)
+        missing = broadcast_if_small(wanted.select(*keys).join(held, keys, "left_anti"))
+        ended = held.join(wanted, keys, "left_anti").select(*BY_ID)
+        return Effects(ended, wanted.join(missing, keys, "left_semi"))
 
-    def _add_centroids(self, state: dict, centroids: DataFrame) -> None:
-        self._write(state, "centroids", centroids.withColumn("trained_in", F.lit(state["update"])))
+    def _trainings(self, names: Iterable[str] | None = None) -> DataFrame:
+        trained_on = "bigint(round(cells * cell_size)) AS trained_on"
+        firsts = self.centroids(names).where("cell = 0")
+        return firsts.selectExpr("collection_name", "trained_in", "cells", trained_on)
 
-    def _add_vectors(self, state: dict, vectors: DataFrame, centroids: DataFrame) -> None:
+    def _add_vectors(self, vectors: DataFrame, centroids: DataFrame) -> set[str]:
         placed = (
-            assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids)
+            assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids, self._state.dimension)
             .withColumnRenamed("distance", "offset")
-            .withColumns({"added_in": F.lit(state["update"]), "shard": F.expr(_shard(state))})
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard", "collection_name", "cell")
+            .withColumns({"added_in": F.lit(self._state.update), "shard": F.expr(_SHARD)})
+        )
+        return self._write("vectors", placed)
+
+    def _count(self, names: set[str], centroids: DataFrame) -> None:
+        """Save the cells of the named collections with their present numbers of members."""
+        counts = self.members(names).groupBy(*_BY_CELL).agg(F.expr("count(*) AS records"))
+        cells = centroids.drop("records").join(counts, _BY_CELL, "left")
+        self._let_go(names, "cells")
+        self._write("cells", cells.where(in_collections(names)).fillna({"records": 0}))
+
+    def _write(self, table: str, rows: DataFrame) -> set[str]:
+        """Add a part to each collection that has rows, and return their names."""
+        layout = {"by": ["shard"], "order": ["cell"]} if table == "vectors" else {}
+        size = f"sum({row_bytes(rows) if table == 'removed' else 0})"
+        written, totals = write_parts(rows, self._location, f"'{table}'", **layout, size=size)
+        self._state.removed_bytes += totals["size"]
+        self._state.schemas.setdefault(table, rows.schema.toDDL())
+        for name, label, part in written:
+            self._state.labels[name] = label
+            self._state.parts.setdefault(name, []).append(part)
+        return {name for name, _, _ in written}
+
+    def _folders(self, table: str, names: Iterable[str] | None) -> list[str]:
+        state = self._state
+        if names is None:
+            names = state.parts if self._scope is None else self._scope
+        return sorted(
+            part_folder(self._location, state.labels[name], part).path
+            for name in names
+            for part in state.parts.get(name, [])
+            if part.startswith(table)
         )
-        self._write(state, "vectors", placed, ["shard"])
-
-    def _publish(self, state: dict, origin: dict | None) -> None:
-        members, centroids = self._members(state), self._read(state, "centroids")
-        state["tables"].pop("directory", None)
-        self._write(state, "directory", cell_directory(members, centroids, BY_COLLECTION))
-        state["origin"] = origin
-        self._journal.publish(state)
-        self._state = state
-
-    def _write(self, state: dict, name: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
-        part = unique_name()
-        write_folders(rows, self._location / name / f"part={part}", by)
-        table = state["tables"].setdefault(name, {"schema": rows.schema.toDDL(), "parts": []})
-        table["parts"].append(part)
-
-    def _read(self, state: dict, name: str) -> DataFrame:
-        table, folder = state["tables"][name], self._location / name
-        reader = self.spark.read.schema(table["schema"]).option("basePath", folder.path)
-        paths = [(folder / f"part={part}").path for part in table["parts"]]
-        return reader.parquet(*paths).drop("part")
-
 
-def _untrained(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
-    return vectors.join(centroids.where("cell = 0"), "collection_name", "left_anti")
+    def _read(self, table: str, names: Iterable[str] | None) -> DataFrame:
+        schema, folders = self._state.schemas[table], self._folders(table, names)
+        if not folders:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._location.path)
+        return reader.parquet(*folders).drop("collection", "part")
 
 
-def _shard(state: dict) -> str:
-    """SQL for the shard that holds a row's pack."""
-    return f"int(pmod(xxhash64(collection_name, pack), {state['shards']}))"
+def _in_shards(shards: Iterable[int]) -> Column:
+    listed = ", ".join(map(str, shards))
+    return F.expr(f"shard IN ({listed})" if listed else "false")

@@ -16,6 +16,7 @@ class OutputTable:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._written: list[Location] = []
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -34,8 +35,14 @@ class OutputTable:
             draft = self.folder / f"_draft-{unique_name()}"
             rows.write.parquet(draft.path)
             draft.publish_as(self._batch(batch))
+            self._written.append(self._batch(batch))
         return self.folder.spark.read.schema(rows.schema).parquet(self._batch(batch).path)
 
+    def retire(self, keep: int) -> None:
+        """Delete the batches that this object wrote, but for the ``keep`` newest of them."""
+        while len(self._written) > keep:
+            self._written.pop(0).remove()
+
     def read_all(self) -> DataFrame | None:
         """The rows of all batches, with the number of their ``batch``; None before the first."""
         return self.folder.spark.read.parquet(self.folder.path) if self.batches() else None

@@ -1,27 +1,28 @@
 """The write side: a persistent store of named collections, changed by DataFrames of calls."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearframe import defaults
 from nearframe.functions.loads import Load, as_imported
 from nearframe.operators import deletes, ingest, tuning
 from nearframe.operators.changes import BY_ID, screen_changes
-from nearframe.operators.embedding import Model, model_dimension
+from nearframe.operators.embedding import Model, embed_documents, model_dimension
 from nearframe.operators.options import checked_metric
 from nearframe.operators.screening import Screened
 from nearframe.operators.sizing import (
     collect_per_collection,
-    collection_names,
     hint_by_size,
     in_collections,
+    row_bytes,
     spread,
-    weigh,
 )
 from nearframe.operators.skew import newest
-from nearframe.session import materialize
+from nearframe.session import Tally, materialize
 from nearframe.sources.catalog import Settings, name_set
 from nearframe.sources.collections import SavedCollections
 from nearframe.sources.index import CellIndex
@@ -66,7 +67,11 @@ class VectorStore:
     Every write is one commit: a job that stops midway leaves the store as it was. Collections are
     created by the first write that names them. Rows that cannot be applied go, with a reason, to
     the tables that ``rejected`` returns. A write that is given a ``load`` name can be repeated
-    under that name after a failure without adding any record twice; other rows need another name.
+    under that name without adding a record twice or undoing a later write. Under one name, equal
+    row numbers must mean equal rows.
+
+    A path may hold collections of several models, each with its own dimension. A store object reads
+    and writes those of its ``model_name``, and ``rebuild`` moves others to it.
 
     The input frames have the columns that ``nearframe.sources.tables.SCHEMAS`` declares.
     """
@@ -77,19 +82,20 @@ class VectorStore:
         path: str,
         model: Model | None = None,
         dimension: int | None = None,
+        model_name: str = defaults.MODEL_NAME,
     ):
         if dimension is None and model is not None:
             dimension = model_dimension(model)
         self.spark = spark
         self.model = model
-        self.files = SavedCollections(spark, path, dimension)
+        self.files = SavedCollections(spark, path, dimension, model_name)
         if self.dimension is None:
             raise ValueError("A new store needs a model or a dimension.")
 
     @property
     def dimension(self) -> int:
-        """The length of the store's vectors."""
-        return self.files.catalog.dimension
+        """The length of this model's vectors."""
+        return self.files.dimension
 
     @property
     def embedder(self) -> Model:
@@ -100,18 +106,24 @@ class VectorStore:
 
     def reopen(self) -> "VectorStore":
         """The store as a new session would find it, from the saved files alone."""
-        return VectorStore(self.spark, self.files.location.path, self.model, self.dimension)
+        path, model_name = self.files.location.path, self.files.model_name
+        return VectorStore(self.spark, path, self.model, self.dimension, model_name)
 
     def collections(self) -> list[str]:
-        """The names of all collections, including the empty ones."""
-        return sorted(self.files.refresh().collections)
+        """The names of this model's collections and of the empty ones."""
+        return sorted(self.files.own())
 
     def configure(
-        self, name: str, *, metric: str | None = None, ef_search: int | None = None
+        self,
+        name: str,
+        *,
+        metric: str | None = None,
+        ef_search: int | None = None,
+        drop_old: bool = False,
     ) -> None:
-        """Create a collection if it is missing, and set those of its settings that are given."""
-        metric = metric and checked_metric(metric)
-        self.files.configure({name: {"metric": metric, "ef_search": ef_search}})
+        """Create a collection if it is missing, or anew with ``drop_old``; set what is given."""
+        given = {"metric": metric and checked_metric(metric), "ef_search": ef_search}
+        self._open({name: given}, [name] if drop_old else [])
 
     def records(self, names: Iterable[str] | None = None) -> DataFrame:
         """The current records of the named collections, or of all. Later writes don't show."""
@@ -119,7 +131,8 @@ class VectorStore:
 
     def view(self, names: Iterable[str] | None = None, *, approximate: bool = False) -> StoreView:
         """The searches over the current records, exact or through the updated ``index``."""
-        index = self.index() if approximate else None
+        names = None if names is None else name_set(names)
+        index = self.index(names) if approximate else None
         settings = self.files.settings()
         return StoreView(self.records(names), self.dimension, self.model, settings, index)
 
@@ -132,8 +145,7 @@ class VectorStore:
 
         ``settings`` registers collections, empty ones too, with their ``metric`` and ``ef_search``.
         """
-        self.files.refresh()
-        self.files.save(as_imported(records), settings=_collected(settings))
+        self.files.save(as_imported(records), settings_by_name(settings))
 
     def link_records(self, path: str, settings: DataFrame | None = None) -> None:
         """``import_records`` without the copy, for a ``stored_records`` table that stays as it is.
@@ -141,20 +153,29 @@ class VectorStore:
         The store only ever reads that table. Writes go to the collections' own folders, and
         ``compact`` moves a collection there altogether.
         """
-        self.files.link(path, _collected(settings))
+        self.files.link(path, settings_by_name(settings))
 
-    def add_texts(self, batches: DataFrame, *, load: str | None = None) -> Addition:
+    def add_texts(
+        self,
+        batches: DataFrame,
+        *,
+        drop_old: Iterable[str] = (),
+        settings: Settings | None = None,
+        load: str | None = None,
+    ) -> Addition:
         """Embed and upsert calls that carry parallel lists of texts, ids and metadata.
 
-        Without any text, nothing is written.
+        ``drop_old`` and ``settings`` are as in ``add_documents``. Without texts, no part is
+        written.
         """
         started = self.files.begin_load(load)
         batches = ingest.non_empty(batches)
         if batches.isEmpty():
+            self._open(settings or {}, name_set(drop_old))
             nothing = self.records([])
             return Addition(entries=nothing, existing=nothing, saved=nothing)
         accepted = self._quarantine("text_batches", ingest.screen_text_batches(batches))
-        return self._add(ingest.text_entries(accepted, started), started)
+        return self._add(ingest.text_entries(accepted, started), started, drop_old, settings)
 
     def add_documents(
         self,
@@ -162,18 +183,20 @@ class VectorStore:
         *,
         own_ids_first: bool = False,
         drop_old: Iterable[str] = (),
+        settings: Settings | None = None,
         load: str | None = None,
     ) -> Addition:
         """Embed and upsert documents.
 
         Args:
             own_ids_first: Let the documents' own ids override the caller's, as when building.
-            drop_old: Collections whose old records are discarded in the same commit.
+            drop_old: Collections that the same commit first drops and creates anew.
+            settings: The ``metric`` or ``ef_search`` that it then gives to any collection, by name.
         """
         started = self.files.begin_load(load)
         accepted = self._quarantine("documents", ingest.screen_documents(documents))
         entries = ingest.document_entries(accepted, started, own_ids_first=own_ids_first)
-        return self._add(entries, started, drop_old)
+        return self._add(entries, started, drop_old, settings)
 
     def sync_documents(self, documents: DataFrame, *, load: str | None = None) -> DataFrame:
         """Upsert the documents that differ from their stored record, embedding only new texts.
@@ -232,26 +255,31 @@ class VectorStore:
         records are saved anew, so that no file in use holds them any more.
         """
         started = self.files.begin_load(load)
-        requests = materialize(deletes.with_status(requests.dropDuplicates(["request_no"])))
-        statuses = F.expr("collect_set(status) AS statuses")
-        asked = collect_per_collection(requests.groupBy("collection_name").agg(statuses))
-        occurring = {status for row in asked for status in row.statuses}
+        judged = deletes.with_status(requests.dropDuplicates(["request_no"]))
+        tally = Tally(judged, asked="collect_set(struct(collection_name, status))")
+        requests = materialize(tally.frame)
+        asked = tally.totals()["asked"] or []
+        occurring = {status for _, status in asked}
         if occurring.difference(deletes.ACCEPTED):
             refused = requests.where(f"status NOT IN {deletes.ACCEPTED}")
             self.rejected("delete_requests").write(refused.withColumnRenamed("status", "reason"))
 
-        existing = self.files.records(row.collection_name for row in asked)
-        removed, size = weigh(deletes.removals(existing, requests, occurring))
-        cleared = [row.collection_name for row in asked if "all" in row.statuses]
-        singly = removed.where(~in_collections(cleared))
+        existing = self.files.records(name for name, _ in asked)
+        found = deletes.removals(existing, requests, occurring)
+        tally = Tally(found, size=f"sum({row_bytes(found)})", names="collect_set(collection_name)")
+        removed = materialize(tally.frame)
+        size, losing = tally.totals().values()
+        cleared = {name for name, status in asked if status == "all"}
+        marks = removed.where(~in_collections(cleared)).withColumns(
+            {"op": F.lit("delete"), "seq": started.seq("request_no")}
+        )
         if not size:
             self.files.clear(cleared)
         elif rewrite:
-            shrunk, gone = collection_names(singly), hint_by_size(singly, size)
+            shrunk, gone = set(losing) - cleared, hint_by_size(removed, size)
             survivors = self.files.records(shrunk).join(gone, BY_ID, "left_anti")
-            self.files.save(survivors, clearing=[*shrunk, *cleared])
+            self.files.fold(shrunk, survivors, marks, started, clearing=cleared)
         else:
-            marks = singly.withColumns({"op": F.lit("delete"), "seq": started.seq("request_no")})
             self.files.append(marks, started, clearing=cleared)
         return Deletion(requests, removed, existing)
 
@@ -260,26 +288,45 @@ class VectorStore:
         self.files.clear(names)
 
     def drop(self, names: Iterable[str]) -> None:
-        """Remove the named collections and their registration; unknown names are no error."""
+        """Remove collections with their registration and their index; unknown names are no error.
+
+        Their files are deleted as far as this process wrote them; see ``SavedCollections.release``.
+        """
+        names = name_set(names)
         self.files.drop(names)
+        self._drop_indexes(names)
+
+    def rebuild(self, names: Iterable[str]) -> None:
+        """Embed the named collections anew with this store's model, whichever model they had.
+
+        Ids, texts, metadata, order and settings stay. Earlier files and indexes go as in ``drop``.
+        """
+        names = self.files.refresh().select(names).keys()
+        texts = spread(self.files.records(names, any_model=True).drop("embedding"))
+        self.files.fold(names, embed_documents(texts, self.embedder))
+        self.files.release(names)
+        self._drop_indexes(names)
 
     def compact(self, names: Iterable[str] | None = None) -> None:
         """Fold accumulated changes into one snapshot per collection. Readers see no difference."""
         self.files.compact(names)
 
-    def index(self, *, rebuild: bool = False) -> CellIndex:
-        """The store's approximate index, built on first use and caught up with later writes."""
-        contents = {name: e.contents for name, e in self.files.refresh().collections.items()}
-        densities = self.files.settings().select("collection_name", "cell_density")
-        index = CellIndex(self.spark, (self.files.location / "index").path)
-        if rebuild or not index.exists:
-            records = self.records().join(densities, "collection_name")
-            return index.build(records, self.dimension, contents)
-        indexed = index.origin
-        changed = [n for n in {*contents, *indexed} if contents.get(n, []) != indexed.get(n, [])]
-        if changed:
-            index.sync(self.records(changed).join(densities, "collection_name"), changed, contents)
-        return index
+    def index(self, names: Iterable[str] | None = None, *, rebuild: bool = False) -> CellIndex:
+        """The approximate indexes of the named collections, or of all.
+
+        Each is built on first use and caught up with later writes. Those of others are not touched.
+        """
+        chosen, index = self.files.own(names), self._saved_index(self.files.model_name)
+        stale = {
+            name: entry.contents
+            for name, entry in chosen.items()
+            if rebuild or entry.contents != index.origins.get(name, [])
+        }
+        if stale or not index.exists:
+            densities = self.files.settings().select("collection_name", "cell_density")
+            records = self.records(stale).join(densities, "collection_name")
+            index.sync(records, self.dimension, stale, retrain=rebuild)
+        return index.of(chosen)
 
     def tune(self, queries: DataFrame, target: float = tuning.RECALL_TARGET) -> DataFrame:
         """Save for each collection the cheapest settings that reach a recall on vector ``queries``.
@@ -289,22 +336,38 @@ class VectorStore:
         settings = self.files.settings()
         trials = tuning.try_settings(queries, self.records(), settings, self.dimension, target)
         chosen = materialize(tuning.choose_settings(trials, settings, target))
-        self.files.configure(_collected(chosen.where("tuned")))
+        self.files.configure(settings_by_name(chosen.where("tuned")))
         self.index(rebuild=True)
         return chosen
 
-    def _add(self, entries: DataFrame, load: Load, drop_old: Iterable[str] = ()) -> Addition:
-        dropped = name_set(drop_old)
+    def _add(
+        self, entries: DataFrame, load: Load, drop_old: Iterable[str], settings: Settings | None
+    ) -> Addition:
+        dropped, records = name_set(drop_old), ingest.embed_newest(entries, self.embedder)
         existing = self.files.records(self.files.catalog.collections.keys() - dropped)
-        saved = self.files.upsert(ingest.embed_newest(entries, self.embedder), load, dropped)
+        saved = self.files.upsert(records, load, dropped, settings)
+        self._drop_indexes(dropped)
         return Addition(entries, existing, saved)
 
+    def _open(self, settings: Settings, dropped: Collection[str]) -> None:
+        self.files.configure(settings, dropped)
+        self._drop_indexes(dropped)
+
+    def _saved_index(self, model_name: str) -> CellIndex:
+        folder = self.files.location / "index" / f"of-{quote(model_name, safe='')}"
+        return CellIndex(self.spark, folder.path)
+
+    def _drop_indexes(self, names: Collection[str]) -> None:
+        for model_name in self.files.catalog.dimensions if names else ():
+            self._saved_index(model_name).drop(names)
+
     def _quarantine(self, kind: str, screened: Screened) -> DataFrame:
         self.rejected(kind).write(screened.rejected)
         return screened.accepted
 
 
-def _collected(settings: DataFrame | None) -> Settings:
+def settings_by_name(settings: DataFrame | None) -> Settings:
+    """The settings in a table of one row per collection."""
     if settings is None:
         return {}
     names = [name for name in ("metric", "ef_search", "cell_density") if name in settings.columns]

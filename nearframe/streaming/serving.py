@@ -41,9 +41,9 @@ def serve_retriever(calls: DataFrame, retriever: Retriever, run: StreamRun) -> S
     """Answer every retriever call once, by the search type of its profile."""
 
     def answer(rows: DataFrame, batch: int) -> None:
-        accepted, rejected = retriever.screen(rows)
-        run.output("rejected_queries").write(rejected, batch)
-        run.output("answers").write(retriever.answer(accepted, columns=()), batch)
+        screened = retriever.screen(rows)
+        run.output("rejected_queries").write(screened.rejected, batch)
+        run.output("answers").write(retriever.answer(screened, columns=()), batch)
 
     return run.start_logged(first_deliveries(calls), answer)
 

@@ -10,7 +10,7 @@ from nearframe import defaults
 from nearframe.functions.vectors import relevance_score
 from nearframe.operators.diversity import as_candidate_search, pick_diverse
 from nearframe.operators.embedding import Model, embed_queries
-from nearframe.operators.filters import BY_FILTER, first_matches, restrict_by_filter
+from nearframe.operators.filters import first_matches, restrict_by_filter
 from nearframe.operators.lookups import listed_records, listed_vectors
 from nearframe.operators.nearest import DOCUMENT, fetch_columns, nearest
 from nearframe.operators.options import (
@@ -129,8 +129,8 @@ class StoreView:
             return fetch_columns(self.index.search(queries, **how), self.records, fetch)
         if "metadata_filter" in queries.columns:
             queries, eligible = restrict_by_filter(queries, self.records)
-            hits = nearest(queries, eligible, self.dimension, keys=BY_FILTER, **how)
-            return fetch_columns(hits.drop("signature"), self.records, fetch)
+            hits = nearest(queries, eligible, self.dimension, **how)
+            return fetch_columns(hits, self.records, fetch)
         return nearest(queries, self.records, self.dimension, fetch=fetch, **how)
 
     def view(self) -> "StoreView":

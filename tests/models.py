@@ -1,5 +1,6 @@
 """Embedding models whose vectors a test can work out by hand."""
 
+import json
 import sys
 
 from pyspark import TaskContext, cloudpickle
@@ -22,6 +23,13 @@ class LengthModel:
         return [self.embed_query(text) for text in texts]
 
 
+class SpelledVectors:
+    """Reads a text as the JSON list of its vector."""
+
+    def embed_query(self, text):
+        return json.loads(text)
+
+
 class FlakyModel(LengthModel):
     """Fails the first attempt of every task, as if its executor were lost."""
 

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from nearframe.sources.tables import SCHEMAS, local_table
 
 # With these, a few hundred rows take the plans that billions take by default.
-TINY_SIZES = {"tileRecords": 48, "tileQueries": 24, "broadcastBytes": 0}
+TINY_SIZES = {"tileRecords": 48, "tileQueries": 24, "tileBytes": 1 << 14, "broadcastBytes": 0}
 
 RECORDS = """collection_name string, id string, seq bigint, page_content string,
     embedding array<float>, metadata string"""
@@ -94,6 +95,26 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def data_files(folder):
+    """Every Parquet file below ``folder`` with its content."""
+    return {path: data for path, data in files_under(folder).items() if path.suffix == ".parquet"}
+
+
+def shuffled_files(frame):
+    """The files whose texts or vectors go through a shuffle in the plan of ``frame``."""
+
+    def below(node, shuffled):
+        if node.nodeName() == "Exchange":
+            shuffled = re.search("page_content|ARRAY<FLOAT>", node.schema().toDDL())
+        if node.nodeName().startswith("Scan parquet") and shuffled:
+            yield from node.relation().inputFiles()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place), shuffled)
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return set(below(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan, False))
+
+
 def assert_same_rows(actual, expected):
     """Both Arrow tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names

@@ -5,13 +5,14 @@ import re
 import numpy as np
 import pytest
 
-from nearframe import CellIndex, Collection, VectorStore
+from nearframe import CellIndex, Collection, Retriever, StoreView, VectorStore
+from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.nearest import nearest
-from nearframe.operators.probing import cell_directory, route
+from nearframe.operators.probing import route
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.sources.tables import local_table
-from tests.models import LengthModel
-from tests.support import RECORDS, calls, files_under, session_with, values
+from tests.models import LengthModel, SpelledVectors
+from tests.support import RECORDS, calls, files_under, session_with, shuffled_files, values
 
 DIMENSION = 12
 SIZE = 6000
@@ -56,10 +57,31 @@ def recall(found, queries, records, dimension=DIMENSION):
 
 def test_the_default_breadth_finds_most_neighbors_among_few_records(corpus, index):
     assert recall(index.search(corpus[0]), *corpus) >= 0.95
-    directory = cell_directory(index.members(), index.centroids(), BY_COLLECTION)
     queries = corpus[0].selectExpr("*", "10 AS ef_search", "'l2' AS metric")
-    (compared,) = values(route(queries, directory, BY_COLLECTION), "sum(compared)")
-    assert compared < 0.25 * 150 * SIZE
+    probes = route(queries, index.centroids(), BY_COLLECTION, DIMENSION)
+    assert values(probes, "sum(compared)")[0] < 0.25 * 150 * SIZE
+
+
+def test_training_gives_the_same_cells_however_the_vectors_are_tiled(spark, corpus):
+    def cells(**sizes):
+        records = session_with(spark, **sizes).createDataFrame(corpus[1].toArrow())
+        described = describe_cells(records, train_centroids(records, DIMENSION), DIMENSION)
+        return np.array(values(described, "records", "squared_error"))
+
+    whole = cells()
+    assert (len(whole), whole[:, 0].sum()) == (78, SIZE)
+    assert cells(tileRecords=256, tileQueries=256, tileBytes=50_000) == pytest.approx(whole)
+    assert cells(tileRecords=20, tileQueries=500, broadcastBytes=0) == pytest.approx(whole)
+
+
+def test_a_query_visits_its_nearest_cells_even_if_they_exceed_a_tile(spark, corpus, index):
+    def visits(session):
+        queries = corpus[0].selectExpr("*", "10 AS ef_search", "'l2' AS metric")
+        sides = (session.createDataFrame(side.toArrow()) for side in (queries, index.centroids()))
+        return values(route(*sides, BY_COLLECTION, DIMENSION), "query_id", "explode(cells)")
+
+    tiny = session_with(spark, tileRecords=10, tileQueries=10, broadcastBytes=0)
+    assert visits(tiny) == visits(spark)
 
 
 def test_the_default_breadth_widens_on_vectors_without_clusters(spark, tmp_path):
@@ -82,12 +104,11 @@ def test_an_index_can_be_built_on_saved_centroids(corpus, index, tmp_path):
     assert values(second.members(), "id", "cell") == expected
 
 
-def test_few_queries_are_broadcast_and_get_the_same_hits(spark, corpus, index, index_path, capsys):
+def test_few_queries_go_to_the_vectors_and_get_the_same_hits(spark, corpus, index, index_path):
     few = corpus[0].where("query_id < 20")
     session = session_with(spark, tileRecords=100, tileQueries=100)
     hits = CellIndex(session, index_path).search(session.createDataFrame(few.toArrow()))
-    hits.explain()
-    assert "Union" not in capsys.readouterr().out
+    assert not shuffled_files(hits)
     assert values(hits, "query_id", "id") == values(index.search(few), "query_id", "id")
 
 
@@ -102,6 +123,37 @@ def test_filters_of_any_selectivity_fill_k(corpus, index, key, every):
     assert recall(found, queries, records.where(f"seq % {every} = 0")) >= 0.95
 
 
+def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(spark, corpus, tmp_path, capsys):
+    session = session_with(spark, tileRecords=50)
+    queries, records = (session.createDataFrame(side.toArrow()) for side in corpus)
+    index = CellIndex(session, str(tmp_path)).build(records, DIMENSION)
+    narrow = ["1 AS k", "1 AS ef_search", """'{"half": 0}' AS metadata_filter"""]
+    index.search(queries.limit(1).drop("k").selectExpr("*", *narrow)).explain("formatted")
+    scans = capsys.readouterr().out.split("\n\n")
+    (vectors,) = (scan for scan in scans if re.search("ReadSchema.*embedding", scan))
+    read = re.findall(r"\b\d{7,}", re.search("PartitionFilters: .*", vectors)[0])
+    assert 0 < len(read) < len(list(tmp_path.rglob("shard=*"))) / 2
+
+
+def test_the_breadth_is_the_calls_else_the_profiles_else_the_collections(corpus, index):
+    queries, records = corpus
+    session, schema = index.spark, "collection_name string, metric string, ef_search int"
+    profiles = session.sql("VALUES ('wide', 1000), ('narrow', 1) AS t(profile_name, ef_search)")
+    exact = set(values(nearest(queries, records, DIMENSION).where("rank = 1"), "query_id", "id"))
+
+    def is_exact(call, profile, collection):
+        settings = session.createDataFrame([("notes", "l2", collection)], schema)
+        view = StoreView(records, DIMENSION, SpelledVectors(), settings, index)
+        options = f"int({call}) AS ef_search", f"string({profile}) AS profile_name"
+        asked = queries.selectExpr("query_id", "to_json(embedding) AS query_text", *options)
+        hits = Retriever(view, profiles=profiles, collection_name="notes", k=1).invoke(asked)
+        return set(values(hits, "query_id", "id")) == exact
+
+    assert is_exact("NULL", "NULL", 1000) and not is_exact("NULL", "NULL", 1)
+    assert is_exact("NULL", "'wide'", 1) and not is_exact("NULL", "'narrow'", 1000)
+    assert is_exact(1000, "'narrow'", 1) and not is_exact(1, "'wide'", 1000)
+
+
 def test_reading_one_cell_is_confined_to_its_shard(index, capsys):
     chosen = index.read_cells("notes", [3])
     assert values(chosen, "id") == values(index.members().where("cell = 3"), "id") != []
@@ -138,3 +190,24 @@ def test_the_index_follows_its_store_and_retrains_outgrown_collections(spark, tm
     notes.add_texts(["x" * length for length in range(10, 23)])
     assert values(store.index().health(), "records", "trained_on", "cells") == [(16, 16, 4)]
     assert files.items() <= files_under(tmp_path / "index").items()
+
+
+def test_each_collection_has_an_index_of_its_own(spark, tmp_path):
+    def indexed(name):
+        paths = tmp_path.glob(f"index/*/collection={name}-*/**/*.parquet")
+        return {path: path.read_bytes() for path in paths}
+
+    store = VectorStore(spark, str(tmp_path), LengthModel())
+    first, second = (
+        Collection.from_texts(store, ["x", "xx"], ids=["1", "2"], name=name, approximate=True)
+        for name in ("first", "second")
+    )
+    assert [document.id for document in first.search("xx")] == ["2", "1"]
+    files = indexed("first")
+    assert files and not indexed("second")
+    assert [document.id for document in second.search("x")] == ["1", "2"]
+    assert indexed("first") == files and indexed("second")
+
+    store.reopen().drop(["second"])
+    assert indexed("first") == files and not indexed("second")
+    assert second.search("x") == []

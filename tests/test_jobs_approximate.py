@@ -7,9 +7,17 @@ import numpy as np
 import pytest
 
 from nearframe.models import WordVectors
-from nearframe.plans import evaluating, evaluating_sql, indexing, retrieving_sql, streams
+from nearframe.plans import (
+    evaluating,
+    evaluating_sql,
+    indexing,
+    retrieving,
+    retrieving_sql,
+    streams,
+)
+from nearframe.plans.workspace import Workspace
 from tests import brute_force
-from tests.support import for_jobs, grouped
+from tests.support import assert_same_rows, for_jobs, grouped
 
 LEAST_RECALL = 0.9
 
@@ -167,6 +175,68 @@ def test_health_counts_live_and_added_vectors(run):
         assert row["outgrown"] == (len(new) > 4 * len(old or new))
 
 
+@for_jobs(indexing.index_health_after_changes)
+def test_drift_is_the_error_of_added_vectors_over_that_of_older_ones(run, run_job, tables):
+    centroids = grouped(run_job(indexing.train_index_cells, tables).rows, "collection_name")
+    live = brute_force.replay(run.records(), run.table("record_changes"))
+    after = grouped([r for r in live if brute_force.is_valid(r["embedding"])], "collection_name")
+    for row in run.rows:
+        records, expected = after[row["collection_name"]], None
+        added = np.array(["change_no" in record for record in records])
+        if added.any() and not added.all():
+            centers = matrix(centroids[row["collection_name"]], "centroid")
+            errors = squared_distances(matrix(records), centers).min(axis=1)
+            if errors[~added].any():
+                expected = pytest.approx(errors[added].mean() / errors[~added].mean())
+        assert row["drift"] == expected
+    assert any(row["drift"] for row in run.rows)
+
+
+@for_jobs(indexing.retrain_outgrown_indexes)
+def test_exactly_the_outgrown_collections_get_new_and_tight_cells(run, run_job, tables):
+    first = grouped(run_job(indexing.build_ann_index, tables).rows, "collection_name", "id")
+    live = brute_force.replay(run.records(), run.table("record_changes"))
+    live = [record for record in live if brute_force.is_valid(record["embedding"])]
+    found, before = grouped(run.rows, "collection_name", by="id"), valid_records(run)
+    error = baseline = 0
+    for name, records in grouped(live, "collection_name", by="id").items():
+        rows = found.pop(name)
+        old, new = (math.ceil(math.sqrt(len(each))) for each in (before.get(name, []), records))
+        for row, record in zip(rows, records, strict=True):
+            assert (row["id"], row["change_no"]) == (record["id"], record.get("change_no"))
+            old_cell = None if "change_no" in record else first[name, row["id"]][0]["cell"]
+            assert (row["retrained"], row["old_cell"]) == (new > old, old_cell)
+            assert 0 <= row["cell"] < max(old, new)
+            assert new > old or old_cell in (None, row["cell"])
+        if new > old:
+            points = matrix(records)
+            error += scatter(points, matrix(rows, "cell"))
+            baseline += squared_distances(points, evenly_spaced(points)).min(axis=1).sum()
+    assert not found
+    assert error <= 0.85 * baseline
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_jobs_that_share_a_folder_keep_their_results_in_any_order(spark, run_job, tmp_path, step):
+    jobs = [
+        indexing.train_index_cells,
+        indexing.build_ann_index,
+        indexing.tune_search_breadth,
+        indexing.ann_search_after_changes,
+        indexing.index_health_after_changes,
+        indexing.ann_search,
+    ]
+    for job in jobs[::step]:
+        alone = run_job(job, "sample")
+        assert_same_rows(job(spark, str(alone.data_dir), str(tmp_path)).toArrow(), alone.result)
+
+
+def test_an_index_of_another_table_is_not_opened(spark, run_job):
+    sample, odd = (run_job(indexing.build_ann_index, tables) for tables in ("sample", "odd"))
+    members = Workspace(spark, str(odd.data_dir), str(sample.out_dir)).index().members()
+    assert sorted(row.id for row in members.collect()) == sorted(row["id"] for row in odd.rows)
+
+
 @for_jobs(indexing.ann_mmr)
 def test_diverse_picks_are_exact_among_the_fetched_candidates(run):
     records, found, verdicts = run.records(), grouped(run.rows, "query_id", by="candidate_rank"), []
@@ -197,6 +267,18 @@ def test_indexed_retrieval_agrees_with_exact_retrieval(run):
     assert np.mean(agreements) >= LEAST_RECALL
 
 
+@for_jobs(indexing.ann_retrieve_documents)
+def test_indexed_retrieval_has_high_recall_under_every_metric(spark, run):
+    work = Workspace(spark, str(run.data_dir))
+    view = work.view(model=work.model, settings=work.table("vector_collections"))
+    exact = retrieving.answer_logged_calls(work, view).where("search_type != 'filter'").collect()
+    found, chosen = {(row["query_id"], row["id"]) for row in run.rows}, metrics(run)
+    metric = {q["query_id"]: chosen.get(q["collection_name"]) for q in run.table("text_queries")}
+    for name in ("ip", "cosine"):
+        agreements = [(h.query_id, h.id) in found for h in exact if metric[h.query_id] == name]
+        assert agreements and np.mean(agreements) >= LEAST_RECALL
+
+
 @for_jobs(indexing.ann_neighbor_graph)
 def test_every_record_gets_near_neighbors_other_than_itself(run):
     links, verdicts = grouped(run.rows, "collection_name", "id", by="rank"), []
@@ -237,6 +319,7 @@ def test_tuning_takes_the_cheapest_trial_that_reaches_the_target(run):
             good = [trial for trial in trials[row["collection_name"]] if trial["recall"] >= 0.95]
             assert row["recall"] >= 0.95
             assert row["vectors_compared"] == min(trial["vectors_compared"] for trial in good)
+            assert {trial["cell_density"] for trial in good} == {0.5, 1, 2}
         else:
             assert row["ef_search"] == option(row, "previous_ef_search", 10)
 

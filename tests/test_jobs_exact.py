@@ -62,6 +62,7 @@ STATEMENTS = {
     searching.search_above_score: searching_sql.RECORDS_ABOVE_SCORE,
     searching.search_all_collections: searching_sql.NEAREST_IN_ANY_COLLECTION,
     searching.search_with_custom_embedder: searching_sql.NEAREST_BY_LETTER_COUNTS,
+    searching.search_by_collection_model: searching_sql.NEAREST_BY_COLLECTION_MODEL,
     searching.filter_search: searching_sql.FIRST_FILTER_MATCHES,
     searching.get_by_ids: searching_sql.LISTED_DOCUMENTS,
     searching.vectors_by_ids: searching_sql.LISTED_VECTORS,
@@ -71,6 +72,7 @@ STATEMENTS = {
     retrieving.mmr_lambda_sweep: retrieving_sql.RELEVANCE_AND_REDUNDANCY,
     retrieving.retrieve_documents: retrieving_sql.RETRIEVED_DOCUMENTS,
     retrieving.retriever_from_texts: retrieving_sql.NEAREST_AMONG_ADDED_TEXTS,
+    retrieving.retriever_per_collection: retrieving_sql.DOCUMENT_LISTS_AFTER_REOPENING,
     retrieving.ingest_then_search: retrieving_sql.NEAREST_AMONG_ADDED_DOCUMENTS,
     retrieving.retrieval_context: retrieving_sql.QUESTION_CONTEXTS,
     relating.more_like_this: relating_sql.NEAREST_TO_EXAMPLES,

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearframe.defaults import METRICS
-from nearframe.operators.copies import without_surplus_copies
+from nearframe.operators.copies import once_per_vector, without_surplus_copies
+from nearframe.operators.filters import restrict_by_filter
 from nearframe.operators.nearest import above_score, nearest
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.tiles import measure
@@ -19,8 +20,9 @@ RECORDS = """collection_name string, seq bigint, id string, embedding array<floa
 QUERIES = "collection_name string, query_id bigint, embedding array<float>, k int, as_of bigint"
 PLANS = {
     "one tile per group": {},
-    "grid": {"tileRecords": 100, "tileQueries": 16},
-    "pruned": {"tileRecords": 40, "tileQueries": 8, "pruneAbovePairs": 0},
+    "broadcast": {"tileRecords": 60, "tileQueries": 16},
+    "grid": {"tileRecords": 100, "tileQueries": 16, "broadcastBytes": 0},
+    "fine grid": {"tileRecords": 40, "tileQueries": 8, "tileBytes": 200, "broadcastBytes": 0},
 }
 
 
@@ -73,23 +75,26 @@ def test_every_plan_finds_the_exact_neighbors_under_every_metric(spark, plan):
 
 
 @pytest.mark.parametrize(("side", "sizes"), [("query", (400, 8)), ("record", (8, 400))])
-def test_a_side_that_fits_one_tile_is_broadcast(spark, side, sizes):
+def test_a_small_side_is_broadcast_only_if_its_bytes_allow_it(spark, side, sizes):
     rows = make_rows(*sizes)
     queries, records = frames(spark, *rows, tileRecords=30, tileQueries=30)
-    assert measure(queries, records, BY_COLLECTION).broadcast_side == side
+    assert measure(queries, records, BY_COLLECTION, DIMENSION).broadcast_side == side
     assert search(queries.drop("as_of"), records) == expected_hits(*rows)
+    wide = [frame.withColumn("note", F.repeat(F.lit("x"), 2 << 20)) for frame in (queries, records)]
+    assert measure(*wide, BY_COLLECTION, DIMENSION).broadcast_side is None
 
 
-@pytest.mark.parametrize(("plan", "size"), [("one tile per group", 1200), ("pruned", 300)])
+@pytest.mark.parametrize(("plan", "size"), [("one tile per group", 1200), ("fine grid", 300)])
 def test_a_query_sees_only_the_records_live_at_its_time(spark, plan, size):
     rows = make_rows(size, 50, ["l2"])
     live = expected_hits(*rows, lambda q, r: r["valid_from"] <= q["as_of"] < r["valid_until"])
     assert search(*frames(spark, *rows, **PLANS[plan])) == live
 
 
-def test_pruned_threshold_search_returns_every_record_that_reaches_it(spark):
+@pytest.mark.parametrize("plan", ["broadcast", "grid"])
+def test_threshold_search_returns_every_record_that_reaches_it(spark, plan):
     rows = make_rows(300, 50, ["l2"])
-    queries, records = frames(spark, *rows, **PLANS["pruned"])
+    queries, records = frames(spark, *rows, **PLANS[plan])
     expected = [
         (query["query_id"], record["id"])
         for query in rows[0]
@@ -100,17 +105,17 @@ def test_pruned_threshold_search_returns_every_record_that_reaches_it(spark):
     assert values(found, "query_id", "id") == sorted(expected)
 
 
-def test_pruned_search_stays_exact_where_its_bounds_exclude_nothing(spark):
+def test_search_stays_exact_when_k_spans_many_tiles(spark):
     queries, records = make_rows(300, 50, ["l2"])
     rows = [{**query, "k": 250} for query in queries], records
-    queries, records = frames(spark, *rows, **PLANS["pruned"])
+    queries, records = frames(spark, *rows, **PLANS["fine grid"])
     assert search(queries.drop("as_of"), records) == expected_hits(*rows)
 
 
 def test_a_crowd_of_copies_shrinks_to_the_largest_k_before_it_is_replicated(spark):
-    queries, records = frames(spark, *make_rows(300, 50, ["l2"]), tileRecords=40, tileQueries=8)
+    queries, records = frames(spark, *make_rows(300, 50, ["l2"]), **PLANS["fine grid"])
     records = records.drop("valid_from", "valid_until")
-    before = measure(queries, records, BY_COLLECTION)
+    before = measure(queries, records, BY_COLLECTION, DIMENSION)
     thinned, after = without_surplus_copies(queries, records, before)
     is_copy = f"seq % 3 = 0 AND size(embedding) = {DIMENSION}"
     copies = values(records.where(is_copy), "seq")
@@ -118,6 +123,47 @@ def test_a_crowd_of_copies_shrinks_to_the_largest_k_before_it_is_replicated(spar
     assert after.records == before.records - len(copies) + before.largest_k
 
 
+def test_blocks_grow_with_the_work_up_to_their_bytes(spark):
+    def blocks(rows, dimension):
+        session = session_with(spark, tileRecords=10, tileQueries=10, tileBytes=40_000)
+        side = session.range(rows).selectExpr("'notes' AS collection_name")
+        return measure(side, side, BY_COLLECTION, dimension).record_blocks
+
+    assert blocks(10, 1) == 1
+    assert blocks(1000, 1) == blocks(10_000, 1) < 100
+    assert blocks(10_000, 100) == 100
+
+
+def test_equal_queries_are_searched_once(spark):
+    queries, records = frames(spark, *make_rows(50, 300, ["l2"]))
+    popular = queries.where(f"query_id % 3 = 0 AND size(embedding) = {DIMENSION} AND k IN (4, 6)")
+    searched = []
+
+    def recording(different):
+        searched.extend(values(different, "k"))
+        return nearest(different, records, DIMENSION)
+
+    hits = once_per_vector(popular.drop("as_of"), BY_COLLECTION, recording)
+    assert searched == [6] and popular.count() > 10
+    columns = "collection_name", "query_id", "rank", "id", "distance"
+    assert values(hits, *columns) == search(popular.drop("as_of"), records)
+
+
+@pytest.mark.parametrize(("plan", "size"), [("one tile per group", 1500), ("fine grid", 200)])
+def test_a_record_travels_once_however_many_filters_match_it(spark, plan, size):
+    rows = make_rows(size, 60, ["l2"])
+    queries, records = frames(spark, *rows, **PLANS[plan])
+    residues = ", ".join(f"'{n}', -seq % {n}" for n in range(1, 8))
+    asked = "to_json(map(string(query_id % 7 + 1), 0)) AS metadata_filter"
+    queries, eligible = restrict_by_filter(
+        queries.drop("as_of").selectExpr("*", asked),
+        records.selectExpr("*", f"to_json(map({residues})) AS metadata"),
+    )
+    assert values(eligible, "count(*)", "sum(size(signatures)) > 2 * count(*)") == [(size, True)]
+    expected = expected_hits(*rows, lambda q, r: r["seq"] % (q["query_id"] % 7 + 1) == 0)
+    assert search(queries, eligible) == expected
+
+
 def test_copies_are_thinned_for_each_query_by_its_own_k(spark):
     queries, records = make_rows(1500, 60, ["l2"])
     rows = [{**queries[0], "k": 2**31 - 1}, {**queries[3], "k": 300}, *queries[4:]], records

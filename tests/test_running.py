@@ -24,7 +24,7 @@ def test_a_later_job_in_the_same_folder_builds_its_index_as_tuned(spark, run_job
     tuning = run_job(indexing.tune_search_breadth, "sample")
     tuned = {row["collection_name"]: row["cells"] for row in tuning.rows if row["tuned"]}
     work = Workspace(spark, str(tuning.data_dir), str(tuning.out_dir))
-    built = values(work.index(work.records()).health(), "collection_name", "cells")
+    built = values(work.index(tuned=True).health(), "collection_name", "cells")
     assert tuned and tuned.items() <= set(built)
     assert "cell_density" in work.search_settings().columns
 

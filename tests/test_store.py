@@ -1,16 +1,26 @@
 """The saved store: what a write touches, and what a failure or a restart leaves behind."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from nearframe import VectorStore
+from nearframe import Collection, VectorStore
+from nearframe.models import LetterCounts
 from nearframe.sources import collections
 from nearframe.sources.files import Journal, Location
 from nearframe.sources.tables import local_table
 from tests.models import FlakyModel, LengthModel
-from tests.support import RECORDS, calls, files_under, values
+from tests.support import (
+    RECORDS,
+    calls,
+    data_files,
+    files_under,
+    session_with,
+    shuffled_files,
+    values,
+)
 
 
 @pytest.fixture
@@ -31,6 +41,11 @@ def documents(spark, **texts):
     return calls(spark, "incoming_documents", *rows)
 
 
+def upsert(number, id_, metadata=None):
+    content = {"page_content": f"v{number}", "embedding": [0, 0], "metadata": metadata}
+    return {"change_no": number, "op": "upsert", "id": id_, **content}
+
+
 def notes(store):
     """The ids and texts of one collection in insertion order, as a new session finds them."""
     records = store.reopen().records(["notes"])
@@ -116,35 +131,103 @@ def test_compaction_keeps_records_and_order_and_frees_the_old_parts(spark, store
     before, parts = notes(store), store.files.catalog.collections["notes"].parts
     store.compact()
     assert notes(store) == before
-    assert len(store.files.catalog.collections["notes"].parts) == 1
+    assert len({Path(path).parent for path in store.records(["notes"]).inputFiles()}) == 1
     assert {Path(path).name for path in store.files.unused_parts()} == {f"part={p}" for p in parts}
 
 
 def test_small_writes_are_merged_without_forgetting_deletes(spark, store, monkeypatch):
     monkeypatch.setattr(collections, "PARTS_PER_MERGE", 2)
-    upsert = {"op": "upsert", "page_content": "new", "embedding": [0, 0]}
     for change in (
         {"change_no": 9, "op": "delete", "id": "a"},
-        {"change_no": 7, "id": "c", **upsert},
+        upsert(7, "c"),
         {"change_no": 5, "op": "clear"},
-        {"change_no": 8, "id": "a", **upsert},
+        upsert(8, "a"),
     ):
         store.apply_changes(calls(spark, "record_changes", change), load="feed")
     assert len(store.files.catalog.collections["notes"].changes) == 1
-    assert notes(store) == [("c", "new")]
+    assert notes(store) == [("c", "v7")]
 
 
-def test_dropping_deletes_only_what_this_run_wrote_for_that_collection(store, tmp_path):
-    files = files_under(tmp_path / "collections")
-    store.drop(["notes", "unknown"])
-    others = {path: data for path, data in files.items() if "collection=notes" not in str(path)}
-    assert files_under(tmp_path / "collections") == others != files
+def test_late_changes_keep_their_place_across_compactions(spark, store):
+    def deliver(*changes):
+        store.reopen().apply_changes(calls(spark, "record_changes", *changes), load="feed")
 
-    later_run = store.reopen()
-    later_run.drop(["Notes"])
-    assert files_under(tmp_path / "collections") == others
-    assert later_run.collections() == []
-    assert len(later_run.files.unused_parts()) == 1
+    tagged = '{"g": 1}'
+    sweep = {"op": "delete_where", "metadata_filter": tagged}
+    deliver(upsert(9, "a", tagged), {"change_no": 8, "op": "delete", "id": "b"})
+    store.compact()
+    deliver(upsert(6, "c", tagged), {"change_no": 7, **sweep})
+    store.compact()
+    deliver(upsert(1, "e"), upsert(2, "a"), upsert(3, "b"), upsert(4, "c"), upsert(5, "d", tagged))
+    assert notes(store) == [("e", "v1"), ("a", "v9")]
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_repeating_an_earlier_load_does_not_undo_a_later_one(spark, store, compact):
+    store.add_documents(documents(spark, a="monday", b="monday"), load="mon")
+    store.add_documents(documents(spark, a="tuesday"), load="tue")
+    store.delete(calls(spark, "delete_requests", {"ids": ["b"]}), rewrite=compact)
+    store.reopen().add_documents(documents(spark, a="monday", b="monday"), load="mon")
+    assert notes(store) == [("a", "tuesday")]
+
+
+def test_a_feed_that_goes_on_after_another_write_ranks_only_its_new_rows_after_it(spark, store):
+    store.apply_changes(calls(spark, "record_changes", upsert(5, "c")), load="feed")
+    store.add_documents(documents(spark, a="between", b="between"))
+    store.apply_changes(calls(spark, "record_changes", upsert(4, "a"), upsert(6, "b")), load="feed")
+    assert notes(store) == [("c", "v5"), ("a", "between"), ("b", "v6")]
+
+
+@pytest.mark.parametrize("sizes", [{}, {"broadcastBytes": 0}])
+def test_reading_a_changed_store_never_shuffles_its_snapshot(spark, store, tmp_path, sizes):
+    session = session_with(spark, **sizes)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    snapshot, changed = set(store.records().inputFiles()), VectorStore(session, str(tmp_path))
+    changed.upsert_vectors(calls(session, "record_changes", upsert(1, "a")))
+    assert notes(changed) == [("b", "old"), ("a", "v1")]
+    moved = shuffled_files(changed.records())
+    assert not moved & snapshot and len(moved) == (not sizes)
+
+
+@pytest.mark.parametrize(
+    "remove",
+    [
+        lambda store: store.drop(["notes", "unknown"]),
+        lambda store: Collection(store, "notes", drop_old=True),
+        lambda store: store.add_documents(documents(store.spark), drop_old=["notes"]),
+    ],
+)
+def test_a_reopened_store_deletes_the_files_of_that_collection_only(store, tmp_path, remove):
+    store.configure("notes", metric="ip")
+    before = data_files(tmp_path / "collections")
+    remove(store.reopen())
+    others = {path: data for path, data in before.items() if "collection=notes" not in str(path)}
+    assert data_files(tmp_path / "collections") == others != before
+    assert values(store.records(), "collection_name") == ["Notes"] * 2
+    assert set(values(store.files.settings(), "metric")) == {"l2"}
+
+
+def test_files_of_an_earlier_process_are_listed_and_never_deleted(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("nearframe.sources.files._own_parts", defaultdict(dict))
+    before = data_files(tmp_path)
+    store.drop(["notes"])
+    assert data_files(tmp_path) == before
+    assert store.collections() == ["Notes"]
+    assert len(store.files.unused_parts()) == 1
+
+
+def test_collections_of_two_models_share_one_path(spark, store, tmp_path):
+    store.add_documents(documents(spark, a="abba"))
+    before, order = data_files(tmp_path / "collections"), notes(store)
+    letters = VectorStore(spark, str(tmp_path), LetterCounts(), model_name="letters")
+    letters.rebuild(["notes"])
+    assert notes(letters) == order
+    assert (letters.collections(), store.collections()) == (["notes"], ["Notes"])
+    assert Collection(letters.reopen(), "notes").search_with_scores("baab", k=1)[0][1] == 1
+    remaining = before.items() & data_files(tmp_path / "collections").items()
+    assert ["collection=Notes" in str(path) for path, _ in remaining] == [True]
+    with pytest.raises(ValueError, match="model 'letters'"):
+        store.add_documents(documents(spark, c="text"))
 
 
 def test_a_linked_table_is_read_in_place_and_never_changed(spark, tmp_path):
