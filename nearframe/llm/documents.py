@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from nearframe.functions.arrays import batches_by_cost
 from nearframe.operators.sizing import estimated_bytes, hint_by_size, spread
 from nearframe.session import Tally, materialize
-from nearframe.sources.files import unique_name
 
 # Working arrays are many times as large as their texts, so a task takes this much at a time.
 _SLICE_BYTES = 1 << 20
@@ -27,9 +26,12 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def scratch_name() -> str:
-    """A name for a working column that no input column has."""
-    return f"_{unique_name()}"
+def scratch_name(docs: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of ``docs`` has."""
+    name, taken = f"_{purpose}", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def add_columns(
@@ -64,7 +66,7 @@ def add_columns(
     computed = from_texts.asNondeterministic()(text_or_empty() if source is None else source)
     if estimated_bytes(docs) < _FEW_ROW_GROUPS_BYTES:
         docs = spread(docs)
-    name = scratch_name()
+    name = scratch_name(docs, "computed")
     fields = {field: F.col(name)[field] for field in struct.names}
     return docs.withColumn(name, computed).withColumns(fields).drop(name)
 
@@ -106,7 +108,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     totals = tally.totals()
 
     def among(ids: DataFrame, count: int, how: str) -> DataFrame:
-        name = scratch_name()
+        name = scratch_name(docs, "listed")
         side = join_side(ids.select(F.col("doc_id").alias(name)), count)
         return docs.join(side, F.col("doc_id") == F.col(name), how)
 

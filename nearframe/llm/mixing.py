@@ -45,7 +45,9 @@ def mix_sources(
     which the rows are ordered.
     """
     rates, highest_rate = _rates(docs, weights, exponent, F.lit(1) if size is None else size, total)
-    source, share, rate, copies, first, copy, key = scratch = [scratch_name() for _ in range(7)]
+    purposes = "source", "share", "rate", "copies", "first", "copy", "key"
+    scratch = [scratch_name(docs, purpose) for purpose in purposes]
+    source, share, rate, copies, first, copy, key = scratch
     rated = docs.join(rates.toDF(source, share, rate), F.col("source").eqNullSafe(F.col(source)))
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
     uniform = F.shiftrightunsigned(identity, 11) / float(2**53)

@@ -229,7 +229,7 @@ def redact_personal_data(
 
     Overlapping spans are removed together, under the mark of the first.
     """
-    name = scratch_name()
+    name = scratch_name(docs, "redacted")
 
     def redact(texts: pa.Array) -> dict[str, list]:
         found = zip(texts, _spans(texts, recognizers, min_score))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearframe.llm.boosting import Booster, Forest
-from nearframe.llm.documents import add_columns, binary_labels, join_side, scratch_name
+from nearframe.llm.documents import add_columns, binary_labels, join_side
 from nearframe.llm.words import Words, pair_codes, window_codes
 
 MIN_WORDS = 20
@@ -101,9 +101,8 @@ def score_quality(docs: DataFrame, model: Forest, threshold: float = 0.5) -> Dat
 
 def drop_low_quality(docs: DataFrame, model: Forest, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their own columns unchanged."""
-    row = scratch_name()
-    scored = score_quality(docs.select(F.struct("*").alias(row), "text"), model, threshold)
-    return scored.where("kept").select(f"{row}.*")
+    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model, threshold)
+    return scored.where("kept").select("row.*")
 
 
 def feature_matrix(statistics: Mapping[str, np.ndarray]) -> np.ndarray:

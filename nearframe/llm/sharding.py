@@ -33,7 +33,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     sizes = materialize(tally.frame)
     total = max(tally.totals()["bytes"], 1)
 
-    part, offset, rank, first = (scratch_name() for _ in range(4))
+    part, offset, rank, first = (scratch_name(docs, n) for n in ("part", "offset", "rank", "first"))
     range_of_row = ordered_slice(sizes, ["doc_id", "size"])
     # One row per range, and the number of ranges follows the session's partitions, not the data.
     earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -39,7 +39,7 @@ def documents(spark, texts):
 
 def with_clutter(docs, *names):
     """Add columns that are easy to trip over, among them some with the given names."""
-    extras = [*names, "count", "a.b", "Odd Name", "col", "_0"]
+    extras = [*names, "count", "a.b", "Odd Name", "col", "_computed", "_FIRST", "_listed"]
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in extras))
 
 

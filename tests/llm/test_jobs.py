@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearframe.llm import jobs, jobs_sql
+from nearframe.llm.__main__ import main
 from tests.llm.support import AWKWARD_TEXTS, prose
 from tests.support import assert_same_rows
 
@@ -49,6 +50,11 @@ def test_job_equals_its_sql(spark, corpus_dirs, corpus_job, tables):
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+def test_the_command_line_saves_a_jobs_rows(spark, corpus_dirs, tmp_path):
+    main(["report_licenses", str(corpus_dirs["odd"]), str(tmp_path / "report")])
+    assert "apache-2,cc-by-nc,mit" in pq.read_table(tmp_path / "report")["labels"].to_pylist()
+
+
 @pytest.mark.parametrize("corpus_job", [jobs.mix_corpus, jobs.shard_corpus])
 def test_mixing_and_sharding_run_no_python(spark, corpus_dirs, corpus_job, capsys):
     corpus_job(spark, str(corpus_dirs["sample"])).explain()
