@@ -41,6 +41,7 @@ class Vocabulary:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
         self.lookahead = self._sufficient_lookahead(merges)
+        self._window = 2 * max(self.lookahead, *map(len, tokens))
         self.basic_split, self.full_split = splits or split_patterns()
 
     @staticmethod
@@ -82,6 +83,21 @@ class Vocabulary:
                 ranks[at] = rank_of((token, ids[at + 1]), none)
         return ids
 
+    def merge_piece(self, data: bytes, is_whole: bool = True) -> tuple[array, bytes]:
+        """Slide a window over the bytes of one piece. Returns its final tokens and the rest."""
+        ids, done = array("i"), 0
+        while len(data) - done >= self._window:
+            final_until = done + self._window - self.lookahead
+            for token in self.merge(data[done : done + self._window]):
+                if done + len(self.tokens[token]) > final_until:
+                    break
+                ids.append(token)
+                done += len(self.tokens[token])
+        if not is_whole:
+            return ids, data[done:]
+        ids.extend(self.merge(data[done:]))
+        return ids, b""
+
     def _sufficient_lookahead(self, merges: Sequence[tuple[int, int]]) -> int:
         """The number of bytes after a token that make it final.
 
@@ -110,8 +126,7 @@ class Encoder:
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, names)) or "(?!)")
         self._special_chars = max(map(len, names), default=1)
-        self._window = 2 * max(vocabulary.lookahead, *map(len, vocabulary.tokens))
-        self._pieces = _PieceCache(self)
+        self._pieces = _PieceCache(vocabulary)
         self._unmatched = ""
         self._unsplit = ""
         self._unmerged = b""
@@ -129,21 +144,6 @@ class Encoder:
         """All remaining tokens, given the last chunk of the text."""
         return self._advance(chunk, is_last=True)
 
-    def merge_piece(self, data: bytes, is_whole: bool = True) -> tuple[array, bytes]:
-        """Slide a window over the bytes of one piece. Returns its final tokens and the rest."""
-        ids, done = array("i"), 0
-        while len(data) - done >= self._window:
-            final_until = done + self._window - self._vocabulary.lookahead
-            for token in self._vocabulary.merge(data[done : done + self._window]):
-                if done + len(self._vocabulary.tokens[token]) > final_until:
-                    break
-                ids.append(token)
-                done += len(self._vocabulary.tokens[token])
-        if not is_whole:
-            return ids, data[done:]
-        ids.extend(self._vocabulary.merge(data[done:]))
-        return ids, b""
-
     def _advance(self, chunk: str, is_last: bool) -> array:
         text, ids, done = self._unmatched + chunk, array("i"), 0
         decided_until = len(text) if is_last else len(text) - self._special_chars + 1
@@ -164,10 +164,10 @@ class Encoder:
         self._unsplit, begun = ("", "") if is_last else _hold_back(pieces)
         ids = array("i")
         if pieces and self._unmerged:
-            ids, self._unmerged = self.merge_piece(self._unmerged + pieces.pop(0).encode())
+            ids, self._unmerged = vocabulary.merge_piece(self._unmerged + pieces.pop(0).encode())
         ids.frombytes(b"".join(map(self._pieces.__getitem__, pieces)))
         if begun:
-            final, self._unmerged = self.merge_piece(self._unmerged + begun.encode(), False)
+            final, self._unmerged = vocabulary.merge_piece(self._unmerged + begun.encode(), False)
             ids += final
         return ids
 
@@ -194,11 +194,11 @@ class Decoder:
 class _PieceCache(dict):
     """The packed tokens of whole pieces, of which a bounded number of short ones is remembered."""
 
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self._encoder.merge_piece(piece.encode())[0].tobytes()
+        packed = self._vocabulary.merge_piece(piece.encode())[0].tobytes()
         if len(piece) <= _CACHED_PIECE_CHARS:
             if len(self) >= _CACHED_PIECES:
                 self.clear()
