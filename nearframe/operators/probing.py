@@ -1,6 +1,6 @@
 """Searching only some cells: the inverted-file method of approximate search.
 
-A *probe* is a query on its way to one pack of cells, with the list of ``cells`` to look at there.
+A *probe* is a query with its ``visits``: the ``cells`` to look at, listed by their ``pack``.
 A query visits cells from the nearest outward until its breadth (``ef_search``) is used up. The
 default breadth buys a few more average cells than the ``reach`` that training measured, so it gives
 a like recall on well and on badly clustered vectors. A sparse cell costs little, so selective
@@ -25,7 +25,7 @@ from nearframe.operators.tiles import map_tiles, measure
 # Real queries lie farther from the records than the trial neighbors of training do.
 _SPARE_CELLS = 3
 _ROUTES_AT_ONCE = 1 << 19
-_PROBE_FIELDS = "pack int, cells array<int>, compared bigint"
+_PROBE_FIELDS = "visits array<struct<pack: int, cells: array<int>>>, compared bigint"
 
 
 def count_members(members: DataFrame, centroids: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,12 +67,16 @@ def scan_probes(
 ) -> DataFrame:
     """Each query's best hits among the ``members`` of the cells it visits, with true distances.
 
-    The ``probes`` are read twice and should be materialized. If they can be broadcast, they go to
-    the vectors, which stay where they lie. Otherwise crowded cells and popular packs are split into
-    tiles like any other large group.
+    The ``probes`` are read several times and should be materialized. If they can be broadcast, they
+    go to the vectors, which stay where they lie. Otherwise the two meet pack by pack, and crowded
+    cells and popular packs are split into tiles like any other large group.
     """
-    probes = probes.drop("compared")
-    workload = measure(probes, members, [*BY_COLLECTION, "pack"], dimension, sorted_records=True)
+    own = [name for name in probes.columns if name not in ("visits", "compared")]
+    routed, probes = probes, probes.selectExpr(*own, "flatten(visits.cells) AS cells")
+    workload = measure(probes, members, BY_COLLECTION, dimension, sorted_records=True)
+    if workload.extra_tiles and not workload.broadcast_side:
+        probes = routed.selectExpr(*own, "inline(visits)")
+        workload = measure(probes, members, [*BY_COLLECTION, "pack"], dimension)
     members, workload = without_surplus_copies(probes, members, workload)
     repeated = [name for name in repeated_columns(probes) if name != "pack"]
     hits = scan_tiles(probes, members, workload, repeated, record_columns, with_cosine=with_cosine)
@@ -98,11 +102,10 @@ def _route_tile(queries: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[pa.R
     for rows in batches_by_cost(np.full(len(queries), len(cells)), _ROUTES_AT_ONCE):
         asking = queries.slice(rows[0], len(rows))
         visitor, visited = true_cells(_nearest_cells(asking, centroids, fill))
-        if len(visitor):
-            starts, lengths = runs(visitor * (int(packs[-1]) + 1) + packs[visited])
-            yield (
-                asking.take(visitor[starts])
-                .append_column("pack", pa.array(packs[visited[starts]]))
-                .append_column("cells", to_lists(numbers[visited], lengths))
-                .append_column("compared", pa.array(np.add.reduceat(sizes[visited], starts)))
-            )
+        starts, lengths = runs(visitor * (int(packs[-1]) + 1) + packs[visited])
+        visits = pa.StructArray.from_arrays(
+            [packs[visited[starts]], to_lists(numbers[visited], lengths)], ["pack", "cells"]
+        )
+        compared = np.add.reduceat(sizes[visited], runs(visitor)[0])
+        probes = asking.append_column("visits", to_lists(visits, runs(visitor[starts])[1]))
+        yield probes.append_column("compared", pa.array(compared))

@@ -118,18 +118,15 @@ def choose_settings(trials: DataFrame, settings: DataFrame, target: float) -> Da
 
 
 def _outcomes(trials: DataFrame, directory: DataFrame, dimension: int) -> DataFrame:
+    trials = trials.withColumn("ef_search", effective_breadth())
+    probes = route(trials, directory, _SETTING, dimension)
+    found = "size(filter(hit_cells, cell -> array_contains(cells, cell)))"
     return (
-        route(trials.withColumn("ef_search", effective_breadth()), directory, _SETTING, dimension)
-        .groupBy(*_SETTING, "query_id")
-        .agg(
-            F.expr("sum(size(filter(hit_cells, cell -> array_contains(cells, cell)))) AS found"),
-            F.expr("max(size(hit_cells)) AS wanted"),
-            F.expr("sum(compared) AS scanned"),
-        )
+        probes.withColumn("cells", F.flatten("visits.cells"))
         .groupBy(*_SETTING, F.expr("query_id.ef_search AS ef_search"))
         .agg(
             F.expr("count(*) AS queries"),
-            F.expr("avg(found / wanted) AS recall"),
-            F.expr("avg(scanned) AS scanned"),
+            F.expr(f"avg({found} / size(hit_cells)) AS recall"),
+            F.expr("avg(compared) AS scanned"),
         )
     )

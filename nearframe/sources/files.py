@@ -15,6 +15,8 @@ from nearframe.session import Tally
 
 # Below this, a write is bound by opening files, and is worth spreading over all cores.
 _SMALL_WRITE_BYTES = 32 << 20
+# Small row groups let a scan skip most of a sorted file, and let many tasks share it.
+_SORTED_ROW_GROUP_BYTES = 8 << 20
 # A readable stem plus a hash, so that any two names get different folders on any file system.
 _LABEL = """concat(
     left(regexp_replace(collection_name, '[^A-Za-z0-9]+', '_'), 40),
@@ -134,6 +136,8 @@ def write_parts(
         **aggregates,
     )
     writer = tally.frame.sortWithinPartitions(*folders, *order).write
+    if order:
+        writer = writer.option("parquet.block.size", _SORTED_ROW_GROUP_BYTES)
     writer.mode("append").partitionBy(*folders).parquet(root.path)
     totals, home = tally.totals(), root.qualified()
     parts = [Part(*row) for row in totals.pop("parts") or []]

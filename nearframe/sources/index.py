@@ -204,8 +204,7 @@ class CellIndex:
         Other shards stay unread, and within a shard the sort order lets the scan skip other cells.
         """
         chosen = F.col("cell").isin(list(cells))
-        shards = self.centroids([name]).where(chosen).selectExpr(_SHARD).collect()
-        return self.members([name]).where(_in_shards(shard for (shard,) in shards) & chosen)
+        return self.members([name]).where(_in_shards(self.centroids([name]).where(chosen)) & chosen)
 
     def search(
         self,
@@ -224,19 +223,24 @@ class CellIndex:
         queries = with_defaults(queries, k=defaults.K, ef_search=defaults.EF_SEARCH)
         queries = queries.where("k >= 1").where(is_valid_vector("embedding", dimension))
         queries = with_metric(queries, metric).withColumn("ef_search", effective_breadth())
-        members, eligible = self.members(), None
+        eligible = None
         if "metadata_filter" in queries.columns:
-            queries, eligible = eligibility(queries, members, ["seq", "cell", "shard"])
+            queries, eligible = eligibility(queries, self.members(), ["seq", "cell", "shard"])
             eligible = materialize(eligible)
             cells = materialize(count_members(eligible, self.centroids(), BY_FILTER))
             probes = route(queries, cells, BY_FILTER, dimension, _FILTERED_CAUTION)
         else:
-            probes = route(materialize(queries), self.centroids(), BY_COLLECTION, dimension)
-
-        routed = Tally(probes, shards=f"collect_set({_SHARD})")
-        probes = materialize(routed.frame)
-        visited = _in_shards(routed.totals()["shards"] or [])
-        members = members.where(visited).select(*BY_ID, "seq", "embedding", "cell", "pack")
+            probes = route(queries, self.centroids(), BY_COLLECTION, dimension)
+
+        last_pack = "max(array_max(visits.pack))"
+        tally = Tally(probes, names="collect_set(collection_name)", highest_pack=last_pack)
+        probes, visited = materialize(tally.frame), F.lit(True)
+        names, highest_pack = tally.totals().values()
+        if highest_pack >= _PACKS_PER_SHARD:
+            packs = probes.selectExpr("collection_name", "explode(visits.pack) AS pack")
+            visited = _in_shards(packs)
+        members = self.members(names or []).where(visited)
+        members = members.select(*BY_ID, "seq", "embedding", "cell", "pack")
         if eligible is not None:
             members = with_signature_lists(members, eligible.where(visited))
         return scan_probes(probes, members, dimension, ["seq", "id"], with_cosine=with_cosine)
@@ -361,6 +365,7 @@ class CellIndex:
         return reader.parquet(*folders).drop("collection", "part")
 
 
-def _in_shards(shards: Iterable[int]) -> Column:
-    listed = ", ".join(map(str, shards))
+def _in_shards(packs: DataFrame) -> Column:
+    """Whether a member lies in the shard of one of these packs, as a filter on folders."""
+    listed = ", ".join(str(shard) for (shard,) in packs.selectExpr(_SHARD).distinct().collect())
     return F.expr(f"shard IN ({listed})" if listed else "false")

@@ -78,7 +78,8 @@ def test_a_query_visits_its_nearest_cells_even_if_they_exceed_a_tile(spark, corp
     def visits(session):
         queries = corpus[0].selectExpr("*", "10 AS ef_search", "'l2' AS metric")
         sides = (session.createDataFrame(side.toArrow()) for side in (queries, index.centroids()))
-        return values(route(*sides, BY_COLLECTION, DIMENSION), "query_id", "explode(cells)")
+        probes = route(*sides, BY_COLLECTION, DIMENSION)
+        return values(probes, "query_id", "explode(flatten(visits.cells))")
 
     tiny = session_with(spark, tileRecords=10, tileQueries=10, broadcastBytes=0)
     assert visits(tiny) == visits(spark)
