@@ -178,10 +178,8 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
         .selectExpr("*", "valid_from AS happened_at")
     )
     # An upsert sorts just before the version it creates, so that it does not end it.
-    timeline = materialize(
-        watchers.unionByName(events, allowMissingColumns=True).selectExpr(
-            "*", "nvl2(seq, 1, 0) AS is_version"
-        )
+    timeline = watchers.unionByName(events, allowMissingColumns=True).selectExpr(
+        "*", "nvl2(seq, 1, 0) AS is_version"
     )
     ends = (
         with_minimum_after(timeline, BY_FILTER, [*when, "is_version"], "happened_at", "ends_at")

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from nearframe.functions.metadata import is_json_object
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.filters import BY_FILTER, matches, optional_filter, with_signature
-from nearframe.operators.sizing import broadcast_if_small
 from nearframe.operators.skew import with_sum_before
-from nearframe.session import materialize
 
 ACCEPTED = ("by_ids", "by_filter", "all")
 
@@ -57,14 +55,16 @@ def removals(
 
 def delete_report(requests: DataFrame, removed: DataFrame, records: DataFrame) -> DataFrame:
     """Per request, its ``status``, the records it ``removed`` and those ``remaining`` after it."""
-    counts = removed.groupBy("request_no").agg(F.expr("count(*) AS removed"))
-    effects = requests.join(counts, "request_no", "left").selectExpr(
-        "request_no", "collection_name", "status", "zeroifnull(removed) AS removed"
+    effects = (
+        requests.select("request_no", "collection_name", "status")
+        .union(removed.selectExpr("request_no", "collection_name", "NULL"))
+        .groupBy("request_no", "collection_name")
+        .agg(F.expr("max(status) AS status"), F.expr("count_if(status IS NULL) AS removed"))
     )
-    effects = materialize(effects)
+    # One row per collection, of which a catalog holds a bounded number.
     sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
     return (
         with_sum_before(effects, ["collection_name"], ["request_no"], "removed", "gone")
-        .join(broadcast_if_small(sizes), "collection_name", "left")
+        .join(F.broadcast(sizes), "collection_name", "left")
         .selectExpr(*effects.columns, "zeroifnull(records) - gone - removed AS remaining")
     )

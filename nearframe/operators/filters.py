@@ -17,8 +17,9 @@ from nearframe.operators.sizing import (
     broadcast_if_small,
     fits_broadcast,
     hint_by_size,
+    in_collections,
+    row_bytes,
     spread,
-    weigh,
 )
 from nearframe.operators.skew import first_k
 from nearframe.session import Tally, materialize
@@ -49,17 +50,17 @@ def matches(
     that repeat a filter should be aggregated first. Metadata that is null or not a JSON object
     counts as empty.
     """
-    filters, size = weigh(filters)
-    shapes = _shapes(filters, scope)
-    if fits_broadcast(filters.sparkSession, size):
-        shapes = F.broadcast(shapes)
-        if scope:
-            # Metadata that no filter applies to is not even parsed.
-            records = records.join(F.broadcast(filters), list(scope), "left_semi")
-    else:
-        shapes = broadcast_if_small(shapes)
+    names = {"names": "collect_set(collection_name)"} if scope else {}
+    tally = Tally(filters, size=f"sum({row_bytes(filters)})", **names)
+    filters = materialize(tally.frame)
+    totals = tally.totals()
+    if scope:
+        # Metadata that no filter applies to is not even read.
+        records = records.where(in_collections(totals["names"] or []))
+    fits = fits_broadcast(filters.sparkSession, totals["size"])
+    shapes = (F.broadcast if fits else broadcast_if_small)(_shapes(filters, scope))
     signed = _signatures(records, shapes, scope, carry)
-    return signed.join(hint_by_size(filters, size), [*scope, "signature"])
+    return signed.join(hint_by_size(filters, totals["size"]), [*scope, "signature"])
 
 
 def restrict_by_filter(queries: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearframe.session import shuffle_partitions
+from nearframe.session import Tally, materialize, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 
@@ -43,26 +43,45 @@ def first_k(
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos``, each row's place from 0 among the rows of its key."""
-    return with_sum_before(rows, keys, order, "1L", "pos")
+    """Add ``pos``, each row's place from 0 among the rows of its key.
+
+    This suits wide rows in files, of which only the narrow columns are read more than once.
+    """
+    sliced = rows.withColumn("_slice", ordered_slice(rows, order))
+    return _accumulate(sliced, keys, order, F.asc, F.sum, _add, "1L", "pos")
 
 
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, into: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same key, 0 if there are none."""
-
-    def add(near: Column, far: Column) -> Column:
-        return F.zeroifnull(near) + F.zeroifnull(far)
-
-    return _accumulate(rows, keys, order, F.asc, F.sum, add, value, into)
+    return _accumulate(_sliced(rows, order), keys, order, F.asc, F.sum, _add, value, into)
 
 
 def with_minimum_after(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, into: str
 ) -> DataFrame:
     """Add the minimum of ``value`` over the later rows of the same key, null if there is none."""
-    return _accumulate(rows, keys, order, F.desc, F.min, F.least, value, into)
+    return _accumulate(_sliced(rows, order), keys, order, F.desc, F.min, F.least, value, into)
+
+
+def ordered_slice(rows: DataFrame, order: Sequence[str]) -> Column:
+    """A number that never falls along ``order`` and changes at its approximate quantiles.
+
+    A value that many rows share becomes a cut point, and its rows are cut by the next column.
+    """
+    return _slice_number(rows.selectExpr(*_quantiles(rows, order).values()).first(), order)
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with their ``ordered_slice``, computed once by the job that finds the quantiles."""
+    tally = Tally(rows, **_quantiles(rows, order))
+    rows = materialize(tally.frame)
+    return rows.withColumn("_slice", _slice_number(list(tally.totals().values()), order))
+
+
+def _add(near: Column, far: Column) -> Column:
+    return F.zeroifnull(near) + F.zeroifnull(far)
 
 
 def _accumulate(
@@ -77,7 +96,7 @@ def _accumulate(
 ) -> DataFrame:
     """A running aggregate that never puts a whole key into one window partition.
 
-    The integer ``order`` columns are cut into slices of similar size. A row's result combines a
+    ``_slice`` cuts the integer ``order`` columns into parts of like size. A row's result combines a
     window over its own slice with the subtotals of the slices before it.
     """
 
@@ -86,7 +105,6 @@ def _accumulate(
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     slices = [*keys, "_slice"]
-    rows = rows.withColumn("_slice", ordered_slice(rows, order))
     carried = (
         rows.groupBy(*slices)
         .agg(aggregate(F.expr(value)).alias("_far"))
@@ -100,17 +118,17 @@ def _accumulate(
     )
 
 
-def ordered_slice(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A number that never falls along ``order`` and changes at its approximate quantiles.
-
-    A value that many rows share becomes a cut point, and its rows are cut by the next column.
-    """
+def _quantiles(rows: DataFrame, order: Sequence[str]) -> dict[str, str]:
     slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
     fractions = ", ".join(f"{step / slices}D" for step in range(slices))
-    quantiles = [f"percentile_approx({name}, array({fractions}), {4 * slices})" for name in order]
+    return {name: f"percentile_approx({name}, array({fractions}), {4 * slices})" for name in order}
+
+
+def _slice_number(quantiles: Sequence[Sequence[int]], order: Sequence[str]) -> Column:
+    slices = max(len(points or [0]) for points in quantiles)
     strides = ", ".join(str(1 << bit) for bit in reversed(range(slices.bit_length())))
     number, width = "0L", 1
-    for name, points in reversed(list(zip(order, rows.selectExpr(*quantiles).collect()[0]))):
+    for name, points in reversed(list(zip(order, quantiles))):
         cuts = f"array({', '.join(f'{point}L' for point in sorted(set(points or [0])))})"
         bisect = f"""aggregate(array({strides}), 0, (place, stride) ->
             IF(get({cuts}, place + stride - 1) <= {name}, place + stride, place))"""
