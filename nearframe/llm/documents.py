@@ -16,7 +16,8 @@ from nearframe.session import Tally, materialize
 # Working arrays are many times as large as their texts, so a task takes this much at a time.
 _SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
-_NUMBER_BYTES = 8
+# What a row of numbers takes in a broadcast hash table: its values, and its share of the table.
+_NUMBER_BYTES, _HASH_ENTRY_BYTES = 8, 96
 # A smaller table has too few row groups to keep all cores busy.
 _FEW_ROW_GROUPS_BYTES = 32 << 20
 
@@ -79,7 +80,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def join_side(numbers: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows of numbers: broadcast in a join if they fit, and shuffled if not."""
-    return hint_by_size(numbers, count * _NUMBER_BYTES * (len(numbers.columns) + 3))
+    return hint_by_size(numbers, count * (_NUMBER_BYTES * len(numbers.columns) + _HASH_ENTRY_BYTES))
 
 
 def lookup(numbers: DataFrame) -> DataFrame:
@@ -90,10 +91,23 @@ def lookup(numbers: DataFrame) -> DataFrame:
     return join_side(*counted(numbers))
 
 
+def among(docs: DataFrame, ids: DataFrame, *, listed: bool = True) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``ids``, or with ``listed=False`` all others.
+
+    Ids are packed into words of 64 bits, so that many fit a broadcast if they lie close together.
+    Beyond the broadcast limit, the documents are shuffled once.
+    """
+    word, bits = scratch_name(docs, "listed"), scratch_name(docs, "bits")
+    own_word, own_bit = "shiftright(bigint(doc_id), 6)", "shiftleft(1L, int(doc_id & 63))"
+    by_word = ids.groupBy(F.expr(own_word).alias(word))
+    packed = by_word.agg(F.expr(f"bit_or({own_bit}) AS {bits}"))
+    is_listed = F.expr(f"{own_word} = {word} AND {bits} & {own_bit} != 0")
+    return docs.join(lookup(packed), is_listed, "left_semi" if listed else "left_anti")
+
+
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents whose ``doc_id`` occurs in ``ids``."""
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(lookup(ids.select("doc_id")), "doc_id", "left_semi")
+    return among(docs.select("doc_id", text_or_empty().alias("text")), ids)
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -103,19 +117,11 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     by_id = verdicts.where("doc_id IS NOT NULL").groupBy("doc_id")
     unusual = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    tally = Tally(unusual.where("NOT kept OR n > 1"), ids="count(*)", repeated="count_if(kept)")
+    tally = Tally(unusual.where("NOT kept OR n > 1"), repeated="count_if(kept)")
     unusual = materialize(tally.frame)
-    totals = tally.totals()
-
-    def among(ids: DataFrame, count: int, how: str) -> DataFrame:
-        name = scratch_name(docs, "listed")
-        side = join_side(ids.select(F.col("doc_id").alias(name)), count)
-        return docs.join(side, F.col("doc_id") == F.col(name), how)
-
-    kept = among(unusual, totals["ids"], "left_anti")
-    if totals["repeated"]:
-        repeated = among(unusual.where("kept"), totals["repeated"], "left_semi")
-        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    kept = among(docs, unusual, listed=False)
+    if tally.totals()["repeated"]:
+        kept = kept.union(among(docs, unusual.where("kept")).dropDuplicates(["doc_id", "text"]))
     return kept
 
 

@@ -2,8 +2,8 @@
 
 Each snapshot has binary fuse filters over its digests. They screen a new batch, and only the
 positives are looked up in the snapshot's buckets and compared byte by byte. Copies within the batch
-are grouped on their own. Only texts whose digest occurs twice are ever shuffled, and a much copied
-text leaves each task once.
+are grouped on their own. Only texts whose digest occurs twice are compared, and a much copied
+text goes from each task to the comparison once.
 
 Texts are equal if they are identical once each run of ASCII white space is one space. Null counts
 as empty, and texts of any length are compared whole. The earliest batch wins, and within it the
