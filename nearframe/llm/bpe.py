@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe.llm.documents import add_columns
+from nearframe.llm.tokenizer_file import parse_vocabulary
 from nearframe.llm.transducer import Decoder, Encoder, Vocabulary
 from nearframe.session import size_setting
 from nearframe.sources.files import Location
@@ -27,7 +28,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     text = Location(spark, path).read_text()
     if len(text.encode()) > size_setting(spark, "broadcastBytes"):
         raise ValueError(f"{path} is larger than spark.nearframe.broadcastBytes.")
-    return Vocabulary.from_json(text)
+    return parse_vocabulary(text)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

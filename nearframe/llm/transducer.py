@@ -6,16 +6,10 @@ Tokens that end further back are final and can be emitted.
 """
 
 import codecs
-import json
 import re
-import sys
-import unicodedata
 from array import array
 from collections.abc import Iterable, Sequence
-from itertools import groupby, pairwise, repeat
-
-import regex
-from tokenizers.pre_tokenizers import ByteLevel
+from itertools import pairwise, repeat
 
 _CACHED_PIECES = 1 << 19
 _CACHED_PIECE_CHARS = 32
@@ -25,14 +19,18 @@ _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 class Vocabulary:
-    """The bytes of every token, the ranked merges as pairs of ids, and the special tokens."""
+    """The bytes of every token, the ranked merges as pairs of ids, and the special tokens.
+
+    ``full_split`` cuts text into pieces, and ``basic_split`` is a quicker form for the basic plane.
+    """
 
     def __init__(
         self,
         tokens: Sequence[bytes],
         merges: Sequence[tuple[int, int]],
         special: dict[str, int],
-        splits: tuple[re.Pattern, re.Pattern] | None = None,
+        basic_split: re.Pattern,
+        full_split: re.Pattern,
     ):
         ids = {token: id_ for id_, token in enumerate(tokens) if id_ not in special.values()}
         self.tokens = list(tokens)
@@ -42,31 +40,7 @@ class Vocabulary:
         self.merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
         self.lookahead = self._sufficient_lookahead(merges)
         self._window = 2 * max(self.lookahead, *map(len, tokens))
-        self.basic_split, self.full_split = splits or split_patterns()
-
-    @staticmethod
-    def from_json(text: str) -> "Vocabulary":
-        """Read a file of the ``tokenizers`` library. Its truncation and padding are not used."""
-        saved = json.loads(text)
-        model, splitter, added = saved["model"], saved["pre_tokenizer"] or {}, saved["added_tokens"]
-        options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
-        if (
-            (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-            or saved["normalizer"]
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or any(model.get(option) for option in options)
-            or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-        ):
-            raise ValueError("Only plain byte-level BPE with the standard split is supported.")
-        alphabet, ids = _byte_alphabet(), model["vocab"]
-        special = {token["content"]: token["id"] for token in added}
-        tokens = {id_: name.encode() for name, id_ in special.items()}
-        for name in ids.keys() - special.keys():
-            tokens[ids[name]] = name.translate(alphabet).encode("latin-1")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        merges = [(ids[left], ids[right]) for left, right in pairs]
-        return Vocabulary([tokens.get(id_, b"") for id_ in range(max(tokens) + 1)], merges, special)
+        self.basic_split, self.full_split = basic_split, full_split
 
     def merge(self, data: bytes) -> list[int]:
         """The tokens of some bytes: the pair of lowest rank merges first, of equals the left."""
@@ -218,40 +192,3 @@ def _hold_back(pieces: list[str]) -> tuple[str, str]:
             return piece[-_SPLIT_LOOKAHEAD:] + held, piece[:-_SPLIT_LOOKAHEAD]
         held = piece + held
     return held, ""
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Vocabulary files spell a visible byte as itself, and the others as characters from 256."""
-    hidden = (byte for byte in range(256) if byte == 32 or not chr(byte).isprintable())
-    return dict(enumerate(hidden, start=256))
-
-
-def split_patterns() -> tuple[re.Pattern, re.Pattern]:
-    """The standard split for the basic plane, where classes are quick bitmaps, and for all."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    splitter = ByteLevel(add_prefix_space=False)
-
-    def members(pattern: str, example: str) -> list[int]:
-        # Libraries differ in their Unicode version. For recent characters, the file's own decides.
-        return [
-            ord(char)
-            for char in regex.findall(pattern, everything)
-            if unicodedata.category(char) != "Cn"
-            or len(splitter.pre_tokenize_str(example + char)) == 1
-        ]
-
-    classes = members(r"\p{L}", "a"), members(r"\p{N}", "1"), members(r"\s", "\t")
-
-    def compiled(highest: int) -> re.Pattern:
-        letter, digit, space = (_ranges(c for c in chars if c <= highest) for chars in classes)
-        return re.compile(
-            f"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
-            f"|[{space}]+(?![^{space}])|[{space}]+"
-        )
-
-    return compiled(0xFFFF), compiled(sys.maxunicode)
-
-
-def _ranges(code_points: Iterable[int]) -> str:
-    runs = (list(run) for _, run in groupby(enumerate(code_points), lambda at: at[1] - at[0]))
-    return "".join(rf"\U{run[0][1]:08x}-\U{run[-1][1]:08x}" for run in runs)

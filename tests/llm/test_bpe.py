@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import sys
 from pathlib import Path
 
@@ -12,9 +13,12 @@ from tokenizers import Tokenizer
 
 from nearframe.llm import bpe
 from nearframe.llm.jobs import tokenize_corpus
-from nearframe.llm.transducer import Decoder, Encoder, Vocabulary, split_patterns
+from nearframe.llm.tokenizer_file import parse_vocabulary
+from nearframe.llm.transducer import Decoder, Encoder, Vocabulary
 from tests.llm.support import AWKWARD_TEXTS, by_id, rows_table, with_clutter
 
+UNSPLIT = [re.compile(".+")] * 2
+
 
 def tokenizer_file(name="byte_bpe_50k.json"):
     return Path(os.environ["TOKENIZER_DIR"], name)
@@ -22,7 +26,7 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return Vocabulary.from_json(tokenizer_file().read_text())
+    return parse_vocabulary(tokenizer_file().read_text())
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +76,14 @@ def test_an_endless_piece_is_encoded_in_constant_memory(vocabulary, library, alp
 def test_the_lookahead_covers_a_chain_of_merges_that_runs_backwards():
     letters = b"abcdefghijklmnopqrst"
     merges = list(zip(letters, letters[1:]))[::-1]
-    chained = Vocabulary([bytes([n]) for n in range(256)] + list(map(bytes, merges)), merges, {})
+    tokens = [bytes([n]) for n in range(256)] + list(map(bytes, merges))
+    chained = Vocabulary(tokens, merges, {}, *UNSPLIT)
     assert chained.merge(letters)[0] != chained.merge(letters[:-1])[0]
     assert chained.lookahead == len(letters) - 1
 
 
 def test_tokens_beyond_the_lookahead_never_change_under_random_merge_lists():
-    draw, splits = random.Random(2), split_patterns()
+    draw = random.Random(2)
     for _ in range(300):
         tokens, usable, merges = [bytes([n]) for n in range(256)], list(b"abc"), []
         for _ in range(draw.randint(1, 9)):
@@ -87,7 +92,7 @@ def test_tokens_beyond_the_lookahead_never_change_under_random_merge_lists():
                 merges.append((left, right))
                 usable.append(len(tokens))
                 tokens.append(tokens[left] + tokens[right])
-        small, text = Vocabulary(tokens, merges, {}, splits), "".join(draw.choices("abc", k=400))
+        small, text = Vocabulary(tokens, merges, {}, *UNSPLIT), "".join(draw.choices("abc", k=400))
         assert streamed(Encoder(small), chunks(text, draw, 9)) == small.merge(text.encode())
 
 
@@ -101,7 +106,7 @@ def test_any_tokens_decode_as_in_the_library(vocabulary, library):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.from_json(tokenizer_file("word_bpe_49k.json").read_text())
+        parse_vocabulary(tokenizer_file("word_bpe_49k.json").read_text())
 
 
 def test_the_job_digests_the_library_tokens(spark, data_dirs, library):
