@@ -71,11 +71,12 @@ def _components(sketches: DataFrame, docs: DataFrame, similarity: Similarity) ->
     """The component of every document with a link, for documents with different sets."""
     sharing, _ = _with_shared_halves(sketches, "min(doc_id) < max(doc_id)")
     candidates = materialize(_in_blocks(_with_hubs(sharing), "hub"))
-    texts = materialize(texts_of(docs, candidates).distinct())
+    halves = candidates.groupBy("doc_id").agg(F.flatten(F.collect_set("halves")).alias("halves"))
+    texts = materialize(texts_of(docs, candidates).join(halves.hint("merge"), "doc_id").distinct())
 
     seats = candidates.selectExpr("block AS tile", "explode(array(doc_id, hub)) AS doc_id")
-    unlinked = candidates.withColumn("component_id", F.col("doc_id"))
-    labels = connected_components(_confirm(seats.distinct(), unlinked, texts, similarity))
+    unlinked = seats.distinct().withColumn("component_id", F.col("doc_id"))
+    labels = connected_components(_confirm(unlinked, texts, similarity))
 
     labelled = candidates.join(labels, "doc_id", "left")
     unsettled, count = _with_shared_halves(
@@ -86,7 +87,7 @@ def _components(sketches: DataFrame, docs: DataFrame, similarity: Similarity) ->
         unsettled, count = counted(_able_to_link(unsettled, texts, similarity))
     if not count:
         return labels
-    links = _confirm(_remaining_seats(unsettled), unsettled, texts, similarity)
+    links = _confirm(_remaining_seats(unsettled), texts, similarity)
     return connected_components(materialize(links.union(labels)))
 
 
@@ -187,16 +188,11 @@ def _remaining_seats(unsettled: DataFrame) -> DataFrame:
         .selectExpr("xxhash64(low, high) AS tile", "array_distinct(array(low, high)) AS blocks")
         .selectExpr("tile", "explode(blocks) AS block")
     )
-    return blocked.select("block", "doc_id").join(lookup(tiles), "block").select("tile", "doc_id")
+    return blocked.join(lookup(tiles), "block").select("tile", "doc_id", "component_id")
 
 
-def _confirm(
-    seats: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the documents of each ``tile`` together and return the links found there."""
-    known = sketches.groupBy("doc_id", "component_id").agg(
-        F.flatten(F.collect_list("halves")).alias("halves")
-    )
-    seated = seats.join(known.hint("merge"), "doc_id").join(texts.hint("merge"), "doc_id")
+    seated = seats.join(texts.hint("merge"), "doc_id")
     tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile").groupBy("tile")
     return materialize(tiles.applyInArrow(lambda tile: similarity.confirm(tile), LINKS))
