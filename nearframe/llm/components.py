@@ -10,7 +10,7 @@ from nearframe.session import Tally, materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable, for all ids but those smallest.
 
-    ``links`` has two columns of ids. In each round every id takes its smallest neighbor as parent,
+    ``links`` has two columns of ids. In each step every id takes its smallest neighbor as parent,
     and links move to the parents of their ends (Liu and Tarjan, 2019). The number of links never
     grows, and paths halve. The result is ready to be joined to a large table.
     """

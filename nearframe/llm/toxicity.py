@@ -92,7 +92,7 @@ def _train_dictionaries(examples: DataFrame, max_terms: int) -> tuple[bytes, byt
     """The toxic and the ordinary dictionary: the terms that are most typical of each class.
 
     The stock trainer picks what is frequent, which is the same for both classes. Near copies count
-    once, or all the rare words of a much copied document would seem typical. A second round looks
+    once, or all the rare words of a much copied document would seem typical. A second pass looks
     only at the toxic documents that the first hardly covers, such as those in a rare language.
     """
     described = add_columns(examples, _distinct_terms, "family long, terms array<long>")

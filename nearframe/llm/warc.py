@@ -205,7 +205,7 @@ def _links(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.R
 def _reachable(links: DataFrame, longest_chain: int) -> DataFrame:
     """The links by which the chain from a file's start passes from split to split.
 
-    Each round marks where the marked links jump to, and then makes every jump twice as long.
+    Each step marks where the marked links jump to, and then makes every jump twice as long.
     """
     landings = broadcast_if_small(links.selectExpr("path", "exit AS offset").distinct())
     place = ["path", "offset"]
