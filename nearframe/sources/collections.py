@@ -111,6 +111,12 @@ class SavedCollections:
         chosen = self.refresh().select(names).items()
         return {name: e for name, e in chosen if e.model == self.model_name or not e.contents}
 
+    def check_model(self, name: str, catalog: Catalog | None = None) -> None:
+        """Raise ``ValueError`` if the collection holds vectors of another model."""
+        entry = (catalog or self.refresh()).collections.get(name, CatalogEntry())
+        if entry.contents and entry.model != self.model_name:
+            raise ValueError(f"Collection {name!r} holds vectors of the model {entry.model!r}.")
+
     def records(self, names: Iterable[str] | None = None, *, any_model: bool = False) -> DataFrame:
         """The live records of the named collections, or of all. Unknown names are empty.
 
@@ -191,7 +197,7 @@ class SavedCollections:
         names, changes = collection_names(changes), self._in_place(changes, load)
         chosen = self.catalog.select(names)
         for name in chosen:
-            self._check_model(self.catalog, name)
+            self.check_model(name, self.catalog)
         records = apply_changes(self._base(chosen), self._changes(chosen).union(changes))
         self.fold(names, records, as_marks(changes), load)
 
@@ -349,15 +355,10 @@ class SavedCollections:
             highest_no=f"max(IF({is_new}, seq.no, NULL))",
         )
 
-    def _check_model(self, catalog: Catalog, name: str) -> None:
-        entry = catalog.collections[name]
-        if entry.contents and entry.model != self.model_name:
-            raise ValueError(f"Collection {name!r} holds vectors of the model {entry.model!r}.")
-
     def _claim(self, catalog: Catalog, name: str, label: str | None = None) -> CatalogEntry:
         """The entry of a collection that is about to get records of this model."""
         entry = catalog.entry(name)
-        self._check_model(catalog, name)
+        self.check_model(name, catalog)
         entry.model, entry.label = self.model_name, label or entry.label
         return entry
 

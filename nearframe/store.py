@@ -123,6 +123,8 @@ class VectorStore:
     ) -> None:
         """Create a collection if it is missing, or anew with ``drop_old``; set what is given."""
         given = {"metric": metric and checked_metric(metric), "ef_search": ef_search}
+        if not drop_old:
+            self.files.check_model(name)
         self._open({name: given}, [name] if drop_old else [])
 
     def records(self, names: Iterable[str] | None = None) -> DataFrame:

@@ -228,6 +228,8 @@ def test_collections_of_two_models_share_one_path(spark, store, tmp_path):
     assert ["collection=Notes" in str(path) for path, _ in remaining] == [True]
     with pytest.raises(ValueError, match="model 'letters'"):
         store.add_documents(documents(spark, c="text"))
+    with pytest.raises(ValueError, match="model 'letters'"):
+        Collection(store, "notes")
 
 
 def test_a_linked_table_is_read_in_place_and_never_changed(spark, tmp_path):
