@@ -1,6 +1,6 @@
 """Contiguous shards of nearly equal bytes from global prefix sums, in Spark SQL alone.
 
-Documents are split into ranges of ``doc_id``. The totals of the ranges give each its starting
+Documents are partitioned into ranges of ``doc_id``. The totals of the ranges give each its starting
 offset, a running sum within the range gives each document's, and the corpus is cut at equal byte
 targets.
 
@@ -13,9 +13,9 @@ columns replace input columns of the same name.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearframe.llm.documents import join_side, lookup, scratch_name, text_or_empty
+from nearframe.llm.documents import counted, join_side, scratch_name, text_or_empty
 from nearframe.operators.skew import ordered_slice
-from nearframe.session import Tally, materialize
+from nearframe.session import Tally, materialize, shuffle_partitions
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -33,26 +33,32 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     sizes = materialize(tally.frame)
     total = max(tally.totals()["bytes"], 1)
 
-    part, offset, rank, first = (scratch_name(docs, n) for n in ("part", "offset", "rank", "first"))
+    scratch = [scratch_name(docs, name) for name in ("range", "part", "offset", "rank", "first")]
+    range_, part, offset, rank, first = scratch
     range_of_row = ordered_slice(sizes, ["doc_id", "size"])
     # One row per range, and the number of ranges follows the session's partitions, not the data.
-    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    starts = lookup(
-        sizes.groupBy(range_of_row.alias(part))
+    earlier = Window.orderBy(range_).rowsBetween(Window.unboundedPreceding, -1)
+    starts, ranges = counted(
+        sizes.groupBy(range_of_row.alias(range_))
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         .select(
-            part,
+            range_,
             F.zeroifnull(F.sum("bytes").over(earlier)).alias(offset),
             F.zeroifnull(F.sum("rows").over(earlier)).alias(rank),
         )
     )
+    # Consecutive ranges share a partition, so that all partitions get about the same bytes.
+    partitions = shuffle_partitions(docs.sparkSession)
+    starts = starts.withColumn(part, F.expr(f"int({offset} DIV {total // partitions + 1})"))
 
     def placed(rows: DataFrame, *order: str) -> DataFrame:
-        so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_range = Window.partitionBy(part, range_).orderBy(*order)
+        so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         twice_middle = f"CAST(2 * {offset} - size AS decimal(20))"
         return (
-            rows.withColumn(part, range_of_row)
-            .join(starts, part)
+            rows.withColumn(range_, range_of_row)
+            .join(join_side(starts, ranges), range_)
+            .repartitionById(partitions, part)
             .withColumns(
                 {
                     offset: F.col(offset) + F.sum("size").over(so_far),
@@ -67,7 +73,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         placed(sized, "doc_id", "size", "text")
         .join(join_side(firsts, shards), "shard")
         .withColumn("slot", F.col(rank) - F.col(first))
-        .drop(part, offset, rank, first)
+        .drop(*scratch)
     )
 
 
