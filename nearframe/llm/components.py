@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearframe.llm.documents import lookup
-from nearframe.session import Tally, materialize
+from nearframe.llm.documents import lookup, loop_states
+from nearframe.session import Tally
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = pairs.toDF("a", "b").where("a != b")
         return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
 
-    edges = oriented(links)
+    edges, states = oriented(links), loop_states(links.sparkSession)
     while True:
         parents = lookup(edges.groupBy("high").agg(F.min("low").alias("parent")))
         moved = (
@@ -32,6 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         )
         tally = Tally(moved, moves="count_if(has_moved)")
-        edges = oriented(materialize(tally.frame).drop("has_moved"))
+        edges = oriented(states.write(tally.frame).drop("has_moved"))
         if not tally.totals()["moves"]:
+            states.retire(keep=0)
             return parents.toDF("doc_id", "component_id")
+        states.retire(keep=1)

@@ -4,14 +4,16 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from nearframe.functions.arrays import batches_by_cost
 from nearframe.operators.sizing import estimated_bytes, hint_by_size, spread
-from nearframe.session import Tally, materialize
+from nearframe.session import Tally, materialize, shared_folder
+from nearframe.sources.files import Location, unique_name
+from nearframe.sources.outputs import OutputTable
 
 # Working arrays are many times as large as their texts, so a task takes this much at a time.
 _SLICE_BYTES = 1 << 20
@@ -78,6 +80,15 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(tally.frame), tally.totals()["n"]
 
 
+def loop_states(spark: SparkSession) -> OutputTable:
+    """A new table in the shared folder for the successive states of a loop.
+
+    A written table has its true size. A checkpoint keeps the estimate of its plan, which joins
+    multiply from step to step until planning takes longer than the work.
+    """
+    return OutputTable(Location(spark, f"{shared_folder(spark)}/loops/{unique_name()}"))
+
+
 def join_side(numbers: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows of numbers: broadcast in a join if they fit, and shuffled if not."""
     return hint_by_size(numbers, count * (_NUMBER_BYTES * len(numbers.columns) + _HASH_ENTRY_BYTES))

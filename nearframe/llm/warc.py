@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from nearframe.llm.documents import loop_states
 from nearframe.llm.warc_records import Record, Split, format_record, payload_digest, resolve
 from nearframe.operators.sizing import broadcast_if_small
 from nearframe.session import Tally, materialize, shuffle_partitions
@@ -208,17 +209,18 @@ def _reachable(links: DataFrame, longest_chain: int) -> DataFrame:
     Each step marks where the marked links jump to, and then makes every jump twice as long.
     """
     landings = broadcast_if_small(links.selectExpr("path", "exit AS offset").distinct())
-    place = ["path", "offset"]
+    place, states = ["path", "offset"], loop_states(links.sparkSession)
     nodes = links.where("offset = 0").unionByName(links.join(landings, place, "left_semi"))
     nodes = nodes.withColumns({"jump": F.col("exit"), "reached": F.col("offset") == 0})
     for _ in range(max(longest_chain - 2, 0).bit_length()):
         marks = nodes.where("reached").selectExpr("path", "jump AS offset", "true AS marked")
         onward = nodes.selectExpr("path", "offset AS jump", "jump AS doubled")
-        nodes = materialize(
+        nodes = states.write(
             nodes.join(marks, place, "left")
             .join(onward, ["path", "jump"], "left")
             .selectExpr(*place, "exit", "doubled AS jump", "reached OR marked IS TRUE AS reached")
         )
+        states.retire(keep=1)
     return nodes.where("reached")
 
 

@@ -92,7 +92,12 @@ def test_tensored_tables_need_few_hashes_and_collide_as_predicted():
     assert agreements.sum(axis=1).min() >= 2
 
 
-def test_components_of_long_paths_and_random_graphs(spark):
+def test_a_very_long_chain_becomes_one_component(spark):
+    labels = connected_components(spark.range(70_000).selectExpr("id", "id + 1"))
+    assert values(labels, "count(*)", "max(component_id)") == [(70_000, 0)]
+
+
+def test_components_of_shuffled_paths_and_random_graphs(spark):
     draw = random.Random(0)
     path = draw.sample(range(200), 200)
     links = [*zip(path, path[1:]), *(draw.choices(range(200, 500), k=2) for _ in range(170))]
