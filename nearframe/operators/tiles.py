@@ -71,12 +71,12 @@ class Workload:
     @property
     def splits_records(self) -> bool:
         """Whether a query may meet its group's records in several tiles."""
-        return self.record_blocks > 1 or self.broadcast_side == "query"
+        return self.broadcast_side == "query" if self.broadcast_side else self.record_blocks > 1
 
     @property
     def splits_queries(self) -> bool:
         """Whether a record may meet its group's queries in several tiles."""
-        return self.query_blocks > 1 or self.broadcast_side == "record"
+        return self.broadcast_side == "record" if self.broadcast_side else self.query_blocks > 1
 
 
 def measure(
@@ -136,6 +136,7 @@ def measure(
         extra_tiles="sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))",
         largest_k="max(largest_k)",
         hits="sum(least(hits, double(queries) * records))",
+        largest_group="max(records)",
         query_bytes="sum(query_bytes)",
         record_bytes="sum(record_bytes)",
         oversized_bytes=f"sum(IF({_IS_OVERSIZED}, {row_bytes(groups)}, 0))",
@@ -144,7 +145,8 @@ def measure(
     totals = tally.totals()
     oversized = hint_by_size(oversized, totals.pop("oversized_bytes"))
     queries_fit = fits_broadcast(spark, totals.pop("query_bytes")) and not whole_records
-    records_fit = fits_broadcast(spark, totals.pop("record_bytes"))
+    one_tile_each = totals.pop("largest_group") <= most_rows
+    records_fit = fits_broadcast(spark, totals.pop("record_bytes")) and one_tile_each
 
     many = _LOPSIDED * max(tile_queries, tile_records)
     # Hits within a radius are final wherever they are found, so they do not multiply.

@@ -10,6 +10,8 @@ from nearframe.__main__ import jobs, main
 from nearframe.plans import indexing
 from nearframe.plans.workspace import Workspace
 from nearframe.session import shared_folder, unless_configured
+from nearframe.sources.files import Location
+from nearframe.sources.outputs import OutputTable
 from tests.support import values
 
 
@@ -38,6 +40,14 @@ def test_jobs_write_into_the_folder_that_the_session_names(spark):
     assert Workspace(spark, "unused").out.path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_table_retires_only_batches_that_it_wrote_itself(spark, tmp_path):
+    earlier, table = (OutputTable(Location(spark, str(tmp_path))) for _ in range(2))
+    for writer in (earlier, table, table):
+        writer.write(spark.range(1))
+    table.retire(keep=1)
+    assert table.batches() == [0, 2]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
