@@ -126,6 +126,18 @@ def _in_buckets(sketches: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _keys_per_block(sketches: DataFrame, *columns: str) -> DataFrame:
+    """Each ``block`` once per table ``key`` that it has. Near copies share most of their keys.
+
+    The documents of a block are gathered first, so that the repeats are never shuffled.
+    """
+    keys = """flatten(transform(halves, (half, place) ->
+        transform(slice(halves, place + 2, size(halves)), other -> xxhash64(half, other))))"""
+    different = f"array_distinct(flatten(transform(collect_set(halves), halves -> {keys})))"
+    blocks = sketches.groupBy("block", *columns).agg(F.expr(f"{different} AS keys"))
+    return blocks.selectExpr("block", *columns, "explode(keys) AS key")
+
+
 def _with_hubs(sketches: DataFrame) -> DataFrame:
     """The documents that share a bucket, each with the ``hub`` of greatest pull in its buckets."""
     members = _in_buckets(sketches, "doc_id", "pull")
@@ -176,7 +188,7 @@ def _remaining_seats(unsettled: DataFrame) -> DataFrame:
     blocked = _in_blocks(grouped, "is_large", "group").withColumn(
         "whole", F.expr("IF(is_large, component_id, NULL)")
     )
-    present = materialize(_in_buckets(blocked, "block", "whole", "mass").distinct())
+    present = materialize(_keys_per_block(blocked, "whole", "mass"))
     mains = present.where("whole IS NOT NULL").groupBy("key").agg(F.max_by("whole", "mass"))
     outsiders = present.join(lookup(mains.toDF("key", "whole")), ["key", "whole"], "left_anti")
     partners = present.selectExpr("key", "block AS partner", "whole AS partner_whole")
