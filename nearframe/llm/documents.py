@@ -64,6 +64,8 @@ def add_columns(
             costs = length(batch).to_numpy() + _ROW_OVERHEAD_BYTES
             for rows in batches_by_cost(costs, _SLICE_BYTES):
                 yield as_struct(compute(batch.slice(rows[0], len(rows))))
+                # The allocator would keep freed pages for as long as the worker is reused.
+                pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy the call into a later filter and run it twice.
     computed = from_texts.asNondeterministic()(text_or_empty() if source is None else source)
