@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from nearframe.llm.warc import list_archives, read_archives, resolve_revisits, write_archives
@@ -66,6 +67,18 @@ def test_nulls_repeats_long_texts_and_other_columns(spark, tmp_path):
     assert set(values(records, "url")) == {"about:blank", "http://a/%20%C3%A9%0D%0AWARC-Type:%20x"}
 
 
+def test_a_task_that_fails_midway_is_retried_without_doubling_records(spark, tmp_path):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is gone")
+
+    table = spark.range(0, 30_000, 1, 1).selectExpr("id AS page_id", "'' AS url", "string(id) html")
+    write_archives(table.mapInArrow(flaky, table.schema), str(tmp_path))
+    records = read_archives(list_archives(spark, str(tmp_path)))
+    assert values(records, "count(*)", "count(DISTINCT page_id)") == [(30_000, 30_000)]
+
+
 def test_an_empty_table_has_no_archives_and_no_records(spark, tmp_path):
     assert read_archives(write_archives(pages(spark, []), str(tmp_path))).count() == 0
 
