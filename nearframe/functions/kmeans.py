@@ -4,6 +4,8 @@ A cluster is described by its *totals*: its number of points, the sums of their
 optionally a histogram. Totals of different tiles simply add up.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from nearframe.functions.arrays import batches_by_cost, row_dots, runs
@@ -19,6 +21,12 @@ _NEIGHBORS = 10
 _RANK_BINS = np.unique(np.ceil(1.15 ** np.arange(100)))
 
 
+def squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its nearest center."""
+    differences = points - centers[_nearest(*_standardized(points, centers))]
+    return row_dots(differences, differences)
+
+
 def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -> np.ndarray:
     """Per center, the totals of the points that are nearest to it.
 
@@ -27,10 +35,7 @@ def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -
     first, that neighbor falls to.
     """
     scaled, targets = _standardized(points, centers)
-    offsets = row_dots(targets, targets) / 2
-    portions = list(batches_by_cost(np.full(len(points), len(centers)), _PAIRS_AT_ONCE))
-    labels = np.concatenate([(scaled[rows] @ targets.T - offsets).argmax(1) for rows in portions])
-
+    labels = _nearest(scaled, targets)
     order = np.argsort(labels, kind="stable")
     starts, counts = runs(labels[order])
     sums = np.add.reduceat(points[order], starts)
@@ -40,7 +45,8 @@ def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -
         return totals
 
     histogram, partners = np.zeros((len(centers), len(_RANK_BINS))), np.roll(order, 1)
-    for rows in portions:
+    offsets = row_dots(targets, targets) / 2
+    for rows in _portions(points, centers):
         own, other = order[rows], partners[rows]
         closeness = scaled[own] @ targets.T - offsets
         shift = _TRIAL_STEP * (scaled[other] - targets[labels[other]]) @ targets.T
@@ -79,6 +85,15 @@ def nearby_order(centers: np.ndarray, group: int) -> np.ndarray:
     return np.concatenate([side[nearby_order(centers[side], group)] for side in sides])
 
 
+def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    offsets, portions = row_dots(centers, centers) / 2, _portions(points, centers)
+    return np.concatenate([(points[rows] @ centers.T - offsets).argmax(1) for rows in portions])
+
+
+def _portions(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    return batches_by_cost(np.full(len(points), len(centers)), _PAIRS_AT_ONCE)
+
+
 def _standardized(points: np.ndarray, centers: np.ndarray) -> list[np.ndarray]:
     """Both in single precision, moved and scaled so that typical centers stay apart in it."""
     origin = np.quantile(centers, 0.5, axis=0, method="lower")

@@ -1,9 +1,10 @@
 """Grouping each collection's vectors into cells of nearby vectors, by distributed k-means.
 
-All collections are clustered in the same jobs, by the same method at every size. Seeds are chosen
-among all vectors by a hash of their values. In each Lloyd pass every tile of vectors meets its
-collection's centroids and returns partial sums, which are added up per cell. The tiling therefore
-changes the centroids by rounding only.
+All collections are clustered in the same jobs, by the same method at every size. Seeds are drawn
+among all vectors by a hash of their values: half of them evenly, and the others in proportion to
+their squared distance from those (Bahmani et al., 2012). In each Lloyd pass every tile of vectors
+meets its collection's centroids and returns partial sums, which are added up per cell. The tiling
+therefore changes the centroids by rounding only.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearframe.functions.arrays import runs, to_matrix, to_vectors
-from nearframe.functions.kmeans import centers_of, clusters_to_search, nearby_order, partial_totals
+from nearframe.functions.kmeans import (
+    centers_of,
+    clusters_to_search,
+    nearby_order,
+    partial_totals,
+    squared_gaps,
+)
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
 from nearframe.operators.sizing import broadcast_if_small, spread
 from nearframe.operators.skew import rank_within
@@ -25,7 +32,6 @@ from nearframe.session import materialize, size_setting
 
 LLOYD_PASSES = 5
 
-_TOTAL_FIELDS = "seq bigint, slot bigint, totals array<double>"
 _CELL_FIELDS = """cell int, centroid array<double>, pack int, cells int, cell_size double,
     reach double"""
 
@@ -45,11 +51,18 @@ def train_centroids(
     density = "cell_density" if "cell_density" in vectors.columns else "1D"
     points = vectors.selectExpr(*keys, "seq AS query_id", "embedding", f"{density} AS density")
     points = materialize(spread(points))
-    clusters = materialize(_seeds(points, list(keys)))
-    workload = measure(points, clusters, keys, dimension + 1, whole_records=True)
+    wanted = F.expr("int(ceil(first(density) * sqrt(count(*)))) AS wanted")
+    sizes = broadcast_if_small(points.groupBy(*keys).agg(wanted))
+    even = materialize(_seeds(points.selectExpr("*", "1D AS weight"), sizes, "ceil(wanted / 2)"))
+    # The later passes hold twice as many clusters as are weighed here.
+    workload = measure(points, even, keys, 2 * (dimension + 1), whole_records=True)
+    weighted = StructType(list(points.schema)).add("weight", "double")
+    far = map_tiles(points, even, workload, partial(_with_gaps, dimension), weighted)
+    seeds = even.union(_seeds(far, sizes, "wanted DIV 2"))
+    clusters = materialize(seeds.selectExpr("monotonically_increasing_id() AS slot", "*"))
 
     key_fields = list(vectors.select(*keys).schema)
-    schema = StructType([*key_fields, *StructType.fromDDL(_TOTAL_FIELDS)])
+    schema = clusters.schema
     for passes_left in reversed(range(LLOYD_PASSES)):
         lloyd_pass = partial(_tile_totals, dimension, not passes_left)
         clusters = map_tiles(points, clusters, workload, lloyd_pass, schema)
@@ -91,24 +104,32 @@ def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) ->
     return centroids.join(members, cell, "left").fillna(0, ["records", "squared_error"])
 
 
-def _seeds(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Different vectors with low hashes, as the totals of clusters of one.
+def _seeds(points: DataFrame, sizes: DataFrame, count: str) -> DataFrame:
+    """``count`` different vectors per group, drawn by ``weight``, as the totals of clusters of one.
 
-    Only the lowest of each residue class competes, so a task sends on a few rows per cell at most.
+    Each vector runs a race whose time comes from its hash. Only the winner of each residue class
+    goes on, so a task sends on a few rows per cell at most.
     """
-    wanted = points.groupBy(*keys).agg(F.expr("int(ceil(first(density) * sqrt(count(*)))) AS k"))
-    lowest = (
-        points.join(broadcast_if_small(wanted), keys)
-        .withColumn("draw", F.xxhash64("embedding"))
-        .groupBy(*keys, "k", F.expr("pmod(draw, 4 * k + 256)"))
-        .agg(F.expr("min(draw) AS seq"), F.expr("min_by(embedding, draw) AS embedding"))
-    )
-    return rank_within(lowest, keys, ["seq"]).selectExpr(
-        *keys,
-        "seq",
-        "monotonically_increasing_id() AS slot",
-        "array_prepend(CAST(embedding AS array<double>), 1D) AS totals",
+    keys = sizes.drop("wanted").columns
+    time = f"-ln((shiftrightunsigned(draw, 11) + 1) / {2**53}D) / weight AS time"
+    winners = (
+        points.where("weight > 0")
+        .join(sizes, keys)
+        .selectExpr("*", "xxhash64(embedding) AS draw", f"{count} AS k")
+        .selectExpr("*", time)
+        .groupBy(*keys, "k", F.expr("pmod(draw, 8 * k + 256)"))
+        .agg(F.expr("min(time) AS time"), F.expr("min_by(embedding, time) AS embedding"))
     )
+    totals = "array_prepend(CAST(embedding AS array<double>), 1D) AS totals"
+    return rank_within(winners, keys, ["time"]).selectExpr(*keys, "xxhash64(embedding) seq", totals)
+
+
+def _with_gaps(
+    dimension: int, points: pa.RecordBatch, clusters: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    centers = centers_of(to_matrix(clusters.sort_by("seq")["totals"]), dimension)
+    gaps = squared_gaps(to_matrix(points["embedding"]), centers)
+    yield points.append_column("weight", pa.array(gaps))
 
 
 def _tile_totals(

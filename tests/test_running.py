@@ -55,7 +55,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_temporary_settings_are_undone_and_give_way_to_the_users(spark):
-    session, name = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    session, name = spark.newSession(), "spark.sql.streaming.minBatchesToRetain"
     with unless_configured(session, {name: "99"}):
         assert session.conf.get(name) == "99"
     assert session.conf.get(name, None) is None
