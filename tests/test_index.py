@@ -8,7 +8,7 @@ import pytest
 from nearframe import CellIndex, Collection, Retriever, StoreView, VectorStore
 from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.nearest import nearest
-from nearframe.operators.probing import route
+from nearframe.operators.probing import route, scan_probes
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.sources.tables import local_table
 from tests.models import LengthModel, SpelledVectors
@@ -124,7 +124,16 @@ def test_filters_of_any_selectivity_fill_k(corpus, index, key, every):
     assert recall(found, queries, records.where(f"seq % {every} = 0")) >= 0.95
 
 
-def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(spark, corpus, tmp_path, capsys):
+def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(
+    spark, corpus, tmp_path, capsys, monkeypatch
+):
+    probed = []
+
+    def recording(probes, *rest, **options):
+        probed.extend(values(probes, "explode(flatten(visits.cells))"))
+        return scan_probes(probes, *rest, **options)
+
+    monkeypatch.setattr("nearframe.sources.index.scan_probes", recording)
     session = session_with(spark, tileRecords=50)
     queries, records = (session.createDataFrame(side.toArrow()) for side in corpus)
     index = CellIndex(session, str(tmp_path)).build(records, DIMENSION)
@@ -133,7 +142,8 @@ def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(spark, corpus
     scans = capsys.readouterr().out.split("\n\n")
     (vectors,) = (scan for scan in scans if re.search("ReadSchema.*embedding", scan))
     read = re.findall(r"\b\d{7,}", re.search("PartitionFilters: .*", vectors)[0])
-    assert 0 < len(read) < len(list(tmp_path.rglob("shard=*"))) / 2
+    shard_of = dict(values(index.members(), "cell", "string(shard)"))
+    assert set() < set(read) == {shard_of[cell] for cell in probed} < set(shard_of.values())
 
 
 def test_the_breadth_is_the_calls_else_the_profiles_else_the_collections(corpus, index):
