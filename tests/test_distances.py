@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from nearframe.defaults import METRICS
 from nearframe.functions.arrays import earlier_copies
 from nearframe.functions.distances import Comparison
-from nearframe.functions.kmeans import fit_centers
+from nearframe.operators.cells import describe_cells, train_centroids
 from tests import brute_force
 
 ANY_FLOAT = st.floats(width=32, allow_nan=False, allow_infinity=False)
@@ -63,14 +63,23 @@ def test_copies_are_counted_per_vector():
     assert list(earlier_copies(rows)) == [0, 0, 1, 2, 1, 0]
 
 
+def fit_cells(spark, points, count):
+    """The sorted centroids of up to ``count`` cells, and their sizes."""
+    rows = [("notes", n, point.tolist()) for n, point in enumerate(points)]
+    table = spark.createDataFrame(rows, "collection_name string, seq long, embedding array<float>")
+    vectors = table.selectExpr("*", f"{(count - 0.5) / len(points) ** 0.5}D AS cell_density")
+    cells = describe_cells(vectors, train_centroids(vectors, 2), 2).select("centroid", "records")
+    return list(map(list, zip(*sorted(cells.collect()))))
+
+
 @pytest.mark.parametrize("far", [1e6, 3e38])
-def test_an_outlier_does_not_blur_the_other_clusters(far):
+def test_an_outlier_does_not_blur_the_other_clusters(spark, far):
     groups = np.repeat([[0.0, 0], [9, 0], [0, 9]], 10, axis=0)
     points = np.vstack([groups + np.random.default_rng(4).normal(0, 0.1, (30, 2)), [[far, far]]])
-    assert sorted(np.bincount(fit_centers(points, count=4)[1])) == [1, 10, 10, 10]
+    assert sorted(fit_cells(spark, points, count=4)[1]) == [1, 10, 10, 10]
 
 
-def test_kmeans_finds_separated_clusters_and_makes_no_empty_ones():
-    centers, labels = fit_centers(np.repeat([[0.0, 0], [9, 0], [0, 9]], 5, axis=0), count=6)
-    assert sorted(centers.tolist()) == [[0, 0], [0, 9], [9, 0]]
-    assert list(np.bincount(labels)) == [5, 5, 5]
+def test_kmeans_finds_separated_clusters_and_makes_no_empty_ones(spark):
+    centers, sizes = fit_cells(spark, np.repeat([[0.0, 0], [9, 0], [0, 9]], 5, axis=0), count=6)
+    assert centers == [[0, 0], [0, 9], [9, 0]]
+    assert sizes == [5, 5, 5]
