@@ -1,10 +1,10 @@
 """Grouping each collection's vectors into cells of nearby vectors, by distributed k-means.
 
 All collections are clustered in the same jobs, by the same method at every size. Seeds are drawn
-among all vectors by a hash of their values: half of them evenly, and the others in proportion to
-their squared distance from those (Bahmani et al., 2012). In each Lloyd pass every tile of vectors
-meets its collection's centroids and returns partial sums, which are added up per cell. The tiling
-therefore changes the centroids by rounding only.
+among all vectors by a hash of their values, in a few steps: first evenly, then in proportion to
+their squared distance from the seeds so far (Bahmani et al., 2012). In each Lloyd pass every tile
+of vectors meets its collection's centroids and returns partial sums, which are added up per cell.
+The tiling therefore changes the centroids by rounding only.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,6 +30,7 @@ from nearframe.operators.skew import rank_within
 from nearframe.operators.tiles import map_tiles, measure
 from nearframe.session import materialize, size_setting
 
+SEEDING_STEPS = 4
 LLOYD_PASSES = 5
 
 _CELL_FIELDS = """cell int, centroid array<double>, pack int, cells int, cell_size double,
@@ -53,13 +54,13 @@ def train_centroids(
     points = materialize(spread(points))
     wanted = F.expr("int(ceil(first(density) * sqrt(count(*)))) AS wanted")
     sizes = broadcast_if_small(points.groupBy(*keys).agg(wanted))
-    even = materialize(_seeds(points.selectExpr("*", "1D AS weight"), sizes, "ceil(wanted / 2)"))
-    # The later passes hold twice as many clusters as are weighed here.
-    workload = measure(points, even, keys, 2 * (dimension + 1), whole_records=True)
+    clusters = _with_slots(_seeds(points.selectExpr("*", "1D AS weight"), sizes, 0))
+    # The passes hold several times as many clusters as are weighed here.
+    workload = measure(points, clusters, keys, SEEDING_STEPS * (dimension + 1), whole_records=True)
     weighted = StructType(list(points.schema)).add("weight", "double")
-    far = map_tiles(points, even, workload, partial(_with_gaps, dimension), weighted)
-    seeds = even.union(_seeds(far, sizes, "wanted DIV 2"))
-    clusters = materialize(seeds.selectExpr("monotonically_increasing_id() AS slot", "*"))
+    for step in range(1, SEEDING_STEPS):
+        far = map_tiles(points, clusters, workload, partial(_with_gaps, dimension), weighted)
+        clusters = _with_slots(clusters.drop("slot").union(_seeds(far, sizes, step)))
 
     key_fields = list(vectors.select(*keys).schema)
     schema = clusters.schema
@@ -104,18 +105,19 @@ def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) ->
     return centroids.join(members, cell, "left").fillna(0, ["records", "squared_error"])
 
 
-def _seeds(points: DataFrame, sizes: DataFrame, count: str) -> DataFrame:
-    """``count`` different vectors per group, drawn by ``weight``, as the totals of clusters of one.
+def _seeds(points: DataFrame, sizes: DataFrame, step: int) -> DataFrame:
+    """One step's share of a group's seeds, drawn by ``weight``, as the totals of clusters of one.
 
     Each vector runs a race whose time comes from its hash. Only the winner of each residue class
     goes on, so a task sends on a few rows per cell at most.
     """
     keys = sizes.drop("wanted").columns
+    count = f"(wanted + {SEEDING_STEPS - 1 - step}) DIV {SEEDING_STEPS}"
     time = f"-ln((shiftrightunsigned(draw, 11) + 1) / {2**53}D) / weight AS time"
     winners = (
         points.where("weight > 0")
         .join(sizes, keys)
-        .selectExpr("*", "xxhash64(embedding) AS draw", f"{count} AS k")
+        .selectExpr("*", f"xxhash64({step}, embedding) AS draw", f"{count} AS k")
         .selectExpr("*", time)
         .groupBy(*keys, "k", F.expr("pmod(draw, 8 * k + 256)"))
         .agg(F.expr("min(time) AS time"), F.expr("min_by(embedding, time) AS embedding"))
@@ -124,6 +126,10 @@ def _seeds(points: DataFrame, sizes: DataFrame, count: str) -> DataFrame:
     return rank_within(winners, keys, ["time"]).selectExpr(*keys, "xxhash64(embedding) seq", totals)
 
 
+def _with_slots(seeds: DataFrame) -> DataFrame:
+    return materialize(seeds.selectExpr("monotonically_increasing_id() AS slot", "*"))
+
+
 def _with_gaps(
     dimension: int, points: pa.RecordBatch, clusters: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
