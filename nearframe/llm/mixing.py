@@ -62,7 +62,7 @@ def mix_sources(
     mixed = runs.withColumn(copy, F.explode(run)).withColumn(key, F.xxhash64(identity, copy))
     notes = {"target_share": share, "repeat_rate": rate, "copy": copy, "shuffle_key": key}
     added = {name: F.col(column) for name, column in notes.items() if annotate}
-    return mixed.orderBy(key).withColumns(added).drop(*scratch)
+    return _ordered_by_hash(mixed, key).withColumns(added).drop(*scratch)
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:
@@ -85,6 +85,13 @@ def poisson_quantile(mean: Column, probability: Column) -> Column:
     return F.aggregate(counts, start, advance, lambda reached: reached["count"])
 
 
+def _ordered_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """A global sort on a 64-bit hash. Equal ranges of it are balanced, so no pass samples them."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    part = F.expr(f"int(shiftright((shiftright({key}, 32) + {2**31}L) * {partitions}, 32))")
+    return rows.repartitionById(partitions, part).sortWithinPartitions(key)
+
+
 def _rates(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None,

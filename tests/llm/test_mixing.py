@@ -64,6 +64,13 @@ def test_the_order_is_random_and_set_by_the_seed_alone(spark):
     assert sum(a < b for a, b in zip(first, first[1:])) / len(first) == pytest.approx(0.5, abs=0.02)
 
 
+def test_partitions_are_equal_ranges_of_one_global_order(spark):
+    mixed = mix_sources(corpus(spark)).selectExpr("shuffle_key", "spark_partition_id()")
+    keys, partitions = zip(*mixed.collect())
+    assert list(keys) == sorted(keys)
+    assert list(Counter(partitions).values()) == pytest.approx([len(keys) / 8] * 8, rel=0.1)
+
+
 def test_a_much_repeated_document_gets_every_copy_once(spark):
     copies = values(mix_sources(documents(spark, ["only"]), total=5000), "copy")
     assert copies == list(range(len(copies)))
