@@ -7,16 +7,16 @@ table gives an empty one. Added columns replace input columns of the same name.
 """
 
 from array import array
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe.llm.documents import add_columns
 from nearframe.llm.tokenizer_file import parse_vocabulary
-from nearframe.llm.transducer import Decoder, Encoder, Vocabulary
+from nearframe.llm.transducer import Decoder, Encoder, PieceCache, Vocabulary
 from nearframe.session import size_setting
 from nearframe.sources.files import Location
 
@@ -33,57 +33,55 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of ``text``. The spelling of a special token becomes that token."""
-    codec = _Codec(vocabulary)
+    codec = _shared_codec(docs.sparkSession, vocabulary)
     schema = "token_ids array<int>"
-    return add_columns(docs, lambda texts: {"token_ids": codec.encode(texts)}, schema)
+    return add_columns(docs, lambda texts: {"token_ids": codec.value.encode(texts)}, schema)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids`` with its special tokens spelled out."""
-    codec = _Codec(vocabulary)
-    ids = F.expr("coalesce(token_ids, array())")
-    return add_columns(docs, lambda lists: {"decoded": codec.decode(lists)}, "decoded string", ids)
+    codec = _shared_codec(docs.sparkSession, vocabulary)
+    schema, ids = "decoded string", F.expr("coalesce(token_ids, array())")
+    return add_columns(docs, lambda lists: {"decoded": codec.value.decode(lists)}, schema, ids)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` and then ``decode``, in one pass through Python."""
-    codec = _Codec(vocabulary)
+    codec = _shared_codec(docs.sparkSession, vocabulary)
 
     def both(texts: pa.Array) -> dict:
-        token_ids = codec.encode(texts)
-        return {"token_ids": token_ids, "decoded": codec.decode(token_ids)}
+        token_ids = codec.value.encode(texts)
+        return {"token_ids": token_ids, "decoded": codec.value.decode(token_ids)}
 
     return add_columns(docs, both, "token_ids array<int>, decoded string")
 
 
+def _shared_codec(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """A worker keeps a broadcast value between tasks, and with it the pieces that it has merged."""
+    return spark.sparkContext.broadcast(_Codec(vocabulary))
+
+
 class _Codec:
-    """The transducers of one task, made when it first needs them and applied to Arrow columns."""
+    """The transducers applied to Arrow columns. Only the cache of pieces outlasts a call."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-
-    @cached_property
-    def _encoder(self) -> Encoder:
-        return Encoder(self._vocabulary)
-
-    @cached_property
-    def _decoder(self) -> Decoder:
-        return Decoder(self._vocabulary)
+        self._pieces = PieceCache(vocabulary)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids, ends = array("i"), [0]
+        encoder, ids, ends = Encoder(self._vocabulary, self._pieces), array("i"), [0]
         for text in texts.to_pylist():
             *starts, last = range(0, len(text) + 1, _CHUNK)
             for start in starts:
-                ids += self._encoder.feed(text[start : start + _CHUNK])
-            ids += self._encoder.finish(text[last:])
+                ids += encoder.feed(text[start : start + _CHUNK])
+            ids += encoder.finish(text[last:])
             ends.append(len(ids))
         return pa.ListArray.from_arrays(ends, np.asarray(ids))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
-        texts = []
+        decoder, texts = Decoder(self._vocabulary), []
         for row in lists:
             ids = row.values.drop_null().to_numpy()
-            chunks = (ids[start : start + _CHUNK].tolist() for start in range(0, len(ids), _CHUNK))
-            texts.append("".join(map(self._decoder.feed, chunks)) + self._decoder.finish())
+            chunks = (ids[start : start + _CHUNK] for start in range(0, len(ids), _CHUNK))
+            texts.append("".join(map(decoder.feed, chunks)) + decoder.finish())
         return texts

@@ -8,9 +8,11 @@ Tokens that end further back are final and can be emitted.
 import codecs
 import re
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise, repeat
 
+import numpy as np
+
 _CACHED_PIECES = 1 << 19
 _CACHED_PIECE_CHARS = 32
 # The split pattern decides on a piece by at most this many characters after it.
@@ -92,15 +94,15 @@ class Encoder:
 
     Between chunks it holds the start of a possible special token, the last few characters, and
     fewer unmerged bytes than twice the lookahead. ``finish`` ends one text and readies it for the
-    next.
+    next. Encoders of one vocabulary may share their ``pieces``.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, pieces: "PieceCache | None" = None):
         self._vocabulary = vocabulary
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, names)) or "(?!)")
         self._special_chars = max(map(len, names), default=1)
-        self._pieces = _PieceCache(vocabulary)
+        self._pieces = PieceCache(vocabulary) if pieces is None else pieces
         self._unmatched = ""
         self._unsplit = ""
         self._unmerged = b""
@@ -153,20 +155,25 @@ class Decoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._bytes_of = dict(enumerate(vocabulary.tokens))
+        # Ids beyond either end of the vocabulary are clipped to an empty entry.
+        self._bytes_of = np.array([b"", *vocabulary.tokens, b""], dtype=object)
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these tokens complete. Unknown ids are skipped."""
-        return self._characters.decode(b"".join(map(self._bytes_of.get, ids, repeat(b""))))
+        tokens = self._bytes_of.take(np.asarray(ids, np.int64) + 1, mode="clip")
+        return self._characters.decode(b"".join(tokens.tolist()))
 
     def finish(self) -> str:
         """A replacement character if the tokens ended within a character, and else nothing."""
         return self._characters.decode(b"", final=True)
 
 
-class _PieceCache(dict):
-    """The packed tokens of whole pieces, of which a bounded number of short ones is remembered."""
+class PieceCache(dict):
+    """The packed tokens of whole pieces, of which a bounded number of short ones is remembered.
+
+    Frequent pieces turn up early, so a full cache forgets its newer half.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -175,7 +182,8 @@ class _PieceCache(dict):
         packed = self._vocabulary.merge_piece(piece.encode())[0].tobytes()
         if len(piece) <= _CACHED_PIECE_CHARS:
             if len(self) >= _CACHED_PIECES:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[piece] = packed
         return packed
 

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from nearframe.llm import bpe
 from nearframe.llm.jobs import tokenize_corpus
 from nearframe.llm.tokenizer_file import parse_vocabulary
-from nearframe.llm.transducer import Decoder, Encoder, Vocabulary
-from tests.llm.support import AWKWARD_TEXTS, by_id, rows_table, with_clutter
+from nearframe.llm.transducer import Decoder, Encoder, PieceCache, Vocabulary
+from tests.llm.support import AWKWARD_TEXTS, by_id, prose, rows_table, with_clutter
 
 UNSPLIT = [re.compile(".+")] * 2
 
@@ -73,6 +73,14 @@ def test_an_endless_piece_is_encoded_in_constant_memory(vocabulary, library, alp
     assert ids + list(encoder.finish()) == library.encode(text).ids
 
 
+def test_a_shared_cache_stays_bounded_and_keeps_its_early_pieces(vocabulary, library, monkeypatch):
+    monkeypatch.setattr("nearframe.llm.transducer._CACHED_PIECES", 16)
+    pieces = PieceCache(vocabulary)
+    for text in ("early", prose(1, 500), prose(2, 500)):
+        assert list(Encoder(vocabulary, pieces).finish(text)) == library.encode(text).ids
+        assert "early" in pieces and len(pieces) <= 16
+
+
 def test_the_lookahead_covers_a_chain_of_merges_that_runs_backwards():
     letters = b"abcdefghijklmnopqrst"
     merges = list(zip(letters, letters[1:]))[::-1]
