@@ -43,8 +43,13 @@ NOTICES = {
     "cc by nc nd": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "cc0 1 0": "cc0-1",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
@@ -56,6 +61,7 @@ PERMISSIVE = frozenset(
     unlicense""".split()
 )
 
+_RESERVED = NOTICES["all rights reserved"]
 _TAG = "spdx license identifier"
 _TAG_VALUE = re.compile(rb"[A-Za-z]+[ \t]*:[ \t]*([A-Za-z0-9.+:() \t-]*)")
 _TOKEN = re.compile(r"[()]|[^\s()]+")
@@ -83,6 +89,7 @@ def scan_licenses(
     - ``tags``: every ``SPDX-License-Identifier:`` expression, evaluated under ``policy``.
     - ``licenses``: the sorted labels of both, without phrases inside a longer phrase or a tag.
     - ``permitted``: whether the policy allows all tags, or without tags all notices; else null.
+      "All rights reserved" heads many license texts, and so counts only if no license is named.
     - ``score``: the strongest evidence, from 1 for a valid tag to 0 for none.
     """
 
@@ -198,7 +205,8 @@ def _scan(
                 covered_to = np.searchsorted(offsets, value.end())
 
     places = [(hit.start, hit.phrase, notices[hit.phrase]) for hit in hits if hit.phrase != _TAG]
-    verdicts = [permitted for *_, permitted in tags] or [label in policy for label in noticed]
+    binding = noticed - {_RESERVED} or noticed
+    verdicts = [permitted for *_, permitted in tags] or [label in policy for label in binding]
     score = _TAG_SCORE if tagged else _NOTICE_SCORE if noticed else _BROKEN_TAG_SCORE * bool(tags)
     permitted = all(verdicts) if verdicts else None
     return len(words), places, tags, sorted(tagged | noticed), permitted, score

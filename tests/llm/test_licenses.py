@@ -66,6 +66,21 @@ def test_tags_outweigh_notices_and_longer_phrases_shorter_ones(spark):
     assert rows[1].notices == [(7, "cc by nc sa", "cc-by-nc-sa"), (7, "cc by nc", "cc-by-nc")]
 
 
+def test_reserved_rights_give_way_to_a_named_license(spark):
+    reserved = "Copyright 2020 Nobody. All rights reserved."
+    grants = ["", "Redistribution and use in source and binary forms", "GNU General Public License"]
+    rows = by_id(scan_licenses(documents(spark, [f"{reserved} {grant}" for grant in grants])))
+    assert [row.permitted for row in rows] == [False, True, False]
+
+
+def test_no_spelling_of_a_restriction_passes_for_plain_attribution(spark):
+    endings = ["Share Alike 3.0", "NoDerivs 2.0", "No Derivative Works", "Non-Commercial"]
+    texts = [f"Creative Commons Attribution-{ending}" for ending in endings]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    expected = [([f"cc-by-{kind}"], False) for kind in ("sa", "nd", "nd", "nc")]
+    assert [(row.licenses, row.permitted) for row in rows] == expected
+
+
 def test_nulls_repeats_long_texts_other_columns_and_no_rows(spark):
     rows = [(None, ""), (1, None), *[(2, f"{AWKWARD_TEXTS[-1]} CC BY-NC")] * 2]
     docs = with_clutter(rows_table(spark, rows), "score", "licenses", "n_words")
