@@ -33,6 +33,9 @@ DOUBTING_WORDS = frozenset("build example invoice isbn order sample serial sku v
 _CONTEXT_WORD = re.compile("[a-z]+")
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
+_IBAN = re.compile(
+    r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", re.ASCII
+)
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,17 @@ def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
             yield start, domain.end()
 
 
+def account_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Propose IBANs. A short word after one looks like one more group, so each end is tried."""
+    done = 0
+    while match := _IBAN.search(text, done):
+        value = match[0]
+        while " " in value and not is_iban(value):
+            value = value.rpartition(" ")[0]
+        done = match.start() + len(value)
+        yield match.start(), done
+
+
 def is_card_number(value: str) -> bool:
     """14 to 19 digits that pass the Luhn check."""
     digits = _digits(value)
@@ -167,7 +181,7 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         "[0-9]",
-        matches(r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)\b"),
+        account_numbers,
         is_iban,
         0.8,
         "account bank bic iban transfer",
