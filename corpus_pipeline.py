@@ -22,8 +22,9 @@ from nearframe.llm.mixing import mix_sources
 from nearframe.llm.near_dedup import drop_near_copies
 from nearframe.llm.quality import drop_low_quality, train_quality_model
 from nearframe.session import build_session, shared_folder
-from nearframe.sources.files import Location, unique_name
+from nearframe.sources.files import Journal, Location, unique_name
 from nearframe.sources.outputs import OutputTable
+from nearframe.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the ``STAGES`` to ``documents``. A rerun in one ``out_dir`` skips finished stages."""
+    """Apply the ``STAGES`` to ``documents``.
+
+    A rerun in one ``out_dir`` skips finished stages, and is refused if the input tables differ.
+    """
     folder = Location(spark, out_dir or f"{shared_folder(spark)}/corpus/{unique_name()}")
+    if out_dir:
+        _bind_to_inputs(folder, sf_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         output = OutputTable(folder / name)
@@ -77,6 +83,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _bind_to_inputs(folder: Location, sf_dir: str) -> None:
+    """Note which tables the folder's stages come from, or check that they are still the same."""
+    tables = "documents", "labels"
+    stamps = {name: Location(folder.spark, table_path(sf_dir, name)).stamp() for name in tables}
+    journal = Journal(folder / "inputs")
+    noted = journal.read_newer()
+    if noted is None:
+        journal.publish(stamps)
+    elif noted != stamps:
+        raise ValueError(f"{folder.path} holds the stages of other tables; choose a new folder.")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")

@@ -43,6 +43,10 @@ def test_stages_remove_what_they_should_and_a_rerun_continues(spark, tmp_path):
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert files_under(tmp_path) == files
 
+    docs.limit(1).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [])
