@@ -33,6 +33,13 @@ DOUBTING_WORDS = frozenset("build example invoice isbn order sample serial sku v
 _CONTEXT_WORD = re.compile("[a-z]+")
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
+_DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9]++)+")
+# The ways in which cards are printed: unbroken, 4-4-4-4 and 4-6-5. Matches may overlap.
+_CARD_LAYOUT = re.compile(
+    r"(?<!\d)(?=([2-6]\d{3}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?!\d))", re.ASCII
+)
+_KEY_FENCE = "-----{} [A-Z ]{{0,20}}PRIVATE KEY-----".format
+_PLACEHOLDER = re.compile(r"(?i)[$<{\[].*|[*x.]+|pass(?:word)?|pwd|secret")
 _IBAN = re.compile(
     r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", re.ASCII
 )
@@ -93,6 +100,13 @@ def account_numbers(text: str) -> Iterator[tuple[int, int]]:
         yield match.start(), done
 
 
+def embedded_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Propose cards that other digits adjoin, such as an expiry date or a security code."""
+    for run in _DIGIT_GROUPS.finditer(text):
+        if not is_card_number(run[0]):
+            yield from (match.span(1) for match in _CARD_LAYOUT.finditer(text, *run.span()))
+
+
 def is_card_number(value: str) -> bool:
     """14 to 19 digits that pass the Luhn check."""
     digits = _digits(value)
@@ -143,6 +157,11 @@ def looks_generated(value: str) -> bool:
     return len(set(value)) >= 8 and bool(_digits(value))
 
 
+def is_filled_in(value: str) -> bool:
+    """Whether a password is more than a variable, a mask or the name of its field."""
+    return not _PLACEHOLDER.fullmatch(value)
+
+
 def _digits(value: str) -> list[int]:
     return [int(char) for char in value if char.isdigit()]
 
@@ -161,7 +180,7 @@ CORE_RECOGNIZERS = (
     Recognizer(
         "card",
         "[0-9]",
-        matches(r"[0-9](?:[ -]?[0-9]++)+"),
+        matches(_DIGIT_GROUPS.pattern),
         is_card_number,
         0.8,
         "amex card credit debit mastercard visa",
@@ -178,6 +197,14 @@ CORE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    Recognizer(
+        "embedded_card",
+        "[0-9]",
+        embedded_cards,
+        is_card_number,
+        0.4,
+        "amex card credit cvc cvv debit exp expires expiry mastercard visa",
+    ),
     Recognizer(
         "iban",
         "[0-9]",
@@ -221,6 +248,22 @@ RECOGNIZERS = (
         0.4,
         "access api auth bearer password private secret token",
     ),
+    Recognizer(
+        "url_password",
+        "@",
+        matches(r"://[^\s:/@]*+:([^\s/?#@]++)@", 1),
+        is_filled_in,
+        0.6,
+        "connect database login password user",
+    ),
+    Recognizer(
+        "private_key",
+        "PRIVATE KEY",
+        matches(rf"{_KEY_FENCE('BEGIN')}(?:[^-]|-(?!-))++{_KEY_FENCE('END')}"),
+        looks_generated,
+        0.9,
+        "pem rsa ssh",
+    ),
 )
 
 
