@@ -50,6 +50,16 @@ NOTICES = {
     "creative commons attribution no derivative works": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
     "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
+    "creativecommons org licenses by": "cc-by",
+    "creativecommons org licenses by sa": "cc-by-sa",
+    "creativecommons org licenses by nd": "cc-by-nd",
+    "creativecommons org licenses by nc": "cc-by-nc",
+    "creativecommons org licenses by nc sa": "cc-by-nc-sa",
+    "creativecommons org licenses by nc nd": "cc-by-nc-nd",
+    "creativecommons org publicdomain zero": "cc0-1",
     "cc0 1 0": "cc0-1",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
@@ -63,7 +73,15 @@ PERMISSIVE = frozenset(
 
 _RESERVED = NOTICES["all rights reserved"]
 _TAG = "spdx license identifier"
-_TAG_VALUE = re.compile(rb"[A-Za-z]+[ \t]*:[ \t]*([A-Za-z0-9.+:() \t-]*)")
+# What tells most identifiers from ordinary words: two capitals, or a version.
+_IDENTIFIER = r"(?!(?:AND|OR|WITH)\b)(?:0?[A-Z]{2}|[A-Za-z-]++\d)[\w.+:-]*+"
+_VALUE_CHARACTER = r"(?!(?i:spdx[\W_]++license))[A-Za-z0-9.+:() \t-]"
+_TAG_VALUE = re.compile(
+    rf"[A-Za-z]+[ \t]*:[ \t]*((?:{_VALUE_CHARACTER}|[,/](?= ?{_IDENTIFIER}))*+)".encode()
+)
+_TO_LAST_IDENTIFIER = re.compile(rf".*(?<![^\s(,/]){_IDENTIFIER}[\s)]*+")
+_CONTINUATION = re.compile(r"(?i)\d|(?:and|or|with)\b")
+_LIST_SEPARATOR = re.compile("[,/]")
 _TOKEN = re.compile(r"[()]|[^\s()]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -86,7 +104,8 @@ def scan_licenses(
     """Add what each text says about its license.
 
     - ``n_words``, and ``notices``: every place where a phrase stands, by its first word from 0.
-    - ``tags``: every ``SPDX-License-Identifier:`` expression, evaluated under ``policy``.
+    - ``tags``: every ``SPDX-License-Identifier:`` expression, evaluated under ``policy``. It ends
+      with its line, at the next tag, or where ordinary words follow its last identifier.
     - ``licenses``: the sorted labels of both, without phrases inside a longer phrase or a tag.
     - ``permitted``: whether the policy allows all tags, or without tags all notices; else null.
       "All rights reserved" heads many license texts, and so counts only if no license is named.
@@ -108,10 +127,11 @@ def scan_licenses(
 def to_postfix(expression: str) -> list[str]:
     """The labels and operators of an expression in postfix order, by the shunting-yard algorithm.
 
-    WITH binds tighter than AND, and AND tighter than OR. Raises ``ValueError`` if it is malformed.
+    WITH binds tighter than AND, and AND tighter than OR. A comma or a slash could mean either, and
+    is read as AND, which permits less. Raises ``ValueError`` if the expression is malformed.
     """
     output, waiting, wants_operand = [], [], True
-    for token in _TOKEN.findall(expression.lower()):
+    for token in _TOKEN.findall(_LIST_SEPARATOR.sub(" and ", expression.lower())):
         if wants_operand == (token in _PRECEDENCE or token == ")"):
             raise ValueError(f"Unexpected {token!r} in {expression!r}.")
         wants_operand = token in _PRECEDENCE or token == "("
@@ -194,7 +214,7 @@ def _scan(
                 noticed.add(notices[hit.phrase])
                 covered_to = hit.end
         elif value := _TAG_VALUE.match(raw, offsets[hit.end - 1]):
-            expression = value[1].decode().rstrip(" \t.-")
+            expression = _without_following_words(value[1].decode()).rstrip(" \t.-")
             try:
                 permitted, named = evaluate(expression, policy)
             except ValueError:
@@ -202,7 +222,7 @@ def _scan(
             else:
                 tags.append((expression, True, permitted))
                 tagged |= named
-                covered_to = np.searchsorted(offsets, value.end())
+                covered_to = np.searchsorted(offsets, value.start(1) + len(expression))
 
     places = [(hit.start, hit.phrase, notices[hit.phrase]) for hit in hits if hit.phrase != _TAG]
     binding = noticed - {_RESERVED} or noticed
@@ -212,6 +232,12 @@ def _scan(
     return len(words), places, tags, sorted(tagged | noticed), permitted, score
 
 
+def _without_following_words(value: str) -> str:
+    """Extracted text has often lost the line break after a tag."""
+    head = _TO_LAST_IDENTIFIER.match(value)
+    return head[0] if head and not _CONTINUATION.match(value, head.end()) else value
+
+
 def _word_offsets(blanked: bytes) -> np.ndarray:
     in_word = np.frombuffer(b" " + blanked, np.uint8) != ord(" ")
     return np.flatnonzero(in_word[1:] & ~in_word[:-1])

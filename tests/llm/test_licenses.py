@@ -66,6 +66,37 @@ def test_tags_outweigh_notices_and_longer_phrases_shorter_ones(spark):
     assert rows[1].notices == [(7, "cc by nc sa", "cc-by-nc-sa"), (7, "cc by nc", "cc-by-nc")]
 
 
+def test_a_tag_takes_in_listed_licenses_but_not_the_words_after_them(spark):
+    expected = {
+        "MIT/GPL-3.0": (["gpl-3", "mit"], False),
+        "MIT, Apache-2.0": (["apache-2", "mit"], True),
+        "MIT, see the file // GPL": (["mit"], True),
+        "MIT pragma solidity ^0.8.0;": (["mit"], True),
+        "(MIT OR GPL-2.0) Text under CC BY-SA": (["cc-by-sa"], False),
+        "Apache-2.0. All rights reserved": (["all-rights-reserved", "apache-2"], True),
+        "GPL-3.0 OR Unlicense": (["gpl-3", "unlicense"], True),
+        "MIT plus GPL-3.0": ([], False),
+        "BSD 4-Clause": ([], False),
+    }
+    texts = [f"SPDX-License-Identifier: {value}" for value in expected]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [(row.licenses, row.permitted) for row in rows] == list(expected.values())
+
+
+def test_each_of_many_tags_on_one_line_ends_at_the_next(spark):
+    line = "SPDX-License-Identifier: MIT " * 20_000 + "SPDX-License-Identifier: GPL-3.0"
+    (row,) = scan_licenses(documents(spark, [line])).collect()
+    assert row.tags == [("MIT", True, True)] * 20_000 + [("GPL-3.0", True, False)]
+
+
+def test_links_to_creative_commons_deeds_count_as_notices(spark):
+    kinds = ["by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]
+    texts = [f'<a href="https://creativecommons.org/licenses/{kind}/4.0/">' for kind in kinds]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    expected = [([f"cc-{kind}"], kind == "by") for kind in kinds]
+    assert [(row.licenses, row.permitted) for row in rows] == expected
+
+
 def test_reserved_rights_give_way_to_a_named_license(spark):
     reserved = "Copyright 2020 Nobody. All rights reserved."
     grants = ["", "Redistribution and use in source and binary forms", "GNU General Public License"]
