@@ -12,6 +12,7 @@ as an empty table. Other columns are ignored.
 Tasks open archives through Arrow's file systems: shared mounts, HDFS, S3, GCS and Azure.
 """
 
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -238,20 +239,24 @@ def _rows(batches: Iterator[pa.RecordBatch], split_bytes: int, strict: bool) ->
 
 def _columns(record: Record) -> dict:
     field = record.fields.get
-    page_id = field(PAGE_ID_FIELD.lower(), "")
     payload = None if field("warc-type") == "revisit" else record.payload
     return {
         "record_type": field("warc-type"),
         "record_id": field("warc-record-id"),
         "refers_to_id": field("warc-refers-to"),
         "url": field("warc-target-uri"),
-        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
+        "page_id": _as_long(field(PAGE_ID_FIELD.lower(), "")),
         "fields": record.fields,
         "payload": payload,
         "payload_digest": None if payload is None else payload_digest(payload),
     }
 
 
+def _as_long(text: str) -> int | None:
+    fits = re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
+
+
 def _in_batches(rows: Iterator[dict], arrow_type: pa.StructType) -> Iterator[pa.RecordBatch]:
     batch, size = [], 0
     for row in rows:

@@ -16,6 +16,9 @@ _MAGIC, _GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.I | re.M)
 _FOLD = re.compile(r"\r\n[ \t]+")
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked\b", re.I)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 16 << 10
 _GZIP_FORMAT = 31
@@ -29,9 +32,14 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block, without its HTTP header if it has one. Transfer encodings are not undone."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_END)[2] if is_http else self.block
+        """The block, or the body of the HTTP message in it: unchunked, but not decompressed."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        gap = _HTTP_HEADER_END.search(self.block)
+        if gap is None:
+            return b""
+        body = self.block[gap.end() :]
+        return _joined_chunks(body) if _CHUNKED.search(self.block, 0, gap.start()) else body
 
 
 def payload_digest(payload: bytes) -> str:
@@ -117,6 +125,18 @@ class Split:
         return memoryview(self._data)[at : at + size]
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body not in whole chunks stays."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        size = int(line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        at = line.end() + size
+        chunks.append(body[line.end() : at])
+    return body
+
+
 def _declared_size(data: bytes | memoryview) -> tuple[re.Match | None, int]:
     """The header that the data starts with and the size of its whole record, or else size 0."""
     header = _HEADER.match(data)

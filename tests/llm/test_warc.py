@@ -79,6 +79,23 @@ def test_a_task_that_fails_midway_is_retried_without_doubling_records(spark, tmp
     assert values(records, "count(*)", "count(DISTINCT page_id)") == [(30_000, 30_000)]
 
 
+def test_http_messages_of_other_crawlers_give_their_bodies(spark, tmp_path):
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    bodies = {
+        b"HTTP/1.0 200 OK\nServer: old\n\nbare\r\n\r\nline feeds": b"bare\r\n\r\nline feeds",
+        chunked + b"2;note\r\nin\r\nA\r\n 2\r\nchunks\r\n0\r\n\r\n": b"in 2\r\nchunks",
+        chunked + b"abc\r\nalready joined": b"abc\r\nalready joined",
+        b"HTTP/1.1 200 OK\r\n\r\n1\r\na\r\n0\r\n" + chunked: b"1\r\na\r\n0\r\n" + chunked,
+        b"HTTP/1.1 304 Not Modified\r\n": b"",
+    }
+    fields = {"WARC-Type": "response", "Content-Type": "Application/HTTP", "Page-ID": 2**63}
+    archive = b"".join(format_record(fields, block, False) for block in bodies)
+    (tmp_path / "other.warc").write_bytes(archive)
+    records = read_archives(list_archives(spark, str(tmp_path)))
+    found = [row[1:] for row in values(records, "offset", "payload", "page_id")]
+    assert found == [(body, None) for body in bodies.values()]
+
+
 def test_an_empty_table_has_no_archives_and_no_records(spark, tmp_path):
     assert read_archives(write_archives(pages(spark, []), str(tmp_path))).count() == 0
 
