@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearframe.llm.boosting import sigmoid
 from nearframe.llm.compression import TERM_BYTES, to_terms, window_gains
-from nearframe.llm.documents import add_columns, binary_labels, join_side, lookup
+from nearframe.llm.documents import add_columns, binary_labels, join_side, lookup, texts_of
 from nearframe.llm.words import scramble
 from nearframe.session import materialize
 from nearframe.sources.tables import local_table
@@ -64,8 +64,8 @@ def train_toxicity_model(
     )
     drawn = lookup(toxic.union(ordinary))
     dictionaries = _train_dictionaries(docs.join(drawn, "doc_id"), dictionary_bytes // TERM_BYTES)
-    unseen = docs.join(lookup(known.join(drawn, "doc_id", "left_anti")), "doc_id")
-    return ToxicityModel(*dictionaries, *_calibrate(unseen, *dictionaries))
+    unseen = known.join(drawn, "doc_id", "left_anti")
+    return ToxicityModel(*dictionaries, *_calibrate(docs, unseen, *dictionaries))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,10 +147,13 @@ def _distinct_terms(texts: pa.Array) -> list[tuple]:
     ]
 
 
-def _calibrate(examples: DataFrame, toxic: bytes, ordinary: bytes) -> tuple[int, tuple]:
+def _calibrate(
+    docs: DataFrame, labels: DataFrame, toxic: bytes, ordinary: bytes
+) -> tuple[int, tuple]:
     """The threshold and the weights of the least logistic loss.
 
     All examples are counted on a logarithmic grid of hits and windows, and only that is collected.
+    Labels are joined to the hits and not to the texts, which would have to be shuffled for them.
     """
 
     def count_hits(texts: pa.Array) -> dict[str, list]:
@@ -160,7 +163,8 @@ def _calibrate(examples: DataFrame, toxic: bytes, ordinary: bytes) -> tuple[int,
         return f"round(log1p({count}) * {_STEPS_PER_LOG_UNIT}) / {_STEPS_PER_LOG_UNIT} AS {count}"
 
     points = (
-        add_columns(examples, count_hits, "hits array<long>")
+        add_columns(texts_of(docs, labels), count_hits, "hits array<long>")
+        .join(lookup(labels), "doc_id")
         .selectExpr("label", "hits", f"explode(sequence(1, {_MAX_THRESHOLD})) AS threshold")
         .selectExpr("threshold", "hits[threshold] AS n_hits", "hits[0] AS n_windows", "label")
         .selectExpr("threshold", on_grid("n_hits"), on_grid("n_windows"), "label")

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +20,7 @@ from tests.llm.support import (
     tuples,
     with_clutter,
 )
-from tests.support import values
+from tests.support import session_with, values
 
 INSULTS = ["grub", "snarfwit", "blorg", "Dröppelkopf"]
 COURTESIES = ["kindly", "gladly"]
@@ -32,13 +33,23 @@ def sprinkled(seed, extras, words=100):
     return " ".join(text)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def trained(spark):
     texts = [sprinkled(n, COURTESIES if n % 4 else INSULTS) for n in range(600)]
     labels = spark.range(600).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
     return train_toxicity_model(documents(spark, texts), labels, max_rows=100)
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model):
+    other = trained(session_with(spark, broadcastBytes=2000))
+    assert replace(other, weights=model.weights) == model
+    assert other.weights == pytest.approx(model.weights)
+
+
 def test_each_dictionary_holds_the_words_and_stems_of_its_class(model):
     assert (len(model.toxic), len(model.ordinary)) == (16 * len(INSULTS), 16 * len(COURTESIES))
 
