@@ -18,8 +18,6 @@ from nearframe.streaming.runner import StreamRun
 from nearframe.streaming.serving import first_deliveries
 
 _RESULT = ["collection_name", "query_id", "k", "rank", "id", "seq", "distance"]
-# Earlier states stay for a while, since a reader may still be at one of them.
-_STATES_KEPT = 10
 _MEAN_SCORE = "try_divide(sum(total_best_score), sum(queries - unanswered))"
 _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(asked_at) / 86400)))"
 
@@ -45,7 +43,7 @@ def keep_searches_current(
         else:
             hits = refresh_hits(previous, queries, store.records(), upserts, store.dimension)
         results.write(hits.select(*_RESULT), batch)
-        results.retire(_STATES_KEPT)
+        results.retire(run.batches_kept)
 
     return run.start(feed, update)
 
@@ -96,6 +94,6 @@ def watch_search_health(queries: DataFrame, store: Readable, run: StreamRun) ->
             F.expr("min(min_best_score) AS min_best_score"),
         )
         daily.write(totals, batch)
-        daily.retire(_STATES_KEPT)
+        daily.retire(run.batches_kept)
 
     return run.start_logged(first_deliveries(queries), update)

@@ -52,10 +52,17 @@ class StreamRun:
     Args:
         interval: How often to look for new input, such as ``"30 seconds"``. Without it, the
             stream works off what is available and ends.
+        batches_kept: How many of the input copies and result states that it writes stay on disk.
+            A restart needs only the newest, but a reader may still be at an earlier one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, interval: str | None = None, batches_kept: int = 10
+    ):
+        if batches_kept < 1:
+            raise ValueError("A stream must keep its newest batch.")
         self.folder = Location(spark, path)
+        self.batches_kept = batches_kept
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @property
@@ -85,6 +92,7 @@ class StreamRun:
             if received.has(batch):
                 rows.write.format("noop").mode("append").save()
             handle(received.write(rows, batch), batch)
+            received.retire(self.batches_kept)
 
         spark = stream.sparkSession
         with unless_configured(spark, {} if is_single_machine(spark) else _STATE_ON_DISK):

@@ -115,6 +115,18 @@ def test_a_saved_search_recovers_when_its_best_hit_moves_away(spark, store, deli
     assert values(results, "query_id", "id") == [(0, "four"), (1, "one")]
 
 
+def test_a_stream_keeps_only_its_newest_inputs_and_states(spark, store, tmp_path):
+    feed, asked = str(tmp_path / "feed"), {"asked_at": datetime(2030, 1, 1, tzinfo=UTC)}
+    log = calls(spark, "text_queries", *({"query_text": text, **asked} for text in ("x", "xx")))
+    log.write.option("maxRecordsPerFile", 1).parquet(feed)
+    stream = read_feed(spark, feed, SCHEMAS["text_queries"], files_per_batch=1)
+    run = StreamRun(spark, str(tmp_path / "stream"), batches_kept=1)
+    monitoring.watch_search_health(stream, store, run).awaitTermination()
+    (newest,) = run.output("received").batches()
+    assert newest > 0 and run.output("daily").batches() == [newest]
+    assert values(run.output("daily").read_latest(), "queries") == [2]
+
+
 def test_late_queries_count_once_on_their_own_day(store, deliver):
     def asked(number, day, text):
         at = datetime(2030, 1, day, 23, 59, tzinfo=UTC)
