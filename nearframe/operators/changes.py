@@ -67,7 +67,7 @@ def change_effects(records: DataFrame, changes: DataFrame, *, sweeps: bool = Tru
 
     version = [*BY_ID, "seq", "metadata"]
     versions = records.select(*version).union(edits.where("op = 'upsert'").select(*version))
-    swept = materialize(_swept(versions, changes))
+    swept = materialize(swept_versions(versions, changes))
     return Effects(
         ended=broadcast_if_small(ended.union(swept.select(*BY_ID)).distinct()),
         added=added.join(swept, [*BY_ID, "seq"], "left_anti").selectExpr(*columns),
@@ -108,7 +108,7 @@ def without_outdated(changes: DataFrame, records: DataFrame, marks: DataFrame) -
         .groupBy(*BY_ID)
         .agg(F.expr("max(seq) AS settled_at"))
     )
-    swept = _swept(changes.where("op = 'upsert'"), marks).distinct()
+    swept = swept_versions(changes.where("op = 'upsert'"), marks).distinct()
     return (
         changes.join(broadcast_if_small(settled), BY_ID, "left")
         .where(f"{IS_SWEEP} OR settled_at IS NULL OR seq >= settled_at")
@@ -193,7 +193,7 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _swept(versions: DataFrame, changes: DataFrame) -> DataFrame:
+def swept_versions(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """``collection_name, id, seq`` of the versions that a later sweep among the changes matches."""
     last_sweeps = _sweeps(changes).groupBy(*BY_FILTER).agg(F.expr("max(seq) AS swept_at"))
     matched = matches(versions, last_sweeps, ["id", "seq"])

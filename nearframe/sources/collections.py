@@ -31,9 +31,16 @@ from nearframe.operators.changes import (
     apply_changes,
     as_marks,
     condense_changes,
+    swept_versions,
     without_outdated,
 )
-from nearframe.operators.sizing import collection_names, fits_broadcast, in_collections, row_bytes
+from nearframe.operators.sizing import (
+    collection_names,
+    estimated_bytes,
+    fits_broadcast,
+    in_collections,
+    row_bytes,
+)
 from nearframe.session import materialize
 from nearframe.sources.catalog import Catalog, CatalogEntry, Settings, name_set
 from nearframe.sources.files import (
@@ -179,15 +186,14 @@ class SavedCollections:
             catalog.configure(settings or {})
             self._add(catalog, parts, totals, load)
         self._tidy()
-        saved = self._read(part_folder(self._root, label, part) for _, label, part in parts)
-        return saved.where("op = 'upsert'")
+        return self._read_parts(parts).where("op = 'upsert'")
 
     def append(self, changes: DataFrame, load: Load, clearing: Iterable[str] = ()) -> None:
         """In one commit, empty the collections in ``clearing`` and add ``changes``.
 
         If there is nothing to do, the store stays as it is.
         """
-        parts, totals = self._write(self._in_place(changes, load), "'changes'", load)
+        parts, totals = self._write_changes(self._in_place(changes, load), load)
         with self._commit(clearing) as catalog:
             self._add(catalog, parts, totals, load)
         self._tidy()
@@ -334,13 +340,28 @@ class SavedCollections:
             if not due:
                 return
             folders = (self._folder(due[name], part) for name in due for part in alike[name])
-            parts, totals = self._write(condense_changes(self._read(folders)), "'changes'")
+            parts, totals = self._write_changes(condense_changes(self._read(folders)))
             with self._commit() as catalog:
                 for name, _, merged in parts:
                     others = {part: age for part, age in due[name].changes.items() if age != merges}
                     catalog.entry(name).changes = {**others, merged: merges + 1}
                     catalog.key_bytes[merged] = totals["key_bytes"]
 
+    def _write_changes(
+        self, changes: DataFrame, load: Load | None = None
+    ) -> tuple[list[Part], dict[str, Any]]:
+        """Write change parts. Their ``key_bytes`` include the ids that their filters end.
+
+        Snapshots that are small enough to shuffle at no cost are not searched for such ids.
+        """
+        parts, totals = self._write(changes, "'changes'", load)
+        if totals["swept"]:
+            base = self._base(self.catalog.select(totals["swept"]))
+            if not fits_broadcast(self.spark, estimated_bytes(base)):
+                ended = swept_versions(base, self._read_parts(parts)).select(*BY_ID).distinct()
+                totals["key_bytes"] += ended.selectExpr(f"sum({row_bytes(ended)})").first()[0] or 0
+        return parts, totals
+
     def _write(
         self, rows: DataFrame, kind: str, load: Load | None = None
     ) -> tuple[list[Part], dict[str, Any]]:
@@ -382,6 +403,9 @@ class SavedCollections:
     def _folder(self, entry: CatalogEntry, part: str) -> Location:
         return part_folder(self._root, entry.label, part)
 
+    def _read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        return self._read(part_folder(self._root, label, name) for _, label, name in parts)
+
     def _read(self, folders: Iterable[Location]) -> DataFrame:
         if paths := sorted(folder.path for folder in folders):
             return read_folders(self.spark, paths, _PART_SCHEMA)

@@ -189,6 +189,26 @@ def test_reading_a_changed_store_never_shuffles_its_snapshot(spark, store, tmp_p
     assert not moved & snapshot and len(moved) == (not sizes)
 
 
+@pytest.mark.parametrize(("key", "left", "is_folded"), [("n", 1999, False), ("odd", 1000, True)])
+def test_a_filter_delete_is_folded_in_if_it_ends_too_many_ids_to_broadcast(
+    spark, tmp_path, key, left, is_folded
+):
+    session = session_with(spark, broadcastBytes=2000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [
+        {"collection_name": "notes", "id": str(n), "seq": n, "page_content": "old"}
+        | {"metadata": f'{{"n": {n}, "odd": {n % 2}}}'}
+        for n in range(2000)
+    ]
+    store = VectorStore(session, str(tmp_path), LengthModel())
+    store.import_records(local_table(session, rows, RECORDS))
+    sweep = {"op": "delete_where", "metadata_filter": f'{{"{key}": 1}}'}
+    store.apply_changes(calls(session, "record_changes", sweep))
+    records = store.records()
+    assert (records.count(), bool(store.files.unused_parts())) == (left, is_folded)
+    assert not [path for path in shuffled_files(records) if "part=records" in path]
+
+
 @pytest.mark.parametrize(
     "remove",
     [
