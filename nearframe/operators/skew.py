@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearframe.operators.sizing import fits_broadcast, weigh
 from nearframe.session import Tally, materialize, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
@@ -19,6 +20,22 @@ def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFram
     return rows.groupBy(*keys).agg(*(F.expr(f"max_by({c}, {order}) AS {c}") for c in others))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` of one row per key.
+
+    The table is weighed, and broadcast if it is small. Otherwise the rows of a key are dealt out by
+    their column ``by``, and the table's row is copied to just those shares that have any.
+    """
+    table, size = weigh(table)
+    if fits_broadcast(rows.sparkSession, size):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), shuffle_partitions(rows.sparkSession)))
+    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the first rows by ``order``, as many as its column ``k`` says, with their ``rank``.
 
