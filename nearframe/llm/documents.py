@@ -1,6 +1,6 @@
 """What the corpus operators share: computing columns from texts, and selecting documents by id."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -60,20 +60,32 @@ def add_columns(
     @F.arrow_udf(struct)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-            costs = length(batch).to_numpy() + _ROW_OVERHEAD_BYTES
-            for rows in batches_by_cost(costs, _SLICE_BYTES):
-                yield as_struct(compute(batch.slice(rows[0], len(rows))))
-                # The allocator would keep freed pages for as long as the worker is reused.
-                pa.default_memory_pool().release_unused()
+            for start, length in _slices(batch):
+                yield as_struct(compute(batch.slice(start, length)))
 
     # Marked so that the optimizer does not copy the call into a later filter and run it twice.
     computed = from_texts.asNondeterministic()(text_or_empty() if source is None else source)
-    if estimated_bytes(docs) < _FEW_ROW_GROUPS_BYTES:
-        docs = spread(docs)
     name = scratch_name(docs, "computed")
     fields = {field: F.col(name)[field] for field in struct.names}
-    return docs.withColumn(name, computed).withColumns(fields).drop(name)
+    return _on_all_cores(docs).withColumn(name, computed).withColumns(fields).drop(name)
+
+
+def summarize_texts(
+    docs: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+    *columns: Column,
+) -> DataFrame:
+    """What each task makes of all its documents, such as partial counts.
+
+    ``summarize`` gets their ``text`` and the ``columns``, about a megabyte of texts at a time.
+    """
+
+    def sliced(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        return summarize(b.slice(*rows) for b in batches for rows in _slices(b["text"]))
+
+    texts = _on_all_cores(docs).select(text_or_empty().alias("text"), *columns)
+    return texts.mapInArrow(sliced, schema)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -143,3 +155,16 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     given = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     usable = given.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def _on_all_cores(docs: DataFrame) -> DataFrame:
+    return spread(docs) if estimated_bytes(docs) < _FEW_ROW_GROUPS_BYTES else docs
+
+
+def _slices(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """The start and length of stretches of texts or lists that a task can work on at once."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    for rows in batches_by_cost(length(values).to_numpy() + _ROW_OVERHEAD_BYTES, _SLICE_BYTES):
+        yield rows[0], len(rows)
+        # The allocator would keep freed pages for as long as the worker is reused.
+        pa.default_memory_pool().release_unused()
