@@ -2,17 +2,20 @@
 
 They take a DataFrame of documents with an integer ``doc_id`` and a string ``text``.
 
-=============== ====================================================================
-``warc``        write pages as web archives, and read archives in parallel splits
-``quality``     document statistics, fixed rules and monotonic boosted trees
-``exact_dedup`` equal texts, batch by batch against immutable snapshots
-``near_dedup``  groups of similar texts by MinHash with tensored banding
-``pii``         find and redact personal data
-``licenses``    find license notices and evaluate license expressions
-``toxicity``    classify texts by how well two dictionaries compress them
-``mixing``      repeat and thin out sources until they have their target weights
-``sharding``    cut a corpus into contiguous shards of equal bytes
-``bpe``         encode and decode with a byte-level BPE vocabulary
-``jobs``        each of these as a ready-made job over a folder of tables
-=============== ====================================================================
+================ ===================================================================
+``warc``         write pages as web archives, and read archives in parallel splits
+``quality``      document statistics, fixed rules and monotonic boosted trees
+``exact_dedup``  equal texts, batch by batch against immutable snapshots
+``near_dedup``   groups of similar texts by MinHash with tensored banding
+``pii``          find and redact personal data
+``licenses``     find license notices and evaluate license expressions
+``toxicity``     classify texts by how well two dictionaries compress them
+``mixing``       repeat and thin out sources until they have their target weights
+``sharding``     cut a corpus into contiguous shards of equal bytes
+``bpe``          encode and decode with a byte-level BPE vocabulary
+``collocations`` tightly bound phrases, counted in a weighted de Bruijn graph
+``chat``         conversations as marked text with a loss mask, checked for turn order
+``resampling``   draw the documents that resemble a target distribution
+``jobs``         each of these as a ready-made job over a folder of tables
+================ ===================================================================
 """

@@ -1,4 +1,7 @@
-"""Each corpus operator as a job over a folder with the tables ``documents``, ``labels``, ``pages``.
+"""Each corpus operator as a job over a folder of tables.
+
+The tables are ``documents``, their ``labels``, raw ``pages``, ``conversations``, and a
+``benchmark`` of texts that a model should do well on.
 
 The jobs report on every row with counts and digests, so that two runs can be compared cheaply. The
 texts, spans, tokens and files themselves come from the operators.
@@ -10,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe.llm import bpe, warc
+from nearframe.llm.chat import format_chats, read_chats
+from nearframe.llm.collocations import mine_collocations
 from nearframe.llm.documents import text_or_empty
 from nearframe.llm.exact_dedup import find_copies
 from nearframe.llm.licenses import scan_licenses
 from nearframe.llm.minhash import Similarity
 from nearframe.llm.mixing import mix_sources
 from nearframe.llm.near_dedup import find_near_copies
-from nearframe.llm.pii import CORE_RECOGNIZERS, find_personal_data
+from nearframe.llm.pii import CORE_RECOGNIZERS, find_personal_data, redact_personal_data
 from nearframe.llm.quality import score_quality, train_quality_model
+from nearframe.llm.resampling import draw_documents, fit_importance
 from nearframe.llm.sharding import assign_shards
 from nearframe.llm.toxicity import score_toxicity, train_toxicity_model
 from nearframe.llm.transducer import Vocabulary
@@ -81,6 +87,13 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document with its personal data replaced by marks such as ``[EMAIL]``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    redacted = redact_personal_data(docs.selectExpr("doc_id", "text", "text AS original"))
+    return redacted.selectExpr("doc_id", "text", "NOT text <=> original AS redacted")
+
+
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redraw the corpus so that each source weighs the square root of its size, and shuffle it."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))
@@ -148,6 +161,53 @@ def tokenize_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None =
     )
 
 
+def report_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most tightly bound phrases among those that occur 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` all words.
+    """
+    counts = "occurrences AS a", "left_count AS l", "right_count AS r", "total_words AS n"
+    mined = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return mined.selectExpr("lang", "rank", "phrase", *counts, "score", "passage_words")
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, and describe what can be read back from it."""
+    return describe_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a quarter of them by it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return draw_documents(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def describe_chats(turns: DataFrame) -> DataFrame:
+    """Per conversation, the sizes and digests of its turns and its learnt text, and its verdict.
+
+    A digest takes its whole input, so conversations of several parts are put together for it.
+    """
+    spelled = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    parts = read_chats(format_chats(turns)).selectExpr(
+        "*", f"array_join({spelled}, '') AS spoken", "array_join(learnt, '') AS masked"
+    )
+
+    def digest(name: str) -> Column:
+        share = f"struct(part, IF(n_parts = 1, sha2({name}, 256), {name}) AS share)"
+        joined = f"array_join(sort_array(collect_list({share})).share, '')"
+        return F.expr(f"IF(max(n_parts) = 1, {joined}, sha2({joined}, 256))")
+
+    return parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("spoken").alias("turns_sha256"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        digest("masked").alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.max("verdict").alias("verdict"),
+    )
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with all the columns that it has."""
     return spark.read.parquet(table_path(folder, name))

@@ -89,3 +89,35 @@ BASE_LICENSE_NOTICES = f"""
         min(start) AS first_word, max(start) AS last_word,
         coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
     FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id"""
+
+TOP_COLLOCATIONS = rf"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (
+            SELECT coalesce(lang, 'und') AS lang,
+                unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) AS piece
+            FROM documents)),
+    totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    frequent AS MATERIALIZED (
+        SELECT lang, run, count(*) AS f
+        FROM (
+            SELECT lang, unnest(list_transform(
+                range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS run
+            FROM pieces, range(1, 6) sizes(size))
+        GROUP BY ALL HAVING f >= 100),
+    nested AS (
+        SELECT lang, run[i:j] AS run, f FROM frequent, range(1, 6) starts(i), range(1, 6) ends(j)
+        WHERE i < j AND j <= len(run) AND j - i + 1 < len(run)),
+    scored AS (
+        SELECT c.lang, array_to_string(c.run, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+            (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+        FROM (
+            SELECT *, unnest(range(1, len(run))) AS k
+            FROM frequent ANTI JOIN nested USING (lang, run, f)) c
+        JOIN totals USING (lang)
+        JOIN frequent head ON head.lang = c.lang AND head.run = c.run[:k]
+        JOIN frequent tail ON tail.lang = c.lang AND tail.run = c.run[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.run ORDER BY score, k) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM scored QUALIFY rank <= 2000"""

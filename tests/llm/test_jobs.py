@@ -19,6 +19,7 @@ STATEMENTS = {
     jobs.shard_corpus: jobs_sql.SHARD_PLACES,
     jobs.group_exact_copies: jobs_sql.EXACT_COPY_GROUPS,
     jobs.report_licenses: jobs_sql.BASE_LICENSE_NOTICES,
+    jobs.report_collocations: jobs_sql.TOP_COLLOCATIONS,
 }
 
 
@@ -28,11 +29,13 @@ def corpus_dirs(data_dirs, tmp_path_factory):
     texts = [
         *AWKWARD_TEXTS[:-1] * 2,
         *(prose(1, 100) + ending for ending in ("", " a", "\n\ta", " a b c", " " + prose(2, 17))),
+        "New York, new\tyork Times! a a a a a a; É é x y z 1 2 3\r" * 100,
         "a b c d e f g h\n" * 3 + prose(3, 56),
         "UNDER the MIT-license, (cc) by_nc; cc by ncé apache\nlicense version 2.0 cc cc by nc",
     ]
     ids, folder = list(range(-3, len(texts) - 3)), tmp_path_factory.mktemp("corpus")
-    pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
+    documents = {"doc_id": ids, "text": texts, "lang": pa.nulls(len(ids), pa.string())}
+    pq.write_table(pa.table(documents), folder / "documents.parquet")
     pages = {"page_id": ids, "url": [text and text[:20] for text in texts], "html": texts}
     pq.write_table(pa.table(pages), folder / "pages.parquet")
     pq.write_table(pa.table({"doc_id": [1], "quality": [1]}), folder / "labels.parquet")
@@ -55,7 +58,9 @@ def test_the_command_line_saves_a_jobs_rows(spark, corpus_dirs, tmp_path):
     assert "apache-2,cc-by-nc,mit" in pq.read_table(tmp_path / "report")["labels"].to_pylist()
 
 
-@pytest.mark.parametrize("corpus_job", [jobs.mix_corpus, jobs.shard_corpus])
-def test_mixing_and_sharding_run_no_python(spark, corpus_dirs, corpus_job, capsys):
+@pytest.mark.parametrize(
+    "corpus_job", [jobs.mix_corpus, jobs.shard_corpus, jobs.format_conversations]
+)
+def test_mixing_sharding_and_chat_formatting_run_no_python(spark, corpus_dirs, corpus_job, capsys):
     corpus_job(spark, str(corpus_dirs["sample"])).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
