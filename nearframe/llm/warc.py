@@ -4,8 +4,8 @@ A split starts at an arbitrary byte, and a payload may contain anything, even an
 the reader trusts no magic number. Tasks emit each candidate record's offset with its successor's,
 and pointer jumping from the start of each file keeps the candidates that lie on its true chain.
 
-A null ``html`` is an empty payload, and payloads of any length are kept whole. A null ``url`` is
-written as ``about:blank``. A page without an id is always a response, and none refers to it.
+A null ``html`` is an empty payload, and payloads and URLs of any length are kept whole. A null
+``url`` is written as ``about:blank``. A page without an id is a response, and none refers to it.
 Repeated rows are each written, as equal records. An empty table writes no files, and no files read
 as an empty table. Other columns are ignored.
 
@@ -23,7 +23,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from nearframe.llm.documents import loop_states
 from nearframe.llm.warc_records import Record, Split, format_record, payload_digest, resolve
 from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.skew import salted_lookup
 from nearframe.session import Tally, materialize, shuffle_partitions
 from nearframe.sources.files import Location, unique_name
 
@@ -57,6 +58,7 @@ def write_archives(
     others are revisits of it. Returns ``path`` and ``length`` of the files. Each task writes one
     and gives it its name when it is complete, so a retry replaces the file and never adds to it.
     """
+    folder = Location(pages.sparkSession, folder).qualified()
     if Location(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty.")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -65,8 +67,8 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     equals = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = equals.agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
-    originals = broadcast_if_small(originals.where("original < last").drop("last"))
-    records = rows.join(originals, "content", "left").selectExpr(
+    originals = originals.where("original < last").drop("last")
+    records = salted_lookup(rows, originals, ["content"], "page_id", "left").selectExpr(
         "page_id", "url", "payload", "IF(original < page_id, original, NULL) AS original"
     )
 
@@ -108,6 +110,7 @@ def read_archives(
     Where a file's chain breaks, the job fails. If not ``strict``, that file instead ends with a row
     of the type ``damaged``. A compressed file must have one gzip member per record.
     """
+    archives = archives.withColumn("path", _qualified_path(archives.sparkSession))
     tally = Tally(
         archives.where("length > 0").selectExpr("path", f"ceil(length / {split_bytes}) AS splits"),
         total="sum(splits)",
@@ -146,6 +149,14 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
+def _qualified_path(spark: SparkSession) -> Column:
+    """``path`` with the cluster's default file system spelled out, which tasks cannot know."""
+    root, home = (Location(spark, each).qualified().rstrip("/") for each in "/.")
+    path = F.col("path")
+    prefix = F.when(path.rlike(r"^[a-z][\w+.-]*:"), "").when(path.startswith("/"), root)
+    return F.concat(prefix.otherwise(f"{home}/"), path)
+
+
 def _page_record(
     page_id: int | None,
     url: str | None,

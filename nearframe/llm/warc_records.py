@@ -13,13 +13,14 @@ from pyarrow import fs
 
 _END = b"\r\n\r\n"
 _MAGIC, _GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
+_VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.I | re.M)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 _CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked\b", re.I)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
-_MAX_HEADER_BYTES = 1 << 20
+# Read along with a split, since most records that start in it end by then.
+_OVERLAP_BYTES = 1 << 20
 _READ_BYTES = 16 << 10
 _GZIP_FORMAT = 31
 
@@ -68,7 +69,8 @@ class Split:
     def __init__(self, file: pa.NativeFile, start: int, end: int, is_gzip: bool):
         self._file, self._start, self._end, self._is_gzip = file, start, end, is_gzip
         self._size = file.size()
-        self._data = file.read_at(min(end + _MAX_HEADER_BYTES, self._size) - start, start)
+        self._data = file.read_at(min(end + _OVERLAP_BYTES, self._size) - start, start)
+        self._searched, self._starts, self._successor = range(0), range(0), 0
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """The offset and the successor's offset of everything that looks like a whole record."""
@@ -77,45 +79,58 @@ class Split:
         at = self._data.find(magic, 0, limit)
         while at >= 0:
             offset = self._start + at
-            found = self._inflate(offset) if self._is_gzip else self._frame(offset)
-            if found:
-                yield offset, found[-1]
+            if successor := self._inflate(offset)[1] if self._is_gzip else self._frame(offset):
+                yield offset, successor
             at = self._data.find(magic, at + 1, limit)
 
     def record(self, offset: int) -> tuple[Record, int] | None:
         """The record at an offset with its successor's offset, or None if there is none."""
-        found = self._inflate(offset) if self._is_gzip else self._frame(offset)
-        if not found:
+        data, successor = self._inflate(offset) if self._is_gzip else (b"", self._frame(offset))
+        if not successor:
             return None
-        header, successor = found[0], found[-1]
-        data = found[1] if self._is_gzip else self._read(offset, successor - offset)
-        lines = _FOLD.sub(" ", header[1].decode(errors="replace")).split("\r\n")[:-1]
+        header, _, block = bytes(data or self._read(offset, successor - offset)).partition(_END)
+        _, *lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")
         pairs = (line.partition(":") for line in lines)
         fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
-        return Record(fields, bytes(data[header.end() : -len(_END)])), successor
-
-    def _frame(self, offset: int) -> tuple[re.Match, int] | None:
-        """The header and the successor of a plain record, without reading its block."""
-        header, size = _declared_size(self._read(offset, _MAX_HEADER_BYTES))
-        if size and self._read(offset + size - len(_END), len(_END)) == _END:
-            return header, offset + size
-        return None
-
-    def _inflate(self, offset: int) -> tuple[re.Match, bytearray, int] | None:
-        """The header, the content and the successor of a gzip member that holds one record."""
-        member, data, header, size = zlib.decompressobj(_GZIP_FORMAT), bytearray(), None, 0
-        while not member.eof:
-            compressed = self._read(offset, _READ_BYTES)
-            if not compressed or len(data) > (size or _MAX_HEADER_BYTES):
-                return None
+        return Record(fields, block[: -len(_END)]), successor
+
+    def _frame(self, offset: int) -> int:
+        """The successor of a plain record, found without reading its block; 0 if there is none.
+
+        A header has any length, and is read in growing steps up to its blank line. All candidates
+        before that line share it, so no byte is searched twice however many they are.
+        """
+        if self._read(offset, len(_VERSIONS[0])) not in _VERSIONS:
+            return 0
+        if offset not in self._searched:
+            data = b""
+            while _END not in data and offset + len(data) < self._size:
+                data = bytes(self._read(offset, 2 * len(data) + 1024))
+            header_bytes = data.find(_END) + len(_END) if _END in data else 0
+            length_at, size = _declared_size(data, header_bytes)
+            self._searched = range(offset, offset + (header_bytes or len(data)))
+            self._starts, self._successor = range(offset, offset + length_at), offset + size
+        if offset in self._starts and self._read(self._successor - len(_END), len(_END)) == _END:
+            return self._successor
+        return 0
+
+    def _inflate(self, offset: int) -> tuple[bytearray, int]:
+        """The content and the successor of a gzip member; the latter is 0 unless it is a record."""
+        member, data, size = zlib.decompressobj(_GZIP_FORMAT), bytearray(), 0
+        while not member.eof and (compressed := self._read(offset, _READ_BYTES)):
+            searched = max(len(data) - len(_END), 0)
             try:
                 data += member.decompress(compressed)
             except zlib.error:
-                return None
+                break
             offset += len(compressed) - len(member.unused_data)
-            if not size:
-                header, size = _declared_size(bytes(data[:_MAX_HEADER_BYTES]))
-        return (header, data, offset) if len(data) == size and data.endswith(_END) else None
+            if not any(version.startswith(data[: len(version)]) for version in _VERSIONS):
+                break
+            if not size and (blank_line := data.find(_END, searched)) >= 0:
+                size = _declared_size(data, blank_line + len(_END))[1] or -1
+            if size and len(data) > size:
+                break
+        return data, offset if member.eof and len(data) == size and data.endswith(_END) else 0
 
     def _read(self, offset: int, size: int) -> memoryview:
         size = max(min(size, self._size - offset), 0)
@@ -137,8 +152,10 @@ def _joined_chunks(body: bytes) -> bytes:
     return body
 
 
-def _declared_size(data: bytes | memoryview) -> tuple[re.Match | None, int]:
-    """The header that the data starts with and the size of its whole record, or else size 0."""
-    header = _HEADER.match(data)
-    length = header and _LENGTH.search(header[1])
-    return header, header.end() + int(length[1]) + len(_END) if length else 0
+def _declared_size(data: bytes | bytearray, header_bytes: int) -> tuple[int, int]:
+    """Where the header at the start of the data last states a length, and the record's size.
+
+    Both are 0 if it states none.
+    """
+    stated = [*_LENGTH.finditer(data, 0, header_bytes)]
+    return (stated[-1].start(), header_bytes + int(stated[-1][1]) + len(_END)) if stated else (0, 0)

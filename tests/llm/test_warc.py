@@ -50,7 +50,7 @@ def test_revisits_hold_no_payload_and_get_it_back_from_the_smallest_id(spark, tm
     session = session_with(spark, broadcastBytes=0)
     rows = [(n, "a popular page") for n in range(5, 300)] + [(1, "tiny"), (2, "tiny")]
     archives = write_archives(pages(session, rows), str(tmp_path), min_revisit_bytes=5)
-    written = gzip.decompress(b"".join(Path(row.path).read_bytes() for row in archives.collect()))
+    written = gzip.decompress(b"".join(map(Path.read_bytes, tmp_path.glob("*.warc.gz"))))
     assert (written.count(b"a popular page"), written.count(b"tiny")) == (1, 2)
     resolved = resolve_revisits(read_archives(archives), "payload")
     expected = [(n, html, 5 if n > 5 else None) for n, html in sorted(rows)]
@@ -67,6 +67,23 @@ def test_nulls_repeats_long_texts_and_other_columns(spark, tmp_path):
     assert set(values(records, "url")) == {"about:blank", "http://a/%20%C3%A9%0D%0AWARC-Type:%20x"}
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_header_of_any_length_is_read_back_at_small_splits(spark, tmp_path, compress):
+    url = "http://a/" + random.Random(0).randbytes(1 << 20).hex()
+    # The last payload is one endless header in which every line could start a record.
+    rows = [(0, "first", "http://a/"), (1, "second", url), (2, "a: WARC/1.1\r\n" * 100_000, "b")]
+    archives = write_archives(pages(spark, rows).coalesce(1), str(tmp_path), compress=compress)
+    assert values(read_archives(archives, 300_000), "page_id", "string(payload)", "url") == rows
+
+
+def test_tasks_get_paths_that_name_their_file_system(spark, tmp_path):
+    archives = write_archives(pages(spark, [(1, "a")]), str(tmp_path))
+    (path,) = values(archives, "path")
+    assert path.startswith(f"file:{tmp_path}/")
+    bare = archives.selectExpr("substring(path, 6) AS path", "length")
+    assert values(read_archives(bare), "path") == [path]
+
+
 def test_a_task_that_fails_midway_is_retried_without_doubling_records(spark, tmp_path):
     def flaky(batches):
         yield from batches
