@@ -163,7 +163,7 @@ def is_filled_in(value: str) -> bool:
 
 
 def _digits(value: str) -> list[int]:
-    return [int(char) for char in value if char.isdigit()]
+    return [int(char) for char in value if char in string.digits]
 
 
 # These four score so highly that no context takes them below one half.
