@@ -71,6 +71,14 @@ PERMISSIVE = frozenset(
     unlicense""".split()
 )
 
+# How the labels of common SPDX identifiers begin. A policy may name further licenses.
+FAMILIES = frozenset(
+    """0bsd afl agpl apache apsl artistic beerware blueoak bsd bsl busl cc cc0 cddl cdla cecill cpal
+    cpl curl ecl elastic epl eupl gfdl gpl hpnd icu isc json lgpl licenseref lppl mit mpl ms
+    mulanpsl ncsa odbl odc ofl ogl openssl osl pddl php postgresql psf python ruby sspl unicode
+    unlicense upl vim w3c wtfpl x11 zlib zpl""".split()
+)
+
 _RESERVED = NOTICES["all rights reserved"]
 _TAG = "spdx license identifier"
 # What tells most identifiers from ordinary words: two capitals, or a version.
@@ -79,8 +87,11 @@ _VALUE_CHARACTER = r"(?!(?i:spdx[\W_]++license))[A-Za-z0-9.+:() \t-]"
 _TAG_VALUE = re.compile(
     rf"[A-Za-z]+[ \t]*:[ \t]*((?:{_VALUE_CHARACTER}|[,/](?= ?{_IDENTIFIER}))*+)".encode()
 )
-_TO_LAST_IDENTIFIER = re.compile(rf".*(?<![^\s(,/]){_IDENTIFIER}[\s)]*+")
-_CONTINUATION = re.compile(r"(?i)\d|(?:and|or|with)\b")
+_LEXEME = re.compile(r"[(),/]|[^\s(),/]*[^\s(),/.-]|[.-]+")
+# After the longest whole expression, what shows that its author had not finished.
+_CONTINUATION = re.compile(
+    rf"\s*(?:[)\d]|(?:AND|OR|WITH)\b|(?:[,/]|(?i:and|or|with|plus)\b)[\s(]*{_IDENTIFIER})"
+)
 _LIST_SEPARATOR = re.compile("[,/]")
 _TOKEN = re.compile(r"[()]|[^\s()]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -104,13 +115,15 @@ def scan_licenses(
     """Add what each text says about its license.
 
     - ``n_words``, and ``notices``: every place where a phrase stands, by its first word from 0.
-    - ``tags``: every ``SPDX-License-Identifier:`` expression, evaluated under ``policy``. It ends
-      with its line, at the next tag, or where ordinary words follow its last identifier.
+    - ``tags``: every ``SPDX-License-Identifier:`` expression, evaluated under ``policy``, which
+      lists identifiers or labels. The expression is the longest start of the rest of its line that
+      is whole. It is not valid if it names an unknown license or plainly goes on.
     - ``licenses``: the sorted labels of both, without phrases inside a longer phrase or a tag.
     - ``permitted``: whether the policy allows all tags, or without tags all notices; else null.
       "All rights reserved" heads many license texts, and so counts only if no license is named.
     - ``score``: the strongest evidence, from 1 for a valid tag to 0 for none.
     """
+    policy = {" ".join(map(label_of, allowed.split())) for allowed in policy}
 
     def scan(texts: pa.Array) -> list[tuple]:
         automaton = ahocorasick.Automaton()
@@ -214,11 +227,11 @@ def _scan(
                 noticed.add(notices[hit.phrase])
                 covered_to = hit.end
         elif value := _TAG_VALUE.match(raw, offsets[hit.end - 1]):
-            expression = _without_following_words(value[1].decode()).rstrip(" \t.-")
+            expression = _longest_expression(value[1].decode())
             try:
-                permitted, named = evaluate(expression, policy)
+                permitted, named = _judge_tag(expression, value[1].decode(), policy)
             except ValueError:
-                tags.append((expression, False, False))
+                tags.append((value[1].decode().rstrip(), False, False))
             else:
                 tags.append((expression, True, permitted))
                 tagged |= named
@@ -232,10 +245,32 @@ def _scan(
     return len(words), places, tags, sorted(tagged | noticed), permitted, score
 
 
-def _without_following_words(value: str) -> str:
-    """Extracted text has often lost the line break after a tag."""
-    head = _TO_LAST_IDENTIFIER.match(value)
-    return head[0] if head and not _CONTINUATION.match(value, head.end()) else value
+def _longest_expression(line: str) -> str:
+    """Extracted text has often lost the line break after a tag, so prose may follow it."""
+    end, depth, wants_operand = 0, 0, True
+    for lexeme in _LEXEME.finditer(line):
+        is_operator = lexeme[0].lower() in (*_PRECEDENCE, ",", "/")
+        depth += (lexeme[0] == "(") - (lexeme[0] == ")")
+        if depth < 0 or wants_operand == (is_operator or lexeme[0] == ")"):
+            break
+        wants_operand = is_operator or lexeme[0] == "("
+        if not wants_operand and not depth:
+            if end and not (lexeme[0] == ")" or _is_identifier(lexeme[0])):
+                break
+            end = lexeme.end()
+    return line[:end]
+
+
+def _is_identifier(word: str) -> bool:
+    return "-" in word or word.lower() in FAMILIES or bool(re.match(_IDENTIFIER, word))
+
+
+def _judge_tag(expression: str, line: str, policy: Collection[str]) -> tuple[bool, set[str]]:
+    permitted, named = evaluate(expression, policy)
+    unknown = {label for label in named if label.partition("-")[0] not in FAMILIES}
+    if unknown.difference(policy) or _CONTINUATION.match(line, len(expression)):
+        raise ValueError(f"{line!r} names an unknown license or is unfinished.")
+    return permitted, named
 
 
 def _word_offsets(blanked: bytes) -> np.ndarray:

@@ -72,7 +72,14 @@ def test_a_tag_takes_in_listed_licenses_but_not_the_words_after_them(spark):
         "MIT, Apache-2.0": (["apache-2", "mit"], True),
         "MIT, see the file // GPL": (["mit"], True),
         "MIT pragma solidity ^0.8.0;": (["mit"], True),
-        "(MIT OR GPL-2.0) Text under CC BY-SA": (["cc-by-sa"], False),
+        "(MIT OR GPL-2.0) Text under CC BY-SA": (["cc-by-sa", "gpl-2", "mit"], True),
+        "Apache-2.0 See the LICENSE file": (["apache-2"], True),
+        "MIT Copyright 2020 ACME Inc": (["mit"], True),
+        "Unlicense This is free software": (["unlicense"], True),
+        "MIT and comes without warranty": (["mit"], True),
+        "MIT AND Secret": ([], False),
+        "MIT or Other-1.0": ([], False),
+        "TODO": ([], False),
         "Apache-2.0. All rights reserved": (["all-rights-reserved", "apache-2"], True),
         "GPL-3.0 OR Unlicense": (["gpl-3", "unlicense"], True),
         "MIT plus GPL-3.0": ([], False),
@@ -83,6 +90,13 @@ def test_a_tag_takes_in_listed_licenses_but_not_the_words_after_them(spark):
     assert [(row.licenses, row.permitted) for row in rows] == list(expected.values())
 
 
+def test_a_policy_may_list_identifiers_and_licenses_of_its_own(spark):
+    pair = "GPL-2.0-only WITH Classpath-exception-2.0"
+    texts = [f"SPDX-License-Identifier: {value}" for value in ("MIT", pair, "Own-1.0", "GPL-2.0")]
+    rows = by_id(scan_licenses(documents(spark, texts), {"MIT", pair, "Own-1.0"}))
+    assert [(row.permitted, row.score) for row in rows] == [*[(True, 1)] * 3, (False, 1)]
+
+
 def test_each_of_many_tags_on_one_line_ends_at_the_next(spark):
     line = "SPDX-License-Identifier: MIT " * 20_000 + "SPDX-License-Identifier: GPL-3.0"
     (row,) = scan_licenses(documents(spark, [line])).collect()
