@@ -19,6 +19,8 @@ SKETCH = "n_shingles long, set_high long, set_low long, halves array<long>"
 LINKS = "doc_id long, linked_id long"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FEW_CANDIDATES = 256
+_PARITY_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,9 @@ class Similarity:
         before = tile["component_id"].to_numpy()
         labels = before.copy()
         is_candidate = np.triu(_agreements(tile["halves"].combine_chunks()) >= 2, 1)
+        if np.count_nonzero(is_candidate) > _FEW_CANDIDATES:
+            allowed = (100 - self.percent) * np.add.outer(sizes, sizes)
+            is_candidate &= (100 + self.percent) * _least_differences(shingles, sizes) <= allowed
         marks = np.full(len(codes), -1, dtype=np.int32)
         for row in np.flatnonzero(is_candidate.any(axis=1)):
             marks[sets[row]] = row
@@ -132,6 +137,17 @@ def _distinct_per_text(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
     return values[is_new], np.bincount(owners[is_new], minlength=len(sizes))
 
 
+def _least_differences(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every two sets, a lower bound on the number of shingles that only one of them has.
+
+    Each shingle flips one bit of its set, so it takes such a shingle to make two sets' bits differ.
+    """
+    bits = np.repeat(np.arange(len(sizes)), sizes) * _PARITY_BITS + shingles % _PARITY_BITS
+    flips = np.bincount(bits, minlength=len(sizes) * _PARITY_BITS).reshape(len(sizes), -1)
+    signs = (1 - 2 * (flips & 1)).astype(np.float32)
+    return (_PARITY_BITS - (signs @ signs.T).astype(np.int64)) // 2
+
+
 def _agreements(halves: pa.ListArray) -> np.ndarray:
     """For every two rows, the number of half keys that both have."""
     keys, columns = np.unique(halves.flatten().to_numpy(), return_inverse=True)

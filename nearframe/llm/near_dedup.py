@@ -7,9 +7,8 @@ Pairs of documents never become rows, and no bucket is capped or gathered in one
 3. Every candidate goes to its *hub*, the best connected document in any of its buckets. The hub's
    followers are cut into bounded blocks, each checked together with the hub. This connects nearly
    all of a group, however large, with work in proportion to its size.
-4. Buckets that still span several components are finished exactly. Documents with too many shingles
-   of their own to reach the limit leave them. The rest meet block by block, except that the blocks
-   of a bucket's main component need not meet each other.
+4. Documents in buckets that still span several components are finished exactly. They meet only
+   where the prefix filter of ``nearframe.llm.prefixes`` leaves them a possible partner.
 
 Words are runs without ASCII white space, with A-Z lower-cased, and texts of any length count whole.
 A text with fewer words than a shingle is one shingle. A null or wordless text, and a row without an
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from nearframe.llm.components import connected_components
 from nearframe.llm.documents import add_columns, counted, keep_documents, lookup, texts_of
 from nearframe.llm.minhash import LINKS, SKETCH, Similarity
+from nearframe.llm.prefixes import prefix_seats
 from nearframe.session import materialize, shuffle_partitions
 
 BLOCK_BYTES = 1 << 20
@@ -53,8 +53,8 @@ def find_near_copies(
     sketches = sketches.withColumn("first", representative)
 
     different = sketches.where(comparable).where("doc_id = first").drop("first")
-    labels = _components(different, texts, similarity).withColumnRenamed("doc_id", "first")
-    return sketches.join(labels, "first", "left").selectExpr(
+    labels = _components(different, texts, similarity, block_bytes)
+    return sketches.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, first) AS component_id",
@@ -67,7 +67,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return keep_documents(docs, find_near_copies(docs, similarity))
 
 
-def _components(sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(
+    sketches: DataFrame, docs: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
     """The component of every document with a link, for documents with different sets."""
     sharing, _ = _with_shared_halves(sketches, "min(doc_id) < max(doc_id)")
     candidates = materialize(_in_blocks(_with_hubs(sharing), "hub"))
@@ -83,36 +85,28 @@ def _components(sketches: DataFrame, docs: DataFrame, similarity: Similarity) ->
         labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")),
         "min(component_id) < max(component_id) AND min(block) < max(block)",
     )
-    if count:
-        unsettled, count = counted(_able_to_link(unsettled, texts, similarity))
     if not count:
         return labels
-    links = _confirm(_remaining_seats(unsettled), texts, similarity)
+    remaining = texts.join(lookup(unsettled.select("doc_id", "component_id").distinct()), "doc_id")
+    links = _confirm(prefix_seats(remaining, similarity, block_bytes), texts, similarity)
     return connected_components(materialize(links.union(labels)))
 
 
 def _with_shared_halves(sketches: DataFrame, is_shared: str) -> tuple[DataFrame, int]:
     """Keep the half keys whose holders meet a condition, and count the documents left with two.
 
-    ``pull`` says how many documents hold a document's half keys, and ``smallest`` is the size of
-    the smallest set among them.
+    ``pull`` says how many documents hold a document's half keys.
     """
-    sketches = sketches.drop("pull", "smallest")
+    sketches = sketches.drop("pull")
     own = [name for name in sketches.columns if name != "halves"]
     held = sketches.select(*own, F.explode("halves").alias("half"))
     shared = held.groupBy("half").agg(
-        F.expr(is_shared).alias("is_shared"),
-        F.count("*").alias("pull"),
-        F.min("n_shingles").alias("smallest"),
+        F.expr(is_shared).alias("is_shared"), F.count("*").alias("pull")
     )
     return counted(
         held.join(lookup(shared.where("is_shared").drop("is_shared")), "half")
         .groupBy(*own)
-        .agg(
-            F.array_sort(F.collect_set("half")).alias("halves"),
-            F.sum("pull").alias("pull"),
-            F.min("smallest").alias("smallest"),
-        )
+        .agg(F.array_sort(F.collect_set("half")).alias("halves"), F.sum("pull").alias("pull"))
         .where("size(halves) >= 2")
     )
 
@@ -126,18 +120,6 @@ def _in_buckets(sketches: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _keys_per_block(sketches: DataFrame, *columns: str) -> DataFrame:
-    """Each ``block`` once per table ``key`` that it has. Near copies share most of their keys.
-
-    The documents of a block are gathered first, so that the repeats are never shuffled.
-    """
-    keys = """flatten(transform(halves, (half, place) ->
-        transform(slice(halves, place + 2, size(halves)), other -> xxhash64(half, other))))"""
-    different = f"array_distinct(flatten(transform(collect_set(halves), halves -> {keys})))"
-    blocks = sketches.groupBy("block", *columns).agg(F.expr(f"{different} AS keys"))
-    return blocks.selectExpr("block", *columns, "explode(keys) AS key")
-
-
 def _with_hubs(sketches: DataFrame) -> DataFrame:
     """The documents that share a bucket, each with the ``hub`` of greatest pull in its buckets."""
     members = _in_buckets(sketches, "doc_id", "pull")
@@ -161,48 +143,6 @@ def _in_blocks(sketches: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out documents that miss the limit even if a partner has all their shared shingles."""
-    texts = texts_of(texts, unsettled)
-    sets = add_columns(texts, similarity.shingle_hashes, "shingles array<long>")
-    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    # With several texts under one id, it is not known whose the private shingles are.
-    once = unsettled.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    own = private.where("holders = 1").groupBy("doc_id").count().join(once, "doc_id")
-    common = F.col("n_shingles") - F.zeroifnull("count")
-    union = F.col("n_shingles") + F.greatest("smallest", common) - common
-    able = 100 * common >= similarity.percent * union
-    return unsettled.join(lookup(own), "doc_id", "left").where(able).drop("count")
-
-
-def _remaining_seats(unsettled: DataFrame) -> DataFrame:
-    """A ``tile`` for every two blocks that share a bucket and may hold different components.
-
-    A large component gets blocks of its own, and the other documents are blocked by their hub.
-    """
-    masses = unsettled.groupBy("component_id").agg(F.sum("weight").alias("mass"))
-    grouped = unsettled.join(lookup(masses.where("mass >= 1")), "component_id", "left").withColumns(
-        {"is_large": F.expr("mass IS NOT NULL"), "group": F.expr("nvl2(mass, component_id, hub)")}
-    )
-    blocked = _in_blocks(grouped, "is_large", "group").withColumn(
-        "whole", F.expr("IF(is_large, component_id, NULL)")
-    )
-    present = materialize(_keys_per_block(blocked, "whole", "mass"))
-    mains = present.where("whole IS NOT NULL").groupBy("key").agg(F.max_by("whole", "mass"))
-    outsiders = present.join(lookup(mains.toDF("key", "whole")), ["key", "whole"], "left_anti")
-    partners = present.selectExpr("key", "block AS partner", "whole AS partner_whole")
-    tiles = (
-        partners.join(lookup(outsiders), "key")
-        .where("whole = partner_whole IS NOT TRUE")
-        .selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high")
-        .distinct()
-        .selectExpr("xxhash64(low, high) AS tile", "array_distinct(array(low, high)) AS blocks")
-        .selectExpr("tile", "explode(blocks) AS block")
-    )
-    return blocked.join(lookup(tiles), "block").select("tile", "doc_id", "component_id")
-
-
 def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the documents of each ``tile`` together and return the links found there."""
     seated = seats.join(texts.hint("merge"), "doc_id")

@@ -29,7 +29,8 @@ def brute_force(texts, percent):
         words = (text or "").encode().lower().split()
         return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
 
-    sets = list(map(shingles, texts))
+    numbers = {}
+    sets = [{numbers.setdefault(run, len(numbers)) for run in shingles(text)} for text in texts]
     links = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
@@ -79,6 +80,39 @@ def test_a_huge_group_takes_bounded_tiles_and_work_in_proportion(spark, monkeypa
     assert sum(tiles) < 1.5 * 5000
 
 
+def templated(count, variants):
+    """Pages of one 200-word template, with four slots that each take one of some passages."""
+    draw = random.Random(count)
+
+    def passage(name, words):
+        return " ".join(f"{name}x{n}" for n in range(words))
+
+    def page():
+        slots = (passage(f"s{slot}v{draw.randrange(variants)}", 20) for slot in range(4))
+        return " ".join(f"{passage(slot, 50)} {text}" for slot, text in enumerate(slots))
+
+    return [page() for _ in range(count)]
+
+
+@pytest.mark.parametrize(("percent", "block_bytes"), [(85, 1 << 20), (80, 20_000)])
+def test_templated_pages_equal_brute_force(spark, percent, block_bytes):
+    texts = templated(600, 14)
+    found = find_near_copies(documents(spark, texts), Similarity(percent), block_bytes)
+    assert values(found, *found.columns) == brute_force(texts, percent)
+
+
+def test_templated_pages_travel_a_few_times_each_however_many_they_are(spark, monkeypatch):
+    shipped, confirm = [], near_dedup._confirm
+
+    def counting(seats, *rest):
+        shipped.append(seats.count())
+        return confirm(seats, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    find_near_copies(documents(spark, templated(4000, 60)), Similarity(85))
+    assert sum(shipped) < 5 * 4000
+
+
 def test_tensored_tables_need_few_hashes_and_collide_as_predicted():
     similarity = Similarity(percent=85)
     tables = similarity.collections * (similarity.collections - 1) // 2
