@@ -19,10 +19,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearframe.llm.documents import counted, keep_documents, lookup, text_or_empty, texts_of
+from nearframe.llm.documents import (
+    counted,
+    join_side,
+    keep_documents,
+    lookup,
+    text_or_empty,
+    texts_of,
+)
 from nearframe.llm.fuse import FuseFilter
 from nearframe.operators.sizing import hint_by_size
 from nearframe.session import materialize, shuffle_partitions
@@ -36,6 +43,8 @@ _DIGEST_BITS = 60
 _ENTRIES = "digest long, doc_id long"
 _FILTERS = "shard long, seed int, segment_bits int, fingerprints binary"
 _CLASS_ROW_BYTES = 128
+_FILTERS_PER_FILE = 8
+_MOST_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -54,11 +63,15 @@ class Snapshot:
     digest_bits: int
 
     def save(self, path: str) -> None:
-        """Write entries and filters to a folder that holds no snapshot yet."""
+        """Write entries and filters to a folder that holds no snapshot yet.
+
+        Both are sorted, so a small batch reads only the pages of its own shards and digests.
+        """
         folder = Location(self.docs.sparkSession, path)
         data = unique_name()
-        self.entries.write.parquet((folder / data / "entries").path)
-        self.filters.write.parquet((folder / data / "filters").path)
+        self.entries.orderBy("digest").write.parquet((folder / data / "entries").path)
+        filters = self.filters.orderBy("shard").write.option("maxRecordsPerFile", _FILTERS_PER_FILE)
+        filters.parquet((folder / data / "filters").path)
         Journal(folder).publish({"data": data, "shards": self.shards, "bits": self.digest_bits})
 
     @staticmethod
@@ -80,11 +93,18 @@ class Snapshot:
         """
         lanes = max(self.shards, _shard_count(digests, count))
         copies = f"explode(sequence(shard, {lanes - 1}L, {self.shards}L)) AS lane"
-        filters = self.filters.selectExpr(copies, "seed", "segment_bits", "fingerprints")
+        filters = self.filters.where(_pushed("shard", digests, count, f"digest % {self.shards}"))
+        filters = filters.selectExpr(copies, "seed", "segment_bits", "fingerprints")
         asked = digests.selectExpr(f"digest % {lanes} AS lane", "digest")
         met = asked.groupBy("lane").cogroup(filters.groupBy("lane"))
         return met.applyInArrow(_positives, "digest long")
 
+    def fetch(self, digests: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """The entries of ``count`` different digests, and the texts of those entries."""
+        entries = self.entries.where(_pushed("digest", digests, count))
+        buckets, size = counted(entries.join(join_side(digests, count), "digest", "left_semi"))
+        return buckets, texts_of(self.docs.where(_pushed("doc_id", buckets, size)), buckets)
+
 
 @dataclass(frozen=True)
 class CheckedBatch:
@@ -121,10 +141,9 @@ def check_batch(
     suspect_digests = digests.where("count > 1").select("digest")
     known = _digested(docs, digest_bits).limit(0)
     for snapshot in snapshots:
-        positives = lookup(snapshot.screen(digests, count))
-        buckets = materialize(snapshot.entries.join(positives, "digest", "left_semi"))
+        buckets, texts = snapshot.fetch(*counted(snapshot.screen(digests, count)))
         suspect_digests = suspect_digests.union(buckets.select("digest"))
-        known = known.union(_digested(texts_of(snapshot.docs, buckets), digest_bits))
+        known = known.union(_digested(texts, digest_bits))
 
     suspects = named.join(lookup(suspect_digests), "digest", "left_semi")
     same_bytes = ["digest", "text"]
@@ -189,6 +208,14 @@ def _digested(docs: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def _pushed(column: str, rows: DataFrame, count: int, value: str | None = None) -> Column:
+    """A filter that the numbers of ``count`` rows pass. If they are few, scans skip all others."""
+    if count > _MOST_PUSHED_VALUES:
+        return F.lit(True)
+    listed = ", ".join({f"{number}L" for (number,) in rows.selectExpr(value or column).collect()})
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def _shard_count(rows: DataFrame, keys: int) -> int:
     """A power of two, so that the shards of any two tables nest."""
     wanted = max(keys // KEYS_PER_FILTER + 1, shuffle_partitions(rows.sparkSession))

@@ -10,7 +10,7 @@ import pytest
 from nearframe.llm.exact_dedup import Snapshot, check_batch, drop_copies, find_copies
 from nearframe.llm.fuse import FuseFilter
 from tests.llm.support import AWKWARD_TEXTS, documents, rows_table, tuples, with_clutter
-from tests.support import files_under, session_with, values
+from tests.support import files_under, session_with, unreadable, values
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 7, 12, 100, 11_500, 300_000])
@@ -59,6 +59,18 @@ def test_a_saved_snapshot_screens_a_later_batch_and_stays_unchanged(spark, tmp_p
         snapshot.save(str(tmp_path))
 
 
+def test_one_new_document_reads_only_its_own_part_of_a_snapshot(spark, tmp_path):
+    old = spark.range(0, 10_000, 1, 2).selectExpr("id AS doc_id", "sha1(string(id)) AS text")
+    for name, condition in {"low": "doc_id < 5000", "high": "doc_id >= 5000"}.items():
+        old.where(condition).write.parquet(str(tmp_path / name))
+    old = spark.read.parquet(str(tmp_path / "low"), str(tmp_path / "high"))
+    check_batch(old).freeze().save(str(tmp_path / "snapshot"))
+    snapshot = Snapshot.open(str(tmp_path / "snapshot"), old)
+    new = rows_table(spark, [(-1, hashlib.sha1(b"7").hexdigest())])
+    with unreadable(tmp_path / "high", "text"):
+        assert values(check_batch(new, [snapshot]).verdicts, "keep_id") == [7]
+
+
 def test_nulls_repeats_and_other_columns(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, "a"), (3, None), (4, ""), (5, "b"), (5, "c")]
     docs = with_clutter(rows_table(spark, rows), "kept", "digest", "keep_id", "n")
