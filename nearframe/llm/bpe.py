@@ -45,15 +45,15 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return add_columns(docs, lambda lists: {"decoded": codec.value.decode(lists)}, schema, ids)
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode`` and then ``decode``, in one pass through Python."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, decoded: str = "decoded") -> DataFrame:
+    """``encode``, and ``decode`` into the column ``decoded``, in one pass through Python."""
     codec = _shared_codec(docs.sparkSession, vocabulary)
 
     def both(texts: pa.Array) -> dict:
         token_ids = codec.value.encode(texts)
-        return {"token_ids": token_ids, "decoded": codec.value.decode(token_ids)}
+        return {"token_ids": token_ids, decoded: codec.value.decode(token_ids)}
 
-    return add_columns(docs, both, "token_ids array<int>, decoded string")
+    return add_columns(docs, both, f"token_ids array<int>, {decoded} string")
 
 
 def _shared_codec(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
