@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
 result is written as Parquet and read again by the next, so no stage depends on a live executor of
-an earlier one. All stages but the last return the columns that they were given. Nulls, repeated
-rows and empty tables are treated as the operators in ``nearframe.llm`` describe.
+an earlier one. All stages but the last return the columns that they were given. An empty table
+passes through every stage.
 
     python corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe.llm.bpe import round_trip
-from nearframe.llm.documents import text_or_empty
+from nearframe.llm.documents import scratch_name, text_or_empty
 from nearframe.llm.exact_dedup import drop_copies
 from nearframe.llm.jobs import corpus_vocabulary, read_corpus_table
 from nearframe.llm.minhash import Similarity
@@ -28,35 +28,53 @@ from nearframe.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or trees trained on ``labels`` reject, null and empty texts too."""
+    """Drop what the fixed rules or trees trained on ``labels`` reject, null and empty texts too.
+
+    Texts of any length are judged whole, and repeated rows alike. Other columns pass unchanged.
+    """
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of equal texts, and one of repeated rows. Rows without an id stay."""
+    """Keep the smallest id of equal texts, and one of repeated rows. Rows without an id stay.
+
+    Null equals empty, and texts of any length are compared whole. Other columns pass unchanged.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of documents linked by 80% of their shingles. Wordless ones stay."""
+    """Keep the smallest id of documents linked by 80% of their shingles, and one of repeated rows.
+
+    Null and wordless texts and rows without an id stay. Texts of any length are compared whole.
+    Other columns pass unchanged.
+    """
     return drop_near_copies(docs, Similarity(percent=80, width=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh each source, null included, by the square root of its size. Copies share their id."""
+    """Weigh each source, null included, by the square root of its size. Copies share their id.
+
+    Rows pass unchanged whatever their text and columns, and repeated ones get equally many copies.
+    """
     return mix_sources(docs, annotate=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, none for null, and say whether they decode to it."""
-    coded = round_trip(docs, corpus_vocabulary(spark))
+    """Replace each whole text by its ``token_ids``, none for null or empty, row by row.
+
+    ``n_tokens`` counts them and ``decodes_to_text`` checks them. These three replace input columns
+    of the same names, and all others pass unchanged.
+    """
+    decoded = scratch_name(docs, "decoded")
+    coded = round_trip(docs, corpus_vocabulary(spark), decoded)
     return coded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "decodes_to_text": F.col("decoded") == text_or_empty(),
+            "decodes_to_text": F.col(decoded) == text_or_empty(),
         }
-    ).drop("text", "decoded")
+    ).drop("text", decoded)
 
 
 STAGES = [
