@@ -92,3 +92,16 @@ def test_nulls_repeats_long_texts_other_columns_and_no_rows(spark):
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         mix_sources(corpus(spark), weights)
+
+
+def test_every_documents_copies_equal_brute_force(spark):
+    docs = corpus(spark)
+    rows = values(docs, "doc_id", "source", "xxhash64(0, doc_id, text)")
+    sizes = Counter(source for _, source, _ in rows)
+    expected = []
+    for doc_id, source, hashed in rows:
+        rate = len(rows) / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        chances = (rate**k * math.exp(-rate) / math.factorial(k) for k in range(60))
+        copies = sum(total <= (hashed % 2**64 >> 11) / 2**53 for total in accumulate(chances))
+        expected += [(doc_id, copy) for copy in range(copies)]
+    assert values(mix_sources(docs), "doc_id", "copy") == expected

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, rows_table, with_clutter
+from tests.llm.support import prose, rows_table, tuples, with_clutter
 from tests.support import files_under, values
 
 CLEAN = [(n, prose(n, 80 + n), None, "small" if n < 10 else None) for n in range(100)]
@@ -51,3 +51,32 @@ def test_stages_remove_what_they_should_and_a_rerun_continues(spark, tmp_path):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [None, 3, 3, 4, 5]),
+        ("exact_dedup", [None, 1, 3, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("mixing", None),
+        ("bpe", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_long_texts_repeats_and_clashing_names(
+    spark, tmp_path, name, expected
+):
+    long = prose(7, 30_000)
+    rows = [(None, prose(1)), (1, None), (2, ""), *[(3, prose(1))] * 2, (4, long), (5, f"{long} a")]
+    write_tables(spark, tmp_path, rows)
+    clashing = ["decoded", "_decoded", "kept", "weight", "copy", "digest", "n_words"]
+    docs = with_clutter(rows_table(spark, rows), *clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).checkpoint()
+    assert set(tuples(result, *clashing)) == {("mine",) * len(clashing)}
+    if expected:
+        assert tuples(result, "doc_id") == [(doc_id,) for doc_id in expected]
+    if name == "bpe":
+        assert values(result, "every(decodes_to_text)", "count_if(n_tokens = 0)") == [(True, 2)]
+    else:
+        assert result.dtypes == docs.dtypes
+        assert set(tuples(result, "doc_id", "text")) <= set(rows)
