@@ -14,6 +14,7 @@ from nearframe import defaults
 from nearframe.documents import Document, Metadata, as_lists, in_order, text_batch
 from nearframe.functions.metadata import as_json_object
 from nearframe.retriever import Retriever
+from nearframe.sources.files import Cleanup
 from nearframe.sources.tables import SCHEMAS, local_table
 from nearframe.store import VectorStore
 from nearframe.view import StoreView
@@ -119,12 +120,12 @@ class Collection:
 
     def get_by_ids(self, ids: Sequence[str]) -> list[Document]:
         """The documents with these ids, once each and as listed; unknown ids are skipped."""
-        found = self.store.view([self.name]).get_by_ids(self._call("id_lookups", ids=ids))
+        found = self.store.get_by_ids(self._call("id_lookups", ids=ids))
         return [Document.from_row(row) for row in in_order(found, "pos")]
 
     def vectors_by_ids(self, ids: Sequence[str]) -> dict[str, list[float]]:
         """The stored vector of every known id."""
-        found = self.store.view([self.name]).vectors_by_ids(self._call("id_lookups", ids=ids))
+        found = self.store.vectors_by_ids(self._call("id_lookups", ids=ids))
         return {row.id: row.embedding for row in in_order(found, "pos")}
 
     def delete(
@@ -145,9 +146,13 @@ class Collection:
         """Delete all records and keep the settings."""
         self.store.clear([self.name])
 
-    def drop(self) -> None:
+    def purge(self) -> Cleanup:
+        """Erase deleted and replaced records from the collection's files."""
+        return self.store.purge([self.name])
+
+    def drop(self) -> Cleanup:
         """Remove the collection. It then reads as empty, and adding to it creates it anew."""
-        self.store.drop([self.name])
+        return self.store.drop([self.name])
 
     def view(self) -> StoreView:
         """The DataFrame searches over this collection's newest state."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SEQ_TYPE = "struct<load: int, no: bigint, pos: int>"
 IMPORT_LOAD = 0
+BEFORE_ALL_ROWS = -(2**62)
 
 
 def load_seq(load: int | str, no: str, pos: str = "0") -> Column:

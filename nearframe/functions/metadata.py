@@ -6,16 +6,19 @@ Columns are given by name.
 """
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMPTY_OBJECT = "{}"
 # The signature of the empty filter, which matches every record.
 MATCH_ALL = "[]"
 
+_TERM_PREFIX = "metadata_term_"
 # The pieces of a JSON text: a string, a number, or what lies between them.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*|[^"\d-]+'
 # Numbers with an exponent or very many digits are read as doubles, which print as 300.0 or 3.0E-5.
@@ -63,6 +66,29 @@ def terms(column: str) -> Column:
     return F.expr(_terms(column))
 
 
+def term_column(key: str) -> str:
+    """The name of the column that holds the term of one key. Any two keys get different names."""
+    spelled = re.sub(rb"[^a-z0-9]", lambda byte: b"_%02x" % ord(byte[0]), key.encode())
+    return _TERM_PREFIX + spelled.decode()
+
+
+def with_term_columns(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a column for each key with the term of its value in ``metadata``, or null if it has none.
+
+    A term keeps its JSON type: 3 and 3.0 both give ``3``, while the text "3" keeps its quotes.
+    """
+    if not keys:
+        return records
+    columns = {term_column(key): F.col("_terms")[key] for key in keys}
+    return records.withColumn("_terms", terms("metadata")).withColumns(columns).drop("_terms")
+
+
+def keys_with_columns(records: DataFrame) -> list[str]:
+    """The keys for which ``with_term_columns`` has added columns."""
+    names = (name for name in records.columns if name.startswith(_TERM_PREFIX))
+    return [unquote(name.removeprefix(_TERM_PREFIX).replace("_", "%")) for name in names]
+
+
 def filter_signature(column: str = "metadata_filter") -> Column:
     """A text shared by all spellings of the same filter; null if it is not a JSON object.
 

@@ -42,6 +42,27 @@ def euclidean_distance(left: str, right: str) -> Column:
     )
 
 
+def dot_product(left: str, right: str) -> Column:
+    """The inner product of two vectors, computed in double precision."""
+    products = f"zip_with({left}, {right}, (x, y) -> double(x) * double(y))"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
+
+
+def cosine_similarity(left: str, right: str) -> Column:
+    """The cosine between two vectors; 0 if one of them is zero."""
+    lengths = F.sqrt(dot_product(left, left)) * F.sqrt(dot_product(right, right))
+    return F.coalesce(F.try_divide(dot_product(left, right), lengths), F.lit(0.0))
+
+
+def metric_distance(left: str, right: str) -> Column:
+    """The distance under the row's ``metric``: for ``ip`` and ``cosine`` the negated similarity."""
+    return (
+        F.when(F.expr("metric = 'l2'"), euclidean_distance(left, right))
+        .when(F.expr("metric = 'ip'"), 0.0 - dot_product(left, right))
+        .otherwise(0.0 - cosine_similarity(left, right))
+    )
+
+
 def mean_vector(column: str, dimension: int) -> Column:
     """Aggregate: the element-wise mean in double precision, pre-aggregated before the shuffle."""
     means = ", ".join(f"sum({column}[{axis}]) / count(*)" for axis in range(dimension))

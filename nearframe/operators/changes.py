@@ -96,8 +96,8 @@ def as_marks(changes: DataFrame) -> DataFrame:
 def without_outdated(changes: DataFrame, records: DataFrame, marks: DataFrame) -> DataFrame:
     """Late ``changes`` as they must be applied to ``records`` that already reflect later ones.
 
-    An edit is dropped if its id has a later record or mark. An upsert that a later filter would
-    have deleted still replaced what was there before it, and so becomes a delete.
+    An edit is dropped unless it is later than the record and the mark of its id. An upsert that a
+    later filter would have deleted still replaced what was there before it, and becomes a delete.
     """
     version = [*BY_ID, "seq"]
     edited = broadcast_if_small(changes.where(IS_EDIT).select(*BY_ID).distinct())
@@ -111,7 +111,7 @@ def without_outdated(changes: DataFrame, records: DataFrame, marks: DataFrame) -
     swept = swept_versions(changes.where("op = 'upsert'"), marks).distinct()
     return (
         changes.join(broadcast_if_small(settled), BY_ID, "left")
-        .where(f"{IS_SWEEP} OR settled_at IS NULL OR seq >= settled_at")
+        .where(f"{IS_SWEEP} OR settled_at IS NULL OR seq > settled_at")
         .join(swept.selectExpr("*", "true AS swept"), version, "left")
         .withColumn("op", F.expr("IF(swept, 'delete', op)"))
         .select(*changes.columns)

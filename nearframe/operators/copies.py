@@ -49,10 +49,11 @@ def without_surplus_copies(
     Only vectors with more copies than half a tile are thinned here; each tile thins the others.
     """
     replicated = workload.query_blocks > _WORTHWHILE_BLOCKS and workload.record_blocks > 1
-    if workload.broadcast_side or not replicated or workload.largest_k >= workload.records:
+    read_once = workload.broadcast_side and not workload.waves
+    if read_once or not replicated or workload.largest_k >= workload.records:
         return records, workload
 
-    alike = [name for name in ("embedding", *VISIBILITY) if name in records.columns]
+    alike = [name for name in ("embedding", "code", *VISIBILITY) if name in records.columns]
     crowd, marked = [*workload.keys, "_stored"], records.withColumn("_stored", _fingerprint(*alike))
     enough = max(workload.largest_k, size_setting(records.sparkSession, "tileRecords") // 2)
     crowds, size = weigh(marked.groupBy(*crowd).count().where(f"count > {enough}"))
@@ -64,7 +65,8 @@ def without_surplus_copies(
     firsts = first_k(copies, crowd, ["seq"], workload.largest_k)
     others = marked.join(crowds, crowd, "left_anti")
     thinned = materialize(firsts.select(*records.columns).union(others.select(*records.columns)))
-    return thinned, measure(queries, thinned, workload.keys, workload.dimension)
+    in_waves = workload.waves > 0
+    return thinned, measure(queries, thinned, workload.keys, workload.dimension, in_waves=in_waves)
 
 
 def _fingerprint(*values: str) -> Column:

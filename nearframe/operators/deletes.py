@@ -33,24 +33,26 @@ def removals(
 ) -> DataFrame:
     """The ``collection_name, id`` of every removed record, with the ``request_no`` removing it.
 
-    Deletes never bring a record back, so their order only decides who gets the credit: the lowest
-    request that names or matches the record. Knowing which ``statuses`` occur spares reading
+    A request removes only records with a lower ``seq`` than its own, so repeating it spares later
+    writes. Deletes never bring a record back, so their order only decides who gets the credit: the
+    lowest request that names or matches the record. Knowing which ``statuses`` occur spares reading
     metadata when there are only ids.
     """
-    first = F.expr("min(request_no) AS request_no")
-    listed = (
-        requests.where("status = 'by_ids'")
-        .selectExpr("collection_name", "explode(ids) AS id", "request_no")
-        .groupBy(*BY_ID)
-        .agg(first)
-    )
-    named = records.select(*BY_ID).join(listed, BY_ID)
-    if "by_filter" not in statuses and "all" not in statuses:
-        return named
-    sweeping = requests.where("status IN ('by_filter', 'all')")
-    filters = with_signature(sweeping.withColumn("metadata_filter", optional_filter()))
-    matched = matches(records, filters.groupBy(*BY_FILTER).agg(first), ["id"])
-    return named.unionByName(matched.drop("signature")).groupBy(*BY_ID).agg(first)
+    first, last = F.expr("min(request_no) AS request_no"), F.expr("max(seq) AS asked_at")
+    listed = listed_ids(requests).groupBy(*BY_ID, "seq.load").agg(first, last)
+    targets = records.select(*BY_ID, "seq").join(listed, BY_ID)
+    if "by_filter" in statuses or "all" in statuses:
+        sweeping = requests.where("status IN ('by_filter', 'all')")
+        signed = with_signature(sweeping.withColumn("metadata_filter", optional_filter()))
+        filters = signed.groupBy(*BY_FILTER, "seq.load").agg(first, last)
+        targets = targets.unionByName(matches(records, filters, ["id", "seq"]).drop("signature"))
+    return targets.where("seq < asked_at").groupBy(*BY_ID).agg(first)
+
+
+def listed_ids(requests: DataFrame) -> DataFrame:
+    """One row per request that deletes by ids and ``id`` that it lists."""
+    by_ids = requests.where("status = 'by_ids'")
+    return by_ids.selectExpr("collection_name", "explode(ids) AS id", "request_no", "seq")
 
 
 def delete_report(requests: DataFrame, removed: DataFrame, records: DataFrame) -> DataFrame:

@@ -4,14 +4,24 @@ A filter's *shape* is its set of keys. However many filters there are, they come
 Cutting a record's metadata down to a shape yields the signature of the one filter of that shape
 which it matches, so records and filters can be joined on signatures. The work per record depends
 on the number of shapes, not of filters.
+
+Records may have some keys as columns of their own. What the filters ask of those is pushed into the
+scan, and if they ask for nothing else, the metadata is neither read nor parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearframe.functions.metadata import EMPTY_OBJECT, filter_signature, terms
+from nearframe.functions.literals import text_literal
+from nearframe.functions.metadata import (
+    EMPTY_OBJECT,
+    filter_signature,
+    keys_with_columns,
+    term_column,
+    terms,
+)
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.sizing import (
     broadcast_if_small,
@@ -26,6 +36,9 @@ from nearframe.session import Tally, materialize
 
 BY_FILTER = ("collection_name", "signature")
 
+_MOST_PUSHED_FILTERS = 128
+_SHAPE = r"from_json(substring_index(signature, '\n', 1), 'array<string>')"
+
 
 def with_signature(calls: DataFrame) -> DataFrame:
     """Replace ``metadata_filter`` by its ``signature``, dropping calls without a usable filter."""
@@ -50,17 +63,7 @@ def matches(
     that repeat a filter should be aggregated first. Metadata that is null or not a JSON object
     counts as empty.
     """
-    names = {"names": "collect_set(collection_name)"} if scope else {}
-    tally = Tally(filters, size=f"sum({row_bytes(filters)})", **names)
-    filters = materialize(tally.frame)
-    totals = tally.totals()
-    if scope:
-        # Metadata that no filter applies to is not even read.
-        records = records.where(in_collections(totals["names"] or []))
-    fits = fits_broadcast(filters.sparkSession, totals["size"])
-    shapes = (F.broadcast if fits else broadcast_if_small)(_shapes(filters, scope))
-    signed = _signatures(records, shapes, scope, carry)
-    return signed.join(hint_by_size(filters, totals["size"]), [*scope, "signature"])
+    return _Matching(records, filters, scope).pairs(carry)
 
 
 def restrict_by_filter(queries: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,8 +71,9 @@ def restrict_by_filter(queries: DataFrame, records: DataFrame) -> tuple[DataFram
 
     A record occurs once however many filters it matches, and not at all if it matches none.
     """
-    queries, eligible = eligibility(queries, records, ["seq"])
-    return queries, with_signature_lists(records, eligible)
+    queries = _signed(queries)
+    matching = _Matching(records, queries.select(*BY_FILTER).distinct())
+    return queries, with_signature_lists(matching.candidates, matching.pairs(["seq"]))
 
 
 def eligibility(
@@ -79,7 +83,7 @@ def eligibility(
 
     A null filter admits every record, and one that is not a JSON object none.
     """
-    queries = materialize(with_signature(queries.withColumn("metadata_filter", optional_filter())))
+    queries = _signed(queries)
     return queries, matches(records, queries.select(*BY_FILTER).distinct(), carry)
 
 
@@ -128,6 +132,76 @@ def match_counts(calls: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def most_filtered_keys(calls: DataFrame, count: int) -> list[str]:
+    """The ``count`` metadata keys that most calls filter on, the most used first."""
+    keys = calls.select(F.explode(F.map_keys(terms("metadata_filter"))).alias("key"))
+    uses = keys.groupBy("key").count().orderBy(F.desc("count"), "key")
+    return [row.key for row in uses.take(count)]
+
+
+class _Matching:
+    """Weighed filters, and as ``candidates`` the records that a scan cannot rule out for them."""
+
+    def __init__(
+        self, records: DataFrame, filters: DataFrame, scope: Sequence[str] = BY_COLLECTION
+    ):
+        self._scope, self._keys = list(scope), keys_with_columns(records)
+        home = "collection_name" if scope else "''"
+        as_columns = f"CAST(array({', '.join(map(text_literal, self._keys))}) AS array<string>)"
+        tally = Tally(
+            filters,
+            size=f"sum({row_bytes(filters)})",
+            asked=f"collect_set({home})",
+            scanned=f"collect_set(IF(arrays_overlap({_SHAPE}, {as_columns}), NULL, {home}))",
+            parsed=f"collect_set(IF(size(array_except({_SHAPE}, {as_columns})) > 0, {home}, NULL))",
+        )
+        self._filters = materialize(tally.frame)
+        self._size, asked, scanned, self._parsed = tally.totals().values()
+        self.candidates = records.where(self._within(asked))
+        if self._keys and len(scanned or []) < len(asked or []):
+            self.candidates = self.candidates.where(self._within(scanned) | self._on_columns())
+
+    def pairs(self, carry: Sequence[str]) -> DataFrame:
+        """One row per filter and matching record."""
+        fits = fits_broadcast(self._filters.sparkSession, self._size)
+        shapes = (F.broadcast if fits else broadcast_if_small)(_shapes(self._filters, self._scope))
+        termed = spread(self.candidates).select(*self._scope, *carry, self._terms().alias("terms"))
+        signed = _signatures(termed, shapes, self._scope, carry)
+        return signed.join(hint_by_size(self._filters, self._size), [*self._scope, "signature"])
+
+    def _within(self, names: Collection[str]) -> Column:
+        return in_collections(names or []) if self._scope else F.lit(bool(names))
+
+    def _terms(self) -> Column:
+        if self._parsed and not self._keys:
+            return terms("metadata")
+        entries = ", ".join(f"{text_literal(key)}, {term_column(key)}" for key in self._keys)
+        listed = f"CAST(map({entries}) AS map<string, string>)"
+        from_columns = F.expr(f"map_filter({listed}, (name, term) -> term IS NOT NULL)")
+        return F.when(self._within(self._parsed), terms("metadata")).otherwise(from_columns)
+
+    def _on_columns(self) -> Column:
+        """What the filters ask of the key columns: their values or, if those are many, any."""
+        place = f"int(nullif(array_position({_SHAPE}, {{}}), 0))".format
+        values = [rf"get(split(signature, '\n'), {place(text_literal(key))})" for key in self._keys]
+        for demands in (values, [f"left({value}, 0)" for value in values]):
+            different = self._filters.selectExpr(f"array({', '.join(demands)})").distinct()
+            if len(rows := different.take(_MOST_PUSHED_FILTERS + 1)) <= _MOST_PUSHED_FILTERS:
+                return F.expr(" OR ".join(self._having(own) for (own,) in rows if {*own} != {None}))
+        return F.lit(True)
+
+    def _having(self, values: Sequence[str | None]) -> str:
+        return " AND ".join(
+            f"{term_column(key)} {f'= {text_literal(value)}' if value else 'IS NOT NULL'}"
+            for key, value in zip(self._keys, values)
+            if value is not None
+        )
+
+
+def _signed(queries: DataFrame) -> DataFrame:
+    return materialize(with_signature(queries.withColumn("metadata_filter", optional_filter())))
+
+
 def _shapes(filters: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The different key sets, each with the ``anchor`` that it is looked up under.
 
@@ -144,7 +218,7 @@ def _shapes(filters: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _signatures(
     records: DataFrame, shapes: DataFrame, scope: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
-    """Each record's signature under every shape in its scope whose first key it has.
+    """Each record's signature under every shape in its scope whose first key its ``terms`` have.
 
     A missing further key leaves an empty line, which no filter's signature has.
     """
@@ -155,9 +229,7 @@ def _signatures(
         WHEN 1 THEN concat(heading, '\n', terms[meta_key])
         ELSE array_join({lines}, '\n', '') END"""
     return (
-        spread(records)
-        .select(*scope, *carry, terms("metadata").alias("terms"))
-        .selectExpr("*", anchors)
+        records.selectExpr("*", anchors)
         .selectExpr("*", "coalesce(concat('.', meta_key), '') AS anchor")
         .join(shapes, [*scope, "anchor"])
         .selectExpr(*scope, f"coalesce({signature}, '') AS signature", *carry)

@@ -1,27 +1,101 @@
-"""Fetching records by id for many calls at once.
+"""Fetching records by id, for many calls or hits at once.
 
 A call is a row ``lookup_id, collection_name, ids``; redelivered calls count once. Unknown and null
-ids are skipped. An id that many calls ask for is split up by adaptive execution.
+ids are skipped. The ids go to the records, so that texts and vectors which nobody asked for stay
+where they lie, and those who ask for one popular record are shared among many tasks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearframe.functions.literals import is_one_of
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.changes import BY_ID
+from nearframe.operators.scan import BY_COLLECTION
+from nearframe.operators.sizing import fits_broadcast, hint_by_size, weigh
+from nearframe.operators.skew import salted_join
+from nearframe.session import size_setting
+
+# Records, or a function that is given computed ids and reads only the records that may have them.
+Source = DataFrame | Callable[[DataFrame], DataFrame]
 
+_MOST_PUSHED_IDS = 1000
+_BYTES_PER_BROADCAST_WORD = 64
 
-def listed_records(lookups: DataFrame, records: DataFrame) -> DataFrame:
+
+def listed_records(lookups: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
     """One row per call and different record that it lists, with the first ``pos`` of its id."""
-    wanted = _listed_ids(lookups).groupBy("lookup_id", *BY_ID).agg(F.expr("min(pos) AS pos"))
-    return wanted.join(records, BY_ID)
+    asked = _listed_ids(lookups).groupBy("lookup_id", *BY_ID).agg(F.expr("min(pos) AS pos"))
+    return _with_columns(asked, "lookup_id", source, BY_ID, columns)
 
 
-def listed_vectors(lookups: DataFrame, records: DataFrame, dimension: int) -> DataFrame:
+def listed_vectors(lookups: DataFrame, source: Source, dimension: int) -> DataFrame:
     """One row per list entry that has a valid ``embedding``; ``pos`` aligns it with the list."""
-    vectors = records.where(is_valid_vector("embedding", dimension)).select(*BY_ID, "embedding")
-    return _listed_ids(lookups).distinct().join(vectors, BY_ID)
+    asked = _listed_ids(lookups).distinct()
+    found = _with_columns(asked, "lookup_id", source, BY_ID, ["embedding"])
+    valid = found.where(is_valid_vector("embedding", dimension))
+    return valid.select("lookup_id", "pos", "id", "embedding")
+
+
+def fetch_columns(
+    hits: DataFrame,
+    source: Source,
+    columns: Sequence[str],
+    *,
+    keys: Sequence[str] = BY_COLLECTION,
+    size: float | None = None,
+) -> DataFrame:
+    """Join wide record columns to hits, which are weighed with all the columns that they have.
+
+    ``size`` is a known bound on their bytes, which saves weighing them if it is low.
+    """
+    if not columns:
+        return hits
+    record = [*keys, "seq"]
+    if size is not None and fits_broadcast(hits.sparkSession, size) and not callable(source):
+        return F.broadcast(hits).join(source.select(*record, *columns), record)
+    return _with_columns(hits, "query_id", source, record, columns)
+
+
+def with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records whose ``collection_name, id`` is among ``ids``."""
+    ids, size = weigh(ids.select(*BY_ID))
+    if not fits_broadcast(ids.sparkSession, size):
+        records = _probably_listed(records, ids, BY_ID)
+    return records.where(pushed_ids(ids)).join(hint_by_size(ids, size), BY_ID, "left_semi")
+
+
+def pushed_ids(ids: DataFrame) -> Column:
+    """A filter that the computed ``ids`` pass. If they are few, it lets a scan skip other rows."""
+    few = ids.select("id").dropna().take(_MOST_PUSHED_IDS + 1)
+    listed = {row.id for row in few}
+    return F.expr(is_one_of("id", listed) if len(few) <= _MOST_PUSHED_IDS else "true")
 
 
 def _listed_ids(lookups: DataFrame) -> DataFrame:
     return lookups.selectExpr("lookup_id", "collection_name", "posexplode(ids) AS (pos, id)")
+
+
+def _with_columns(
+    asked: DataFrame, asker: str, source: Source, keys: list[str], columns: Sequence[str]
+) -> DataFrame:
+    asked, size = weigh(asked)
+    records = (source(asked) if callable(source) else source).select(*keys, *columns)
+    if fits_broadcast(asked.sparkSession, size):
+        return F.broadcast(asked).join(records, keys)
+    return salted_join(asked, _probably_listed(records, asked, keys), keys, asker)
+
+
+def _probably_listed(records: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep most records that are not ``listed`` out of a shuffle, by a bounded Bloom filter."""
+    words = size_setting(records.sparkSession, "broadcastBytes") // _BYTES_PER_BROADCAST_WORD
+    if not words:
+        return records
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_bits = (word == F.col("_word")) & F.expr(f"({bits}) & ~_bits = 0")
+    return records.join(F.broadcast(bitmap), has_bits, "left_semi")

@@ -4,6 +4,7 @@ Every query is compared with all records of its group, tile by tile. Where a gro
 tiles, equal queries are searched once and surplus copies of a record are left out first.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from nearframe import defaults
 from nearframe.functions.vectors import distance_at_score, is_valid_vector, relevance_score
 from nearframe.operators.copies import once_per_vector, without_surplus_copies
+from nearframe.operators.lookups import fetch_columns
 from nearframe.operators.options import with_metric
 from nearframe.operators.scan import (
     BY_COLLECTION,
@@ -20,12 +22,13 @@ from nearframe.operators.scan import (
     repeated_columns,
     scan_tiles,
 )
-from nearframe.operators.sizing import broadcast_if_small, fits_broadcast, spread
+from nearframe.operators.sizing import broadcast_if_small, spread
 from nearframe.operators.tiles import Workload, measure
+from nearframe.session import materialize
 
 DOCUMENT = ("page_content", "metadata")
 
-_BYTES_PER_HIT = 192
+_PILOT_STRIDE = 8
 _UNLIMITED = 2**62
 
 
@@ -65,7 +68,9 @@ def nearest(
         # The tile that finds a hit has its vector at hand, and its hits are final.
         carry, fetch = [*carry, "embedding"], [name for name in fetch if name != "embedding"]
     hits = _exact_hits(queries, records, workload, carry, with_cosine)
-    return fetch_columns(hits, records, fetch, keys=keys, at_most=workload.hits)
+    vectors_left_behind = workload.hits * (1 if "embedding" in carry else 2)
+    size = workload.hit_bytes - 4 * dimension * vectors_left_behind
+    return fetch_columns(hits, records, fetch, keys=keys, size=size)
 
 
 def nearest_overall(
@@ -94,25 +99,6 @@ def above_score(
     return scored.where(F.col("score") >= threshold)
 
 
-def fetch_columns(
-    hits: DataFrame,
-    records: DataFrame,
-    columns: Sequence[str] = DOCUMENT,
-    *,
-    keys: Sequence[str] = BY_COLLECTION,
-    at_most: float | None = None,
-) -> DataFrame:
-    """Join wide record columns to hits. When the hits are few, the records are not shuffled.
-
-    ``at_most`` is a known bound on the number of hits, which saves weighing them if it is low.
-    """
-    if not columns:
-        return hits
-    surely_few = at_most is not None and fits_broadcast(hits.sparkSession, at_most * _BYTES_PER_HIT)
-    hits = F.broadcast(hits) if surely_few else broadcast_if_small(hits)
-    return hits.join(records.selectExpr(*keys, "seq", *columns), [*keys, "seq"])
-
-
 def _searched_columns(
     queries: DataFrame, records: DataFrame, keys: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
@@ -133,16 +119,43 @@ def _exact_hits(
     records = _searched_columns(queries, records, keys, carry)
 
     def scan(asking: DataFrame, load: Workload | None = None) -> DataFrame:
-        load = load or measure(asking, records, keys, dimension)
-        vectors, load = without_surplus_copies(asking, records.where(valid), load)
-        if load.broadcast_side:
-            asking, vectors = spread(asking), spread(vectors)
-        columns = repeated_columns(asking), ["seq", *carry]
-        hits = scan_tiles(asking, vectors, load, *columns, with_cosine=with_cosine)
-        if load.splits_records and "radius" not in asking.columns:
-            return merge_tiles(hits, keys, load.record_blocks, load.largest_k)
-        return hits
+        load = load or measure(asking, records, keys, dimension, in_waves=True)
+        return _scan(asking, records.where(valid), load, carry, with_cosine)
 
     if workload.extra_tiles:
         return once_per_vector(queries.where(valid), keys, scan)
     return scan(queries.where(valid), workload)
+
+
+def _scan(
+    queries: DataFrame,
+    vectors: DataFrame,
+    load: Workload,
+    carry: Sequence[str] = (),
+    with_cosine: bool = False,
+) -> DataFrame:
+    is_ranked = "radius" not in queries.columns
+    vectors, load = without_surplus_copies(queries, vectors, load)
+    if load.waves and is_ranked:
+        queries = _with_radius(queries, vectors, load)
+    elif load.broadcast_side and not load.waves:
+        queries, vectors = spread(queries), spread(vectors)
+    columns = repeated_columns(queries), ["seq", *carry]
+    hits = scan_tiles(queries, vectors, load, *columns, with_cosine=with_cosine)
+    if load.splits_records and is_ranked:
+        return merge_tiles(hits, load.keys, load.record_blocks, load.largest_k)
+    return hits
+
+
+def _with_radius(queries: DataFrame, vectors: DataFrame, load: Workload) -> DataFrame:
+    """Bound each query's last hit by its last hit among a hashed share of the vectors.
+
+    Without a bound, every tile would report ``k`` hits for every query. With it, all tiles together
+    report about ``_PILOT_STRIDE * k``, and the true hits are always among them.
+    """
+    keys, draw = list(load.keys), f"xxhash64(seq, {load.records}L)"
+    sample = materialize(vectors.where(f"pmod({draw}, {_PILOT_STRIDE}) = 0"))
+    pilot = _scan(queries, sample, measure(queries, sample, keys, load.dimension, in_waves=True))
+    bounds = pilot.where("rank = k").selectExpr(*keys, "query_id", "distance AS radius")
+    bounded = queries.join(broadcast_if_small(bounds), [*keys, "query_id"], "left")
+    return bounded.fillna({"radius": math.inf})

@@ -5,6 +5,9 @@ A query visits cells from the nearest outward until its breadth (``ef_search``)
 default breadth buys a few more average cells than the ``reach`` that training measured, so it gives
 a like recall on well and on badly clustered vectors. A sparse cell costs little, so selective
 filters and deletes widen the search by themselves; a crowded one costs no more than an average one.
+
+Cells are scanned by their compact codes, and each query's ``ef_search`` best are then ranked again
+by their vectors. A batch so dense that it would fetch much of the vectors anyway scans those.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,10 +21,16 @@ from pyspark.sql.types import StructType
 from nearframe import defaults
 from nearframe.functions.arrays import batches_by_cost, runs, to_lists, to_matrix, true_cells
 from nearframe.functions.distances import rough_factors
+from nearframe.functions.vectors import cosine_similarity, metric_distance
 from nearframe.operators.copies import without_surplus_copies
+from nearframe.operators.lookups import Source, fetch_columns
 from nearframe.operators.scan import BY_COLLECTION, merge_tiles, repeated_columns, scan_tiles
+from nearframe.operators.skew import rank_within
 from nearframe.operators.tiles import map_tiles, measure
 
+# The candidates that codes pick for a query. Twice its hits leave room for their rounding.
+SHORTLIST = "greatest(ef_search, 2L * k)"
+
 # Real queries lie farther from the records than the trial neighbors of training do.
 _SPARE_CELLS = 3
 _ROUTES_AT_ONCE = 1 << 19
@@ -83,6 +92,30 @@ def scan_probes(
     return merge_tiles(hits, BY_COLLECTION, workload.record_blocks, workload.largest_k)
 
 
+def scan_codes(
+    probes: DataFrame,
+    codes: DataFrame,
+    vectors: Source,
+    dimension: int,
+    *,
+    with_cosine: bool = False,
+) -> DataFrame:
+    """``scan_probes`` on members that have a ``code``; only the best get their ``vectors`` read."""
+    widened = probes.withColumns({"k": F.expr(SHORTLIST), "_wanted": F.col("k")})
+    shortlists = scan_probes(widened, codes, dimension, ["seq", "id", "cell", "pack"])
+    query, pair = [*BY_COLLECTION, "query_id"], ("_asked", "embedding")
+    measures = {"k": F.col("_wanted"), "distance": metric_distance(*pair)}
+    if with_cosine:
+        measures["cosine"] = cosine_similarity(*pair)
+    measured = (
+        fetch_columns(shortlists, vectors, ["embedding"])
+        .join(probes.selectExpr(*query, "embedding AS _asked").hint("merge"), query)
+        .withColumns(measures)
+        .drop(*pair, "_wanted", "cell", "pack")
+    )
+    return rank_within(measured, query, ["distance", "seq"])
+
+
 def _nearest_cells(queries: pa.RecordBatch, centroids: np.ndarray, fill: np.ndarray) -> np.ndarray:
     """Which query visits which cell."""
     vectors = to_matrix(queries["embedding"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from nearframe.functions.arrays import batches_by_cost, earlier_copies, row_kinds, runs, to_matrix
+from nearframe.functions.codes import decode
 from nearframe.functions.distances import Block, Comparison, Mask
 from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
@@ -43,7 +44,7 @@ def scan_tiles(
     """Find each query's best records in every tile that it takes part in.
 
     Queries need ``query_id, embedding, k`` and their group's ``metric``; records need ``seq`` and
-    ``embedding``. All vectors must be valid. Four optional query columns narrow the search:
+    ``embedding`` or its ``code``. All vectors must be valid. Four query columns narrow the search:
 
     ``radius``     only records at most this far away
     ``cells``      only records whose ``cell`` is listed
@@ -94,7 +95,8 @@ def _search_tile(
     order, vectors, hidden = _findable(queries, records, k)
     comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
     if "cells" in options or "signature" in options:
-        portions = _chosen_records(queries, records.drop_columns("embedding").take(order), k)
+        labels = [name for name in ("cell", "signatures") if name in records.schema.names]
+        portions = _chosen_records(queries, records.select(labels).take(order), k)
     else:
         portions = _all_records(k, len(order))
 
@@ -119,7 +121,8 @@ def _findable(
     Records are copies only if the same queries may see them.
     """
     order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
-    vectors = to_matrix(records["embedding"])[order]
+    is_coded = "code" in records.schema.names
+    vectors = (decode(records["code"]) if is_coded else to_matrix(records["embedding"]))[order]
     timed = "as_of" in queries.schema.names
     spans = [np.asarray(records[name])[order] for name in LIFETIME if timed]
     audience = np.zeros(len(order))

@@ -1,11 +1,13 @@
 """Decisions that depend on size: what may be broadcast, collected, or spread over more tasks."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nearframe.functions.literals import is_one_of
 from nearframe.session import Tally, materialize, size_setting
 
 MAX_COLLECTIONS = 100_000
@@ -88,6 +90,14 @@ def collection_names(rows: DataFrame) -> list[str]:
 
 def in_collections(names: Iterable[str]) -> Column:
     """Whether a row belongs to one of the named collections, as a filter that scans can use."""
-    # Hexadecimal literals need no escaping, and one expression is far quicker to build than many.
-    literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in sorted(names))
-    return F.expr(f"collection_name IN ({literals})" if literals else "false")
+    return F.expr(is_one_of("collection_name", names))
+
+
+def per_collection(numbers: Mapping[str, int], otherwise: int) -> str:
+    """SQL for the number that is given for a row's collection."""
+    names = defaultdict(list)
+    for name, number in numbers.items():
+        names[number].append(name)
+    names.pop(otherwise, None)
+    cases = "".join(f"WHEN {is_one_of('collection_name', names[n])} THEN {n} " for n in names)
+    return f"CASE {cases}ELSE {otherwise} END" if cases else str(otherwise)

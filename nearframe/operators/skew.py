@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearframe.operators.sizing import fits_broadcast, weigh
-from nearframe.session import Tally, materialize, shuffle_partitions
+from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 _SLICES_PER_PARTITION = 4
 
@@ -23,17 +23,36 @@ def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFram
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` of one row per key.
-
-    The table is weighed, and broadcast if it is small. Otherwise the rows of a key are dealt out by
-    their column ``by``, and the table's row is copied to just those shares that have any.
-    """
+    """``salted_join`` to a computed table, which is weighed first and broadcast if it is small."""
     table, size = weigh(table)
     if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), shuffle_partitions(rows.sparkSession)))
-    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, keys, by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
+) -> DataFrame:
+    """Shuffle ``rows``, whose keys may be hot, to a ``table`` of one row per key.
+
+    The rows of a hot key are dealt out by their column ``by``, and the table's row is copied to
+    each share. Only as many keys as there are partitions can fill one, so their list is bounded.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    partitions, per_share = shuffle_partitions(spark), size_setting(spark, "tileRecords")
+    hot = rows.groupBy(*keys).count().where(f"count > {per_share}")
+    shares = f"least(count DIV {per_share} + 1, {partitions}) AS _shares"
+    hot, size = weigh(hot.orderBy(F.desc("count")).limit(partitions).selectExpr(*keys, shares))
+    if not size:
+        return rows.join(table.hint("merge"), keys, how)
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), keys, "left").fillna({"_shares": 1})
+        return marked.withColumn("_salt", F.expr(salt)).drop("_shares")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({by}), _shares)")
+    copies = with_salt(table, "explode(sequence(0L, _shares - 1))")
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

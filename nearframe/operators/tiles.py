@@ -6,19 +6,24 @@ returns only what it keeps. The way they meet is chosen from counted rows and by
 * one whole side is small enough to broadcast and the other fills many tiles: the large side is
   read where it lies;
 * every group fits one tile: both sides are shuffled once, by group;
-* otherwise: large groups are hashed into blocks on both sides, and a tile is a pair of blocks. Each
-  block is sent once per block of the other side, so blocks are made as large as a task's memory
-  allows, as long as there remain enough tiles for all cores.
+* large groups are hashed into blocks on both sides, and a tile is a pair of blocks. Each block is
+  sent once per block of the other side, so blocks are made as large as a task's memory allows, as
+  long as there remain enough tiles for all cores;
+* that would send each row more than a few times: the queries are broadcast in *waves* of bounded
+  size, one after the other, and the records are read where they lie.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +39,12 @@ _LOPSIDED = 4
 # Broadcast queries get hits from every task, so their hits must be few beside a task's records.
 _HITS_PER_TILE_RECORD = 32
 _TILES_PER_CORE = 2
+# Up to here, copies of the vectors weigh less than the partial hits that waves would shuffle.
+_MOST_COPIES = 6
+# Waves are dealt by a hash, so they are planned with some room to spare.
+_WAVE_FILL = 0.8
 _IS_OVERSIZED = "query_blocks > 1 OR record_blocks > 1"
+_POSSIBLE_HITS = "least(hits, double(queries) * records)"
 
 
 @dataclass(frozen=True)
@@ -46,12 +56,14 @@ class Workload:
             ``record_blocks``.
         most_rows: The most rows of one side that a tile can hold.
         broadcast_side: ``query`` or ``record`` if that side is broadcast.
+        waves: The number of waves in which the queries are broadcast, if they come in waves.
         queries, records: The rows of each side.
         idle_records: The records in groups without queries.
         query_blocks, record_blocks: The most blocks that any one group needs on each side.
         extra_tiles: The tiles beyond one per group.
         largest_k: The most hits that one query wants.
         hits: The most hits that all queries together can have.
+        hit_bytes: Their size if each repeats its whole query and its whole record.
     """
 
     keys: tuple[str, ...]
@@ -59,6 +71,7 @@ class Workload:
     oversized: DataFrame
     most_rows: int
     broadcast_side: str | None
+    waves: int
     queries: int
     records: int
     idle_records: int
@@ -67,6 +80,7 @@ class Workload:
     extra_tiles: int
     largest_k: int
     hits: float
+    hit_bytes: float
 
     @property
     def splits_records(self) -> bool:
@@ -87,6 +101,7 @@ def measure(
     *,
     whole_records: bool = False,
     sorted_records: bool = False,
+    in_waves: bool = False,
 ) -> Workload:
     """Count and weigh both sides per group, reading no vectors and collecting only totals.
 
@@ -94,6 +109,7 @@ def measure(
         whole_records: Never split a group's records. This is for centroids, of which a group has
             only the square root of its size.
         sorted_records: The records are stored group by group, so a broadcast query meets few tasks.
+        in_waves: Allow waves. The caller then has to keep the partial hits of each query few.
     """
     spark = queries.sparkSession
     tile_queries = size_setting(spark, "tileQueries")
@@ -119,6 +135,8 @@ def measure(
             F.expr("sum(IF(is_query, 0, bytes)) AS record_bytes"),
             F.expr("max(k) AS largest_k"),
             F.expr("sum(double(k)) AS hits"),
+            F.expr("sum(double(k) * bytes) AS repeated_bytes"),
+            F.expr("max(IF(is_query, 0, bytes)) AS widest_record"),
         )
         .selectExpr(
             "*",
@@ -135,7 +153,10 @@ def measure(
         record_blocks="max(record_blocks)",
         extra_tiles="sum(greatest(bigint(query_blocks) * record_blocks - 1, 0))",
         largest_k="max(largest_k)",
-        hits="sum(least(hits, double(queries) * records))",
+        hits=f"sum({_POSSIBLE_HITS})",
+        hit_bytes=f"""sum(least(repeated_bytes, double(query_bytes) * records)
+            + {_POSSIBLE_HITS} * widest_record)""",
+        copies="sum(double(queries) * record_blocks + double(records) * query_blocks)",
         largest_group="max(records)",
         query_bytes="sum(query_bytes)",
         record_bytes="sum(record_bytes)",
@@ -144,7 +165,8 @@ def measure(
     oversized = materialize(tally.frame.where(_IS_OVERSIZED))
     totals = tally.totals()
     oversized = hint_by_size(oversized, totals.pop("oversized_bytes"))
-    queries_fit = fits_broadcast(spark, totals.pop("query_bytes")) and not whole_records
+    all_queries, copies = totals.pop("query_bytes"), totals.pop("copies")
+    queries_fit = fits_broadcast(spark, all_queries) and not whole_records
     one_tile_each = totals.pop("largest_group") <= most_rows
     records_fit = fits_broadcast(spark, totals.pop("record_bytes")) and one_tile_each
 
@@ -156,7 +178,13 @@ def measure(
         side = "record"
     elif queries_fit and totals["records"] > many:
         side = "query" if sorted_records or (totals["extra_tiles"] and few_hits) else None
-    return Workload(tuple(keys), dimension, oversized, most_rows, side, **totals)
+
+    waves, per_wave = 0, _WAVE_FILL * size_setting(spark, "broadcastBytes")
+    is_wasteful = copies > _MOST_COPIES * (totals["queries"] + totals["records"])
+    fills_a_tile = per_wave * totals["queries"] >= all_queries * tile_queries
+    if in_waves and not side and is_wasteful and fills_a_tile:
+        side, waves = "query", math.ceil(all_queries / per_wave)
+    return Workload(tuple(keys), dimension, oversized, most_rows, side, waves, **totals)
 
 
 def map_tiles(
@@ -179,10 +207,15 @@ def map_tiles(
         asked = broadcast_if_small(queries.select(*keys).distinct())
         records = records.join(asked, keys, "left_semi")
 
-    if workload.broadcast_side == "record":
-        return _streamed(queries, records, workload, function, schema)
+    def over_records(asking: Broadcast) -> DataFrame:
+        return _streamed(records, asking, workload, lambda r, q: function(q, r), schema)
+
+    if workload.waves:
+        return _in_waves(queries, workload, over_records)
     if workload.broadcast_side == "query":
-        return _streamed(records, queries, workload, lambda r, q: function(q, r), schema)
+        return over_records(_held(queries, keys))
+    if workload.broadcast_side == "record":
+        return _streamed(queries, _held(records, keys), workload, function, schema)
 
     queries = queries.selectExpr(*keys, "struct(*) AS query")
     records = records.selectExpr(*keys, "struct(*) AS record")
@@ -230,17 +263,34 @@ def _grouped(
     return both.sortWithinPartitions(*tile).mapInArrow(each_tile, schema)
 
 
+def _in_waves(
+    queries: DataFrame, workload: Workload, search: Callable[[Broadcast], DataFrame]
+) -> DataFrame:
+    """Each wave's result is saved before the next starts, so only one is ever held in memory."""
+    wave, results = F.pmod(F.xxhash64("query_id"), workload.waves), []
+    dealt = materialize(queries.withColumn("_wave", wave))
+    for number in range(workload.waves):
+        held = _held(dealt.where(f"_wave = {number}").drop("_wave"), workload.keys)
+        results.append(materialize(search(held)))
+        held.destroy()
+    return reduce(DataFrame.union, results)
+
+
+def _held(small: DataFrame, keys: Sequence[str]) -> Broadcast:
+    """Broadcast rows that ``measure`` has weighed, group by group."""
+    table = small.toArrow().sort_by([(key, "ascending") for key in keys]).combine_chunks()
+    return small.sparkSession.sparkContext.broadcast(table)
+
+
 def _streamed(
     large: DataFrame,
-    small: DataFrame,
+    held: Broadcast,
     workload: Workload,
     function: TileFunction,
     schema: StructType,
 ) -> DataFrame:
-    """Pass ``large`` tile by tile along a broadcast of ``small``, which ``measure`` has weighed."""
+    """Pass ``large`` tile by tile along the ``held`` rows of the other side."""
     keys, most_rows = list(workload.keys), workload.most_rows
-    table = small.toArrow().sort_by([(key, "ascending") for key in keys]).combine_chunks()
-    held = large.sparkSession.sparkContext.broadcast(table)
 
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partners = dict(_pieces(held.value.to_batches(), keys))

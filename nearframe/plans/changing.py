@@ -7,7 +7,7 @@ from nearframe.functions.loads import feed_number
 from nearframe.functions.vectors import relevance_score
 from nearframe.operators import changes
 from nearframe.operators.changes import BY_ID
-from nearframe.operators.inspection import compaction_report
+from nearframe.operators.inspection import compaction_report, count_per_collection
 from nearframe.operators.nearest import nearest
 from nearframe.operators.options import with_defaults
 from nearframe.plans.workspace import Workspace
@@ -22,6 +22,26 @@ def upsert_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return with_change_numbers(store.records())
 
 
+def upsert_in_small_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 6
+) -> DataFrame:
+    """Save the feed's upserts in consecutive loads to bucketed collections, and list all records.
+
+    A load writes its own rows, and a bucket is rewritten only once much of it has changed. Each
+    collection's live records and rows on disk are written alongside.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    store, feed = work.copied_store(), work.table("record_changes")
+    first, last = feed.selectExpr("min(change_no)", "max(change_no)").first()
+    step = 1 if first is None else (last - first) // loads + 1
+    for start in () if first is None else range(first, last + 1, step):
+        share = feed.where(f"change_no BETWEEN {start} AND {start + step - 1}")
+        store.upsert_vectors(share, load=f"changes-from-{start}")
+    counted = {"records": store.records(), "rows_on_disk": store.files.saved_versions()}
+    work.publish("rows_on_disk", count_per_collection(counted))
+    return with_change_numbers(store.records())
+
+
 def replay_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the saved collections up to date with the whole feed, and list all records."""
     work = Workspace(spark, data_dir, out_dir)

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearframe.functions.loads import feed_number
-from nearframe.operators.changes import BY_ID
+from nearframe.functions.loads import IMPORT_LOAD, feed_number
+from nearframe.operators.changes import BY_ID, screen_changes
 from nearframe.operators.filters import match_counts
 from nearframe.operators.inspection import count_per_collection
-from nearframe.operators.lookups import listed_records
 from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.sizing import collection_names
+from nearframe.operators.skew import salted_lookup
 from nearframe.plans.workspace import Workspace
+from nearframe.sources.tables import DIMENSION, local_table
+from nearframe.store import VectorStore
+
+# Texts are told apart by their digests, so that a report keeps no copy of what it erased.
+_TEXT_DIGEST = "unhex(sha2(page_content, 256)) AS text_digest"
 
 
 def apply_delete_requests(
@@ -78,7 +83,7 @@ def drop_collections(spark: SparkSession, data_dir: str, out_dir: str | None = N
     work = Workspace(spark, data_dir, out_dir)
     store = work.copied_store()
     drops = work.table("record_changes").where("op = 'drop'")
-    store.drop(collection_names(drops))
+    work.note_leftovers(store.drop(collection_names(drops)))
     counts = count_per_collection(
         {
             "registered": work.table("vector_collections"),
@@ -108,5 +113,52 @@ def add_delete_then_lookup(
     store = work.saved_store(work.model)
     store.reopen().add_documents(work.table("incoming_documents"), load="documents")
     store.reopen().delete(work.table("delete_requests"), load="deletes")
-    found = listed_records(work.table("id_lookups"), store.reopen().records())
+    found = store.reopen().get_by_ids(work.table("id_lookups"), ["seq", *DOCUMENT])
     return found.select("lookup_id", "id", feed_number().alias("doc_no"), *DOCUMENT)
+
+
+def purge_deleted_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Erase replaced and deleted records from all files of an indexed store, and account for each.
+
+    ``request_no`` is the first request that removed a version's id, null if the id lives on.
+    ``text_copies`` counts the versions with the same text that any file still holds afterwards.
+    Each collection's bytes before and after are written alongside. What only the old files can
+    tell is written before they go, so a restart in the same folder finishes with the same report.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    store = work.copied_store()
+    purged = work.published("purged") or work.publish("purged", _change_and_delete(work, store))
+    before = work.published("bytes_before") or work.publish("bytes_before", _bytes(store, "before"))
+    work.note_leftovers(store.purge())
+    work.publish("bytes_on_disk", before.join(_bytes(store, "after"), "collection_name"))
+
+    left = store.files.saved_versions().selectExpr(*BY_ID, "seq", _TEXT_DIGEST).distinct()
+    copies = left.groupBy("text_digest").count()
+    return salted_lookup(purged, copies, ["text_digest"], "seq", "left").selectExpr(
+        f"IF(seq.load = {IMPORT_LOAD}, 'stored', 'upserted') AS origin",
+        "seq.no AS seq_no",
+        *BY_ID,
+        "request_no",
+        "zeroifnull(count) AS text_copies",
+    )
+
+
+def _change_and_delete(work: Workspace, store: VectorStore) -> DataFrame:
+    """Index the store, save all upserts and deletes, and list the versions that they leave dead."""
+    store.index()
+    upserts = screen_changes(work.table("record_changes").where("op = 'upsert'"), DIMENSION)
+    work.set_aside("upserts", upserts.rejected.select("change_no", "reason"))
+    store.apply_changes(upserts.accepted, load="upserts")
+    requests = work.table("delete_requests")
+    removals = work.published("removals") or work.publish("removals", store.would_delete(requests))
+    store.delete(requests, load="deletes")
+    dead = store.dead_versions().selectExpr(*BY_ID, "seq", _TEXT_DIGEST).distinct()
+    return salted_lookup(dead, removals, BY_ID, "seq", "left")
+
+
+def _bytes(store: VectorStore, when: str) -> DataFrame:
+    sizes = store.bytes_on_disk().items()
+    rows = [{"collection_name": name, f"bytes_{when}": size} for name, size in sizes]
+    return local_table(store.spark, rows, f"collection_name string, bytes_{when} bigint")

@@ -8,6 +8,7 @@ from nearframe.plans.shared_sql import (
     TAGGED_RECORDS,
     is_object,
     once,
+    valid,
     with_terms,
 )
 
@@ -97,3 +98,44 @@ LOOKUPS_AFTER_ADDING_AND_DELETING = f"""
     SELECT DISTINCT lookup_id, id, doc_no, page_content, metadata
     FROM listed JOIN merged USING (collection_name, id)
     ANTI JOIN targets USING (collection_name, id)"""
+
+_UPSERTS = f"""
+    upserts AS (
+        SELECT 'upserted' AS origin, change_no AS seq_no, collection_name, id, page_content,
+            coalesce(metadata, '{{}}') AS metadata
+        FROM {once("record_changes", "change_no")}
+        WHERE op = 'upsert' AND id IS NOT NULL AND page_content IS NOT NULL AND {valid()})"""
+
+PURGED_VERSIONS = f"""
+    WITH {RECORDS}, {_UPSERTS},
+    versions AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY collection_name, id ORDER BY origin DESC, seq_no DESC) = 1 AS is_current
+        FROM (
+            FROM upserts UNION ALL
+            SELECT 'stored', seq, collection_name, id, page_content, metadata FROM records)),
+    {with_terms("tagged", "FROM versions WHERE is_current", "metadata")}, {_TARGETS},
+    removed AS (
+        SELECT collection_name, id, min(request_no) AS request_no FROM targets GROUP BY ALL)
+    SELECT origin, seq_no, collection_name, id, request_no,
+        count(*) FILTER (is_current AND request_no IS NULL) OVER (PARTITION BY page_content)
+            AS text_copies
+    FROM versions LEFT JOIN removed USING (collection_name, id)
+    QUALIFY NOT is_current OR request_no IS NOT NULL"""
+
+RECORDS_AFTER_THREE_LOADS = f"""
+    WITH {RECORDS}, {ACCEPTED_DOCUMENTS}, {_UPSERTS},
+    added AS (
+        SELECT 'added' AS origin, doc_no AS seq_no, collection_name, given_id AS id, page_content,
+            metadata
+        FROM ({last_per_id()})),
+    reloaded AS (
+        FROM added UNION ALL
+        SELECT 'stored', seq, collection_name, id, page_content, metadata
+        FROM records ANTI JOIN (FROM vector_collections WHERE drop_old) USING (collection_name)
+        ANTI JOIN added USING (collection_name, id)),
+    {with_terms("tagged", "FROM reloaded", "metadata")}, {_TARGETS}
+    FROM reloaded
+    ANTI JOIN targets USING (origin, seq_no) ANTI JOIN upserts USING (collection_name, id)
+    UNION ALL
+    FROM upserts QUALIFY seq_no = max(seq_no) OVER (PARTITION BY collection_name, id)"""

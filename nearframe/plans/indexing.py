@@ -14,13 +14,16 @@ from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators import diversity, tuning
 from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.changes import BY_ID
+from nearframe.operators.ingest import given_id
 from nearframe.operators.migration import screen_records
 from nearframe.operators.options import screen_vector_queries, with_defaults
 from nearframe.operators.related import as_own_queries, without_self
 from nearframe.operators.sizing import broadcast_if_small, collection_names
 from nearframe.plans.retrieving import answer_logged_calls
 from nearframe.plans.workspace import Workspace
+from nearframe.retriever import Retriever
 from nearframe.sources.index import CellIndex
+from nearframe.sources.outputs import OutputTable
 from nearframe.sources.tables import DIMENSION
 
 GRAPH_NEIGHBORS = 10
@@ -77,6 +80,38 @@ def ann_retrieve_documents(
     return answer_logged_calls(work, view)
 
 
+def indexed_retriever_with_adds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Open an indexed retriever, and week by week add documents and then answer text queries.
+
+    Weeks run from Monday to Sunday in UTC. The index takes in each week's documents from their own
+    files, so the queries see them at once. ``id`` is null where it was generated, ``doc_no`` is
+    null for an older record, and ``metric_value`` is the distance or the similarity.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    retriever = Retriever(
+        model=work.model,
+        path=work.copied_store().files.location.path,
+        collections=work.table("vector_collections").drop("drop_old"),
+        approximate=True,
+    )
+    documents = work.table("incoming_documents").selectExpr("*", _week_of("sent_at"))
+    calls = work.calls("text_queries", "query_text", "k", "ef_search", _week_of("asked_at"))
+    weeks = documents.select("week").union(calls.select("week")).distinct().collect()
+
+    answers = OutputTable(work.out / "answers")
+    for batch, (week,) in enumerate(sorted(weeks) or [(0,)]):
+        if not answers.has(batch):
+            in_week = F.col("week") == week
+            retriever.store.add_documents(documents.where(in_week), load=f"week-{week}")
+            hits = retriever.search_with_scores(calls.where(in_week), ["id_generated"])
+            value = F.expr("IF(metric = 'l2', distance, score) AS metric_value")
+            origin = given_id().alias("id"), feed_number().alias("doc_no")
+            answers.write(hits.select("query_id", "rank", "metric", *origin, value), batch)
+    return answers.read_all().drop("batch")
+
+
 def ann_search_filtered(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -197,6 +232,12 @@ def tune_search_breadth(
     return work.publish("search_settings", chosen)
 
 
+def _week_of(moment: str) -> str:
+    """SQL for the first microsecond of a moment's UTC week. The epoch was a Thursday."""
+    micros, day = f"unix_micros({moment})", 86_400_000_000
+    return f"{micros} - pmod({micros} + {3 * day}, {7 * day}) AS week"
+
+
 def _index_after_changes(work: Workspace) -> CellIndex:
     stored = work.index()
     changed = stored.branch(f"{stored.version}-after-{work.fingerprint('record_changes')}")

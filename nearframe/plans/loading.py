@@ -89,6 +89,7 @@ def reload_with_drop_old(
     added = store.add_documents(
         documents, drop_old=flagged, settings=settings_by_name(settings), load="documents"
     )
+    work.note_leftovers(added.cleanup)
     reopened = store.reopen()
     counts = count_per_collection(
         {
@@ -109,6 +110,39 @@ def reload_with_drop_old(
     )
 
 
+def rerun_earlier_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Reload, delete and upsert as three named loads, retry the first two, and list all records.
+
+    A scheduler may repeat any step whose success it did not see. The retries run before and after a
+    compaction, and neither undo the upserts nor bring back what was deleted. ``id`` is null where
+    it was generated.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    store = work.copied_store(work.model)
+    documents, settings = work.table("incoming_documents"), work.table("vector_collections")
+    flagged, by_name = collection_names(settings.where("drop_old")), settings_by_name(settings)
+
+    def reload_and_delete() -> None:
+        store.reopen().add_documents(documents, drop_old=flagged, settings=by_name, load="reload")
+        store.reopen().delete(work.table("delete_requests"), load="deletes")
+
+    reload_and_delete()
+    store.reopen().upsert_vectors(work.table("record_changes"), load="upserts")
+    reload_and_delete()
+    store.compact()
+    reload_and_delete()
+
+    reopened = store.reopen()
+    reloads = [number for number, _ in reopened.files.catalog.loads.get("reload", [])]
+    load = F.col("seq.load")
+    origin = F.when(load == IMPORT_LOAD, "stored").when(load.isin(reloads), "added")
+    named = {"origin": origin.otherwise("upserted"), "seq_no": F.col("seq.no"), "id": given_id()}
+    records = reopened.records().withColumns(named)
+    return records.select("origin", "seq_no", *BY_ID, "page_content", "metadata")
+
+
 def sync_changed_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

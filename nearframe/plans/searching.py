@@ -11,6 +11,7 @@ from nearframe import defaults
 from nearframe.functions.vectors import relevance_score
 from nearframe.models import LetterCounts
 from nearframe.operators.embedding import embed_documents, embed_queries
+from nearframe.operators.filters import most_filtered_keys
 from nearframe.operators.nearest import DOCUMENT, above_score, nearest_overall
 from nearframe.operators.options import screen_vector_queries, with_defaults
 from nearframe.operators.sizing import collection_names, in_collections, spread
@@ -20,6 +21,7 @@ from nearframe.sources.tables import DIMENSION
 from nearframe.store import VectorStore
 
 SCORE_THRESHOLD = 0.7
+FILTER_COLUMNS = 12
 
 _HIT = ["query_id", "rank", "id"]
 
@@ -97,6 +99,16 @@ def search_filtered(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return work.view().similarity_search(queries, columns=()).select(*_HIT, "score")
 
 
+def search_filtered_on_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """``search_filtered`` on a store that keeps the most filtered metadata keys as columns."""
+    work = Workspace(spark, data_dir, out_dir)
+    queries = work.calls("vector_queries", "embedding", "k", "metadata_filter")
+    view = work.copied_store(filter_keys=most_filtered_keys(queries, FILTER_COLUMNS)).view()
+    return view.similarity_search(queries, metric="l2", columns=()).select(*_HIT, "score")
+
+
 def search_above_score(
     spark: SparkSession,
     data_dir: str,
@@ -146,7 +158,8 @@ def search_by_collection_model(
     work = Workspace(spark, data_dir, out_dir)
     words = work.copied_store(work.model)
     letters = VectorStore(spark, words.files.location.path, LetterCounts(), model_name="letters")
-    letters.rebuild(collection_names(work.table("vector_collections").where("drop_old")))
+    moving = collection_names(work.table("vector_collections").where("drop_old"))
+    work.note_leftovers(letters.rebuild(moving))
     queries = work.calls("text_queries", "query_text", "k")
 
     def answers(store: VectorStore, model: str) -> DataFrame:
@@ -165,12 +178,30 @@ def filter_search(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return hits.select(*_HIT, *DOCUMENT)
 
 
+def filter_search_on_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """``filter_search`` on a store that keeps the most filtered metadata keys as columns."""
+    work = Workspace(spark, data_dir, out_dir)
+    calls = work.calls("text_queries", "k", "metadata_filter")
+    store = work.copied_store(filter_keys=most_filtered_keys(calls, FILTER_COLUMNS))
+    return store.view().filter_search(calls).select(*_HIT, *DOCUMENT)
+
+
 def get_by_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the documents that each lookup lists, once each; unknown ids are skipped."""
     work = Workspace(spark, data_dir, out_dir)
     return work.view().get_by_ids(work.table("id_lookups"))
 
 
+def get_by_ids_from_buckets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """``get_by_ids`` on saved collections, opening only the buckets that the ids hash to."""
+    work = Workspace(spark, data_dir, out_dir)
+    return work.copied_store().get_by_ids(work.table("id_lookups"))
+
+
 def vectors_by_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return the valid vectors that each lookup lists, with their position in its list."""
     work = Workspace(spark, data_dir, out_dir)

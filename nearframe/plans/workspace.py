@@ -1,6 +1,7 @@
 """What all jobs share: where the tables are, and where this run writes."""
 
 import hashlib
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,17 @@ from nearframe.operators.changes import screen_changes
 from nearframe.operators.embedding import Model
 from nearframe.operators.screening import Screened
 from nearframe.session import shared_folder
-from nearframe.sources.files import Location, unique_name
+from nearframe.sources.files import Cleanup, Location, unique_name
 from nearframe.sources.index import CellIndex
 from nearframe.sources.outputs import OutputTable
-from nearframe.sources.tables import DIMENSION, delivered_once, read_export, read_table, table_path
+from nearframe.sources.tables import (
+    DIMENSION,
+    delivered_once,
+    local_table,
+    read_export,
+    read_table,
+    table_path,
+)
 from nearframe.store import VectorStore
 from nearframe.streaming.runner import StreamRun, replay_log
 from nearframe.view import StoreView
@@ -74,10 +82,14 @@ class Workspace:
             store.link_records(table_path(self._data_dir, "stored_records"))
         return store
 
-    def copied_store(self, model: Model | None = None) -> VectorStore:
+    def copied_store(
+        self, model: Model | None = None, filter_keys: Sequence[str] = ()
+    ) -> VectorStore:
         """This run's store, with all settings and every collection saved in a folder of its own."""
         store = self.new_store(model)
-        if store.files.version == 0:
+        if not (store.files.catalog.collections or store.files.catalog.emptied):
+            if filter_keys:
+                store.choose_filter_keys(filter_keys)
             store.import_records(self.records(), self.table("vector_collections"))
         return store
 
@@ -130,6 +142,11 @@ class Workspace:
         """The newest version of a result table, if this run has written it."""
         return OutputTable(self.out / name).read_latest()
 
+    def note_leftovers(self, cleanup: Cleanup) -> None:
+        """List the folders that are out of use but not this process's to delete, if any."""
+        if rows := [{"folder": folder, "bytes": size} for folder, size in cleanup.left.items()]:
+            self.publish("leftovers", local_table(self.spark, rows, "folder string, bytes bigint"))
+
     def set_aside(self, name: str, rejected: DataFrame) -> None:
         """Write rows that cannot be processed, with their reason."""
         OutputTable(self.out / "rejected" / name).write(rejected)

@@ -1,6 +1,6 @@
 """The query front end: one entry point for similarity, diverse and filter retrieval."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple, Protocol
 
@@ -12,10 +12,10 @@ from nearframe.documents import Document, Metadata, as_lists, in_order, text_bat
 from nearframe.functions.metadata import as_json_object
 from nearframe.operators.diversity import pick_diverse
 from nearframe.operators.embedding import Model
-from nearframe.operators.nearest import DOCUMENT, fetch_columns
+from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.options import checked_metric, resolve_retriever_calls
 from nearframe.operators.screening import screen
-from nearframe.operators.sizing import collect_per_collection
+from nearframe.operators.sizing import collect_per_collection, row_bytes
 from nearframe.session import Tally, materialize
 from nearframe.sources.tables import local_table
 from nearframe.store import VectorStore
@@ -23,7 +23,7 @@ from nearframe.view import StoreView
 
 _CALL = ["query_id", "collection_name", "search_type"]
 _ANSWER = ["query_id", "collection_name", "rank", "search_type", "id", "seq"]
-_OPENING = ["collection_name", "metric", "drop_old"]
+_SAVED_SETTINGS = ("metric", "ef_search")
 
 
 class Readable(Protocol):
@@ -39,7 +39,7 @@ class ScreenedCalls(NamedTuple):
     accepted: DataFrame
     rejected: DataFrame
     search_types: set[str]
-    most_hits: float
+    collection_names: set[str]
 
 
 class Retriever:
@@ -53,7 +53,10 @@ class Retriever:
         documents: A list of ``Document``, or a DataFrame of ``incoming_documents``.
         collection_name: The collection of all texts, documents and calls that name none.
         metric, drop_old: How that collection is opened. ``drop_old`` creates it anew.
-        collections: The same for many, as rows of ``collection_name, metric, drop_old``.
+        collections: The same for many, as rows of ``collection_name`` and any of ``metric``,
+            ``drop_old`` and the default breadth ``ef_search``.
+        approximate: Search a ``VectorStore`` through its saved indexes, which see every later add.
+            A retriever that builds its store then indexes it too, by default given ``ef_search``.
         load: Names the filling, so that building again after a failure adds nothing twice.
         profiles: Named settings that calls choose with their ``profile_name``.
         options: ``search_type`` (``similarity``, ``mmr`` or ``filter``), ``k``, ``fetch_k``,
@@ -77,6 +80,7 @@ class Retriever:
         collections: DataFrame | None = None,
         load: str | None = None,
         profiles: DataFrame | None = None,
+        approximate: bool | None = None,
         **options: Any,
     ):
         self.options = _merged(defaults.RETRIEVER_OPTIONS, options)
@@ -86,23 +90,32 @@ class Retriever:
             building = model, path, texts, documents, metadatas, ids, metric, collections
             if drop_old or any(value is not None for value in building):
                 raise ValueError("Pass either a store or the inputs for building one, not both.")
-            self.store = store
+            if approximate and not isinstance(store, VectorStore):
+                raise ValueError("A collection or a view says itself whether it is approximate.")
+            self.store, self.approximate = store, bool(approximate)
             return
         if model is None or path is None:
             raise ValueError("A retriever needs a store, or a model and a path to build one.")
 
-        content = _content(collection_name, texts, documents, metadatas, ids)
-        opened = [] if collections is None else collect_per_collection(collections.select(_OPENING))
+        spark = SparkSession.active() if collections is None else collections.sparkSession
+        content = _content(spark, collection_name, texts, documents, metadatas, ids)
+        rows = [] if collections is None else collect_per_collection(collections)
+        opened = {row.collection_name: row.asDict() for row in rows}
         if collections is None or metric or drop_old:
-            opened.append((collection_name, metric and checked_metric(metric), drop_old))
+            own = {"metric": metric and checked_metric(metric), "drop_old": drop_old}
+            opened[collection_name] = own | {"ef_search": self.options["ef_search"]}
         self.store = VectorStore(content.sparkSession, path, model)
         add = self.store.add_documents if isinstance(documents, DataFrame) else self.store.add_texts
         add(
             content,
-            settings={name: {"metric": chosen} for name, chosen, _ in opened},
-            drop_old=[name for name, _, anew in opened if anew],
+            settings={name: {s: opened[name].get(s) for s in _SAVED_SETTINGS} for name in opened},
+            drop_old=[name for name in opened if opened[name].get("drop_old")],
             load=load,
         )
+        has_breadth = self.options["ef_search"] is not None
+        self.approximate = has_breadth if approximate is None else approximate
+        if self.approximate:
+            self.store.index(opened)
 
     def invoke(self, calls: DataFrame | str, **options: Any) -> DataFrame | list[Document]:
         """Answer one question or a DataFrame of calls, overriding the retriever's ``options``.
@@ -115,7 +128,7 @@ class Retriever:
         merged = _merged(self.options, options)
         if merged["search_type"] == "filter" and merged["metadata_filter"] is None:
             raise ValueError("Filter retrieval needs a metadata_filter.")
-        spark = self.store.view().records.sparkSession
+        spark = self._view([]).records.sparkSession
         schema = "query_id bigint, profile_name string, query_text string"
         question = local_table(spark, [{"query_id": 0, "query_text": calls}], schema)
         return [Document.from_row(hit) for hit in in_order(self.invoke(question, **options))]
@@ -130,11 +143,10 @@ class Retriever:
         tally = Tally(
             self.resolve(calls, **options),
             types="collect_set(IF(status = 'ok', search_type, NULL))",
-            hits="sum(double(greatest(k, 0)))",
+            names="collect_set(IF(status = 'ok', collection_name, NULL))",
         )
         screened = screen(materialize(tally.frame), F.expr("nullif(status, 'ok')"), "query_id")
-        totals = tally.totals()
-        return ScreenedCalls(*screened, set(totals["types"] or []), totals["hits"])
+        return ScreenedCalls(*screened, *(set(found or []) for found in tally.totals().values()))
 
     def answer(self, calls: ScreenedCalls, columns: Sequence[str] = DOCUMENT) -> DataFrame:
         """The ranked results of the calls that ``screen`` accepted.
@@ -142,21 +154,36 @@ class Retriever:
         Similarity and diverse calls share one pass over the vectors. Calls that already have an
         ``embedding`` are not embedded again.
         """
-        view, parts = self.store.view(), []
+        view, parts = self._view(calls.collection_names), []
         if "filter" in calls.search_types:
             asked = calls.accepted.select(*_CALL, "k", "metadata_filter")
             parts.append(view.filter_search(asked.where("search_type = 'filter'"), columns=()))
         if calls.search_types != {"filter"}:
             parts += _answer_by_vector(view, calls.accepted, diverse="mmr" in calls.search_types)
         hits = reduce(DataFrame.union, (part.select(*_ANSWER) for part in parts))
-        hits = fetch_columns(hits, view.records, columns, at_most=calls.most_hits)
-        return hits.select(*_ANSWER, *columns)
+        return view.fetch(hits, columns).select(*_ANSWER, *columns)
+
+    def search_with_scores(self, calls: DataFrame, columns: Sequence[str] = DOCUMENT) -> DataFrame:
+        """The hits of the similarity calls with their ``metric``, ``distance`` and ``score``."""
+        screened = self.screen(calls)
+        similar = screened.accepted.where("search_type = 'similarity'")
+        queries = similar.select("query_id", "collection_name", _question(calls), "k", "ef_search")
+        return self._view(screened.collection_names).similarity_search(queries, columns=columns)
+
+    def _view(self, names: Iterable[str]) -> StoreView:
+        if isinstance(self.store, VectorStore):
+            return self.store.view(names, approximate=self.approximate)
+        return self.store.view()
+
+
+def _question(calls: DataFrame) -> str:
+    return "embedding" if "embedding" in calls.columns else "query_text"
 
 
 def _answer_by_vector(view: StoreView, calls: DataFrame, *, diverse: bool) -> list[DataFrame]:
     searches = calls.where("search_type != 'filter' AND k >= 1").selectExpr(
         *_CALL,
-        "embedding" if "embedding" in calls.columns else "query_text",
+        _question(calls),
         "ef_search",
         "lambda_mult",
         "k AS picks",
@@ -164,10 +191,10 @@ def _answer_by_vector(view: StoreView, calls: DataFrame, *, diverse: bool) -> li
     )
     if not diverse:
         return [view.find(searches)]
-    tally = Tally(view.find(searches, with_cosine=True), at_most="count_if(search_type = 'mmr')")
+    near = view.find(searches, with_cosine=True)
+    tally = Tally(near, size=f"sum(IF(search_type = 'mmr', {row_bytes(near)}, 0))")
     near = materialize(tally.frame)
-    candidates = near.where("search_type = 'mmr'")
-    candidates = fetch_columns(candidates, view.records, ["embedding"], **tally.totals())
+    candidates = view.fetch(near.where("search_type = 'mmr'"), ["embedding"], **tally.totals())
     return [near.where("search_type = 'similarity'"), pick_diverse(candidates)]
 
 
@@ -184,6 +211,7 @@ def _merged(base: Mapping[str, Any], overrides: Mapping[str, Any]) -> dict[str,
 
 
 def _content(
+    spark: SparkSession,
     name: str,
     texts: DataFrame | Sequence[str] | None,
     documents: DataFrame | Sequence[Document] | None,
@@ -202,7 +230,7 @@ def _content(
         return _in_collection(given, name)
     if documents is not None:
         texts, metadatas, ids = as_lists(documents, ids, own_ids_first=True)
-    return text_batch(SparkSession.active(), name, texts or [], metadatas, ids)
+    return text_batch(spark, name, texts or [], metadatas, ids)
 
 
 def _in_collection(rows: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,8 @@ SIZE_DEFAULTS = {
     "tileBytes": 32 << 20,
     "broadcastBytes": 32 << 20,
     "modelBytes": 512 << 20,
+    "bucketRecords": 1 << 20,
+    "foldPercent": 25,
 }
 
 RECOMMENDED_CONF = {

@@ -1,14 +1,16 @@
 """What a store knows besides its rows: its collections, their settings and their files."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from nearframe import defaults
-from nearframe.functions.loads import IMPORT_LOAD, Load
-from nearframe.sources.files import unique_name
+from nearframe.functions.loads import BEFORE_ALL_ROWS, IMPORT_LOAD, Load
+from nearframe.sources.files import Part, unique_name
 
 Settings = Mapping[str, Mapping[str, Any]]
+# A number of rows, and the bytes that their ids take in a broadcast.
+Size = Sequence[int]
 
 
 def name_set(names: Iterable[str]) -> set[str]:
@@ -18,47 +20,72 @@ def name_set(names: Iterable[str]) -> set[str]:
     return set(names)
 
 
+@dataclass
+class Bucket:
+    """The records of a collection whose ids hash alike. Each bucket is rewritten on its own.
+
+    Attributes:
+        snapshot: The part that its records start from.
+        changes: The parts of upserts and deletes written since, each with the merges behind it.
+        marks: The part that remembers the ids of the changes folded into the snapshot.
+        swept: If filter deletes came after the snapshot, the known ``Size`` of what they end.
+        epoch: Stays the same for as long as the bucket only gets upserts and deletes by id.
+    """
+
+    snapshot: str | None = None
+    changes: dict[str, int] = field(default_factory=dict)
+    marks: str | None = None
+    swept: Size | None = None
+    epoch: str = field(default_factory=unique_name)
+
+    @property
+    def parts(self) -> list[str]:
+        """Its parts that are in use."""
+        return [part for part in (self.snapshot, self.marks, *self.changes) if part]
+
+    @property
+    def is_changed(self) -> bool:
+        """Whether its records may differ from its snapshot."""
+        return bool(self.changes or self.swept)
+
+
 @dataclass
 class CatalogEntry:
     """One collection.
 
     Attributes:
         model: The name of the embedding model that its vectors come from.
-        label: The name of its folder, once it has one.
-        linked: The outside table that its records start from, in place of a snapshot.
-        snapshot: The part that its records start from.
-        changes: The parts written since, each with the number of merges behind it.
-        has_sweeps: Whether a change deletes by filter, so that readers must look at metadata.
-        marks: The part that remembers the ids and filters of changes folded into the snapshot.
-        folded_load: The latest load that the snapshot reflects.
+        linked: The outside table that its only bucket starts from, in place of a snapshot.
+        sweeps: The parts of its filter deletes, each with the merges behind it.
+        sizes: The ``Size`` of those parts, and of the linked table, that have been counted.
+        folded_load: The latest load that a snapshot reflects.
+        generation: Stays the same for as long as an id and a ``seq`` mean the same record.
     """
 
     metric: str = defaults.METRIC
     ef_search: int | None = None
     cell_density: float = 1.0
     model: str = defaults.MODEL_NAME
-    label: str | None = None
     linked: str | None = None
-    snapshot: str | None = None
-    changes: dict[str, int] = field(default_factory=dict)
-    has_sweeps: bool = False
-    marks: str | None = None
+    buckets: list[Bucket] = field(default_factory=lambda: [Bucket()])
+    sweeps: dict[str, int] = field(default_factory=dict)
+    sizes: dict[str, Size] = field(default_factory=dict)
     folded_load: int = IMPORT_LOAD
+    generation: str = field(default_factory=unique_name)
 
     @property
     def parts(self) -> list[str]:
         """The parts in its folder that are in use."""
-        return [part for part in (self.snapshot, self.marks, *self.changes) if part]
+        return [*(part for bucket in self.buckets for part in bucket.parts), *self.sweeps]
 
     @property
-    def contents(self) -> list[str]:
-        """Everything that its records are read from; it differs after any write."""
-        return [self.linked, *self.parts] if self.linked else self.parts
+    def is_empty(self) -> bool:
+        """Whether nothing at all is saved for it."""
+        return not (self.linked or self.sweeps or any(bucket.parts for bucket in self.buckets))
 
-    def reset(self) -> None:
-        """Let go of all records, keeping the settings."""
-        self.linked, self.snapshot, self.changes, self.has_sweeps = None, None, {}, False
-        self.marks, self.folded_load = None, IMPORT_LOAD
+    def lay_out(self, buckets: int) -> None:
+        """Start over with this many empty buckets."""
+        self.linked, self.buckets = None, [Bucket() for _ in range(buckets)]
 
 
 @dataclass
@@ -67,21 +94,31 @@ class Catalog:
 
     Attributes:
         dimensions: The vector length of each model name.
+        filter_keys: For each model name, the metadata keys that its parts have as columns.
         loads: The stretches of each named load, as ``Load.earlier`` lists them.
-        key_bytes: The size of the ids in each change part.
+        emptied: The load number at which a collection was last cleared or dropped. Rows of earlier
+            loads are void there, and that load does not empty it a second time.
+        key_bytes: For each write of changes, the size of all their ids.
     """
 
     store_id: str = field(default_factory=unique_name)
     dimensions: dict[str, int] = field(default_factory=dict)
+    filter_keys: dict[str, list[str]] = field(default_factory=dict)
     load_number: int = IMPORT_LOAD
     loads: dict[str, list[list[int]]] = field(default_factory=dict)
+    emptied: dict[str, int] = field(default_factory=dict)
     key_bytes: dict[str, int] = field(default_factory=dict)
     collections: dict[str, CatalogEntry] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, state: Mapping[str, Any]) -> "Catalog":
         """The inverse of ``dataclasses.asdict``."""
-        entries = {name: CatalogEntry(**entry) for name, entry in state["collections"].items()}
+        if "emptied" not in state:
+            raise ValueError("This store predates version 0.3; export its records and import them.")
+        entries = {
+            name: CatalogEntry(**entry | {"buckets": [Bucket(**each) for each in entry["buckets"]]})
+            for name, entry in state["collections"].items()
+        }
         return cls(**{**state, "collections": entries})
 
     def entry(self, name: str) -> CatalogEntry:
@@ -100,9 +137,27 @@ class Catalog:
             given = {option: value for option, value in options.items() if value is not None}
             self.collections[name] = replace(self.entry(name), **given)
 
-    def changed_key_bytes(self, entries: Iterable[CatalogEntry]) -> int:
-        """A bound on the size of the ids in the change parts of these collections."""
-        return sum(self.key_bytes[part] for part in {p for entry in entries for p in entry.changes})
+    def empty(self, names: Iterable[str], load: Load | None = None, *, anew: bool = False) -> None:
+        """Let go of all records of these collections, and if ``anew`` of their settings too."""
+        load = load or self.next_load(None)
+        for name in name_set(names):
+            old = CatalogEntry() if anew else self.entry(name)
+            self.collections[name] = CatalogEntry(old.metric, old.ef_search, old.cell_density)
+            self.emptied[name] = load.number
+            self.note_load(load, BEFORE_ALL_ROWS)
+
+    def not_emptied_by(self, load: Load, names: Iterable[str]) -> set[str]:
+        """Those of the collections that have not been emptied since ``load`` first ran."""
+        return {name for name in name_set(names) if self.emptied.get(name, 0) < load.first_number}
+
+    def forget_unused_sizes(self) -> None:
+        """Drop what was measured about parts that are no longer in use."""
+        writes = set()
+        for name, entry in self.collections.items():
+            used = entry.sizes.keys() & {entry.linked, *entry.parts}
+            entry.sizes = {part: entry.sizes[part] for part in used}
+            writes.update(Part(name, part).write for b in entry.buckets for part in b.changes)
+        self.key_bytes = {write: self.key_bytes[write] for write in writes}
 
     def next_load(self, name: str | None) -> Load:
         """A load whose new rows rank after all saved ones; under a known name, that one goes on."""

@@ -2,73 +2,76 @@
 
 ::
 
-    <path>/catalog/0000000007.json                        settings and the parts in use
-    <path>/collections/collection=<label>/part=<name>/    Parquet files, never modified
+    <path>/catalog/0000000007.json                                  settings and the parts in use
+    <path>/collections/collection=<label>/part=<kind>-<bucket>-*/   Parquet files, never modified
 
-A collection is one snapshot part plus the change parts written since, so a write costs what it
-brings and not what the collection holds. Readers apply the changes by broadcasting their ids, so
-the snapshot is not shuffled. The write that makes those ids too many for that folds them in.
-One job writes its part for all collections at once, and a single catalog file makes it visible.
+A collection is hashed by id into buckets. Each is one snapshot part plus the change parts written
+since, so a write costs what it brings and not what the collection holds. Readers apply the changes
+by broadcasting their ids. Once those are too many for that, the writer folds the changes into those
+buckets in which they are a large share; see ``nearframe.sources.upkeep``.
+
+One job writes its parts for all collections at once, and a single catalog file makes them visible.
 A store takes one writer at a time and any number of readers.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict
-from functools import cached_property, reduce
+from dataclasses import asdict, replace
+from functools import reduce
 from itertools import count
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
-from nearframe.functions.loads import SEQ_TYPE, Load, as_imported
+from nearframe.functions.loads import Load
+from nearframe.functions.metadata import term_column, with_term_columns
 from nearframe.operators.changes import (
     BY_ID,
+    IS_EDIT,
     IS_SWEEP,
     apply_changes,
     as_marks,
     condense_changes,
-    swept_versions,
     without_outdated,
 )
 from nearframe.operators.sizing import (
     collection_names,
-    estimated_bytes,
     fits_broadcast,
     in_collections,
+    per_collection,
     row_bytes,
 )
 from nearframe.session import materialize
-from nearframe.sources.catalog import Catalog, CatalogEntry, Settings, name_set
+from nearframe.sources import upkeep
+from nearframe.sources.buckets import PART_FIELDS, Selection, as_part_rows, bucket_number
+from nearframe.sources.catalog import Bucket, Catalog, CatalogEntry, Settings, name_set
 from nearframe.sources.files import (
+    Cleanup,
     Journal,
     Location,
     Part,
     part_folder,
-    read_folders,
-    remove_own_parts,
+    parts_on_disk,
+    read_parts,
+    release_parts,
+    unique_name,
     write_parts,
 )
 from nearframe.sources.tables import local_table, read_export
 
-RECORD_FIELDS = {
-    "collection_name": "string",
-    "id": "string",
-    "seq": SEQ_TYPE,
-    "page_content": "string",
-    "embedding": "array<float>",
-    "metadata": "string",
-    "id_generated": "boolean",
-}
-PARTS_PER_MERGE = 8
-
-_PART_FIELDS = {**RECORD_FIELDS, "op": "string", "metadata_filter": "string"}
-_PART_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PART_FIELDS.items())
 _SETTINGS_SCHEMA = "collection_name string, metric string, ef_search int, cell_density double"
-_SNAPSHOT_OR_MARKS = "IF(op = 'upsert', 'records', 'marks')"
+
+
+class _Written(NamedTuple):
+    """New parts that no catalog names yet, and the size and the highest number of their rows."""
+
+    parts: list[Part]
+    layout: Mapping[str, int]
+    key_bytes: int
+    highest_no: int | None
 
 
 class SavedCollections:
@@ -86,9 +89,9 @@ class SavedCollections:
     ):
         self.spark = spark
         self.location = Location(spark, path)
+        self.root = self.location / "collections"
         self.model_name = model_name
         self.catalog = Catalog()
-        self._root = self.location / "collections"
         self._journal = Journal(self.location / "catalog")
         self.dimension = self.refresh().dimensions.get(model_name, dimension)
         if dimension not in (None, self.dimension):
@@ -101,6 +104,11 @@ class SavedCollections:
         """The number of commits seen; 0 for a store that was never saved."""
         return self._journal.version
 
+    @property
+    def filter_keys(self) -> list[str]:
+        """The metadata keys that are saved as columns."""
+        return self.catalog.filter_keys.get(self.model_name, [])
+
     def refresh(self) -> Catalog:
         """Move to the newest saved state. DataFrames taken earlier keep showing the old one."""
         if state := self._journal.read_newer():
@@ -110,30 +118,30 @@ class SavedCollections:
     def settings(self) -> DataFrame:
         """One row per registered collection with its ``metric, ef_search, cell_density``."""
         entries = self.refresh().collections.items()
-        rows = [{"collection_name": name, **asdict(entry)} for name, entry in entries]
+        rows = [{"collection_name": name, **vars(entry)} for name, entry in entries]
         return local_table(self.spark, rows, _SETTINGS_SCHEMA)
 
     def own(self, names: Iterable[str] | None = None) -> dict[str, CatalogEntry]:
         """Those of the named collections, or of all, that hold no vectors of another model."""
         chosen = self.refresh().select(names).items()
-        return {name: e for name, e in chosen if e.model == self.model_name or not e.contents}
+        return {name: e for name, e in chosen if e.model == self.model_name or e.is_empty}
 
     def check_model(self, name: str, catalog: Catalog | None = None) -> None:
         """Raise ``ValueError`` if the collection holds vectors of another model."""
-        entry = (catalog or self.refresh()).collections.get(name, CatalogEntry())
-        if entry.contents and entry.model != self.model_name:
+        entry = (catalog or self.refresh()).collections.get(name)
+        if entry and entry.model != self.model_name and not entry.is_empty:
             raise ValueError(f"Collection {name!r} holds vectors of the model {entry.model!r}.")
 
-    def records(self, names: Iterable[str] | None = None, *, any_model: bool = False) -> DataFrame:
-        """The live records of the named collections, or of all. Unknown names are empty.
-
-        Filter deletes may end any number of records, so collections that have some are read apart.
-        """
+    def select(self, names: Iterable[str] | None = None, *, any_model: bool = False) -> Selection:
+        """All buckets of the named collections, or of all. Unknown names are empty."""
         chosen = self.refresh().select(names) if any_model else self.own(names)
-        swept = {name: entry for name, entry in chosen.items() if entry.has_sweeps}
-        others = {name: chosen[name] for name in chosen.keys() - swept.keys()}
-        groups = [group for group in (swept, others) if group] or [{}]
-        return reduce(DataFrame.unionByName, map(self._live, groups))
+        is_plain = any_model or any(entry.linked for entry in chosen.values())
+        return replace(self._selection(chosen), filter_keys=() if is_plain else self.filter_keys)
+
+    def saved_versions(self, names: Iterable[str] | None = None) -> DataFrame:
+        """Every record in any file of the collections, live or not, with its ``part``."""
+        parts = (part for name in self.own(names) for part in parts_on_disk(self.root, name))
+        return upkeep.with_part_names(self.root, parts).where("op = 'upsert'").drop("op")
 
     def begin_load(self, name: str | None = None) -> Load:
         """Start a load whose rows rank after everything saved so far.
@@ -143,17 +151,32 @@ class SavedCollections:
         """
         return self.refresh().next_load(name)
 
-    def configure(self, settings: Settings, dropping: Iterable[str] = ()) -> None:
+    def configure(
+        self, settings: Settings, dropping: Iterable[str] = (), load: Load | None = None
+    ) -> None:
         """Register collections or change their settings, after creating ``dropping`` anew."""
         self.refresh()
-        with self._commit(dropping=dropping) as catalog:
+        with self._commit() as catalog:
+            catalog.empty(dropping, load, anew=True)
             catalog.configure(settings)
 
+    def choose_filter_keys(self, keys: Sequence[str]) -> None:
+        """Save these metadata keys as columns. If one is new, all collections are rewritten."""
+        keys, everything = list(dict.fromkeys(keys)), self._selection(self.own())
+        written = None
+        if everything.buckets and not set(keys) <= set(self.filter_keys):
+            written = self._write_folded(everything, everything.records(), filter_keys=keys)
+        with self._commit() as catalog:
+            catalog.filter_keys[self.model_name] = keys
+            if written:
+                self._replace(catalog, everything, written)
+
     def link(self, table: str, settings: Settings) -> None:
         """Make an exported table the whole content of its collections, without copying it."""
         self.refresh()
         names = collection_names(read_export(self.spark, table))
-        with self._commit(clearing=names) as catalog:
+        with self._commit() as catalog:
+            catalog.empty(catalog.select(names))
             catalog.configure(settings)
             for name in names:
                 self._claim(catalog, name).linked = table
@@ -161,11 +184,11 @@ class SavedCollections:
     def save(self, records: DataFrame, settings: Settings) -> None:
         """Make imported ``records`` the whole content of their collections."""
         self.refresh()
-        parts, _ = self._write(records.withColumn("op", F.lit("upsert")), "'records'")
-        with self._commit(clearing=[part.collection_name for part in parts]) as catalog:
+        written = self._write(_as_upserts(records), "'records'", upkeep.choose_layout(records))
+        with self._commit() as catalog:
+            catalog.empty(catalog.select(name for name, _ in written.parts))
             catalog.configure(settings)
-            for name, label, part in parts:
-                self._claim(catalog, name, label).snapshot = part
+            self._add(catalog, written)
 
     def upsert(
         self,
@@ -176,251 +199,267 @@ class SavedCollections:
     ) -> DataFrame:
         """``append`` for a complete load of records with distinct ids. Returns them as saved.
 
-        They become the snapshot of any collection that is empty, which then reads as a plain scan.
+        They become the snapshots of any collection that is empty, which then reads as a plain scan.
         The same commit first creates the collections in ``dropping`` anew and applies ``settings``.
         """
-        dropped = name_set(dropping)
-        upserts = self._in_place(records.withColumn("op", F.lit("upsert")), load, dropped)
-        parts, totals = self._write(upserts, "'records'", load)
-        with self._commit(dropping=dropped) as catalog:
+        dropped, entries = name_set(dropping), self.catalog.collections.items()
+        upserts = self._in_place(_as_upserts(records), load, dropped)
+        filled = self._selection({name for name, entry in entries if not entry.is_empty} - dropped)
+        layout = filled.layout | upkeep.choose_layout(upserts.where(~in_collections(filled.names)))
+        written = self._write(upserts, "'records'", layout, load)
+        with self._commit(load, written.highest_no) as catalog:
+            catalog.empty(dropped, load, anew=True)
             catalog.configure(settings or {})
-            self._add(catalog, parts, totals, load)
+            self._add(catalog, written)
         self._tidy()
-        return self._read_parts(parts).where("op = 'upsert'")
+        return read_parts(self.root, written.parts, PART_FIELDS).where("op = 'upsert'")
 
-    def append(self, changes: DataFrame, load: Load, clearing: Iterable[str] = ()) -> None:
-        """In one commit, empty the collections in ``clearing`` and add ``changes``.
+    def append(
+        self,
+        changes: DataFrame | None,
+        load: Load,
+        clearing: Iterable[str] = (),
+        up_to: int | None = None,
+    ) -> None:
+        """In one commit, empty the collections in ``clearing`` and add any ``changes``.
 
-        If there is nothing to do, the store stays as it is.
+        ``up_to`` is the highest new row number that the load has dealt with, if not every row left
+        a change. If there is nothing to do or to remember, the store stays as it is.
         """
-        parts, totals = self._write_changes(self._in_place(changes, load), load)
-        with self._commit(clearing) as catalog:
-            self._add(catalog, parts, totals, load)
+        written, swept = _Written([], {}, 0, None), {}
+        if changes is not None:
+            layout = self._selection(self.catalog.collections).layout
+            written = self._write(self._in_place(changes, load), "'changes'", layout, load)
+        if sweeps := [part for part in written.parts if part.kind == "sweeps"]:
+            concerned = self.select(name for name, _ in sweeps)
+            swept = upkeep.count_swept(concerned, read_parts(self.root, sweeps, PART_FIELDS))
+        with self._commit(load, written.highest_no, up_to) as catalog:
+            catalog.empty(clearing, load)
+            self._add(catalog, written)
+            for name, _ in sweeps:
+                for number, bucket in enumerate(catalog.entry(name).buckets):
+                    sizes = bucket.swept or (0, 0), swept.get((name, number), (0, 0))
+                    bucket.swept, bucket.epoch = list(map(sum, zip(*sizes))), unique_name()
         self._tidy()
 
     def rewrite(self, changes: DataFrame, load: Load) -> None:
-        """Apply ``changes`` by saving new snapshots of the collections that they name."""
-        names, changes = collection_names(changes), self._in_place(changes, load)
-        chosen = self.catalog.select(names)
-        for name in chosen:
-            self.check_model(name, self.catalog)
-        records = apply_changes(self._base(chosen), self._changes(chosen).union(changes))
-        self.fold(names, records, as_marks(changes), load)
+        """Apply ``changes`` by saving new snapshots of the buckets that they concern."""
+        changes = self._in_place(changes, load)
+        bucket = bucket_number(self._selection(self.catalog.collections).layout)
+        concerned = changes.selectExpr("collection_name", f"IF({IS_EDIT}, {bucket}, NULL)")
+        places = set(map(tuple, concerned.distinct().collect()))
+        named = self._selection({name for name, _ in places})
+        chosen = named.only(p for p in named.buckets if p in places or (p[0], None) in places)
+        records = apply_changes(chosen.base(), chosen.changes().union(changes))
+        self.fold(chosen, records, changes, load)
 
     def fold(
         self,
-        names: Iterable[str],
+        chosen: Selection,
         records: DataFrame,
-        marks: DataFrame | None = None,
+        changes: DataFrame | None = None,
         load: Load | None = None,
         clearing: Iterable[str] = (),
+        up_to: int | None = None,
     ) -> None:
-        """Save ``records``, which reflect all their changes, as the named collections' snapshots.
+        """Save ``records``, which reflect all their changes, as the chosen buckets' snapshots.
 
-        The ids and filters of those changes are kept, with any new ``marks`` of ``load``, in a part
-        that readers skip and against which late changes are checked.
+        The ids and filters of those changes, and of the new ``changes`` of ``load``, are kept in
+        parts that readers skip and against which late changes are checked. ``clearing`` and
+        ``up_to`` are as in ``append``.
         """
-        names = name_set(names)
-        chosen = self.catalog.select(names)
-        rows = [records.withColumn("op", F.lit("upsert")), *([] if marks is None else [marks])]
-        if any(entry.changes or entry.marks for entry in chosen.values()):
-            rows.append(as_marks(self._changes(chosen).union(self._marks(chosen))))
-        together = reduce(DataFrame.union, map(_as_part_rows, rows))
-        parts, totals = self._write(together, _SNAPSHOT_OR_MARKS, load)
-        with self._commit([*names, *clearing]) as catalog:
-            if totals["new_rows"]:
-                catalog.note_load(load, totals["highest_no"])
-            for name in names:
-                catalog.entry(name).folded_load = catalog.load_number
-            for name, label, part in parts:
-                role = "marks" if part.startswith("marks") else "snapshot"
-                setattr(self._claim(catalog, name, label), role, part)
+        for name in chosen.names:
+            self.check_model(name, self.catalog)
+        written = self._write_folded(chosen, records, changes, load)
+        with self._commit(load, written.highest_no, up_to) as catalog:
+            catalog.empty(clearing, load)
+            self._replace(catalog, chosen, written)
+
+    def move_to_model(self, chosen: Selection, records: DataFrame) -> None:
+        """``fold`` for whole collections whose ``records`` have got new vectors from this model."""
+        written = self._write_folded(chosen, records)
+        with self._commit() as catalog:
+            for entry in catalog.select(chosen.names).values():
+                entry.model, entry.generation = self.model_name, unique_name()
+            self._replace(catalog, chosen, written)
+
+    def compact(self, chosen: Selection) -> None:
+        """Rewrite each of these buckets as one snapshot of its live records."""
+        if chosen.buckets:
+            self.fold(chosen, chosen.records())
 
     def clear(self, names: Iterable[str]) -> None:
         """Empty collections, keeping their settings and creating the unknown ones."""
         self.refresh()
         with self._commit() as catalog:
-            for name in name_set(names):
-                catalog.entry(name).reset()
+            catalog.empty(names)
 
     def drop(self, names: Iterable[str]) -> None:
-        """Unregister collections and ``release`` their files; unknown names are no error."""
+        """Unregister collections; unknown names are no error."""
         dropped = self.refresh().select(names)
         with self._commit() as catalog:
+            catalog.empty(dropped)
             for name in dropped:
                 del catalog.collections[name]
-        self.release(dropped)
 
-    def release(self, names: Iterable[str]) -> None:
-        """Delete the parts that this process wrote for the named collections and no longer uses.
-
-        Linked tables and the files of earlier processes are never deleted by the library;
-        ``unused_parts`` lists the latter for a retention job.
-        """
-        for name in names:
-            in_use = self.catalog.collections.get(name, CatalogEntry()).parts
-            remove_own_parts(self._root, name, in_use)
-
-    def compact(self, names: Iterable[str] | None = None) -> None:
-        """Rewrite linked or changed collections as one snapshot of their live records."""
-        if due := [name for name, e in self.own(names).items() if e.changes or e.linked]:
-            self.fold(due, self.records(due))
+    def release(self, names: Iterable[str]) -> Cleanup:
+        """Delete the parts that this process wrote for the named collections and no longer uses."""
+        entries = self.refresh().collections
+        in_use = {name: entries[name].parts if name in entries else [] for name in names}
+        return release_parts(self.root, in_use)
 
     def unused_parts(self) -> list[str]:
         """The part folders that the current state no longer names."""
-        entries = self.refresh().collections.values()
-        used = {self._folder(entry, part).path for entry in entries for part in entry.parts}
-        homes = [self._root / name for name in self._root.names() if name.startswith("collection=")]
+        parts = (Part(name, p) for name, e in self.refresh().collections.items() for p in e.parts)
+        used = {part_folder(self.root, part).path for part in parts}
+        homes = [self.root / name for name in self.root.names() if name.startswith("collection=")]
         return sorted({(home / name).path for home in homes for name in home.names()} - used)
 
-    def _live(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
-        entries = chosen.values()
-        if not any(entry.changes for entry in entries):
-            return self._base(chosen)
-        return apply_changes(
-            self._base(chosen),
-            self._changes(chosen),
-            sweeps=any(entry.has_sweeps for entry in entries),
-            key_bytes=self.catalog.changed_key_bytes(entries),
-        )
-
-    def _base(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
-        entries = chosen.values()
-        bases = [self._read(self._folder(e, e.snapshot) for e in entries if e.snapshot)]
-        for table in sorted({entry.linked for entry in entries if entry.linked}):
-            wanted = in_collections(name for name in chosen if chosen[name].linked == table)
-            bases.append(_as_part_rows(as_imported(read_export(self.spark, table).where(wanted))))
-        return reduce(DataFrame.union, bases).select(*RECORD_FIELDS)
-
-    def _changes(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
-        return self._read(self._folder(e, part) for e in chosen.values() for part in e.changes)
-
-    def _marks(self, chosen: Mapping[str, CatalogEntry]) -> DataFrame:
-        return self._read(self._folder(e, e.marks) for e in chosen.values() if e.marks)
+    def _selection(self, names: Iterable[str]) -> Selection:
+        """All buckets of these collections, the unknown ones as they would be created."""
+        entries = {name: self.catalog.collections.get(name) or CatalogEntry() for name in names}
+        buckets = {(name, n): b for name in entries for n, b in enumerate(entries[name].buckets)}
+        return Selection(self.root, entries, buckets, self.catalog.key_bytes)
 
     def _in_place(self, changes: DataFrame, load: Load, dropping: Iterable[str] = ()) -> DataFrame:
-        """The changes, checked against any snapshots that may already reflect later ones."""
-        changes, entries = _as_part_rows(changes), self.catalog.collections.items()
-        ahead = {name for name, entry in entries if entry.folded_load >= load.first_number}
+        """The changes, less those that a later clear or a later change in a snapshot overrides."""
+        changes, catalog, first = as_part_rows(changes), self.catalog, load.first_number
+        if emptied := {name: number for name, number in catalog.emptied.items() if number > first}:
+            changes = changes.where(f"seq.load >= {per_collection(emptied, first)}")
+        ahead = {name for name, entry in catalog.collections.items() if entry.folded_load >= first}
         ahead.difference_update(dropping)
         if not ahead:
             return changes
         changes = materialize(changes)
-        chosen = self.catalog.select(ahead.intersection(collection_names(changes)))
-        return materialize(without_outdated(changes, self._base(chosen), self._marks(chosen)))
-
-    def _add(self, catalog: Catalog, parts: list[Part], totals: dict[str, Any], load: Load) -> None:
-        if totals["new_rows"]:
-            catalog.note_load(load, totals["highest_no"])
-        swept = set(totals["swept"] or [])
-        for name, label, part in parts:
-            entry = self._claim(catalog, name, label)
-            entry.has_sweeps |= name in swept
-            if part.startswith("records") and not entry.contents:
-                entry.snapshot, entry.folded_load = part, catalog.load_number
+        chosen = self._selection(ahead).of_ids(changes)
+        return materialize(without_outdated(changes, chosen.base(), chosen.marks()))
+
+    def _add(self, catalog: Catalog, written: _Written, age: int = 0) -> None:
+        """Enter new parts. Records become the snapshots of a collection that has nothing yet."""
+        bringing = {part.collection_name for part in written.parts if part.kind == "records"}
+        founded = {name for name in bringing if catalog.entry(name).is_empty}
+        for name in founded:
+            catalog.entry(name).lay_out(written.layout.get(name, 1))
+            catalog.entry(name).folded_load = catalog.load_number
+        for part in written.parts:
+            entry = self._claim(catalog, part.collection_name)
+            if part.kind == "sweeps":
+                entry.sweeps[part.name] = age
+            elif part.collection_name in founded:
+                entry.buckets[part.number].snapshot = part.name
             else:
-                entry.changes[part], catalog.key_bytes[part] = 0, totals["key_bytes"]
+                entry.buckets[part.number].changes[part.name] = age
+                catalog.key_bytes[part.write] = written.key_bytes
+
+    def _replace(self, catalog: Catalog, chosen: Selection, written: _Written) -> None:
+        """Enter the parts of ``_write_folded`` in place of all that the chosen buckets had."""
+        for name, number in chosen.buckets:
+            catalog.entry(name).buckets[number] = Bucket()
+            catalog.entry(name).folded_load = catalog.load_number
+        for name in chosen.whole:
+            catalog.entry(name).lay_out(written.layout[name])
+        for part in written.parts:
+            entry = self._claim(catalog, part.collection_name)
+            if part.kind == "sweeps":
+                entry.sweeps[part.name] = 0
+            else:
+                role = "marks" if part.kind == "marks" else "snapshot"
+                setattr(entry.buckets[part.number], role, part.name)
 
     def _tidy(self) -> None:
-        """Keep reads cheap: the changed ids few enough to broadcast, and their folders few."""
-        changed = {name: entry for name, entry in self.own().items() if entry.changes}
-        if fits_broadcast(self.spark, self.catalog.changed_key_bytes(changed.values())):
-            self._merge_changes()
-        else:
-            self.compact(changed)
+        """Keep reads cheap: fold what is due once changed ids are many, and keep parts few."""
+        changed, _ = self._selection(self.own()).split(lambda bucket: bucket.is_changed)
+        if not fits_broadcast(self.spark, changed.changed_key_bytes()):
+            with self._commit() as catalog:
+                for (name, part), size in upkeep.count_parts(changed).items():
+                    catalog.entry(name).sizes[part] = size
+            self.compact(upkeep.due_buckets(self._selection(changed.names)))
+        self._merge_changes()
 
     def _merge_changes(self) -> None:
         """Merge change parts of like age, so that many small writes leave few folders to read."""
-        for merges in count():
-            alike = {
-                name: [part for part, age in entry.changes.items() if age == merges]
-                for name, entry in self.catalog.collections.items()
-            }
-            due = self.catalog.select(name for name in alike if len(alike[name]) >= PARTS_PER_MERGE)
-            if not due:
+
+        def logs(catalog: Catalog) -> Iterator[tuple[str, dict[str, int]]]:
+            for name, entry in catalog.select(layout).items():
+                yield name, entry.sweeps
+                yield from ((name, bucket.changes) for bucket in entry.buckets)
+
+        layout = self._selection(self.own()).layout
+        for age in count():
+            alike = ((name, upkeep.due_for_merge(log, age)) for name, log in logs(self.catalog))
+            if not (due := [Part(name, part) for name, parts in alike for part in parts]):
                 return
-            folders = (self._folder(due[name], part) for name in due for part in alike[name])
-            parts, totals = self._write_changes(condense_changes(self._read(folders)))
+            merged = condense_changes(read_parts(self.root, due, PART_FIELDS))
+            written = self._write(merged, "'changes'", layout)
             with self._commit() as catalog:
-                for name, _, merged in parts:
-                    others = {part: age for part, age in due[name].changes.items() if age != merges}
-                    catalog.entry(name).changes = {**others, merged: merges + 1}
-                    catalog.key_bytes[merged] = totals["key_bytes"]
-
-    def _write_changes(
-        self, changes: DataFrame, load: Load | None = None
-    ) -> tuple[list[Part], dict[str, Any]]:
-        """Write change parts. Their ``key_bytes`` include the ids that their filters end.
+                for _, log in logs(catalog):
+                    for part in upkeep.due_for_merge(log, age):
+                        del log[part]
+                self._add(catalog, written, age + 1)
 
-        Snapshots that are small enough to shuffle at no cost are not searched for such ids.
-        """
-        parts, totals = self._write(changes, "'changes'", load)
-        if totals["swept"]:
-            base = self._base(self.catalog.select(totals["swept"]))
-            if not fits_broadcast(self.spark, estimated_bytes(base)):
-                ended = swept_versions(base, self._read_parts(parts)).select(*BY_ID).distinct()
-                totals["key_bytes"] += ended.selectExpr(f"sum({row_bytes(ended)})").first()[0] or 0
-        return parts, totals
+    def _write_folded(
+        self,
+        chosen: Selection,
+        records: DataFrame,
+        changes: DataFrame | None = None,
+        load: Load | None = None,
+        filter_keys: Sequence[str] | None = None,
+    ) -> _Written:
+        """Write snapshots and marks. Collections that are chosen whole are laid out anew."""
+        edits = [] if changes is None else [as_part_rows(changes)]
+        if earlier := chosen.parts(lambda bucket: [bucket.marks, *bucket.changes]):
+            edits.append(read_parts(self.root, earlier, PART_FIELDS))
+        rows, layout = as_part_rows(_as_upserts(records)), chosen.layout
+        if edits:
+            rows = rows.union(as_part_rows(as_marks(reduce(DataFrame.union, edits))))
+        if whole := chosen.whole:
+            counted = records.where(in_collections(whole))
+            layout |= dict.fromkeys(whole, 1) | upkeep.choose_layout(counted, chosen.base(), *edits)
+        return self._write(rows, "IF(op = 'upsert', 'records', 'marks')", layout, load, filter_keys)
 
     def _write(
-        self, rows: DataFrame, kind: str, load: Load | None = None
-    ) -> tuple[list[Part], dict[str, Any]]:
-        rows, is_new = _as_part_rows(rows), f"seq.load = {load.number}" if load else "false"
-        return write_parts(
-            rows,
-            self._root,
-            kind,
-            swept=f"collect_set(IF({IS_SWEEP}, collection_name, NULL))",
+        self,
+        rows: DataFrame,
+        kind: str,
+        layout: Mapping[str, int],
+        load: Load | None = None,
+        filter_keys: Sequence[str] | None = None,
+    ) -> _Written:
+        keys = self.filter_keys if filter_keys is None else filter_keys
+        rows, is_new = as_part_rows(rows), f"seq.load = {load.number}" if load else "false"
+        parts, totals = write_parts(
+            with_term_columns(rows, keys),
+            self.root,
+            kind=f"IF({IS_SWEEP}, 'sweeps', {kind})",
+            number=f"IF({IS_SWEEP}, 0, {bucket_number(layout)})",
+            order=[*map(term_column, keys), "id"],
             key_bytes=f"sum({row_bytes(rows.select(*BY_ID))})",
             new_rows=f"count_if({is_new})",
             highest_no=f"max(IF({is_new}, seq.no, NULL))",
         )
+        highest_no = totals["highest_no"] if totals["new_rows"] else None
+        return _Written(parts, layout, totals["key_bytes"], highest_no)
 
-    def _claim(self, catalog: Catalog, name: str, label: str | None = None) -> CatalogEntry:
+    def _claim(self, catalog: Catalog, name: str) -> CatalogEntry:
         """The entry of a collection that is about to get records of this model."""
-        entry = catalog.entry(name)
         self.check_model(name, catalog)
-        entry.model, entry.label = self.model_name, label or entry.label
+        entry = catalog.entry(name)
+        entry.model = self.model_name
         return entry
 
     @contextmanager
-    def _commit(
-        self, clearing: Iterable[str] = (), dropping: Iterable[str] = ()
-    ) -> Iterator[Catalog]:
-        edited, dropped = deepcopy(self.catalog), name_set(dropping)
-        edited.collections.update({name: CatalogEntry() for name in dropped})
-        for name in clearing:
-            edited.entry(name).reset()
+    def _commit(self, load: Load | None = None, *reached: int | None) -> Iterator[Catalog]:
+        """A draft of the next catalog, in which ``load`` has ``reached`` these row numbers."""
+        edited = deepcopy(self.catalog)
+        for number in set(reached) - {None}:
+            edited.note_load(load, number)
         yield edited
         if edited != self.catalog:
-            pending = {part for entry in edited.collections.values() for part in entry.changes}
-            edited.key_bytes = {part: edited.key_bytes[part] for part in pending}
+            edited.forget_unused_sizes()
             edited.dimensions[self.model_name] = self.dimension
             self._journal.publish(asdict(edited))
             self.catalog = edited
-        self.release(dropped)
-
-    def _folder(self, entry: CatalogEntry, part: str) -> Location:
-        return part_folder(self._root, entry.label, part)
-
-    def _read_parts(self, parts: Iterable[Part]) -> DataFrame:
-        return self._read(part_folder(self._root, label, name) for _, label, name in parts)
 
-    def _read(self, folders: Iterable[Location]) -> DataFrame:
-        if paths := sorted(folder.path for folder in folders):
-            return read_folders(self.spark, paths, _PART_SCHEMA)
-        return self._nothing
 
-    @cached_property
-    def _nothing(self) -> DataFrame:
-        return local_table(self.spark, [], _PART_SCHEMA)
-
-
-def _as_part_rows(rows: DataFrame) -> DataFrame:
-    present = rows.columns
-    return rows.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in _PART_FIELDS.items()
-        )
-    )
+def _as_upserts(records: DataFrame) -> DataFrame:
+    return records.withColumn("op", F.lit("upsert"))

@@ -1,10 +1,12 @@
 """Files and folders on whatever file system Spark writes to."""
 
+import hashlib
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -17,22 +19,65 @@ from nearframe.session import Tally
 _SMALL_WRITE_BYTES = 32 << 20
 # Small row groups let a scan skip most of a sorted file, and let many tasks share it.
 _SORTED_ROW_GROUP_BYTES = 8 << 20
-# A readable stem plus a hash, so that any two names get different folders on any file system.
+# Lets a scan for a few ids skip row groups that are sorted by something else.
+_BLOOM_FILTER_ON_ID = {
+    "parquet.bloom.filter.enabled#id": True,
+    "parquet.bloom.filter.fpp#id": 0.0001,
+    "parquet.bloom.filter.max.bytes": 256 << 10,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#id": 8,
+}
+# What ``collection_folder`` computes, in SQL.
 _LABEL = """concat(
     left(regexp_replace(collection_name, '[^A-Za-z0-9]+', '_'), 40),
     '-', left(sha2(collection_name, 256), 16))"""
 
-# The part folders that this process has created, by root and collection. Only these are removed.
-_own_parts: dict[tuple[str, str], dict[str, "Location"]] = defaultdict(dict)
+# The part folders that this process has created, by their root. Only these are ever removed.
+_own_parts: dict[str, dict["Part", "Location"]] = defaultdict(dict)
 
 
 class Part(NamedTuple):
-    """What one write added to one collection."""
+    """A folder that one write added to one collection, named ``<kind>-<number>-<write>``."""
 
     collection_name: str
-    label: str
     name: str
 
+    @property
+    def kind(self) -> str:
+        """What its rows are."""
+        return self.name.split("-")[0]
+
+    @property
+    def number(self) -> int:
+        """What tells it from the other parts of its kind that the write added."""
+        return int(self.name.split("-")[1])
+
+    @property
+    def write(self) -> str:
+        """What all parts of one write have in common."""
+        return self.name.split("-")[2]
+
+
+@dataclass(frozen=True)
+class Cleanup:
+    """What became of the folders that are no longer in use.
+
+    Attributes:
+        freed_bytes: The size of those that this process had written, and has now deleted.
+        left: The others, with their sizes. The library never deletes these; a retention job may.
+    """
+
+    freed_bytes: int = 0
+    left: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def left_bytes(self) -> int:
+        """The size of all folders that are ``left``."""
+        return sum(self.left.values())
+
+    def __add__(self, other: "Cleanup") -> "Cleanup":
+        return Cleanup(self.freed_bytes + other.freed_bytes, {**self.left, **other.left})
+
 
 def unique_name() -> str:
     """A name for a file or folder that no other write, past or concurrent, has used."""
@@ -66,8 +111,11 @@ class Location:
     def stamp(self) -> str:
         """A text that differs between files or folders, and after one of them is rewritten."""
         modified = self._files.getFileStatus(self._target).getModificationTime()
-        size = self._files.getContentSummary(self._target).getLength()
-        return f"{self.qualified()} {modified} {size}"
+        return f"{self.qualified()} {modified} {self.size()}"
+
+    def size(self) -> int:
+        """The bytes of this file or of all files below this folder; 0 if it is missing."""
+        return self._files.getContentSummary(self._target).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
         """The content of this small file."""
@@ -107,55 +155,82 @@ class Location:
         return self._target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def part_folder(root: Location, label: str, part: str) -> Location:
-    """Where a part of a collection lies."""
-    return root / f"collection={label}" / f"part={part}"
+def collection_folder(root: Location, name: str) -> Location:
+    """A readable stem plus a hash, so that any two names get different folders on any system."""
+    stem, digest = re.sub("[^A-Za-z0-9]+", "_", name), hashlib.sha256(name.encode()).hexdigest()
+    return root / f"collection={stem[:40]}-{digest[:16]}"
+
+
+def part_folder(root: Location, part: Part) -> Location:
+    """Where a part lies."""
+    return collection_folder(root, part.collection_name) / f"part={part.name}"
+
+
+def parts_on_disk(root: Location, name: str) -> list[Part]:
+    """All parts in a collection's folder, whether they are in use or not."""
+    folders = (each for each in collection_folder(root, name).names() if each.startswith("part="))
+    return [Part(name, folder.removeprefix("part=")) for folder in folders]
 
 
 def write_parts(
     rows: DataFrame,
     root: Location,
     kind: str,
+    number: str = "0",
     by: Sequence[str] = (),
     order: Sequence[str] = (),
     **aggregates: str,
 ) -> tuple[list[Part], dict[str, Any]]:
     """In one job, write each collection's rows as new parts in its own folder under ``root``.
 
-    ``kind`` is SQL for the word with which a row's part name begins. ``by`` adds levels of folders
-    and ``order`` sorts their files. Also returns the ``aggregates`` of all rows.
+    ``kind`` and ``number`` are SQL for those of a row's part. ``by`` adds levels of folders and
+    ``order`` sorts their files. Also returns the ``aggregates`` of all rows.
     """
-    # Rebalancing gives small collections one file each and splits large ones among many tasks.
-    placed = rows.hint("rebalance", "collection_name", *by)
+    named = rows.selectExpr("*", f"concat_ws('-', {kind}, {number}, '{unique_name()}') AS part")
+    # Rebalancing gives small parts one file each and splits large ones among many tasks.
+    placed = named.hint("rebalance", "collection_name", "part", *by)
     if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
-        placed = rows.repartition(root.spark.sparkContext.defaultParallelism, "collection_name")
-    part, folders = f"concat({kind}, '-{unique_name()}') AS part", ["collection", "part", *by]
+        cores = root.spark.sparkContext.defaultParallelism
+        placed = named.repartition(cores, "collection_name", "part")
     tally = Tally(
-        placed.selectExpr("*", f"{_LABEL} AS collection", part),
-        parts="collect_set(struct(collection_name, collection, part))",
+        placed.selectExpr("*", f"{_LABEL} AS collection"),
+        parts="collect_set(struct(collection_name, part))",
         **aggregates,
     )
+    folders = ["collection", "part", *by]
     writer = tally.frame.sortWithinPartitions(*folders, *order).write
     if order:
         writer = writer.option("parquet.block.size", _SORTED_ROW_GROUP_BYTES)
+        writer = writer if order[0] == "id" else writer.options(**_BLOOM_FILTER_ON_ID)
     writer.mode("append").partitionBy(*folders).parquet(root.path)
-    totals, home = tally.totals(), root.qualified()
+    totals = tally.totals()
     parts = [Part(*row) for row in totals.pop("parts") or []]
-    for collection_name, label, name in parts:
-        _own_parts[home, collection_name][name] = part_folder(root, label, name)
+    _own_parts[root.qualified()].update({part: part_folder(root, part) for part in parts})
     return parts, totals
 
 
-def remove_own_parts(root: Location, collection_name: str, in_use: Iterable[str] = ()) -> None:
-    """Delete the parts of a collection that this process wrote, but for those ``in_use``."""
-    own = _own_parts[root.qualified(), collection_name]
-    for part in own.keys() - set(in_use):
-        own.pop(part).remove()
-
-
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """The Parquet files in the given folders, whose names add no columns."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+def release_parts(root: Location, in_use: Mapping[str, Iterable[str]]) -> Cleanup:
+    """Of the parts of these collections that are not ``in_use``, delete this process's own."""
+    own, freed, left = _own_parts[root.qualified()], 0, {}
+    for name, used in in_use.items():
+        for part in set(parts_on_disk(root, name)) - {Part(name, each) for each in used}:
+            folder = part_folder(root, part)
+            if part in own:
+                freed += folder.size()
+                own[part].remove()
+                del own[part]
+            else:
+                left[folder.path] = folder.size()
+    return Cleanup(freed, left)
+
+
+def read_parts(root: Location, parts: Iterable[Part], fields: Mapping[str, str]) -> DataFrame:
+    """The rows of some parts, under the given names and types."""
+    if paths := sorted(part_folder(root, part).path for part in parts):
+        schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+        return root.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items())
+    return root.spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 class Journal:

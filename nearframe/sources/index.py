@@ -2,53 +2,76 @@
 
 ::
 
-    <path>/versions/<version>/0000000002.json                   the parts in use
-    <path>/collection=<label>/part=cells-<name>/                centroids, with their counts
-    <path>/collection=<label>/part=vectors-<name>/shard=<n>/    whole packs of cells, sorted by cell
-    <path>/collection=<label>/part=removed-<name>/              ids whose earlier vectors are void
+    <path>/versions/<version>/0000000002.json              the parts in use
+    <path>/collection=<label>/part=cells-*/                centroids, with their counts
+    <path>/collection=<label>/part=vectors-*/shard=<n>/    vectors and their codes, sorted by cell
+    <path>/collection=<label>/part=added-*/shard=<n>/      the same for later writes
+    <path>/collection=<label>/part=removed-*/              the ids of those that are void
 
 One job serves all collections that a build or an update concerns. It adds parts to their folders
 and neither reads nor writes those of the others. Versions share the parts that they have in common.
+An update reads no vectors but those that it adds, and moves the cells' counts by the difference.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
+from nearframe.functions.codes import code_of
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
-from nearframe.operators.changes import BY_ID, Effects, change_effects
+from nearframe.operators.changes import BY_ID, change_effects
 from nearframe.operators.filters import BY_FILTER, eligibility, with_signature_lists
+from nearframe.operators.lookups import pushed_ids, with_ids
 from nearframe.operators.options import effective_breadth, with_defaults, with_metric
-from nearframe.operators.probing import count_members, route, scan_probes
+from nearframe.operators.probing import SHORTLIST, count_members, route, scan_codes, scan_probes
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.sizing import (
     broadcast_if_small,
     collection_names,
-    fits_broadcast,
     hint_by_size,
     in_collections,
     row_bytes,
 )
-from nearframe.session import Tally, materialize
-from nearframe.sources.files import Journal, Location, part_folder, remove_own_parts, write_parts
+from nearframe.session import Tally, materialize, size_setting
+from nearframe.sources.files import (
+    Cleanup,
+    Journal,
+    Location,
+    Part,
+    part_folder,
+    release_parts,
+    write_parts,
+)
 from nearframe.sources.tables import local_table
+from nearframe.sources.upkeep import due_for_merge
 
 _VECTOR_COLUMNS = ["collection_name", "id", "seq", "embedding", "metadata"]
+_VERSION = [*BY_ID, "seq"]
+_MEMBER = [*BY_ID, "added_in"]
 _BY_CELL = ["collection_name", "cell"]
+# The kinds of parts that make up each table.
+_KINDS = {"cells": ["cells"], "vectors": ["vectors", "added"], "removed": ["removed"]}
 _PACKS_PER_SHARD = 8
 # Numbers start far apart for different collections, so that one list of them selects folders.
 _SHARD = f"int(pmod(xxhash64(collection_name), {1 << 30}) + pack DIV {_PACKS_PER_SHARD})"
-_MOST_PARTS = 8
+_MOST_PUSHED_CELLS = 1000
+# Codes pay if at least this many are scanned for each vector that is then fetched.
+_CODES_PER_VECTOR = 16
 # Records that pass a filter are often far from the query, where centroids are a poorer guide.
 _FILTERED_CAUTION = 3.0
 # With four times the records, a collection should have twice the cells.
-_IS_OUTGROWN = "records > 4 * trained_on"
+_OUTGROWN_AT = 4
+_TRAINED_ON = "bigint(round(cells * cell_size)) AS trained_on"
+_SIZES = f"""struct(sum(records) OVER (PARTITION BY collection_name) AS records,
+    sum(void) OVER (PARTITION BY collection_name) AS void, {_TRAINED_ON})"""
 
 
 @dataclass
@@ -57,18 +80,19 @@ class _State:
 
     Attributes:
         update: The number of updates since the build.
-        parts: Per collection, the names of its parts; each begins with the name of its table.
+        parts: Per collection, the names of its parts.
         origins: Per collection, what the caller noted about the data that it reflects.
-        removed_bytes: A bound on the size of all ``removed`` parts.
+        sizes: Per collection, its ``records``, ``void`` vectors and those it was ``trained_on``.
+        id_bytes: The size of the widest row of any ``removed`` part.
     """
 
     dimension: int = 0
     update: int = 0
     schemas: dict[str, str] = field(default_factory=dict)
-    labels: dict[str, str] = field(default_factory=dict)
     parts: dict[str, list[str]] = field(default_factory=dict)
     origins: dict[str, list[str]] = field(default_factory=dict)
-    removed_bytes: int = 0
+    sizes: dict[str, dict[str, int]] = field(default_factory=dict)
+    id_bytes: int = 0
 
 
 class CellIndex:
@@ -77,8 +101,8 @@ class CellIndex:
     def __init__(self, spark: SparkSession, path: str, version: str = "current"):
         self.spark = spark
         self.version = version
-        self._location = Location(spark, path)
-        self._journal = Journal(self._location / "versions" / version)
+        self.location = Location(spark, path)
+        self._journal = Journal(self.location / "versions" / version)
         self._state = _State(**self._journal.read_newer() or {})
         self._scope: set[str] | None = None
 
@@ -89,12 +113,12 @@ class CellIndex:
 
     @property
     def origins(self) -> Mapping[str, list[str]]:
-        """What ``sync`` was last told about each collection's data."""
+        """What the index was last told about each collection's data."""
         return self._state.origins
 
     def branch(self, version: str) -> "CellIndex":
         """Another version, which starts as this one unless it exists, and changes on its own."""
-        branched = CellIndex(self.spark, self._location.path, version)
+        branched = CellIndex(self.spark, self.location.path, version)
         if not branched.exists:
             branched._state = self._state
         return branched
@@ -119,9 +143,10 @@ class CellIndex:
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the index up to date with usable changes, which come after all that it holds."""
-        members = self.members(collection_names(changes)).select(*_VECTOR_COLUMNS)
+        members = self.members(collection_names(changes))
+        ended, added = change_effects(members.select(*_VECTOR_COLUMNS), changes)
         with self._commit() as draft:
-            draft._update(change_effects(members, changes))
+            draft._update(with_ids(members, ended), materialize(added))
 
     def retrain(self, names: Sequence[str]) -> None:
         """Give the named collections new cells, trained on all the vectors that they have now."""
@@ -130,38 +155,56 @@ class CellIndex:
                 draft._forget(names)
                 draft._index_anew(self.members(names).select(*_VECTOR_COLUMNS))
 
-    def sync(
+    def renew(self, records: DataFrame, dimension: int, origins: Mapping[str, list[str]]) -> None:
+        """Train and index the collections in ``origins`` anew, from all their ``records``."""
+        with self._commit(None if self.exists else _State(dimension)) as draft:
+            draft._forget(origins)
+            draft._state.origins.update(origins)
+            draft._index_anew(records)
+
+    def catch_up(
         self,
-        records: DataFrame,
-        dimension: int,
+        edits: DataFrame | None,
+        compared: tuple[DataFrame, Column] | None,
         origins: Mapping[str, list[str]],
-        *,
-        retrain: bool = False,
     ) -> None:
-        """Make the collections in ``origins`` equal ``records``, indexing only what differs.
+        """Bring the collections in ``origins`` up to date, keeping their cells.
 
-        Those that are new or have outgrown their cells, and with ``retrain`` all, are indexed anew.
+        Args:
+            edits: The newest upsert or delete of some ids.
+            compared: All records whose id meets a condition, and that condition. Those of them that
+                the index lacks are told by their id and ``seq`` alone.
         """
-        kept = set() if retrain else origins.keys() & self._state.parts.keys()
-        if kept:
-            sizes = records.groupBy("collection_name").agg(F.expr("count(*) AS records"))
-            outgrown = sizes.join(self._trainings(kept), "collection_name").where(_IS_OUTGROWN)
-            kept.difference_update(collection_names(outgrown))
-        with self._commit(None if self.exists else _State(dimension)) as draft:
-            draft._forget(origins.keys() - kept)
+        members, held, wanted = self.members(origins), [], []
+        if edits is not None:
+            edits = materialize(edits.select(*_VECTOR_COLUMNS, "op"))
+            held.append(with_ids(members, edits))
+            wanted.append(edits.where("op = 'upsert'").drop("op"))
+        if compared is not None:
+            held.append(members.where(compared[1]))
+            wanted.append(compared[0].select(*_VECTOR_COLUMNS))
+        with self._commit() as draft:
             draft._state.origins.update(origins)
-            if kept:
-                draft._update(self._differences(records.where(in_collections(kept)), kept))
-            if not kept or origins.keys() - kept:
-                draft._index_anew(records.where(~in_collections(kept)))
+            if held:
+                draft._update(*(reduce(DataFrame.unionByName, side) for side in (held, wanted)))
+
+    def outgrown(self, names: Iterable[str]) -> set[str]:
+        """Those of the collections whose cells have become needlessly full."""
+        sizes = ((name, self._state.sizes.get(name)) for name in names)
+        return {name for name, n in sizes if n and n["records"] > _OUTGROWN_AT * n["trained_on"]}
 
     def drop(self, names: Iterable[str]) -> None:
-        """Remove collections from the index, and delete what this process wrote for them."""
+        """Remove collections from the index."""
         if known := (self._state.parts.keys() | self._state.origins.keys()) & set(names):
             with self._commit() as draft:
                 draft._forget(known)
-            for name in known:
-                remove_own_parts(self._location, name)
+
+    def release(self, names: Iterable[str]) -> Cleanup:
+        """Delete the parts that this process wrote for the collections and that no version uses."""
+        saved = (self.location / "versions").names()
+        versions = [CellIndex(self.spark, self.location.path, each)._state.parts for each in saved]
+        in_use = {name: [p for parts in versions for p in parts.get(name, [])] for name in names}
+        return release_parts(self.location, in_use)
 
     def health(self) -> DataFrame:
         """Per non-empty collection, how well the cells that it was trained with still fit.
@@ -181,7 +224,7 @@ class CellIndex:
                 F.expr("count_if(is_new) AS added"),
                 F.expr(f"try_divide({error('is_new')}, {error('NOT is_new')}) AS drift"),
             )
-            .selectExpr("*", f"{_IS_OUTGROWN} AS outgrown")
+            .selectExpr("*", f"records > {_OUTGROWN_AT} * trained_on AS outgrown")
         )
 
     def centroids(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -191,12 +234,10 @@ class CellIndex:
     def members(self, names: Iterable[str] | None = None) -> DataFrame:
         """The indexed vectors with their ``cell`` and their ``offset`` from its centroid."""
         members = self._read("vectors", names)
-        if not self._folders("removed", names):
+        if not (void := self._total("void", names)):
             return members
-        last_removal = F.expr("max(ended_in) AS ended_in")
-        removed = self._read("removed", names).groupBy(*BY_ID).agg(last_removal)
-        marked = members.join(hint_by_size(removed, self._state.removed_bytes), BY_ID, "left")
-        return marked.where("ended_in IS NULL OR ended_in <= added_in").drop("ended_in")
+        removed = hint_by_size(self._read("removed", names), void * self._state.id_bytes)
+        return members.join(removed, _MEMBER, "left_anti")
 
     def read_cells(self, name: str, cells: Sequence[int]) -> DataFrame:
         """The members of some cells of one collection.
@@ -204,7 +245,7 @@ class CellIndex:
         Other shards stay unread, and within a shard the sort order lets the scan skip other cells.
         """
         chosen = F.col("cell").isin(list(cells))
-        return self.members([name]).where(_in_shards(self.centroids([name]).where(chosen)) & chosen)
+        return self.members([name]).where(_in_cells(self.centroids([name]).where(chosen)) & chosen)
 
     def search(
         self,
@@ -217,7 +258,7 @@ class CellIndex:
 
         Queries may bring an ``ef_search``, and a ``metadata_filter`` that confines them. Each gets
         ``k`` hits whenever that many records are eligible. Queries are routed on counts per cell,
-        and only the shards that they then visit have their vectors read.
+        and only the shards that they then visit are read.
         """
         dimension = self._state.dimension
         queries = with_defaults(queries, k=defaults.K, ef_search=defaults.EF_SEARCH)
@@ -232,18 +273,31 @@ class CellIndex:
         else:
             probes = route(queries, self.centroids(), BY_COLLECTION, dimension)
 
-        last_pack = "max(array_max(visits.pack))"
-        tally = Tally(probes, names="collect_set(collection_name)", highest_pack=last_pack)
+        tally = Tally(
+            probes,
+            names="collect_set(collection_name)",
+            compared="sum(compared)",
+            shortlisted=f"sum(least({SHORTLIST}, compared))",
+        )
         probes, visited = materialize(tally.frame), F.lit(True)
-        names, highest_pack = tally.totals().values()
-        if highest_pack >= _PACKS_PER_SHARD:
-            packs = probes.selectExpr("collection_name", "explode(visits.pack) AS pack")
-            visited = _in_shards(packs)
-        members = self.members(names or []).where(visited)
-        members = members.select(*BY_ID, "seq", "embedding", "cell", "pack")
+        names, compared, shortlisted = tally.totals().values()
+        records, tile = self._total("records", names or []), size_setting(self.spark, "tileRecords")
+        if records > tile:
+            visits = probes.selectExpr("collection_name", "inline(visits)")
+            visited = _in_cells(visits.withColumn("cell", F.explode("cells")))
+        scanned = members = self.members(names or []).where(visited).drop("metadata")
         if eligible is not None:
-            members = with_signature_lists(members, eligible.where(visited))
-        return scan_probes(probes, members, dimension, ["seq", "id"], with_cosine=with_cosine)
+            scanned = with_signature_lists(members, eligible.where(visited))
+        scanned = scanned.drop("offset", "added_in", "shard")
+        if min(compared, records) <= max(_CODES_PER_VECTOR * shortlisted, tile):
+            vectors = scanned.drop("code")
+            return scan_probes(probes, vectors, dimension, ["seq", "id"], with_cosine=with_cosine)
+
+        def vectors_of(shortlists: DataFrame) -> DataFrame:
+            return members.where(_in_cells(shortlists) & pushed_ids(shortlists))
+
+        codes = scanned.drop("embedding")
+        return scan_codes(probes, codes, vectors_of, dimension, with_cosine=with_cosine)
 
     @contextmanager
     def _commit(self, start: _State | None = None) -> Iterator["CellIndex"]:
@@ -257,13 +311,12 @@ class CellIndex:
 
     def _forget(self, names: Iterable[str]) -> None:
         for name in names:
-            for known in (self._state.labels, self._state.parts, self._state.origins):
+            for known in (self._state.parts, self._state.origins, self._state.sizes):
                 known.pop(name, None)
 
-    def _let_go(self, names: Iterable[str], *tables: str) -> None:
-        parts = self._state.parts
-        for name in names:
-            parts[name] = [part for part in parts[name] if not part.startswith(tables)]
+    def _let_go(self, parts: Iterable[Part]) -> None:
+        for name, part in parts:
+            self._state.parts[name].remove(part)
 
     def _index_anew(self, records: DataFrame, trained: DataFrame | None = None) -> None:
         """Train and index collections that the index does not have."""
@@ -275,97 +328,142 @@ class CellIndex:
             untrained = vectors.join(trained.where("cell = 0"), "collection_name", "left_anti")
             centroids = train_centroids(untrained, dimension)
             centroids = materialize(centroids.union(trained.select(*centroids.columns)))
-        centroids = centroids.withColumn("trained_in", F.lit(self._state.update))
-        self._count(self._add_vectors(vectors, centroids), centroids)
-
-    def _update(self, effects: Effects) -> None:
-        """Remove and add vectors. Only collections that have no centroids yet are trained."""
-        state, known = self._state, in_collections(self._state.parts)
-        ended = effects.ended.where(known).withColumn("ended_in", F.lit(state.update))
-        touched = self._write("removed", ended)
-        tally = Tally(effects.added, names="collect_set(collection_name)")
-        added = materialize(tally.frame).where(is_valid_vector("embedding", state.dimension))
-        receiving = set(tally.totals()["names"] or [])
-        centroids = self.centroids(touched | receiving)
-        self._count(touched | self._add_vectors(added, centroids), centroids)
-        if receiving - state.parts.keys():
-            self._index_anew(added.where(~known))
-        self._fold()
-
-    def _fold(self) -> None:
-        """Rewrite collections with many parts, or with more removed ids than can be broadcast."""
-        state = self._state
-        due = {name for name, parts in state.parts.items() if len(parts) > _MOST_PARTS}
-        too_large = not fits_broadcast(self.spark, state.removed_bytes)
-        if too_large:
-            due.update(name for name in state.parts if self._folders("removed", [name]))
+        counts = f"{self._state.update} AS trained_in", "0L AS records", "0L AS void"
+        centroids = centroids.selectExpr("*", *counts)
+        self._count(centroids, self._write("vectors", self._placed(vectors, centroids)))
+
+    def _update(self, held: DataFrame, wanted: DataFrame) -> None:
+        """Replace the members ``held`` by the records ``wanted``, leaving those that are both.
+
+        Only collections that have no centroids yet are trained.
+        """
+        state, known = self._state, set(self._state.parts)
+        differences = (
+            held.select(*_VERSION, "added_in", "cell")
+            .join(wanted.selectExpr(*_VERSION, "true AS is_wanted"), _VERSION, "full")
+            .where("cell IS NULL OR is_wanted IS NULL")
+        )
+        tally = Tally(
+            differences,
+            gaining="collect_set(IF(is_wanted, collection_name, NULL))",
+            losing="collect_set(IF(is_wanted, NULL, collection_name))",
+            size=f"sum({row_bytes(differences)})",
+        )
+        differences = materialize(tally.frame)
+        gaining, losing = (set(tally.totals()[side] or []) for side in ("gaining", "losing"))
+        missing = hint_by_size(differences.where("is_wanted"), tally.totals()["size"])
+        added = wanted.where(is_valid_vector("embedding", state.dimension))
+        added, ended = added.join(missing, _VERSION, "left_semi"), differences.where("cell >= 0")
+
+        centroids, new_parts = self.centroids(gaining | losing), []
+        if losing:
+            self._write("removed", ended.select(*_MEMBER))
+        if gaining & known:
+            new_parts = self._write("vectors", self._placed(added, centroids), "added")
+        if losing or new_parts:
+            self._count(centroids, new_parts, ended)
+            self._tidy((gaining | losing) & known)
+        if gaining - known:
+            self._index_anew(added.where(~in_collections(known)))
+
+    def _tidy(self, names: set[str]) -> None:
+        """Rewrite collections of which much is void, and merge the small parts of the others."""
+        percent, tile = (size_setting(self.spark, each) for each in ("foldPercent", "tileRecords"))
+        sizes = {name: self._state.sizes[name] for name in names}.items()
+        due = {name for name, n in sizes if 100 * n["void"] > percent * max(n["records"], tile)}
         if due:
-            members = self.members(due)
-            self._let_go(due, "vectors", "removed")
-            self._write("vectors", members)
-        if too_large:
-            state.removed_bytes = 0
-
-    def _differences(self, records: DataFrame, names: Iterable[str]) -> Effects:
-        version, keys = F.xxhash64("seq", "embedding", "metadata"), [*BY_ID, "version"]
-        wanted = records.withColumn("version", version)
-        held = self.members(names).withColumn("version", version)
-        missing = broadcast_if_small(wanted.select(*keys).join(held, keys, "left_anti"))
-        ended = held.join(wanted, keys, "left_anti").select(*BY_ID)
-        return Effects(ended, wanted.join(missing, keys, "left_semi"))
-
-    def _trainings(self, names: Iterable[str] | None = None) -> DataFrame:
-        trained_on = "bigint(round(cells * cell_size)) AS trained_on"
-        firsts = self.centroids(names).where("cell = 0")
-        return firsts.selectExpr("collection_name", "trained_in", "cells", trained_on)
-
-    def _add_vectors(self, vectors: DataFrame, centroids: DataFrame) -> set[str]:
-        placed = (
+            members, zero = self.members(due), F.lit(0).cast("long")
+            centroids = self.centroids(due).withColumns({"records": zero, "void": zero})
+            self._let_go(self._parts("vectors", due) + self._parts("removed", due))
+            self._count(centroids, self._write("vectors", members))
+        self._merge("vectors", "added", names)
+        self._merge("removed", "removed", names)
+
+    def _merge(self, table: str, kind: str, names: set[str]) -> None:
+        """Merge parts whose numbers show that they have equally many merges behind them."""
+        for age in count():
+            due = []
+            for name in names:
+                ages = {p.name: p.number for p in self._parts(table, [name]) if p.kind == kind}
+                due += [Part(name, part) for part in due_for_merge(ages, age)]
+            if not due:
+                return
+            self._let_go(due)
+            self._write(table, self._read_parts(table, due), kind, age + 1)
+
+    def _trainings(self) -> DataFrame:
+        firsts = self.centroids().where("cell = 0")
+        return firsts.selectExpr("collection_name", "trained_in", "cells", _TRAINED_ON)
+
+    def _placed(self, vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+        noted = {"added_in": F.lit(self._state.update), "shard": F.expr(_SHARD)}
+        return (
             assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids, self._state.dimension)
             .withColumnRenamed("distance", "offset")
-            .withColumns({"added_in": F.lit(self._state.update), "shard": F.expr(_SHARD)})
+            .withColumns({"code": code_of("embedding"), **noted})
         )
-        return self._write("vectors", placed)
-
-    def _count(self, names: set[str], centroids: DataFrame) -> None:
-        """Save the cells of the named collections with their present numbers of members."""
-        counts = self.members(names).groupBy(*_BY_CELL).agg(F.expr("count(*) AS records"))
-        cells = centroids.drop("records").join(counts, _BY_CELL, "left")
-        self._let_go(names, "cells")
-        self._write("cells", cells.where(in_collections(names)).fillna({"records": 0}))
-
-    def _write(self, table: str, rows: DataFrame) -> set[str]:
-        """Add a part to each collection that has rows, and return their names."""
-        layout = {"by": ["shard"], "order": ["cell"]} if table == "vectors" else {}
-        size = f"sum({row_bytes(rows) if table == 'removed' else 0})"
-        written, totals = write_parts(rows, self._location, f"'{table}'", **layout, size=size)
-        self._state.removed_bytes += totals["size"]
-        self._state.schemas.setdefault(table, rows.schema.toDDL())
-        for name, label, part in written:
-            self._state.labels[name] = label
-            self._state.parts.setdefault(name, []).append(part)
-        return {name for name, _, _ in written}
-
-    def _folders(self, table: str, names: Iterable[str] | None) -> list[str]:
-        state = self._state
-        if names is None:
-            names = state.parts if self._scope is None else self._scope
-        return sorted(
-            part_folder(self._location, state.labels[name], part).path
-            for name in names
-            for part in state.parts.get(name, [])
-            if part.startswith(table)
+
+    def _count(self, cells: DataFrame, added: list[Part], ended: DataFrame | None = None) -> None:
+        """Save ``cells`` with their counts moved by some new parts and some ``ended`` members."""
+        moves = self._read_parts("vectors", added).selectExpr(*_BY_CELL, "true AS is_new")
+        if ended is not None:
+            moves = moves.union(ended.selectExpr(*_BY_CELL, "false"))
+        counts = F.expr("count_if(is_new) AS came"), F.expr("count_if(NOT is_new) AS went")
+        moved = (
+            cells.join(moves.groupBy(*_BY_CELL).agg(*counts), _BY_CELL, "left")
+            .fillna(0, ["came", "went"])
+            .withColumn("records", F.expr("records + came - went"))
+            .withColumn("void", F.expr("void + went"))
+            .withColumn("sizes", F.expr(_SIZES))
         )
+        earlier = self._parts("cells", None)
+        saved = {name for name, _ in self._write("cells", moved.drop("came", "went"))}
+        self._let_go(part for part in earlier if part.collection_name in saved)
+
+    def _write(self, table: str, rows: DataFrame, kind: str = "", age: int = 0) -> list[Part]:
+        """Add a part to each collection that has rows, and note what the state keeps of them."""
+        extras = {
+            "cells": {"sizes": "collect_set(struct(collection_name, sizes))"},
+            "vectors": {"by": ["shard"], "order": ["cell", "id"]},
+            "removed": {"widest": f"max({row_bytes(rows)})"},
+        }
+        state, kind = self._state, f"'{kind or table}'"
+        written, totals = write_parts(rows, self.location, kind, str(age), **extras[table])
+        state.sizes.update((name, sizes.asDict()) for name, sizes in totals.get("sizes") or [])
+        state.id_bytes = max(state.id_bytes, totals.get("widest", 0))
+        state.schemas.setdefault(table, rows.drop("sizes").schema.toDDL())
+        for name, part in written:
+            state.parts.setdefault(name, []).append(part)
+        return written
+
+    def _names(self, names: Iterable[str] | None) -> set[str]:
+        asked = self._scope if names is None else names
+        return set(self._state.parts) if asked is None else self._state.parts.keys() & set(asked)
+
+    def _total(self, size: str, names: Iterable[str] | None) -> int:
+        return sum(self._state.sizes[name][size] for name in self._names(names))
+
+    def _parts(self, table: str, names: Iterable[str] | None) -> list[Part]:
+        parts = (Part(name, p) for name in self._names(names) for p in self._state.parts[name])
+        return [part for part in parts if part.kind in _KINDS[table]]
 
     def _read(self, table: str, names: Iterable[str] | None) -> DataFrame:
-        schema, folders = self._state.schemas[table], self._folders(table, names)
-        if not folders:
+        return self._read_parts(table, self._parts(table, names))
+
+    def _read_parts(self, table: str, parts: list[Part]) -> DataFrame:
+        schema = self._state.schemas[table]
+        if not parts:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._location.path)
+        folders = sorted(part_folder(self.location, part).path for part in parts)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*folders).drop("collection", "part")
 
 
-def _in_shards(packs: DataFrame) -> Column:
-    """Whether a member lies in the shard of one of these packs, as a filter on folders."""
-    listed = ", ".join(str(shard) for (shard,) in packs.selectExpr(_SHARD).distinct().collect())
-    return F.expr(f"shard IN ({listed})" if listed else "false")
+def _in_cells(cells: DataFrame) -> Column:
+    """A filter that the members of these cells pass: on folders, and for few cells also on rows."""
+    places = cells.selectExpr(f"{_SHARD} AS shard", "cell").distinct()
+    if len(rows := places.take(_MOST_PUSHED_CELLS + 1)) > _MOST_PUSHED_CELLS:
+        rows = places.select("shard").distinct().collect()
+    lists = (", ".join(map(str, sorted(set(numbers)))) for numbers in zip(*rows))
+    tests = [f"{name} IN ({listed})" for name, listed in zip(places.columns, lists)]
+    return F.expr(" AND ".join(tests) or "false")

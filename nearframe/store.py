@@ -1,21 +1,26 @@
 """The write side: a persistent store of named collections, changed by DataFrames of calls."""
 
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
-from nearframe.functions.loads import Load, as_imported
+from nearframe.functions.literals import is_one_of
+from nearframe.functions.loads import BEFORE_ALL_ROWS, Load, as_imported
 from nearframe.operators import deletes, ingest, tuning
 from nearframe.operators.changes import BY_ID, screen_changes
 from nearframe.operators.embedding import Model, embed_documents, model_dimension
+from nearframe.operators.lookups import listed_records, listed_vectors
+from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.options import checked_metric
 from nearframe.operators.screening import Screened
 from nearframe.operators.sizing import (
     collect_per_collection,
+    estimated_bytes,
+    fits_broadcast,
     hint_by_size,
     in_collections,
     row_bytes,
@@ -23,22 +28,30 @@ from nearframe.operators.sizing import (
 )
 from nearframe.operators.skew import newest
 from nearframe.session import Tally, materialize
+from nearframe.sources.buckets import Selection
 from nearframe.sources.catalog import Settings, name_set
 from nearframe.sources.collections import SavedCollections
+from nearframe.sources.files import Cleanup, collection_folder
 from nearframe.sources.index import CellIndex
 from nearframe.sources.outputs import OutputTable
 from nearframe.view import StoreView
 
-_BEFORE_ALL_ROWS = str(-(2**62))
+_ROW_NUMBERS = {
+    "documents": "doc_no",
+    "text_batches": "batch_no",
+    "changes": "change_no",
+    "delete_requests": "request_no",
+}
 
 
 @dataclass(frozen=True)
 class Addition:
-    """The outcome of adding texts or documents."""
+    """The outcome of adding texts or documents. ``cleanup`` is that of any ``drop_old``."""
 
     entries: DataFrame
     existing: DataFrame
     saved: DataFrame
+    cleanup: Cleanup = field(default_factory=Cleanup)
 
     def receipts(self) -> DataFrame:
         """One row per accepted text: its saved ``id``, its ``action`` and if it was ``kept``.
@@ -67,8 +80,8 @@ class VectorStore:
     Every write is one commit: a job that stops midway leaves the store as it was. Collections are
     created by the first write that names them. Rows that cannot be applied go, with a reason, to
     the tables that ``rejected`` returns. A write that is given a ``load`` name can be repeated
-    under that name without adding a record twice or undoing a later write. Under one name, equal
-    row numbers must mean equal rows.
+    under that name without adding a record twice, undoing a later write or bringing back a record
+    that was deleted since. Under one name, equal row numbers must mean equal rows.
 
     A path may hold collections of several models, each with its own dimension. A store object reads
     and writes those of its ``model_name``, and ``rebuild`` moves others to it.
@@ -125,18 +138,40 @@ class VectorStore:
         given = {"metric": metric and checked_metric(metric), "ef_search": ef_search}
         if not drop_old:
             self.files.check_model(name)
-        self._open({name: given}, [name] if drop_old else [])
+        self._open({name: given}, {name} if drop_old else set())
 
     def records(self, names: Iterable[str] | None = None) -> DataFrame:
         """The current records of the named collections, or of all. Later writes don't show."""
-        return self.files.records(names)
+        return self.files.select(names).records()
 
     def view(self, names: Iterable[str] | None = None, *, approximate: bool = False) -> StoreView:
         """The searches over the current records, exact or through the updated ``index``."""
         names = None if names is None else name_set(names)
         index = self.index(names) if approximate else None
-        settings = self.files.settings()
-        return StoreView(self.records(names), self.dimension, self.model, settings, index)
+        settings, chosen = self.files.settings(), self.files.select(names)
+        records = chosen.records()
+        # Finding out where some ids lie takes longer than scanning a small store.
+        by_id = None if fits_broadcast(self.spark, estimated_bytes(records)) else chosen.holding
+        return StoreView(records, self.dimension, self.model, settings, index, by_id)
+
+    def get_by_ids(self, lookups: DataFrame, columns: Sequence[str] = DOCUMENT) -> DataFrame:
+        """``StoreView.get_by_ids``, for which only the buckets of the listed ids are opened."""
+        found = listed_records(lookups, self.files.select().holding, columns)
+        return found.select("lookup_id", "id", "pos", *columns)
+
+    def vectors_by_ids(self, lookups: DataFrame) -> DataFrame:
+        """``StoreView.vectors_by_ids``, for which only the buckets of the listed ids are opened."""
+        return listed_vectors(lookups, self.files.select().holding, self.dimension)
+
+    def choose_filter_keys(self, keys: Sequence[str]) -> None:
+        """Save these metadata keys as columns, so that filters on them are pushed into the scan.
+
+        Files are sorted by them in this order; put the key that is most filtered on first. Results
+        stay the same. Choosing a further key rewrites the store, so choose before loading it.
+        """
+        if isinstance(keys, str):
+            raise TypeError(f"Pass a list of keys, such as [{keys!r}].")
+        self.files.choose_filter_keys(keys)
 
     def rejected(self, kind: str) -> OutputTable:
         """The quarantine of ``documents``, ``text_batches``, ``changes`` or ``delete_requests``."""
@@ -173,10 +208,10 @@ class VectorStore:
         started = self.files.begin_load(load)
         batches = ingest.non_empty(batches)
         if batches.isEmpty():
-            self._open(settings or {}, name_set(drop_old))
+            dropped = self.files.catalog.not_emptied_by(started, drop_old)
             nothing = self.records([])
-            return Addition(entries=nothing, existing=nothing, saved=nothing)
-        accepted = self._quarantine("text_batches", ingest.screen_text_batches(batches))
+            return Addition(nothing, nothing, nothing, self._open(settings or {}, dropped, started))
+        accepted = self._quarantine("text_batches", ingest.screen_text_batches(batches), started)
         return self._add(ingest.text_entries(accepted, started), started, drop_old, settings)
 
     def add_documents(
@@ -196,7 +231,7 @@ class VectorStore:
             settings: The ``metric`` or ``ef_search`` that it then gives to any collection, by name.
         """
         started = self.files.begin_load(load)
-        accepted = self._quarantine("documents", ingest.screen_documents(documents))
+        accepted = self._quarantine("documents", ingest.screen_documents(documents), started)
         entries = ingest.document_entries(accepted, started, own_ids_first=own_ids_first)
         return self._add(entries, started, drop_old, settings)
 
@@ -206,9 +241,9 @@ class VectorStore:
         Returns each id's newest document with its ``action`` and ``embedding``.
         """
         started = self.files.begin_load(load)
-        accepted = self._quarantine("documents", ingest.screen_documents(documents, need_id=True))
-        entries = ingest.document_entries(accepted, started)
-        synced = materialize(ingest.sync_with_stored(entries, self.files.records(), self.embedder))
+        screened = ingest.screen_documents(documents, need_id=True)
+        entries = ingest.document_entries(self._quarantine("documents", screened, started), started)
+        synced = materialize(ingest.sync_with_stored(entries, self.records(), self.embedder))
         self.files.upsert(synced.where("action != 'unchanged'"), started)
         return synced
 
@@ -217,10 +252,10 @@ class VectorStore:
         started = self.files.begin_load(load)
         sourced = materialize(spread(documents).withColumn("source", ingest.source_file()))
         screened = ingest.screen_documents(sourced, need_source=True)
-        chunks = ingest.newest_chunks(self._quarantine("documents", screened))
+        chunks = ingest.newest_chunks(self._quarantine("documents", screened, started))
         added = ingest.embed_newest(ingest.document_entries(chunks, started), self.embedder)
-        outdated = ingest.outdated_chunks(self.files.records(), chunks).withColumns(
-            {"op": F.lit("delete"), "seq": started.seq(_BEFORE_ALL_ROWS)}
+        outdated = ingest.outdated_chunks(self.records(), chunks).withColumns(
+            {"op": F.lit("delete"), "seq": started.seq(str(BEFORE_ALL_ROWS))}
         )
         upserts = added.withColumn("op", F.lit("upsert"))
         self.files.append(upserts.unionByName(outdated, allowMissingColumns=True), started)
@@ -229,7 +264,8 @@ class VectorStore:
         """Save a change feed's upserts, which bring their own vectors; other ops are ignored."""
         started = self.files.begin_load(load)
         screened = screen_changes(feed.where("op = 'upsert'"), self.dimension)
-        upserts = self._quarantine("changes", screened).withColumn("seq", started.seq("change_no"))
+        usable = self._quarantine("changes", screened, started)
+        upserts = usable.withColumn("seq", started.seq("change_no"))
         self.files.upsert(newest(upserts, BY_ID), started)
 
     def apply_changes(
@@ -237,11 +273,11 @@ class VectorStore:
     ) -> None:
         """Save a feed of upserts, deletes, filter deletes, clears and drops.
 
-        By default only the changes are written. With ``rewrite``, the collections that they concern
+        By default only the changes are written. With ``rewrite``, the buckets that they concern
         are saved anew, which suits a feed that touches much of them.
         """
         started = self.files.begin_load(load)
-        usable = self._quarantine("changes", screen_changes(feed, self.dimension))
+        usable = self._quarantine("changes", screen_changes(feed, self.dimension), started)
         changes = usable.withColumn("seq", started.seq("change_no"))
         if rewrite:
             self.files.rewrite(changes, started)
@@ -253,82 +289,133 @@ class VectorStore:
     ) -> Deletion:
         """Delete by ids, by filter, or everything, as each request says.
 
-        By default only the removed ids are written. With ``rewrite``, the collections that lose
-        records are saved anew, so that no file in use holds them any more.
+        By default only the removed ids are written. With ``rewrite``, the buckets that lose records
+        are saved anew, so that no file in use holds them any more; ``purge`` erases them for good.
         """
         started = self.files.begin_load(load)
         judged = deletes.with_status(requests.dropDuplicates(["request_no"]))
-        tally = Tally(judged, asked="collect_set(struct(collection_name, status))")
+        is_latest = f"seq.load > {self.files.catalog.load_number}"
+        tally = Tally(
+            judged.withColumn("seq", started.seq("request_no")),
+            asked=f"collect_set(struct(collection_name, status, {is_latest}))",
+            last="max(seq)",
+        )
         requests = materialize(tally.frame)
-        asked = tally.totals()["asked"] or []
-        occurring = {status for _, status in asked}
+        asked, last = tally.totals()["asked"] or [], tally.totals()["last"]
+        occurring = {status for _, status, _ in asked}
         if occurring.difference(deletes.ACCEPTED):
             refused = requests.where(f"status NOT IN {deletes.ACCEPTED}")
-            self.rejected("delete_requests").write(refused.withColumnRenamed("status", "reason"))
-
-        existing = self.files.records(name for name, _ in asked)
-        found = deletes.removals(existing, requests, occurring)
-        tally = Tally(found, size=f"sum({row_bytes(found)})", names="collect_set(collection_name)")
-        removed = materialize(tally.frame)
-        size, losing = tally.totals().values()
-        cleared = {name for name, status in asked if status == "all"}
-        marks = removed.where(~in_collections(cleared)).withColumns(
-            {"op": F.lit("delete"), "seq": started.seq("request_no")}
-        )
-        if not size:
-            self.files.clear(cleared)
-        elif rewrite:
-            shrunk, gone = set(losing) - cleared, hint_by_size(removed, size)
-            survivors = self.files.records(shrunk).join(gone, BY_ID, "left_anti")
-            self.files.fold(shrunk, survivors, marks, started, clearing=cleared)
-        else:
-            self.files.append(marks, started, clearing=cleared)
+            reasons = refused.drop("seq").withColumnRenamed("status", "reason")
+            self._set_aside("delete_requests", reasons, started)
+
+        chosen = self.files.select(name for name, _, _ in asked)
+        searched = existing = chosen.records()
+        if not occurring & {"by_filter", "all"} and len(chosen.buckets) > len(chosen.names):
+            searched = chosen.holding(deletes.listed_ids(requests))
+        # A repeated request for everything must spare later writes, so it deletes like a filter.
+        cleared = {name for name, status, is_latest in asked if status == "all" and is_latest}
+        # Even requests that removed nothing must keep their place in a repeat of their load.
+        up_to = last.no if load is not None and last and last.load == started.number else None
+        found = deletes.removals(searched, requests, occurring)
+        removed = self._remove(found, chosen if rewrite else None, started, cleared, up_to)
         return Deletion(requests, removed, existing)
 
+    def would_delete(self, requests: DataFrame) -> DataFrame:
+        """The ``removed`` ids that a new ``delete`` would report, without deleting anything."""
+        seq = self.files.begin_load().seq("request_no")
+        judged = deletes.with_status(requests).withColumn("seq", seq)
+        return deletes.removals(self.records(), judged)
+
     def clear(self, names: Iterable[str]) -> None:
         """Delete everything in the named collections, which stay registered with their settings."""
         self.files.clear(names)
 
-    def drop(self, names: Iterable[str]) -> None:
-        """Remove collections with their registration and their index; unknown names are no error.
+    def drop(self, names: Iterable[str]) -> Cleanup:
+        """Remove collections with their registration and their index, and ``release`` their files.
 
-        Their files are deleted as far as this process wrote them; see ``SavedCollections.release``.
+        Unknown names are no error.
         """
         names = name_set(names)
         self.files.drop(names)
-        self._drop_indexes(names)
+        return self._discard(names)
 
-    def rebuild(self, names: Iterable[str]) -> None:
+    def rebuild(self, names: Iterable[str]) -> Cleanup:
         """Embed the named collections anew with this store's model, whichever model they had.
 
         Ids, texts, metadata, order and settings stay. Earlier files and indexes go as in ``drop``.
         """
-        names = self.files.refresh().select(names).keys()
-        texts = spread(self.files.records(names, any_model=True).drop("embedding"))
-        self.files.fold(names, embed_documents(texts, self.embedder))
-        self.files.release(names)
-        self._drop_indexes(names)
+        chosen = self.files.select(names, any_model=True)
+        texts = spread(chosen.records().drop("embedding"))
+        self.files.move_to_model(chosen, embed_documents(texts, self.embedder))
+        return self._discard(chosen.names)
 
     def compact(self, names: Iterable[str] | None = None) -> None:
-        """Fold accumulated changes into one snapshot per collection. Readers see no difference."""
-        self.files.compact(names)
+        """Fold all accumulated changes into their buckets. Readers see no difference."""
+        chosen = self.files.select(names)
+        changed, _ = chosen.split(lambda bucket: bucket.is_changed)
+        linked = [(name, 0) for name in chosen.names if chosen.entries[name].linked]
+        self.files.compact(chosen.only([*changed.buckets, *linked]))
+
+    def release(self, names: Iterable[str] | None = None) -> Cleanup:
+        """Delete the superseded files of the named collections, or of all, and of their indexes.
+
+        DataFrames taken before those files were superseded can no longer be read. Only what this
+        process wrote is ever deleted; the result lists what is left for a retention job.
+        """
+        names = self.files.refresh().collections.keys() if names is None else name_set(names)
+        of_indexes = sum((index.release(names) for index in self._saved_indexes()), Cleanup())
+        return of_indexes + self.files.release(names)
+
+    def purge(self, names: Iterable[str] | None = None) -> Cleanup:
+        """Erase all deleted and replaced records from the files of some collections, or of all.
+
+        The buckets that hold such records are rewritten. An index is trained anew, since even its
+        centroids derive from them. Only then are the old files let go, by ``release``, so a stop
+        loses nothing and the next call carries on. Other collections are not touched.
+        """
+        chosen = self.files.select(names)
+        holding = self.dead_versions(chosen.names).select("collection_name", "part").distinct()
+        tainted = set(map(tuple, holding.collect()))
+        in_use = (part for part in chosen.parts(lambda bucket: bucket.parts) if part in tainted)
+        self.files.compact(chosen.only((part.collection_name, part.number) for part in in_use))
+        names = {name for name, _ in tainted}
+        if indexed := names & self._saved_index(self.files.model_name).origins.keys():
+            self.index(indexed, rebuild=True)
+        return self.release(names)
+
+    def dead_versions(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The deleted and replaced records that files still hold, once for each such ``part``."""
+        chosen, version = self.files.select(names), [*BY_ID, "seq"]
+        live = chosen.records().select(*version).hint("merge")
+        return self.files.saved_versions(chosen.names).join(live, version, "left_anti")
+
+    def bytes_on_disk(self) -> dict[str, int]:
+        """The size of all files of each collection and of its index, in use or not."""
+        roots = [self.files.root, *(index.location for index in self._saved_indexes())]
+        names = self.files.refresh().collections
+        return {name: sum(collection_folder(root, name).size() for root in roots) for name in names}
 
     def index(self, names: Iterable[str] | None = None, *, rebuild: bool = False) -> CellIndex:
         """The approximate indexes of the named collections, or of all.
 
-        Each is built on first use and caught up with later writes. Those of others are not touched.
+        Each is built on first use, caught up from the changes that were written since, and trained
+        anew once it has outgrown its cells. Those of other collections are not touched.
         """
-        chosen, index = self.files.own(names), self._saved_index(self.files.model_name)
-        stale = {
-            name: entry.contents
-            for name, entry in chosen.items()
-            if rebuild or entry.contents != index.origins.get(name, [])
-        }
-        if stale or not index.exists:
+        chosen, index = self.files.select(names), self._saved_index(self.files.model_name)
+        stamps = chosen.stamps()
+        seen = {name: index.origins.get(name, []) for name in stamps}
+        stale = {name for name in stamps if rebuild or stamps[name] != seen[name]}
+        behind = {name for name in stale if not rebuild and stamps[name][:1] == seen[name][:1]}
+        if behind:
+            edits, rewritten = chosen.of_collections(behind).since(seen)
+            compared = (rewritten.records(), rewritten.covers()) if rewritten.buckets else None
+            index.catch_up(edits, compared, {name: stamps[name] for name in behind})
+        anew = (stale - behind) | index.outgrown(stamps)
+        if anew or not index.exists:
             densities = self.files.settings().select("collection_name", "cell_density")
-            records = self.records(stale).join(densities, "collection_name")
-            index.sync(records, self.dimension, stale, retrain=rebuild)
-        return index.of(chosen)
+            records = chosen.of_collections(anew).records().join(densities, "collection_name")
+            index.renew(records, self.dimension, {name: stamps[name] for name in anew})
+        return index.of(stamps)
 
     def tune(self, queries: DataFrame, target: float = tuning.RECALL_TARGET) -> DataFrame:
         """Save for each collection the cheapest settings that reach a recall on vector ``queries``.
@@ -345,28 +432,67 @@ class VectorStore:
     def _add(
         self, entries: DataFrame, load: Load, drop_old: Iterable[str], settings: Settings | None
     ) -> Addition:
-        dropped, records = name_set(drop_old), ingest.embed_newest(entries, self.embedder)
-        existing = self.files.records(self.files.catalog.collections.keys() - dropped)
+        dropped = self.files.catalog.not_emptied_by(load, drop_old)
+        existing = self.records(self.files.catalog.collections.keys() - dropped)
+        records = ingest.embed_newest(entries, self.embedder)
         saved = self.files.upsert(records, load, dropped, settings)
-        self._drop_indexes(dropped)
-        return Addition(entries, existing, saved)
+        return Addition(entries, existing, saved, self._discard(dropped))
+
+    def _remove(
+        self,
+        found: DataFrame,
+        rewriting: Selection | None,
+        load: Load,
+        cleared: set[str],
+        up_to: int | None,
+    ) -> DataFrame:
+        """Compute and save removals, as ids or by ``rewriting`` the buckets that have any."""
+        size = f"sum(IF({is_one_of('collection_name', cleared)}, 0, {row_bytes(found)}))"
+        tally = Tally(found, size=size)
+        removed, size = materialize(tally.frame), tally.totals()["size"]
+        marks = removed.where(~in_collections(cleared)).withColumns(
+            {"op": F.lit("delete"), "seq": load.seq("request_no")}
+        )
+        if size and rewriting:
+            shrunk = rewriting.of_ids(marks)
+            survivors = shrunk.records().join(hint_by_size(marks, size), BY_ID, "left_anti")
+            self.files.fold(shrunk, survivors, marks, load, cleared, up_to)
+        else:
+            self.files.append(marks if size else None, load, cleared, up_to)
+        return removed
 
-    def _open(self, settings: Settings, dropped: Collection[str]) -> None:
-        self.files.configure(settings, dropped)
-        self._drop_indexes(dropped)
+    def _open(self, settings: Settings, dropped: set[str], load: Load | None = None) -> Cleanup:
+        self.files.configure(settings, dropped, load)
+        return self._discard(dropped)
 
     def _saved_index(self, model_name: str) -> CellIndex:
         folder = self.files.location / "index" / f"of-{quote(model_name, safe='')}"
         return CellIndex(self.spark, folder.path)
 
-    def _drop_indexes(self, names: Collection[str]) -> None:
-        for model_name in self.files.catalog.dimensions if names else ():
-            self._saved_index(model_name).drop(names)
+    def _saved_indexes(self) -> list[CellIndex]:
+        return [self._saved_index(model_name) for model_name in self.files.catalog.dimensions]
 
-    def _quarantine(self, kind: str, screened: Screened) -> DataFrame:
-        self.rejected(kind).write(screened.rejected)
+    def _discard(self, names: Collection[str]) -> Cleanup:
+        """Drop the indexes of collections that were replaced, and release all their old files."""
+        if not names:
+            return Cleanup()
+        for index in self._saved_indexes():
+            index.drop(names)
+        return self.release(names)
+
+    def _quarantine(self, kind: str, screened: Screened, load: Load) -> DataFrame:
+        self._set_aside(kind, screened.rejected, load)
         return screened.accepted
 
+    def _set_aside(self, kind: str, rejected: DataFrame, load: Load) -> None:
+        """Write rejected rows with their ``load_name``, unless an earlier run of it already has."""
+        table, row = self.rejected(kind), [_ROW_NUMBERS[kind], "load_name"]
+        rejected = rejected.withColumn("load_name", F.lit(load.name).cast("string"))
+        if load.name in self.files.catalog.loads and table.batches():
+            known = self.spark.read.schema(rejected.select(*row).schema).parquet(table.folder.path)
+            rejected = rejected.join(known, row, "left_anti").select(*rejected.columns)
+        table.write(rejected)
+
 
 def settings_by_name(settings: DataFrame | None) -> Settings:
     """The settings in a table of one row per collection."""

@@ -11,8 +11,8 @@ from nearframe.functions.vectors import relevance_score
 from nearframe.operators.diversity import as_candidate_search, pick_diverse
 from nearframe.operators.embedding import Model, embed_queries
 from nearframe.operators.filters import first_matches, restrict_by_filter
-from nearframe.operators.lookups import listed_records, listed_vectors
-from nearframe.operators.nearest import DOCUMENT, fetch_columns, nearest
+from nearframe.operators.lookups import Source, fetch_columns, listed_records, listed_vectors
+from nearframe.operators.nearest import DOCUMENT, nearest
 from nearframe.operators.options import (
     with_collection_metric,
     with_defaults,
@@ -40,6 +40,7 @@ class StoreView:
         model: Embeds queries that come as text.
         settings: ``metric`` and ``ef_search`` per collection; without it, the defaults apply.
         index: Makes vector searches approximate.
+        by_id: Reads the records with given ids, for lookups and hits, without scanning them all.
     """
 
     records: DataFrame
@@ -47,6 +48,7 @@ class StoreView:
     model: Model | None = None
     settings: DataFrame | None = None
     index: CellIndex | None = None
+    by_id: Source | None = None
 
     def similarity_search(
         self,
@@ -84,7 +86,7 @@ class StoreView:
         own = _own_columns(queries)
         queries = with_defaults(queries, k=k, fetch_k=fetch_k, lambda_mult=lambda_mult)
         candidates = self.find(as_candidate_search(queries), fetch=["embedding"], with_cosine=True)
-        hits = fetch_columns(pick_diverse(candidates), self.records, columns)
+        hits = self.fetch(pick_diverse(candidates), columns)
         return hits.select(*own, *_HIT, *columns, "candidate_rank", "distance")
 
     def filter_search(
@@ -93,17 +95,21 @@ class StoreView:
         """The first ``k`` records, in insertion order, that match each ``metadata_filter``."""
         own = _own_columns(calls)
         asked = with_defaults(calls, k=k).select(*own, "k", "metadata_filter")
-        hits = fetch_columns(first_matches(asked, self.records), self.records, columns)
+        hits = self.fetch(first_matches(asked, self.records), columns)
         return hits.select(*own, *_HIT, *columns)
 
     def get_by_ids(self, lookups: DataFrame) -> DataFrame:
         """The documents that each ``lookup_id, collection_name, ids`` row asks for."""
-        return listed_records(lookups, self.records).select("lookup_id", "id", "pos", *DOCUMENT)
+        found = listed_records(lookups, self.by_id or self.records, DOCUMENT)
+        return found.select("lookup_id", "id", "pos", *DOCUMENT)
 
     def vectors_by_ids(self, lookups: DataFrame) -> DataFrame:
         """The vectors that each lookup asks for, with their ``pos`` in its list."""
-        found = listed_vectors(lookups, self.records, self.dimension)
-        return found.select("lookup_id", "pos", "id", "embedding")
+        return listed_vectors(lookups, self.by_id or self.records, self.dimension)
+
+    def fetch(self, hits: DataFrame, columns: Sequence[str], size: int | None = None) -> DataFrame:
+        """Add columns of their records to hits, whose ``size`` in bytes may be known."""
+        return fetch_columns(hits, self.by_id or self.records, columns, size=size)
 
     def find(
         self,
@@ -126,11 +132,10 @@ class StoreView:
         if self.index is not None:
             if self.settings is not None:
                 queries = with_requested_breadth(queries, self.settings).drop("origin")
-            return fetch_columns(self.index.search(queries, **how), self.records, fetch)
+            return self.fetch(self.index.search(queries, **how), fetch)
         if "metadata_filter" in queries.columns:
             queries, eligible = restrict_by_filter(queries, self.records)
-            hits = nearest(queries, eligible, self.dimension, **how)
-            return fetch_columns(hits, self.records, fetch)
+            return self.fetch(nearest(queries, eligible, self.dimension, **how), fetch)
         return nearest(queries, self.records, self.dimension, fetch=fetch, **how)
 
     def view(self) -> "StoreView":

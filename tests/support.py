@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,7 +14,13 @@ import pytest
 from nearframe.sources.tables import SCHEMAS, local_table
 
 # With these, a few hundred rows take the plans that billions take by default.
-TINY_SIZES = {"tileRecords": 48, "tileQueries": 24, "tileBytes": 1 << 14, "broadcastBytes": 0}
+TINY_SIZES = {
+    "tileRecords": 48,
+    "tileQueries": 24,
+    "tileBytes": 1 << 14,
+    "broadcastBytes": 0,
+    "bucketRecords": 30,
+}
 
 RECORDS = """collection_name string, id string, seq bigint, page_content string,
     embedding array<float>, metadata string"""
@@ -100,6 +107,34 @@ def data_files(folder):
     return {path: data for path, data in files_under(folder).items() if path.suffix == ".parquet"}
 
 
+@contextmanager
+def unreadable(folder, column):
+    """Damage one column of the Parquet files below ``folder``, so that reading it fails."""
+    intact, damaged = data_files(folder), 0
+    for path, data in intact.items():
+        footer, broken = pq.read_metadata(path), bytearray(data)
+        groups = map(footer.row_group, range(footer.num_row_groups))
+        for chunk in (group.column(n) for group in groups for n in range(footer.num_columns)):
+            if chunk.path_in_schema.split(".")[0] == column and chunk.total_compressed_size > 2048:
+                start = chunk.dictionary_page_offset or chunk.data_page_offset
+                broken[start + chunk.total_compressed_size // 2] ^= 0xFF
+                damaged += 1
+        path.write_bytes(broken)
+    assert damaged
+    try:
+        yield
+    finally:
+        for path, data in intact.items():
+            path.write_bytes(data)
+
+
+def plan_of(frame):
+    """The physical plan of ``frame`` with the details of its scans."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
+
+
 def shuffled_files(frame):
     """The files whose texts or vectors go through a shuffle in the plan of ``frame``."""
 

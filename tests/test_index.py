@@ -6,13 +6,27 @@ import numpy as np
 import pytest
 
 from nearframe import CellIndex, Collection, Retriever, StoreView, VectorStore
+from nearframe.defaults import METRICS
+from nearframe.functions.arrays import to_vectors
+from nearframe.functions.codes import decode, encode
 from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.nearest import nearest
-from nearframe.operators.probing import route, scan_probes
+from nearframe.operators.probing import route, scan_codes
 from nearframe.operators.scan import BY_COLLECTION
+from nearframe.sources import upkeep
 from nearframe.sources.tables import local_table
 from tests.models import LengthModel, SpelledVectors
-from tests.support import RECORDS, calls, files_under, session_with, shuffled_files, values
+from tests.support import (
+    RECORDS,
+    calls,
+    data_files,
+    files_under,
+    plan_of,
+    session_with,
+    shuffled_files,
+    unreadable,
+    values,
+)
 
 DIMENSION = 12
 SIZE = 6000
@@ -131,19 +145,23 @@ def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(
 
     def recording(probes, *rest, **options):
         probed.extend(values(probes, "explode(flatten(visits.cells))"))
-        return scan_probes(probes, *rest, **options)
+        return scan_codes(probes, *rest, **options)
 
-    monkeypatch.setattr("nearframe.sources.index.scan_probes", recording)
+    monkeypatch.setattr("nearframe.sources.index.scan_codes", recording)
     session = session_with(spark, tileRecords=50)
     queries, records = (session.createDataFrame(side.toArrow()) for side in corpus)
     index = CellIndex(session, str(tmp_path)).build(records, DIMENSION)
     narrow = ["1 AS k", "1 AS ef_search", """'{"half": 0}' AS metadata_filter"""]
     index.search(queries.limit(1).drop("k").selectExpr("*", *narrow)).explain("formatted")
     scans = capsys.readouterr().out.split("\n\n")
-    (vectors,) = (scan for scan in scans if re.search("ReadSchema.*embedding", scan))
-    read = re.findall(r"\b\d{7,}", re.search("PartitionFilters: .*", vectors)[0])
+
+    def shards_read(column):
+        (scan,) = (scan for scan in scans if re.search(f"ReadSchema.*{column}", scan))
+        return set(re.findall(r"\b\d{7,}", re.search("PartitionFilters: .*", scan)[0]))
+
     shard_of = dict(values(index.members(), "cell", "string(shard)"))
-    assert set() < set(read) == {shard_of[cell] for cell in probed} < set(shard_of.values())
+    assert shards_read("code") == {shard_of[cell] for cell in probed} < set(shard_of.values())
+    assert set() < shards_read("embedding") <= shards_read("code")
 
 
 def test_the_breadth_is_the_calls_else_the_profiles_else_the_collections(corpus, index):
@@ -222,3 +240,84 @@ def test_each_collection_has_an_index_of_its_own(spark, tmp_path):
     store.reopen().drop(["second"])
     assert indexed("first") == files and not indexed("second")
     assert second.search("x") == []
+
+
+def test_codes_take_a_byte_per_value_and_err_by_half_a_step():
+    scales = np.array([0, 1e-40, 1e-3, 1, 5e37])[:, None]
+    vectors = (np.random.default_rng(0).normal(size=(5, 64)) * scales).astype(np.float32)
+    codes = encode(to_vectors(vectors))
+    assert {len(code) for code in codes.to_pylist()} == {68}
+    errors = np.abs(decode(codes) - vectors).max(axis=1)
+    assert (errors <= np.abs(vectors).max(axis=1).astype(float) / 253).all()
+    assert (decode(codes[3:]) == decode(codes)[3:]).all()
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_few_queries_scan_codes_and_fetch_only_their_shortlists(
+    spark, corpus, index, index_path, metric
+):
+    few = corpus[0].where("query_id < 3").selectExpr("*", "40 AS ef_search")
+    if metric == "cosine":
+        few = few.selectExpr("*", """'{"half": 1}' AS metadata_filter""")
+    how, session = {"metric": metric, "with_cosine": True}, session_with(spark, tileRecords=10_000)
+    with unreadable(index_path, "embedding"):
+        by_codes = index.search(few, **how)
+    assert "In(id, [" in plan_of(by_codes)
+    few = session.createDataFrame(few.toArrow())
+    by_vectors = CellIndex(session, index_path).search(few, **how)
+    assert sorted(by_codes.dtypes) == sorted(by_vectors.dtypes)
+    assert values(by_codes, *by_vectors.columns) == values(by_vectors, *by_vectors.columns) != []
+
+
+def change(number, op, id_=None, **fields):
+    content = {"page_content": "", "embedding": [number] * DIMENSION}
+    return {"change_no": number, "op": op, "id": id_, **content, **fields}
+
+
+def assert_index_matches_store(store):
+    index, record = store.index(), ["id", "seq", "embedding"]
+    assert values(index.members(), *record) == values(store.records(), *record)
+    counted = values(index.members().groupBy("cell").count(), "cell", "count")
+    assert values(index.centroids().where("records > 0"), "cell", "records") == counted
+
+
+def test_catching_up_reads_no_old_vectors_and_rewrites_none(corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "PARTS_PER_MERGE", 2)
+    store = VectorStore(corpus[1].sparkSession, str(tmp_path), dimension=DIMENSION)
+    store.import_records(corpus[1])
+    store.index()
+    before = data_files(tmp_path)
+    with unreadable(tmp_path, "embedding"), unreadable(tmp_path / "collections", "id"):
+        for edit in (change(5, "upsert", "7"), change(6, "delete", "8"), change(7, "upsert", "7")):
+            store.apply_changes(calls(store.spark, "record_changes", edit))
+            store.index()
+    assert not [path for path in data_files(tmp_path).keys() - before if "=vectors" in str(path)]
+    assert_index_matches_store(store)
+
+
+def test_the_index_follows_late_changes_filter_deletes_and_folds(spark, corpus, tmp_path):
+    session = session_with(spark, bucketRecords=100, tileRecords=100)
+    store = VectorStore(session, str(tmp_path), dimension=DIMENSION)
+    store.import_records(session.createDataFrame(corpus[1].where("seq < 300").toArrow()))
+    store.index()
+    sweep = change(8, "delete_where", metadata_filter='{"half": 1}')
+    late = change(2, "upsert", "a"), change(3, "upsert", "2", metadata='{"half": 1}')
+    for changes, rewrite in (
+        ([change(7, "upsert", "a"), change(6, "delete", "0")], True),
+        ([change(9, "upsert", "b"), sweep], False),
+        ([*late, change(4, "upsert", "b"), change(5, "upsert", "c")], False),
+    ):
+        feed = calls(session, "record_changes", *changes)
+        store.apply_changes(feed, load="feed", rewrite=rewrite)
+        assert_index_matches_store(store)
+    assert values(store.index().health(), "records", "trained_on", "added") == [(151, 300, 3)]
+
+
+def test_one_call_builds_a_retriever_with_its_index_and_breadth(spark, tmp_path):
+    where = {"model": LengthModel(), "path": str(tmp_path), "collection_name": "trees"}
+    retriever = Retriever(**where, texts=["x", "xxxx"], metric="ip", ef_search=30, k=1)
+    assert list(tmp_path.glob("index/*/collection=trees-*/part=vectors-*"))
+    assert values(retriever.store.files.settings(), "metric", "ef_search") == [("ip", 30)]
+    Collection(retriever.store, "trees").add_texts(["xxxxxxxx"], ids=["new"])
+    assert [document.id for document in retriever.invoke("x")] == ["new"]
+    assert list(tmp_path.glob("index/*/collection=trees-*/part=added-*"))

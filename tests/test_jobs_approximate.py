@@ -1,7 +1,7 @@
 """The jobs whose result is not unique, held against brute force."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -379,3 +379,47 @@ def test_live_answers_are_exact_for_the_documents_that_had_arrived(run):
             assert [(hit["doc_no"], hit["page_content"]) for hit in hits] == expected
     assert asked == Counter(query["query_id"] for query in run.table("text_queries"))
     assert any(row["doc_no"] is not None for row in run.rows)
+
+
+@for_jobs(indexing.indexed_retriever_with_adds)
+def test_each_weeks_queries_find_that_weeks_documents_through_the_index(run):
+    tokens = run.table("token_vectors")
+    model = WordVectors([row["token"] for row in tokens], matrix(tokens, "weights"))
+    live = {(r["collection_name"], r["id"]): {**r, "doc_no": None} for r in run.records()}
+    answers, weeks = grouped(run.rows, "query_id", by="rank"), defaultdict(list)
+    for row in run.table("incoming_documents") + run.table("text_queries"):
+        weeks[(row.get("sent_at") or row["asked_at"]).isocalendar()[:2]].append(row)
+    near, fresh_found, chosen = defaultdict(list), [], metrics(run)
+
+    def add(document, week):
+        name, metadata = document["collection_name"], document["metadata"]
+        broken = metadata is not None and brute_force.json_object(metadata) is None
+        if document["page_content"] is not None and not broken:
+            name = "DefaultCollection" if name is None else name
+            given = document["id" if document["caller_id"] is None else "caller_id"]
+            live[name, document["doc_no"] if given is None else given] = {
+                **{"collection_name": name, "id": given, "doc_no": document["doc_no"], "seq": 0},
+                **{"embedding": model.embed_query(document["page_content"]).tolist(), "week": week},
+            }
+
+    def check(query, week):
+        hits, metric = answers.pop(query["query_id"], []), chosen.get(query["collection_name"])
+        metric, ranking = metric or "l2", []
+        if query["query_text"] is not None and metric in ("l2", "ip", "cosine"):
+            embedded = {**query, "embedding": model.embed_query(query["query_text"]).tolist()}
+            ranking = brute_force.ranking(embedded, live.values(), metric)
+        best = ranking[: max(0, option(query, "k", 4))]
+        true = {(record["id"], record["doc_no"]): distance for distance, record in ranking}
+        found = {(h["id"], h["doc_no"]): h["metric_value"] * (-1) ** (metric != "l2") for h in hits}
+        assert [(h["rank"], h["metric"]) for h in hits] == list(enumerate([metric] * len(best), 1))
+        assert len(found) == len(hits) and found.items() <= true.items()
+        assert list(found.values()) == sorted(found.values())
+        near[metric] += (distance <= best[-1][0] for distance in found.values())
+        fresh = (r for distance, r in best if r.get("week") == week and distance < best[-1][0])
+        fresh_found.extend((record["id"], record["doc_no"]) in found for record in fresh)
+
+    for week, rows in sorted(weeks.items()):
+        for row in rows:
+            (add if "doc_no" in row else check)(row, week)
+    assert not answers
+    assert min(map(np.mean, [*filter(None, near.values()), fresh_found])) >= LEAST_RECALL

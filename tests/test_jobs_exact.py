@@ -31,6 +31,7 @@ from tests.support import assert_same_rows, for_jobs
 
 STATEMENTS = {
     loading.reload_with_drop_old: loading_sql.RELOAD_COUNTS,
+    loading.rerun_earlier_loads: deleting_sql.RECORDS_AFTER_THREE_LOADS,
     loading.sync_changed_documents: loading_sql.SYNC_ACTIONS,
     loading.replace_source_chunks: loading_sql.RECORDS_AFTER_REPLACING_SOURCES,
     loading.save_and_reopen: loading_sql.REOPENED_RECORDS,
@@ -40,6 +41,7 @@ STATEMENTS = {
     migrating.copy_by_filter: migrating_sql.FILTERED_COPIES,
     migrating.merge_collections: migrating_sql.MERGED_RECORDS,
     changing.upsert_vectors: changing_sql.RECORDS_AFTER_UPSERTS,
+    changing.upsert_in_small_loads: changing_sql.RECORDS_AFTER_UPSERTS,
     changing.replay_changes: changing_sql.RECORDS_AFTER_CHANGES,
     changing.compact_collections: changing_sql.COMPACTION_REPORT,
     changing.net_changes: changing_sql.NET_CHANGES,
@@ -51,6 +53,7 @@ STATEMENTS = {
     deleting.clear_collections: deleting_sql.CLEARED_COLLECTIONS,
     deleting.drop_collections: deleting_sql.DROPPED_COLLECTIONS,
     deleting.add_delete_then_lookup: deleting_sql.LOOKUPS_AFTER_ADDING_AND_DELETING,
+    deleting.purge_deleted_records: deleting_sql.PURGED_VERSIONS,
     searching.search_by_vector: searching_sql.NEAREST_TO_VECTORS,
     searching.search_by_vector_with_score: searching_sql.SCORED_NEAREST_TO_VECTORS,
     searching.search_by_text: searching_sql.NEAREST_TO_TEXTS,
@@ -59,12 +62,15 @@ STATEMENTS = {
     searching.search_inner_product: searching_sql.HIGHEST_INNER_PRODUCTS,
     searching.search_by_collection_metric: searching_sql.BEST_BY_COLLECTION_METRIC,
     searching.search_filtered: searching_sql.NEAREST_WITHIN_FILTERS,
+    searching.search_filtered_on_columns: searching_sql.NEAREST_WITHIN_FILTERS,
     searching.search_above_score: searching_sql.RECORDS_ABOVE_SCORE,
     searching.search_all_collections: searching_sql.NEAREST_IN_ANY_COLLECTION,
     searching.search_with_custom_embedder: searching_sql.NEAREST_BY_LETTER_COUNTS,
     searching.search_by_collection_model: searching_sql.NEAREST_BY_COLLECTION_MODEL,
     searching.filter_search: searching_sql.FIRST_FILTER_MATCHES,
+    searching.filter_search_on_columns: searching_sql.FIRST_FILTER_MATCHES,
     searching.get_by_ids: searching_sql.LISTED_DOCUMENTS,
+    searching.get_by_ids_from_buckets: searching_sql.LISTED_DOCUMENTS,
     searching.vectors_by_ids: searching_sql.LISTED_VECTORS,
     retrieving.mmr_by_vector: retrieving_sql.DIVERSE_FOR_VECTORS,
     retrieving.mmr_by_text: retrieving_sql.DIVERSE_FOR_TEXTS,
@@ -126,6 +132,7 @@ QUARANTINES = [
     (loading.save_and_reopen, "rejected/records", "vector_not_finite"),
     (changing.replay_changes, "store/rejected/changes", "unknown_op"),
     (deleting.apply_delete_requests, "store/rejected/delete_requests", "rejected_both"),
+    (deleting.purge_deleted_records, "rejected/upserts", "missing_id"),
     (searching.search_filtered, "rejected/queries", "bad_filter"),
     (retrieving.retrieve_documents, "rejected/calls", "unknown_profile"),
     (streams.stream_apply_changes, "stream/rejected_writes", "unknown_op"),

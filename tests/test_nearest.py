@@ -1,10 +1,14 @@
 """Exact search gives the brute-force result under every plan that it can choose."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nearframe.defaults import METRICS
+from nearframe.operators import nearest as exact_search
+from nearframe.operators import tiles
 from nearframe.operators.copies import once_per_vector, without_surplus_copies
 from nearframe.operators.filters import restrict_by_filter
 from nearframe.operators.nearest import above_score, nearest
@@ -12,7 +16,7 @@ from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.tiles import measure
 from nearframe.sources.tables import local_table
 from tests import brute_force
-from tests.support import session_with, values
+from tests.support import plan_of, session_with, values
 
 DIMENSION = 6
 RECORDS = """collection_name string, seq bigint, id string, embedding array<float>,
@@ -22,6 +26,7 @@ PLANS = {
     "one tile per group": {},
     "broadcast": {"tileRecords": 60, "tileQueries": 16},
     "grid": {"tileRecords": 100, "tileQueries": 16, "broadcastBytes": 0},
+    "waves": {"tileRecords": 40, "tileQueries": 8, "tileBytes": 100, "broadcastBytes": 9000},
     "fine grid": {"tileRecords": 40, "tileQueries": 8, "tileBytes": 200, "broadcastBytes": 0},
 }
 
@@ -91,7 +96,7 @@ def test_a_query_sees_only_the_records_live_at_its_time(spark, plan, size):
     assert search(*frames(spark, *rows, **PLANS[plan])) == live
 
 
-@pytest.mark.parametrize("plan", ["broadcast", "grid"])
+@pytest.mark.parametrize("plan", ["broadcast", "grid", "waves"])
 def test_threshold_search_returns_every_record_that_reaches_it(spark, plan):
     rows = make_rows(300, 50, ["l2"])
     queries, records = frames(spark, *rows, **PLANS[plan])
@@ -134,6 +139,44 @@ def test_blocks_grow_with_the_work_up_to_their_bytes(spark):
     assert blocks(10_000, 100) == 100
 
 
+def test_waves_are_bounded_and_shuffle_hits_in_proportion_to_the_queries(spark, monkeypatch):
+    held, merge_tiles, broadcasts, shuffled = tiles._held, exact_search.merge_tiles, [], []
+
+    def weighing(rows, keys):
+        broadcasts.append(rows.toArrow().nbytes)
+        return held(rows, keys)
+
+    def counting(hits, *rest):
+        shuffled.append(hits.count())
+        return merge_tiles(hits, *rest)
+
+    def hits(size, **sizes):
+        axes = ", ".join(f"float(hash(id, {axis}))" for axis in range(DIMENSION))
+        columns = "'l2' AS collection_name", "id", f"array({axes}) AS embedding"
+        rows = session_with(spark, **sizes).range(-size, 4 * size).selectExpr(*columns)
+        queries = rows.where("id < 0").selectExpr("* EXCEPT (id)", "id AS query_id", "2 AS k")
+        return search(queries, rows.where("id >= 0").selectExpr("*", "id AS seq"))
+
+    monkeypatch.setattr(tiles, "_held", weighing)
+    monkeypatch.setattr(exact_search, "merge_tiles", counting)
+    sizes = {"tileRecords": 40, "tileQueries": 40, "tileBytes": 1000, "broadcastBytes": 100_000}
+    for size in (400, 800, 1600):
+        in_waves = hits(size, **sizes)
+        assert shuffled[-1] < 12 * 2 * size
+        assert in_waves == hits(size)
+    assert len(broadcasts) > 6 and max(broadcasts) < 100_000
+
+
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (20_000, False)])
+def test_hits_are_weighed_with_their_callers_columns(spark, width, is_broadcast):
+    queries, records = frames(spark, *make_rows(50, 50, ["l2"]), broadcastBytes=1 << 20)
+    noted = queries.drop("as_of").withColumn("note", F.repeat(F.lit("x"), width))
+    hits = nearest(noted, records, DIMENSION, fetch=["valid_from"])
+    exchanges = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(hits))
+    assert any("note" in exchange for exchange in exchanges) == is_broadcast
+    assert hits.count() == len(search(queries.drop("as_of"), records))
+
+
 def test_equal_queries_are_searched_once(spark):
     queries, records = frames(spark, *make_rows(50, 300, ["l2"]))
     popular = queries.where(f"query_id % 3 = 0 AND size(embedding) = {DIMENSION} AND k IN (4, 6)")

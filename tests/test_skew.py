@@ -3,7 +3,13 @@
 import pytest
 
 from nearframe.operators import sizing
-from nearframe.operators.skew import first_k, with_minimum_after, with_position, with_sum_before
+from nearframe.operators.skew import (
+    first_k,
+    salted_lookup,
+    with_minimum_after,
+    with_position,
+    with_sum_before,
+)
 from nearframe.plans import searching
 from nearframe.sources.tables import local_table
 from tests.support import session_with, values
@@ -55,6 +61,17 @@ def test_first_k_is_cut_before_the_shuffle_and_honors_each_keys_k(rows, capsys):
     assert values(result, "seq", "rank") == values(ranked.where("rank <= k"), "seq", "rank")
 
 
+def test_a_salted_lookup_deals_a_hot_key_out_and_keeps_all_rows(spark):
+    session = session_with(spark, broadcastBytes=0, tileRecords=100)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    table = session.range(2000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, ["key"], "id", "left")
+    assert values(joined, "id", "value") == values(rows.join(table, "key", "left"), "id", "value")
+    tasks = joined.selectExpr("IF(key = 0, spark_partition_id(), NULL) AS task")
+    assert values(tasks, "count(DISTINCT task)")[0] >= 3
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (999, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark, capsys, limit, join):
     session = session_with(spark, broadcastBytes=limit)

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from nearframe import Collection, VectorStore
 from nearframe.models import LetterCounts
-from nearframe.sources import collections
+from nearframe.sources import buckets, upkeep
 from nearframe.sources.files import Journal, Location
 from nearframe.sources.tables import local_table
 from tests.models import FlakyModel, LengthModel
@@ -54,7 +54,7 @@ def notes(store):
 
 def test_a_missing_store_opens_empty_and_writes_nothing(spark, tmp_path):
     records = VectorStore(spark, str(tmp_path), dimension=2).records(["unknown"])
-    assert records.columns == list(collections.RECORD_FIELDS)
+    assert records.columns == list(buckets.RECORD_FIELDS)
     assert records.isEmpty()
     assert not files_under(tmp_path)
 
@@ -136,7 +136,7 @@ def test_compaction_keeps_records_and_order_and_frees_the_old_parts(spark, store
 
 
 def test_small_writes_are_merged_without_forgetting_deletes(spark, store, monkeypatch):
-    monkeypatch.setattr(collections, "PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(upkeep, "PARTS_PER_MERGE", 2)
     for change in (
         {"change_no": 9, "op": "delete", "id": "a"},
         upsert(7, "c"),
@@ -144,7 +144,7 @@ def test_small_writes_are_merged_without_forgetting_deletes(spark, store, monkey
         upsert(8, "a"),
     ):
         store.apply_changes(calls(spark, "record_changes", change), load="feed")
-    assert len(store.files.catalog.collections["notes"].changes) == 1
+    assert len(store.files.catalog.collections["notes"].buckets[0].changes) == 2
     assert notes(store) == [("c", "v7")]
 
 
