@@ -1,4 +1,4 @@
-"""The arithmetic of one Lloyd pass over one tile of vectors.
+"""The arithmetic of one seeding step and of one Lloyd pass over one tile of vectors.
 
 A cluster is described by its *totals*: its number of points, the sums of their coordinates, and
 optionally a histogram. Totals of different tiles simply add up.
@@ -21,10 +21,22 @@ _NEIGHBORS = 10
 _RANK_BINS = np.unique(np.ceil(1.15 ** np.arange(100)))
 
 
-def squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Each point's squared distance to its nearest center."""
-    differences = points - centers[_nearest(*_standardized(points, centers))]
-    return row_dots(differences, differences)
+def draw_seeds(
+    points: np.ndarray, seeds: np.ndarray, draws: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The indexes, heats and times of up to ``count`` more seeds, the fastest first.
+
+    Each point runs a race. Its time comes from its hash in ``draws``, and its speed is its squared
+    distance from the ``seeds`` so far. Only the winner of each *heat*, a residue class of the
+    hashes, goes on. So copies count once, and the winners of all tiles hold the overall winners.
+    """
+    speeds = _squared_gaps(points, seeds) if len(seeds) else np.ones(len(points))
+    runners = np.flatnonzero(speeds > 0)
+    luck = ((draws[runners].view(np.uint64) >> 11) + 1) / 2.0**53
+    times, heats = -np.log(luck) / speeds[runners], draws[runners] % (8 * count + 256)
+    order = np.argsort(times)
+    winners = order[np.sort(np.unique(heats[order], return_index=True)[1])[:count]]
+    return runners[winners], heats[winners], times[winners]
 
 
 def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -> np.ndarray:
@@ -85,6 +97,11 @@ def nearby_order(centers: np.ndarray, group: int) -> np.ndarray:
     return np.concatenate([side[nearby_order(centers[side], group)] for side in sides])
 
 
+def _squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    differences = points - centers[_nearest(*_standardized(points, centers))]
+    return row_dots(differences, differences)
+
+
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     offsets, portions = row_dots(centers, centers) / 2, _portions(points, centers)
     return np.concatenate([(points[rows] @ centers.T - offsets).argmax(1) for rows in portions])

@@ -2,12 +2,14 @@
 
 All collections are clustered in the same jobs, by the same method at every size. Seeds are drawn
 among all vectors by a hash of their values, in a few steps: first evenly, then in proportion to
-their squared distance from the seeds so far (Bahmani et al., 2012). In each Lloyd pass every tile
-of vectors meets its collection's centroids and returns partial sums, which are added up per cell.
-The tiling therefore changes the centroids by rounding only.
+their squared distance from the seeds so far (Bahmani et al., 2012). In each step and Lloyd pass
+every tile of vectors meets its collection's centroids and returns only its best seeds or its
+partial sums, which are merged per cell. A collection that fits one tile has nothing to merge, and
+takes all steps at one go. The tiling therefore changes the centroids by rounding only.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,12 +22,12 @@ from nearframe.functions.arrays import runs, to_matrix, to_vectors
 from nearframe.functions.kmeans import (
     centers_of,
     clusters_to_search,
+    draw_seeds,
     nearby_order,
     partial_totals,
-    squared_gaps,
 )
 from nearframe.operators.scan import BY_COLLECTION, scan_tiles
-from nearframe.operators.sizing import broadcast_if_small, spread
+from nearframe.operators.sizing import hint_by_size, spread, weigh
 from nearframe.operators.skew import rank_within
 from nearframe.operators.tiles import map_tiles, measure
 from nearframe.session import materialize, size_setting
@@ -35,6 +37,7 @@ LLOYD_PASSES = 5
 
 _CELL_FIELDS = """cell int, centroid array<double>, pack int, cells int, cell_size double,
     reach double"""
+_RACE_FIELDS = "k int, heat bigint, time double"
 
 
 def train_centroids(
@@ -49,34 +52,32 @@ def train_centroids(
         about a tile of vectors; the group's number of ``cells`` and mean ``cell_size``; and
         ``reach``, the number of cells that the close neighbors of a vector are expected to lie in.
     """
+    keys, spark = list(keys), vectors.sparkSession
     density = "cell_density" if "cell_density" in vectors.columns else "1D"
-    points = vectors.selectExpr(*keys, "seq AS query_id", "embedding", f"{density} AS density")
-    points = materialize(spread(points))
-    wanted = F.expr("int(ceil(first(density) * sqrt(count(*)))) AS wanted")
-    sizes = broadcast_if_small(points.groupBy(*keys).agg(wanted))
-    clusters = _with_slots(_seeds(points.selectExpr("*", "1D AS weight"), sizes, 0))
-    # The passes hold several times as many clusters as are weighed here.
-    workload = measure(points, clusters, keys, SEEDING_STEPS * (dimension + 1), whole_records=True)
-    weighted = StructType(list(points.schema)).add("weight", "double")
-    for step in range(1, SEEDING_STEPS):
-        far = map_tiles(points, clusters, workload, partial(_with_gaps, dimension), weighted)
-        clusters = _with_slots(clusters.drop("slot").union(_seeds(far, sizes, step)))
-
-    key_fields = list(vectors.select(*keys).schema)
-    schema = clusters.schema
-    for passes_left in reversed(range(LLOYD_PASSES)):
-        lloyd_pass = partial(_tile_totals, dimension, not passes_left)
-        clusters = map_tiles(points, clusters, workload, lloyd_pass, schema)
-        if workload.splits_queries:
-            clusters = clusters.repartition("slot").mapInArrow(_add_totals, schema)
+    own = "seq AS query_id", "embedding", f"{density} AS density", "xxhash64(embedding) AS name"
+    draws = (f"xxhash64({step}, embedding) AS draw_{step}" for step in range(SEEDING_STEPS))
+    points = vectors.selectExpr(*keys, *own, *draws).dropna(subset=keys)
 
-    pack_rows = size_setting(vectors.sparkSession, "tileRecords")
-    return materialize(
-        clusters.groupBy(*keys).applyInArrow(
-            lambda group: _numbered(group, list(keys), dimension, pack_rows),
-            StructType([*key_fields, *StructType.fromDDL(_CELL_FIELDS)]),
+    pack_rows = size_setting(spark, "tileRecords")
+    tile_rows = min(pack_rows, size_setting(spark, "tileBytes") // (4 * dimension))
+    wanted = F.expr("int(ceil(first(density) * sqrt(count(*)))) AS wanted")
+    sizes = points.groupBy(*keys).agg(wanted, F.count("*").alias("size"))
+    large, large_bytes = weigh(sizes.where(f"size > {tile_rows}").drop("size"))
+    schema = StructType([*vectors.select(*keys).schema, *StructType.fromDDL(_CELL_FIELDS)])
+
+    def per_group(rows: DataFrame, totals_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        return rows.groupBy(*keys).applyInArrow(
+            lambda group: _numbered(group.select(keys), totals_of(group), dimension, pack_rows),
+            schema,
         )
-    )
+
+    if not large_bytes:
+        return materialize(per_group(points, _train_in_one_tile))
+    listed = hint_by_size(large, large_bytes)
+    clusters = _train_across_tiles(points.join(listed, keys, "left_semi"), large, keys, dimension)
+    of_large = per_group(clusters, lambda group: to_matrix(group.sort_by("seq")["totals"]))
+    of_small = per_group(points.join(listed, keys, "left_anti"), _train_in_one_tile)
+    return materialize(of_large.union(of_small))
 
 
 def assign_cells(
@@ -105,37 +106,67 @@ def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) ->
     return centroids.join(members, cell, "left").fillna(0, ["records", "squared_error"])
 
 
-def _seeds(points: DataFrame, sizes: DataFrame, step: int) -> DataFrame:
-    """One step's share of a group's seeds, drawn by ``weight``, as the totals of clusters of one.
+def _train_in_one_tile(points: pa.Table) -> np.ndarray:
+    """The totals of the clusters of a group whose ``points`` are all at hand."""
+    vectors, names = to_matrix(points["embedding"]), np.asarray(points["name"])
+    wanted = math.ceil(points["density"][0].as_py() * math.sqrt(len(points)))
+    seeds = np.arange(0)
+    for step in range(SEEDING_STEPS):
+        draws, count = np.asarray(points[f"draw_{step}"]), _seeds_in_step(wanted, step)
+        seeds = np.append(seeds, draw_seeds(vectors, vectors[seeds], draws, count)[0])
+        seeds = seeds[np.argsort(names[seeds])]
+    centers = vectors[seeds]
+    for passes_left in reversed(range(LLOYD_PASSES)):
+        totals = partial_totals(vectors, centers, with_trials=not passes_left)
+        totals = totals[totals[:, 0] > 0]
+        centers = centers_of(totals, vectors.shape[1])
+    return totals
 
-    Each vector runs a race whose time comes from its hash. Only the winner of each residue class
-    goes on, so a task sends on a few rows per cell at most.
-    """
-    keys = sizes.drop("wanted").columns
-    count = f"(wanted + {SEEDING_STEPS - 1 - step}) DIV {SEEDING_STEPS}"
-    time = f"-ln((shiftrightunsigned(draw, 11) + 1) / {2**53}D) / weight AS time"
-    winners = (
-        points.where("weight > 0")
-        .join(sizes, keys)
-        .selectExpr("*", f"xxhash64({step}, embedding) AS draw", f"{count} AS k")
-        .selectExpr("*", time)
-        .groupBy(*keys, "k", F.expr("pmod(draw, 8 * k + 256)"))
-        .agg(F.expr("min(time) AS time"), F.expr("min_by(embedding, time) AS embedding"))
-    )
-    totals = "array_prepend(CAST(embedding AS array<double>), 1D) AS totals"
-    return rank_within(winners, keys, ["time"]).selectExpr(*keys, "xxhash64(embedding) seq", totals)
+
+def _train_across_tiles(
+    points: DataFrame, sizes: DataFrame, keys: list[str], dimension: int
+) -> DataFrame:
+    """One row of ``totals`` per cluster, for groups with the cells ``wanted`` in ``sizes``."""
+    points = materialize(spread(points))
+    # Blank clusters weigh what the real ones will, and carry the numbers wanted to the first step.
+    blank = "explode(sequence(1L, wanted)) AS seq", "array(double(NULL)) AS totals"
+    clusters = sizes.selectExpr("*", *blank)
+    workload = measure(points, clusters, keys, dimension + 1, whole_records=True)
+    runners = StructType([*clusters.schema, *StructType.fromDDL(_RACE_FIELDS)])
+    for step in range(SEEDING_STEPS):
+        raced = map_tiles(points, clusters, workload, partial(_tile_seeds, step), runners)
+        fastest = (F.min_by(name, "time").alias(name) for name in ("seq", "totals", "time"))
+        winners = raced.groupBy(*keys, "wanted", "k", "heat").agg(*fastest)
+        seeds = rank_within(winners, keys, ["time"]).select(*clusters.columns)
+        clusters = materialize(clusters.union(seeds) if step else seeds)
+
+    clusters = materialize(clusters.selectExpr("monotonically_increasing_id() AS slot", "*"))
+    schema = clusters.schema
+    for passes_left in reversed(range(LLOYD_PASSES)):
+        lloyd_pass = partial(_tile_totals, dimension, not passes_left)
+        clusters = map_tiles(points, clusters, workload, lloyd_pass, schema)
+        if workload.splits_queries:
+            clusters = clusters.repartition("slot").mapInArrow(_add_totals, schema)
+    return clusters
 
 
-def _with_slots(seeds: DataFrame) -> DataFrame:
-    return materialize(seeds.selectExpr("monotonically_increasing_id() AS slot", "*"))
+def _seeds_in_step(wanted: int, step: int) -> int:
+    return (wanted + SEEDING_STEPS - 1 - step) // SEEDING_STEPS
 
 
-def _with_gaps(
-    dimension: int, points: pa.RecordBatch, clusters: pa.RecordBatch
+def _tile_seeds(
+    step: int, points: pa.RecordBatch, clusters: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    centers = centers_of(to_matrix(clusters.sort_by("seq")["totals"]), dimension)
-    gaps = squared_gaps(to_matrix(points["embedding"]), centers)
-    yield points.append_column("weight", pa.array(gaps))
+    vectors, draws = to_matrix(points["embedding"]), np.asarray(points[f"draw_{step}"])
+    seeds = to_matrix(clusters.sort_by("seq")["totals"])[:, 1:] if step else vectors[:0]
+    count = _seeds_in_step(clusters["wanted"][0].as_py(), step)
+    winners, heats, times = draw_seeds(vectors, seeds, draws, count)
+    if len(winners):
+        group = clusters.drop_columns(["seq", "totals"]).take(np.zeros_like(winners))
+        totals = np.column_stack([np.ones(len(winners)), vectors[winners]])
+        cluster = {"seq": points["name"].take(winners), "totals": to_vectors(totals)}
+        race = {"k": np.full(len(winners), count, np.int32), "heat": heats, "time": times}
+        yield pa.record_batch(dict(zip(group.schema.names, group.columns)) | cluster | race)
 
 
 def _tile_totals(
@@ -163,14 +194,13 @@ def _with_totals(clusters: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch
     return clusters.drop_columns("totals").append_column(field, to_vectors(totals).cast(field.type))
 
 
-def _numbered(clusters: pa.Table, keys: list[str], dimension: int, pack_rows: int) -> pa.Table:
+def _numbered(keys: pa.Table, totals: np.ndarray, dimension: int, pack_rows: int) -> pa.Table:
     """One group's cells, of which there are about the square root of its vectors."""
-    totals = to_matrix(clusters.sort_by("seq")["totals"])
     centers, cell_size = centers_of(totals, dimension), totals[:, 0].mean()
     cells_per_pack = max(int(pack_rows / cell_size), 1)
     cell = np.arange(len(totals), dtype=np.int32)
     return pa.table(
-        {key: clusters[key] for key in keys}
+        {key: keys[key][: len(cell)] for key in keys.column_names}
         | {
             "cell": cell,
             "centroid": to_vectors(centers[nearby_order(centers, cells_per_pack)]),

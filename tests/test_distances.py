@@ -10,6 +10,7 @@ from nearframe.defaults import METRICS
 from nearframe.functions.arrays import earlier_copies
 from nearframe.functions.distances import Comparison
 from nearframe.operators.cells import describe_cells, train_centroids
+from tests.support import session_with
 from tests import brute_force
 
 ANY_FLOAT = st.floats(width=32, allow_nan=False, allow_infinity=False)
@@ -63,6 +64,11 @@ def test_copies_are_counted_per_vector():
     assert list(earlier_copies(rows)) == [0, 0, 1, 2, 1, 0]
 
 
+@pytest.fixture(params=[{}, {"tileRecords": 8, "tileQueries": 8}], ids=["one tile", "many tiles"])
+def tiled(spark, request):
+    return session_with(spark, **request.param)
+
+
 def fit_cells(spark, points, count):
     """The sorted centroids of up to ``count`` cells, and their sizes."""
     rows = [("notes", n, point.tolist()) for n, point in enumerate(points)]
@@ -73,13 +79,13 @@ def fit_cells(spark, points, count):
 
 
 @pytest.mark.parametrize("far", [1e6, 3e38])
-def test_an_outlier_does_not_blur_the_other_clusters(spark, far):
+def test_an_outlier_does_not_blur_the_other_clusters(tiled, far):
     groups = np.repeat([[0.0, 0], [9, 0], [0, 9]], 10, axis=0)
     points = np.vstack([groups + np.random.default_rng(4).normal(0, 0.1, (30, 2)), [[far, far]]])
-    assert sorted(fit_cells(spark, points, count=4)[1]) == [1, 10, 10, 10]
+    assert sorted(fit_cells(tiled, points, count=4)[1]) == [1, 10, 10, 10]
 
 
-def test_kmeans_finds_separated_clusters_and_makes_no_empty_ones(spark):
-    centers, sizes = fit_cells(spark, np.repeat([[0.0, 0], [9, 0], [0, 9]], 5, axis=0), count=6)
+def test_kmeans_finds_separated_clusters_and_makes_no_empty_ones(tiled):
+    centers, sizes = fit_cells(tiled, np.repeat([[0.0, 0], [9, 0], [0, 9]], 5, axis=0), count=6)
     assert centers == [[0, 0], [0, 9], [9, 0]]
     assert sizes == [5, 5, 5]
