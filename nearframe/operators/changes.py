@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nearframe.functions.metadata import MATCH_ALL, filter_signature, is_json_object, or_empty
 from nearframe.functions.vectors import vector_fault
 from nearframe.operators.filters import BY_FILTER, matches
+from nearframe.operators.masks import PLACE, without_listed
 from nearframe.operators.screening import Screened, screen
 from nearframe.operators.sizing import broadcast_if_small, hint_by_size
 from nearframe.operators.skew import newest, with_minimum_after
@@ -79,11 +80,14 @@ def apply_changes(
 ) -> DataFrame:
     """The records after the changes. When few ids are affected, the records are not shuffled.
 
-    ``key_bytes`` is a known bound on the size of the edited ids.
+    ``key_bytes`` is a known bound on the size of the edited ids. Records that come ``with_places``
+    are masked, and so are not shuffled however many ids are affected.
     """
-    ended, added = change_effects(records, changes, sweeps=sweeps)
+    ended, added = change_effects(records.drop(*PLACE), changes, sweeps=sweeps)
     if key_bytes is not None and not sweeps:
         ended = hint_by_size(ended, key_bytes)
+    if PLACE[0] in records.columns:
+        return added.unionByName(without_listed(records, ended, BY_ID))
     return added.unionByName(records.join(ended, BY_ID, "left_anti"))
 
 

@@ -16,9 +16,14 @@ _SMALL_INPUT_BYTES = 256 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's guess at the size of ``rows``: good for parallelism, never for a bound."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def estimated_bytes(rows: DataFrame, *, optimized: bool = False) -> int:
+    """Spark's guess at the size of ``rows``: good for parallelism, never for a bound.
+
+    The ``optimized`` plan takes longer to get, but knows which of its branches are empty.
+    """
+    planning = rows._jdf.queryExecution()
+    plan = planning.optimizedPlan() if optimized else planning.analyzed()
+    return int(plan.stats().sizeInBytes())
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from nearframe.functions.loads import SEQ_TYPE, as_imported
 from nearframe.functions.metadata import term_column
-from nearframe.operators.changes import BY_ID, apply_changes, without_outdated
+from nearframe.operators.changes import BY_ID, IS_SWEEP, apply_changes, without_outdated
 from nearframe.operators.lookups import pushed_ids
+from nearframe.operators.masks import mask_fits, with_places
 from nearframe.operators.sizing import fits_broadcast, in_collections, per_collection
 from nearframe.operators.skew import newest
 from nearframe.sources.catalog import Bucket, CatalogEntry
@@ -116,23 +117,23 @@ class Selection:
         is_listed = f"{per_collection(partly, 0)} + {bucket_number(self.layout)} IN ({listed})"
         return in_collections(whole) | F.expr(is_listed)
 
-    def records(self) -> DataFrame:
-        """The live records.
+    def records(self, wanted: Column | None = None) -> DataFrame:
+        """The live records, or those of them whose id meets the condition ``wanted``.
 
-        Snapshots stay in place while the changed ids can be broadcast. Beyond that, only those of
-        changed buckets are shuffled. Filter deletes may end any number of records, so the buckets
-        that they have not been folded into are read apart.
+        Snapshots stay in place while the changed ids, or else a mask of one bit per record, can be
+        broadcast. Beyond that, only those of changed buckets are shuffled. Filter deletes may end
+        any number of records, so the buckets that they have not been folded into are read apart.
         """
         swept, others = self.split(lambda bucket: bucket.swept)
         groups = [swept, others]
         if not fits_broadcast(self.root.spark, others.changed_key_bytes()):
             groups = [swept, *others.split(lambda bucket: bucket.changes)]
         groups = [group for group in groups if group.buckets] or [self]
-        return reduce(DataFrame.unionByName, (group._live() for group in groups))
+        return reduce(DataFrame.unionByName, (group._live(wanted) for group in groups))
 
     def holding(self, ids: DataFrame) -> DataFrame:
         """Live records among which are all with the computed ``ids``; other buckets stay unread."""
-        return self.of_ids(ids).records().where(pushed_ids(ids))
+        return self.of_ids(ids).records(pushed_ids(ids))
 
     def base(self) -> DataFrame:
         """The records of the snapshots and of linked tables."""
@@ -198,12 +199,25 @@ class Selection:
             edits = without_outdated(edits, self._read([]), self._read(older))
         return newest(edits, BY_ID) if fresh else None, self.only(self.buckets.keys() - same)
 
-    def _live(self) -> DataFrame:
-        buckets = self.buckets.values()
+    def _live(self, wanted: Column | None) -> DataFrame:
+        buckets, size = self.buckets.values(), self.changed_key_bytes()
+        base = self.base() if fits_broadcast(self.root.spark, size) else self._base_for_a_mask()
+        base = base if wanted is None else base.where(wanted)
         if not any(bucket.is_changed for bucket in buckets):
+            return base
+        changes, sweeps = self.changes(), any(bucket.swept for bucket in buckets)
+        if wanted is not None:
+            changes = changes.where(wanted | F.expr(IS_SWEEP) if sweeps else wanted)
+        return apply_changes(base, changes, sweeps=sweeps, key_bytes=size)
+
+    def _base_for_a_mask(self) -> DataFrame:
+        """The ``base``, with places if it is made of counted snapshots over which a mask fits."""
+        snapshots = self.parts(lambda bucket: [bucket.snapshot])
+        sizes = [self.entries[name].sizes.get(part) for name, part in snapshots]
+        if not snapshots or None in sizes or any(self.entries[name].linked for name in self.names):
             return self.base()
-        sweeps, size = any(bucket.swept for bucket in buckets), self.changed_key_bytes()
-        return apply_changes(self.base(), self.changes(), sweeps=sweeps, key_bytes=size)
+        base = self._read(snapshots).drop("op", "metadata_filter")
+        return with_places(base) if mask_fits(base, sum(rows for rows, _ in sizes)) else base
 
     def _sweeps(self) -> list[Part]:
         return [Part(name, part) for name in self.names for part in self.entries[name].sweeps]

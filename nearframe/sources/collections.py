@@ -8,7 +8,7 @@
 A collection is hashed by id into buckets. Each is one snapshot part plus the change parts written
 since, so a write costs what it brings and not what the collection holds. Readers apply the changes
 by broadcasting their ids. Once those are too many for that, the writer folds the changes into those
-buckets in which they are a large share; see ``nearframe.sources.upkeep``.
+buckets in which they are a large share (``nearframe.sources.upkeep``), and readers mask the rest.
 
 One job writes its parts for all collections at once, and a single catalog file makes them visible.
 A store takes one writer at a time and any number of readers.
@@ -414,7 +414,8 @@ class SavedCollections:
             rows = rows.union(as_part_rows(as_marks(reduce(DataFrame.union, edits))))
         if whole := chosen.whole:
             counted = records.where(in_collections(whole))
-            layout |= dict.fromkeys(whole, 1) | upkeep.choose_layout(counted, chosen.base(), *edits)
+            sources = [chosen.base(), *(each.where("op = 'upsert'") for each in edits)]
+            layout |= dict.fromkeys(whole, 1) | upkeep.choose_layout(counted, *sources)
         return self._write(rows, "IF(op = 'upsert', 'records', 'marks')", layout, load, filter_keys)
 
     def _write(

@@ -30,7 +30,8 @@ _LEAST_RECORD_BYTES = 16
 def choose_layout(records: DataFrame, *sources: DataFrame) -> dict[str, int]:
     """The number of buckets of each collection that needs several. ``sources`` bound the size."""
     most = size_setting(records.sparkSession, "bucketRecords")
-    if sum(map(estimated_bytes, sources or [records])) < most * _LEAST_RECORD_BYTES:
+    size = sum(estimated_bytes(each, optimized=True) for each in sources or [records])
+    if size < most * _LEAST_RECORD_BYTES:
         return {}
     large = records.groupBy("collection_name").count().where(f"count > {most}")
     return {name: -(-count // most) for name, count in collect_per_collection(large)}
