@@ -25,6 +25,7 @@ from nearframe.functions.vectors import cosine_similarity, metric_distance
 from nearframe.operators.copies import without_surplus_copies
 from nearframe.operators.lookups import Source, fetch_columns
 from nearframe.operators.scan import BY_COLLECTION, merge_tiles, repeated_columns, scan_tiles
+from nearframe.operators.sizing import hint_by_size
 from nearframe.operators.skew import rank_within
 from nearframe.operators.tiles import map_tiles, measure
 
@@ -97,10 +98,14 @@ def scan_codes(
     codes: DataFrame,
     vectors: Source,
     dimension: int,
+    query_bytes: int,
     *,
     with_cosine: bool = False,
 ) -> DataFrame:
-    """``scan_probes`` on members that have a ``code``; only the best get their ``vectors`` read."""
+    """``scan_probes`` on members that have a ``code``; only the best get their ``vectors`` read.
+
+    If ``query_bytes`` allow a broadcast, true distances are taken where those vectors lie.
+    """
     widened = probes.withColumns({"k": F.expr(SHORTLIST), "_wanted": F.col("k")})
     shortlists = scan_probes(widened, codes, dimension, ["seq", "id", "cell", "pack"])
     query, pair = [*BY_COLLECTION, "query_id"], ("_asked", "embedding")
@@ -109,7 +114,7 @@ def scan_codes(
         measures["cosine"] = cosine_similarity(*pair)
     measured = (
         fetch_columns(shortlists, vectors, ["embedding"])
-        .join(probes.selectExpr(*query, "embedding AS _asked").hint("merge"), query)
+        .join(hint_by_size(probes.selectExpr(*query, "embedding AS _asked"), query_bytes), query)
         .withColumns(measures)
         .drop(*pair, "_wanted", "cell", "pack")
     )

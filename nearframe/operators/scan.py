@@ -27,6 +27,7 @@ _RECORDS_AT_ONCE = 8192
 _QUERIES_AT_ONCE = 32_768
 # Ties are measured pair by pair; fewer pairs, or fewer copies, are not worth thinning out.
 _FEW_PAIRS = 1 << 16
+_FEW_PAIRS_PER_RECORD = 8
 _FEW_COPIES = 256
 # Beyond this many partial hits of one query, they are merged in two steps.
 _HITS_PER_MERGE = 1_000_000
@@ -88,11 +89,17 @@ def _search_tile(
     queries: pa.RecordBatch,
     records: pa.RecordBatch,
 ) -> Iterator[pa.RecordBatch]:
-    options = queries.schema.names
+    options, pairs = queries.schema.names, len(queries) * len(records)
+    if "cells" in options:
+        cells = np.asarray(records["cell"])
+        visitors = np.bincount(pc.list_flatten(queries["cells"]), minlength=cells.max() + 1)[cells]
+        records, pairs = records.filter(visitors > 0), visitors.sum()
+    if not pairs:
+        return
     k = np.minimum(np.asarray(queries["k"], dtype=np.int64), len(records))
     radius = np.asarray(queries["radius"]) if "radius" in options else np.full(len(k), np.inf)
 
-    order, vectors, hidden = _findable(queries, records, k)
+    order, vectors, hidden = _findable(queries, records, k, pairs)
     comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
     if "cells" in options or "signature" in options:
         labels = [name for name in ("cell", "signatures") if name in records.schema.names]
@@ -113,7 +120,7 @@ def _search_tile(
 
 
 def _findable(
-    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray
+    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray, pairs: int
 ) -> tuple[np.ndarray, np.ndarray, Mask | None]:
     """The records that can be hits: their indexes in ``seq`` order, their vectors and their mask.
 
@@ -131,7 +138,7 @@ def _findable(
         audience = np.asarray(filters.dictionary_encode().indices)
 
     earlier = np.zeros(len(order))
-    if len(queries) * len(records) > _FEW_PAIRS:
+    if pairs > max(_FEW_PAIRS, _FEW_PAIRS_PER_RECORD * len(records)):
         traits = [span.view(np.float64) for span in spans]
         earlier = earlier_copies(np.column_stack([vectors, audience[order], *traits]))
         kept = earlier < k.max()

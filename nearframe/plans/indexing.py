@@ -14,12 +14,14 @@ from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators import diversity, tuning
 from nearframe.operators.cells import describe_cells, train_centroids
 from nearframe.operators.changes import BY_ID
+from nearframe.operators.filters import most_filtered_keys
 from nearframe.operators.ingest import given_id
 from nearframe.operators.migration import screen_records
 from nearframe.operators.options import screen_vector_queries, with_defaults
 from nearframe.operators.related import as_own_queries, without_self
 from nearframe.operators.sizing import broadcast_if_small, collection_names
 from nearframe.plans.retrieving import answer_logged_calls
+from nearframe.plans.searching import FILTER_COLUMNS
 from nearframe.plans.workspace import Workspace
 from nearframe.retriever import Retriever
 from nearframe.sources.index import CellIndex
@@ -124,6 +126,16 @@ def ann_search_filtered(
     return hits.select("query_id", "rank", *BY_ID, "distance")
 
 
+def ann_search_filtered_on_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """``ann_search_filtered`` on an index that keeps the most filtered metadata keys as columns."""
+    work = Workspace(spark, data_dir, out_dir)
+    queries = work.calls("vector_queries", "embedding", "k", "ef_search", "metadata_filter")
+    store = work.copied_store(filter_keys=most_filtered_keys(queries, FILTER_COLUMNS))
+    return store.index().search(queries).select("query_id", "rank", *BY_ID, "distance")
+
+
 def ann_mmr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetch candidates through the index and pick diverse ones exactly; list all candidates."""
     work = Workspace(spark, data_dir, out_dir)

@@ -179,17 +179,19 @@ def write_parts(
     number: str = "0",
     by: Sequence[str] = (),
     order: Sequence[str] = (),
+    small: bool = False,
     **aggregates: str,
 ) -> tuple[list[Part], dict[str, Any]]:
     """In one job, write each collection's rows as new parts in its own folder under ``root``.
 
     ``kind`` and ``number`` are SQL for those of a row's part. ``by`` adds levels of folders and
-    ``order`` sorts their files. Also returns the ``aggregates`` of all rows.
+    ``order`` sorts their files. ``small`` says that no part needs more than one task. Also returns
+    the ``aggregates`` of all rows.
     """
     named = rows.selectExpr("*", f"concat_ws('-', {kind}, {number}, '{unique_name()}') AS part")
     # Rebalancing gives small parts one file each and splits large ones among many tasks.
     placed = named.hint("rebalance", "collection_name", "part", *by)
-    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+    if small or estimated_bytes(rows) < _SMALL_WRITE_BYTES:
         cores = root.spark.sparkContext.defaultParallelism
         placed = named.repartition(cores, "collection_name", "part")
     tally = Tally(

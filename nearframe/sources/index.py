@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from nearframe import defaults
 from nearframe.functions.codes import code_of
+from nearframe.functions.metadata import term_column, with_term_columns
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
 from nearframe.operators.changes import BY_ID, change_effects
@@ -79,6 +80,7 @@ class _State:
     """One state of an index.
 
     Attributes:
+        filter_keys: The metadata keys that the vectors have as columns.
         update: The number of updates since the build.
         parts: Per collection, the names of its parts.
         origins: Per collection, what the caller noted about the data that it reflects.
@@ -87,6 +89,7 @@ class _State:
     """
 
     dimension: int = 0
+    filter_keys: list[str] = field(default_factory=list)
     update: int = 0
     schemas: dict[str, str] = field(default_factory=dict)
     parts: dict[str, list[str]] = field(default_factory=dict)
@@ -111,6 +114,11 @@ class CellIndex:
         """Whether this version has been saved."""
         return self._journal.version > 0
 
+    @property
+    def filter_keys(self) -> list[str]:
+        """The metadata keys on which a filtered search needs neither to read nor to parse JSON."""
+        return self._state.filter_keys
+
     @property
     def origins(self) -> Mapping[str, list[str]]:
         """What the index was last told about each collection's data."""
@@ -155,9 +163,19 @@ class CellIndex:
                 draft._forget(names)
                 draft._index_anew(self.members(names).select(*_VECTOR_COLUMNS))
 
-    def renew(self, records: DataFrame, dimension: int, origins: Mapping[str, list[str]]) -> None:
-        """Train and index the collections in ``origins`` anew, from all their ``records``."""
-        with self._commit(None if self.exists else _State(dimension)) as draft:
+    def renew(
+        self,
+        records: DataFrame,
+        dimension: int,
+        origins: Mapping[str, list[str]],
+        filter_keys: Sequence[str] = (),
+    ) -> None:
+        """Train and index the collections in ``origins`` anew, from all their ``records``.
+
+        With other ``filter_keys`` than before, all other collections are forgotten.
+        """
+        goes_on = self.exists and self.filter_keys == list(filter_keys)
+        with self._commit(None if goes_on else _State(dimension, list(filter_keys))) as draft:
             draft._forget(origins)
             draft._state.origins.update(origins)
             draft._index_anew(records)
@@ -232,8 +250,15 @@ class CellIndex:
         return self._read("cells", names)
 
     def members(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The indexed vectors with their ``cell`` and their ``offset`` from its centroid."""
-        members = self._read("vectors", names)
+        """The indexed vectors with their ``cell`` and their ``offset`` from its centroid.
+
+        Large collections get a scan of their own. Beside the many files of small ones they would be
+        cut into few splits, although most of a search's work is theirs.
+        """
+        names, tile = self._names(names), size_setting(self.spark, "tileRecords")
+        large = {name for name in names if self._state.sizes[name]["records"] > tile}
+        scans = [group for group in (large, names - large) if group] or [names]
+        members = reduce(DataFrame.union, (self._read("vectors", group) for group in scans))
         if not (void := self._total("void", names)):
             return members
         removed = hint_by_size(self._read("removed", names), void * self._state.id_bytes)
@@ -278,9 +303,10 @@ class CellIndex:
             names="collect_set(collection_name)",
             compared="sum(compared)",
             shortlisted=f"sum(least({SHORTLIST}, compared))",
+            size=f"sum({row_bytes(probes.drop('visits'), dimension)})",
         )
         probes, visited = materialize(tally.frame), F.lit(True)
-        names, compared, shortlisted = tally.totals().values()
+        names, compared, shortlisted, size = tally.totals().values()
         records, tile = self._total("records", names or []), size_setting(self.spark, "tileRecords")
         if records > tile:
             visits = probes.selectExpr("collection_name", "inline(visits)")
@@ -288,7 +314,7 @@ class CellIndex:
         scanned = members = self.members(names or []).where(visited).drop("metadata")
         if eligible is not None:
             scanned = with_signature_lists(members, eligible.where(visited))
-        scanned = scanned.drop("offset", "added_in", "shard")
+        scanned = scanned.drop("offset", "added_in", "shard", *map(term_column, self.filter_keys))
         if min(compared, records) <= max(_CODES_PER_VECTOR * shortlisted, tile):
             vectors = scanned.drop("code")
             return scan_probes(probes, vectors, dimension, ["seq", "id"], with_cosine=with_cosine)
@@ -297,7 +323,7 @@ class CellIndex:
             return members.where(_in_cells(shortlists) & pushed_ids(shortlists))
 
         codes = scanned.drop("embedding")
-        return scan_codes(probes, codes, vectors_of, dimension, with_cosine=with_cosine)
+        return scan_codes(probes, codes, vectors_of, dimension, size, with_cosine=with_cosine)
 
     @contextmanager
     def _commit(self, start: _State | None = None) -> Iterator["CellIndex"]:
@@ -397,8 +423,9 @@ class CellIndex:
 
     def _placed(self, vectors: DataFrame, centroids: DataFrame) -> DataFrame:
         noted = {"added_in": F.lit(self._state.update), "shard": F.expr(_SHARD)}
+        assigned = assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids, self._state.dimension)
         return (
-            assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids, self._state.dimension)
+            with_term_columns(assigned, self.filter_keys)
             .withColumnRenamed("distance", "offset")
             .withColumns({"code": code_of("embedding"), **noted})
         )
@@ -423,7 +450,7 @@ class CellIndex:
     def _write(self, table: str, rows: DataFrame, kind: str = "", age: int = 0) -> list[Part]:
         """Add a part to each collection that has rows, and note what the state keeps of them."""
         extras = {
-            "cells": {"sizes": "collect_set(struct(collection_name, sizes))"},
+            "cells": {"small": True, "sizes": "collect_set(struct(collection_name, sizes))"},
             "vectors": {"by": ["shard"], "order": ["cell", "id"]},
             "removed": {"widest": f"max({row_bytes(rows)})"},
         }
@@ -461,9 +488,11 @@ class CellIndex:
 
 def _in_cells(cells: DataFrame) -> Column:
     """A filter that the members of these cells pass: on folders, and for few cells also on rows."""
-    places = cells.selectExpr(f"{_SHARD} AS shard", "cell").distinct()
-    if len(rows := places.take(_MOST_PUSHED_CELLS + 1)) > _MOST_PUSHED_CELLS:
-        rows = places.select("shard").distinct().collect()
-    lists = (", ".join(map(str, sorted(set(numbers)))) for numbers in zip(*rows))
-    tests = [f"{name} IN ({listed})" for name, listed in zip(places.columns, lists)]
-    return F.expr(" AND ".join(tests) or "false")
+    few_cells = f"slice(collect_set(cell), 1, {_MOST_PUSHED_CELLS + 1}) AS cell"
+    listed = cells.selectExpr(f"collect_set({_SHARD}) AS shard", few_cells).first().asDict()
+    if not listed["shard"]:
+        return F.lit(False)
+    if len(listed["cell"]) > _MOST_PUSHED_CELLS:
+        del listed["cell"]
+    tests = (f"{name} IN ({', '.join(map(str, sorted(listed[name])))})" for name in listed)
+    return F.expr(" AND ".join(tests))

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,15 @@ class Addition:
     """The outcome of adding texts or documents. ``cleanup`` is that of any ``drop_old``."""
 
     entries: DataFrame
-    existing: DataFrame
+    before: Selection
     saved: DataFrame
     cleanup: Cleanup = field(default_factory=Cleanup)
 
+    @cached_property
+    def existing(self) -> DataFrame:
+        """The records that were there before. An add that nobody asks for them never reads them."""
+        return self.before.records()
+
     def receipts(self) -> DataFrame:
         """One row per accepted text: its saved ``id``, its ``action`` and if it was ``kept``.
 
@@ -167,7 +173,8 @@ class VectorStore:
         """Save these metadata keys as columns, so that filters on them are pushed into the scan.
 
         Files are sorted by them in this order; put the key that is most filtered on first. Results
-        stay the same. Choosing a further key rewrites the store, so choose before loading it.
+        stay the same. Indexes get these columns too. Choosing a further key rewrites the store and
+        has its indexes built anew, so choose before loading it.
         """
         if isinstance(keys, str):
             raise TypeError(f"Pass a list of keys, such as [{keys!r}].")
@@ -209,8 +216,8 @@ class VectorStore:
         batches = ingest.non_empty(batches)
         if batches.isEmpty():
             dropped = self.files.catalog.not_emptied_by(started, drop_old)
-            nothing = self.records([])
-            return Addition(nothing, nothing, nothing, self._open(settings or {}, dropped, started))
+            nothing, cleanup = self.records([]), self._open(settings or {}, dropped, started)
+            return Addition(nothing, self.files.select([]), nothing, cleanup)
         accepted = self._quarantine("text_batches", ingest.screen_text_batches(batches), started)
         return self._add(ingest.text_entries(accepted, started), started, drop_old, settings)
 
@@ -402,8 +409,9 @@ class VectorStore:
         anew once it has outgrown its cells. Those of other collections are not touched.
         """
         chosen, index = self.files.select(names), self._saved_index(self.files.model_name)
-        stamps = chosen.stamps()
-        seen = {name: index.origins.get(name, []) for name in stamps}
+        stamps, keys = chosen.stamps(), self.files.filter_keys
+        is_usable = index.exists and index.filter_keys == keys
+        seen = {name: index.origins.get(name, []) if is_usable else [] for name in stamps}
         stale = {name for name in stamps if rebuild or stamps[name] != seen[name]}
         behind = {name for name in stale if not rebuild and stamps[name][:1] == seen[name][:1]}
         if behind:
@@ -411,10 +419,10 @@ class VectorStore:
             compared = (rewritten.records(), rewritten.covers()) if rewritten.buckets else None
             index.catch_up(edits, compared, {name: stamps[name] for name in behind})
         anew = (stale - behind) | index.outgrown(stamps)
-        if anew or not index.exists:
+        if anew or not is_usable:
             densities = self.files.settings().select("collection_name", "cell_density")
             records = chosen.of_collections(anew).records().join(densities, "collection_name")
-            index.renew(records, self.dimension, {name: stamps[name] for name in anew})
+            index.renew(records, self.dimension, {name: stamps[name] for name in anew}, keys)
         return index.of(stamps)
 
     def tune(self, queries: DataFrame, target: float = tuning.RECALL_TARGET) -> DataFrame:
@@ -433,10 +441,10 @@ class VectorStore:
         self, entries: DataFrame, load: Load, drop_old: Iterable[str], settings: Settings | None
     ) -> Addition:
         dropped = self.files.catalog.not_emptied_by(load, drop_old)
-        existing = self.records(self.files.catalog.collections.keys() - dropped)
+        before = self.files.select(self.files.catalog.collections.keys() - dropped)
         records = ingest.embed_newest(entries, self.embedder)
         saved = self.files.upsert(records, load, dropped, settings)
-        return Addition(entries, existing, saved, self._discard(dropped))
+        return Addition(entries, before, saved, self._discard(dropped))
 
     def _remove(
         self,

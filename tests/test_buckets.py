@@ -10,7 +10,8 @@ from nearframe import VectorStore
 from nearframe.operators import lookups
 from nearframe.sources import upkeep
 from tests import brute_force
-from tests.support import calls, plan_of, session_with, shuffled_files, values
+from tests.models import SpelledVectors
+from tests.support import calls, plan_of, session_with, shuffled_files, unreadable, values
 
 
 def filled(spark, folder, records, **sizes):
@@ -71,6 +72,36 @@ def test_only_a_bucket_with_many_changes_is_folded_and_only_changed_ones_move(sp
     assert values(store.records(), "count(*)", "count_if(page_content = 'new')") == [(800, 105)]
 
 
+def test_changes_too_many_to_broadcast_are_masked_out_where_the_records_lie(spark, tmp_path):
+    store = filled(spark, tmp_path, 40_000, bucketRecords=20_000, broadcastBytes=12_000)
+    store.spark.conf.set("spark.sql.files.maxPartitionBytes", 1 << 18)
+    before, replaced, deleted = snapshots(store), range(0, 40_000, 13), range(5, 40_000, 64)
+    store.upsert_vectors(upserts(store, [f"r{n}" for n in replaced]))
+    store.delete(calls(store.spark, "delete_requests", {"ids": [f"r{n}" for n in deleted]}))
+    live = {f"r{n}": n in replaced for n in range(40_000) if n not in deleted}
+    assert values(store.records(), "id", "page_content = 'new'") == sorted(live.items())
+    assert snapshots(store) == before
+    assert not any(snapshot in "".join(shuffled_files(store.records())) for snapshot in before)
+
+    sweep = {"op": "delete_where", "metadata_filter": '{"g": 9}'}
+    store.apply_changes(calls(store.spark, "record_changes", sweep))
+    some = [f"r{n}" for n in range(39_900, 40_000)]
+    found = store.get_by_ids(calls(store.spark, "id_lookups", {"ids": some}))
+    expected = [(each, live[each]) for each in some if each in live]
+    assert values(found, "id", "page_content = 'new'") == expected
+
+
+def test_an_add_reads_no_stored_record_even_after_a_filter_delete(spark, tmp_path):
+    store = filled(spark, tmp_path, 5000)
+    sweep = {"op": "delete_where", "metadata_filter": '{"g": 1}'}
+    store.apply_changes(calls(store.spark, "record_changes", sweep))
+    store = VectorStore(store.spark, str(tmp_path), SpelledVectors(), dimension=1)
+    texts = [{"id": each, "page_content": "[1]"} for each in ("r0", "r1")]
+    with unreadable(tmp_path / "collections", "id"):
+        added = store.add_documents(calls(store.spark, "incoming_documents", *texts))
+    assert values(added.receipts(), "id", "action") == [("r0", "updated"), ("r1", "inserted")]
+
+
 def test_rewriting_deletes_and_feeds_spare_the_other_buckets(spark, tmp_path):
     store = filled(spark, tmp_path, 800, bucketRecords=200)
     before = snapshots(store)

@@ -93,5 +93,18 @@ def test_keys_can_be_chosen_late_and_serve_later_writes_and_deletes(spark, tmp_p
     assert values(deletion.removed, "id") == ["0", "1", "2", "3"]
 
 
+def test_an_index_gets_the_chosen_keys_and_filters_without_reading_metadata(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), dimension=1)
+    import_records(store)
+    store.index()
+    store.choose_filter_keys(["page"])
+    assert keys_with_columns(store.index().members()) == ["page"]
+    moved = {"id": "0", "page_content": "", "embedding": [9], "metadata": OBJECTS[1]}
+    store.upsert_vectors(calls(spark, "record_changes", {"op": "upsert", **moved}))
+    with unreadable(tmp_path, "metadata"):
+        hits = store.index().search(asking(spark, [OBJECTS[2]]))
+        assert values(hits, "rank", "id") == [(1, "1"), (2, "2"), (3, "3"), (4, "0")]
+
+
 def test_keys_can_be_taken_from_a_log_of_filters(spark):
     assert most_filtered_keys(asking(spark, METADATA), 3) == ["topic", "page", "source"]

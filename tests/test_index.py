@@ -88,6 +88,24 @@ def test_training_gives_the_same_cells_however_the_vectors_are_tiled(spark, corp
     assert cells(tileRecords=20, tileQueries=500, broadcastBytes=0) == pytest.approx(whole)
 
 
+def test_large_and_small_collections_are_trained_alike_and_scanned_apart(spark, corpus, tmp_path):
+    def built(folder, **sizes):
+        session, name = session_with(spark, **sizes), "IF({0} % 2 = 0, 'large', string({0} % 6))"
+        queries, records = (
+            session.createDataFrame(side.drop("collection_name").toArrow()).selectExpr(
+                "*", f"{name.format(number)} AS collection_name"
+            )
+            for side, number in zip(corpus, ("query_id", "seq"))
+        )
+        index = CellIndex(session, str(tmp_path / folder)).build(records, DIMENSION)
+        return index.members(), values(index.search(queries), "query_id", "rank", "id")
+
+    (together, hits), (apart, hits_apart) = built("together"), built("apart", tileRecords=1500)
+    assert values(apart, "id", "round(offset, 9)") == values(together, "id", "round(offset, 9)")
+    assert hits_apart == hits
+    assert [plan_of(each).count("ReadSchema") for each in (together, apart)] == [1, 2]
+
+
 def test_a_query_visits_its_nearest_cells_even_if_they_exceed_a_tile(spark, corpus, index):
     def visits(session):
         queries = corpus[0].selectExpr("*", "10 AS ef_search", "'l2' AS metric")
@@ -139,21 +157,22 @@ def test_filters_of_any_selectivity_fill_k(corpus, index, key, every):
 
 
 def test_a_filtered_search_reads_the_vectors_of_probed_shards_only(
-    spark, corpus, tmp_path, capsys, monkeypatch
+    spark, corpus, tmp_path, monkeypatch
 ):
-    probed = []
+    probed, scans = [], []
 
-    def recording(probes, *rest, **options):
+    def recording(probes, codes, *rest, **options):
         probed.extend(values(probes, "explode(flatten(visits.cells))"))
-        return scan_codes(probes, *rest, **options)
+        scans.extend(plan_of(codes).split("\n\n"))
+        return scan_codes(probes, codes, *rest, **options)
 
     monkeypatch.setattr("nearframe.sources.index.scan_codes", recording)
     session = session_with(spark, tileRecords=50)
     queries, records = (session.createDataFrame(side.toArrow()) for side in corpus)
     index = CellIndex(session, str(tmp_path)).build(records, DIMENSION)
     narrow = ["1 AS k", "1 AS ef_search", """'{"half": 0}' AS metadata_filter"""]
-    index.search(queries.limit(1).drop("k").selectExpr("*", *narrow)).explain("formatted")
-    scans = capsys.readouterr().out.split("\n\n")
+    hits = index.search(queries.limit(1).drop("k").selectExpr("*", *narrow))
+    scans.extend(plan_of(hits).split("\n\n"))
 
     def shards_read(column):
         (scan,) = (scan for scan in scans if re.search(f"ReadSchema.*{column}", scan))

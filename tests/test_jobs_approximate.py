@@ -138,7 +138,7 @@ def test_search_has_high_recall_under_every_metric(run):
         assert recall([pair for pair in verdicts if metric(pair[0]) == name]) >= LEAST_RECALL
 
 
-@for_jobs(indexing.ann_search_filtered)
+@for_jobs(indexing.ann_search_filtered, indexing.ann_search_filtered_on_columns)
 def test_filtered_search_returns_only_matches_and_still_fills_k(run):
     records = run.records()
 
