@@ -12,7 +12,8 @@ corpus is reported once, as an edge or as a piece end, and not once per length.
 
 Most long runs occur only once. A first pass therefore screens the runs of up to three words, and a
 piece counts as ending where it would go on with one that cannot be frequent. The counts of all
-frequent phrases stay exact.
+frequent phrases stay exact. The larger the corpus, the more runs pass, but a task never reports
+more sums than it has words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearframe.functions.arrays import runs as equal_stretches
 from nearframe.llm.count_screen import PARTIAL_COUNTS, CountTable, Screen
 from nearframe.llm.documents import loop_states, summarize_texts
 from nearframe.llm.spans import WordSpans
 from nearframe.llm.words import hash_strings, scramble
-from nearframe.session import Tally
+from nearframe.session import Tally, shuffle_partitions
 
 UNKNOWN_LANGUAGE = "und"
 BY_PHRASE = ["lang", "phrase"]
@@ -39,6 +41,7 @@ _TYPICAL_WORD_BYTES = 6
 _PENDING_ROWS = 1 << 19
 _RUN = ["lang", "phrase", "words"]
 _WEIGHTED_RUNS = "lang string, phrase string, words int, weight long"
+_PACK = pa.schema({"lang": "string", "phrase": "string", "words": "int32", "weight": "int64"})
 _FROM_NODE = "substring_index(phrase, ' ', words - 1) AS phrase", "words - 1 AS words"
 _TO_NODE = "substring_index(phrase, ' ', 1 - words) AS phrase", "words - 1 AS words"
 
@@ -95,7 +98,11 @@ class PhraseGraph:
 
 
 def _edges_and_piece_ends(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``_WEIGHTED_RUNS``, summed per task. Those of fewer than ``longest`` words are piece ends."""
+    """``_WEIGHTED_RUNS``, of which those of fewer than ``longest`` words are piece ends.
+
+    Most tasks see the same frequent runs. Their sums travel in one Arrow pack per partition and are
+    added up before they become rows, which the flow then reads once per length.
+    """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     table = CountTable(size * _SCREENED_WORDS // _TYPICAL_WORD_BYTES, min_count)
@@ -109,12 +116,15 @@ def _edges_and_piece_ends(docs: DataFrame, longest: int, min_count: int) -> Data
 
     screen = table.screen(summarize_texts(docs, count_short_runs, PARTIAL_COUNTS, lang))
     held = docs.sparkSession.sparkContext.broadcast(screen.bitmap)
+    partitions = shuffle_partitions(docs.sparkSession)
 
     def report(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_screen = Screen(table.cells, held.value)
-        return _summed_in_task(_longest_runs(rows, own_screen, longest) for rows in slices)
+        for sums in _summed_in_task(_longest_runs(rows, own_screen, longest) for rows in slices):
+            yield _packed(sums, partitions)
 
-    return summarize_texts(docs, report, _WEIGHTED_RUNS, lang)
+    packs = summarize_texts(docs, report, "partition int, pack binary", lang)
+    return packs.repartitionById(partitions, "partition").mapInArrow(_merged, _WEIGHTED_RUNS)
 
 
 def _hashed_runs(rows: pa.RecordBatch) -> tuple[WordSpans, list[np.ndarray]]:
@@ -141,17 +151,36 @@ def _longest_runs(rows: pa.RecordBatch, screen: Screen, longest: int) -> pa.Tabl
     return _summed([pa.table([*columns, np.ones(len(lengths), np.int64)], [*_RUN, "weight"])])
 
 
-def _summed_in_task(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _packed(sums: pa.Table, partitions: int) -> pa.RecordBatch:
+    """Deal the sums to the partitions by the hash of their phrase."""
+    targets = (hash_strings(sums["phrase"]) % np.uint64(partitions)).astype(np.int32)
+    order = np.argsort(targets)
+    dealt = pa.concat_batches(sums.take(order).select(_PACK.names).cast(_PACK).to_batches())
+    starts, lengths = equal_stretches(targets[order])
+    packs = [dealt.slice(*stretch).serialize().to_pybytes() for stretch in zip(starts, lengths)]
+    return pa.record_batch({"partition": targets[order[starts]], "pack": packs})
+
+
+def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(packs: pa.Array) -> pa.Table:
+        each = [pa.ipc.read_record_batch(pa.py_buffer(pack.as_py()), _PACK) for pack in packs]
+        return pa.Table.from_batches(each, _PACK).combine_chunks()
+
+    for sums in _summed_in_task(unpacked(batch["pack"]) for batch in batches):
+        yield from sums.to_batches()
+
+
+def _summed_in_task(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
     """Add up equal runs in bounded memory, sending the sums on when they stop shrinking."""
     pending: list[pa.Table] = []
-    for table in tables:
+    for table in filter(len, tables):
         pending.append(table)
         if sum(map(len, pending)) > _PENDING_ROWS:
             pending = [_summed(pending)]
             if len(pending[0]) > _PENDING_ROWS * 3 // 4:
-                yield from pending.pop().to_batches()
+                yield pending.pop()
     if pending:
-        yield from _summed(pending).to_batches()
+        yield _summed(pending)
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:

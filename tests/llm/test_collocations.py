@@ -102,6 +102,13 @@ def test_rare_runs_are_not_shuffled(spark):
     assert reported.count() < 20
 
 
+def test_a_run_that_many_tasks_see_becomes_one_row(spark):
+    docs = documents(spark, [prose(n % 5) for n in range(500)]).repartition(20)
+    runs = values(de_bruijn._edges_and_piece_ends(docs, 5, 100), "phrase", "weight")
+    assert len(dict(runs)) == len(runs) > 100
+    assert sum(weight for _, weight in runs) == 500 * 60
+
+
 @pytest.mark.parametrize(("least", "budget"), [(7, 1 << 20), (300, 1 << 20), (7, 1600)])
 def test_the_screen_passes_every_frequent_item_and_few_others(spark, least, budget):
     frequent, rare = np.split(scramble(np.arange(1, 50_000, dtype=np.uint64)), [100])
