@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from nearframe.llm import bpe, warc
 from nearframe.llm.chat import format_chats, read_chats
 from nearframe.llm.collocations import mine_collocations
-from nearframe.llm.documents import text_or_empty
 from nearframe.llm.exact_dedup import find_copies
 from nearframe.llm.licenses import scan_licenses
 from nearframe.llm.minhash import Similarity
@@ -24,7 +23,7 @@ from nearframe.llm.near_dedup import find_near_copies
 from nearframe.llm.pii import CORE_RECOGNIZERS, find_personal_data, redact_personal_data
 from nearframe.llm.quality import score_quality, train_quality_model
 from nearframe.llm.resampling import draw_documents, fit_importance
-from nearframe.llm.sharding import assign_shards
+from nearframe.llm.sharding import shard_manifest
 from nearframe.llm.toxicity import score_toxicity, train_toxicity_model
 from nearframe.llm.transducer import Vocabulary
 from nearframe.session import shared_folder
@@ -104,10 +103,10 @@ def shard_corpus(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFra
 
     ``law`` names what is balanced. ``grown_shard`` is null, since one more shard moves every cut.
     """
-    return assign_shards(read_corpus_table(spark, data_dir, "documents"), shards).select(
+    return shard_manifest(read_corpus_table(spark, data_dir, "documents"), shards).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -6,11 +6,11 @@ targets.
 
 A null or empty text has size 1. A text is never split, so one that is longer than a shard's target
 leaves neighboring shards smaller or empty. Null ids come first; rows that share an id are ordered
-by size and text, and each gets a slot of its own. An empty table gives an empty result. Added
-columns replace input columns of the same name.
+by size, checksum and text, and each gets a slot of its own. An empty table gives an empty result.
+Added columns replace input columns of the same name.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearframe.llm.documents import counted, join_side, scratch_name, text_or_empty
@@ -24,16 +24,38 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     A document goes to the shard in which its middle byte lies, so a shard misses its target by at
     most the size of the largest document. Texts are shuffled once.
     """
+    return _place(_with_size(docs.drop("shard", "slot")), shards, _checksum(), F.col("text"))
+
+
+def shard_manifest(docs: DataFrame, shards: int) -> DataFrame:
+    """Where ``assign_shards`` puts each ``doc_id``, with ``text_crc32``. No text is shuffled."""
+    described = _with_size(docs).select("doc_id", "size", _checksum().alias("text_crc32"))
+    return _place(materialize(described), shards, F.col("text_crc32"))
+
+
+def write_shards(docs: DataFrame, shards: int, path: str) -> None:
+    """Save one Parquet folder per shard under the new ``path``; many tasks write each shard."""
+    placed = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path)
+
+
+def _with_size(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("size", F.octet_length(text_or_empty()).cast("long") + 1)
+
+
+def _checksum() -> Column:
+    return F.crc32(text_or_empty().cast("binary"))
+
+
+def _place(sized: DataFrame, shards: int, *ties: Column) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows in the order of ``doc_id``, ``size`` and ``ties``."""
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    sized = docs.drop("shard", "slot").withColumn(
-        "size", F.octet_length(text_or_empty()).cast("long") + 1
-    )
     tally = Tally(sized.select("doc_id", "size"), bytes="sum(size)")
     sizes = materialize(tally.frame)
     total = max(tally.totals()["bytes"], 1)
 
-    scratch = [scratch_name(docs, name) for name in ("range", "part", "offset", "rank", "first")]
+    scratch = [scratch_name(sized, name) for name in ("range", "part", "offset", "rank", "first")]
     range_, part, offset, rank, first = scratch
     range_of_row = ordered_slice(sizes, ["doc_id", "size"])
     # One row per range, and the number of ranges follows the session's partitions, not the data.
@@ -48,10 +70,10 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         )
     )
     # Consecutive ranges share a partition, so that all partitions get about the same bytes.
-    partitions = shuffle_partitions(docs.sparkSession)
+    partitions = shuffle_partitions(sized.sparkSession)
     starts = starts.withColumn(part, F.expr(f"int({offset} DIV {total // partitions + 1})"))
 
-    def placed(rows: DataFrame, *order: str) -> DataFrame:
+    def placed(rows: DataFrame, *order: str | Column) -> DataFrame:
         in_range = Window.partitionBy(part, range_).orderBy(*order)
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         twice_middle = f"CAST(2 * {offset} - size AS decimal(20))"
@@ -70,14 +92,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     firsts = placed(sizes, "doc_id", "size").groupBy("shard").agg(F.min(rank).alias(first))
     return (
-        placed(sized, "doc_id", "size", "text")
+        placed(sized, "doc_id", "size", *ties)
         .join(join_side(firsts, shards), "shard")
         .withColumn("slot", F.col(rank) - F.col(first))
         .drop(*scratch)
     )
-
-
-def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Save one Parquet folder per shard under the new ``path``; many tasks write each shard."""
-    placed = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path)

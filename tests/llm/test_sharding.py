@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearframe.llm.jobs import shard_corpus
-from nearframe.llm.sharding import assign_shards, write_shards
+from nearframe.llm.sharding import assign_shards, shard_manifest, write_shards
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, rows_table, tuples, with_clutter
-from tests.support import grouped
+from tests.support import grouped, plan_of
 
 
 def assert_balanced_and_gapless(rows, shards):
@@ -40,6 +40,17 @@ def test_the_job_reports_sizes_and_checksums_of_whole_texts(spark, tmp_path):
     assert_balanced_and_gapless(rows, 8)
 
 
+def test_the_manifest_names_the_same_places_without_moving_a_text(spark):
+    rows = [(None, None), (None, ""), *((n % 3, f"{n % 50:03}") for n in range(200))]
+    docs = with_clutter(rows_table(spark, rows), "size", "text_crc32")
+    manifest, columns = shard_manifest(docs, 5), ("doc_id", "size", "text_crc32", "shard", "slot")
+    placed = assign_shards(docs, 5).drop("text_crc32")
+    placed = placed.selectExpr("*", "crc32(binary(coalesce(text, ''))) AS text_crc32")
+    assert tuples(manifest, *columns) == tuples(placed, *columns)
+    assert "text#" not in plan_of(manifest)
+    assert shard_manifest(docs.limit(0), 5).collect() == []
+
+
 def test_nulls_repeats_other_columns_and_no_rows(spark, tmp_path):
     rows = [(None, "a"), (None, None), *[(5, "same")] * 40, *((n % 9, "x" * n) for n in range(30))]
     docs = with_clutter(rows_table(spark, rows), "size", "shard", "slot", "rows")
