@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearframe.llm.crc import crc32_of_spans
-from nearframe.llm.documents import add_columns, among, summarize_texts
+from nearframe.llm.documents import add_columns, among, lookup, summarize_texts
 from nearframe.llm.spans import WordSpans
 from nearframe.operators.skew import with_position
 from nearframe.session import Tally, materialize
@@ -111,18 +111,24 @@ def draw_documents(
     """``doc_id``, the columns of ``weigh_documents`` and a ``rank`` for every row.
 
     Of the documents with at least ``min_words``, the ``percent`` with the highest scores, rounded
-    down, are ranked from 1. The rank of all others is null. Ranks are counted in parallel slices.
+    down, are ranked from 1. The rank of all others is null. A rank is the number of better scores
+    plus the place among equal ones, so only the documents that may be drawn are sorted.
     """
     if not 0 <= percent <= 100:
         raise ValueError("The percent must lie between 0 and 100.")
     weighed = weigh_documents(docs.select("doc_id", "text"), model, seed).drop("text")
-    entrants = weighed.selectExpr("*", f"n_words >= {min_words} AS eligible", "-score AS lag")
-    tally = Tally(entrants, eligible="count_if(eligible)")
-    entrants = materialize(tally.frame)
+    is_eligible = f"n_words >= {min_words}"
+    tally = Tally(weighed, eligible=f"count_if({is_eligible})")
+    weighed = materialize(tally.frame)
     drawn = percent * tally.totals()["eligible"] // 100
-    placed = with_position(entrants, ["eligible"], ["lag", "doc_id"])
-    rank = f"IF(eligible AND pos < {drawn}, pos + 1, NULL) AS rank"
-    return placed.selectExpr(*weighed.columns, rank)
+
+    reached = _better_scores(weighed.where(is_eligible)).where(f"better < {drawn}")
+    marked = weighed.join(lookup(reached), "score", "left")
+    contends = F.expr(f"{is_eligible} AND better IS NOT NULL")
+    rank = f"IF(better + pos < {drawn}, better + pos + 1, NULL) AS rank"
+    placed = with_position(marked.where(contends), ["score"], ["doc_id"])
+    others = marked.where(~contends).selectExpr(*weighed.columns, "NULL")
+    return placed.selectExpr(*weighed.columns, rank).union(others)
 
 
 def resample(docs: DataFrame, target: DataFrame, **options: int) -> DataFrame:
@@ -131,6 +137,16 @@ def resample(docs: DataFrame, target: DataFrame, **options: int) -> DataFrame:
     return among(docs, ranks.where("rank IS NOT NULL"))
 
 
+def _better_scores(weighed: DataFrame) -> DataFrame:
+    """Each ``score`` with the number of rows that have a ``better`` one.
+
+    Scores are thousandths of logarithms of 64-bit numbers, so fewer than 120,000 differ.
+    """
+    above = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    better = F.zeroifnull(F.sum("count").over(above))
+    return weighed.groupBy("score").count().select("score", better.alias("better"))
+
+
 def _gumbel_noise(seed: int) -> Column:
     """Noise that depends on the seed and the id alone, so a retried task draws the same."""
     digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string")), 256)
