@@ -1,16 +1,22 @@
 """The compression classifier on documents that it has not seen. The insults are made-up words."""
 
+import math
 import random
+import string
 import zlib
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+import zstandard
 
 from nearframe.llm.jobs import judge_toxicity
 from nearframe.llm.toxicity import score_toxicity, train_toxicity_model
+from nearframe.llm.words import scramble
 from tests.llm.support import (
     AWKWARD_TEXTS,
     by_id,
@@ -63,6 +69,49 @@ def test_unseen_documents_are_told_apart_by_their_whole_text(spark, model):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def brute_force(text, model):
+    """Windows, hits and score of one text, with a new compressor for every window."""
+
+    def terms(word):
+        bare = word.decode().strip(string.punctuation).lower().encode()
+        stem = scramble(np.array([xxhash.xxh3_64_intdigest(bare[:6])], np.uint64))
+        return xxhash.xxh3_64_intdigest(bare).to_bytes(8, "little") + stem.tobytes()
+
+    def length(window, content):
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=1, min_match=7, target_length=1, hash_log=18, window_log=18
+        )
+        padded = bytes(16) + content + bytes(16)
+        dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        return len(compressor.compress(b"\x01" * 32 + window + b"\x02" * 16))
+
+    words = (text or "").encode().split()
+    windows = [b"".join(map(terms, words[n : n + 16])) for n in range(0, len(words), 16)]
+    gains = [length(each, model.ordinary) - length(each, model.toxic) for each in windows]
+    hits = sum(gain >= model.threshold for gain in gains)
+    margin = np.dot(model.weights, [1, math.log1p(hits), math.log1p(len(windows))])
+    return len(windows), hits, pytest.approx(1 / (1 + math.exp(-margin)) if windows else 0)
+
+
+def test_windows_hits_and_scores_equal_brute_force(spark, model):
+    texts = [sprinkled(n, INSULTS + COURTESIES, 1 + 3 * n) for n in range(60)] + AWKWARD_TEXTS[:-1]
+    rows = by_id(score_toxicity(documents(spark, texts), model))
+    expected = [brute_force(text, model) for text in texts]
+    assert [(row.n_windows, row.n_hits, row.score) for row in rows] == expected
+
+
+def test_the_verdict_needs_both_dictionaries(spark, model):
+    def predictions(**emptied):
+        docs = documents(spark, ["ka grub lo blorg", "ka kindly lo grub mi gladly"])
+        return [row.predicted for row in by_id(score_toxicity(docs, replace(model, **emptied)))]
+
+    assert predictions() == [1, 0]
+    assert predictions(toxic=b"") == [0, 0]
+    assert predictions(ordinary=b"") == [1, 1]
+
+
 def test_the_job_is_right_on_held_out_rows_without_their_labels(spark, data_dirs, tmp_path):
     folder = data_dirs["sample"].with_name("sf0.1")
     labels = pq.read_table(folder / "labels.parquet")
