@@ -10,7 +10,7 @@ from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.sizing import collection_names
 from nearframe.operators.skew import salted_lookup
 from nearframe.plans.workspace import Workspace
-from nearframe.sources.tables import DIMENSION, local_table
+from nearframe.sources.tables import DIMENSION, delivered_once, local_table
 from nearframe.store import VectorStore
 
 # Texts are told apart by their digests, so that a report keeps no copy of what it erased.
@@ -150,7 +150,7 @@ def _change_and_delete(work: Workspace, store: VectorStore) -> DataFrame:
     store.index()
     upserts = screen_changes(work.table("record_changes").where("op = 'upsert'"), DIMENSION)
     work.set_aside("upserts", upserts.rejected.select("change_no", "reason"))
-    store.apply_changes(upserts.accepted, load="upserts")
+    store.apply_changes(delivered_once(upserts.accepted), load="upserts")
     requests = work.table("delete_requests")
     removals = work.published("removals") or work.publish("removals", store.would_delete(requests))
     store.delete(requests, load="deletes")

@@ -91,7 +91,10 @@ def test_what_another_process_wrote_is_reported_with_its_size_and_stays(spark, s
 def test_the_purge_job_leaves_only_survivors_and_can_be_restarted(spark, job, run):
     store = VectorStore(spark, str(run.out_dir / "store"))
     version = "collection_name", "id", "seq"
-    assert values(store.files.saved_versions(), *version) == values(store.records(), *version)
+    on_disk, purged = store.files.saved_versions, {row["collection_name"] for row in run.rows}
+    assert values(on_disk(purged), *version) == values(store.records(purged), *version)
+    # The others are not touched, so a superseded part may hold their live records a second time.
+    assert set(values(on_disk(), *version)) == set(values(store.records(), *version))
     sizes = run.written("bytes_on_disk")
     assert sum(row["bytes_before"] - row["bytes_after"] for row in sizes) > 0
 
