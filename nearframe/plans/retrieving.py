@@ -97,6 +97,7 @@ def retriever_per_collection(
         documents=work.table("incoming_documents"),
         load="documents",
     )
+    work.note_leftovers(retriever.cleanup)
     calls = work.calls("text_queries", "query_text", "k")
     hits = retriever.answer(retriever.screen(calls), [*DOCUMENT, "id_generated"])
     asked = with_collection_metric(calls, retriever.store.files.settings())

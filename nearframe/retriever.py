@@ -17,6 +17,7 @@ from nearframe.operators.options import checked_metric, resolve_retriever_calls
 from nearframe.operators.screening import screen
 from nearframe.operators.sizing import collect_per_collection, row_bytes
 from nearframe.session import Tally, materialize
+from nearframe.sources.files import Cleanup
 from nearframe.sources.tables import local_table
 from nearframe.store import VectorStore
 from nearframe.view import StoreView
@@ -52,7 +53,8 @@ class Retriever:
         texts: A list with optional ``metadatas`` and ``ids``, or a DataFrame of ``text_batches``.
         documents: A list of ``Document``, or a DataFrame of ``incoming_documents``.
         collection_name: The collection of all texts, documents and calls that name none.
-        metric, drop_old: How that collection is opened. ``drop_old`` creates it anew.
+        metric, drop_old: How that collection is opened. ``drop_old`` creates it anew, and the
+            retriever's ``cleanup`` tells what became of its earlier files.
         collections: The same for many, as rows of ``collection_name`` and any of ``metric``,
             ``drop_old`` and the default breadth ``ef_search``.
         approximate: Search a ``VectorStore`` through its saved indexes, which see every later add.
@@ -86,6 +88,7 @@ class Retriever:
         self.options = _merged(defaults.RETRIEVER_OPTIONS, options)
         self.profiles = profiles
         self.collection_name = collection_name
+        self.cleanup = Cleanup()
         if store is not None:
             building = model, path, texts, documents, metadatas, ids, metric, collections
             if drop_old or any(value is not None for value in building):
@@ -106,12 +109,12 @@ class Retriever:
             opened[collection_name] = own | {"ef_search": self.options["ef_search"]}
         self.store = VectorStore(content.sparkSession, path, model)
         add = self.store.add_documents if isinstance(documents, DataFrame) else self.store.add_texts
-        add(
+        self.cleanup = add(
             content,
             settings={name: {s: opened[name].get(s) for s in _SAVED_SETTINGS} for name in opened},
             drop_old=[name for name in opened if opened[name].get("drop_old")],
             load=load,
-        )
+        ).cleanup
         has_breadth = self.options["ef_search"] is not None
         self.approximate = has_breadth if approximate is None else approximate
         if self.approximate:

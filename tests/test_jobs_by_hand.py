@@ -1,10 +1,13 @@
 """Jobs that reopen collections, on made-up tables whose answers were worked out by hand."""
 
 import math
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from nearframe.plans import retrieving, searching
+from nearframe.plans.workspace import Workspace
 from nearframe.sources.tables import DIMENSION, SCHEMAS, local_table, table_path
 from tests.support import values
 
@@ -73,6 +76,15 @@ def test_each_retriever_has_its_own_metric_and_only_a_renewed_one_loses_records(
     ]
 
 
+def test_a_retriever_lists_the_files_of_another_process_that_it_left(spark, data_dir, tmp_path):
+    Workspace(spark, data_dir, str(tmp_path / "saved")).copied_store()
+    out_dir = shutil.copytree(tmp_path / "saved", tmp_path / "foreign")
+    (earlier,) = out_dir.glob("store/collections/collection=renewed-*/part=*")
+    retrieving.retriever_per_collection(spark, data_dir, str(out_dir))
+    assert pq.read_table(out_dir / "leftovers")["folder"].to_pylist() == [str(earlier)]
+    assert earlier.exists()
+
+
 def test_a_rebuilt_collection_is_searched_by_letters_and_the_others_by_words(spark, data_dir):
     def score(squared_distance):
         return pytest.approx(1 - math.sqrt(squared_distance / 2))
