@@ -4,9 +4,11 @@ A ``Template`` declares the markers around a turn, the roles that are learnt, an
 machine of the roles that may follow each other. One fold over the turns runs the machine and emits
 the segments. Conversations that break its rules are formatted all the same, and marked.
 
-A conversation is formatted in *parts* of ``turns_per_part`` turn numbers, so that no task has to
-hold a very long one; nearly all have a single part. Each part's effect on every state is found
-from its roles alone, and chaining these effects gives the state in which each part starts.
+A conversation is formatted in *parts* of at most ``turns_per_part`` turns, so that no task has to
+hold a very long one; nearly all have a single part. A part is a *stretch* of that many turn
+numbers, or a *piece* of a stretch that repeated or missing numbers have overfilled. Each part's
+effect on every state is found from its roles alone. These effects are composed in a tree, which
+gives the state in which each part starts.
 
 The input has a row per turn: ``conv_id``, an integer ``turn``, ``role`` and ``text``. A null text
 or role is empty, and texts of any length are kept whole. Turns without a number come last. Equal
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from nearframe.llm.documents import text_or_empty
 from nearframe.operators.sizing import broadcast_if_small
+from nearframe.operators.skew import with_position
+from nearframe.session import Tally, materialize
 
 TURNS_PER_PART = 256
 # Per state, the roles that may speak and the state that follows. The first state is the start.
@@ -36,6 +40,10 @@ DIALOGUE = {
 _ESCAPE = "\\"
 _REJECTED, _START = 0, 1
 _LAST_PART = 2**63 - 1
+# ``chat`` wraps the id in a struct, so that joins match a null id like any other.
+_BY_STRETCH = ["chat", "stretch"]
+_BY_PART = [*_BY_STRETCH, "piece"]
+_CHAINED = ["part", "n_parts", "entry_state", "last_state"]
 _SEGMENT = "struct<text: string, start: int, length: int, loss: boolean>"
 _PROGRESS = f"struct<state: int, first_fault: int, segments: array<{_SEGMENT}>>"
 
@@ -141,21 +149,19 @@ def format_chats(
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn.")
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("chat"),
         F.expr(f"coalesce(turn DIV {turns_per_part}, {_LAST_PART}) AS stretch"),
+        F.expr("0L AS piece"),
         F.struct(F.isnull("turn"), "turn").alias("place"),
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    chained = broadcast_if_small(_chained_parts(_in_order(rows, "role"), template))
-    is_own = F.expr("conv_id <=> chained_id AND stretch = chained_stretch")
     entry = F.coalesce("entry_state", F.lit(_START))
     return (
-        _in_order(rows, "role", "text")
-        .join(chained, is_own, "left")
+        _parts(rows, template, turns_per_part)
         .withColumn("run", _run_machine(F.col("turns"), entry, template))
         .select(
-            "conv_id",
+            "chat.conv_id",
             F.zeroifnull("part").alias("part"),
             F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
             F.size("turns").alias("n_turns"),
@@ -192,35 +198,82 @@ def read_chats(formatted: DataFrame, template: Template = Template()) -> DataFra
     )
 
 
+def _parts(rows: DataFrame, template: Template, most: int) -> DataFrame:
+    """Each part's ``turns``, and the ``_CHAINED`` columns, which are null for an only part."""
+    sizes = rows.groupBy(*_BY_STRETCH).count()
+    chats = sizes.groupBy("chat").agg(F.count("*").alias("n"), F.max("count").alias("fullest"))
+    tally = Tally(chats.where(f"n > 1 OR fullest > {most}"), fullest="max(fullest)")
+    long_chats, fullest = broadcast_if_small(tally.frame.select("chat")), tally.totals()["fullest"]
+    if fullest > most:
+        rows = _in_pieces(rows, broadcast_if_small(sizes.where(f"count > {most}")), most)
+    parts = _in_order(rows, "role", "text")
+    if not fullest:
+        return parts.withColumns(dict.fromkeys(_CHAINED, F.lit(None).cast("int")))
+    roles = _in_order(rows.join(long_chats, "chat", "left_semi"), "role")
+    chained = _chained_parts(roles, template, fan_in=max(most, 2))
+    return parts.join(broadcast_if_small(chained), _BY_PART, "left")
+
+
 def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("place", *columns)))
-    return rows.groupBy("conv_id", "stretch").agg(turns.alias("turns"))
+    return rows.groupBy(*_BY_PART).agg(turns.alias("turns"))
+
+
+def _in_pieces(rows: DataFrame, overfull: DataFrame, most: int) -> DataFrame:
+    """Cut the ``overfull`` stretches into pieces, whose numbers rise along a distributed sort.
+
+    Copies of one turn are sorted in bundles, so that they too can be shared among tasks.
+    """
+    order = [*_BY_STRETCH, "place", "role", "text"]
+    pieces = (
+        rows.join(overfull, _BY_STRETCH, "left_semi")
+        .groupBy(*order)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(1L, copies, {most}L)) AS bundle")
+        .orderBy(*order, "bundle")
+        .selectExpr(*order, f"explode(sequence(bundle, least(copies, bundle + {most - 1})))")
+        .selectExpr(*order, f"monotonically_increasing_id() DIV {most} AS piece")
+    )
+    return rows.join(overfull, _BY_STRETCH, "left_anti").unionByName(materialize(pieces))
 
 
-def _chained_parts(parts: DataFrame, template: Template) -> DataFrame:
-    """For conversations of several parts, the state in which each starts and the last one ends."""
+def _chained_parts(parts: DataFrame, template: Template, fan_in: int) -> DataFrame:
+    """Number the parts of each conversation, and find where the machine starts and ends."""
 
     def effect_on(state: Column) -> Column:
         return F.aggregate("turns.role", state, lambda now, role: template.next_state(now, role))
 
     effect = F.transform(F.lit(list(range(_START + len(template.transitions)))), effect_on)
-    states = f"""aggregate(parts.effect, CAST(array({_START}) AS array<int>),
+    effects = materialize(parts.select(*_BY_PART, effect.alias("effect")))
+    tally = Tally(with_position(effects, ["chat"], ["stretch", "piece"]), longest="max(pos) + 1")
+    placed = materialize(tally.frame)
+    states = _chain(placed.withColumn("n_parts", F.lit(1)), tally.totals()["longest"], fan_in)
+    chained = placed.join(states, ["chat", "pos"]).withColumnRenamed("pos", "part")
+    return chained.select(*_BY_PART, *(F.col(name).cast("int") for name in _CHAINED))
+
+
+def _chain(links: DataFrame, longest: int, fan_in: int) -> DataFrame:
+    """The ``entry_state`` of each link, and the ``last_state`` and ``n_parts`` of its whole chat.
+
+    A chat has up to ``longest`` links, each with its ``pos``, ``effect`` and ``n_parts``. Runs of
+    ``fan_in`` links are the links of the next level, so no list ever holds more.
+    """
+    effects = "sort_array(collect_list(struct(pos, effect))).effect AS effects"
+    by_run = links.groupBy("chat", F.expr(f"pos DIV {fan_in} AS run"))
+    runs = by_run.agg(F.expr(effects), F.sum("n_parts").alias("n_parts"))
+    after = "aggregate(effects, {}, (state, effect) -> effect[state])".format
+    if longest <= fan_in:
+        runs = runs.selectExpr("*", f"{_START} AS entry_state", f"{after(_START)} AS last_state")
+    else:
+        composed = f"transform(effects[0], (_, start) -> {after('start')}) AS effect"
+        shorter = runs.selectExpr("chat", "run AS pos", composed, "n_parts")
+        entered = _chain(shorter, -(-longest // fan_in), fan_in).withColumnRenamed("pos", "run")
+        runs = runs.drop("n_parts").join(entered, ["chat", "run"])
+    states = """aggregate(slice(effects, 1, size(effects) - 1),
+        CAST(array(entry_state) AS array<int>),
         (states, effect) -> array_append(states, effect[element_at(states, -1)]))"""
-    return (
-        parts.select("conv_id", F.struct("stretch", effect.alias("effect")).alias("part"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .where("size(parts) > 1")
-        .selectExpr("*", f"{states} AS states")
-        .selectExpr("conv_id", "states", "posexplode(parts.stretch) AS (part, chained_stretch)")
-        .selectExpr(
-            "conv_id AS chained_id",
-            "chained_stretch",
-            "part",
-            "size(states) - 1 AS n_parts",
-            "states[part] AS entry_state",
-            "element_at(states, -1) AS last_state",
-        )
+    return runs.selectExpr("*", f"posexplode({states}) AS (place, state)").selectExpr(
+        "chat", f"run * {fan_in} + place AS pos", "state AS entry_state", "last_state", "n_parts"
     )
 
 

@@ -107,6 +107,32 @@ def test_nulls_ties_repeats_and_other_columns(spark, conv_id):
     assert set(tuples(parts, "conv_id", "n_parts", "verdict")) == {(conv_id, 3, "out_of_order")}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_repeated_and_missing_turn_numbers_still_give_bounded_parts(spark, broadcast_bytes):
+    ring = {"a": {"user": "b"}, "b": {"user": "c"}, "c": {"user": "a"}}
+    in_threes = Template(transitions=ring, final_states=["a"])
+    chats = {
+        None: [(n % 3, "user", f"é{n}") for n in range(300)],
+        1: [(0, "user", "first"), *((None, "user", str(n)) for n in range(100))],
+        2: [(5, "user", "again")] * 200 + [(900, "user", "last")],
+        3: [(0, "user", str(n)) for n in range(70)] + [(1, "tool", ""), (2, "user", "")],
+        4: [(n, "user", "short") for n in range(3)],
+    }
+    rows = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat]
+    turns = turns_table(session_with(spark, broadcastBytes=broadcast_bytes), rows[::-1])
+    read = read_chats(format_chats(turns, in_threes, turns_per_part=4), in_threes)
+    outcomes = {}
+    for conv_id, parts in grouped(read.collect(), "conv_id", by="part").items():
+        expected = sorted(chats[conv_id], key=lambda turn: (turn[0] is None, *turn))
+        assert [tuple(turn) for part in parts for turn in part.turns] == [t[1:] for t in expected]
+        assert [(p.part, p.n_parts) for p in parts] == [(n, len(parts)) for n in range(len(parts))]
+        assert max(part.n_turns for part in parts) <= 4
+        faults = [p.turns[p.first_fault].role for p in parts if p.first_fault is not None]
+        outcomes[conv_id] = (*{part.verdict for part in parts}, *faults)
+    valid = dict.fromkeys([None, 2, 4], ("valid",))
+    assert outcomes == {**valid, 1: ("unfinished",), 3: ("out_of_order", "tool")}
+
+
 def test_a_template_may_bring_its_own_machine(spark):
     machine = {"ask": {"q": "reply"}, "reply": {"a": "ask"}}
     quiz = Template(learnt_roles=["a"], transitions=machine, final_states=["ask"])
