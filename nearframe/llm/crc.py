@@ -2,7 +2,8 @@
 
 A CRC is linear: what a byte adds to it depends only on its value and on its distance from the end.
 The checksum of a span is therefore the XOR of one table entry per byte and of a constant for its
-length. A span that is longer than the table is cut into blocks, which are then folded together.
+length. A span that is longer than the table is cut into blocks. They are folded together by moving
+each one's sum past the blocks that follow it, in doubling strides.
 """
 
 import numpy as np
@@ -41,14 +42,12 @@ def crc32_of_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
     long = np.flatnonzero(more_blocks)
     owners = np.repeat(long, more_blocks[long])
-    block_starts = starts[owners] + heads[owners] + BLOCK_BYTES * places_in_runs(owners)
+    places = places_in_runs(owners)
+    block_starts = starts[owners] + heads[owners] + BLOCK_BYTES * places
     blocks = _contributions(data, block_starts, np.full(len(owners), BLOCK_BYTES))
-    ends = np.cumsum(more_blocks[long])
-    following = ends - more_blocks[long]
-    while len(long):
-        registers[long] = _past_one_block(registers[long]) ^ blocks[following]
-        unfinished = following + 1 < ends
-        long, following, ends = long[unfinished], following[unfinished] + 1, ends[unfinished]
+    blocks = _past_blocks(blocks, more_blocks[owners] - 1 - places)
+    registers[long] = _past_blocks(registers[long], more_blocks[long])
+    registers[long] ^= np.bitwise_xor.reduceat(blocks, np.flatnonzero(places == 0))
     return registers ^ _ALL_BITS
 
 
@@ -65,7 +64,18 @@ def _contributions(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return sums
 
 
-def _past_one_block(registers: np.ndarray) -> np.ndarray:
-    """A register acts on the next block as if it were that block's first four bytes."""
-    entries = [_BY_POSITION[-1 - n, (registers >> 8 * n) & 0xFF] for n in range(4)]
-    return np.bitwise_xor.reduce(entries)
+def _past_blocks(registers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What each register becomes when its count of zero blocks follows.
+
+    A register acts on the next block as if it were that block's first four bytes. Applying the
+    table of such a stride to itself gives that of twice the stride.
+    """
+    stride = _BY_POSITION[:-5:-1]
+    for bit in range(int(counts.max(initial=0)).bit_length()):
+        registers = np.where(counts >> bit & 1, _moved(registers, stride), registers)
+        stride = _moved(stride, stride)
+    return registers
+
+
+def _moved(registers: np.ndarray, stride: np.ndarray) -> np.ndarray:
+    return np.bitwise_xor.reduce([stride[n, (registers >> 8 * n) & 0xFF] for n in range(4)])

@@ -102,3 +102,11 @@ def test_the_sample_leans_towards_the_target_and_keeps_its_columns(spark):
 
 def test_an_empty_corpus_gives_an_empty_sample(spark):
     assert resample(documents(spark, []), documents(spark, ["target"])).isEmpty()
+
+
+def test_spans_of_very_many_blocks_fold_to_the_same_checksums_as_zlib():
+    data = np.random.default_rng(3).integers(256, size=5 << 20, dtype=np.uint8)
+    lengths = np.array([(BLOCK_BYTES << bit) + more for bit in range(16) for more in (-1, 0, 1)])
+    starts = np.arange(len(lengths))
+    expected = [zlib.crc32(data[start : start + n]) for start, n in zip(starts, lengths)]
+    assert crc32_of_spans(data, starts, lengths).tolist() == expected
