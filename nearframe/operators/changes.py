@@ -6,6 +6,7 @@ happened before, an id ends up as its last edit left it, unless a later sweep ma
 Both conditions are aggregates, so row order, redeliveries and hot ids make no difference.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -197,11 +198,11 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def swept_versions(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """``collection_name, id, seq`` of the versions that a later sweep among the changes matches."""
+def swept_versions(versions: DataFrame, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``collection_name, id, seq`` and ``carry`` of each version, per later sweep matching it."""
     last_sweeps = _sweeps(changes).groupBy(*BY_FILTER).agg(F.expr("max(seq) AS swept_at"))
-    matched = matches(versions, last_sweeps, ["id", "seq"])
-    return matched.where("seq < swept_at").select(*BY_ID, "seq")
+    matched = matches(versions, last_sweeps, ["id", "seq", *carry])
+    return matched.where("seq < swept_at").select(*BY_ID, "seq", *carry)
 
 
 def _sweeps(changes: DataFrame) -> DataFrame:

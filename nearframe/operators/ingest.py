@@ -13,8 +13,9 @@ from nearframe.functions.loads import Load
 from nearframe.functions.metadata import is_json_object, or_empty, string_field
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.embedding import Model, embed_documents
+from nearframe.operators.filters import matches, with_signature
 from nearframe.operators.screening import Screened, screen
-from nearframe.operators.sizing import broadcast_if_small, spread
+from nearframe.operators.sizing import broadcast_if_small
 from nearframe.operators.skew import newest
 from nearframe.session import materialize
 
@@ -185,10 +186,13 @@ def newest_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def outdated_chunks(stored: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The ``collection_name, id`` of stored records whose source file is among ``chunks``."""
-    resent = broadcast_if_small(chunks.select(*BY_SOURCE).distinct())
-    sourced = materialize(spread(stored).select(*BY_ID, source_file().alias("source")))
-    return sourced.join(resent, BY_SOURCE, "left_semi").select(*BY_ID)
+    """The ``collection_name, id`` of stored records whose source file is among ``chunks``.
+
+    Each file is a metadata filter, which reaches the scan if ``source`` is saved as a column.
+    """
+    as_filter = "to_json(map('source', source)) AS metadata_filter"
+    resent = chunks.select(*BY_SOURCE).distinct().selectExpr("collection_name", as_filter)
+    return matches(stored, with_signature(resent), ["id"]).select(*BY_ID)
 
 
 def _entries(texts: DataFrame, number: str, load: Load) -> DataFrame:

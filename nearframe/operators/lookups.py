@@ -59,12 +59,13 @@ def fetch_columns(
     return _with_columns(hits, "query_id", source, record, columns)
 
 
-def with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+def with_ids(source: Source, ids: DataFrame) -> DataFrame:
     """The records whose ``collection_name, id`` is among ``ids``."""
     ids, size = weigh(ids.select(*BY_ID))
+    records = source(ids) if callable(source) else source.where(pushed_ids(ids))
     if not fits_broadcast(ids.sparkSession, size):
         records = _probably_listed(records, ids, BY_ID)
-    return records.where(pushed_ids(ids)).join(hint_by_size(ids, size), BY_ID, "left_semi")
+    return records.join(hint_by_size(ids, size), BY_ID, "left_semi")
 
 
 def pushed_ids(ids: DataFrame) -> Column:

@@ -94,7 +94,7 @@ def reload_with_drop_old(
     counts = count_per_collection(
         {
             "registered": reopened.files.settings(),
-            "updated": added.existing.join(added.saved, BY_ID, "left_semi"),
+            "updated": added.replaced.join(added.saved, BY_ID, "left_semi"),
             "written": added.saved,
             "records_after": reopened.records(),
         }

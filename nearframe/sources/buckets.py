@@ -8,6 +8,7 @@ filter on the id.
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,12 @@ from nearframe.functions.metadata import term_column
 from nearframe.operators.changes import BY_ID, IS_SWEEP, apply_changes, without_outdated
 from nearframe.operators.lookups import pushed_ids
 from nearframe.operators.masks import mask_fits, with_places
-from nearframe.operators.sizing import fits_broadcast, in_collections, per_collection
+from nearframe.operators.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    in_collections,
+    per_collection,
+)
 from nearframe.operators.skew import newest
 from nearframe.sources.catalog import Bucket, CatalogEntry
 from nearframe.sources.files import Location, Part, read_parts
@@ -54,6 +60,19 @@ def as_part_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+class Missed(NamedTuple):
+    """What a follower of a store, such as an index, has yet to apply."""
+
+    edits: DataFrame | None
+    """The newest upsert or delete of some ids. An upsert that a filter ended is a delete."""
+
+    sweeps: DataFrame | None
+    """The filter deletes, which it matches against the records that it holds."""
+
+    rewritten: "Selection"
+    """The buckets that have got a new snapshot, and so have to be compared."""
+
+
 @dataclass(frozen=True)
 class Selection:
     """Some buckets as one version of the catalog has them. Later writes don't show.
@@ -147,8 +166,7 @@ class Selection:
 
     def changes(self) -> DataFrame:
         """The changes that the ``base`` may not reflect."""
-        swept, _ = self.split(lambda bucket: bucket.swept)
-        return self._read(self.parts(lambda bucket: bucket.changes) + swept._sweeps())
+        return self._read(self.parts(lambda bucket: bucket.changes) + self._unfolded_sweeps())
 
     def marks(self) -> DataFrame:
         """What is remembered of the changes that the ``base`` reflects."""
@@ -159,6 +177,10 @@ class Selection:
         buckets = self.buckets.items()
         return [Part(name, part) for (name, _), bucket in buckets for part in of(bucket) if part]
 
+    def file_bytes(self) -> int:
+        """About how much a read of all records scans. No file is opened for it."""
+        return estimated_bytes(self.base()) + estimated_bytes(self.changes())
+
     def changed_key_bytes(self) -> int:
         """A bound on the size of the ids that the changes name or are known to end."""
         known = [bucket.swept for bucket in self.buckets.values() if bucket.swept]
@@ -179,25 +201,28 @@ class Selection:
         for name in self.names:
             if not (entry := self.entries[name]).is_empty:
                 seen = (each for b in entry.buckets for each in (b.epoch, *b.changes))
-                stamps[name] = [entry.generation, *seen]
+                stamps[name] = [entry.generation, *seen, *entry.sweeps]
         return stamps
 
-    def since(self, stamps: Mapping[str, Collection[str]]) -> tuple[DataFrame | None, "Selection"]:
+    def since(self, stamps: Mapping[str, Collection[str]]) -> Missed:
         """What a follower of the same generation has missed since it noted its ``stamps``.
 
-        Returns the newest edit of each id, or None, from the buckets that only got change parts.
-        Of their older files just the ids in other change parts are read, since an edit may be late.
-        Also returns the remaining buckets that differ, which have to be compared.
+        No snapshot is read for it. Of older change parts only the ids are, as an edit may be late.
         """
         seen = {(name, each) for name in self.names for each in stamps[name]}
-        same = {place for place, b in self.buckets.items() if (place[0], b.epoch) in seen}
-        fresh = [part for part in self.only(same).parts(lambda b: b.changes) if part not in seen]
+        same = self.only(place for place, b in self.buckets.items() if (place[0], b.epoch) in seen)
+        fresh = [part for part in same.parts(lambda bucket: bucket.changes) if part not in seen]
         grown = self.only((part.collection_name, part.number) for part in fresh)
         edits = self._read(fresh)
         older = [part for part in grown.parts(lambda bucket: bucket.changes) if part in seen]
-        if older := older + grown.split(lambda bucket: bucket.swept)[0]._sweeps():
+        if older := older + grown._unfolded_sweeps():
             edits = without_outdated(edits, self._read([]), self._read(older))
-        return newest(edits, BY_ID) if fresh else None, self.only(self.buckets.keys() - same)
+        sweeps = [part for part in same._unfolded_sweeps() if part not in seen]
+        return Missed(
+            edits=newest(edits, BY_ID) if fresh else None,
+            sweeps=self._read(sweeps) if sweeps else None,
+            rewritten=self.only(self.buckets.keys() - same.buckets.keys()),
+        )
 
     def _live(self, wanted: Column | None) -> DataFrame:
         buckets, size = self.buckets.values(), self.changed_key_bytes()
@@ -222,6 +247,10 @@ class Selection:
     def _sweeps(self) -> list[Part]:
         return [Part(name, part) for name in self.names for part in self.entries[name].sweeps]
 
+    def _unfolded_sweeps(self) -> list[Part]:
+        swept, _ = self.split(lambda bucket: bucket.swept)
+        return swept._sweeps()
+
     def _read(self, parts: Iterable[Part]) -> DataFrame:
         terms = {term_column(key): "string" for key in self.filter_keys}
         return read_parts(self.root, parts, PART_FIELDS | terms)

@@ -29,7 +29,7 @@ class Bucket:
         changes: The parts of upserts and deletes written since, each with the merges behind it.
         marks: The part that remembers the ids of the changes folded into the snapshot.
         swept: If filter deletes came after the snapshot, the known ``Size`` of what they end.
-        epoch: Stays the same for as long as the bucket only gets upserts and deletes by id.
+        epoch: Stays the same until the bucket gets another snapshot.
     """
 
     snapshot: str | None = None
@@ -96,8 +96,8 @@ class Catalog:
         dimensions: The vector length of each model name.
         filter_keys: For each model name, the metadata keys that its parts have as columns.
         loads: The stretches of each named load, as ``Load.earlier`` lists them.
-        emptied: The load number at which a collection was last cleared or dropped. Rows of earlier
-            loads are void there, and that load does not empty it a second time.
+        emptied: The load number at which a collection was last cleared, dropped or sealed. Rows of
+            earlier loads are void there, and that load does not empty it a second time.
         key_bytes: For each write of changes, the size of all their ids.
     """
 
@@ -146,6 +146,17 @@ class Catalog:
             self.emptied[name] = load.number
             self.note_load(load, BEFORE_ALL_ROWS)
 
+    def seal(self, names: Iterable[str]) -> None:
+        """Close collections to all loads so far, and let go of what their late rows would need."""
+        load = self.next_load(None)
+        for name, entry in self.select(names).items():
+            self.emptied[name] = load.number
+            self.note_load(load, BEFORE_ALL_ROWS)
+            for bucket in entry.buckets:
+                bucket.marks = None
+            if not any(bucket.swept for bucket in entry.buckets):
+                entry.sweeps = {}
+
     def not_emptied_by(self, load: Load, names: Iterable[str]) -> set[str]:
         """Those of the collections that have not been emptied since ``load`` first ran."""
         return {name for name in name_set(names) if self.emptied.get(name, 0) < load.first_number}

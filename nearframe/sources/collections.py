@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
-from nearframe.functions.loads import Load
+from nearframe.functions.loads import IMPORT_LOAD, Load
 from nearframe.functions.metadata import term_column, with_term_columns
 from nearframe.operators.changes import (
     BY_ID,
@@ -239,7 +239,7 @@ class SavedCollections:
             for name, _ in sweeps:
                 for number, bucket in enumerate(catalog.entry(name).buckets):
                     sizes = bucket.swept or (0, 0), swept.get((name, number), (0, 0))
-                    bucket.swept, bucket.epoch = list(map(sum, zip(*sizes))), unique_name()
+                    bucket.swept = list(map(sum, zip(*sizes)))
         self._tidy()
 
     def rewrite(self, changes: DataFrame, load: Load) -> None:
@@ -288,6 +288,18 @@ class SavedCollections:
         if chosen.buckets:
             self.fold(chosen, chosen.records())
 
+    def seal(self, names: Iterable[str] | None = None) -> None:
+        """Make the loads so far final in the named collections, or in all. No part is written."""
+        names = self.own(names)
+        with self._commit() as catalog:
+            catalog.seal(names)
+
+    def without_void(self, changes: DataFrame, first_load: int = IMPORT_LOAD) -> DataFrame:
+        """Changes of ``first_load`` or later, less those from before a clear, a drop or a seal."""
+        closed = {name: load for name, load in self.catalog.emptied.items() if load > first_load}
+        is_valid = f"seq.load >= {per_collection(closed, first_load)}"
+        return changes.where(is_valid) if closed else changes
+
     def clear(self, names: Iterable[str]) -> None:
         """Empty collections, keeping their settings and creating the unknown ones."""
         self.refresh()
@@ -323,9 +335,8 @@ class SavedCollections:
 
     def _in_place(self, changes: DataFrame, load: Load, dropping: Iterable[str] = ()) -> DataFrame:
         """The changes, less those that a later clear or a later change in a snapshot overrides."""
-        changes, catalog, first = as_part_rows(changes), self.catalog, load.first_number
-        if emptied := {name: number for name, number in catalog.emptied.items() if number > first}:
-            changes = changes.where(f"seq.load >= {per_collection(emptied, first)}")
+        catalog, first = self.catalog, load.first_number
+        changes = self.without_void(as_part_rows(changes), first)
         ahead = {name for name, entry in catalog.collections.items() if entry.folded_load >= first}
         ahead.difference_update(dropping)
         if not ahead:
@@ -411,7 +422,8 @@ class SavedCollections:
             edits.append(read_parts(self.root, earlier, PART_FIELDS))
         rows, layout = as_part_rows(_as_upserts(records)), chosen.layout
         if edits:
-            rows = rows.union(as_part_rows(as_marks(reduce(DataFrame.union, edits))))
+            marks = as_marks(self.without_void(reduce(DataFrame.union, edits)))
+            rows = rows.union(as_part_rows(marks))
         if whole := chosen.whole:
             counted = records.where(in_collections(whole))
             sources = [chosen.base(), *(each.where("op = 'upsert'") for each in edits)]

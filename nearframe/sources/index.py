@@ -28,7 +28,7 @@ from nearframe.functions.codes import code_of
 from nearframe.functions.metadata import term_column, with_term_columns
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
-from nearframe.operators.changes import BY_ID, change_effects
+from nearframe.operators.changes import BY_ID, change_effects, swept_versions
 from nearframe.operators.filters import BY_FILTER, eligibility, with_signature_lists
 from nearframe.operators.lookups import pushed_ids, with_ids
 from nearframe.operators.options import effective_breadth, with_defaults, with_metric
@@ -57,6 +57,7 @@ from nearframe.sources.upkeep import due_for_merge
 _VECTOR_COLUMNS = ["collection_name", "id", "seq", "embedding", "metadata"]
 _VERSION = [*BY_ID, "seq"]
 _MEMBER = [*BY_ID, "added_in"]
+_PLACE = ["added_in", "cell"]
 _BY_CELL = ["collection_name", "cell"]
 # The kinds of parts that make up each table.
 _KINDS = {"cells": ["cells"], "vectors": ["vectors", "added"], "removed": ["removed"]}
@@ -183,6 +184,7 @@ class CellIndex:
     def catch_up(
         self,
         edits: DataFrame | None,
+        sweeps: DataFrame | None,
         compared: tuple[DataFrame, Column] | None,
         origins: Mapping[str, list[str]],
     ) -> None:
@@ -190,21 +192,29 @@ class CellIndex:
 
         Args:
             edits: The newest upsert or delete of some ids.
+            sweeps: Filter deletes. They are matched against the index's own metadata, and on its
+                ``filter_keys`` they are pushed into that scan.
             compared: All records whose id meets a condition, and that condition. Those of them that
                 the index lacks are told by their id and ``seq`` alone.
         """
-        members, held, wanted = self.members(origins), [], []
+        members = self.members(origins)
+        held, wanted = [], [members.limit(0)]
         if edits is not None:
             edits = materialize(edits.select(*_VECTOR_COLUMNS, "op"))
             held.append(with_ids(members, edits))
-            wanted.append(edits.where("op = 'upsert'").drop("op"))
+            wanted.append(edits.where("op = 'upsert'"))
+        if sweeps is not None:
+            held.append(swept_versions(members, sweeps, _PLACE))
         if compared is not None:
             held.append(members.where(compared[1]))
-            wanted.append(compared[0].select(*_VECTOR_COLUMNS))
+            wanted.append(compared[0])
         with self._commit() as draft:
             draft._state.origins.update(origins)
             if held:
-                draft._update(*(reduce(DataFrame.unionByName, side) for side in (held, wanted)))
+                replaced = _stacked(held, [*_VERSION, *_PLACE])
+                # Several filters and an edit may all end the same member.
+                replaced = replaced if sweeps is None else replaced.distinct()
+                draft._update(replaced, _stacked(wanted, _VECTOR_COLUMNS))
 
     def outgrown(self, names: Iterable[str]) -> set[str]:
         """Those of the collections whose cells have become needlessly full."""
@@ -365,7 +375,7 @@ class CellIndex:
         """
         state, known = self._state, set(self._state.parts)
         differences = (
-            held.select(*_VERSION, "added_in", "cell")
+            held.select(*_VERSION, *_PLACE)
             .join(wanted.selectExpr(*_VERSION, "true AS is_wanted"), _VERSION, "full")
             .where("cell IS NULL OR is_wanted IS NULL")
         )
@@ -486,6 +496,10 @@ class CellIndex:
         return reader.parquet(*folders).drop("collection", "part")
 
 
+def _stacked(frames: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.union, (frame.select(*columns) for frame in frames))
+
+
 def _in_cells(cells: DataFrame) -> Column:
     """A filter that the members of these cells pass: on folders, and for few cells also on rows."""
     few_cells = f"slice(collect_set(cell), 1, {_MOST_PUSHED_CELLS + 1}) AS cell"

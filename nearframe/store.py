@@ -14,13 +14,12 @@ from nearframe.functions.loads import BEFORE_ALL_ROWS, Load, as_imported
 from nearframe.operators import deletes, ingest, tuning
 from nearframe.operators.changes import BY_ID, screen_changes
 from nearframe.operators.embedding import Model, embed_documents, model_dimension
-from nearframe.operators.lookups import listed_records, listed_vectors
+from nearframe.operators.lookups import listed_records, listed_vectors, with_ids
 from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.options import checked_metric
 from nearframe.operators.screening import Screened
 from nearframe.operators.sizing import (
     collect_per_collection,
-    estimated_bytes,
     fits_broadcast,
     hint_by_size,
     in_collections,
@@ -55,16 +54,16 @@ class Addition:
     cleanup: Cleanup = field(default_factory=Cleanup)
 
     @cached_property
-    def existing(self) -> DataFrame:
-        """The records that were there before. An add that nobody asks for them never reads them."""
-        return self.before.records()
+    def replaced(self) -> DataFrame:
+        """The earlier records under the added ids, which are looked up only on request."""
+        return _stored_under(self.entries, self.before)
 
     def receipts(self) -> DataFrame:
         """One row per accepted text: its saved ``id``, its ``action`` and if it was ``kept``.
 
         ``seq.no`` and ``seq.pos`` give the text's place in the input.
         """
-        return ingest.entry_receipts(self.entries, self.existing, self.saved)
+        return ingest.entry_receipts(self.entries, self.replaced, self.saved)
 
 
 @dataclass(frozen=True)
@@ -73,11 +72,11 @@ class Deletion:
 
     requests: DataFrame
     removed: DataFrame
-    existing: DataFrame
+    before: Selection
 
     def report(self) -> DataFrame:
         """One row per request with its ``status`` and the records ``removed`` and ``remaining``."""
-        return deletes.delete_report(self.requests, self.removed, self.existing)
+        return deletes.delete_report(self.requests, self.removed, self.before.records())
 
 
 class VectorStore:
@@ -155,10 +154,9 @@ class VectorStore:
         names = None if names is None else name_set(names)
         index = self.index(names) if approximate else None
         settings, chosen = self.files.settings(), self.files.select(names)
-        records = chosen.records()
         # Finding out where some ids lie takes longer than scanning a small store.
-        by_id = None if fits_broadcast(self.spark, estimated_bytes(records)) else chosen.holding
-        return StoreView(records, self.dimension, self.model, settings, index, by_id)
+        by_id = None if fits_broadcast(self.spark, chosen.file_bytes()) else chosen.holding
+        return StoreView(chosen.records, self.dimension, self.model, settings, index, by_id)
 
     def get_by_ids(self, lookups: DataFrame, columns: Sequence[str] = DOCUMENT) -> DataFrame:
         """``StoreView.get_by_ids``, for which only the buckets of the listed ids are opened."""
@@ -245,12 +243,14 @@ class VectorStore:
     def sync_documents(self, documents: DataFrame, *, load: str | None = None) -> DataFrame:
         """Upsert the documents that differ from their stored record, embedding only new texts.
 
-        Returns each id's newest document with its ``action`` and ``embedding``.
+        Only the records of the documents' ids are fetched, from their own buckets. Returns each
+        id's newest document with its ``action`` and ``embedding``.
         """
         started = self.files.begin_load(load)
         screened = ingest.screen_documents(documents, need_id=True)
         entries = ingest.document_entries(self._quarantine("documents", screened, started), started)
-        synced = materialize(ingest.sync_with_stored(entries, self.records(), self.embedder))
+        stored = _stored_under(entries, self.files.select())
+        synced = materialize(ingest.sync_with_stored(entries, stored, self.embedder))
         self.files.upsert(synced.where("action != 'unchanged'"), started)
         return synced
 
@@ -316,16 +316,18 @@ class VectorStore:
             self._set_aside("delete_requests", reasons, started)
 
         chosen = self.files.select(name for name, _, _ in asked)
-        searched = existing = chosen.records()
         if not occurring & {"by_filter", "all"} and len(chosen.buckets) > len(chosen.names):
             searched = chosen.holding(deletes.listed_ids(requests))
+        else:
+            searched = chosen.records()
         # A repeated request for everything must spare later writes, so it deletes like a filter.
         cleared = {name for name, status, is_latest in asked if status == "all" and is_latest}
         # Even requests that removed nothing must keep their place in a repeat of their load.
         up_to = last.no if load is not None and last and last.load == started.number else None
-        found = deletes.removals(searched, requests, occurring)
+        in_force = self.files.without_void(requests, started.first_number)
+        found = deletes.removals(searched, in_force, occurring)
         removed = self._remove(found, chosen if rewrite else None, started, cleared, up_to)
-        return Deletion(requests, removed, existing)
+        return Deletion(requests, removed, chosen)
 
     def would_delete(self, requests: DataFrame) -> DataFrame:
         """The ``removed`` ids that a new ``delete`` would report, without deleting anything."""
@@ -363,6 +365,16 @@ class VectorStore:
         linked = [(name, 0) for name in chosen.names if chosen.entries[name].linked]
         self.files.compact(chosen.only([*changed.buckets, *linked]))
 
+    def seal(self, names: Iterable[str] | None = None) -> None:
+        """Declare all loads so far complete, for the named collections or for all.
+
+        To put late rows in their place, a store remembers every id and filter that was ever
+        changed. Sealing lets go of that, so that ``release`` frees it and compactions stop copying
+        it. Repeating a sealed load still changes nothing, and it may go on with higher row numbers.
+        A row with a lower number is taken for a repeat, so seal only once none can still be late.
+        """
+        self.files.seal(names)
+
     def release(self, names: Iterable[str] | None = None) -> Cleanup:
         """Delete the superseded files of the named collections, or of all, and of their indexes.
 
@@ -415,9 +427,9 @@ class VectorStore:
         stale = {name for name in stamps if rebuild or stamps[name] != seen[name]}
         behind = {name for name in stale if not rebuild and stamps[name][:1] == seen[name][:1]}
         if behind:
-            edits, rewritten = chosen.of_collections(behind).since(seen)
+            edits, sweeps, rewritten = chosen.of_collections(behind).since(seen)
             compared = (rewritten.records(), rewritten.covers()) if rewritten.buckets else None
-            index.catch_up(edits, compared, {name: stamps[name] for name in behind})
+            index.catch_up(edits, sweeps, compared, {name: stamps[name] for name in behind})
         anew = (stale - behind) | index.outgrown(stamps)
         if anew or not is_usable:
             densities = self.files.settings().select("collection_name", "cell_density")
@@ -502,6 +514,11 @@ class VectorStore:
         table.write(rejected)
 
 
+def _stored_under(entries: DataFrame, stored: Selection) -> DataFrame:
+    """The records that have the ids of some entries."""
+    return with_ids(stored.holding, entries.select(*BY_ID).distinct())
+
+
 def settings_by_name(settings: DataFrame | None) -> Settings:
     """The settings in a table of one row per collection."""
     if settings is None:

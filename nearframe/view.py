@@ -1,7 +1,8 @@
 """The read side: every kind of search over one state of any number of collections."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,25 @@ class StoreView:
     ``seq`` in insertion order, and the record columns that ``columns`` names.
 
     Attributes:
+        content: The records, or a function that gives them once a search needs them all.
         model: Embeds queries that come as text.
         settings: ``metric`` and ``ef_search`` per collection; without it, the defaults apply.
         index: Makes vector searches approximate.
         by_id: Reads the records with given ids, for lookups and hits, without scanning them all.
     """
 
-    records: DataFrame
+    content: DataFrame | Callable[[], DataFrame]
     dimension: int
     model: Model | None = None
     settings: DataFrame | None = None
     index: CellIndex | None = None
     by_id: Source | None = None
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """All records. Lookups ``by_id`` and searches of the ``index`` do without them."""
+        return self.content() if callable(self.content) else self.content
+
     def similarity_search(
         self,
         queries: DataFrame,
@@ -109,6 +116,8 @@ class StoreView:
 
     def fetch(self, hits: DataFrame, columns: Sequence[str], size: int | None = None) -> DataFrame:
         """Add columns of their records to hits, whose ``size`` in bytes may be known."""
+        if not columns:
+            return hits
         return fetch_columns(hits, self.by_id or self.records, columns, size=size)
 
     def find(

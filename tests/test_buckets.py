@@ -102,6 +102,34 @@ def test_an_add_reads_no_stored_record_even_after_a_filter_delete(spark, tmp_pat
     assert values(added.receipts(), "id", "action") == [("r0", "updated"), ("r1", "inserted")]
 
 
+def test_a_sync_and_the_receipts_of_an_add_open_only_the_buckets_of_their_ids(spark, tmp_path):
+    session = filled(spark, tmp_path, 8000, bucketRecords=4000).spark
+    store = VectorStore(session, str(tmp_path), SpelledVectors(), dimension=1)
+    same, edited = store.files.select().only([("notes", 0)]).records().take(2)
+    sent = [{name: same[name] for name in ("id", "page_content", "metadata")}]
+    sent.append({"id": edited.id, "page_content": "[1]"})
+    (other_bucket,) = tmp_path.glob(f"collections/*/part={snapshots(store)[1]}")
+    with unreadable(other_bucket, "id"):
+        synced = store.sync_documents(calls(session, "incoming_documents", *sent))
+    assert values(synced, "action", "id") == [("text_changed", edited.id), ("unchanged", same.id)]
+
+    added = store.add_documents(calls(session, "incoming_documents", sent[1]))
+    assert values(added.receipts(), "id", "action") == [(edited.id, "updated")]
+    assert {Path(path).parent.name.split("-")[1] for path in added.replaced.inputFiles()} == {"0"}
+    assert snapshots(store)[0] not in "".join(shuffled_files(added.replaced))
+
+
+def test_a_delete_by_id_opens_only_its_bucket_even_after_a_filter_delete(spark, tmp_path):
+    store = filled(spark, tmp_path, 8000, bucketRecords=4000)
+    sweep = {"op": "delete_where", "metadata_filter": '{"g": 1}'}
+    store.apply_changes(calls(store.spark, "record_changes", sweep))
+    request = calls(store.spark, "delete_requests", {"ids": ids_in(store, 0)[:2]})
+    (other_bucket,) = tmp_path.glob(f"collections/*/part={snapshots(store)[1]}")
+    with unreadable(other_bucket, "id"):
+        deletion = store.delete(request)
+    assert values(deletion.report(), "removed", "remaining") == [(2, 6398)]
+
+
 def test_rewriting_deletes_and_feeds_spare_the_other_buckets(spark, tmp_path):
     store = filled(spark, tmp_path, 800, bucketRecords=200)
     before = snapshots(store)

@@ -13,8 +13,10 @@ from nearframe.operators.filters import (
     restrict_by_filter,
     with_signature,
 )
+from nearframe.operators.ingest import outdated_chunks
 from nearframe.sources.tables import local_table
 from tests import brute_force
+from tests.models import LengthModel
 from tests.odd_tables import NOT_OBJECTS, OBJECTS
 from tests.support import RECORDS, calls, plan_of, unreadable, values
 
@@ -106,5 +108,22 @@ def test_an_index_gets_the_chosen_keys_and_filters_without_reading_metadata(spar
         assert values(hits, "rank", "id") == [(1, "1"), (2, "2"), (3, "3"), (4, "0")]
 
 
+def test_resent_files_are_found_by_a_pushed_filter_on_their_source(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), LengthModel())
+    store.choose_filter_keys(["source"])
+    sources = ["3", 3, "3.0", 'a "b"\n', None]
+    chunks = [
+        {"id": str(n), "page_content": "", "metadata": json.dumps({"source": source})}
+        for n, source in enumerate(sources)
+    ]
+    store.add_documents(calls(spark, "incoming_documents", *chunks))
+    files = [{"collection_name": "notes", "source": source} for source in sources[::3]]
+    resent = local_table(spark, files, "collection_name string, source string")
+    outdated = outdated_chunks(store.records(), resent)
+    assert values(outdated, "id") == ["0", "3"]
+    pushed_filters, columns = scan_of(outdated)
+    assert 'EqualTo(metadata_term_source,"3")' in pushed_filters and "metadata:" not in columns
+
+
 def test_keys_can_be_taken_from_a_log_of_filters(spark):
     assert most_filtered_keys(asking(spark, METADATA), 3) == ["topic", "page", "source"]

@@ -332,6 +332,40 @@ def test_the_index_follows_late_changes_filter_deletes_and_folds(spark, corpus,
     assert values(store.index().health(), "records", "trained_on", "added") == [(151, 300, 3)]
 
 
+def test_a_small_filter_delete_reaches_index_and_searches_without_a_rescan(corpus, tmp_path):
+    queries, records = corpus
+    store = VectorStore(records.sparkSession, str(tmp_path), dimension=DIMENSION)
+    store.choose_filter_keys(["half", "rare"])
+    store.import_records(records)
+    store.index()
+    feed = [
+        change(1, "upsert", "0", metadata='{"rare": 7}'),
+        change(2, "delete_where", metadata_filter='{"half": 1, "rare": 7}'),
+        change(3, "delete_where", metadata_filter='{"rare": 7}'),
+        change(4, "upsert", "7", metadata='{"rare": 7}'),
+    ]
+    store.apply_changes(calls(store.spark, "record_changes", *feed))
+    with unreadable(tmp_path / "collections", "id"), unreadable(tmp_path / "index", "metadata"):
+        with unreadable(tmp_path / "index", "embedding"):
+            view = store.view(approximate=True)
+        found = view.similarity_search(queries, columns=()).checkpoint()
+    assert_index_matches_store(store)
+    assert values(store.index().health(), "records") == [SIZE - SIZE // 500]
+    assert recall(found, queries, store.records()) >= 0.95
+
+
+def test_filter_deletes_alone_are_applied_once_even_after_a_merge(corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "PARTS_PER_MERGE", 2)
+    store = VectorStore(corpus[1].sparkSession, str(tmp_path), dimension=DIMENSION)
+    store.import_records(corpus[1].where("seq < 100"))
+    store.index()
+    for number, (wanted, left) in enumerate([('{"half": 1}', 50), ('{"rare": 2}', 49), ("{}", 0)]):
+        sweep = change(number, "delete_where", metadata_filter=wanted)
+        store.apply_changes(calls(store.spark, "record_changes", sweep))
+        index = store.index()
+        assert values(index.centroids(), "sum(records)") == [index.members().count()] == [left]
+
+
 def test_one_call_builds_a_retriever_with_its_index_and_breadth(spark, tmp_path):
     where = {"model": LengthModel(), "path": str(tmp_path), "collection_name": "trees"}
     retriever = Retriever(**where, texts=["x", "xxxx"], metric="ip", ef_search=30, k=1)
