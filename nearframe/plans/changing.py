@@ -11,7 +11,7 @@ from nearframe.operators.inspection import compaction_report, count_per_collecti
 from nearframe.operators.nearest import nearest
 from nearframe.operators.options import with_defaults
 from nearframe.plans.workspace import Workspace
-from nearframe.sources.tables import DIMENSION
+from nearframe.sources.tables import DIMENSION, local_table
 
 
 def upsert_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +65,30 @@ def compact_collections(
     return compaction_report(entries, store.records())
 
 
+def seal_finished_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the feed, shrink the store to its live records alone, and list those.
+
+    The feed is then sent once more, which changes nothing although no trace of its deletes is left.
+    Each collection's bytes on disk before and after sealing are written alongside.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    store, feed = work.saved_store(), work.table("record_changes")
+    store.apply_changes(feed, rewrite=True, load="changes")
+    before = store.bytes_on_disk()
+    store.seal()
+    work.note_leftovers(store.release())
+    sizes = [
+        {"collection_name": name, "bytes_before": before[name], "bytes_after": size}
+        for name, size in store.bytes_on_disk().items()
+    ]
+    schema = "collection_name string, bytes_before bigint, bytes_after bigint"
+    work.publish("bytes_on_disk", local_table(spark, sizes, schema))
+    store.reopen().apply_changes(feed, load="changes")
+    return with_change_numbers(store.records())
+
+
 def net_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fewest upserts and deletes that bring a copy of the stored records up to date."""
     work = Workspace(spark, data_dir, out_dir)

@@ -90,10 +90,22 @@ def stream_search_live_collection(
 
     ``batch`` is the micro-batch that answered a query; it saw the documents of batches up to it.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    run = work.stream_run()
-    store = work.saved_store(work.model)
-    documents = work.replay("incoming_documents", "sent_at")
-    queries = work.replay("text_queries", "asked_at")
-    serving.serve_while_ingesting(documents, queries, store, run).awaitTermination()
+    return _serve_live(Workspace(spark, data_dir, out_dir), approximate=False)
+
+
+def stream_ann_search_live_collection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Ingest documents and answer text queries together, from an index that follows the writes.
+
+    A micro-batch adds its own documents to the cells and reads only those that its queries visit.
+    The columns are those of ``stream_search_live_collection``.
+    """
+    return _serve_live(Workspace(spark, data_dir, out_dir), approximate=True)
+
+
+def _serve_live(work: Workspace, *, approximate: bool) -> DataFrame:
+    run, store = work.stream_run(), work.saved_store(work.model)
+    feeds = work.replay("incoming_documents", "sent_at"), work.replay("text_queries", "asked_at")
+    serving.serve_while_ingesting(*feeds, store, run, approximate=approximate).awaitTermination()
     return run.output("answers").read_all()

@@ -96,4 +96,4 @@ def watch_search_health(queries: DataFrame, store: Readable, run: StreamRun) ->
         daily.write(totals, batch)
         daily.retire(run.batches_kept)
 
-    return run.start_logged(first_deliveries(queries), update)
+    return run.start_logged(first_deliveries(queries, run), update)

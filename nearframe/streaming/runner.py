@@ -54,15 +54,25 @@ class StreamRun:
             stream works off what is available and ends.
         batches_kept: How many of the input copies and result states that it writes stay on disk.
             A restart needs only the newest, but a reader may still be at an earlier one.
+        redelivery_window: For how long after its arrival, at least, a query's id is remembered,
+            such as ``"7 days"``. This bounds the state, and a query that comes again later is
+            answered again. Without it ids are kept for good. A stream that has started cannot
+            switch between the two, since their states differ.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, interval: str | None = None, batches_kept: int = 10
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        batches_kept: int = 10,
+        redelivery_window: str | None = None,
     ):
         if batches_kept < 1:
             raise ValueError("A stream must keep its newest batch.")
         self.folder = Location(spark, path)
         self.batches_kept = batches_kept
+        self.redelivery_window = redelivery_window
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @property

@@ -1,40 +1,57 @@
 """Streams that answer queries, writing the run's ``answers`` and ``rejected_queries``.
 
-A redelivery may come at any time and no query may be dropped for lateness, so the ids seen are
-kept in stream state on disk, without a watermark.
+No query is ever dropped for lateness. The ids seen are kept in stream state on disk, for good or
+for the run's ``redelivery_window``.
+
+With ``approximate``, each micro-batch catches up the indexes of just the collections that it asks
+about, from what was written since, and reads only the cells that its queries visit.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearframe.functions.loads import feed_number
 from nearframe.operators.changes import BY_ID
 from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.options import screen_vector_queries
+from nearframe.operators.sizing import collection_names, in_collections
 from nearframe.retriever import Readable, Retriever
 from nearframe.store import VectorStore
 from nearframe.streaming.ingest import save_documents
 from nearframe.streaming.runner import StreamRun
+from nearframe.view import StoreView
 
 
-def first_deliveries(queries: DataFrame) -> DataFrame:
+def first_deliveries(queries: DataFrame, run: StreamRun) -> DataFrame:
     """The stream without queries that came before."""
-    return queries.dropDuplicates(["query_id"])
+    if run.redelivery_window is None:
+        return queries.dropDuplicates(["query_id"])
+    # The window runs on the time of the batch, behind whose watermark no row can fall.
+    return (
+        queries.withColumn("_received_at", F.current_timestamp())
+        .withWatermark("_received_at", run.redelivery_window)
+        .dropDuplicatesWithinWatermark(["query_id"])
+        .drop("_received_at")
+    )
 
 
-def serve_vector_queries(queries: DataFrame, store: Readable, run: StreamRun) -> StreamingQuery:
+def serve_vector_queries(
+    queries: DataFrame, store: Readable, run: StreamRun, *, approximate: bool = False
+) -> StreamingQuery:
     """Answer every query vector once with its nearest records and their scores."""
+    if approximate and not isinstance(store, VectorStore):
+        raise TypeError("Only a VectorStore keeps an index current; give a view its own index.")
 
     def answer(rows: DataFrame, batch: int) -> None:
-        view = store.view()
+        view = _view_for(rows, store, approximate)
         accepted, rejected = screen_vector_queries(rows, view.dimension)
         run.output("rejected_queries").write(rejected, batch)
-        asked = accepted.select("query_id", "collection_name", "embedding", "k", "asked_at")
-        hits = view.similarity_search(asked, columns=())
+        hits = view.similarity_search(_asking(accepted, "embedding", "asked_at"), columns=())
         answers = hits.select("query_id", "rank", "id", "score", "asked_at")
         run.output("answers").write(answers, batch)
 
-    return run.start_logged(first_deliveries(queries), answer)
+    return run.start_logged(first_deliveries(queries, run), answer)
 
 
 def serve_retriever(calls: DataFrame, retriever: Retriever, run: StreamRun) -> StreamingQuery:
@@ -45,11 +62,16 @@ def serve_retriever(calls: DataFrame, retriever: Retriever, run: StreamRun) -> S
         run.output("rejected_queries").write(screened.rejected, batch)
         run.output("answers").write(retriever.answer(screened, columns=()), batch)
 
-    return run.start_logged(first_deliveries(calls), answer)
+    return run.start_logged(first_deliveries(calls, run), answer)
 
 
 def serve_while_ingesting(
-    documents: DataFrame, queries: DataFrame, store: VectorStore, run: StreamRun
+    documents: DataFrame,
+    queries: DataFrame,
+    store: VectorStore,
+    run: StreamRun,
+    *,
+    approximate: bool = False,
 ) -> StreamingQuery:
     """Ingest documents and answer text queries in one stream.
 
@@ -63,14 +85,24 @@ def serve_while_ingesting(
         asked = rows.where("query IS NOT NULL").select("query.*")
         textless = asked.where("query_text IS NULL").selectExpr("*", "'missing_text' AS reason")
         run.output("rejected_queries").write(textless, batch)
-        hits = store.view().similarity_search(
-            asked.select("query_id", "collection_name", "query_text", "k")
-        )
+        hits = _view_for(asked, store, approximate).similarity_search(_asking(asked, "query_text"))
         written_by = feed_number().alias("doc_no")
         answers = hits.select("query_id", "rank", *BY_ID, written_by, *DOCUMENT, "score")
         run.output("answers").write(answers, batch)
 
     both = documents.selectExpr("struct(*) AS document").unionByName(
-        first_deliveries(queries).selectExpr("struct(*) AS query"), allowMissingColumns=True
+        first_deliveries(queries, run).selectExpr("struct(*) AS query"), allowMissingColumns=True
     )
     return run.start_logged(both, save_and_answer)
+
+
+def _view_for(queries: DataFrame, store: Readable, approximate: bool) -> StoreView:
+    if not approximate:
+        return store.view()
+    known = queries.where(in_collections(store.collections()))
+    return store.view(collection_names(known), approximate=True)
+
+
+def _asking(queries: DataFrame, *columns: str) -> DataFrame:
+    breadth = ["ef_search"] if "ef_search" in queries.columns else []
+    return queries.select("query_id", "collection_name", "k", *breadth, *columns)

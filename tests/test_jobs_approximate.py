@@ -341,8 +341,8 @@ def test_calibration_is_at_the_minimum_of_its_loss(run):
         assert np.linalg.norm(gradient) < 1e-3
 
 
-@for_jobs(streams.stream_search_live_collection)
-def test_live_answers_are_exact_for_the_documents_that_had_arrived(run):
+def live_answers(run):
+    """Each query's hits, its exact ranking of the records that had arrived, and its ``k``."""
     tokens = run.table("token_vectors")
     model = WordVectors([row["token"] for row in tokens], matrix(tokens, "weights"))
     live = {(r["collection_name"], r["id"]): {**r, "seq": (0, r["seq"])} for r in run.records()}
@@ -360,12 +360,11 @@ def test_live_answers_are_exact_for_the_documents_that_had_arrived(run):
         if key not in live or live[key]["seq"] < record["seq"]:
             live[key] = {**document, **record}
 
-    def expected_hits(query):
+    def ranking(query):
         if query["query_text"] is None:
             return []
         embedded = {**query, "embedding": model.embed_query(query["query_text"]).tolist()}
-        ranking = brute_force.ranking(embedded, live.values())
-        return [record for _, record in ranking[: max(0, option(query, "k", 4))]]
+        return brute_force.ranking(embedded, live.values())
 
     batches = grouped(run.written("stream/received"), "batch", by="batch")
     assert len(batches) > 1
@@ -374,13 +373,30 @@ def test_live_answers_are_exact_for_the_documents_that_had_arrived(run):
             add(document)
         for query in filter(None, (row["query"] for row in rows)):
             asked[query["query_id"]] += 1
-            hits = answers.get(query["query_id"], [])
-            expected = [(hit.get("doc_no"), hit["page_content"]) for hit in expected_hits(query)]
-            assert [(hit["doc_no"], hit["page_content"]) for hit in hits] == expected
+            yield answers.get(query["query_id"], []), ranking(query), max(0, option(query, "k", 4))
     assert asked == Counter(query["query_id"] for query in run.table("text_queries"))
     assert any(row["doc_no"] is not None for row in run.rows)
 
 
+@for_jobs(streams.stream_search_live_collection)
+def test_live_answers_are_exact_for_the_documents_that_had_arrived(run):
+    for hits, ranking, k in live_answers(run):
+        expected = [(record.get("doc_no"), record["page_content"]) for _, record in ranking[:k]]
+        assert [(hit["doc_no"], hit["page_content"]) for hit in hits] == expected
+
+
+@for_jobs(streams.stream_ann_search_live_collection)
+def test_indexed_live_answers_fill_k_with_live_records_and_are_nearly_exact(run):
+    near = []
+    for hits, ranking, k in live_answers(run):
+        true = [(record.get("doc_no"), record["page_content"]) for _, record in ranking]
+        found = Counter((hit["doc_no"], hit["page_content"]) for hit in hits)
+        assert [hit["rank"] for hit in hits] == list(range(1, len(true[:k]) + 1))
+        assert found <= Counter(true)
+        near += (version in true[:k] for version in found.elements())
+    assert np.mean(near) >= LEAST_RECALL
+
+
 @for_jobs(indexing.indexed_retriever_with_adds)
 def test_each_weeks_queries_find_that_weeks_documents_through_the_index(run):
     tokens = run.table("token_vectors")

@@ -44,6 +44,7 @@ STATEMENTS = {
     changing.upsert_in_small_loads: changing_sql.RECORDS_AFTER_UPSERTS,
     changing.replay_changes: changing_sql.RECORDS_AFTER_CHANGES,
     changing.compact_collections: changing_sql.COMPACTION_REPORT,
+    changing.seal_finished_loads: changing_sql.RECORDS_AFTER_CHANGES,
     changing.net_changes: changing_sql.NET_CHANGES,
     changing.search_as_of: changing_sql.HITS_AS_OF_ASKING,
     deleting.apply_delete_requests: deleting_sql.DELETE_REPORT,

@@ -90,6 +90,38 @@ def test_every_query_vector_is_answered_once_with_state_on_disk(store, deliver,
     assert any(Path(run.folder.path).rglob("*.changelog"))
 
 
+def test_an_approximate_stream_indexes_only_what_is_asked_and_sees_later_writes(store, tmp_path):
+    def serve(*queries):
+        calls(store.spark, "vector_queries", *queries).write.mode("append").parquet(feed)
+        stream = read_feed(store.spark, feed, SCHEMAS["vector_queries"])
+        serving.serve_vector_queries(stream, store, run, approximate=True).awaitTermination()
+
+    feed, run = str(tmp_path / "feed"), StreamRun(store.spark, str(tmp_path / "stream"))
+    Collection.from_texts(store, ["x"], name="unasked")
+    asked = {"embedding": [1, 6], "k": 1}
+    serve({"query_id": 0, "collection_name": "unknown", **asked})
+    serve({"query_id": 1, **asked})
+    Collection(store, "notes").add_texts(["xxxxxx"], ids=["six"])
+    serve({"query_id": 1, **asked}, {"query_id": 2, **asked})
+    assert values(run.output("answers").read_all(), "query_id", "id") == [(1, "four"), (2, "six")]
+    assert list(tmp_path.glob("store/index/*/collection=notes-*/part=added-*"))
+    assert not list(tmp_path.glob("store/index/*/collection=unasked-*"))
+
+
+@pytest.mark.parametrize(
+    ("window", "passed"), [("1 day", [1, 2, 3]), ("1 millisecond", [1, 1, 2, 3])]
+)
+def test_ids_are_forgotten_after_their_window_and_no_query_is_late(spark, tmp_path, window, passed):
+    feed = str(tmp_path / "feed")
+    for year, number in zip(range(2030, 2000, -1), [1, 2, 3, 1]):
+        query = {"query_id": number, "asked_at": datetime(year, 1, 1, tzinfo=UTC)}
+        calls(spark, "text_queries", query, query).coalesce(1).write.mode("append").parquet(feed)
+    run = StreamRun(spark, str(tmp_path / "stream"), redelivery_window=window)
+    stream = read_feed(spark, feed, SCHEMAS["text_queries"], files_per_batch=1)
+    run.start_logged(serving.first_deliveries(stream, run), lambda *_: None).awaitTermination()
+    assert values(run.output("received").read_all(), "query_id") == passed
+
+
 def test_every_retriever_call_is_answered_once(store, deliver):
     short, long = ({"query_id": n, "query_text": "x" * n} for n in (1, 4))
     run = deliver(
