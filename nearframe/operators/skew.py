@@ -9,6 +9,9 @@ from nearframe.operators.sizing import fits_broadcast, weigh
 from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 _SLICES_PER_PARTITION = 4
+# One ranking merges the leaders of as many shares as make up these rows, and of at least so many.
+_LEADERS_PER_MERGE = 1 << 18
+_LEAST_SHARES_PER_MERGE = 32
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -70,11 +73,16 @@ def first_k(
     """``rank_within`` for keys with any number of rows.
 
     The constant ``largest_k`` lets Spark cut every key down inside each task, before the shuffle.
-    What is left is ranked per share of the tasks first, so no window sees a whole hot key.
+    What is left is ranked per share of the tasks, and the shares' leaders are merged in a tree. No
+    window sees a whole hot key, and none grows with the number of tasks.
     """
     shares = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    shared = rows.withColumn("_share", F.expr(f"spark_partition_id() % {shares}"))
-    leaders = rank_within(shared, [*keys, "_share"], order).where(f"rank <= {largest_k}")
+    per_merge = max(_LEADERS_PER_MERGE // max(largest_k, 1), _LEAST_SHARES_PER_MERGE)
+    leaders = rows.withColumn("_share", F.spark_partition_id())
+    while shares > 1:
+        shared = leaders.withColumn("_share", F.col("_share") % shares)
+        leaders = rank_within(shared, [*keys, "_share"], order).where(f"rank <= {largest_k}")
+        shares = -(-shares // per_merge)
     return rank_within(leaders.drop("_share"), keys, order)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from nearframe.operators import sizing
+from nearframe.operators import sizing, skew
 from nearframe.operators.skew import (
     first_k,
     salted_lookup,
@@ -61,6 +61,22 @@ def test_first_k_is_cut_before_the_shuffle_and_honors_each_keys_k(rows, capsys):
     assert values(result, "seq", "rank") == values(ranked.where("rank <= k"), "seq", "rank")
 
 
+def test_first_k_merges_the_leaders_of_many_tasks_in_a_tree(rows, monkeypatch):
+    fullest, rank_within = [], skew.rank_within
+
+    def recording(ranked, keys, order):
+        fullest.extend(values(ranked.groupBy(*keys).count(), "max(count)"))
+        return rank_within(ranked, keys, order)
+
+    monkeypatch.setattr(skew, "_LEADERS_PER_MERGE", 20)
+    monkeypatch.setattr(skew, "_LEAST_SHARES_PER_MERGE", 2)
+    monkeypatch.setattr(skew, "rank_within", recording)
+    wanted = rows.repartition(32).selectExpr("*", "5 AS k").checkpoint()
+    result, expected = first_k(wanted, ["key"], ["seq"], 5), rank_within(wanted, ["key"], ["seq"])
+    assert values(result, "seq", "rank") == values(expected, "seq", "rank")
+    assert fullest[1:] == [20, 20, 10]
+
+
 def test_a_salted_lookup_deals_a_hot_key_out_and_keeps_all_rows(spark):
     session = session_with(spark, broadcastBytes=0, tileRecords=100)
     session.conf.set("spark.sql.adaptive.enabled", False)
