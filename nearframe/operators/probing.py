@@ -10,6 +10,7 @@ Cells are scanned by their compact codes, and each query's ``ef_search`` best ar
 by their vectors. A batch so dense that it would fetch much of the vectors anyway scans those.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,7 +28,7 @@ from nearframe.operators.lookups import Source, fetch_columns
 from nearframe.operators.scan import BY_COLLECTION, merge_tiles, repeated_columns, scan_tiles
 from nearframe.operators.sizing import hint_by_size
 from nearframe.operators.skew import rank_within
-from nearframe.operators.tiles import map_tiles, measure
+from nearframe.operators.tiles import Workload, known_broadcast, map_tiles, measure
 
 # The candidates that codes pick for a query. Twice its hits leave room for their rounding.
 SHORTLIST = "greatest(ef_search, 2L * k)"
@@ -49,12 +50,18 @@ def count_members(members: DataFrame, centroids: DataFrame, keys: Sequence[str])
 
 
 def route(
-    queries: DataFrame, cells: DataFrame, keys: Sequence[str], dimension: int, caution: float = 1.0
+    queries: DataFrame,
+    cells: DataFrame,
+    keys: Sequence[str],
+    dimension: int,
+    caution: float = 1.0,
+    cell_bytes: float = math.inf,
 ) -> DataFrame:
     """The probes of queries with an ``ef_search``; ``compared`` counts the records in their cells.
 
     ``cells`` are centroids with their number of ``records``. A query meets all those of its group
     in one task, so it visits exactly its nearest. ``caution`` multiplies every query's breadth.
+    If the known ``cell_bytes`` allow a broadcast, the queries are read once and stay in place.
     """
     price = f"{defaults.EF_SEARCH} / ({caution} * (reach + {_SPARE_CELLS}))"
     # No cell costs more than it has records, so a breadth of k always finds k records.
@@ -63,7 +70,8 @@ def route(
         *keys, "cell AS seq", "cell", "centroid", "pack", "records", fill
     )
     schema = StructType([*queries.schema, *StructType.fromDDL(_PROBE_FIELDS)])
-    workload = measure(queries, cells, keys, dimension, whole_records=True)
+    workload = known_broadcast(cells.sparkSession, "record", cell_bytes, keys, dimension)
+    workload = workload or measure(queries, cells, keys, dimension, whole_records=True)
     return map_tiles(queries, cells, workload, _route_tile, schema)
 
 
@@ -74,16 +82,18 @@ def scan_probes(
     record_columns: Sequence[str],
     *,
     with_cosine: bool = False,
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Each query's best hits among the ``members`` of the cells it visits, with true distances.
 
     The ``probes`` are read several times and should be materialized. If they can be broadcast, they
     go to the vectors, which stay where they lie. Otherwise the two meet pack by pack, and crowded
-    cells and popular packs are split into tiles like any other large group.
+    cells and popular packs are split into tiles like any other large group. A known ``workload``
+    saves the pass that would weigh the members.
     """
     own = [name for name in probes.columns if name not in ("visits", "compared")]
     routed, probes = probes, probes.selectExpr(*own, "flatten(visits.cells) AS cells")
-    workload = measure(probes, members, BY_COLLECTION, dimension, sorted_records=True)
+    workload = workload or measure(probes, members, BY_COLLECTION, dimension, sorted_records=True)
     if workload.extra_tiles and not workload.broadcast_side:
         probes = routed.selectExpr(*own, "inline(visits)")
         workload = measure(probes, members, [*BY_COLLECTION, "pack"], dimension)
@@ -101,13 +111,15 @@ def scan_codes(
     query_bytes: int,
     *,
     with_cosine: bool = False,
+    workload: Workload | None = None,
 ) -> DataFrame:
     """``scan_probes`` on members that have a ``code``; only the best get their ``vectors`` read.
 
     If ``query_bytes`` allow a broadcast, true distances are taken where those vectors lie.
     """
     widened = probes.withColumns({"k": F.expr(SHORTLIST), "_wanted": F.col("k")})
-    shortlists = scan_probes(widened, codes, dimension, ["seq", "id", "cell", "pack"])
+    placed = ["seq", "id", "cell", "pack"]
+    shortlists = scan_probes(widened, codes, dimension, placed, workload=workload)
     query, pair = [*BY_COLLECTION, "query_id"], ("_asked", "embedding")
     measures = {"k": F.col("_wanted"), "distance": metric_distance(*pair)}
     if with_cosine:

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ class Workload:
 
     Attributes:
         oversized: The groups that exceed one tile, with their ``query_blocks`` and
-            ``record_blocks``.
+            ``record_blocks``. They are needed only if no side is broadcast.
         most_rows: The most rows of one side that a tile can hold.
         broadcast_side: ``query`` or ``record`` if that side is broadcast.
         waves: The number of waves in which the queries are broadcast, if they come in waves.
@@ -68,19 +68,19 @@ class Workload:
 
     keys: tuple[str, ...]
     dimension: int
-    oversized: DataFrame
+    oversized: DataFrame | None
     most_rows: int
     broadcast_side: str | None
-    waves: int
-    queries: int
-    records: int
-    idle_records: int
-    query_blocks: int
-    record_blocks: int
-    extra_tiles: int
-    largest_k: int
-    hits: float
-    hit_bytes: float
+    waves: int = 0
+    queries: int = 0
+    records: int = 0
+    idle_records: int = 0
+    query_blocks: int = 1
+    record_blocks: int = 1
+    extra_tiles: int = 0
+    largest_k: int = 0
+    hits: float = 0
+    hit_bytes: float = 0
 
     @property
     def splits_records(self) -> bool:
@@ -93,6 +93,18 @@ class Workload:
         return self.broadcast_side == "record" if self.broadcast_side else self.query_blocks > 1
 
 
+def known_broadcast(
+    spark: SparkSession, side: str, size: float, keys: Sequence[str], dimension: int, **bounds: int
+) -> Workload | None:
+    """The workload if one ``side`` is known to take at most ``size`` bytes and that fits.
+
+    Unlike ``measure`` this reads neither side, so of the other ``bounds`` it has only those given.
+    """
+    if not fits_broadcast(spark, size):
+        return None
+    return Workload(tuple(keys), dimension, None, _most_rows(spark, dimension), side, **bounds)
+
+
 def measure(
     queries: DataFrame,
     records: DataFrame,
@@ -114,7 +126,7 @@ def measure(
     spark = queries.sparkSession
     tile_queries = size_setting(spark, "tileQueries")
     tile_records = size_setting(spark, "tileRecords")
-    most_rows = max(size_setting(spark, "tileBytes") // (4 * dimension), 1)
+    most_rows = _most_rows(spark, dimension)
     tiles = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
 
     def blocks(side: str, least_rows: int) -> str:
@@ -232,6 +244,10 @@ def map_tiles(
     return _grouped(both.repartitionById(tasks, task), [*keys, "tile"], function, schema)
 
 
+def _most_rows(spark: SparkSession, dimension: int) -> int:
+    return max(size_setting(spark, "tileBytes") // (4 * dimension), 1)
+
+
 def _gridded(rows: DataFrame, workload: Workload, side: str, other: str, by: str) -> DataFrame:
     """Put each row into one block of its own side, and copy it to each block of the other."""
     keys = list(workload.keys)

@@ -13,6 +13,7 @@ and neither reads nor writes those of the others. Versions share the parts that
 An update reads no vectors but those that it adds, and moves the cells' counts by the difference.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy, deepcopy
@@ -41,6 +42,7 @@ from nearframe.operators.sizing import (
     in_collections,
     row_bytes,
 )
+from nearframe.operators.tiles import known_broadcast
 from nearframe.session import Tally, materialize, size_setting
 from nearframe.sources.files import (
     Cleanup,
@@ -65,6 +67,11 @@ _PACKS_PER_SHARD = 8
 # Numbers start far apart for different collections, so that one list of them selects folders.
 _SHARD = f"int(pmod(xxhash64(collection_name), {1 << 30}) + pack DIV {_PACKS_PER_SHARD})"
 _MOST_PUSHED_CELLS = 1000
+# What a cell takes in a broadcast, beside its centroid and its collection's name.
+_CELL_BYTES = 96
+_VISIT_BYTES = "16 + 4L * size(flatten(visits.cells))"
+# Vectors that fill fewer tiles lie in too few splits to keep all cores busy with a dense batch.
+_TILES_IN_PLACE = 4
 # Codes pay if at least this many are scanned for each vector that is then fetched.
 _CODES_PER_VECTOR = 16
 # Records that pass a filter are often far from the query, where centroids are a poorer guide.
@@ -73,7 +80,8 @@ _FILTERED_CAUTION = 3.0
 _OUTGROWN_AT = 4
 _TRAINED_ON = "bigint(round(cells * cell_size)) AS trained_on"
 _SIZES = f"""struct(sum(records) OVER (PARTITION BY collection_name) AS records,
-    sum(void) OVER (PARTITION BY collection_name) AS void, {_TRAINED_ON})"""
+    sum(void) OVER (PARTITION BY collection_name) AS void,
+    count(*) OVER (PARTITION BY collection_name) AS cells, {_TRAINED_ON})"""
 
 
 @dataclass
@@ -85,7 +93,8 @@ class _State:
         update: The number of updates since the build.
         parts: Per collection, the names of its parts.
         origins: Per collection, what the caller noted about the data that it reflects.
-        sizes: Per collection, its ``records``, ``void`` vectors and those it was ``trained_on``.
+        sizes: Per collection, its ``cells``, its ``records``, its ``void`` vectors and those that
+            it was ``trained_on``.
         id_bytes: The size of the widest row of any ``removed`` part.
     """
 
@@ -293,7 +302,8 @@ class CellIndex:
 
         Queries may bring an ``ef_search``, and a ``metadata_filter`` that confines them. Each gets
         ``k`` hits whenever that many records are eligible. Queries are routed on counts per cell,
-        and only the shards that they then visit are read.
+        and only the shards that they then visit are read. The index knows its own sizes, so a batch
+        that fits a broadcast is planned without a look at the members.
         """
         dimension = self._state.dimension
         queries = with_defaults(queries, k=defaults.K, ef_search=defaults.EF_SEARCH)
@@ -306,34 +316,45 @@ class CellIndex:
             cells = materialize(count_members(eligible, self.centroids(), BY_FILTER))
             probes = route(queries, cells, BY_FILTER, dimension, _FILTERED_CAUTION)
         else:
-            probes = route(queries, self.centroids(), BY_COLLECTION, dimension)
+            cells, size = self.centroids(), self._cell_bytes()
+            probes = route(queries, cells, BY_COLLECTION, dimension, cell_bytes=size)
 
         tally = Tally(
             probes,
             names="collect_set(collection_name)",
             compared="sum(compared)",
             shortlisted=f"sum(least({SHORTLIST}, compared))",
-            size=f"sum({row_bytes(probes.drop('visits'), dimension)})",
+            size=f"sum({row_bytes(probes.drop('visits'), dimension)} + {_VISIT_BYTES})",
+            largest_k="max(k)",
+            longest_shortlist=f"max({SHORTLIST})",
         )
-        probes, visited = materialize(tally.frame), F.lit(True)
-        names, compared, shortlisted, size = tally.totals().values()
+        probes, visited, workload = materialize(tally.frame), F.lit(True), None
+        names, compared, shortlisted, size, largest_k, longest_shortlist = tally.totals().values()
         records, tile = self._total("records", names or []), size_setting(self.spark, "tileRecords")
+        by_codes = min(compared, records) > max(_CODES_PER_VECTOR * shortlisted, tile)
         if records > tile:
-            visits = probes.selectExpr("collection_name", "inline(visits)")
+            most_hits = longest_shortlist if by_codes else largest_k
+            bounds = {"record_blocks": math.ceil(records / tile), "largest_k": most_hits}
+            if records > _TILES_IN_PLACE * tile or compared <= _TILES_IN_PLACE * tile:
+                workload = known_broadcast(
+                    self.spark, "query", size, BY_COLLECTION, dimension, **bounds
+                )
+            visits = probes.coalesce(1) if workload else probes
+            visits = visits.selectExpr("collection_name", "inline(visits)")
             visited = _in_cells(visits.withColumn("cell", F.explode("cells")))
         scanned = members = self.members(names or []).where(visited).drop("metadata")
         if eligible is not None:
             scanned = with_signature_lists(members, eligible.where(visited))
         scanned = scanned.drop("offset", "added_in", "shard", *map(term_column, self.filter_keys))
-        if min(compared, records) <= max(_CODES_PER_VECTOR * shortlisted, tile):
-            vectors = scanned.drop("code")
-            return scan_probes(probes, vectors, dimension, ["seq", "id"], with_cosine=with_cosine)
+        how = {"with_cosine": with_cosine, "workload": workload}
+        if not by_codes:
+            return scan_probes(probes, scanned.drop("code"), dimension, ["seq", "id"], **how)
 
         def vectors_of(shortlists: DataFrame) -> DataFrame:
+            shortlists = shortlists.coalesce(1) if shortlisted <= tile else shortlists
             return members.where(_in_cells(shortlists) & pushed_ids(shortlists))
 
-        codes = scanned.drop("embedding")
-        return scan_codes(probes, codes, vectors_of, dimension, size, with_cosine=with_cosine)
+        return scan_codes(probes, scanned.drop("embedding"), vectors_of, dimension, size, **how)
 
     @contextmanager
     def _commit(self, start: _State | None = None) -> Iterator["CellIndex"]:
@@ -480,6 +501,12 @@ class CellIndex:
     def _total(self, size: str, names: Iterable[str] | None) -> int:
         return sum(self._state.sizes[name][size] for name in self._names(names))
 
+    def _cell_bytes(self) -> float:
+        """A bound on the size of all cells, which is infinite if none or not all are counted."""
+        each = _CELL_BYTES + 8 * self._state.dimension
+        cells = {name: self._state.sizes[name].get("cells", math.inf) for name in self._names(None)}
+        return sum(n * (each + len(name.encode())) for name, n in cells.items()) or math.inf
+
     def _parts(self, table: str, names: Iterable[str] | None) -> list[Part]:
         parts = (Part(name, p) for name in self._names(names) for p in self._state.parts[name])
         return [part for part in parts if part.kind in _KINDS[table]]

@@ -145,6 +145,17 @@ def test_few_queries_go_to_the_vectors_and_get_the_same_hits(spark, corpus, inde
     assert values(hits, "query_id", "id") == values(index.search(few), "query_id", "id")
 
 
+def test_a_batch_that_fits_is_planned_from_the_saved_sizes(spark, corpus, index_path, monkeypatch):
+    def hits(**sizes):
+        session = session_with(spark, tileRecords=1000, **sizes)
+        queries = session.createDataFrame(corpus[0].toArrow())
+        return values(CellIndex(session, index_path).search(queries), "query_id", "rank", "id")
+
+    measured = hits(broadcastBytes=0)
+    monkeypatch.delattr("nearframe.operators.probing.measure")
+    assert hits() == measured
+
+
 def test_full_breadth_is_exact(corpus, index):
     assert recall(index.search(corpus[0].selectExpr("*", "1000 AS ef_search")), *corpus) == 1
 
