@@ -22,6 +22,9 @@ from nearframe.session import size_setting
 Source = DataFrame | Callable[[DataFrame], DataFrame]
 
 _MOST_PUSHED_IDS = 1000
+# Popular records are asked for again and again, so more rows than ids are looked at.
+_MOST_INSPECTED_ROWS = 8 * _MOST_PUSHED_IDS
+_LONGEST_PUSHED_ID = 1024
 _BYTES_PER_BROADCAST_WORD = 64
 
 
@@ -70,9 +73,11 @@ def with_ids(source: Source, ids: DataFrame) -> DataFrame:
 
 def pushed_ids(ids: DataFrame) -> Column:
     """A filter that the computed ``ids`` pass. If they are few, it lets a scan skip other rows."""
-    few = ids.select("id").dropna().take(_MOST_PUSHED_IDS + 1)
-    listed = {row.id for row in few}
-    return F.expr(is_one_of("id", listed) if len(few) <= _MOST_PUSHED_IDS else "true")
+    short = f"IF(octet_length(id) <= {_LONGEST_PUSHED_ID}, id, NULL) AS id"
+    rows = ids.where("id IS NOT NULL").selectExpr(short).take(_MOST_INSPECTED_ROWS + 1)
+    listed = {id_ for (id_,) in rows}
+    are_few = len(rows) <= _MOST_INSPECTED_ROWS and len(listed) <= _MOST_PUSHED_IDS
+    return F.expr(is_one_of("id", listed) if are_few and None not in listed else "true")
 
 
 def _listed_ids(lookups: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from nearframe.session import materialize
 DOCUMENT = ("page_content", "metadata")
 
 _PILOT_STRIDE = 8
+# Comparing a record with fewer queries costs less than moving it to an idle core.
+_QUERIES_WORTH_A_MOVE = 1024
 _UNLIMITED = 2**62
 
 
@@ -138,7 +140,7 @@ def _scan(
     vectors, load = without_surplus_copies(queries, vectors, load)
     if load.waves and is_ranked:
         queries = _with_radius(queries, vectors, load)
-    elif load.broadcast_side and not load.waves:
+    elif load.broadcast_side and not load.waves and load.queries >= _QUERIES_WORTH_A_MOVE:
         queries, vectors = spread(queries), spread(vectors)
     columns = repeated_columns(queries), ["seq", *carry]
     hits = scan_tiles(queries, vectors, load, *columns, with_cosine=with_cosine)

@@ -19,7 +19,8 @@ from nearframe.session import Tally
 _SMALL_WRITE_BYTES = 32 << 20
 # Small row groups let a scan skip most of a sorted file, and let many tasks share it.
 _SORTED_ROW_GROUP_BYTES = 8 << 20
-# Lets a scan for a few ids skip row groups that are sorted by something else.
+# Lets a scan for some ids skip row groups. Even files that are sorted by id need it: of more than
+# ten listed values, Parquet compares only the lowest and the highest with a row group's range.
 _BLOOM_FILTER_ON_ID = {
     "parquet.bloom.filter.enabled#id": True,
     "parquet.bloom.filter.fpp#id": 0.0001,
@@ -203,7 +204,7 @@ def write_parts(
     writer = tally.frame.sortWithinPartitions(*folders, *order).write
     if order:
         writer = writer.option("parquet.block.size", _SORTED_ROW_GROUP_BYTES)
-        writer = writer if order[0] == "id" else writer.options(**_BLOOM_FILTER_ON_ID)
+        writer = writer.options(**_BLOOM_FILTER_ON_ID)
     writer.mode("append").partitionBy(*folders).parquet(root.path)
     totals = tally.totals()
     parts = [Part(*row) for row in totals.pop("parts") or []]

@@ -150,6 +150,22 @@ def shuffled_files(frame):
     return set(below(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan, False))
 
 
+def scanned_rows(frame):
+    """Run ``frame``, and count the rows of the row groups and pages that its scans had to read."""
+
+    def below(node):
+        if "Adaptive" in node.nodeName():
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected):
     """Both Arrow tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names

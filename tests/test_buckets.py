@@ -1,6 +1,7 @@
 """Collections of several buckets: what a write rewrites, and what a lookup reads."""
 
 import random
+from importlib import import_module
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,19 @@ import pytest
 
 from nearframe import VectorStore
 from nearframe.operators import lookups
-from nearframe.sources import upkeep
+from nearframe.operators.scan import scan_tiles
+from nearframe.sources import files, upkeep
 from tests import brute_force
 from tests.models import SpelledVectors
-from tests.support import calls, plan_of, session_with, shuffled_files, unreadable, values
+from tests.support import (
+    calls,
+    plan_of,
+    scanned_rows,
+    session_with,
+    shuffled_files,
+    unreadable,
+    values,
+)
 
 
 def filled(spark, folder, records, **sizes):
@@ -160,6 +170,38 @@ def test_a_lookup_opens_one_bucket_pushes_its_ids_and_shuffles_no_snapshot(spark
     assert snapshots(store)[5] not in "".join(shuffled_files(found))
 
 
+def test_dozens_of_popular_ids_skip_the_row_groups_of_all_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_SORTED_ROW_GROUP_BYTES", 1 << 14)
+    store, ids = filled(spark, tmp_path, 40_000), [f"r{n}" for n in range(0, 40_000, 1999)]
+    found = store.get_by_ids(calls(store.spark, "id_lookups", *[{"ids": ids}] * 100))
+    assert 0 < scanned_rows(found) < 40_000 / 5
+    assert values(found, "id") == sorted(ids * 100)
+
+
+def test_a_very_long_id_is_found_without_being_pushed(spark, tmp_path):
+    store, long = filled(spark, tmp_path, 10), "é" * 600
+    store.upsert_vectors(upserts(store, [long]))
+    found = store.get_by_ids(calls(store.spark, "id_lookups", {"ids": [long, "r3", None]}))
+    assert values(found, "id") == ["r3", long]
+    assert "In(id" not in plan_of(found)
+
+
+def test_a_few_exact_queries_leave_all_vectors_in_place(spark, tmp_path, monkeypatch):
+    moved = []
+
+    def recording(*sides, **options):
+        hits = scan_tiles(*sides, **options)
+        moved.append(shuffled_files(hits))
+        return hits
+
+    monkeypatch.setattr(import_module("nearframe.operators.nearest"), "scan_tiles", recording)
+    store = filled(spark, tmp_path, 40_000, tileRecords=1000, tileQueries=1000)
+    queries = calls(store.spark, "vector_queries", {"embedding": [7.2], "k": 3})
+    hits = store.view().similarity_search(queries.drop("metadata_filter"), columns=())
+    assert values(hits, "rank", "id") == [(1, "r7"), (2, "r8"), (3, "r6")]
+    assert moved == [set()]
+
+
 def test_hits_get_their_texts_from_their_own_buckets(spark, tmp_path):
     store = filled(spark, tmp_path, 800, bucketRecords=100, broadcastBytes=5000)
     hits = store.view().filter_search(
