@@ -39,6 +39,8 @@ _BLANKS, _PIECE_ENDS = b"\t", b".,;:!?\n\x0b\x0c\r"
 _SCREENED_WORDS = 3
 _TYPICAL_WORD_BYTES = 6
 _PENDING_ROWS = 1 << 19
+# Runs overlap, so spelled out they are several times their text. A long text goes in portions.
+_RUNS_AT_ONCE = 1 << 18
 _RUN = ["lang", "phrase", "words"]
 _WEIGHTED_RUNS = "lang string, phrase string, words int, weight long"
 _PACK = pa.schema({"lang": "string", "phrase": "string", "words": "int32", "weight": "int64"})
@@ -120,7 +122,8 @@ def _edges_and_piece_ends(docs: DataFrame, longest: int, min_count: int) -> Data
 
     def report(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_screen = Screen(table.cells, held.value)
-        for sums in _summed_in_task(_longest_runs(rows, own_screen, longest) for rows in slices):
+        portions = (some for rows in slices for some in _longest_runs(rows, own_screen, longest))
+        for sums in _summed_in_task(portions):
             yield _packed(sums, partitions)
 
     packs = summarize_texts(docs, report, "partition int, pack binary", lang)
@@ -130,7 +133,7 @@ def _edges_and_piece_ends(docs: DataFrame, longest: int, min_count: int) -> Data
 def _hashed_runs(rows: pa.RecordBatch) -> tuple[WordSpans, list[np.ndarray]]:
     """The words, and for each screened length a hash of the language and the run from each word."""
     words = WordSpans.of(rows["text"], _BLANKS, _PIECE_ENDS)
-    encoded = words.phrases(1).dictionary_encode()
+    encoded = words.phrases(np.arange(len(words.room)), 1).dictionary_encode()
     own = hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
     hashes = [np.repeat(scramble(hash_strings(rows["lang"])), words.counts)]
     for extra in range(_SCREENED_WORDS):
@@ -138,7 +141,7 @@ def _hashed_runs(rows: pa.RecordBatch) -> tuple[WordSpans, list[np.ndarray]]:
     return words, hashes[1:]
 
 
-def _longest_runs(rows: pa.RecordBatch, screen: Screen, longest: int) -> pa.Table:
+def _longest_runs(rows: pa.RecordBatch, screen: Screen, longest: int) -> Iterator[pa.Table]:
     """From each word, the longest run that stays in its piece and may be frequent."""
     words, hashes = _hashed_runs(rows)
     lengths, viable = np.zeros(len(words.room), np.int32), np.ones(len(words.room), bool)
@@ -147,8 +150,11 @@ def _longest_runs(rows: pa.RecordBatch, screen: Screen, longest: int) -> pa.Tabl
         if extra < len(hashes):
             viable[viable] = screen.passes(hashes[extra][viable])
         lengths += viable
-    columns = rows["lang"].cast(pa.string()).take(words.owners), words.phrases(lengths), lengths
-    return _summed([pa.table([*columns, np.ones(len(lengths), np.int64)], [*_RUN, "weight"])])
+    langs, owners = rows["lang"].cast(pa.string()), words.owners
+    for start in range(0, len(lengths), _RUNS_AT_ONCE):
+        some = np.arange(start, min(start + _RUNS_AT_ONCE, len(lengths)))
+        columns = langs.take(owners[some]), words.phrases(some, lengths[some]), lengths[some]
+        yield _summed([pa.table([*columns, np.ones(len(some), np.int64)], [*_RUN, "weight"])])
 
 
 def _packed(sums: pa.Table, partitions: int) -> pa.RecordBatch:

@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from nearframe.functions.arrays import batches_by_cost
+
 _WORD, _BLANK, _BREAK = range(3)
+# Gathering takes 24 bytes of indexes per byte; this few stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -60,10 +64,14 @@ class WordSpans:
         starts = self.offsets[firsts]
         return starts, np.maximum(self.offsets[firsts + words] - starts - 1, 0)
 
-    def phrases(self, words: np.ndarray | int) -> pa.Array:
-        """For each word, the run of ``words`` that begins with it, as text."""
-        starts, lengths = self.runs(np.arange(len(self.room)), words)
+    def phrases(self, firsts: np.ndarray, words: np.ndarray | int) -> pa.Array:
+        """The ``runs`` as text."""
+        starts, lengths = self.runs(firsts, words)
         bounds = np.append(0, np.cumsum(lengths))
-        places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-        buffers = map(pa.py_buffer, (bounds, self.data.take(places)))
+        shifts, gathered = starts - bounds[:-1], np.empty(bounds[-1], np.uint8)
+        for some in batches_by_cost(lengths, _BYTES_AT_ONCE):
+            start, end = bounds[some[0]], bounds[some[-1] + 1]
+            places = np.arange(start, end) + np.repeat(shifts[some], lengths[some])
+            gathered[start:end] = self.data.take(places)
+        buffers = map(pa.py_buffer, (bounds, gathered))
         return pa.LargeStringArray.from_buffers(len(starts), *buffers).cast(pa.string())

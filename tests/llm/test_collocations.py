@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nearframe.llm import de_bruijn
 from nearframe.llm.collocations import mine_collocations, score_phrases
-from nearframe.llm.count_screen import CountTable
+from nearframe.llm.count_screen import CountTable, Screen
 from nearframe.llm.de_bruijn import PhraseGraph
 from nearframe.llm.words import scramble
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, rows_table, with_clutter
@@ -102,6 +104,20 @@ def test_rare_runs_are_not_shuffled(spark):
     assert reported.count() < 20
 
 
+def test_a_very_long_text_is_counted_whole_in_little_memory():
+    text = " ".join(f"w{n % 5000}" for n in range(1_000_000))
+    passing_all = Screen(64, np.array([2**64 - 1], np.uint64))
+    rows = pa.record_batch({"text": [text], "lang": ["en"]})
+    tracemalloc.start()
+    portions = list(de_bruijn._longest_runs(rows, passing_all, 5))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    words, sums = text.split(), de_bruijn._summed(portions).to_pydict()
+    expected = Counter(" ".join(words[n : n + 5]) for n in range(len(words)))
+    assert dict(zip(sums["phrase"], sums["weight"])) == expected
+    assert len(portions) > 1 and peak < 20 * len(text)
+
+
 def test_a_run_that_many_tasks_see_becomes_one_row(spark):
     docs = documents(spark, [prose(n % 5) for n in range(500)]).repartition(20)
     runs = values(de_bruijn._edges_and_piece_ends(docs, 5, 100), "phrase", "weight")
