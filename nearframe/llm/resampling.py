@@ -13,13 +13,14 @@ share one noise value and come first in a tie. An empty corpus gives an empty re
 target is taken as uniform. Added columns replace input columns of the same name.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearframe.llm.crc import crc32_of_spans
@@ -27,6 +28,7 @@ from nearframe.llm.documents import add_columns, among, lookup, summarize_texts
 from nearframe.llm.spans import WordSpans
 from nearframe.operators.skew import with_position
 from nearframe.session import Tally, materialize
+from nearframe.sources.files import Location
 
 # A table of gains goes to every task; this many take 8 MiB.
 MAX_BUCKETS = 1 << 20
@@ -77,6 +79,20 @@ class ImportanceModel:
     features: Features
     gains: np.ndarray
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "ImportanceModel":
+        """The model that ``save`` wrote, which scores later batches on the same scale."""
+        saved = json.loads(Location(spark, path).read_text())
+        features, gains = Features(**saved["features"]), np.array(saved["gains"], np.int64)
+        if gains.shape != (features.buckets,):
+            raise ValueError(f"{path} lacks a gain for each of its {features.buckets} buckets.")
+        return ImportanceModel(features, gains)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, which must not exist yet."""
+        saved = {"features": asdict(self.features), "gains": self.gains.tolist()}
+        Location(spark, path).write_text(json.dumps(saved))
+
     def weigh(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each text's ``n_words``, ``n_features`` and ``weight``."""
         words = WordSpans.of(texts, _NOT_IN_WORDS)
@@ -131,10 +147,23 @@ def draw_documents(
     return placed.selectExpr(*weighed.columns, rank).union(others)
 
 
-def resample(docs: DataFrame, target: DataFrame, **options: int) -> DataFrame:
-    """The whole rows whose id ``draw_documents`` draws under its ``options``."""
-    ranks = draw_documents(docs, fit_importance(docs, target), **options)
-    return among(docs, ranks.where("rank IS NOT NULL"))
+def resample(docs: DataFrame, target: DataFrame | ImportanceModel, **options: int) -> DataFrame:
+    """The whole rows whose id ``draw_documents`` draws under its ``options``.
+
+    A fitted model in place of the ``target`` texts saves the pass that counts the corpus.
+    """
+    model = target if isinstance(target, ImportanceModel) else fit_importance(docs, target)
+    return among(docs, draw_documents(docs, model, **options).where("rank IS NOT NULL"))
+
+
+def divergence(docs: DataFrame, target: DataFrame, features: Features = Features()) -> float:
+    """The Kullback-Leibler divergence, in nats, of the ``target``'s features from those of ``docs``.
+
+    It is 0 for equal texts. How far it falls from a corpus to its sample tells what a draw gained,
+    without training anything on either. Counts are raised by one, as in ``fit_importance``.
+    """
+    have, want = features.count(docs) + 1.0, features.count(target) + 1.0
+    return float(np.average(np.log(want * have.sum() / (have * want.sum())), weights=want))
 
 
 def _better_scores(weighed: DataFrame) -> DataFrame:

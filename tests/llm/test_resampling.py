@@ -14,6 +14,8 @@ from nearframe.llm import jobs
 from nearframe.llm.crc import BLOCK_BYTES, crc32_of_spans
 from nearframe.llm.resampling import (
     Features,
+    ImportanceModel,
+    divergence,
     draw_documents,
     fit_importance,
     resample,
@@ -95,9 +97,21 @@ def test_the_sample_leans_towards_the_target_and_keeps_its_columns(spark):
         return prose(seed).replace("a", "y").replace("o", "w").replace("u", "q").replace("i", "j")
 
     docs = documents(spark, [on_topic(n) if n < 100 else prose(n) for n in range(1000)])
-    drawn = resample(docs, documents(spark, [on_topic(-n) for n in range(1, 400)]), percent=10)
+    target = documents(spark, [on_topic(-n) for n in range(1, 400)])
+    drawn = resample(docs, target, percent=10)
     assert (drawn.dtypes, drawn.count()) == (docs.dtypes, 100)
     assert drawn.where("doc_id < 100").count() > 30
+    assert divergence(target, target) == 0 < divergence(drawn, target) < divergence(docs, target)
+
+
+def test_a_saved_model_draws_the_same_rows(spark, tmp_path):
+    docs, path = documents(spark, [prose(n) for n in range(40)]), str(tmp_path / "model.json")
+    model = fit_importance(docs, documents(spark, [prose(1)]), Features(3, 64))
+    model.save(spark, path)
+    loaded = ImportanceModel.load(spark, path)
+    assert (loaded.features, loaded.gains.tolist()) == (model.features, model.gains.tolist())
+    drawn = draw_documents(docs, model).where("rank IS NOT NULL")
+    assert values(resample(docs, loaded), "doc_id") == values(drawn, "doc_id") != []
 
 
 def test_an_empty_corpus_gives_an_empty_sample(spark):
