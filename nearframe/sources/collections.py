@@ -18,8 +18,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, replace
+from datetime import timedelta
 from functools import reduce
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -314,10 +315,13 @@ class SavedCollections:
             for name in dropped:
                 del catalog.collections[name]
 
-    def release(self, names: Iterable[str]) -> Cleanup:
-        """Delete the parts that this process wrote for the named collections and no longer uses."""
-        entries = self.refresh().collections
-        in_use = {name: entries[name].parts if name in entries else [] for name in names}
+    def release(self, names: Iterable[str], grace: timedelta | None = None) -> Cleanup:
+        """Delete this process's parts of the collections that have been unused for ``grace``."""
+        in_use, current = {name: set() for name in names}, self.refresh()
+        recent = map(Catalog.from_dict, self._journal.superseded_within(grace))
+        for catalog in chain([current], recent):
+            for name, entry in catalog.select(in_use).items():
+                in_use[name].update(entry.parts)
         return release_parts(self.root, in_use)
 
     def unused_parts(self) -> list[str]:

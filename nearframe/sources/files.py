@@ -3,10 +3,12 @@
 import hashlib
 import json
 import re
+import time
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -111,8 +113,11 @@ class Location:
 
     def stamp(self) -> str:
         """A text that differs between files or folders, and after one of them is rewritten."""
-        modified = self._files.getFileStatus(self._target).getModificationTime()
-        return f"{self.qualified()} {modified} {self.size()}"
+        return f"{self.qualified()} {self.modified()} {self.size()}"
+
+    def modified(self) -> int:
+        """When this file was written, in milliseconds since the epoch."""
+        return self._files.getFileStatus(self._target).getModificationTime()
 
     def size(self) -> int:
         """The bytes of this file or of all files below this folder; 0 if it is missing."""
@@ -256,6 +261,13 @@ class Journal:
             self.version += 1
         return json.loads(self._file(self.version).read_text()) if self.version > seen else None
 
+    def superseded_within(self, grace: timedelta | None) -> Iterator[dict]:
+        """The states before the current one that were replaced less than ``grace`` ago."""
+        for version in range(self.version if grace else 0, 1, -1):
+            if time.time() - self._file(version).modified() / 1000 > grace.total_seconds():
+                return
+            yield json.loads(self._file(version - 1).read_text())
+
     def publish(self, state: dict) -> None:
         """Make ``state`` current. Fails if another writer has published since the last read."""
         draft = self._folder / f"_draft-{unique_name()}"

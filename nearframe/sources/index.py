@@ -18,8 +18,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from functools import reduce
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,11 +237,15 @@ class CellIndex:
             with self._commit() as draft:
                 draft._forget(known)
 
-    def release(self, names: Iterable[str]) -> Cleanup:
-        """Delete the parts that this process wrote for the collections and that no version uses."""
-        saved = (self.location / "versions").names()
-        versions = [CellIndex(self.spark, self.location.path, each)._state.parts for each in saved]
-        in_use = {name: [p for parts in versions for p in parts.get(name, [])] for name in names}
+    def release(self, names: Iterable[str], grace: timedelta | None = None) -> Cleanup:
+        """Delete this process's parts of the collections that no version has used for ``grace``."""
+        in_use = {name: set() for name in names}
+        for version in (self.location / "versions").names():
+            saved = CellIndex(self.spark, self.location.path, version)
+            recent = (state["parts"] for state in saved._journal.superseded_within(grace))
+            for parts in chain([saved._state.parts], recent):
+                for name in in_use.keys() & parts.keys():
+                    in_use[name].update(parts[name])
         return release_parts(self.location, in_use)
 
     def health(self) -> DataFrame:

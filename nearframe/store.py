@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 from urllib.parse import quote
 
@@ -375,15 +376,18 @@ class VectorStore:
         """
         self.files.seal(names)
 
-    def release(self, names: Iterable[str] | None = None) -> Cleanup:
+    def release(
+        self, names: Iterable[str] | None = None, *, grace: timedelta | None = None
+    ) -> Cleanup:
         """Delete the superseded files of the named collections, or of all, and of their indexes.
 
-        DataFrames taken before those files were superseded can no longer be read. Only what this
+        DataFrames taken before those files were superseded can no longer be read. Files that were
+        in use less than ``grace`` ago stay, so that running readers can finish. Only what this
         process wrote is ever deleted; the result lists what is left for a retention job.
         """
         names = self.files.refresh().collections.keys() if names is None else name_set(names)
-        of_indexes = sum((index.release(names) for index in self._saved_indexes()), Cleanup())
-        return of_indexes + self.files.release(names)
+        homes = [*self._saved_indexes(), self.files]
+        return sum((home.release(names, grace) for home in homes), Cleanup())
 
     def purge(self, names: Iterable[str] | None = None) -> Cleanup:
         """Erase all deleted and replaced records from the files of some collections, or of all.

@@ -48,3 +48,5 @@ def _commit(
     if not quarantine.has(batch):
         store.files.append(changes, store.files.begin_load(run.load_name))
         quarantine.write(rejected, batch)
+    if run.release_is_due():
+        store.release(grace=run.release_after)

@@ -1,7 +1,9 @@
 """File feeds, and the folder in which a stream keeps its checkpoint and its outputs."""
 
 import math
+import time
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +60,9 @@ class StreamRun:
             such as ``"7 days"``. This bounds the state, and a query that comes again later is
             answered again. Without it ids are kept for good. A stream that has started cannot
             switch between the two, since their states differ.
+        release_after: For how long, at least, the files that the stream's merges and folds have
+            superseded stay in a store; allow for its slowest reader. Only the process that wrote
+            them can release them, so without it they pile up for as long as the stream runs.
     """
 
     def __init__(
@@ -67,12 +72,15 @@ class StreamRun:
         interval: str | None = None,
         batches_kept: int = 10,
         redelivery_window: str | None = None,
+        release_after: timedelta | None = None,
     ):
         if batches_kept < 1:
             raise ValueError("A stream must keep its newest batch.")
         self.folder = Location(spark, path)
         self.batches_kept = batches_kept
         self.redelivery_window = redelivery_window
+        self.release_after = release_after
+        self._released_at = time.monotonic()
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @property
@@ -80,6 +88,13 @@ class StreamRun:
         """The name under which all batches of this stream write to a store."""
         return f"stream:{self.folder.path}"
 
+    def release_is_due(self) -> bool:
+        """True once per ``release_after``, since a release lists the folders of a whole store."""
+        waited = timedelta(seconds=time.monotonic() - self._released_at)
+        if is_due := self.release_after is not None and waited >= self.release_after:
+            self._released_at = time.monotonic()
+        return is_due
+
     def output(self, name: str) -> OutputTable:
         """A table of this stream, whose batches are numbered like the micro-batches."""
         return OutputTable(self.folder / name)

@@ -1,6 +1,8 @@
 """Freeing files: what is deleted, and what is only reported because another process wrote it."""
 
+import os
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 
 from nearframe import Collection, VectorStore
 from nearframe.plans import deleting
-from nearframe.sources.files import Location
+from nearframe.sources.files import Cleanup, Location
 from tests.models import LengthModel
 from tests.support import assert_same_rows, calls, data_files, files_under, for_jobs, values
 
@@ -46,6 +48,22 @@ def size_of(folder):
     return sum(map(len, files_under(folder).values()))
 
 
+def test_a_grace_period_keeps_the_files_of_running_readers(store, tmp_path):
+    grace, readers = timedelta(hours=1), [store.records(), store.index().members()]
+    store.compact()
+    store.index(["notes"], rebuild=True)
+    assert store.release(grace=grace) == Cleanup()
+    assert [values(reader, "id") for reader in readers] == [["a", "edited", "kept"]] * 2
+
+    for path in tmp_path.rglob("*.json"):
+        os.utime(path, (0, 0))
+    later_reader = store.records()
+    store.clear(["other"])
+    assert store.release(grace=grace).freed_bytes > 0
+    assert not traces(tmp_path)
+    assert values(later_reader, "id") == ["a", "edited", "kept"]
+
+
 def test_compacted_parts_can_be_released(store, tmp_path):
     home = next(tmp_path.glob("store/collections/collection=notes-*"))
     store.compact()

@@ -1,12 +1,13 @@
 """Streams resume after a stop, and late, repeated or replayed rows change nothing."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearframe import Collection, Retriever, VectorStore
+from nearframe.sources import upkeep
 from nearframe.sources.tables import SCHEMAS
 from nearframe.streaming import ingest, monitoring, runner, serving
 from nearframe.streaming.runner import StreamRun, read_feed
@@ -50,6 +51,19 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+@pytest.mark.parametrize("hours", [0, 1])
+def test_a_stream_releases_what_it_merged_after_a_wait(store, tmp_path, monkeypatch, hours):
+    monkeypatch.setattr(upkeep, "PARTS_PER_MERGE", 2)
+    run = StreamRun(store.spark, str(tmp_path / "stream"), release_after=timedelta(hours=hours))
+    for number, id_ in enumerate(["one", "unknown"]):
+        rows = calls(store.spark, "record_changes", {"change_no": number, "op": "delete", "id": id_})
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    feed = read_feed(store.spark, str(tmp_path / "feed"), SCHEMAS["record_changes"], 1)
+    ingest.ingest_changes(feed, store, run).awaitTermination()
+    assert len(store.files.unused_parts()) == 2 * hours
+    assert values(store.records(), "id") == ["four"]
+
+
 def test_documents_are_saved_once_and_a_late_one_never_wins(store, deliver):
     anonymous = {"doc_no": 1, "page_content": "no id"}
     newer, older = ({"doc_no": n, "id": "a", "page_content": f"v{n}"} for n in (9, 2))
