@@ -148,8 +148,11 @@ def test_few_queries_go_to_the_vectors_and_get_the_same_hits(spark, corpus, inde
 def test_a_batch_that_fits_is_planned_from_the_saved_sizes(spark, corpus, index_path, monkeypatch):
     def hits(**sizes):
         session = session_with(spark, tileRecords=1000, **sizes)
-        queries = session.createDataFrame(corpus[0].toArrow())
-        return values(CellIndex(session, index_path).search(queries), "query_id", "rank", "id")
+        session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        own = "timestamp_seconds(query_id) AS asked_at", "map('by', array(query_id)) AS tags"
+        queries = session.createDataFrame(corpus[0].toArrow()).selectExpr("*", *own)
+        found = CellIndex(session, index_path).search(queries)
+        return values(found, "query_id", "rank", "id", "unix_seconds(asked_at)", "tags.by[0]")
 
     measured = hits(broadcastBytes=0)
     monkeypatch.delattr("nearframe.operators.probing.measure")

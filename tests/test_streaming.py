@@ -56,7 +56,8 @@ def test_a_stream_releases_what_it_merged_after_a_wait(store, tmp_path, monkeypa
     monkeypatch.setattr(upkeep, "PARTS_PER_MERGE", 2)
     run = StreamRun(store.spark, str(tmp_path / "stream"), release_after=timedelta(hours=hours))
     for number, id_ in enumerate(["one", "unknown"]):
-        rows = calls(store.spark, "record_changes", {"change_no": number, "op": "delete", "id": id_})
+        change = {"change_no": number, "op": "delete", "id": id_}
+        rows = calls(store.spark, "record_changes", change)
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
     feed = read_feed(store.spark, str(tmp_path / "feed"), SCHEMAS["record_changes"], 1)
     ingest.ingest_changes(feed, store, run).awaitTermination()
