@@ -1,18 +1,46 @@
 """Conversions between Arrow and numpy, and index arithmetic on sorted arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ROWS_AT_ONCE = 2048
+
+
+class LazyMatrix:
+    """A matrix of doubles that is never held whole: rows are ``read`` from their ``places``."""
+
+    def __init__(self, read: Callable[[np.ndarray], np.ndarray], places: np.ndarray):
+        self._read, self._places = read, places
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self._read(self._places[rows])
+
+
+Matrix = np.ndarray | LazyMatrix
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix of doubles."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def as_stored(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """``to_matrix`` in the column's own precision. A single chunk is not copied."""
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+
+
+def row_slices(rows: int) -> Iterator[slice]:
+    """Consecutive slices of a matrix that are small enough to be copied freely."""
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE))
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
@@ -59,23 +87,28 @@ def batches_by_cost(costs: np.ndarray, budget: int) -> Iterator[np.ndarray]:
         yield np.arange(start, end)
 
 
-def row_kinds(matrix: np.ndarray) -> np.ndarray:
+def row_kinds(matrix: Matrix) -> np.ndarray:
     """For each row of a matrix of doubles, the index of its first copy.
 
     Rows are matched by a hash. The rare row that only shares the hash counts as its own first copy.
     """
-    bits = matrix.view(np.uint64)
-    factors = np.random.default_rng(0).integers(2**63, size=bits.shape[1], dtype=np.uint64) | 1
-    hashes = (bits ^ (bits >> 32)) @ factors
+    hashes = np.empty(len(matrix), dtype=np.uint64)
+    for part in row_slices(len(matrix)):
+        bits = matrix[part].view(np.uint64)
+        factors = np.random.default_rng(0).integers(2**63, size=bits.shape[1], dtype=np.uint64) | 1
+        hashes[part] = (bits ^ (bits >> 32)) @ factors
     _, firsts, alike = np.unique(hashes, return_index=True, return_inverse=True)
     kinds = firsts[alike]
     later = np.flatnonzero(kinds != np.arange(len(kinds)))
-    different = later[(bits[later] != bits[kinds[later]]).any(axis=1)]
-    kinds[different] = different
+    for part in row_slices(len(later)):
+        rows = later[part]
+        bits, first_bits = (matrix[each].view(np.uint64) for each in (rows, kinds[rows]))
+        different = rows[(bits != first_bits).any(axis=1)]
+        kinds[different] = different
     return kinds
 
 
-def earlier_copies(matrix: np.ndarray) -> np.ndarray:
+def earlier_copies(matrix: Matrix) -> np.ndarray:
     """For each row of a matrix of doubles, how many copies of it come before it."""
     kinds = row_kinds(matrix)
     order = np.argsort(kinds, kind="stable")

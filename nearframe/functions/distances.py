@@ -6,12 +6,21 @@ pairs, with a margin that covers their rounding; the shortlist is then measured
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 
-from nearframe.functions.arrays import places_in_runs, row_dots, true_cells, unit_rows
+from nearframe.functions.arrays import (
+    Matrix,
+    places_in_runs,
+    row_dots,
+    row_slices,
+    true_cells,
+    unit_rows,
+)
 
 _EXACT_PAIRS_AT_ONCE = 512
+_SHORTLISTS_AT_ONCE = 1024
 _MIN_LANES = 256
 # Squared lengths with which single precision neither overflows nor underflows.
 _SINGLE_RANGE = (1e-20, 1e20)
@@ -20,37 +29,60 @@ _SINGLE_RANGE = (1e-20, 1e20)
 Block = tuple[np.ndarray, np.ndarray]
 # Given a block, says which of its pairs must not be found.
 Mask = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The rows and columns of pairs that may be hits, with a lower bound each.
+Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def rough_factors(
     queries: np.ndarray, records: np.ndarray, metric: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two matrices whose product ``left @ right.T`` orders records like their distance does.
-
-    The third result is, per query, the magnitude that the product's rounding is relative to.
-    """
-    if metric == "cosine":
-        queries, records = unit_rows(queries), unit_rows(records)
-    query_squares, record_squares = row_dots(queries, queries), row_dots(records, records)
-    if metric == "l2":
-        left = np.column_stack([-2 * queries, np.ones(len(queries)), query_squares])
-        right = np.column_stack([records, record_squares, np.ones(len(records))])
-        return left, right, query_squares
-    # A zero query ties with every record at 0; the extra column puts early ones further below it.
-    left = np.column_stack([-queries, query_squares == 0])
-    right = np.column_stack([records, np.arange(-len(records), 0)])
-    return left, right, np.sqrt(query_squares * record_squares.max())
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product ``left @ right.T`` orders records like their distance does."""
+    places = np.arange(-len(records), 0)
+    return _left_factor(queries, metric)[0], _right_factor(records, places, metric)[0]
+
+
+class RecordFactor:
+    """The right one of the ``rough_factors``, of which only the single precision is held."""
+
+    def __init__(self, records: Matrix, metric: str):
+        self._records, self._metric = records, metric
+        self._places = np.arange(-len(records), 0)
+        self.fits_single, self.largest_square = True, 0.0
+        for part in row_slices(len(records)):
+            vectors = records[part]
+            right, squares = _right_factor(vectors, self._places[part], metric)
+            self.largest_square = max(self.largest_square, squares.max())
+            self.fits_single &= _fits_single(vectors)
+            if not part.start:
+                self._single = np.empty((len(records), right.shape[1]), dtype=np.float32)
+            if self.fits_single:
+                self._single[part] = right
+
+    def of(self, columns: np.ndarray, precision: np.dtype) -> np.ndarray:
+        """The factor's rows for some ascending ``columns`` of the distance matrix."""
+        if precision == np.float64:
+            return _right_factor(self._records[columns], self._places[columns], self._metric)[0]
+        is_range = columns[-1] - columns[0] + 1 == len(columns)
+        return self._single[columns[0] : columns[-1] + 1] if is_range else self._single[columns]
 
 
 class Comparison:
-    """Distances between the rows of two matrices under one metric."""
+    """Distances between the rows of two matrices under one metric.
 
-    def __init__(self, queries: np.ndarray, records: np.ndarray, metric: str):
+    Comparisons with the same records and metric can share one ``factor``.
+    """
+
+    def __init__(
+        self, queries: np.ndarray, records: Matrix, metric: str, factor: RecordFactor | None = None
+    ):
         self.queries, self.records, self.metric = queries, records, metric
-        left, right, self._magnitude = rough_factors(queries, records, metric)
-        self._precisions = [(left, right)]
-        if _fits_single(queries) and _fits_single(records):
-            self._precisions.insert(0, (left.astype(np.float32), right.astype(np.float32)))
+        self._right = right = factor or RecordFactor(records, metric)
+        left, squares = _left_factor(queries, metric)
+        # Per query, what the rounding of a product is relative to.
+        self._magnitude = squares if metric == "l2" else np.sqrt(squares * right.largest_square)
+        self._precisions = [left]
+        if right.fits_single and _fits_single(queries):
+            self._precisions.insert(0, left.astype(np.float32))
 
     def exact(self, rows: np.ndarray, columns: np.ndarray, metric: str | None = None) -> np.ndarray:
         """The distance of each (row, column) pair. Equal vectors give equal bits in any tile."""
@@ -70,10 +102,9 @@ class Comparison:
         columns, distances and ranks of the hits.
         """
         limit = radius**2 if self.metric == "l2" else radius.copy()
-        found = [pairs for block in blocks for pairs in self._shortlist(block, k, limit, hidden)]
-        rows, columns, at_least = map(np.concatenate, zip(*found))
-        close = at_least <= limit[rows]
-        rows, columns = rows[close], columns[close]
+        lists = (pairs for block in blocks for pairs in self._shortlist(block, k, limit, hidden))
+        found = [_still_close(some, limit) for some in batched(lists, _SHORTLISTS_AT_ONCE)]
+        rows, columns, _ = _still_close(found, limit)
 
         distances = self.exact(rows, columns)
         order = np.lexsort((columns, distances, rows))
@@ -84,7 +115,7 @@ class Comparison:
 
     def _shortlist(
         self, block: Block, k: np.ndarray, limit: np.ndarray, hidden: Mask | None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    ) -> Iterator[Shortlist]:
         """The block's pairs that may be hits, with a lower bound each. Tightens ``limit``.
 
         The columns are dealt into lanes. The k-th smallest lane minimum bounds a query's k-th hit,
@@ -92,9 +123,9 @@ class Comparison:
         precision cannot tell apart are done again in double precision.
         """
         rows, columns = block
-        for left, right in self._precisions:
+        for left in self._precisions:
             lanes = min(len(columns), max(_MIN_LANES, 4 * int(k[rows].max())))
-            rough = _padded_product(left[rows], right, columns, lanes)
+            rough = _padded_product(left[rows], self._right.of(columns, left.dtype), lanes)
             if hidden:
                 np.copyto(rough[:, : len(columns)], np.inf, where=hidden(rows, columns))
             rough = rough.reshape(len(rows), -1, lanes)
@@ -128,20 +159,44 @@ class Comparison:
         return relative * (self._magnitude[rows] + np.abs(values))
 
 
+def _left_factor(queries: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' factor, and the squared lengths of the vectors in it."""
+    queries = unit_rows(queries) if metric == "cosine" else queries
+    squares = row_dots(queries, queries)
+    if metric == "l2":
+        return np.column_stack([-2 * queries, np.ones(len(queries)), squares]), squares
+    return np.column_stack([-queries, squares == 0]), squares
+
+
+def _right_factor(
+    records: np.ndarray, places: np.ndarray, metric: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for records, whose ``places`` count back from the end of their tile."""
+    records = unit_rows(records) if metric == "cosine" else records
+    squares = row_dots(records, records)
+    if metric == "l2":
+        return np.column_stack([records, squares, np.ones(len(records))]), squares
+    # A zero query ties with every record at 0; the extra column puts early ones further below it.
+    return np.column_stack([records, places]), squares
+
+
+def _still_close(shortlists: Iterable[Shortlist], limit: np.ndarray) -> Shortlist:
+    """Many shortlists as one, less the pairs that ``limit`` has ruled out since."""
+    rows, columns, at_least = map(np.concatenate, zip(*shortlists))
+    close = at_least <= limit[rows]
+    return rows[close], columns[close], at_least[close]
+
+
 def _fits_single(vectors: np.ndarray) -> bool:
     squares = row_dots(vectors, vectors)
     return bool(np.all((squares == 0) | (squares == np.clip(squares, *_SINGLE_RANGE))))
 
 
-def _padded_product(
-    left: np.ndarray, right: np.ndarray, columns: np.ndarray, lanes: int
-) -> np.ndarray:
-    """``left @ right[columns].T``, widened with infinity to a multiple of ``lanes``."""
-    width = len(columns)
-    is_range = columns[-1] - columns[0] + 1 == width
-    chosen = right[columns[0] : columns[-1] + 1] if is_range else right[columns]
+def _padded_product(left: np.ndarray, right: np.ndarray, lanes: int) -> np.ndarray:
+    """``left @ right.T``, widened with infinity to a multiple of ``lanes``."""
+    width = len(right)
     product = np.empty((len(left), width + -width % lanes), dtype=left.dtype)
-    np.matmul(left, chosen.T, out=product[:, :width])
+    np.matmul(left, right.T, out=product[:, :width])
     product[:, width:] = np.inf
     return product
 

@@ -136,7 +136,7 @@ def scan_codes(
 def _nearest_cells(queries: pa.RecordBatch, centroids: np.ndarray, fill: np.ndarray) -> np.ndarray:
     """Which query visits which cell."""
     vectors = to_matrix(queries["embedding"])
-    left, right, _ = rough_factors(vectors, centroids, queries["metric"][0].as_py())
+    left, right = rough_factors(vectors, centroids, queries["metric"][0].as_py())
     order = np.argsort(left @ right.T, axis=1)
     used_before = np.cumsum(fill[order], axis=1) - fill[order]
     breadth = np.asarray(queries["ef_search"])[:, None] * (1 - 1e-12)

@@ -1,7 +1,6 @@
 """The tile scan that exact search, approximate search and clustering are all built on."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -10,9 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from nearframe.functions.arrays import batches_by_cost, earlier_copies, row_kinds, runs, to_matrix
+from nearframe.functions.arrays import (
+    LazyMatrix,
+    Matrix,
+    as_stored,
+    batches_by_cost,
+    earlier_copies,
+    row_kinds,
+    to_lists,
+    to_matrix,
+)
+from nearframe.functions.blocks import RecordSets, all_pairs
 from nearframe.functions.codes import decode
-from nearframe.functions.distances import Block, Comparison, Mask
+from nearframe.functions.distances import Comparison, Mask, RecordFactor
 from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
 
@@ -22,9 +31,9 @@ LIFETIME = ("valid_from", "valid_until")
 STEERING = ("embedding", "radius", "cells", "as_of", "signature")
 VISIBILITY = (*LIFETIME, "signatures")
 
-_PAIRS_AT_ONCE = 1 << 21
-_RECORDS_AT_ONCE = 8192
-_QUERIES_AT_ONCE = 32_768
+# A tile's queries are searched in slices, which are bounded in rows and in visits to cells.
+_QUERIES_AT_ONCE = 8192
+_VISITS_AT_ONCE = 1 << 18
 # Ties are measured pair by pair; fewer pairs, or fewer copies, are not worth thinning out.
 _FEW_PAIRS = 1 << 16
 _FEW_PAIRS_PER_RECORD = 8
@@ -61,12 +70,7 @@ def scan_tiles(
     if with_cosine:
         schema.add("cosine", DoubleType())
     search = partial(_search_tile, list(query_columns), list(record_columns), with_cosine)
-
-    def in_slices(asking: pa.RecordBatch, stored: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(asking), _QUERIES_AT_ONCE):
-            yield from search(asking.slice(start, _QUERIES_AT_ONCE), stored)
-
-    return map_tiles(queries, records, workload, in_slices, schema)
+    return map_tiles(queries, records, workload, search, schema)
 
 
 def repeated_columns(queries: DataFrame) -> list[str]:
@@ -89,129 +93,127 @@ def _search_tile(
     queries: pa.RecordBatch,
     records: pa.RecordBatch,
 ) -> Iterator[pa.RecordBatch]:
-    options, pairs = queries.schema.names, len(queries) * len(records)
+    """Vectors stay as they came, and are widened to double precision only a few at a time."""
+    options, pairs, parts = queries.schema.names, len(queries) * len(records), _slices(queries)
+    order, cells = np.asarray(pc.sort_indices(records, [("seq", "ascending")])), None
     if "cells" in options:
         cells = np.asarray(records["cell"])
-        visitors = np.bincount(pc.list_flatten(queries["cells"]), minlength=cells.max() + 1)[cells]
-        records, pairs = records.filter(visitors > 0), visitors.sum()
+        visits = (pc.list_flatten(queries["cells"][part]) for part in parts)
+        visitors = sum(np.bincount(some, minlength=cells.max() + 1)[cells] for some in visits)
+        order, pairs = order[visitors[order] > 0], visitors.sum()
     if not pairs:
         return
-    k = np.minimum(np.asarray(queries["k"], dtype=np.int64), len(records))
+    k = np.minimum(np.asarray(queries["k"], dtype=np.int64), len(order))
     radius = np.asarray(queries["radius"]) if "radius" in options else np.full(len(k), np.inf)
+    filters, matched = _numbered_filters(queries, records)
+
+    order, vectors, hidden = _findable(queries, records, order, matched, k, pairs)
+    metric, sets = queries["metric"][0].as_py(), None
+    if cells is not None or matched is not None:
+        sets = RecordSets(
+            None if matched is None else matched.take(order),
+            None if cells is None else cells[order],
+        )
+    factor = RecordFactor(vectors, metric)
+
+    for part in parts:
+        comparison = Comparison(to_matrix(queries["embedding"][part]), vectors, metric, factor)
+        if sets:
+            visited = None if cells is None else queries["cells"][part]
+            portions = sets.portions(filters[part], visited, k[part])
+        else:
+            portions = all_pairs(k[part], len(order))
+        for blocks, unvisited in portions:
+            mask = _mask_of_slice(hidden, part.start, unvisited)
+            rows, columns, values, ranks = comparison.nearest(blocks, k[part], radius[part], mask)
+            asking, hit = pa.array(part.start + rows), pa.array(order[columns])
+            found = {name: queries[name].take(asking) for name in query_columns}
+            found |= {name: records[name].take(hit) for name in record_columns}
+            found |= {"rank": ranks.astype(np.int32), "distance": values}
+            if with_cosine:
+                found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
+            if len(rows):
+                yield pa.record_batch(found)
+
+
+def _slices(queries: pa.RecordBatch) -> list[slice]:
+    costs = np.full(len(queries), _VISITS_AT_ONCE // _QUERIES_AT_ONCE)
+    if "cells" in queries.schema.names:
+        costs = np.maximum(costs, pc.list_value_length(queries["cells"]).fill_null(0))
+    return [slice(rows[0], rows[-1] + 1) for rows in batches_by_cost(costs, _VISITS_AT_ONCE)]
+
+
+def _numbered_filters(
+    queries: pa.RecordBatch, records: pa.RecordBatch
+) -> tuple[np.ndarray, pa.ListArray | None]:
+    """A number for each query's filter, and per record those of them that it matches."""
+    if "signature" not in queries.schema.names:
+        return np.zeros(len(queries), dtype=np.int32), None
+    filters = queries["signature"].dictionary_encode()
+    listed = pc.index_in(pc.list_flatten(records["signatures"]), filters.dictionary)
+    owners = pc.list_parent_indices(records["signatures"]).filter(listed.is_valid())
+    matched = to_lists(listed.drop_null(), np.bincount(owners, minlength=len(records)))
+    return np.asarray(filters.indices), matched
 
-    order, vectors, hidden = _findable(queries, records, k, pairs)
-    comparison = Comparison(to_matrix(queries["embedding"]), vectors, queries["metric"][0].as_py())
-    if "cells" in options or "signature" in options:
-        labels = [name for name in ("cell", "signatures") if name in records.schema.names]
-        portions = _chosen_records(queries, records.select(labels).take(order), k)
-    else:
-        portions = _all_records(k, len(order))
-
-    for blocks in portions:
-        rows, columns, distances, ranks = comparison.nearest(blocks, k, radius, hidden)
-        asking, hit = pa.array(rows), pa.array(order[columns])
-        found = {name: queries[name].take(asking) for name in query_columns}
-        found |= {name: records[name].take(hit) for name in record_columns}
-        found |= {"rank": ranks.astype(np.int32), "distance": distances}
-        if with_cosine:
-            found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
-        if len(rows):
-            yield pa.record_batch(found)
+
+def _vector_reader(records: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the vectors of some rows in double precision."""
+    if "code" in records.schema.names:
+        return lambda rows: decode(records["code"].take(rows))
+    stored = as_stored(records["embedding"])
+    return lambda rows: stored[rows].astype(np.float64, copy=False)
 
 
 def _findable(
-    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray, pairs: int
-) -> tuple[np.ndarray, np.ndarray, Mask | None]:
-    """The records that can be hits: their indexes in ``seq`` order, their vectors and their mask.
+    queries: pa.RecordBatch,
+    records: pa.RecordBatch,
+    order: np.ndarray,
+    matched: pa.ListArray | None,
+    k: np.ndarray,
+    pairs: int,
+) -> tuple[np.ndarray, LazyMatrix, Mask | None]:
+    """Of the records in ``order``, those that can be hits: their indexes, vectors and mask.
 
     Ties go to the earlier record, so a vector's copies after its first k cannot be among k hits.
     Records are copies only if the same queries may see them.
     """
-    order = np.asarray(pc.sort_indices(records, [("seq", "ascending")]))
-    is_coded = "code" in records.schema.names
-    vectors = (decode(records["code"]) if is_coded else to_matrix(records["embedding"]))[order]
-    timed = "as_of" in queries.schema.names
-    spans = [np.asarray(records[name])[order] for name in LIFETIME if timed]
-    audience = np.zeros(len(order))
-    if "signature" in queries.schema.names:
-        filters = pc.binary_join(records["signatures"].cast(pa.list_(pa.string())), "\0")
+    read, timed = _vector_reader(records), "as_of" in queries.schema.names
+    spans = [np.asarray(records[name]) for name in LIFETIME if timed]
+    audience = np.zeros(len(records))
+    if matched is not None:
+        filters = pc.binary_join(matched.cast(pa.list_(pa.string())), ",")
         audience = np.asarray(filters.dictionary_encode().indices)
 
+    def described(places: np.ndarray, *traits: np.ndarray) -> LazyMatrix:
+        return LazyMatrix(lambda at: np.column_stack([read(at), *(t[at] for t in traits)]), places)
+
     earlier = np.zeros(len(order))
-    if pairs > max(_FEW_PAIRS, _FEW_PAIRS_PER_RECORD * len(records)):
-        traits = [span.view(np.float64) for span in spans]
-        earlier = earlier_copies(np.column_stack([vectors, audience[order], *traits]))
+    if pairs > max(_FEW_PAIRS, _FEW_PAIRS_PER_RECORD * len(order)):
+        lifetime = [span.view(np.float64) for span in spans]
+        earlier = earlier_copies(described(order, audience, *lifetime))
         kept = earlier < k.max()
-        order, vectors, earlier, *spans = (each[kept] for each in (order, vectors, earlier, *spans))
+        order, earlier = order[kept], earlier[kept]
 
+    vectors = LazyMatrix(read, order)
     if timed:
-        alike = np.column_stack([vectors, audience[order]])
-        return order, vectors, _lifetime_mask(np.asarray(queries["as_of"]), k, alike, *spans)
+        moments, alike = np.asarray(queries["as_of"]), described(order, audience)
+        return order, vectors, _lifetime_mask(moments, k, alike, *(span[order] for span in spans))
     if earlier.max() > _FEW_COPIES:
         return order, vectors, lambda rows, columns: earlier[columns] >= k[rows, None]
     return order, vectors, None
 
 
-def _all_records(k: np.ndarray, records: int) -> Iterator[list[Block]]:
-    """Portions of bounded size in which queries of like ``k`` meet the whole tile."""
-    chunks = np.array_split(np.arange(records), math.ceil(records / _RECORDS_AT_ONCE))
-    by_k = np.argsort(k, kind="stable")
-    for portion in batches_by_cost(np.maximum(k[by_k], len(chunks[0])), _PAIRS_AT_ONCE):
-        yield [(by_k[portion], columns) for columns in chunks]
-
-
-def _chosen_records(
-    queries: pa.RecordBatch, records: pa.RecordBatch, k: np.ndarray
-) -> Iterator[list[Block]]:
-    """Portions of bounded size in which queries meet only the records of their cells and filter."""
-    (visitors, wanted), (members, offered) = _visits_and_memberships(queries, records)
-    by_set = np.argsort(offered, kind="stable")
-    starts, sizes = runs(offered[by_set])
-    sets, members = offered[by_set[starts]], np.split(members[by_set], starts[1:])
-
-    visited = np.minimum(np.searchsorted(sets, wanted), len(sets) - 1)
-    present = sets[visited] == wanted
-    visitors, visited = visitors[present], visited[present]
-    # A portion holds the shortlists of all its visits, and one block's pairs at a time.
-    costs = np.bincount(visitors, np.minimum(sizes[visited], k[visitors]), len(k)).astype(np.int64)
-    for rows in batches_by_cost(costs, _PAIRS_AT_ONCE):
-        first, last = np.searchsorted(visitors, [rows[0], rows[-1] + 1])
-        visits = first + np.argsort(visited[first:last], kind="stable")
-        if len(visits):
-            per_set = np.split(visits, runs(visited[visits])[0][1:])
-            yield [b for own in per_set for b in _blocks(visitors[own], members[visited[own[0]]])]
-
-
-def _visits_and_memberships(
-    queries: pa.RecordBatch, records: pa.RecordBatch
-) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """Query rows with the sets that they visit, and record rows with the sets that they are in.
-
-    A set is a filter, a cell, or a cell's share of a filter, packed into one number.
-    """
-    visitors, members = np.arange(len(queries)), np.arange(len(records))
-    wanted, offered = np.zeros_like(visitors), np.zeros_like(members)
-    if "signature" in queries.schema.names:
-        filters = queries["signature"].dictionary_encode()
-        listed = pc.index_in(pc.list_flatten(records["signatures"]), filters.dictionary)
-        members = np.asarray(pc.list_parent_indices(records["signatures"]))
-        wanted, offered = (np.asarray(c, np.int64) for c in (filters.indices, listed.fill_null(-1)))
-    if "cells" in queries.schema.names:
-        visitors = np.asarray(pc.list_parent_indices(queries["cells"]))
-        wanted = wanted[visitors] << 32 | np.asarray(pc.list_flatten(queries["cells"]))
-        offered = offered << 32 | np.asarray(records["cell"])[members]
-    return (visitors, wanted), (members, offered)
-
-
-def _blocks(rows: np.ndarray, columns: np.ndarray) -> Iterator[Block]:
-    height = _PAIRS_AT_ONCE // min(len(columns), _RECORDS_AT_ONCE)
-    for top in range(0, len(rows), height):
-        for left in range(0, len(columns), _RECORDS_AT_ONCE):
-            yield rows[top : top + height], columns[left : left + _RECORDS_AT_ONCE]
+def _mask_of_slice(of_tile: Mask | None, start: int, own: Mask | None) -> Mask | None:
+    """What the tile's mask or their ``own`` hides from the queries that begin at ``start``."""
+    if not of_tile:
+        return own
+    if not own:
+        return lambda rows, columns: of_tile(start + rows, columns)
+    return lambda rows, columns: of_tile(start + rows, columns) | own(rows, columns)
 
 
 def _lifetime_mask(
-    moment: np.ndarray, k: np.ndarray, vectors: np.ndarray, start: np.ndarray, end: np.ndarray
+    moment: np.ndarray, k: np.ndarray, vectors: Matrix, start: np.ndarray, end: np.ndarray
 ) -> Mask:
     """Hides what is not live at a query's time, and a vector's live copies after its first k."""
     kinds = row_kinds(vectors)

@@ -2,11 +2,13 @@
 
 import math
 import re
+import tracemalloc
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -97,6 +99,20 @@ def grouped(rows, *keys, by=None):
     return groups
 
 
+def random_vectors(rows, seed=0):
+    """A matrix of single-precision vectors with 64 values."""
+    return np.random.default_rng(seed).standard_normal((rows, 64), dtype=np.float32)
+
+
+def traced_peak(function, *arguments):
+    """The result of a call, and the most bytes that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def files_under(folder):
     """Every file below ``folder`` with its content."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
