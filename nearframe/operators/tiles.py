@@ -1,7 +1,7 @@
 """Bringing queries and records of the same group together in tiles of bounded size.
 
-Pairs never become rows: a task receives a tile's queries and records as two Arrow batches and
-returns only what it keeps. The way they meet is chosen from counted rows and bytes:
+Pairs never become rows: a task holds a tile's records as one Arrow batch, lets the queries pass in
+parts, and returns only what it keeps. The way they meet is chosen from counted rows and bytes:
 
 * one whole side is small enough to broadcast and the other fills many tiles: the large side is
   read where it lies;
@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -34,6 +34,8 @@ from nearframe.session import Tally, materialize, shuffle_partitions, size_setti
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 _MAX_TASKS = 100_000
+# Queries may carry far more than their vectors, so their parts are bounded by all their bytes.
+_QUERY_BYTES_AT_ONCE = 8 << 20
 # A side is broadcast only if the other fills this many tiles, and so is read by many tasks.
 _LOPSIDED = 4
 # Broadcast queries get hits from every task, so their hits must be few beside a task's records.
@@ -205,13 +207,18 @@ def map_tiles(
     workload: Workload,
     function: TileFunction,
     schema: StructType,
+    *,
+    whole_queries: bool = False,
 ) -> DataFrame:
     """Apply ``function`` to tiles in which every query meets every record of its group once.
 
     Queries are spread by ``query_id`` and records by ``seq``. Both are plain hashes, so a retried
     task rebuilds exactly the tile that was lost. As in a join, null keys meet nothing.
+
+    A tile's queries come in several calls, unless ``function`` sums them up and so needs them as
+    ``whole_queries``.
     """
-    keys = list(workload.keys)
+    keys, part_bytes = list(workload.keys), math.inf if whole_queries else _QUERY_BYTES_AT_ONCE
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     queries, records = queries.where(has_keys), records.where(has_keys)
     tile_records = size_setting(records.sparkSession, "tileRecords")
@@ -227,21 +234,21 @@ def map_tiles(
     if workload.broadcast_side == "query":
         return over_records(_held(queries, keys))
     if workload.broadcast_side == "record":
-        return _streamed(queries, _held(records, keys), workload, function, schema)
+        return _streamed(queries, _held(records, keys), workload, function, schema, part_bytes)
 
     queries = queries.selectExpr(*keys, "struct(*) AS query")
     records = records.selectExpr(*keys, "struct(*) AS record")
     if workload.query_blocks <= 1 and workload.record_blocks <= 1:
         both = queries.unionByName(records, allowMissingColumns=True)
-        return _grouped(both.repartition(*keys), keys, function, schema)
+        return _grouped(both.repartition(*keys), keys, function, schema, part_bytes)
 
     both = _gridded(queries, workload, "query", "record", "query_id").unionByName(
         _gridded(records, workload, "record", "query", "seq"), allowMissingColumns=True
     )
     # A group's tiles go to consecutive tasks; hashing them would pile several onto some.
     tasks = min(shuffle_partitions(queries.sparkSession) + workload.extra_tiles, _MAX_TASKS)
-    task = F.expr(f"int(pmod(hash({', '.join(keys)}) + tile, {tasks}))")
-    return _grouped(both.repartitionById(tasks, task), [*keys, "tile"], function, schema)
+    task, tile = F.expr(f"int(pmod(hash({', '.join(keys)}) + tile, {tasks}))"), [*keys, "tile"]
+    return _grouped(both.repartitionById(tasks, task), tile, function, schema, part_bytes)
 
 
 def _most_rows(spark: SparkSession, dimension: int) -> int:
@@ -265,18 +272,25 @@ def _gridded(rows: DataFrame, workload: Workload, side: str, other: str, by: str
 
 
 def _grouped(
-    both: DataFrame, tile: list[str], function: TileFunction, schema: StructType
+    both: DataFrame, tile: list[str], function: TileFunction, schema: StructType, part_bytes: float
 ) -> DataFrame:
-    """Run ``function`` on co-partitioned sides. Unlike ``cogroup``, this lets output stream out."""
+    """Run ``function`` on co-partitioned sides. Unlike ``cogroup``, this holds only the records."""
+    order = [*tile, "_is_query"]
 
     def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(_pieces(batches, tile), key=itemgetter(0)):
-            rows = pa.concat_batches([piece for _, piece in pieces])
-            sides = [rows[side].drop_null() for side in ("query", "record")]
-            if all(map(len, sides)):
-                yield from function(*map(pa.RecordBatch.from_struct_array, sides))
+        held: dict[tuple, pa.RecordBatch] = {}
+        for key, pieces in groupby(_pieces(batches, order), key=itemgetter(0)):
+            place, side = key[:-1], "query" if key[-1] else "record"
+            rows = (pa.RecordBatch.from_struct_array(piece[side]) for _, piece in pieces)
+            if side == "record":
+                held.clear()
+                held[place] = pa.concat_batches(list(rows))
+            elif place in held:
+                parts = _gathered(rows, math.inf, part_bytes)
+                yield from chain.from_iterable(map(function, parts, repeat(held[place])))
 
-    return both.sortWithinPartitions(*tile).mapInArrow(each_tile, schema)
+    sided = both.withColumn("_is_query", F.isnotnull("query"))
+    return sided.sortWithinPartitions(*order).mapInArrow(each_tile, schema)
 
 
 def _in_waves(
@@ -304,6 +318,7 @@ def _streamed(
     workload: Workload,
     function: TileFunction,
     schema: StructType,
+    part_bytes: float = math.inf,
 ) -> DataFrame:
     """Pass ``large`` tile by tile along the ``held`` rows of the other side."""
     keys, most_rows = list(workload.keys), workload.most_rows
@@ -312,21 +327,31 @@ def _streamed(
         partners = dict(_pieces(held.value.to_batches(), keys))
         for key, pieces in groupby(_pieces(batches, keys), key=itemgetter(0)):
             if key in partners:
-                for part in _gathered(map(itemgetter(1), pieces), most_rows):
-                    yield from function(part, partners[key])
+                parts = _gathered(map(itemgetter(1), pieces), most_rows, part_bytes)
+                yield from chain.from_iterable(map(function, parts, repeat(partners[key])))
 
     return large.sortWithinPartitions(*keys).mapInArrow(each_tile, schema)
 
 
-def _gathered(pieces: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive pieces while they stay within ``most_rows``."""
+def _gathered(
+    pieces: Iterable[pa.RecordBatch], most_rows: float, most_bytes: float
+) -> Iterator[pa.RecordBatch]:
+    """Join consecutive pieces while they stay within both bounds, and keep neither afterwards."""
     pending: list[pa.RecordBatch] = []
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(pending)
+        pending.clear()
+        return whole
+
+    rows = size = 0
     for piece in pieces:
-        if pending and sum(map(len, pending)) + len(piece) > most_rows:
-            yield pa.concat_batches(pending)
-            pending = []
+        rows, size = rows + len(piece), size + piece.nbytes
+        if pending and (rows > most_rows or size > most_bytes):
+            yield joined()
+            rows, size = len(piece), piece.nbytes
         pending.append(piece)
-    yield pa.concat_batches(pending)
+    yield joined()
 
 
 def _pieces(
