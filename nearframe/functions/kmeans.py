@@ -2,15 +2,18 @@
 
 A cluster is described by its *totals*: its number of points, the sums of their coordinates, and
 optionally a histogram. Totals of different tiles simply add up.
+
+Points may come in single precision; they are widened a slice at a time.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from nearframe.functions.arrays import batches_by_cost, row_dots, runs
+from nearframe.functions.arrays import batches_by_cost, row_dots, row_slices, runs
 
 _PAIRS_AT_ONCE = 1 << 21
+_AXES_AT_ONCE = 8
 # Outliers are drawn in to here, where their squares still fit single precision.
 _FARTHEST = 1e12
 
@@ -50,9 +53,10 @@ def partial_totals(points: np.ndarray, centers: np.ndarray, with_trials: bool) -
     labels = _nearest(scaled, targets)
     order = np.argsort(labels, kind="stable")
     starts, counts = runs(labels[order])
-    sums = np.add.reduceat(points[order], starts)
+    strips = np.split(points, range(_AXES_AT_ONCE, points.shape[1], _AXES_AT_ONCE), axis=1)
+    sums = [np.add.reduceat(strip[order], starts, dtype=np.float64) for strip in strips]
     totals = np.zeros((len(centers), 1 + points.shape[1]))
-    totals[labels[order[starts]]] = np.column_stack([counts, sums])
+    totals[labels[order[starts]]] = np.column_stack([counts, *sums])
     if not with_trials:
         return totals
 
@@ -98,8 +102,11 @@ def nearby_order(centers: np.ndarray, group: int) -> np.ndarray:
 
 
 def _squared_gaps(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    differences = points - centers[_nearest(*_standardized(points, centers))]
-    return row_dots(differences, differences)
+    labels, gaps = _nearest(*_standardized(points, centers)), np.empty(len(points))
+    for part in row_slices(len(points)):
+        differences = np.subtract(points[part], centers[labels[part]], dtype=np.float64)
+        gaps[part] = row_dots(differences, differences)
+    return gaps
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -113,8 +120,15 @@ def _portions(points: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
 
 def _standardized(points: np.ndarray, centers: np.ndarray) -> list[np.ndarray]:
     """Both in single precision, moved and scaled so that typical centers stay apart in it."""
+    centers = np.asarray(centers, dtype=np.float64)
     origin = np.quantile(centers, 0.5, axis=0, method="lower")
     sizes = np.abs(centers - origin).max(axis=1)
     typical = np.quantile(sizes[sizes > 0], 0.5, method="lower") if sizes.any() else 1.0
-    moved = ((each - origin) / typical for each in (points, centers))
-    return [np.clip(each, -_FARTHEST, _FARTHEST).astype(np.float32) for each in moved]
+
+    def moved(vectors: np.ndarray) -> np.ndarray:
+        single = np.empty(vectors.shape, dtype=np.float32)
+        for part in row_slices(len(vectors)):
+            single[part] = np.clip((vectors[part] - origin) / typical, -_FARTHEST, _FARTHEST)
+        return single
+
+    return [moved(points), moved(centers)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearframe.functions.arrays import runs, to_matrix, to_vectors
+from nearframe.functions.arrays import as_stored, runs, to_matrix, to_vectors
 from nearframe.functions.kmeans import (
     centers_of,
     clusters_to_search,
@@ -108,7 +108,7 @@ def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) ->
 
 def _train_in_one_tile(points: pa.Table) -> np.ndarray:
     """The totals of the clusters of a group whose ``points`` are all at hand."""
-    vectors, names = to_matrix(points["embedding"]), np.asarray(points["name"])
+    vectors, names = as_stored(points["embedding"]), np.asarray(points["name"])
     wanted = math.ceil(points["density"][0].as_py() * math.sqrt(len(points)))
     seeds = np.arange(0)
     for step in range(SEEDING_STEPS):
@@ -158,7 +158,7 @@ def _seeds_in_step(wanted: int, step: int) -> int:
 def _tile_seeds(
     step: int, points: pa.RecordBatch, clusters: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    vectors, draws = to_matrix(points["embedding"]), np.asarray(points[f"draw_{step}"])
+    vectors, draws = as_stored(points["embedding"]), np.asarray(points[f"draw_{step}"])
     seeds = to_matrix(clusters.sort_by("seq")["totals"])[:, 1:] if step else vectors[:0]
     count = _seeds_in_step(clusters["wanted"][0].as_py(), step)
     winners, heats, times = draw_seeds(vectors, seeds, draws, count)
@@ -175,7 +175,7 @@ def _tile_totals(
 ) -> Iterator[pa.RecordBatch]:
     clusters = clusters.sort_by("seq")
     centers = centers_of(to_matrix(clusters["totals"]), dimension)
-    totals = partial_totals(to_matrix(points["embedding"]), centers, with_trials=is_last)
+    totals = partial_totals(as_stored(points["embedding"]), centers, with_trials=is_last)
     yield _with_totals(clusters, totals).filter(totals[:, 0] > 0)
 
 
