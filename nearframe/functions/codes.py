@@ -6,19 +6,12 @@ cheaper to read, to shuffle and to hand to NumPy. Each value is off by half a st
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from nearframe.functions.arrays import to_matrix
 
 _LEVELS = 127
 
 
-def code_of(column: str) -> Column:
-    """The codes of a column of valid vectors."""
-    return F.arrow_udf(encode, "binary")(column)
-
-
 def encode(vectors: pa.Array) -> pa.Array:
     """The code of each of some valid vectors."""
     matrix = to_matrix(vectors)

@@ -81,18 +81,24 @@ def train_centroids(
 
 
 def assign_cells(
-    vectors: DataFrame, centroids: DataFrame, dimension: int, keys: Sequence[str] = BY_COLLECTION
+    vectors: DataFrame,
+    centroids: DataFrame,
+    dimension: int,
+    keys: Sequence[str] = BY_COLLECTION,
+    *,
+    with_code: bool = False,
 ) -> DataFrame:
     """Add each vector's Euclidean-nearest ``cell``, with its ``pack`` and its ``distance``.
 
-    Ties go to the lower cell. Vectors of groups without centroids are left out.
+    Ties go to the lower cell. Vectors of groups without centroids are left out. ``with_code`` adds
+    each vector's ``code`` in the same pass, which spares every task a second Python worker.
     """
     asked = ["seq AS query_id", "embedding", "1 AS k", "'l2' AS metric", "struct(*) AS row"]
     queries = vectors.selectExpr(*keys, *asked)
     records = centroids.selectExpr(*keys, "cell AS seq", "centroid AS embedding", "cell", "pack")
     workload = measure(queries, records, keys, dimension, whole_records=True)
-    hits = scan_tiles(queries, records, workload, ["row"], ["cell", "pack"])
-    return hits.selectExpr("row.*", "cell", "pack", "distance")
+    hits = scan_tiles(queries, records, workload, ["row"], ["cell", "pack"], with_code=with_code)
+    return hits.selectExpr("row.*", "cell", "pack", "distance", *(["code"] if with_code else []))
 
 
 def describe_cells(vectors: DataFrame, centroids: DataFrame, dimension: int) -> DataFrame:

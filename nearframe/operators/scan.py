@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField, StructType
 
 from nearframe.functions.arrays import (
     LazyMatrix,
@@ -20,7 +20,7 @@ from nearframe.functions.arrays import (
     to_matrix,
 )
 from nearframe.functions.blocks import RecordSets, all_pairs
-from nearframe.functions.codes import decode
+from nearframe.functions.codes import decode, encode
 from nearframe.functions.distances import Comparison, Mask, RecordFactor
 from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
@@ -50,6 +50,7 @@ def scan_tiles(
     record_columns: Sequence[str],
     *,
     with_cosine: bool = False,
+    with_code: bool = False,
 ) -> DataFrame:
     """Find each query's best records in every tile that it takes part in.
 
@@ -62,15 +63,22 @@ def scan_tiles(
     ``as_of``      only records with ``valid_from <= as_of < valid_until``
 
     The result has the chosen columns of both sides, the ``rank`` within the tile, the
-    ``distance`` and, on request, the ``cosine`` of the two vectors.
+    ``distance`` and, on request, the ``cosine`` of the two vectors and the ``code`` of the query's.
     """
     fields = [queries.schema[name] for name in query_columns]
+    if with_code:
+        fields.append(StructField("code", BinaryType()))
+    repeated = [field.name for field in fields]
     fields += [records.schema[name] for name in record_columns]
     schema = StructType(fields).add("rank", IntegerType()).add("distance", DoubleType())
     if with_cosine:
         schema.add("cosine", DoubleType())
-    search = partial(_search_tile, list(query_columns), list(record_columns), with_cosine)
-    return map_tiles(queries, records, workload, search, schema)
+    search = partial(_search_tile, repeated, list(record_columns), with_cosine)
+
+    def coded(asking: pa.RecordBatch, stored: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return search(asking.append_column("code", encode(asking["embedding"])), stored)
+
+    return map_tiles(queries, records, workload, coded if with_code else search, schema)
 
 
 def repeated_columns(queries: DataFrame) -> list[str]:

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearframe import defaults
-from nearframe.functions.codes import code_of
 from nearframe.functions.metadata import term_column, with_term_columns
 from nearframe.functions.vectors import is_valid_vector
 from nearframe.operators.cells import assign_cells, train_centroids
@@ -459,11 +458,12 @@ class CellIndex:
 
     def _placed(self, vectors: DataFrame, centroids: DataFrame) -> DataFrame:
         noted = {"added_in": F.lit(self._state.update), "shard": F.expr(_SHARD)}
-        assigned = assign_cells(vectors.select(*_VECTOR_COLUMNS), centroids, self._state.dimension)
+        vectors = vectors.select(*_VECTOR_COLUMNS)
+        assigned = assign_cells(vectors, centroids, self._state.dimension, with_code=True)
         return (
             with_term_columns(assigned, self.filter_keys)
             .withColumnRenamed("distance", "offset")
-            .withColumns({"code": code_of("embedding"), **noted})
+            .withColumns(noted)
         )
 
     def _count(self, cells: DataFrame, added: list[Part], ended: DataFrame | None = None) -> None:

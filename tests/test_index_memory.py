@@ -1,12 +1,16 @@
 """Building an index needs little memory in a task beside the vectors of its tile."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from nearframe.functions.arrays import to_matrix, to_vectors
+from nearframe.functions.codes import encode
 from nearframe.operators.cells import _tile_seeds, _tile_totals
-from tests.support import random_vectors, traced_peak
+from nearframe.sources import index
+from tests.support import plan_of, random_vectors, traced_peak
 
 
 def test_training_never_widens_a_whole_tile():
@@ -22,3 +26,22 @@ def test_training_never_widens_a_whole_tile():
     assert len(drawn) == 100
     expected = [len(vectors), *vectors.sum(axis=0, dtype=np.float64)]
     assert to_matrix(summed["totals"])[:, :65].sum(axis=0) == pytest.approx(expected, rel=1e-10)
+
+
+def test_one_python_worker_gives_a_vector_both_its_cell_and_its_code(spark, tmp_path, monkeypatch):
+    write_parts, steps = index.write_parts, []
+
+    def recording(rows, *arguments, **options):
+        if "code" in rows.columns:
+            steps.extend(re.findall(r"\) (\w*(?:Arrow|Python)\w*)", plan_of(rows)))
+        return write_parts(rows, *arguments, **options)
+
+    monkeypatch.setattr(index, "write_parts", recording)
+    vectors = pa.table({"seq": np.arange(50), "embedding": to_vectors(random_vectors(50))})
+    records = spark.createDataFrame(vectors).selectExpr(
+        "*", "'notes' AS collection_name", "string(seq) AS id", "'{}' AS metadata"
+    )
+    members = index.CellIndex(spark, str(tmp_path)).build(records, 64).members().toArrow()
+    assert steps == ["MapInArrow"]
+    assert len(members) == 50
+    assert members["code"].to_pylist() == encode(members["embedding"]).to_pylist()
