@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from nearframe.functions.arrays import to_matrix, to_vectors
+from nearframe.functions.codes import decode, encode
 from nearframe.operators.scan import _search_tile
 from tests.support import random_vectors, traced_peak
 
@@ -80,3 +81,14 @@ def test_a_tile_without_any_asked_filter_gives_no_hits():
     queries, records = filtered(*in_cells(*tile(5, 50), 4, 2), 3)
     unmatched = queries.drop_columns("signature").append_column("signature", pa.array(["no"] * 5))
     assert search(unmatched, records) == []
+
+
+@pytest.mark.parametrize("by_codes", [False, True])
+def test_a_full_tile_of_cells_is_never_widened_whole(by_codes):
+    queries, records = in_cells(*tile(20_000, 120_000), 300, 6)
+    codes = encode(records["embedding"])
+    coded = records.drop_columns("embedding").append_column("code", codes)
+    found, peak = traced_peak(search, queries, coded if by_codes else records)
+    assert peak < 80e6
+    rounded = coded.drop_columns("code").append_column("embedding", to_vectors(decode(codes)))
+    assert_exact(found, queries, rounded if by_codes else records, every=997)
