@@ -92,3 +92,11 @@ def test_a_full_tile_of_cells_is_never_widened_whole(by_codes):
     assert peak < 80e6
     rounded = coded.drop_columns("code").append_column("embedding", to_vectors(decode(codes)))
     assert_exact(found, queries, rounded if by_codes else records, every=997)
+
+
+@pytest.mark.parametrize("sizes", [(600, 120_000), (60_000, 1000)])
+def test_an_exact_search_never_widens_a_whole_side(sizes):
+    queries, records = tile(*sizes)
+    found, peak = traced_peak(search, queries, records)
+    assert peak < 60e6
+    assert_exact(found, queries, records, every=len(queries) // 7)
