@@ -25,6 +25,7 @@ from nearframe.functions.metadata import (
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.sizing import (
     broadcast_if_small,
+    estimated_bytes,
     fits_broadcast,
     hint_by_size,
     in_collections,
@@ -37,6 +38,8 @@ from nearframe.session import Tally, materialize
 BY_FILTER = ("collection_name", "signature")
 
 _MOST_PUSHED_FILTERS = 128
+_PILOT_STRIDE = 32
+_PARSED = "_parsed_terms"
 _SHAPE = r"from_json(substring_index(signature, '\n', 1), 'array<string>')"
 
 
@@ -66,6 +69,12 @@ def matches(
     return _Matching(records, filters, scope).pairs(carry)
 
 
+def parsed_once(records: DataFrame) -> DataFrame:
+    """What ``first_matches`` needs of the records, saved so that no later call parses JSON."""
+    narrow = spread(records.select(*BY_COLLECTION, "seq", "id", "metadata"))
+    return materialize(narrow.withColumn(_PARSED, terms("metadata")).drop("metadata"))
+
+
 def restrict_by_filter(queries: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prepare a pre-filtered search: queries with a ``signature``, records with ``signatures``.
 
@@ -102,7 +111,8 @@ def first_matches(calls: DataFrame, records: DataFrame) -> DataFrame:
     tally = Tally(with_signature(calls.where("k >= 1")), largest_k="max(k)")
     calls = materialize(tally.frame)
     filters = calls.groupBy(*BY_FILTER).agg(F.expr("max(k) AS k"))
-    ranked = first_k(matches(records, filters, ["seq", "id"]), BY_FILTER, ["seq"], **tally.totals())
+    early = _early_matches(records, filters, **tally.totals())
+    ranked = first_k(early, BY_FILTER, ["seq"], **tally.totals())
     # Ranks are joined in doubling bands, so that one call with a huge k does not make every other
     # call with the same filter wade through its rows.
     ranked = ranked.drop("k").withColumn("band", F.expr("length(bin(rank))"))
@@ -173,6 +183,8 @@ class _Matching:
         return in_collections(names or []) if self._scope else F.lit(bool(names))
 
     def _terms(self) -> Column:
+        if _PARSED in self.candidates.columns:
+            return F.col(_PARSED)
         if self._parsed and not self._keys:
             return terms("metadata")
         entries = ", ".join(f"{text_literal(key)}, {term_column(key)}" for key in self._keys)
@@ -198,6 +210,21 @@ class _Matching:
         )
 
 
+def _early_matches(records: DataFrame, filters: DataFrame, largest_k: int) -> DataFrame:
+    """Matches among which are the first ``k`` of every filter.
+
+    Those come no later than its k-th match in a hashed share of the records. So a broad filter
+    leaves about ``_PILOT_STRIDE * k`` rows to be sorted, however large its collection is.
+    """
+    if fits_broadcast(records.sparkSession, estimated_bytes(records)):
+        return matches(records, filters, ["seq", "id"])
+    share = records.where(f"pmod(xxhash64(seq), {_PILOT_STRIDE}) = 0")
+    pilot = first_k(matches(share, filters, ["seq"]), BY_FILTER, ["seq"], largest_k)
+    bounds = pilot.where("rank = k").selectExpr(*BY_FILTER, "seq AS _latest")
+    found = matches(records, filters.join(bounds, list(BY_FILTER), "left"), ["seq", "id"])
+    return found.where("coalesce(seq <= _latest, true)").drop("_latest")
+
+
 def _signed(queries: DataFrame) -> DataFrame:
     return materialize(with_signature(queries.withColumn("metadata_filter", optional_filter())))
 

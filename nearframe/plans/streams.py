@@ -54,7 +54,8 @@ def stream_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Answer a stream of retriever calls of all search types, each once, and return all answers."""
     work = Workspace(spark, data_dir, out_dir)
     run = work.stream_run()
-    retriever = Retriever(work.view(model=work.model), profiles=work.table("retriever_profiles"))
+    view = work.view(model=work.model, keep_parsed=True)
+    retriever = Retriever(view, profiles=work.table("retriever_profiles"))
     calls = work.replay("text_queries", "asked_at")
     serving.serve_retriever(calls, retriever, run).awaitTermination()
     return run.output("answers").read_all().select("query_id", "rank", "search_type", "id")

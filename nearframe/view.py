@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearframe import defaults
+from nearframe.functions.metadata import keys_with_columns
 from nearframe.functions.vectors import relevance_score
 from nearframe.operators.diversity import as_candidate_search, pick_diverse
 from nearframe.operators.embedding import Model, embed_queries
-from nearframe.operators.filters import first_matches, restrict_by_filter
+from nearframe.operators.filters import first_matches, parsed_once, restrict_by_filter
 from nearframe.operators.lookups import Source, fetch_columns, listed_records, listed_vectors
 from nearframe.operators.nearest import DOCUMENT, nearest
 from nearframe.operators.options import (
@@ -43,6 +44,8 @@ class StoreView:
         settings: ``metric`` and ``ef_search`` per collection; without it, the defaults apply.
         index: Makes vector searches approximate.
         by_id: Reads the records with given ids, for lookups and hits, without scanning them all.
+        keep_parsed: Parse the metadata for the first ``filter_search`` only, and keep it in the
+            shared folder. This suits records that stay as they are while many batches are answered.
     """
 
     content: DataFrame | Callable[[], DataFrame]
@@ -51,12 +54,18 @@ class StoreView:
     settings: DataFrame | None = None
     index: CellIndex | None = None
     by_id: Source | None = None
+    keep_parsed: bool = False
 
     @cached_property
     def records(self) -> DataFrame:
         """All records. Lookups ``by_id`` and searches of the ``index`` do without them."""
         return self.content() if callable(self.content) else self.content
 
+    @cached_property
+    def _filterable(self) -> DataFrame:
+        is_kept = self.keep_parsed and not keys_with_columns(self.records)
+        return parsed_once(self.records) if is_kept else self.records
+
     def similarity_search(
         self,
         queries: DataFrame,
@@ -102,7 +111,7 @@ class StoreView:
         """The first ``k`` records, in insertion order, that match each ``metadata_filter``."""
         own = _own_columns(calls)
         asked = with_defaults(calls, k=k).select(*own, "k", "metadata_filter")
-        hits = self.fetch(first_matches(asked, self.records), columns)
+        hits = self.fetch(first_matches(asked, self._filterable), columns)
         return hits.select(*own, *_HIT, *columns)
 
     def get_by_ids(self, lookups: DataFrame) -> DataFrame:
