@@ -189,7 +189,8 @@ def measure(
     few_hits = totals["hits"] <= _HITS_PER_TILE_RECORD * tile_records or "radius" in queries.columns
     side = None
     if records_fit and totals["queries"] > max(many, totals["records"]):
-        side = "record"
+        # Nearly as many records as queries would burden the driver, and spare the shuffle little.
+        side = "record" if totals["queries"] > _LOPSIDED * totals["records"] else None
     elif queries_fit and totals["records"] > many:
         side = "query" if sorted_records or (totals["extra_tiles"] and few_hits) else None
 

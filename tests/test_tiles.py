@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.tiles import map_tiles, measure
-from tests.support import values
+from tests.support import session_with, values
 
 
 @pytest.mark.parametrize("side", [None, "record"])
@@ -26,3 +26,10 @@ def test_wide_queries_pass_all_their_records_in_parts_of_bounded_bytes(spark, si
     [(asked, fewest_records, largest)] = values(parts, "sum(rows)", "min(n)", "max(bytes)")
     assert (asked, fewest_records) == (60_000, 12_000)
     assert largest <= 8 << 20
+
+
+@pytest.mark.parametrize(("records", "side"), [(50, "record"), (300, None)])
+def test_records_go_through_the_driver_only_if_far_fewer_than_the_queries(spark, records, side):
+    session = session_with(spark, tileRecords=30, tileQueries=30)
+    sides = (session.range(n).selectExpr("'notes' AS collection_name") for n in (600, records))
+    assert measure(*sides, BY_COLLECTION, 64).broadcast_side == side
