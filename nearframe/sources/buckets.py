@@ -156,12 +156,7 @@ class Selection:
 
     def base(self) -> DataFrame:
         """The records of the snapshots and of linked tables."""
-        bases = [self._read(self.parts(lambda bucket: [bucket.snapshot]))]
-        linked = {name: self.entries[name].linked for name in self.names}
-        for table in sorted(set(linked.values()) - {None}):
-            wanted = in_collections(name for name in linked if linked[name] == table)
-            exported = read_export(self.root.spark, table).where(wanted)
-            bases.append(as_part_rows(as_imported(exported)))
+        bases = [self._read(self.parts(lambda bucket: [bucket.snapshot])), *self._links().values()]
         return reduce(DataFrame.union, bases).drop("op", "metadata_filter")
 
     def changes(self) -> DataFrame:
@@ -236,13 +231,25 @@ class Selection:
         return apply_changes(base, changes, sweeps=sweeps, key_bytes=size)
 
     def _base_for_a_mask(self) -> DataFrame:
-        """The ``base``, with places if it is made of counted snapshots over which a mask fits."""
-        snapshots = self.parts(lambda bucket: [bucket.snapshot])
+        """The ``base``, with places if its snapshots are counted and a mask over it fits."""
+        snapshots, links = self.parts(lambda bucket: [bucket.snapshot]), self._links()
         sizes = [self.entries[name].sizes.get(part) for name, part in snapshots]
-        if not snapshots or None in sizes or any(self.entries[name].linked for name in self.names):
+        if None in sizes or not (snapshots or links):
             return self.base()
-        base = self._read(snapshots).drop("op", "metadata_filter")
-        return with_places(base) if mask_fits(base, sum(rows for rows, _ in sizes)) else base
+        # A mask spans whole files, and those of a linked table also hold other collections.
+        linked_rows = sum(read_export(self.root.spark, table).count() for table in links)
+        scans = [*([self._read(snapshots)] if snapshots else []), *links.values()]
+        base = reduce(DataFrame.union, map(with_places, scans)).drop("op", "metadata_filter")
+        return base if mask_fits(base, linked_rows + sum(n for n, _ in sizes)) else self.base()
+
+    def _links(self) -> dict[str, DataFrame]:
+        """Per linked table, one scan for the records of its selected collections."""
+        linked, scans = {name: self.entries[name].linked for name in self.names}, {}
+        for table in sorted(set(linked.values()) - {None}):
+            wanted = in_collections(name for name in linked if linked[name] == table)
+            exported = read_export(self.root.spark, table).where(wanted)
+            scans[table] = as_part_rows(as_imported(exported))
+        return scans
 
     def _sweeps(self) -> list[Part]:
         return [Part(name, part) for name in self.names for part in self.entries[name].sweeps]

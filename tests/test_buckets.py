@@ -101,6 +101,30 @@ def test_changes_too_many_to_broadcast_are_masked_out_where_the_records_lie(spar
     assert values(found, "id", "page_content = 'new'") == expected
 
 
+def test_a_linked_table_is_masked_where_it_lies_and_folded_from_there(spark, tmp_path):
+    store, table = filled(spark, tmp_path / "store", 2000, broadcastBytes=12_000), tmp_path / "old"
+    spark.range(4000, numPartitions=1).selectExpr(
+        "id AS record_no",
+        "IF(id % 2 = 0, 'even', 'odd') AS collection_name",
+        "concat('r', id DIV 2) AS id",
+        "'old' AS page_content",
+        "array(float(id)) AS embedding",
+    ).write.parquet(str(table))
+    store.link_records(str(table))
+    some = upserts(store, [f"r{n}" for n in range(0, 2000, 7)])
+    store.upsert_vectors(some.union(some.replace("notes", "even", "collection_name")))
+    live = sorted(
+        (name, f"r{n}", name != "odd" and n % 7 == 0)
+        for name in ("even", "notes", "odd")
+        for n in range(2000)
+    )
+    columns = "collection_name", "id", "page_content = 'new'"
+    assert str(table) not in "".join(shuffled_files(store.records()))
+    assert values(store.records(), *columns) == live
+    store.compact()
+    assert values(store.records(), *columns) == live
+
+
 def test_an_add_reads_no_stored_record_even_after_a_filter_delete(spark, tmp_path):
     store = filled(spark, tmp_path, 5000)
     sweep = {"op": "delete_where", "metadata_filter": '{"g": 1}'}
