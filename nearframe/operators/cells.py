@@ -138,10 +138,9 @@ def _train_across_tiles(
     blank = "explode(sequence(1L, wanted)) AS seq", "array(double(NULL)) AS totals"
     clusters = sizes.selectExpr("*", *blank)
     workload = measure(points, clusters, keys, dimension + 1, whole_records=True)
-    over_tiles = partial(map_tiles, points, whole_queries=True)
     runners = StructType([*clusters.schema, *StructType.fromDDL(_RACE_FIELDS)])
     for step in range(SEEDING_STEPS):
-        raced = over_tiles(clusters, workload, partial(_tile_seeds, step), runners)
+        raced = map_tiles(points, clusters, workload, partial(_tile_seeds, step), runners)
         fastest = (F.min_by(name, "time").alias(name) for name in ("seq", "totals", "time"))
         winners = raced.groupBy(*keys, "wanted", "k", "heat").agg(*fastest)
         seeds = rank_within(winners, keys, ["time"]).select(*clusters.columns)
@@ -151,7 +150,7 @@ def _train_across_tiles(
     schema = clusters.schema
     for passes_left in reversed(range(LLOYD_PASSES)):
         lloyd_pass = partial(_tile_totals, dimension, not passes_left)
-        clusters = over_tiles(clusters, workload, lloyd_pass, schema)
+        clusters = map_tiles(points, clusters, workload, lloyd_pass, schema, merge=_add_totals)
         if workload.splits_queries:
             clusters = clusters.repartition("slot").mapInArrow(_add_totals, schema)
     return clusters

@@ -32,6 +32,7 @@ from nearframe.operators.sizing import broadcast_if_small, fits_broadcast, hint_
 from nearframe.session import Tally, materialize, shuffle_partitions, size_setting
 
 TileFunction = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
+Merge = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _MAX_TASKS = 100_000
 # Queries may carry far more than their vectors, so their parts are bounded by all their bytes.
@@ -209,17 +210,17 @@ def map_tiles(
     function: TileFunction,
     schema: StructType,
     *,
-    whole_queries: bool = False,
+    merge: Merge = iter,
 ) -> DataFrame:
     """Apply ``function`` to tiles in which every query meets every record of its group once.
 
     Queries are spread by ``query_id`` and records by ``seq``. Both are plain hashes, so a retried
     task rebuilds exactly the tile that was lost. As in a join, null keys meet nothing.
 
-    A tile's queries come in several calls, unless ``function`` sums them up and so needs them as
-    ``whole_queries``.
+    A tile's queries come in several calls. Where ``function`` sums them up, ``merge`` can combine
+    the results of those calls before they leave the task.
     """
-    keys, part_bytes = list(workload.keys), math.inf if whole_queries else _QUERY_BYTES_AT_ONCE
+    keys = list(workload.keys)
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     queries, records = queries.where(has_keys), records.where(has_keys)
     tile_records = size_setting(records.sparkSession, "tileRecords")
@@ -228,20 +229,21 @@ def map_tiles(
         records = records.join(asked, keys, "left_semi")
 
     def over_records(asking: Broadcast) -> DataFrame:
-        return _streamed(records, asking, workload, lambda r, q: function(q, r), schema)
+        return _streamed(records, asking, workload, lambda r, q: function(q, r), merge, schema)
 
     if workload.waves:
         return _in_waves(queries, workload, over_records)
     if workload.broadcast_side == "query":
         return over_records(_held(queries, keys))
     if workload.broadcast_side == "record":
-        return _streamed(queries, _held(records, keys), workload, function, schema, part_bytes)
+        held = _held(records, keys)
+        return _streamed(queries, held, workload, function, merge, schema, _QUERY_BYTES_AT_ONCE)
 
     queries = queries.selectExpr(*keys, "struct(*) AS query")
     records = records.selectExpr(*keys, "struct(*) AS record")
     if workload.query_blocks <= 1 and workload.record_blocks <= 1:
         both = queries.unionByName(records, allowMissingColumns=True)
-        return _grouped(both.repartition(*keys), keys, function, schema, part_bytes)
+        return _grouped(both.repartition(*keys), keys, function, merge, schema)
 
     both = _gridded(queries, workload, "query", "record", "query_id").unionByName(
         _gridded(records, workload, "record", "query", "seq"), allowMissingColumns=True
@@ -249,7 +251,7 @@ def map_tiles(
     # A group's tiles go to consecutive tasks; hashing them would pile several onto some.
     tasks = min(shuffle_partitions(queries.sparkSession) + workload.extra_tiles, _MAX_TASKS)
     task, tile = F.expr(f"int(pmod(hash({', '.join(keys)}) + tile, {tasks}))"), [*keys, "tile"]
-    return _grouped(both.repartitionById(tasks, task), tile, function, schema, part_bytes)
+    return _grouped(both.repartitionById(tasks, task), tile, function, merge, schema)
 
 
 def _most_rows(spark: SparkSession, dimension: int) -> int:
@@ -273,7 +275,7 @@ def _gridded(rows: DataFrame, workload: Workload, side: str, other: str, by: str
 
 
 def _grouped(
-    both: DataFrame, tile: list[str], function: TileFunction, schema: StructType, part_bytes: float
+    both: DataFrame, tile: list[str], function: TileFunction, merge: Merge, schema: StructType
 ) -> DataFrame:
     """Run ``function`` on co-partitioned sides. Unlike ``cogroup``, this holds only the records."""
     order = [*tile, "_is_query"]
@@ -287,8 +289,8 @@ def _grouped(
                 held.clear()
                 held[place] = pa.concat_batches(list(rows))
             elif place in held:
-                parts = _gathered(rows, math.inf, part_bytes)
-                yield from chain.from_iterable(map(function, parts, repeat(held[place])))
+                parts = _gathered(rows, math.inf, _QUERY_BYTES_AT_ONCE)
+                yield from merge(chain.from_iterable(map(function, parts, repeat(held[place]))))
 
     sided = both.withColumn("_is_query", F.isnotnull("query"))
     return sided.sortWithinPartitions(*order).mapInArrow(each_tile, schema)
@@ -318,6 +320,7 @@ def _streamed(
     held: Broadcast,
     workload: Workload,
     function: TileFunction,
+    merge: Merge,
     schema: StructType,
     part_bytes: float = math.inf,
 ) -> DataFrame:
@@ -329,7 +332,7 @@ def _streamed(
         for key, pieces in groupby(_pieces(batches, keys), key=itemgetter(0)):
             if key in partners:
                 parts = _gathered(map(itemgetter(1), pieces), most_rows, part_bytes)
-                yield from chain.from_iterable(map(function, parts, repeat(partners[key])))
+                yield from merge(chain.from_iterable(map(function, parts, repeat(partners[key]))))
 
     return large.sortWithinPartitions(*keys).mapInArrow(each_tile, schema)
 

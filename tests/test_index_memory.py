@@ -5,12 +5,14 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import AccumulatorParam
 
 from nearframe.functions.arrays import to_matrix, to_vectors
 from nearframe.functions.codes import encode
+from nearframe.operators import cells
 from nearframe.operators.cells import _tile_seeds, _tile_totals
 from nearframe.sources import index
-from tests.support import plan_of, random_vectors, traced_peak
+from tests.support import plan_of, random_vectors, session_with, traced_peak, values
 
 
 def test_training_never_widens_a_whole_tile():
@@ -45,3 +47,38 @@ def test_one_python_worker_gives_a_vector_both_its_cell_and_its_code(spark, tmp_
     assert steps == ["MapInArrow"]
     assert len(members) == 50
     assert members["code"].to_pylist() == encode(members["embedding"]).to_pylist()
+
+
+def test_training_takes_vectors_in_bounded_parts_and_sends_one_sum_per_cell(spark, monkeypatch):
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, value1, value2):
+            return max(value1, value2)
+
+    part_bytes, sent_rows = (spark.sparkContext.accumulator(0, Largest()) for _ in range(2))
+    map_tiles = cells.map_tiles
+
+    def recording(points, clusters, workload, function, schema, **options):
+        def weighed(asking, stored):
+            part_bytes.add(asking.nbytes)
+            return function(asking, stored)
+
+        def counted(batches):
+            held = list(batches)
+            sent_rows.add(sum(map(len, held)))
+            return iter(held)
+
+        rows = map_tiles(points, clusters, workload, weighed, schema, **options)
+        return rows.mapInArrow(counted, schema) if "slot" in schema.names else rows
+
+    monkeypatch.setattr(cells, "map_tiles", recording)
+    monkeypatch.setattr(cells, "spread", lambda rows: rows.coalesce(1))
+    table = pa.table({"seq": np.arange(60_000), "embedding": to_vectors(random_vectors(60_000))})
+    vectors = session_with(spark, tileRecords=10_000).createDataFrame(table)
+    centroids = cells.train_centroids(vectors.selectExpr("*", "'notes' AS collection_name"), 64)
+    [(count, covered)] = values(centroids, "count(*)", "sum(cell_size)")
+    assert covered == pytest.approx(60_000)
+    assert part_bytes.value <= 8 << 20
+    assert sent_rows.value == count
