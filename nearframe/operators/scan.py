@@ -34,6 +34,10 @@ VISIBILITY = (*LIFETIME, "signatures")
 # A tile's queries are searched in slices, which are bounded in rows and in visits to cells.
 _QUERIES_AT_ONCE = 8192
 _VISITS_AT_ONCE = 1 << 18
+# Every hit repeats columns of both sides, so hits leave in batches of about this many bytes.
+_HIT_BYTES_AT_ONCE = 4 << 20
+# A hit's rank, distance and cosine.
+_MEASURE_BYTES = 20
 # Ties are measured pair by pair; fewer pairs, or fewer copies, are not worth thinning out.
 _FEW_PAIRS = 1 << 16
 _FEW_PAIRS_PER_RECORD = 8
@@ -123,6 +127,9 @@ def _search_tile(
             None if cells is None else cells[order],
         )
     factor = RecordFactor(vectors, metric)
+    sides = (queries.select(query_columns), records.select(record_columns))
+    hit_bytes = _MEASURE_BYTES + sum(side.nbytes // max(len(side), 1) for side in sides)
+    hits_at_once = max(_HIT_BYTES_AT_ONCE // hit_bytes, 1)
 
     for part in parts:
         comparison = Comparison(to_matrix(queries["embedding"][part]), vectors, metric, factor)
@@ -133,14 +140,15 @@ def _search_tile(
             portions = all_pairs(k[part], len(order))
         for blocks, unvisited in portions:
             mask = _mask_of_slice(hidden, part.start, unvisited)
-            rows, columns, values, ranks = comparison.nearest(blocks, k[part], radius[part], mask)
-            asking, hit = pa.array(part.start + rows), pa.array(order[columns])
-            found = {name: queries[name].take(asking) for name in query_columns}
-            found |= {name: records[name].take(hit) for name in record_columns}
-            found |= {"rank": ranks.astype(np.int32), "distance": values}
-            if with_cosine:
-                found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
-            if len(rows):
+            hits = comparison.nearest(blocks, k[part], radius[part], mask)
+            for start in range(0, len(hits[0]), hits_at_once):
+                rows, columns, values, ranks = (each[start : start + hits_at_once] for each in hits)
+                asking, hit = pa.array(part.start + rows), pa.array(order[columns])
+                found = {name: queries[name].take(asking) for name in query_columns}
+                found |= {name: records[name].take(hit) for name in record_columns}
+                found |= {"rank": ranks.astype(np.int32), "distance": values}
+                if with_cosine:
+                    found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
                 yield pa.record_batch(found)
 
 

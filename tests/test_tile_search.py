@@ -100,3 +100,18 @@ def test_an_exact_search_never_widens_a_whole_side(sizes):
     found, peak = traced_peak(search, queries, records)
     assert peak < 60e6
     assert_exact(found, queries, records, every=len(queries) // 7)
+
+
+def test_many_wide_hits_leave_in_batches_of_bounded_bytes():
+    queries, records = in_cells(*tile(4000, 20_000), cells=100, visits=2)
+    queries = queries.drop_columns("k").append_column("k", pa.array([100] * len(queries)))
+    found = list(_search_tile(["query_id"], ["seq", "embedding"], True, queries, records))
+    assert max(batch.nbytes for batch in found) < 5 << 20
+    assert sum(map(len, found)) == 100 * len(queries)
+    assert_exact(found, queries, records, every=400)
+    for batch in found:
+        asked = to_matrix(queries["embedding"].take(batch["query_id"]))
+        carried = to_matrix(batch["embedding"])
+        lengths = np.linalg.norm(asked, axis=1) * np.linalg.norm(carried, axis=1)
+        np.testing.assert_allclose(batch["distance"], np.linalg.norm(asked - carried, axis=1))
+        np.testing.assert_allclose(batch["cosine"], (asked * carried).sum(axis=1) / lengths)
