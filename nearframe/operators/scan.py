@@ -1,5 +1,6 @@
 """The tile scan that exact search, approximate search and clustering are all built on."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -34,6 +35,8 @@ VISIBILITY = (*LIFETIME, "signatures")
 # A tile's queries are searched in slices, which are bounded in rows and in visits to cells.
 _QUERIES_AT_ONCE = 8192
 _VISITS_AT_ONCE = 1 << 18
+# A query has hits only in the parts that hold its cells, so small parts add few partial hits.
+_CELL_BYTES_AT_ONCE = 8 << 20
 # Every hit repeats columns of both sides, so hits leave in batches of about this many bytes.
 _HIT_BYTES_AT_ONCE = 4 << 20
 # A hit's rank, distance and cosine.
@@ -82,7 +85,9 @@ def scan_tiles(
     def coded(asking: pa.RecordBatch, stored: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return search(asking.append_column("code", encode(asking["embedding"])), stored)
 
-    return map_tiles(queries, records, workload, coded if with_code else search, schema)
+    function = coded if with_code else search
+    record_bytes = _CELL_BYTES_AT_ONCE if "cells" in queries.columns else math.inf
+    return map_tiles(queries, records, workload, function, schema, record_bytes=record_bytes)
 
 
 def repeated_columns(queries: DataFrame) -> list[str]:

@@ -211,6 +211,7 @@ def map_tiles(
     schema: StructType,
     *,
     merge: Merge = iter,
+    record_bytes: float = math.inf,
 ) -> DataFrame:
     """Apply ``function`` to tiles in which every query meets every record of its group once.
 
@@ -218,7 +219,8 @@ def map_tiles(
     task rebuilds exactly the tile that was lost. As in a join, null keys meet nothing.
 
     A tile's queries come in several calls. Where ``function`` sums them up, ``merge`` can combine
-    the results of those calls before they leave the task.
+    the results of those calls before they leave the task. Records that pass along broadcast
+    queries come in parts of at most ``record_bytes``.
     """
     keys = list(workload.keys)
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
@@ -229,7 +231,9 @@ def map_tiles(
         records = records.join(asked, keys, "left_semi")
 
     def over_records(asking: Broadcast) -> DataFrame:
-        return _streamed(records, asking, workload, lambda r, q: function(q, r), merge, schema)
+        return _streamed(
+            records, asking, workload, lambda r, q: function(q, r), merge, schema, record_bytes
+        )
 
     if workload.waves:
         return _in_waves(queries, workload, over_records)
@@ -322,7 +326,7 @@ def _streamed(
     function: TileFunction,
     merge: Merge,
     schema: StructType,
-    part_bytes: float = math.inf,
+    part_bytes: float,
 ) -> DataFrame:
     """Pass ``large`` tile by tile along the ``held`` rows of the other side."""
     keys, most_rows = list(workload.keys), workload.most_rows

@@ -20,6 +20,7 @@ from nearframe.operators.options import (
     with_defaults,
     with_requested_breadth,
 )
+from nearframe.session import materialize
 from nearframe.sources.index import CellIndex
 
 _HIT = ("rank", "id", "seq")
@@ -141,7 +142,8 @@ class StoreView:
         if "embedding" not in queries.columns:
             if self.model is None:
                 raise ValueError("Searching by text needs an embedding model.")
-            queries = embed_queries(queries, self.model).drop("query_text")
+            # Saved first, or a task would run one Python worker to embed and another to search.
+            queries = materialize(embed_queries(queries, self.model).drop("query_text"))
         chosen = metric or defaults.METRIC
         if metric is None and self.settings is not None:
             queries, chosen = with_collection_metric(queries, self.settings), F.col("metric")
