@@ -20,6 +20,8 @@ Portion = tuple[Iterable[Block], Mask | None]
 
 _PAIRS_AT_ONCE = 1 << 21
 _RECORDS_AT_ONCE = 8192
+# A compared pair takes four bytes, but a shortlisted one about a hundred until it is ranked.
+_SHORTLISTED_AT_ONCE = 1 << 18
 # Setting up a block takes about as long as comparing this many pairs.
 _PAIRS_WORTH_A_BLOCK = 1 << 14
 # A block that spans several cells has at most this many pairs for each one that is wanted.
@@ -67,7 +69,7 @@ class RecordSets:
         is_pooled = self._is_pooled(filters, visited)
         # A portion holds the shortlists of all its visits, and one block's pairs at a time.
         costs = np.bincount(visitors, np.minimum(self._sizes[visited], k[visitors]), len(k))
-        for rows in batches_by_cost(costs.astype(np.int64), _PAIRS_AT_ONCE):
+        for rows in batches_by_cost(costs.astype(np.int64), _SHORTLISTED_AT_ONCE):
             visits = np.arange(*np.searchsorted(visitors, [rows[0], rows[-1] + 1]))
             apart, pooled = visits[~is_pooled[visits]], visits[is_pooled[visits]]
             if len(apart):

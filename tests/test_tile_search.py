@@ -115,3 +115,15 @@ def test_many_wide_hits_leave_in_batches_of_bounded_bytes():
         lengths = np.linalg.norm(asked, axis=1) * np.linalg.norm(carried, axis=1)
         np.testing.assert_allclose(batch["distance"], np.linalg.norm(asked - carried, axis=1))
         np.testing.assert_allclose(batch["cosine"], (asked * carried).sum(axis=1) / lengths)
+
+
+def with_k(queries, k):
+    return queries.drop_columns("k").append_column("k", pa.array(np.full(len(queries), k)))
+
+
+def test_long_shortlists_are_ranked_for_a_few_queries_at_a_time():
+    queries, records = in_cells(*tile(2500, 25_000), 56, 8)
+    queries = with_k(queries, 100)
+    found, peak = traced_peak(search, queries, records)
+    assert peak < 60e6
+    assert_exact(found, queries, records, every=83)
