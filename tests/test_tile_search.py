@@ -127,3 +127,11 @@ def test_long_shortlists_are_ranked_for_a_few_queries_at_a_time():
     found, peak = traced_peak(search, queries, records)
     assert peak < 60e6
     assert_exact(found, queries, records, every=83)
+
+
+def test_shortlists_of_many_visits_are_ranked_for_a_few_queries_at_a_time():
+    queries, records = in_cells(*tile(8000, 25_000), 56, 25)
+    queries = with_k(queries, 11)
+    found, peak = traced_peak(search, queries, records)
+    assert peak < 60e6
+    assert_exact(found, queries, records, every=211)
