@@ -28,11 +28,14 @@ _PAIRS_WORTH_A_BLOCK = 1 << 14
 _MOST_PADDING = 8
 
 
-def all_pairs(k: np.ndarray, records: int) -> Iterator[Portion]:
-    """Portions of bounded size in which queries of like ``k`` meet the whole tile."""
+def all_pairs(
+    k: np.ndarray, records: int, rows: np.ndarray | None = None, at_once: int = _PAIRS_AT_ONCE
+) -> Iterator[Portion]:
+    """Bounded portions in which queries of like ``k``, all or some ``rows``, meet every record."""
     chunks = np.array_split(np.arange(records), math.ceil(records / _RECORDS_AT_ONCE))
-    by_k = np.argsort(k, kind="stable")
-    for portion in batches_by_cost(np.maximum(k[by_k], len(chunks[0])), _PAIRS_AT_ONCE):
+    rows = np.arange(len(k)) if rows is None else rows
+    by_k = rows[np.argsort(k[rows], kind="stable")]
+    for portion in batches_by_cost(np.maximum(k[by_k], len(chunks[0])), at_once):
         yield [(by_k[portion], columns) for columns in chunks], None
 
 
@@ -60,7 +63,11 @@ class RecordSets:
         self._sets = offered[self._starts]
 
     def portions(
-        self, filters: np.ndarray, cells: pa.ListArray | None, k: np.ndarray
+        self,
+        filters: np.ndarray,
+        cells: pa.ListArray | None,
+        k: np.ndarray,
+        at_once: int = _SHORTLISTED_AT_ONCE,
     ) -> Iterator[Portion]:
         """Portions of bounded size in which queries meet only their own filter's ``cells``."""
         if not len(self._sets):
@@ -69,7 +76,7 @@ class RecordSets:
         is_pooled = self._is_pooled(filters, visited)
         # A portion holds the shortlists of all its visits, and one block's pairs at a time.
         costs = np.bincount(visitors, np.minimum(self._sizes[visited], k[visitors]), len(k))
-        for rows in batches_by_cost(costs.astype(np.int64), _SHORTLISTED_AT_ONCE):
+        for rows in batches_by_cost(costs.astype(np.int64), at_once):
             visits = np.arange(*np.searchsorted(visitors, [rows[0], rows[-1] + 1]))
             apart, pooled = visits[~is_pooled[visits]], visits[is_pooled[visits]]
             if len(apart):
@@ -102,16 +109,16 @@ class RecordSets:
         return (askers * records <= affordable)[self._sets[visited] >> 32]
 
     def _by_set(self, visitors: np.ndarray, visited: np.ndarray) -> Iterator[Block]:
-        for own in _groups(visited):
+        for own in groups(visited):
             start, size = self._starts[visited[own[0]]], self._sizes[visited[own[0]]]
-            yield from _blocks(visitors[own], self._members[start : start + size])
+            yield from bounded_blocks(visitors[own], self._members[start : start + size])
 
     def _by_filter(self, visitors: np.ndarray, visited: np.ndarray) -> Iterator[Block]:
-        for own in _groups(self._sets[visited] >> 32):
+        for own in groups(self._sets[visited] >> 32):
             sets = np.unique(visited[own])
             starts = np.repeat(self._starts[sets], self._sizes[sets])
             members = self._members[starts + places_in_runs(starts)]
-            yield from _blocks(np.unique(visitors[own]), np.sort(members))
+            yield from bounded_blocks(np.unique(visitors[own]), np.sort(members))
 
     def _unvisited(self, cells: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         lists, homes = cells.take(rows), self._cells[columns]
@@ -121,15 +128,18 @@ class RecordSets:
         return skipped.take(homes, axis=1)
 
 
-def _groups(labels: np.ndarray) -> Iterator[np.ndarray]:
+def groups(labels: np.ndarray) -> Iterator[np.ndarray]:
     """The ascending indexes of each different label."""
     order = np.argsort(labels, kind="stable")
     for start, length in zip(*runs(labels[order])):
         yield order[start : start + length]
 
 
-def _blocks(rows: np.ndarray, columns: np.ndarray) -> Iterator[Block]:
-    height = _PAIRS_AT_ONCE // min(len(columns), _RECORDS_AT_ONCE)
+def bounded_blocks(
+    rows: np.ndarray, columns: np.ndarray, at_once: int = _PAIRS_AT_ONCE
+) -> Iterator[Block]:
+    """All pairs of some rows and columns, in blocks of bounded size."""
+    height = at_once // min(len(columns), _RECORDS_AT_ONCE)
     for top in range(0, len(rows), height):
         for left in range(0, len(columns), _RECORDS_AT_ONCE):
             yield rows[top : top + height], columns[left : left + _RECORDS_AT_ONCE]

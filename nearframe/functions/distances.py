@@ -81,7 +81,8 @@ class Comparison:
         # Per query, what the rounding of a product is relative to.
         self._magnitude = squares if metric == "l2" else np.sqrt(squares * right.largest_square)
         self._precisions = [left]
-        if right.fits_single and _fits_single(queries):
+        self.fits_single = right.fits_single and _fits_single(queries)
+        if self.fits_single:
             self._precisions.insert(0, left.astype(np.float32))
 
     def exact(self, rows: np.ndarray, columns: np.ndarray, metric: str | None = None) -> np.ndarray:
@@ -113,6 +114,13 @@ class Comparison:
         kept = (ranks <= k[rows]) & (distances <= radius[rows])
         return rows[kept], columns[kept], distances[kept], ranks[kept]
 
+    def reaches(self, block: Block, radius: np.ndarray) -> np.ndarray:
+        """Per row of a block, whether any of its records may be within the Euclidean ``radius``."""
+        rows, columns = block
+        left, limit = self._precisions[0], radius[rows] ** 2
+        least = (self._right.of(columns, left.dtype) @ left[rows].T).min(axis=0)
+        return least <= limit + self._error(left, rows, limit)
+
     def _shortlist(
         self, block: Block, k: np.ndarray, limit: np.ndarray, hidden: Mask | None
     ) -> Iterator[Shortlist]:

@@ -23,6 +23,7 @@ from nearframe.functions.arrays import (
 from nearframe.functions.blocks import RecordSets, all_pairs
 from nearframe.functions.codes import decode, encode
 from nearframe.functions.distances import Comparison, Mask, RecordFactor
+from nearframe.functions.regions import LEAST_QUERIES, LEAST_RECORDS, TRIAL_QUERIES, helpful_regions
 from nearframe.operators.skew import first_k, rank_within
 from nearframe.operators.tiles import Workload, map_tiles
 
@@ -131,21 +132,29 @@ def _search_tile(
             None if matched is None else matched.take(order),
             None if cells is None else cells[order],
         )
-    factor = RecordFactor(vectors, metric)
+    factor, regions = RecordFactor(vectors, metric), None
+    is_large = len(queries) >= LEAST_QUERIES and len(order) >= LEAST_RECORDS
+    if is_large and metric == "l2" and not (sets or hidden):
+        few = np.linspace(0, len(queries) - 1, TRIAL_QUERIES, dtype=np.int64)
+        trial = Comparison(to_matrix(queries["embedding"].take(few)), vectors, metric, factor)
+        regions = helpful_regions(trial, k[few], radius[few])
     sides = (queries.select(query_columns), records.select(record_columns))
     hit_bytes = _MEASURE_BYTES + sum(side.nbytes // max(len(side), 1) for side in sides)
     hits_at_once = max(_HIT_BYTES_AT_ONCE // hit_bytes, 1)
 
     for part in parts:
         comparison = Comparison(to_matrix(queries["embedding"][part]), vectors, metric, factor)
+        reach = radius[part]
         if sets:
             visited = None if cells is None else queries["cells"][part]
             portions = sets.portions(filters[part], visited, k[part])
+        elif regions:
+            portions, reach = regions.narrow(comparison, k[part], reach)
         else:
             portions = all_pairs(k[part], len(order))
         for blocks, unvisited in portions:
             mask = _mask_of_slice(hidden, part.start, unvisited)
-            hits = comparison.nearest(blocks, k[part], radius[part], mask)
+            hits = comparison.nearest(blocks, k[part], reach, mask)
             for start in range(0, len(hits[0]), hits_at_once):
                 rows, columns, values, ranks = (each[start : start + hits_at_once] for each in hits)
                 asking, hit = pa.array(part.start + rows), pa.array(order[columns])
@@ -155,6 +164,8 @@ def _search_tile(
                 if with_cosine:
                     found["cosine"] = 0.0 - comparison.exact(rows, columns, "cosine")
                 yield pa.record_batch(found)
+        # Or it would be held while the next one is built.
+        del comparison
 
 
 def _slices(queries: pa.RecordBatch) -> list[slice]:
