@@ -24,13 +24,15 @@ from nearframe.operators.scan import (
 )
 from nearframe.operators.sizing import broadcast_if_small, spread
 from nearframe.operators.tiles import Workload, measure
-from nearframe.session import materialize
+from nearframe.session import materialize, shuffle_partitions
 
 DOCUMENT = ("page_content", "metadata")
 
 _PILOT_STRIDE = 8
 # Comparing a record with fewer queries costs less than moving it to an idle core.
 _QUERIES_WORTH_A_MOVE = 1024
+# About what the keys, the distance and a few narrow columns of a hit take in a shuffle.
+_PARTIAL_HIT_BYTES = 64
 _UNLIMITED = 2**62
 
 
@@ -136,19 +138,37 @@ def _scan(
     carry: Sequence[str] = (),
     with_cosine: bool = False,
 ) -> DataFrame:
-    is_ranked = "radius" not in queries.columns
+    is_ranked, in_place = "radius" not in queries.columns, False
     vectors, load = without_surplus_copies(queries, vectors, load)
     if load.waves and is_ranked:
         queries = _with_radius(queries, vectors, load)
     elif load.broadcast_side and not load.waves and load.queries >= _QUERIES_WORTH_A_MOVE:
-        queries, vectors = spread(queries), spread(vectors)
+        if load.broadcast_side == "record":
+            queries = spread(queries)
+        else:
+            in_place = _is_well_spread(vectors, load)
+            vectors = vectors if in_place else spread(vectors)
     columns = repeated_columns(queries), ["seq", *carry]
     hits = scan_tiles(queries, vectors, load, *columns, with_cosine=with_cosine)
     if load.splits_records and is_ranked:
+        if in_place:
+            # Every file adds partial hits, so the tasks that merge them keep up with the files.
+            tasks = max(len(vectors.inputFiles()), shuffle_partitions(hits.sparkSession))
+            hits = hits.repartition(tasks, *load.keys, "query_id")
         return merge_tiles(hits, load.keys, load.record_blocks, load.largest_k)
     return hits
 
 
+def _is_well_spread(vectors: DataFrame, load: Workload) -> bool:
+    """Whether every core has a file to search, and further files add less than a move would cost.
+
+    Broadcast queries get partial hits from each task, and those are shuffled too.
+    """
+    spare_files = len(vectors.inputFiles()) - vectors.sparkSession.sparkContext.defaultParallelism
+    further_bytes = spare_files * load.hits * _PARTIAL_HIT_BYTES
+    return spare_files >= 0 and further_bytes <= 4 * load.dimension * load.records
+
+
 def _with_radius(queries: DataFrame, vectors: DataFrame, load: Workload) -> DataFrame:
     """Bound each query's last hit by its last hit among a hashed share of the vectors.
 

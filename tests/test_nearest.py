@@ -11,12 +11,12 @@ from nearframe.operators import nearest as exact_search
 from nearframe.operators import tiles
 from nearframe.operators.copies import once_per_vector, without_surplus_copies
 from nearframe.operators.filters import restrict_by_filter
-from nearframe.operators.nearest import above_score, nearest
+from nearframe.operators.nearest import above_score, nearest, nearest_overall
 from nearframe.operators.scan import BY_COLLECTION
 from nearframe.operators.tiles import measure
 from nearframe.sources.tables import local_table
 from tests import brute_force
-from tests.support import plan_of, session_with, values
+from tests.support import plan_of, session_with, shuffled_files, values
 
 DIMENSION = 6
 RECORDS = """collection_name string, seq bigint, id string, embedding array<float>,
@@ -177,6 +177,31 @@ def test_hits_are_weighed_with_their_callers_columns(spark, width, is_broadcast)
     assert hits.count() == len(search(queries.drop("as_of"), records))
 
 
+@pytest.mark.parametrize("file_per_core", [True, False])
+def test_records_move_to_broadcast_queries_only_for_idle_cores(
+    spark, tmp_path, monkeypatch, file_per_core
+):
+    queries, records = frames(spark, *make_rows(400, 20, ["l2"]), tileRecords=30, tileQueries=30)
+    queries, moved = queries.select("query_id", "embedding", "k"), set()
+    files = spark.sparkContext.defaultParallelism if file_per_core else 1
+    nameless = records.withColumn("collection_name", F.lit(None).cast("string"))
+    nameless.repartition(files).write.parquet(str(tmp_path / "records"))
+    saved = records.sparkSession.read.parquet(str(tmp_path / "records"))
+    merge_tiles = exact_search.merge_tiles
+
+    def recording(hits, *rest):
+        moved.update(shuffled_files(hits))
+        return merge_tiles(hits, *rest)
+
+    monkeypatch.setattr(exact_search, "merge_tiles", recording)
+    monkeypatch.setattr(exact_search, "_QUERIES_WORTH_A_MOVE", 1)
+    monkeypatch.setattr(exact_search, "spread", lambda rows: rows.repartition(3))
+    hits = nearest_overall(queries, saved, DIMENSION, ["collection_name", "id"])
+    expected = [hit[1:] for hit in expected_hits(*make_rows(400, 20, ["l2"]))]
+    assert values(hits, "query_id", "rank", "id", "distance") == expected
+    assert bool(moved) == (files < spark.sparkContext.defaultParallelism)
+
+
 def test_equal_queries_are_searched_once(spark):
     queries, records = frames(spark, *make_rows(50, 300, ["l2"]))
     popular = queries.where(f"query_id % 3 = 0 AND size(embedding) = {DIMENSION} AND k IN (4, 6)")
