Leave unused columns out of the lambda sweep

Symptom: mmr_lambda_sweep shuffled twice the size of its input.
Evidence: At 0.09 GB its candidates took 111 of 180 MB. They carried ids, distances and other columns that the sweep never reads, and which Spark cannot prune across a Python step.
Fix: The sweep searches without record ids and hands the selection only the columns that it uses.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 943 -> 749 s, shuffle 3.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 138 -> 136 MB; at 6 GB of input CPU 5892 -> 4365 s, shuffle 32.82 -> 24.34 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 6.92 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 798 -> 652 s, shuffle 3.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 138 -> 136 MB.

@@ -82,7 +82,8 @@ def lambda_sweep(
     searches = queries.selectExpr(
         *_QUERY, "embedding", f"{defaults.FETCH_K} AS k", f"{defaults.K} AS picks"
     )
-    candidates = nearest(searches, records, dimension, fetch=["embedding"], with_cosine=True)
+    hits = nearest(searches, records, dimension, carry=(), fetch=["embedding"], with_cosine=True)
+    candidates = hits.select(*_QUERY, "picks", "rank", "cosine", "embedding")
     return (
         picked(select_diverse(candidates, [percent / 100 for percent in percents]))
         .withColumn("lambda_percent", F.expr("int(round(100 * lambda_mult))"))
