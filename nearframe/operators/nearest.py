Keep small collections on the cheap plan in diverse searches

Symptom: mmr_lambda_sweep shuffled 7.3 times the bytes for five times the records, from 200,000 to a million.
Evidence: As soon as one collection outgrew a tile, the hits of all collections were merged, saved twice and joined back to their vectors.
Fix: A search that returns vectors takes that route only for the oversized collections, if the others have enough hits to pay for one more scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 943 -> 749 s, shuffle 3.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 138 -> 136 MB; at 6 GB of input CPU 5892 -> 4365 s, shuffle 32.82 -> 24.34 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 6.92 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 798 -> 652 s, shuffle 3.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 138 -> 136 MB.

@@ -6,6 +6,7 @@ tiles, equal queries are searched once and surplus copies of a record are left o
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from nearframe.operators.scan import (
     scan_tiles,
 )
 from nearframe.operators.sizing import broadcast_if_small, spread
-from nearframe.operators.tiles import Workload, measure
+from nearframe.operators.tiles import Workload, measure, split_by_group_size
 from nearframe.session import materialize, shuffle_partitions
 
 DOCUMENT = ("page_content", "metadata")
@@ -33,6 +34,8 @@ _PILOT_STRIDE = 8
 _QUERIES_WORTH_A_MOVE = 1024
 # About what the keys, the distance and a few narrow columns of a hit take in a shuffle.
 _PARTIAL_HIT_BYTES = 64
+# Merging a hit and joining its vector back costs more than scanning this many records again.
+_RECORDS_WORTH_A_FETCH = 2
 _UNLIMITED = 2**62
 
 
@@ -68,13 +71,12 @@ def nearest(
     """
     queries = with_metric(queries.where("k >= 1"), metric)
     workload = measure(queries, _searched_columns(queries, records, keys, carry), keys, dimension)
-    if "embedding" in fetch and not (workload.extra_tiles or workload.broadcast_side):
-        # The tile that finds a hit has its vector at hand, and its hits are final.
-        carry, fetch = [*carry, "embedding"], [name for name in fetch if name != "embedding"]
-    hits = _exact_hits(queries, records, workload, carry, with_cosine)
-    vectors_left_behind = workload.hits * (1 if "embedding" in carry else 2)
-    size = workload.hit_bytes - 4 * dimension * vectors_left_behind
-    return fetch_columns(hits, records, fetch, keys=keys, size=size)
+    searches = [(queries, records, workload)]
+    is_worth_a_scan = workload.one_tile_hits * _RECORDS_WORTH_A_FETCH >= workload.records
+    if "embedding" in fetch and is_worth_a_scan:
+        searches = split_by_group_size(queries, records, workload)
+    found = (_fetched_hits(*search, carry, fetch, with_cosine) for search in searches)
+    return reduce(DataFrame.unionByName, found)
 
 
 def nearest_overall(
@@ -111,6 +113,23 @@ def _searched_columns(
     return records.select(*dict.fromkeys([*keys, "seq", *carry, "embedding", *lifetime, *filters]))
 
 
+def _fetched_hits(
+    queries: DataFrame,
+    records: DataFrame,
+    workload: Workload,
+    carry: Sequence[str],
+    fetch: Sequence[str],
+    with_cosine: bool,
+) -> DataFrame:
+    if "embedding" in fetch and not (workload.extra_tiles or workload.broadcast_side):
+        # The tile that finds a hit has its vector at hand, and its hits are final.
+        carry, fetch = [*carry, "embedding"], [name for name in fetch if name != "embedding"]
+    hits = _exact_hits(queries, records, workload, carry, with_cosine)
+    vectors_left_behind = workload.hits * (1 if "embedding" in carry else 2)
+    size = workload.hit_bytes - 4 * workload.dimension * vectors_left_behind
+    return fetch_columns(hits, records, fetch, keys=workload.keys, size=size)
+
+
 def _exact_hits(
     queries: DataFrame,
     records: DataFrame,

@@ -15,7 +15,7 @@ parts, and returns only what it keeps. The way they meet is chosen from counted
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
@@ -67,6 +67,7 @@ class Workload:
         largest_k: The most hits that one query wants.
         hits: The most hits that all queries together can have.
         hit_bytes: Their size if each repeats its whole query and its whole record.
+        one_tile_hits: Those of the hits that are in groups of one tile.
     """
 
     keys: tuple[str, ...]
@@ -84,6 +85,7 @@ class Workload:
     largest_k: int = 0
     hits: float = 0
     hit_bytes: float = 0
+    one_tile_hits: float = 0
 
     @property
     def splits_records(self) -> bool:
@@ -171,6 +173,7 @@ def measure(
         hits=f"sum({_POSSIBLE_HITS})",
         hit_bytes=f"""sum(least(repeated_bytes, double(query_bytes) * records)
             + {_POSSIBLE_HITS} * widest_record)""",
+        one_tile_hits=f"sum(IF({_IS_OVERSIZED}, 0, {_POSSIBLE_HITS}))",
         copies="sum(double(queries) * record_blocks + double(records) * query_blocks)",
         largest_group="max(records)",
         query_bytes="sum(query_bytes)",
@@ -203,6 +206,24 @@ def measure(
     return Workload(tuple(keys), dimension, oversized, most_rows, side, waves, **totals)
 
 
+def split_by_group_size(
+    queries: DataFrame, records: DataFrame, workload: Workload
+) -> list[tuple[DataFrame, DataFrame, Workload]]:
+    """Queries, records and workload of the oversized groups and, apart from them, of all others.
+
+    The others then keep the plan for one tile each. If no group is cut, all stay together.
+    """
+    if workload.broadcast_side or not workload.extra_tiles:
+        return [(queries, records, workload)]
+
+    def sides(how: str) -> Iterator[DataFrame]:
+        for side in queries, records:
+            yield side.join(workload.oversized, list(workload.keys), how)
+
+    one_tile_each = replace(workload, query_blocks=1, record_blocks=1, extra_tiles=0)
+    return [(*sides("left_semi"), workload), (*sides("left_anti"), one_tile_each)]
+
+
 def map_tiles(
     queries: DataFrame,
     records: DataFrame,

@@ -1,8 +1,11 @@
 """A diverse search moves only what its picks need, however uneven the collections are."""
 
+import pytest
+
 from nearframe.operators import diversity
+from nearframe.operators import nearest as exact_search
 from nearframe.sources.tables import local_table
-from tests.support import random_vectors, session_with, values
+from tests.support import assert_same_rows, random_vectors, session_with, values
 
 ROWS = "collection_name string, query_id bigint, seq bigint, id string, embedding array<float>"
 SIZES = {"large": 90, "small": 25, "other": 25, "single": 1, None: 5}
@@ -20,6 +23,21 @@ def sweep(session, wanted="true"):
     return diversity.lambda_sweep(table.where(wanted), table.drop("query_id"), 4, [0, 50, 100])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_only_oversized_collections_have_their_hits_merged(spark, monkeypatch, broadcast_bytes):
+    merge_tiles, merged = exact_search.merge_tiles, set()
+
+    def recording(hits, *rest):
+        merged.update(values(hits, "collection_name"))
+        return merge_tiles(hits, *rest)
+
+    monkeypatch.setattr(exact_search, "merge_tiles", recording)
+    session = session_with(spark, tileRecords=40, tileQueries=40, broadcastBytes=broadcast_bytes)
+    found = sweep(session).toArrow()
+    assert merged == {"large"} and len(found) == 12
+    assert_same_rows(found, sweep(spark).toArrow())
+
+
 def test_a_sweep_leaves_behind_the_columns_that_no_pick_needs(spark, monkeypatch):
     select_diverse, columns = diversity.select_diverse, set()
 
