@@ -10,6 +10,7 @@ from nearframe.operators.nearest import DOCUMENT
 from nearframe.operators.sizing import collection_names
 from nearframe.operators.skew import salted_lookup
 from nearframe.plans.workspace import Workspace
+from nearframe.session import materialize
 from nearframe.sources.tables import DIMENSION, delivered_once, local_table
 from nearframe.store import VectorStore
 
@@ -129,9 +130,13 @@ def purge_deleted_records(
     """
     work = Workspace(spark, data_dir, out_dir)
     store = work.copied_store()
-    purged = work.published("purged") or work.publish("purged", _change_and_delete(work, store))
+    purged, dead = work.published("purged"), None
+    if purged is None:
+        removals, dead = _change_and_delete(work, store)
+        versions = dead.drop("part").distinct()
+        purged = work.publish("purged", salted_lookup(versions, removals, BY_ID, "seq", "left"))
     before = work.published("bytes_before") or work.publish("bytes_before", _bytes(store, "before"))
-    work.note_leftovers(store.purge())
+    work.note_leftovers(store.purge(preview=dead))
     work.publish("bytes_on_disk", before.join(_bytes(store, "after"), "collection_name"))
 
     left = store.files.saved_versions().selectExpr(*BY_ID, "seq", _TEXT_DIGEST).distinct()
@@ -145,17 +150,22 @@ def purge_deleted_records(
     )
 
 
-def _change_and_delete(work: Workspace, store: VectorStore) -> DataFrame:
-    """Index the store, save all upserts and deletes, and list the versions that they leave dead."""
+def _change_and_delete(work: Workspace, store: VectorStore) -> tuple[DataFrame, DataFrame]:
+    """Index the store and save all upserts and deletes.
+
+    Returns the removed ids and the versions that are left dead, each searched for only once.
+    """
     store.index()
     upserts = screen_changes(work.table("record_changes").where("op = 'upsert'"), DIMENSION)
     work.set_aside("upserts", upserts.rejected.select("change_no", "reason"))
     store.apply_changes(delivered_once(upserts.accepted), load="upserts")
     requests = work.table("delete_requests")
-    removals = work.published("removals") or work.publish("removals", store.would_delete(requests))
-    store.delete(requests, load="deletes")
-    dead = store.dead_versions().selectExpr(*BY_ID, "seq", _TEXT_DIGEST).distinct()
-    return salted_lookup(dead, removals, BY_ID, "seq", "left")
+    earlier = work.published("removals")
+    removals = earlier or work.publish("removals", store.would_delete(requests))
+    # The store may have changed since an earlier run listed its removals.
+    store.delete(requests, load="deletes", preview=None if earlier else removals)
+    dead = store.dead_versions().selectExpr(*BY_ID, "seq", "part", _TEXT_DIGEST)
+    return removals, materialize(dead)
 
 
 def _bytes(store: VectorStore, when: str) -> DataFrame:

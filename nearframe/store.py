@@ -293,12 +293,20 @@ class VectorStore:
             self.files.append(changes, started)
 
     def delete(
-        self, requests: DataFrame, *, rewrite: bool = False, load: str | None = None
+        self,
+        requests: DataFrame,
+        *,
+        rewrite: bool = False,
+        load: str | None = None,
+        preview: DataFrame | None = None,
     ) -> Deletion:
         """Delete by ids, by filter, or everything, as each request says.
 
         By default only the removed ids are written. With ``rewrite``, the buckets that lose records
         are saved anew, so that no file in use holds them any more; ``purge`` erases them for good.
+
+        ``preview`` is the saved result of ``would_delete`` for these requests, with no write since.
+        It spares a new load the search for the records.
         """
         started = self.files.begin_load(load)
         judged = deletes.with_status(requests.dropDuplicates(["request_no"]))
@@ -317,16 +325,13 @@ class VectorStore:
             self._set_aside("delete_requests", reasons, started)
 
         chosen = self.files.select(name for name, _, _ in asked)
-        if not occurring & {"by_filter", "all"} and len(chosen.buckets) > len(chosen.names):
-            searched = chosen.holding(deletes.listed_ids(requests))
-        else:
-            searched = chosen.records()
         # A repeated request for everything must spare later writes, so it deletes like a filter.
         cleared = {name for name, status, is_latest in asked if status == "all" and is_latest}
         # Even requests that removed nothing must keep their place in a repeat of their load.
         up_to = last.no if load is not None and last and last.load == started.number else None
-        in_force = self.files.without_void(requests, started.first_number)
-        found = deletes.removals(searched, in_force, occurring)
+        found = preview
+        if preview is None or load in self.files.catalog.loads:
+            found = self._removals(chosen, requests, occurring, started)
         removed = self._remove(found, chosen if rewrite else None, started, cleared, up_to)
         return Deletion(requests, removed, chosen)
 
@@ -389,16 +394,22 @@ class VectorStore:
         homes = [*self._saved_indexes(), self.files]
         return sum((home.release(names, grace) for home in homes), Cleanup())
 
-    def purge(self, names: Iterable[str] | None = None) -> Cleanup:
+    def purge(
+        self, names: Iterable[str] | None = None, *, preview: DataFrame | None = None
+    ) -> Cleanup:
         """Erase all deleted and replaced records from the files of some collections, or of all.
 
         The buckets that hold such records are rewritten. An index is trained anew, since even its
         centroids derive from them. Only then are the old files let go, by ``release``, so a stop
         loses nothing and the next call carries on. Other collections are not touched.
+
+        ``preview`` is the saved result of ``dead_versions`` for these collections, with no write
+        since. It spares the search for them, and needs only ``collection_name`` and ``part``.
         """
         chosen = self.files.select(names)
-        holding = self.dead_versions(chosen.names).select("collection_name", "part").distinct()
-        tainted = set(map(tuple, holding.collect()))
+        dead = self.dead_versions(chosen.names) if preview is None else preview
+        holding = dead.select("collection_name", "part").distinct().collect()
+        tainted = {(name, part) for name, part in holding if name in chosen.names}
         in_use = (part for part in chosen.parts(lambda bucket: bucket.parts) if part in tainted)
         self.files.compact(chosen.only((part.collection_name, part.number) for part in in_use))
         names = {name for name, _ in tainted}
@@ -462,6 +473,17 @@ class VectorStore:
         saved = self.files.upsert(records, load, dropped, settings)
         return Addition(entries, before, saved, self._discard(dropped))
 
+    def _removals(
+        self, chosen: Selection, requests: DataFrame, statuses: set[str], load: Load
+    ) -> DataFrame:
+        """Search the chosen buckets for the records that the requests of a ``load`` remove."""
+        if not statuses & {"by_filter", "all"} and len(chosen.buckets) > len(chosen.names):
+            searched = chosen.holding(deletes.listed_ids(requests))
+        else:
+            searched = chosen.records()
+        in_force = self.files.without_void(requests, load.first_number)
+        return deletes.removals(searched, in_force, statuses)
+
     def _remove(
         self,
         found: DataFrame,

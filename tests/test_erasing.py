@@ -4,13 +4,16 @@ import os
 import shutil
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
 
 from nearframe import Collection, VectorStore
+from nearframe.operators import deletes
 from nearframe.plans import deleting
 from nearframe.sources.files import Cleanup, Location
+from nearframe.sources.tables import DIMENSION
 from tests.models import LengthModel
 from tests.support import assert_same_rows, calls, data_files, files_under, for_jobs, values
 
@@ -119,3 +122,44 @@ def test_the_purge_job_leaves_only_survivors_and_can_be_restarted(spark, job, ru
     files = files_under(run.out_dir / "store")
     assert_same_rows(job(spark, str(run.data_dir), str(run.out_dir)).toArrow(), run.result)
     assert files_under(run.out_dir / "store") == files
+
+
+def test_the_purge_job_searches_once_for_removals_and_dead_versions(spark, tmp_path, monkeypatch):
+    record = {"page_content": "x", "embedding": [1.0] * DIMENSION, "op": "upsert"}
+    upsert, by_ids = {**record, "change_no": 9, "id": "c"}, {"request_no": 9, "ids": ["a", None]}
+    tables = {
+        "vector_collections": [],
+        "stored_records": [
+            *({**record, "id": each} for each in "abc"),
+            {**record, "id": "d", "embedding": None, "metadata": '{"old": true}'},
+            {**record, "id": "a", "collection_name": "other"},
+        ],
+        "record_changes": [upsert, upsert, record, {**record, "id": "b", "page_content": None}],
+        "delete_requests": [
+            {"metadata_filter": '{"old": true}'},
+            {"collection_name": "other"},
+            {"ids": ["b"], "metadata_filter": "{}"},
+            {"ids": []},
+            by_ids,
+            by_ids,
+        ],
+    }
+    for name, rows in tables.items():
+        calls(spark, name, *rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for owner, name in (deletes, "removals"), (VectorStore, "dead_versions"):
+        search = getattr(owner, name)
+        monkeypatch.setattr(owner, name, create_autospec(search, side_effect=search))
+
+    report = deleting.purge_deleted_records(spark, str(tmp_path), str(tmp_path / "out"))
+    purged = [(0, 9, 2), (2, None, 2), (3, 0, 2), (4, 1, 2)]
+    assert values(report, "seq_no", "request_no", "text_copies") == purged
+    assert (deletes.removals.call_count, VectorStore.dead_versions.call_count) == (1, 1)
+
+
+def test_a_preview_does_not_let_a_repeated_delete_remove_later_writes(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path), LengthModel())
+    requests = calls(spark, "delete_requests", {"ids": ["a"]})
+    store.delete(requests, load="monday")
+    Collection(store, "notes").add_texts(["x"], ids=["a"])
+    store.delete(requests, load="monday", preview=store.would_delete(requests))
+    assert values(store.records(), "id") == ["a"]
